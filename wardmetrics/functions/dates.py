@@ -29,6 +29,12 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.dayofweek(day) - 1)
 
 
+def as_digits(day: Column | str) -> Column:
+    """The date as DDMMYYYY. Arithmetic is several times faster here than a date pattern."""
+    number = F.dayofmonth(day) * 1_000_000 + F.month(day) * 10_000 + F.year(day)
+    return F.lpad(number.cast("string"), 8, "0")
+
+
 def real_date(column: str) -> Column:
     """The date, or null where it holds the registry's stand-in for none."""
     return F.when(F.col(column) != F.lit(NO_DATE.isoformat()).cast("date"), F.col(column))

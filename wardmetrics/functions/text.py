@@ -1,7 +1,7 @@
 """Tests on coded text. Every predicate is true or false, never null, so it can be negated."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -33,6 +33,12 @@ def contains_any(code: Column, needles: Iterable[str]) -> Column:
     return any_of(code.contains(needle) for needle in needles)
 
 
+def lookup(key: Column, values: Mapping[object, object]) -> Column:
+    """The value that a short mapping has for the key; null if it has none."""
+    pairs = [F.lit(item) for pair in values.items() for item in pair]
+    return F.try_element_at(F.create_map(*pairs), key)
+
+
 def trimmed(text: Column | str) -> Column:
     """Text without surrounding spaces, or null if nothing else is left."""
     text = F.trim(text)
@@ -40,8 +46,8 @@ def trimmed(text: Column | str) -> Column:
 
 
 def labels_where(**conditions: Column) -> Column:
-    """The array of the names whose condition holds."""
-    return F.array_compact(F.array(*[F.when(test, name) for name, test in conditions.items()]))
+    """The names whose condition holds, separated by commas; empty text if none does."""
+    return F.concat_ws(",", *[F.when(test, name) for name, test in conditions.items()])
 
 
 def first_label(otherwise: str, **conditions: Column) -> Column:

@@ -10,8 +10,7 @@ from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS
 from wardmetrics.jobs.population import store_population
 from wardmetrics.operators.code_list import CodeList
 from wardmetrics.plans.comorbidity import persons, stays
-from wardmetrics.plans.comorbidity.evidence import STUDY_YEAR, one_row_per_category
-from wardmetrics.plans.registry import population
+from wardmetrics.plans.comorbidity.evidence import STUDY_YEAR
 from wardmetrics.sources.schemas import INT, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
@@ -68,7 +67,7 @@ def person_conditions(
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
     _, crosswalk = store_population(data, output)
     output.replace("condition_codes", data.code_list("person_comorbidity").entries)
-    conditions = one_row_per_category(persons.condition_sets(data, crosswalk, year, placeholders))
+    conditions = persons.as_pairs(persons.condition_sets(data, year, placeholders, crosswalk))
     return output.replace_year("conditions", conditions, "study_year", year)
 
 
@@ -81,9 +80,7 @@ def person_comorbidity_score(
 ) -> DataFrame:
     """Score every person of the study population, replacing that year of ``person_scores``."""
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
-    conditions = persons.condition_sets(data, population.crosswalk(data.beneficiaries), year)
-    everyone = population.persons(data.beneficiaries).join(conditions, "person_id", "left")
-    scores = persons.person_scores(everyone, weights)
+    scores = persons.person_scores(persons.condition_sets(data, year), weights)
     return output.replace_year("person_scores", scores, "study_year", year)
 
 
@@ -106,8 +103,7 @@ def condition_corrections_merge(
     progress = Progress(output, "merged_conditions", year, data.fingerprint(*CONDITION_INPUTS))
     if not progress.is_finished("log"):
         with progress.running("log"):
-            found = persons.evidence_sets(data, population.crosswalk(data.beneficiaries), year)
-            table.replace(one_row_per_category(found))
+            table.replace(persons.as_pairs(persons.evidence_sets(data, year)))
             output.replace("condition_changes", persons.corrections(table.read()))
     changes = output.read("condition_changes", CHANGE_SCHEMA)
     apply_changes(table, changes)

@@ -22,7 +22,8 @@ def diagnoses_long(spark: SparkSession, data_dir: str, output_dir: str | None =
     unit other than the main one, and 5 for an associated diagnosis.
     """
     diagnoses = all_diagnoses(HospitalData(spark, data_dir))
-    return OutputFolder(spark, output_dir).replace_by_year("diagnoses_long", diagnoses, "file_year")
+    output = OutputFolder(spark, output_dir)
+    return output.replace_partitioned("diagnoses_long", diagnoses, "file_year")
 
 
 def patient_history_export(

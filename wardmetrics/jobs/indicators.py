@@ -98,8 +98,8 @@ def _chains(data: HospitalData, output: OutputFolder, periods: Periods) -> list[
 
     def conditions() -> DataFrame:
         crosswalk = stored("study_population").select("person_id", "patient_id")
-        found = persons.condition_sets(data, crosswalk, periods.conditions_year)
-        return evidence.one_row_per_category(found)
+        found = persons.condition_sets(data, periods.conditions_year, crosswalk=crosswalk)
+        return persons.as_pairs(found)
 
     return [
         {"readmission_surgical_cohort": lambda: cohort(SURGICAL)},

@@ -9,7 +9,6 @@ from wardmetrics.sources.tables import HospitalData, InputError
 from wardmetrics.storage import files
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.progress import Progress
-from wardmetrics.storage.scratch import materialize_counted
 
 
 def load_code_list(
@@ -51,19 +50,20 @@ def load_unit_files(
 def stay_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the stay tables against each other, and return one row per stay key and failed check.
 
-    Every stay goes to either ``clean_stays`` or ``quarantined_stays``, the latter with its
-    reasons. Keys that only the detail tables have go to ``orphan_keys``, and the counts per year
-    and check to ``validation_counts``.
+    Every stay goes to the table ``validated_stays``, in the folder ``verdict=clean`` or, with its
+    reasons, ``verdict=quarantined``. Keys that only the detail tables have go to ``orphan_keys``,
+    and the counts per year and check to ``validation_counts``.
     """
-    data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
+    data = HospitalData(spark, data_dir)
     data.verify("stays", "facilities", *validation.DETAIL_TABLES)
-    checked, count = materialize_counted(validation.checked_stays(data))
-    if count != data.stays.count():
-        raise InputError("stay_links or facilities repeats a key, which would repeat stays")
+    output = OutputFolder(spark, output_dir)
 
-    passed = F.size("failed_checks") == 0
-    output.replace("clean_stays", checked.where(passed).drop("failed_checks"))
-    quarantined = output.replace("quarantined_stays", checked.where(~passed))
+    verdict = F.when(F.col("failed_checks") == "", "clean").otherwise("quarantined")
+    checked = validation.checked_stays(data).withColumn("verdict", verdict)
+    stored = output.replace_partitioned("validated_stays", checked, "verdict")
+    if stored.count() != data.stays.count():
+        raise InputError("Clean and quarantined stays do not add up: a joined table repeats a key")
+    quarantined = stored.where(F.col("verdict") == "quarantined")
     orphans = output.replace("orphan_keys", validation.orphan_keys(data))
 
     failures = validation.failures(quarantined).unionByName(validation.failures(orphans))

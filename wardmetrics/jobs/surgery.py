@@ -100,7 +100,7 @@ def surgery_volumes_refresh(
         with progress.running("first_load"):
             earlier = data.with_tables(stay_links=data.stay_links.where(~delivered))
             counts = _volumes_with_added(earlier, delivered)
-            output.replace_by_year("current_volumes", counts, "file_year")
+            output.replace_partitioned("current_volumes", counts, "file_year")
     refresh_volumes(data, output, delivered)
     return output.read("current_volumes", REFRESHED_SCHEMA)
 

@@ -2,15 +2,15 @@
 
 import math
 
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions import charlson
 from wardmetrics.functions.stays import died
 from wardmetrics.models.features import decades_over_60
+from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.plans.comorbidity.stays import with_comorbidity
 from wardmetrics.sources.schemas import COUNT, RATIO, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
@@ -27,17 +27,17 @@ def mortality_weights_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = HospitalData(spark, data_dir)
     stays = data.without_duplicates(data.stays).dropna(subset=["age", "exit_mode"])
-    cells = with_comorbidity(stays, data).groupBy("age", "mask", died().cast("int").alias("label")).count()
+    label = died().cast("int").alias("label")
+    cells = materialize(with_comorbidity(stays, data).groupBy("age", "mask", label).count())
 
     flags = charlson.flags(F.col("mask"))
     counted = {"intercept": F.lit(1), "age": F.lit(1), **flags, "deaths": F.col("label")}
-    seen = Observation()
-    totals = [F.coalesce(F.sum(F.col("count") * has), F.lit(0)).alias(name) for name, has in counted.items()]
-    cells = materialize(cells.observe(seen, *totals))
-    counts = dict(seen.get)
+    totals = cells.agg(*[F.sum(F.col("count") * has).alias(name) for name, has in counted.items()])
+    counts = totals.fillna(0).first().asDict()
 
-    odds_ratios = None
-    if 0 < counts.pop("deaths") < counts["intercept"]:
+    deaths = counts.pop("deaths")
+    odds_ratios = [None] * len(counts)
+    if 0 < deaths < counts["intercept"]:
         terms = array_to_vector(F.array(decades_over_60(), *flags.values()))
         fitted = LogisticRegression(
             weightCol="count",
@@ -47,5 +47,5 @@ def mortality_weights_model(spark: SparkSession, data_dir: str) -> DataFrame:
             maxIter=500,
         ).fit(cells.withColumn("features", terms))
         odds_ratios = [math.exp(value) for value in (fitted.intercept, *fitted.coefficients)]
-    report = pd.DataFrame({"term": counts.keys(), "stay_count": counts.values(), "odds_ratio": odds_ratios})
-    return spark.createDataFrame(report, schema(term=TEXT, stay_count=COUNT, odds_ratio=RATIO))
+    report = zip(counts, counts.values(), odds_ratios, strict=True)
+    return from_rows(spark, report, schema(term=TEXT, stay_count=COUNT, odds_ratio=RATIO))

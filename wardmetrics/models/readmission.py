@@ -132,7 +132,10 @@ def facility_effects(stays: DataFrame) -> DataFrame:
 
 
 def readmission_facility_effects(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = STUDY_YEARS,
 ) -> DataFrame:
     """Estimate each facility's risk-standardised readmission rate, with a 95% interval.
 
@@ -143,7 +146,8 @@ def readmission_facility_effects(
     model = Model(F.col("readmitted"), True, case_categories(), case_numbers(), _EFFECT_SIZE)
     stays = index_examples(HospitalData(spark, data_dir), years)
     examples, count = materialize_counted(stays.select("facility_id", *model.inputs()))
-    return facility_effects(model.predict(model.fit(examples, count), examples))
+    fitted = model.fit(examples, count, OutputFolder(spark, output_dir).path("case_mix_model"))
+    return facility_effects(model.predict(fitted, examples))
 
 
 def matched_risk_difference(stays: DataFrame, strata: Sequence[str], by: str) -> DataFrame:

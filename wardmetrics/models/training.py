@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.storage.outputs import OutputFolder
@@ -38,13 +38,14 @@ class Model:
 
     def inputs(self) -> list[Column]:
         """The label and inputs, under the names that a fitted model expects."""
-        values = [F.coalesce(value.cast("string"), F.lit("(none)")) for value in self.categories.values()]
+        # MLlib takes neither null nor empty text as a category, so every value gets a prefix.
+        values = [F.concat_ws(":", F.lit(name), value) for name, value in self.categories.items()]
         values += [F.coalesce(value.cast("double"), F.lit(0.0)) for value in self.numbers.values()]
         names = [f"x_{name}" for name in [*self.categories, *self.numbers]]
         return [self.label.cast("double").alias("label"), *map(Column.alias, values, names)]
 
-    def fit(self, examples: DataFrame, count: int) -> PipelineModel:
-        """Learn from ``count`` examples that have the ``inputs``."""
+    def fit(self, examples: DataFrame, count: int, path: str) -> PipelineModel:
+        """Learn from ``count`` examples that have the ``inputs``; return the copy saved at ``path``."""
         if count == 0:
             raise ValueError("There are no examples to learn from")
         values, codes, vectors = ([f"{kind}_{name}" for name in self.categories] for kind in "xiv")
@@ -55,7 +56,8 @@ class Model:
             VectorAssembler(inputCols=vectors + [f"x_{n}" for n in self.numbers], outputCol="features"),
             LogisticRegression(**penalty) if self.binary else LinearRegression(**penalty),
         ]
-        return Pipeline(stages=stages).fit(examples)
+        Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
+        return PipelineModel.load(path)
 
     def predict(self, fitted: PipelineModel, examples: DataFrame) -> DataFrame:
         """Add ``predicted``: the probability or the expected value of the label."""
@@ -81,23 +83,19 @@ def learn_and_score(
     The model is saved as ``<name>_model`` and the scores, ``<name>_scores``, come from the saved
     copy. ``<name>_evaluation`` sets their mean loss beside that of predicting the training mean.
     """
-    seen = Observation()
-    label = F.when(F.col("training"), F.col("label"))
-    examples = examples.select(*keep, *model.inputs(), training.alias("training"))
-    examples = materialize(examples.observe(seen, F.count(label).alias("count"), F.avg(label).alias("mean")))
-
-    path = output.path(f"{name}_model")
-    model.fit(examples.where("training"), seen.get["count"]).write().overwrite().save(path)
-    held_out = model.predict(PipelineModel.load(path), examples.where(~F.col("training")))
+    examples = materialize(examples.select(*keep, *model.inputs(), training.alias("training")))
+    count, mean = examples.where("training").agg(F.count("*"), F.avg("label")).first()
+    fitted = model.fit(examples.where("training"), count, output.path(f"{name}_model"))
+    held_out = model.predict(fitted, examples.where(~F.col("training")))
     scores = output.replace(f"{name}_scores", held_out.select(*keep, "label", "predicted"))
 
     evaluation = scores.agg(
-        F.lit(seen.get["count"]).cast("long").alias("training_examples"),
+        F.lit(count).cast("long").alias("training_examples"),
         F.count("*").alias("scored_examples"),
         F.avg("label").alias("mean_label"),
         F.avg("predicted").alias("mean_predicted"),
         F.avg(model.loss(F.col("predicted"))).alias("loss"),
-        F.avg(model.loss(F.lit(seen.get["mean"]))).alias("baseline_loss"),
+        F.avg(model.loss(F.lit(mean))).alias("baseline_loss"),
     )
     output.replace(f"{name}_evaluation", evaluation)
     return scores.drop("label")

@@ -9,12 +9,12 @@ Gains are multiplied by ``2 W²``, W being the total weight, which keeps them wh
 
 from collections import Counter, defaultdict
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.components import MAX_LOCAL_EDGES, connected_components, least_connected
 from wardmetrics.operators.ranking import top_rows
+from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.storage.scratch import materialize, materialize_counted
 
 # In a large graph, a node is only moved if that raises modularity by more than this.
@@ -112,7 +112,7 @@ def _in_memory(edges: DataFrame, start: DataFrame) -> DataFrame:
         )
         changed = _move_nodes(neighbours, community) or _merge_pairs(neighbours, community)
     schema = edges.select("node", F.col("other").alias("community")).schema
-    return edges.sparkSession.createDataFrame(pd.DataFrame(community.items()), schema)
+    return from_rows(edges.sparkSession, community.items(), schema)
 
 
 def _sizes(neighbours: dict, community: dict) -> Counter:

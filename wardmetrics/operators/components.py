@@ -7,11 +7,11 @@ so even one long chain takes a logarithmic number of passes.
 
 from collections.abc import Hashable, Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.skew import spread_join
+from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.storage.scratch import materialize, materialize_counted
 
 # A graph with no more edges than this is finished in memory: a few megabytes that would otherwise
@@ -32,7 +32,7 @@ def connected_components(
 
     least = least_connected(edges.collect())
     schema = edges.toDF("node", "component").schema
-    labels = edges.sparkSession.createDataFrame(pd.DataFrame(least.items()), schema)
+    labels = from_rows(edges.sparkSession, least.items(), schema)
     if not passes:
         return labels
     for leaders in reversed(passes):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.operators.components import MAX_LOCAL_EDGES
 from wardmetrics.operators.skew import HotKeys, spread_join
+from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.storage.scratch import materialize, materialize_counted
 
 _STEPS_PER_SAVE = 5
@@ -64,5 +65,4 @@ def _in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
     for _ in range(steps):
         scores = 1.0 + np.bincount(target, share * scores[source], minlength=len(nodes))
     schema = edges.select(F.col("source").alias("node"), F.lit(0.0).alias("score")).schema
-    result = pd.DataFrame({"node": nodes, "score": scores / scores.sum()})
-    return edges.sparkSession.createDataFrame(result, schema)
+    return from_rows(edges.sparkSession, zip(nodes, scores / scores.sum(), strict=True), schema)

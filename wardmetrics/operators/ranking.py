@@ -53,10 +53,12 @@ def latest_rows(
     rows: DataFrame, key: Sequence[str], version: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """All rows that share the greatest ``version`` of their group. Null is never the greatest."""
-    greatest = rows.groupBy(*key).agg(F.max(version).alias("_greatest"))
-    joined = spread_join(rows, greatest, key, hot=hot)
-    # An equality would become part of the join key, and cost a second shuffle of the maxima.
-    return joined.where(F.col(version) >= F.col("_greatest")).drop("_greatest")
+    hot = HotKeys.find(rows, *key) if hot is None else hot
+    if hot:
+        greatest = rows.groupBy(*key).agg(F.max(version).alias(version))
+        return spread_join(rows, greatest, [*key, version], hot=hot).select(*rows.columns)
+    marked = rows.withColumn("_greatest", F.max(version).over(Window.partitionBy(*key)))
+    return marked.where(F.col(version) == F.col("_greatest")).drop("_greatest")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

@@ -1,12 +1,13 @@
 """Exact-size stratified sampling that neither sorts a stratum nor depends on row order."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lots are counted in 2 ** _BAND_BITS equal bands.
-_BAND_BITS = 10
+# Lots are counted in bands that widen by this factor: fine among the low lots that win, and few.
+_BAND_GROWTH = 1.1
 
 
 def stratified_sample(
@@ -22,8 +23,8 @@ def stratified_sample(
     by band tells which few bands hold the winners, and only those are ranked, each on its own.
     The ``strata`` columns must not be null.
     """
-    lot = F.xxhash64(F.lit(seed), *key)
-    drawn = rows.withColumns({"_lot": lot, "_band": F.shiftright(lot, 64 - _BAND_BITS)})
+    drawn = rows.withColumn("_lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1))
+    drawn = drawn.withColumn("_band", F.floor(F.log1p("_lot") / math.log(_BAND_GROWTH)))
     band = [*strata, "_band"]
 
     stratum = Window.partitionBy(*strata)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 HOT_ROWS_SETTING = "spark.wardmetrics.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
+# Files too small to hold that many rows of this size are light work for one task, and not sampled.
+_TYPICAL_ROW_BYTES = 64
 # How often the sample should meet a key that has just enough rows to be hot.
 _SAMPLED_PER_HOT_KEY = 100
 # Hot rows are cut finer than one piece per task, because pieces are dealt to tasks by their hash.
@@ -43,8 +45,10 @@ class HotKeys:
         settings = rows.sparkSession.conf
         least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
+        if _source_bytes(rows) < least_rows * _TYPICAL_ROW_BYTES:
+            return cls(columns)
 
+        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
         sample = rows.select(*columns).sample(fraction, seed=0)
         counts = sample.select(F.xxhash64(*columns).alias("key")).rollup("key").count()
         large = counts.where(F.col("count") >= least_rows * fraction)
@@ -63,6 +67,12 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` is computed from, which Spark knows without a job."""
+    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 def gather(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Bring each key's rows together, so that all later steps by that key share one shuffle.
 

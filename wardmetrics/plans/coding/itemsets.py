@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.stays import normal_diagnosis
-from wardmetrics.sources.schemas import STAY_KEY
+from wardmetrics.operators.itemsets import frequent_itemsets
+from wardmetrics.operators.small_tables import from_rows
+from wardmetrics.sources.schemas import COUNT, INT, RATIO, STAY_KEY, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.scratch import materialize_counted
 
@@ -25,14 +26,6 @@ def diagnosis_itemsets(
     baskets = codes.dropna(subset="code").groupBy(*STAY_KEY).agg(F.collect_set("code").alias("items"))
     baskets, stays = materialize_counted(baskets.select("items"))
 
-    threshold = max(least_stays, math.ceil(stays / one_stay_in))
-    # FPGrowth rounds support * stays up, so aim half a stay low to be safe from rounding errors.
-    support = min(1.0, (threshold - 0.5) / max(stays, 1))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frequent = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
-    return frequent.where((F.size("items") >= 2) & (F.col("freq") >= threshold)).select(
-        F.array_join(F.sort_array("items"), ",").alias("codes"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("stay_count"),
-        F.try_divide("freq", F.lit(stays)).alias("support"),
-    )
+    frequent = frequent_itemsets(baskets, max(least_stays, math.ceil(stays / one_stay_in)))
+    rows = [(",".join(codes), len(codes), count, count / stays) for codes, count in frequent.items()]
+    return from_rows(spark, rows, schema(codes=TEXT, set_size=INT, stay_count=COUNT, support=RATIO))

@@ -14,7 +14,7 @@ from wardmetrics.functions import charlson
 from wardmetrics.functions.charlson import Category
 from wardmetrics.functions.dates import first_day, real_date
 from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS, usable_patient
-from wardmetrics.functions.text import holds
+from wardmetrics.functions.text import holds, lookup
 from wardmetrics.operators.skew import HotKeys, spread_join
 from wardmetrics.plans.coding.diagnoses import all_diagnoses
 from wardmetrics.plans.registry import population
@@ -96,7 +96,7 @@ def dispensings(findings: DataFrame) -> DataFrame:
 
 def sustained_treatments(drugs: DataFrame) -> DataFrame:
     """One row per person and treatment of ``dispensings`` that reaches its number of dates."""
-    needed = F.coalesce(*[F.when(F.col("treatment") == t.name, t.dates) for t in TREATMENTS])
+    needed = lookup(F.col("treatment"), {kind.name: kind.dates for kind in TREATMENTS})
     return (
         drugs.groupBy("person_id", "category", "treatment")
         .agg(F.count_distinct("care_date").alias("date_count"))
@@ -126,7 +126,7 @@ def lookback_evidence(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
     registrations = registration_records(data).where(registration_counts_for(F.lit(year)))
     hot_persons = HotKeys.find(data.long_term_conditions, "person_id")
     members = population.persons(data.beneficiaries)
-    registered = spread_join(registrations, members, ["person_id"], "left_semi", hot_persons)
+    registered = spread_join(registrations, members, ["person_id"], hot=hot_persons)
 
     diagnoses = hospital_records(data, [year]).where(stay_counts_for(F.lit(year)))
     diagnoses = diagnoses.select(
@@ -149,5 +149,6 @@ def lookback_evidence(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
 
 def one_row_per_category(rows: DataFrame) -> DataFrame:
     """Replace ``mask`` by one row per ``category`` in it."""
-    expanded = rows.withColumn("category", F.explode(charlson.all_categories()))
-    return expanded.where(charlson.has(F.col("mask"), F.col("category"))).drop("mask")
+    mask = F.col("mask")
+    expanded = rows.where(mask != 0).withColumn("category", F.explode(charlson.all_categories()))
+    return expanded.where(charlson.has(mask, F.col("category"))).drop("mask")

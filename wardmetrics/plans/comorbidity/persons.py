@@ -1,7 +1,6 @@
 """The Charlson conditions of a person at the start of a year, from all sources of evidence."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from wardmetrics.functions.dates import first_day, year_range
 from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS, usable_patient
 from wardmetrics.functions.text import holds
 from wardmetrics.operators.ranking import top_rows
-from wardmetrics.operators.skew import HotKeys, spread_join
+from wardmetrics.operators.skew import spread_join
 from wardmetrics.plans.comorbidity import evidence
 from wardmetrics.plans.comorbidity.evidence import STUDY_YEAR
 from wardmetrics.plans.registry import population
@@ -24,82 +23,93 @@ TREND_YEARS = year_range(2013, 2024)
 CONCLUSIVE_CLAIMS = ("CCAM", "GHM")
 
 
-def diagnosed_sets(
+def diagnosed_masks(
     data: HospitalData,
-    crosswalk: DataFrame,
     years: Sequence[int],
     placeholders: Sequence[str] = PLACEHOLDER_PATIENTS,
+    crosswalk: DataFrame | None = None,
 ) -> DataFrame:
-    """What diagnoses and registrations show, in one column ``mask_<year>`` per study year.
+    """Rows to be grouped by ``person_id``: what diagnoses and registrations show, and who counts.
 
-    A person may have several rows. Evidence is reduced to one row per patient id before it meets
-    the crosswalk, so an id with many stays and many holders never multiplies the two.
+    Evidence is in one column ``mask_<year>`` per study year. Further rows mark the persons who
+    are ``in_population``, which spares a join. Without a stored ``crosswalk`` the registry is used.
+    Diagnoses are reduced to one row per patient id first, so an id with many stays and many
+    holders never multiplies the two.
     """
+    holders = data.beneficiaries if crosswalk is None else crosswalk
+    members = holders.dropna(subset="updated_on") if crosswalk is None else crosswalk
 
-    def by_year(records: DataFrame, key: str, counts_for) -> DataFrame:
-        masks = [
-            F.bit_or(F.when(counts_for(F.lit(year)), F.col("mask"))).alias(f"mask_{year}")
-            for year in years
-        ]
-        return records.groupBy(key).agg(*masks)
+    def by_year(counts_for: Callable[[Column], Column]) -> dict[str, Column]:
+        return {f"mask_{year}": F.when(counts_for(F.lit(year)), F.col("mask")) for year in years}
 
-    diagnoses = evidence.hospital_records(data, years, placeholders)
-    patients = by_year(diagnoses, "patient_id", evidence.stay_counts_for)
-    usable = usable_patient(placeholders)
-    hot = HotKeys.find(data.beneficiaries.where(usable), "patient_id")
-    diagnosed = spread_join(crosswalk.where(usable), patients, ["patient_id"], hot=hot)
-
-    registrations = evidence.registration_records(data)
-    registered = by_year(registrations, "person_id", evidence.registration_counts_for)
-    registered = registered.join(population.persons(data.beneficiaries), "person_id")
-    return diagnosed.drop("patient_id").unionByName(registered)
+    patients = (
+        evidence.hospital_records(data, years, placeholders)
+        .groupBy("patient_id")
+        .agg(*[F.bit_or(m).alias(name) for name, m in by_year(evidence.stay_counts_for).items()])
+    )
+    holders = holders.where(usable_patient(placeholders)).select("person_id", "patient_id")
+    diagnosed = spread_join(holders, patients, ["patient_id"]).drop("patient_id")
+    registered = evidence.registration_records(data)
+    registered = registered.withColumns(by_year(evidence.registration_counts_for))
+    return diagnosed.unionByName(registered.select(*diagnosed.columns)).unionByName(
+        members.select("person_id", F.lit(True).alias("in_population")), allowMissingColumns=True
+    )
 
 
 def evidence_sets(
     data: HospitalData,
-    crosswalk: DataFrame,
     year: int = STUDY_YEAR,
     placeholders: Sequence[str] = PLACEHOLDER_PATIENTS,
+    crosswalk: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per person with evidence: the ``mask`` of all that any source shows, uncorrected.
+    """The uncorrected ``mask`` of each person, possibly empty, and if they are ``in_population``.
 
     Claims come as an extract made for the study, so they count whatever their date and person.
     """
-    diagnosed = diagnosed_sets(data, crosswalk, [year], placeholders)
     treated = evidence.sustained_treatments(evidence.dispensings(data.care_findings))
-    claimed = data.care_findings.where(F.col("origin").isin(*CONCLUSIVE_CLAIMS))
-    sources = [
-        diagnosed.withColumnRenamed(f"mask_{year}", "mask"),
-        as_masks(treated),
-        as_masks(claimed),
-    ]
-    return united(reduce(DataFrame.unionByName, sources))
+    proven = data.care_findings.where(F.col("origin").isin(*CONCLUSIVE_CLAIMS))
+    claims = _as_masks(treated).unionByName(_as_masks(proven))
+    claimed = F.coalesce(F.bit_or("mask"), F.lit(0))
+    return (
+        diagnosed_masks(data, [year], placeholders, crosswalk)
+        .unionByName(claims, allowMissingColumns=True)
+        .groupBy("person_id")
+        .agg(
+            _diagnosed_in(year).bitwiseOR(claimed).alias("mask"),
+            holds(F.bool_or("in_population")).alias("in_population"),
+        )
+    )
 
 
 def condition_sets(
     data: HospitalData,
-    crosswalk: DataFrame,
     year: int = STUDY_YEAR,
     placeholders: Sequence[str] = PLACEHOLDER_PATIENTS,
+    crosswalk: DataFrame | None = None,
 ) -> DataFrame:
     """``evidence_sets`` after the diabetes upgrade and the severity hierarchy."""
-    found = evidence_sets(data, crosswalk, year, placeholders)
+    found = evidence_sets(data, year, placeholders, crosswalk)
     return found.withColumn("mask", charlson.corrected(F.col("mask")))
 
 
-def as_masks(pairs: DataFrame) -> DataFrame:
+def as_pairs(sets: DataFrame) -> DataFrame:
+    """One row per person and ``category`` of their mask."""
+    return evidence.one_row_per_category(sets.select("person_id", "mask"))
+
+
+def _as_masks(pairs: DataFrame) -> DataFrame:
     return pairs.select("person_id", charlson.mask_of(F.col("category")).alias("mask"))
 
 
-def united(masks: DataFrame) -> DataFrame:
-    """One row per person who has any category, with all of them."""
-    return masks.where(F.col("mask") != 0).groupBy("person_id").agg(F.bit_or("mask").alias("mask"))
+def _diagnosed_in(year: int) -> Column:
+    """An aggregate of ``diagnosed_masks``: a person's mask, empty outside the population."""
+    return F.coalesce(F.when(F.bool_or("in_population"), F.bit_or(f"mask_{year}")), F.lit(0))
 
 
 def person_scores(sets: DataFrame, weights: Mapping[int, int] = charlson.WEIGHTS) -> DataFrame:
-    """Count and weigh each person's conditions. A null mask scores 0; age earns no points."""
-    mask = F.coalesce("mask", F.lit(0))
-    return sets.select(
+    """Count and weigh the conditions of each person of the population. Age earns no points."""
+    mask = F.col("mask")
+    return sets.where("in_population").select(
         "person_id",
         F.bit_count(mask).alias("condition_count"),
         charlson.score(mask, weights).alias("score"),
@@ -110,10 +120,10 @@ def corrections(conditions: DataFrame) -> DataFrame:
     """The inserts and deletes that correct a table of person and category pairs, with reasons."""
     before = F.col("before")
     changed = (
-        united(as_masks(conditions))
-        .withColumnRenamed("mask", "before")
+        _as_masks(conditions)
+        .groupBy("person_id")
+        .agg(F.bit_or("mask").alias("before"))
         .withColumn("mask", before.bitwiseXOR(charlson.corrected(before)))
-        .where(F.col("mask") != 0)
     )
     category = F.col("category")
     diabetes = category.isin(Category.DIABETES.value, Category.COMPLICATED_DIABETES.value)
@@ -137,14 +147,11 @@ def comorbidity_prevalence(spark: SparkSession, data_dir: str, year: int = STUDY
     It is measured among the persons with a real identity who were alive when the year began.
     """
     data = HospitalData(spark, data_dir)
-    hot = HotKeys.find(data.beneficiaries, "person_id")
     dead = holds(F.col("death_date") < first_day(year))
-    records = population.latest_demographics(data.beneficiaries, hot)
+    records = population.latest_demographics(data.beneficiaries)
     living = top_rows(records.where(~F.col("fictitious") & ~dead), ["person_id"], ["department", "sex"])
-    conditions = condition_sets(data, population.crosswalk(data.beneficiaries, hot), year)
     return (
-        living.join(conditions, "person_id", "left")
-        .fillna(0, ["mask"])
+        living.join(condition_sets(data, year), "person_id")
         .groupBy("department", "sex")
         .agg(F.count("*").alias("persons"), _counts_per_category(F.col("mask")).alias("cases"))
         .withColumn("category", F.explode(charlson.all_categories()))
@@ -155,19 +162,20 @@ def comorbidity_prevalence(spark: SparkSession, data_dir: str, year: int = STUDY
 
 
 def condition_counts_by_year(
-    spark: SparkSession, data_dir: str, years: Iterable[int] = TREND_YEARS
+    spark: SparkSession, data_dir: str, years: Sequence[int] = TREND_YEARS
 ) -> DataFrame:
     """Count the persons who have each condition in each year, and those who newly have it.
 
     Only diagnoses and registrations are used, as claims exist for one year. ``new_persons`` is
     null where the year before is not among ``years``.
     """
-    data = HospitalData(spark, data_dir)
-    years = list(years)
-    found = diagnosed_sets(data, population.crosswalk(data.beneficiaries), years)
     masks = {year: f"mask_{year}" for year in years}
-    persons = found.groupBy("person_id").agg(*[F.bit_or(m).alias(m) for m in masks.values()])
-    persons = persons.fillna(0).select(*[charlson.corrected(F.col(m)).alias(m) for m in masks.values()])
+    persons = (
+        diagnosed_masks(HospitalData(spark, data_dir), years)
+        .groupBy("person_id")
+        .agg(*[_diagnosed_in(year).alias(name) for year, name in masks.items()])
+        .withColumns({name: charlson.corrected(F.col(name)) for name in masks.values()})
+    )
 
     def person_year(year: int) -> Column:
         before = F.col(masks[year - 1]) if year - 1 in masks else F.lit(None).cast("int")

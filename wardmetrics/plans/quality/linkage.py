@@ -1,6 +1,6 @@
 """How well stays are tied to patients."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.stays import usable_patient, validly_linked, well_chained
@@ -69,13 +69,11 @@ def overused_patient_ids(spark: SparkSession, data_dir: str, one_stay_in: int =
     second scan counts only those. The counts are exact and the ids are never shuffled.
     """
     ids = HospitalData(spark, data_dir).stay_links.select("patient_id").dropna()
-    size = Observation()
-    counted = ids.observe(size, F.count("*").alias("stays"))
-    [(candidates,)] = counted.freqItems(["patient_id"], support=1 / (one_stay_in + 1)).collect()
+    (candidates,) = ids.freqItems(["patient_id"], support=1 / (one_stay_in + 1)).first()
     return (
         ids.where(F.col("patient_id").isin(candidates))
         .groupBy("patient_id")
         .agg(F.count("*").alias("stay_count"))
-        .withColumn("all_stays", F.lit(size.get["stays"]).cast("long"))
+        .withColumn("all_stays", ids.agg(F.count("*")).scalar())
         .where(F.col("stay_count") * one_stay_in >= F.col("all_stays"))
     )

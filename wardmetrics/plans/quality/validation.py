@@ -5,8 +5,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.dates import as_digits
 from wardmetrics.functions.stays import unit_order
 from wardmetrics.functions.text import labels_where
+from wardmetrics.operators.skew import HotKeys, gather
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 
@@ -15,14 +17,15 @@ DETAIL_TABLES = ("stay_links", "unit_segments", "diagnoses", "stay_acts")
 
 
 def checked_stays(data: HospitalData) -> DataFrame:
-    """Every row of ``stays`` with ``failed_checks``, which is empty for a clean stay.
+    """Every row of ``stays`` with ``failed_checks``: names between commas, or empty if clean.
 
     A comparison with a null value fails no check.
     """
     links = data.stay_links.select(
         *STAY_KEY, "admit_date", "discharge_date", "admit_text", "discharge_text"
     )
-    passages = data.unit_segments.groupBy(*STAY_KEY).agg(
+    passages = gather(data.unit_segments, HotKeys.find(data.unit_segments, *STAY_KEY))
+    passages = passages.groupBy(*STAY_KEY).agg(
         F.count("*").alias("passages"),
         F.count_distinct(unit_order()).alias("orders"),
         F.when(F.count("unit_days") == F.count("*"), F.sum("unit_days")).alias("unit_nights"),
@@ -35,7 +38,7 @@ def checked_stays(data: HospitalData) -> DataFrame:
     )
 
     def misspelt(moment: str) -> Column:
-        return F.col(f"{moment}_text") != F.date_format(f"{moment}_date", "ddMMyyyy")
+        return F.col(f"{moment}_text") != as_digits(f"{moment}_date")
 
     nights = F.datediff("discharge_date", "admit_date")
     failed = labels_where(
@@ -59,9 +62,9 @@ def orphan_keys(data: HospitalData) -> DataFrame:
     # Spark would move an anti-join below the distinct, and so shuffle every row of a hot key.
     known = data.stays.select(*STAY_KEY, F.lit(True).alias("known"))
     orphans = keys.distinct().join(known, STAY_KEY, "left").where(F.isnull("known"))
-    return orphans.select(*STAY_KEY, F.array(F.lit("no_stay")).alias("failed_checks"))
+    return orphans.select(*STAY_KEY, F.lit("no_stay").alias("failed_checks"))
 
 
 def failures(checked: DataFrame) -> DataFrame:
     """One row per stay key and failed check."""
-    return checked.select(*STAY_KEY, F.explode("failed_checks").alias("check_name"))
+    return checked.select(*STAY_KEY, F.explode(F.split("failed_checks", ",")).alias("check_name"))

@@ -9,12 +9,11 @@ from wardmetrics.functions.case_groups import major, root
 from wardmetrics.functions.stays import normal_diagnosis, service_stay, usable_patient
 from wardmetrics.functions.text import first_label
 from wardmetrics.operators.ranking import share_of, top_rows
-from wardmetrics.operators.skew import HotKeys, spread_join
+from wardmetrics.operators.skew import spread_join
 from wardmetrics.plans.comorbidity.persons import STUDY_YEAR, condition_sets, person_scores
 from wardmetrics.plans.readmission.rules import MEDICAL, SURGICAL
 from wardmetrics.plans.readmission.selection import STUDY_YEARS, chained_links
 from wardmetrics.plans.readmission.study import READMISSION, ReadmissionStudy
-from wardmetrics.plans.registry.population import crosswalk
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.scratch import materialize
@@ -142,13 +141,11 @@ def readmission_by_comorbidity(
     Where several persons share a patient id, as twins do, the highest score stands for it.
     """
     data = HospitalData(spark, data_dir)
-    hot = HotKeys.find(data.beneficiaries, "person_id")
-    ids = crosswalk(data.beneficiaries, hot)
-    persons = person_scores(condition_sets(data, ids, year))
+    holders = data.beneficiaries.where(usable_patient()).select("person_id", "patient_id")
     patients = (
-        spread_join(ids.where(usable_patient()), persons, ["person_id"], "left", hot)
+        spread_join(holders, person_scores(condition_sets(data, year)), ["person_id"])
         .groupBy("patient_id")
-        .agg(F.coalesce(F.max("score"), F.lit(0)).alias("score"))
+        .agg(F.max("score").alias("score"))
     )
     score = F.col("score")
     bands = {"0": score == 0, "1-2": score <= 2, "3-4": score <= 4, "5+": score > 4}

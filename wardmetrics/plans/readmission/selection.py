@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import year_range
 from wardmetrics.functions.stays import service_stay, well_chained
-from wardmetrics.functions.text import is_in, starts_with_any
+from wardmetrics.functions.text import is_in, lookup, starts_with_any
 from wardmetrics.plans.coding.diagnoses import palliative_stay_keys
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
@@ -71,13 +71,11 @@ def chained_links(data: HospitalData) -> DataFrame:
     return chained.select(*STAY_KEY, "patient_id", "admit_date", "discharge_date")
 
 
-def classification_version(study_year: Column) -> Column:
-    """The version in which a study year reads the case groups of ``file_year``."""
-    file_year = F.col("file_year")
-    lettered = F.create_map(*[F.lit(item) for pair in LETTERED_VERSIONS.items() for item in pair])
-    may_be_lettered = (file_year < FIRST_YEARLY_VERSION) | (file_year == study_year)
-    version = F.when(may_be_lettered, F.try_element_at(lettered, study_year))
-    return F.coalesce(version, file_year.cast("string"))
+def classification_version(study_year: int, file_year: int) -> str:
+    """The version in which a study year reads the case groups of one of its two files."""
+    if file_year < FIRST_YEARLY_VERSION or file_year == study_year:
+        return LETTERED_VERSIONS.get(study_year, str(file_year))
+    return str(file_year)
 
 
 def linked_stays(data: HospitalData, years: Sequence[int]) -> DataFrame:
@@ -102,16 +100,11 @@ def study_stays(data: HospitalData, years: Sequence[int]) -> DataFrame:
     A stay that was not regrouped in that version is kept, with a null ``ghm``.
     """
     data = study_files(data, years)
+    groups = _case_groups(data, years)
     # The version is tested beside the join key, not in it, so all joins share one partitioning.
-    own, before = F.col("file_year"), F.col("file_year") - 1
-    serves = [F.when(F.col("ghm_version") == classification_version(y), y) for y in (own, before)]
-    groups = data.regroupings.where(F.coalesce(*serves).isNotNull()).select(
-        *[F.col(name).alias(f"group_{name}") for name in STAY_KEY],
-        F.array(*serves).alias("group_years"),
-        "ghm",
-    )
     same_stay = [F.col(name) == F.col(f"group_{name}") for name in STAY_KEY]
-    right_version = F.array_contains("group_years", F.col("study_year"))
+    own_year = F.col("study_year") == F.col("file_year")
+    right_version = F.when(own_year, F.col("for_own_year")).otherwise(F.col("for_year_before"))
 
     diagnosed = palliative_stay_keys(data).withColumn("palliative", F.lit(True))
     excluded = [prefix for prefixes in EXCLUDED_GROUPS.values() for prefix in prefixes]
@@ -125,6 +118,21 @@ def study_stays(data: HospitalData, years: Sequence[int]) -> DataFrame:
     )
 
 
+def _case_groups(data: HospitalData, years: Sequence[int]) -> DataFrame:
+    """The regroupings that the study of their file's year, or of the year before, reads."""
+
+    def read_by_study(years_earlier: int) -> Column:
+        versions = {y + years_earlier: classification_version(y, y + years_earlier) for y in years}
+        return F.col("ghm_version") == lookup(F.col("file_year"), versions)
+
+    return data.regroupings.select(
+        *[F.col(name).alias(f"group_{name}") for name in STAY_KEY],
+        read_by_study(0).alias("for_own_year"),
+        read_by_study(1).alias("for_year_before"),
+        "ghm",
+    ).where(F.col("for_own_year") | F.col("for_year_before"))
+
+
 def readmission_stays(
     spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS
 ) -> DataFrame:

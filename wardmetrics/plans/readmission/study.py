@@ -19,7 +19,8 @@ from wardmetrics.plans.readmission.selection import STUDY_YEARS
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 
-PATIENT_KEY = ["cohort", "study_year", "patient_id"]
+# The most distinctive column comes first, which lets Spark sort on a short prefix of the key.
+PATIENT_KEY = ["patient_id", "study_year", "cohort"]
 STAY_ORDER = ["admit_date", "discharge_date", "exit_mode", *STAY_KEY]
 
 BASE_COLUMNS = [

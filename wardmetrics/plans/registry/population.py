@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import real_date
 from wardmetrics.operators.ranking import latest_rows
-from wardmetrics.operators.skew import HotKeys, spread_join
+from wardmetrics.operators.skew import HotKeys, gather, spread_join
 from wardmetrics.sources.schemas import DATE, FLAG, INT, TEXT, schema
 
 IDENTIFIERS = ["person_id", "patient_id", "twin_rank"]
@@ -53,7 +53,7 @@ def latest_demographics(beneficiaries: DataFrame, hot: HotKeys | None = None) ->
 def population(beneficiaries: DataFrame) -> DataFrame:
     """Each identifier of each person, combined with that person's ``latest_demographics``."""
     hot = HotKeys.find(beneficiaries, "person_id")
-    identifiers = beneficiaries.select(*IDENTIFIERS).distinct()
+    identifiers = gather(beneficiaries.select(*IDENTIFIERS), hot).distinct()
     return spread_join(identifiers, latest_demographics(beneficiaries, hot), ["person_id"], hot=hot)
 
 
@@ -62,11 +62,15 @@ def persons(beneficiaries: DataFrame) -> DataFrame:
     return beneficiaries.dropna(subset="updated_on").select("person_id").distinct()
 
 
-def crosswalk(beneficiaries: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The distinct person and patient id pairs of the ``population``, found without building it."""
-    hot = HotKeys.find(beneficiaries, "person_id") if hot is None else hot
-    pairs = beneficiaries.select("person_id", "patient_id")
-    return spread_join(pairs, persons(beneficiaries), ["person_id"], "left_semi", hot).distinct()
+def crosswalk(beneficiaries: DataFrame) -> DataFrame:
+    """The distinct person and patient id pairs of the ``population``, found without building it.
+
+    A dated record puts its person in the population, so only the few undated ones are looked up.
+    """
+    pair, undated = ["person_id", "patient_id"], F.isnull("updated_on")
+    doubtful = beneficiaries.where(undated).select(*pair)
+    confirmed = spread_join(doubtful, persons(beneficiaries), ["person_id"])
+    return beneficiaries.where(~undated).select(*pair).unionByName(confirmed).distinct()
 
 
 def frequencies(population_rows: DataFrame) -> DataFrame:

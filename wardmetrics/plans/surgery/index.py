@@ -112,7 +112,7 @@ def performance_index(counts: Volumes, rules: IndexRules = STANDARD) -> DataFram
 
 def _facility_acts(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:
     data = HospitalData(spark, data_dir).of_files(years)
-    return volumes.facility_act_volumes(volumes.find_surgical_stays(data), data.stay_acts)
+    return volumes.facility_act_volumes(volumes.counted_stays(data), data.stay_acts)
 
 
 def national_same_day_rates(

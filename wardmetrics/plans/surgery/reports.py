@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardmetrics.functions.stays import died, usable_patient
 from wardmetrics.functions.text import holds
 from wardmetrics.operators.skew import HotKeys, spread_join
-from wardmetrics.plans.registry.population import population
+from wardmetrics.plans.registry.population import latest_demographics
 from wardmetrics.plans.surgery.volumes import SURGERY_YEARS, find_surgical_stays
 from wardmetrics.sources.tables import HospitalData
 
@@ -47,11 +47,14 @@ def post_discharge_mortality(
     ambiguous. A stay that ends after the recorded death is a linkage error and is left out.
     """
     data = HospitalData(spark, data_dir).of_files(years)
+    records = data.beneficiaries
+    earliest_death = F.min("death_date").alias("death_date")
+    deaths = latest_demographics(records).groupBy("person_id").agg(earliest_death)
+    holders = records.where(usable_patient()).select("person_id", "patient_id")
     patients = (
-        population(data.beneficiaries)
-        .where(usable_patient())
+        spread_join(holders, deaths, ["person_id"])
         .groupBy("patient_id")
-        .agg(F.count_distinct("person_id").alias("holders"), F.min("death_date").alias("death_date"))
+        .agg(F.count_distinct("person_id").alias("holders"), earliest_death)
         .where(F.col("holders") == 1)
     )
     survivors = (

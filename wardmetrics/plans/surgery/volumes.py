@@ -44,49 +44,49 @@ class Volumes(NamedTuple):
         return cls(*[stacked.where(F.col("grain") == name).drop("grain") for name in cls._fields])
 
 
-def surgical_summaries(data: HospitalData) -> DataFrame:
-    """The rows of ``stays`` with a surgical case group, at a facility known that year."""
-    surgical = data.stays.where(contains_any(F.col("ghm"), ["C", *SURGICAL_ROOTS]))
-    return surgical.join(data.facilities, ["file_year", "facility_id"], "left_semi")
+def surgical_passages(data: HospitalData) -> DataFrame:
+    """The passages, at sites that are no duplicates, of the linked surgical stays of known facilities.
 
-
-def first_sites(data: HospitalData) -> DataFrame:
-    """The ``site_id`` of each stay's first passage at a site that is not a duplicate."""
-    passages = _eligible_passages(data).select(*STAY_KEY, unit_order().alias("order"), "site_id")
-    return top_rows(passages, STAY_KEY, ["order", "site_id"]).select(*STAY_KEY, "site_id")
+    Rows have the columns of ``stays`` and ``stay_links``, ``site_id``, ``same_day`` and
+    ``reporting_id``: the facility, or the site if the stay was filed under a duplicate id.
+    """
+    duplicates = data.duplicate_facilities
+    stays = (
+        data.stays.where(contains_any(F.col("ghm"), ["C", *SURGICAL_ROOTS]))
+        .join(data.facilities, ["file_year", "facility_id"], "left_semi")
+        .join(data.stay_links, STAY_KEY)
+    )
+    passages = duplicates.exclude(data.unit_segments, "site_id")
+    passages = passages.select(*STAY_KEY, unit_order().alias("unit_order"), "site_id")
+    joined = duplicates.flag(spread_join(passages, stays, STAY_KEY), "facility_id", "duplicate")
+    reporting_id = F.coalesce(F.when(F.col("duplicate"), F.col("site_id")), "facility_id")
+    return joined.withColumns({"reporting_id": reporting_id, "same_day": same_day()})
 
 
-def with_reporting_id(stays: DataFrame, data: HospitalData) -> DataFrame:
-    """A stay is reported by its facility, or by its site if filed under a duplicate facility id."""
-    flagged = data.duplicate_facilities.flag(stays, "facility_id", "duplicate")
-    site = F.when(F.col("duplicate"), F.col("site_id"))
-    return flagged.withColumn("reporting_id", F.coalesce(site, "facility_id")).drop("duplicate")
+def find_surgical_stays(data: HospitalData) -> DataFrame:
+    """One row per stay of ``surgical_passages``: its first, which decides who reports the stay."""
+    return top_rows(surgical_passages(data), STAY_KEY, ["unit_order", "site_id"])
 
 
-def find_surgical_stays(data: HospitalData, per_passage: bool = False) -> DataFrame:
-    """The surgical stays that have a linkage record and a passage at a real site.
+def counted_stays(data: HospitalData, per_passage: bool = False) -> DataFrame:
+    """The surgical stays with their ``weight``: how often they count for a ``reporting_id``.
 
-    Rows have the columns of ``stays`` and ``stay_links``, and ``site_id``, ``reporting_id``,
-    ``same_day`` and ``weight``, the number of times they count. That is once, at the first site,
-    unless ``per_passage`` asks for the legacy count of once per passage, each at its own site.
+    That is once, unless ``per_passage`` asks for the legacy count of once per passage.
     """
+    columns = [*STAY_KEY, "reporting_id", "same_day"]
     if per_passage:
-        sites = _eligible_passages(data).groupBy(*STAY_KEY, "site_id").agg(F.count("*").alias("weight"))
-    else:
-        sites = first_sites(data).withColumn("weight", F.lit(1))
-    stays = surgical_summaries(data).join(data.stay_links, STAY_KEY).join(sites, STAY_KEY)
-    return with_reporting_id(stays, data).withColumn("same_day", same_day())
+        return surgical_passages(data).groupBy(*columns).agg(F.count("*").alias("weight"))
+    return find_surgical_stays(data).select(*columns, F.lit(1).alias("weight"))
 
 
 def facility_volumes(stays: DataFrame) -> DataFrame:
-    """The ``total`` and ``same_day`` stays per year and reporting facility."""
+    """The ``total`` and ``same_day`` of ``counted_stays`` per year and reporting facility."""
     return _volumes(stays, *FACILITY)
 
 
 def facility_act_volumes(stays: DataFrame, stay_acts: DataFrame) -> DataFrame:
-    """The ``total`` and ``same_day`` procedures per year, reporting facility and procedure code."""
+    """The same counts of their procedures, per year, reporting facility and procedure code."""
     acts = stay_acts.dropna(subset="act_code")
-    stays = stays.select(*STAY_KEY, "reporting_id", "same_day", "weight")
     return _volumes(spread_join(acts, stays, STAY_KEY), *FACILITY, "act_code")
 
 
@@ -98,16 +98,11 @@ def act_volumes(facility_acts: DataFrame) -> DataFrame:
 
 def count_volumes(data: HospitalData, per_passage: bool = False) -> Volumes:
     """All three grains, reading and joining the yearly files only once."""
-    stays = find_surgical_stays(data, per_passage)
-    stays = materialize(stays.select(*STAY_KEY, "reporting_id", "same_day", "weight"))
+    stays = materialize(counted_stays(data, per_passage))
     facility_acts = materialize(facility_act_volumes(stays, data.stay_acts))
     return Volumes(facility_volumes(stays), facility_acts, act_volumes(facility_acts))
 
 
-def _eligible_passages(data: HospitalData) -> DataFrame:
-    return data.duplicate_facilities.exclude(data.unit_segments, "site_id")
-
-
 def _volumes(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(
         F.sum("weight").alias("total"),

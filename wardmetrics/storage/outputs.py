@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardmetrics.storage import files
-from wardmetrics.storage.scratch import scratch_folder
+from wardmetrics.storage.scratch import materialize, scratch_folder
 
 
 class OutputFolder:
@@ -40,11 +40,10 @@ class OutputFolder:
         (rows.orderBy(*order) if order else rows).write.parquet(self.path(name), mode="overwrite")
         return self.read(name, rows.schema)
 
-    def replace_by_year(self, name: str, rows: DataFrame, column: str) -> DataFrame:
-        """Replace a whole table, stored in one folder per value of the year ``column``."""
-        _sized_by_year(rows, column).write.parquet(
-            self.path(name), mode="overwrite", partitionBy=column
-        )
+    def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """Replace a whole table, stored in one folder per value of ``column``."""
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=column)
         return self.read(name, rows.schema)
 
     def replace_year(
@@ -71,20 +70,12 @@ class OutputFolder:
         rows = rows.where(F.col(column).isin(years))
         folders = files.list_names(self.spark, self.path(name))
         stored_before = {year for year in years if f"{column}={year}" in folders}
-
-        written = Observation()
-        (
-            _sized_by_year(rows, column)
-            .observe(written, F.collect_set(column).alias("years"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(name), mode="overwrite", partitionBy=column)
-        )
-        # A dynamic overwrite skips the years that have no rows any more.
-        for year in stored_before.difference(written.get["years"]):
-            self.replace_year(name, rows.limit(0), column, year)
+        if stored_before:
+            # A dynamic overwrite would keep the old rows of a year that has none any more.
+            rows = materialize(rows)
+            present = {year for (year,) in rows.select(column).distinct().collect()}
+            for year in stored_before - present:
+                self.replace_year(name, rows.limit(0), column, year)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=column)
         return self.read_years(name, rows.schema, column, years)
-
-
-def _sized_by_year(rows: DataFrame, column: str) -> DataFrame:
-    """Gather each year's rows into few files; Spark splits a large year over many tasks."""
-    return rows.hint("rebalance", column)

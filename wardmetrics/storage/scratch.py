@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wardmetrics.storage import files
 
@@ -42,9 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, counting the rows on the way."""
-    size = Observation()
-    return materialize(rows.observe(size, F.count("*").alias("rows"))), size.get["rows"]
+    """``materialize``, with the number of rows, which the files' footers give without a scan.
+
+    An ``Observation`` would save that job, but in Spark 4.1 using one leaves the session unable
+    to score with a freshly fitted MLlib model.
+    """
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

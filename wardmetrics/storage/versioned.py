@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from wardmetrics.storage import files
 from wardmetrics.storage.outputs import OutputFolder
+from wardmetrics.storage.scratch import materialize
 
 # After this many folders of changes the next update writes the whole table, to keep reads cheap.
 MAX_CHANGE_FOLDERS = 10
@@ -69,8 +70,11 @@ class VersionedTable:
             return self.spark.range(1).select(*nulls).limit(0)
         rows = self._scan(folders)
         if matching is not None:
-            wanted = matching.distinct().select(F.struct(*matching.columns).alias("_wanted"))
-            rows = rows.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
+            # Once stored the keys have a known size, and if they are few Spark filters the table
+            # without shuffling it. Comparing them as one value lets null match null.
+            key = F.struct(*matching.columns)
+            wanted = materialize(matching.distinct()).select(key.alias("_wanted"))
+            rows = rows.join(wanted, key == F.col("_wanted"), "left_semi")
         return (rows if len(folders) == 1 else self._latest(rows)).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:

@@ -14,6 +14,7 @@ from wardmetrics.plans.surgery.volumes import SURGERY_YEARS
 from wardmetrics.sources.schemas import COUNT, INT, STAY_KEY, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
+from wardmetrics.storage.scratch import materialize
 from wardmetrics.storage.versioned import VersionedTable
 from wardmetrics.streaming.runner import CATCH_UP, Pace, file_years, maintain
 
@@ -106,7 +107,7 @@ def stream_surgery_volumes(
             stays=summaries.select(*STAY_KEY, "summary.*"),
             stay_links=links.select(*STAY_KEY, "link.*"),
         )
-        surgical = volumes.find_surgical_stays(arrived.of_files(file_years(batch)))
+        surgical = volumes.counted_stays(arrived.of_files(file_years(batch)))
         table.update(_added_to(table, volumes.facility_volumes(surgical)), version=version)
 
     return maintain(table, halves, apply, pace)
@@ -114,6 +115,9 @@ def stream_surgery_volumes(
 
 def _added_to(table: VersionedTable, counts: DataFrame) -> DataFrame:
     """New ``counts``, plus what the table already holds under the same keys."""
+    if table.version < 0:
+        return counts
+    counts = materialize(counts)
     stored = table.read(matching=counts.select(*table.key)).select(*counts.columns)
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in table.key]
     return stored.unionByName(counts).groupBy(*table.key).agg(*sums)
