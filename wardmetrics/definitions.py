@@ -19,6 +19,10 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
+def has_sql_definition(name: str) -> bool:
+    return name in _statements()
+
+
 def sql_definition(name: str) -> str:
     """The statement ``name``, with those that it uses as common table expressions."""
     uses, pending = {}, [name]

@@ -37,13 +37,13 @@ def patient_history_export(
     data = HospitalData(spark, data_dir)
     columns = [*STAY_KEY, "patient_id", "admit_date", "discharge_date"]
     links = data.stay_links.where(usable_patient()).select(*columns)
-    histories = Histories(["patient_id"], STAY_ORDER, HotKeys.find(links, "patient_id"))
-    stays = histories.annotate(
+    stays = Histories.of(
         links.join(data.stays.select(*STAY_KEY, "exit_mode"), STAY_KEY, "left"),
-        seq=position(),
-        next_file=following("file_year"),
-    )
-    numbered, count = number_rows(stays, ["patient_id", "seq"], "row_no")
+        key=["patient_id"],
+        order=STAY_ORDER,
+        hot=HotKeys.find(links, "patient_id"),
+    ).scan(seq=position(), next_file=following("file_year"))
+    numbered, count = number_rows(stays.rows, ["patient_id", "seq"], "row_no")
     export = numbered.select(
         *columns,
         "row_no",

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from wardmetrics.functions.dates import first_day, last_day
 from wardmetrics.functions.text import holds
+from wardmetrics.operators.ranking import top_rows
 from wardmetrics.plans.registry import population
 from wardmetrics.sources.schemas import SCHEMAS, TEXT
 from wardmetrics.sources.tables import HospitalData
@@ -56,8 +57,15 @@ def merge_records(table: VersionedTable, batch: DataFrame) -> None:
     """Merge registry records into the current table. An older record never replaces a newer."""
     stored = table.read(matching=batch.select("person_id"))
     first_loaded = holds(F.bool_or(F.col("outcome") != "inserted"))
-    outcome = F.when(first_loaded, "updated").otherwise("inserted")
-    table.update(_newest(stored.unionByName(batch, allowMissingColumns=True), outcome))
+    merged = (
+        stored.unionByName(batch, allowMissingColumns=True)
+        .groupBy("person_id")
+        .agg(
+            F.max(F.struct(*_PRECEDENCE)).alias("newest"),
+            F.when(first_loaded, "updated").otherwise("inserted").alias("outcome"),
+        )
+    )
+    table.update(merged.select("person_id", "newest.*", "outcome"))
 
 
 def beneficiaries_upsert(
@@ -77,7 +85,8 @@ def beneficiaries_upsert(
     if not progress.is_finished("first_load"):
         with progress.running("first_load"):
             earlier = records.where(updated_on.isNull() | (updated_on < first_day(year)))
-            table.replace(_newest(earlier, F.lit("unchanged")))
+            newest = top_rows(earlier, ["person_id"], [F.desc(name) for name in _PRECEDENCE])
+            table.replace(newest.withColumn("outcome", F.lit("unchanged")))
 
     batches = records.where(updated_on >= first_day(year)).select(F.year(updated_on)).distinct()
     for batch in progress.unfinished(sorted(batch for (batch,) in batches.collect())):
@@ -86,12 +95,6 @@ def beneficiaries_upsert(
     return table.read()
 
 
-def _newest(records: DataFrame, outcome) -> DataFrame:
-    newest = F.max(F.struct(*_PRECEDENCE)).alias("record")
-    per_person = records.groupBy("person_id").agg(newest, outcome.alias("outcome"))
-    return per_person.select("person_id", "record.*", "outcome")
-
-
 def _store_crosswalk(output: OutputFolder, pairs: DataFrame) -> DataFrame:
     return output.replace("crosswalk", pairs, order=["person_id", "patient_id"])
 

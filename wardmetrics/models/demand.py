@@ -15,34 +15,44 @@ HISTORY_YEARS = year_range(2018, 2022)
 
 
 def forecast_next_year(census: DataFrame, last_year: int) -> DataFrame:
-    """Add ``forecast`` to the days after ``last_year`` of a gap-free census of every facility.
+    """Add ``forecast`` to the year after ``last_year`` of a gap-free census of every facility.
 
-    It is the facility's mean level times one factor for the weekday and one for the month. A
-    facility has too few patients to show its own rhythm, so the factors are national. Each is
-    shrunk towards 1 as far as the past years disagree about it.
+    It is the facility's mean level times factors for the trend, the month and the weekday. A
+    facility has too few patients to show its own rhythm, so the factors are national.
     """
     day = F.col("census_date")
-    census = census.withColumns({"year": F.year(day), "month": F.month(day), "weekday": F.dayofweek(day)})
+    seasons = {"month": F.month(day), "weekday": F.dayofweek(day)}
+    census = census.withColumns({"year": F.year(day), **seasons})
     past = census.where(F.col("year") <= last_year)
-    levels = past.groupBy("facility_id").agg(F.avg("present").alias("forecast"))
-    forecast = census.where(F.col("year") > last_year).join(levels, "facility_id")
-    for season in ("month", "weekday"):
-        forecast = forecast.join(_factors(past, season), season, "left")
-        forecast = forecast.withColumn("forecast", F.col("forecast") * F.coalesce("factor", F.lit(1.0)))
-        forecast = forecast.drop("factor")
-    return forecast
 
+    levels = past.groupBy("facility_id").agg(F.avg("present").alias("level"))
+    future = census.where(F.col("year") == last_year + 1).join(levels, "facility_id")
+    forecast = F.col("level") * F.coalesce(_trend(past, last_year + 1).scalar(), F.lit(1.0))
+    for season in seasons:
+        future = future.join(_season_factors(past, season), season, "left")
+        forecast *= F.coalesce(f"{season}_factor", F.lit(1.0))
+    return future.withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
 
-def _factors(past: DataFrame, season: str) -> DataFrame:
+
+def _trend(past: DataFrame, year: int) -> DataFrame:
+    """The level of ``year`` relative to the mean: the straight line, as far as it fits the past."""
+    line = F.try_divide(F.regr_slope("level", "year") * (year - F.avg("year")), F.avg("level"))
+    yearly = past.groupBy("year").agg(F.avg("present").alias("level"))
+    return yearly.agg(1 + line * F.regr_r2("level", "year"))
+
+
+def _season_factors(past: DataFrame, season: str) -> DataFrame:
+    """Each season's level relative to its year's, shrunk towards 1 where the years disagree."""
     relative = F.try_divide("level", F.avg("level").over(Window.partitionBy("year")))
     departure = F.avg("relative") - 1
     noise = F.var_samp("relative") / F.count("relative")
+    factor = 1 + departure * F.try_divide(departure**2, departure**2 + noise)
     return (
         past.groupBy("year", season)
         .agg(F.avg("present").alias("level"))
         .withColumn("relative", relative)
         .groupBy(season)
-        .agg((1 + departure * F.try_divide(departure**2, departure**2 + noise)).alias("factor"))
+        .agg(factor.alias(f"{season}_factor"))
     )
 
 

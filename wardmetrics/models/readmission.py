@@ -146,8 +146,9 @@ def readmission_facility_effects(
     model = Model(F.col("readmitted"), True, case_categories(), case_numbers(), _EFFECT_SIZE)
     stays = index_examples(HospitalData(spark, data_dir), years)
     examples, count = materialize_counted(stays.select("facility_id", *model.inputs()))
-    fitted = model.fit(examples, count, OutputFolder(spark, output_dir).path("case_mix_model"))
-    return facility_effects(model.predict(fitted, examples))
+    output = OutputFolder(spark, output_dir)
+    fitted = model.fit(examples, count, output.path("case_mix_model"))
+    return output.replace("facility_effects", facility_effects(model.predict(fitted, examples)))
 
 
 def matched_risk_difference(stays: DataFrame, strata: Sequence[str], by: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,9 @@ from wardmetrics.storage.scratch import materialize
 
 # Probabilities are kept this far from 0 and 1, so that their log loss is finite.
 _MARGIN = 1e-9
+# Values are hashed to this many slots: far more than there are facilities and case groups.
+_FEATURE_SLOTS = 2**16
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -23,8 +26,8 @@ class Model:
     """A ridge regression of ``label`` on categories and numbers; logistic if ``binary``.
 
     Attributes:
-        categories: Inputs with one effect per value. Null is a value, and one that training never
-            saw has no effect.
+        categories: Inputs with one effect per value. Null has no effect, nor has a value that
+            training never saw.
         numbers: Inputs with one slope each, on a scale of about 1. Null counts as 0.
         effect_size: How large an effect is believed to be before seeing data. It sets the penalty,
             so that rare values are pulled towards the average while common ones are not.
@@ -38,23 +41,25 @@ class Model:
 
     def inputs(self) -> list[Column]:
         """The label and inputs, under the names that a fitted model expects."""
-        # MLlib takes neither null nor empty text as a category, so every value gets a prefix.
-        values = [F.concat_ws(":", F.lit(name), value) for name, value in self.categories.items()]
-        values += [F.coalesce(value.cast("double"), F.lit(0.0)) for value in self.numbers.values()]
-        names = [f"x_{name}" for name in [*self.categories, *self.numbers]]
-        return [self.label.cast("double").alias("label"), *map(Column.alias, values, names)]
+        return [
+            self.label.cast("double").alias("label"),
+            *[value.cast("string").alias(f"x_{name}") for name, value in self.categories.items()],
+            *[value.cast("double").alias(f"x_{name}") for name, value in self.numbers.items()],
+        ]
 
     def fit(self, examples: DataFrame, count: int, path: str) -> PipelineModel:
-        """Learn from ``count`` examples that have the ``inputs``; return the copy saved at ``path``."""
-        if count == 0:
-            raise ValueError("There are no examples to learn from")
-        values, codes, vectors = ([f"{kind}_{name}" for name in self.categories] for kind in "xiv")
-        penalty = {"regParam": 1 / (count * self.effect_size**2), "standardization": False}
+        """Learn from ``count`` rows that have the ``inputs``; return the copy saved at ``path``."""
+        names = [f"x_{name}" for name in [*self.categories, *self.numbers]]
+        # As in Laplace's rule of succession, one blank example of label 0 and one of label 1 are
+        # added. They keep the fit defined when there are no examples, or all have one label.
+        blanks = examples.sparkSession.range(2, numPartitions=1).toDF("label")
+        examples = examples.select("label", *names).unionByName(blanks, allowMissingColumns=True)
+
+        regression = LogisticRegression if self.binary else LinearRegression
+        penalty = 1 / ((count + 2) * self.effect_size**2)
         stages = [
-            StringIndexer(inputCols=values, outputCols=codes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=codes, outputCols=vectors),
-            VectorAssembler(inputCols=vectors + [f"x_{n}" for n in self.numbers], outputCol="features"),
-            LogisticRegression(**penalty) if self.binary else LinearRegression(**penalty),
+            FeatureHasher(inputCols=names, outputCol="features", numFeatures=_FEATURE_SLOTS),
+            regression(regParam=penalty, standardization=False, tol=_TOLERANCE),
         ]
         Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
         return PipelineModel.load(path)

@@ -27,5 +27,5 @@ def join_as_of(
     both = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(
         versions.select(*key, moment, value, F.lit(False).alias(_IS_ROW)), allowMissingColumns=True
     )
-    filled = Histories(key, [moment, _IS_ROW], hot).annotate(both, **{value: last_known(value)})
-    return filled.where(_IS_ROW).drop(_IS_ROW)
+    filled = Histories.of(both, key, [moment, _IS_ROW], hot).scan(**{value: last_known(value)})
+    return filled.rows.where(_IS_ROW).drop(_IS_ROW)

@@ -1,17 +1,19 @@
 """Window functions over ordered groups of any size.
 
 A plain window sorts each group in one task. That is the cheapest plan for ordinary groups, and is
-what they get: successive steps over the same ``Histories`` share one shuffle and one sort. The rows
-of a hot key are instead cut into consecutive slices. Each slice is scanned on its own and then
-corrected with what the slices around it *carry* in, worked out from one summary row per slice::
-
-    stays = Histories(["patient_id"], ["admit_date", "stay_id"]).annotate(
-        stays, seq=position(), last_discharge=previous("discharge_date")
+what they get: all the steps of a ``Histories`` share one shuffle and one sort. The rows of a hot
+key are instead cut into consecutive slices. Each slice is scanned on its own and then corrected
+with what the slices around it *carry* in, worked out from one summary row per slice::
+
+    stays = (
+        Histories.of(stays, key=["patient_id"], order=["admit_date", "stay_id"])
+        .scan(seq=position(), last_discharge=previous("discharge_date"))
+        .rows
     )
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,80 +21,111 @@ from pyspark.sql import functions as F
 from wardmetrics.operators.skew import HotKeys
 from wardmetrics.storage.scratch import materialize
 
-_TIE = "_tie"
 _SLICE = "_slice"
+# A number that rises along the order of the rows.
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
 class Scan:
     """A window function, in the parts needed to compute it slice by slice.
 
-    ``over(window)`` is the function itself. ``summary(order)`` aggregates one slice.
+    ``over(window)`` is the function itself, and ``summary`` the aggregate of one slice.
     ``carry(summary, window)`` runs over the summaries of a group, and ``stitch(own, carried,
     window)`` gives a row's final value from its value within its slice.
     """
 
     over: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
+    summary: Column
     carry: Callable[[Column, WindowSpec], Column]
     stitch: Callable[[Column, Column, WindowSpec], Column]
 
 
 @dataclass(frozen=True)
 class Histories:
-    """Rows grouped by ``key`` and sorted by ``order``, ascending with nulls first.
-
-    ``hot`` may be found on a subset of the key and on a cheaper table upstream. Without it, each
-    call samples its own input. Rows that tie in ``order`` come in no particular order.
-    """
+    """Rows in ordered groups: the ``whole`` ones, and those of hot keys, ``sliced`` in pieces."""
 
     key: Sequence[str]
     order: Sequence[str]
-    hot: HotKeys | None = None
-
-    def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan."""
-        hot = HotKeys.find(rows, *self.key) if self.hot is None else self.hot
+    whole: DataFrame
+    sliced: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+    ) -> "Histories":
+        """Group ``rows`` by ``key`` and sort them by ``order``, ascending with nulls first.
+
+        Rows that tie come in no particular order. ``hot`` may be found on a subset of the key and
+        on a cheaper table upstream; without it ``rows`` is sampled. If there are hot keys,
+        ``rows`` is computed twice: now for them, and later for the others.
+        """
+        hot = HotKeys.find(rows, *key) if hot is None else hot
         if not hot:
-            return self._whole(rows, scans)
-        # Numbering the rows lets even exact copies be cut apart; storing them fixes the numbers.
-        rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
-        ordinary = self._whole(rows.where(~hot.matches).drop(_TIE), scans)
-        return ordinary.unionByName(self._sliced(rows.where(hot.matches), hot.pieces, scans))
-
-    def _whole(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+            return cls(key, order, rows)
+
+        # Numbering the rows lets even exact copies be cut apart. Both those numbers and the range
+        # bounds could differ if they were computed again, so each is stored before it is used.
+        number = F.monotonically_increasing_id()
+        numbered = materialize(rows.where(hot.matches).withColumn(_PLACE, number))
+        ranges = numbered.repartitionByRange(hot.pieces, *key, *order, _PLACE)
+        ranges = ranges.sortWithinPartitions(*order)
+        sliced = materialize(ranges.withColumns({_SLICE: F.spark_partition_id(), _PLACE: number}))
+        # Hot rows compress so well that Spark would merge their tasks again, if left to choose.
+        return cls(key, order, rows.where(~hot.matches), sliced.repartitionById(hot.pieces, _SLICE))
+
+    @property
+    def rows(self) -> DataFrame:
+        if self.sliced is None:
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop(_SLICE, _PLACE))
+
+    def where(self, condition: Column | str) -> "Histories":
+        """Drop rows; later scans only see those that are left."""
+        return self._each(lambda rows: rows.where(condition))
+
+    def with_columns(self, **columns: Column) -> "Histories":
+        """Add columns that are computed from one row. The key and order must stay as they are."""
+        return self._each(lambda rows: rows.withColumns(columns))
+
+    def scan(self, **scans: Scan) -> "Histories":
+        """Add one column per scan."""
         window = Window.partitionBy(*self.key).orderBy(*self.order)
-        return rows.withColumns({name: scan.over(window) for name, scan in scans.items()})
-
-    def _sliced(self, rows: DataFrame, pieces: int, scans: dict[str, Scan]) -> DataFrame:
-        order = [*self.order, _TIE]
-        # Range bounds are sampled anew by each job, so the slices are stored before they are used.
-        rows = materialize(
-            rows.repartitionByRange(pieces, *self.key, *order).withColumn(
-                _SLICE, F.struct(F.struct(*self.key).alias("key"), F.spark_partition_id().alias("n"))
-            )
-        )
-        across = Window.partitionBy(f"{_SLICE}.key").orderBy(f"{_SLICE}.n")
-        within = Window.partitionBy(_SLICE).orderBy(*order)
+        whole = self.whole.withColumns({name: scan.over(window) for name, scan in scans.items()})
+        sliced = None if self.sliced is None else self._scan_slices(scans)
+        return replace(self, whole=whole, sliced=sliced)
+
+    def _each(self, step: Callable[[DataFrame], DataFrame]) -> "Histories":
+        sliced = None if self.sliced is None else step(self.sliced)
+        return replace(self, whole=step(self.whole), sliced=sliced)
+
+    def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
+        piece = [_SLICE, *self.key]
+        within = Window.partitionBy(*piece).orderBy(_PLACE)
+        across = Window.partitionBy(*self.key).orderBy(_SLICE)
         carried = {f"_carried_{name}": scan for name, scan in scans.items()}
 
-        carries = (
-            rows.groupBy(_SLICE)
-            .agg(*[scan.summary(F.struct(*order)).alias(name) for name, scan in carried.items()])
-            .withColumns({name: scan.carry(F.col(name), across) for name, scan in carried.items()})
+        carries = materialize(
+            self.sliced.groupBy(*piece)
+            .agg(*[scan.summary.alias(name) for name, scan in carried.items()])
+            .select(
+                F.struct(*piece).alias("_piece"),
+                *[scan.carry(F.col(name), across).alias(name) for name, scan in carried.items()],
+            )
         )
         stitched = {
             name: scan.stitch(scan.over(within), F.col(f"_carried_{name}"), within)
             for name, scan in scans.items()
         }
-        return rows.join(carries, _SLICE).withColumns(stitched).drop(_SLICE, _TIE, *carried)
+        joined = self.sliced.join(carries, F.struct(*piece) == F.col("_piece"), "left")
+        return joined.withColumns(stitched).drop("_piece", *carried)
 
 
 def position() -> Scan:
     """The number of the row in its group, from 1."""
     return Scan(
         over=lambda window: F.row_number().over(window).cast("long"),
-        summary=lambda order: F.count("*"),
+        summary=F.count("*"),
         carry=_sum_of_earlier,
         stitch=lambda own, carried, window: own + carried,
     )
@@ -112,7 +145,7 @@ def sum_before(value: Column | str) -> Scan:
     """The sum of the non-null values of all earlier rows; 0 without any."""
     return Scan(
         over=lambda window: _sum_of_earlier(value, window),
-        summary=lambda order: F.sum(value),
+        summary=F.sum(value),
         carry=_sum_of_earlier,
         stitch=lambda own, carried, window: own + carried,
     )
@@ -127,7 +160,7 @@ def max_before(value: Column | str) -> Scan:
     """The greatest non-null value of all earlier rows; null without any."""
     return Scan(
         over=lambda window: F.max(value).over(_earlier(window)),
-        summary=lambda order: F.max(value),
+        summary=F.max(value),
         carry=lambda summary, window: F.max(summary).over(_earlier(window)),
         stitch=lambda own, carried, window: F.greatest(own, carried),
     )
@@ -141,7 +174,7 @@ def last_known(value: str) -> Scan:
 
     return Scan(
         over=lambda window: last_of_earlier(value, window),
-        summary=lambda order: F.max_by(value, F.when(F.isnotnull(value), order)),
+        summary=F.max_by(value, F.when(F.isnotnull(value), F.col(_PLACE))),
         carry=last_of_earlier,
         stitch=lambda own, carried, window: F.coalesce(own, carried),
     )
@@ -151,7 +184,7 @@ def count_in_group(condition: Column) -> Scan:
     """The number of rows of the whole group that meet the condition."""
     return Scan(
         over=lambda window: F.count(F.when(condition, 1)).over(_everything(window)),
-        summary=lambda order: F.count(F.when(condition, 1)),
+        summary=F.count(F.when(condition, 1)),
         carry=lambda summary, window: F.sum(summary).over(_everything(window)),
         stitch=lambda own, carried, window: carried,
     )
@@ -159,11 +192,11 @@ def count_in_group(condition: Column) -> Scan:
 
 def _neighbour(value: Column | str, shift: Callable, at_edge: Callable) -> Scan:
     def stitch(own: Column, carried: Column, window: WindowSpec) -> Column:
-        return F.when(shift(_TIE).over(window).isNotNull(), own).otherwise(carried)
+        return F.when(shift(_PLACE).over(window).isNotNull(), own).otherwise(carried)
 
     return Scan(
         over=lambda window: shift(value).over(window),
-        summary=lambda order: at_edge(value, order),
+        summary=at_edge(value, _PLACE),
         carry=lambda summary, window: shift(summary).over(window),
         stitch=stitch,
     )

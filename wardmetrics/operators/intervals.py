@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import each_day
-from wardmetrics.operators.histories import Histories, max_before
-from wardmetrics.operators.skew import HotKeys
 
 
 def clip(intervals: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -20,15 +18,19 @@ def clip(intervals: DataFrame, first: Column, last: Column) -> DataFrame:
     return intervals.where(ordered).withColumns(cut).where(ordered)
 
 
-def remove_overlaps(
-    intervals: DataFrame, key: Sequence[str], hot: HotKeys | None = None
-) -> DataFrame:
-    """Shorten or drop intervals so that each key covers the same days, but each only once."""
-    reached = Histories(key, ["start_date"], hot).annotate(intervals, _reach=max_before("end_date"))
+def remove_overlaps(intervals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Intervals by which each key covers the same days as before, but each only once.
+
+    Only the longest interval from a given day matters, so a key's window has at most one row per
+    calendar day.
+    """
+    earlier = Window.partitionBy(*key).orderBy("start_date")
+    reach = F.max("end_date").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        reached.withColumn("start_date", F.greatest("start_date", F.date_add("_reach", 1)))
+        intervals.groupBy(*key, "start_date")
+        .agg(F.max("end_date").alias("end_date"))
+        .withColumn("start_date", F.greatest("start_date", F.date_add(reach, 1)))
         .where(F.col("start_date") <= F.col("end_date"))
-        .drop("_reach")
     )
 
 

@@ -100,9 +100,6 @@ def spread_join(
     hot = HotKeys.find(many, *on) if hot is None else hot
     if not hot:
         return many.join(few, on, how)
-    if how == "right":
-        unmatched = few.join(many.select(*on).distinct(), on, "left_anti")
-        return spread_join(many, few, on, hot=hot).unionByName(unmatched, allowMissingColumns=True)
 
     # The partition number tells exact copies apart and, unlike a random number, is the same when
     # a lost task is run again.
@@ -110,4 +107,12 @@ def spread_join(
     last_piece = F.when(hot.matches, hot.pieces - 1).otherwise(0)
     salted = many.withColumn(_SALT, F.when(hot.matches, piece).otherwise(0))
     repeated = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_piece)))
-    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+    if how != "right":
+        return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+
+    # An empty piece does not mean that its key is unmatched, so hot keys are checked apart.
+    joined = salted.withColumn("_matched", F.lit(True)).join(repeated, [*on, _SALT], how)
+    joined = joined.where(F.col("_matched") | ~hot.matches).drop(_SALT, "_matched")
+    present = many.where(hot.matches).select(*on).distinct()
+    unmatched = few.where(hot.matches).join(present, on, "left_anti")
+    return joined.unionByName(unmatched, allowMissingColumns=True)

@@ -43,13 +43,11 @@ def case_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stay_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the median and upper percentiles of length of stay per case group root.
+def length_norms(stays: DataFrame) -> DataFrame:
+    """The ``PERCENTILES`` and the maximum of ``los_days`` per case group root.
 
     Lengths are whole days, so a histogram per root is small and the percentiles are exact.
     """
-    data = HospitalData(spark, data_dir)
-    stays = data.without_duplicates(data.stays).dropna(subset=["ghm", "los_days"])
     of_root = Window.partitionBy("root")
     histogram = (
         stays.groupBy(root().alias("root"), "los_days")
@@ -66,6 +64,38 @@ def stay_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _timed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = HospitalData(spark, data_dir)
+    return data.without_duplicates(data.stays).dropna(subset=["ghm", "los_days"])
+
+
+def stay_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the median and upper percentiles of length of stay per case group root."""
+    return length_norms(_timed_stays(spark, data_dir))
+
+
+def long_stay_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each facility's stays that outlast the 90th percentile of their case group root.
+
+    ``excess_nights`` adds up the nights beyond that norm: the beds that could be freed first.
+    """
+    stays = _timed_stays(spark, data_dir)
+    facility = ["file_year", "facility_id"]
+    count, beyond = F.col("count"), F.greatest(F.col("los_days") - F.col("p90"), F.lit(0))
+    return (
+        stays.groupBy(*facility, root().alias("root"), "los_days")
+        .count()
+        .join(length_norms(stays), "root")
+        .groupBy(*facility)
+        .agg(
+            F.sum(count).alias("stay_count"),
+            F.sum(F.when(beyond > 0, count).otherwise(0)).alias("long_stays"),
+            F.sum(count * F.col("los_days")).alias("nights"),
+            F.sum(count * beyond).alias("excess_nights"),
+        )
+    )
+
+
 def facility_peer_groups(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
     """Cluster facilities by case mix, so that indicators are compared among like facilities.
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wardmetrics.functions.dates import first_day, last_day, week_start, year_range
 from wardmetrics.functions.stays import department
 from wardmetrics.operators import intervals
-from wardmetrics.operators.skew import HotKeys
 from wardmetrics.plans.occupancy.units import dated_passages
 from wardmetrics.sources.schemas import COUNT, DATE, RATIO, STAY_KEY, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
@@ -52,14 +51,13 @@ def daily_census(data: HospitalData, years: Sequence[int]) -> DataFrame:
     """
     first, last = min(years), max(years)
     data = data.of_files(year_range(first, last + 1))
-    hot = HotKeys.find(data.unit_segments, *STAY_KEY)
     file_year = F.col("file_year")
     visible = intervals.clip(
-        dated_passages(data, hot).drop("seq"),
+        dated_passages(data),
         first_day(F.greatest(file_year - 1, F.lit(first))),
         last_day(F.least(file_year, F.lit(last))),
     )
-    once = intervals.remove_overlaps(visible, [*STAY_KEY, "unit_type"], hot)
+    once = intervals.remove_overlaps(visible, [*STAY_KEY, "unit_type"])
     return intervals.count_per_day(once, UNIT, "census_date", "patients")
 
 

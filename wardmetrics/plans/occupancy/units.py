@@ -16,20 +16,21 @@ def _passages(data: HospitalData) -> DataFrame:
     return data.unit_segments.withColumn("unit_order", unit_order()).select(*STAY_KEY, *PASSAGE_ORDER)
 
 
-def dated_passages(data: HospitalData, hot: HotKeys | None = None) -> DataFrame:
+def dated_passages(data: HospitalData) -> DataFrame:
     """Date the passages of every linked stay by laying their durations end to end from admission.
 
     A passage of unknown duration lasts until discharge, and those after it have no dates. A stay
     without passages counts as one such passage in an unknown unit.
     """
-    hot = HotKeys.find(data.unit_segments, *STAY_KEY) if hot is None else hot
+    hot = HotKeys.find(data.unit_segments, *STAY_KEY)
     stays = data.stay_links.select(*STAY_KEY, "admit_date", "discharge_date")
-    passages = Histories(STAY_KEY, PASSAGE_ORDER, hot).annotate(
-        spread_join(_passages(data), stays, STAY_KEY, "right", hot),
+    passages = Histories.of(_passages(data), STAY_KEY, PASSAGE_ORDER, hot).scan(
         seq=position(),
         elapsed=sum_before("unit_days"),
         unknown_before=count_before(F.col("unit_days").isNull()),
     )
+    passages = spread_join(passages.rows, stays, STAY_KEY, "right", hot)
+    passages = passages.fillna({"seq": 1, "elapsed": 0, "unknown_before": 0})
     elapsed = F.when(F.col("unknown_before") == 0, F.col("elapsed").try_cast("int"))
     start = F.date_add("admit_date", elapsed)
     end = F.coalesce(F.date_add(start, F.col("unit_days")), "discharge_date")
@@ -56,16 +57,15 @@ def unit_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     ``mean_days`` is the time spent in the unit that was left.
     """
     unit = F.coalesce(bed_type(), F.lit("unknown"))
-    passages = Histories(STAY_KEY, PASSAGE_ORDER).annotate(
-        _passages(HospitalData(spark, data_dir)), seq=position(), next_unit=following(unit)
-    )
+    passages = Histories.of(_passages(HospitalData(spark, data_dir)), STAY_KEY, PASSAGE_ORDER)
     moves = F.stack(
         F.lit(2),
         *(F.when(F.col("seq") == 1, "entry"), unit, F.lit(None).cast("int")),
         *(unit, F.coalesce("next_unit", F.lit("exit")), F.col("unit_days")),
     ).alias("from_type", "to_type", "days")
     return (
-        passages.select("file_year", moves)
+        passages.scan(seq=position(), next_unit=following(unit))
+        .rows.select("file_year", moves)
         .dropna(subset="from_type")
         .groupBy("file_year", "from_type", "to_type")
         .agg(F.count("*").alias("moves"), F.avg("days").alias("mean_days"))

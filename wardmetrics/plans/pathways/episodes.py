@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.stays import usable_patient, well_dated
 from wardmetrics.functions.text import holds
+from wardmetrics.operators.as_of import join_as_of
 from wardmetrics.operators.histories import Histories, max_before
 from wardmetrics.operators.ranking import top_rows
-from wardmetrics.operators.skew import HotKeys, gather, spread_join
+from wardmetrics.operators.skew import HotKeys, gather
 from wardmetrics.plans.readmission.rules import READMISSION_DAYS
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
@@ -22,8 +23,8 @@ def dated_stays(data: HospitalData) -> DataFrame:
 
 
 def patient_histories(stays: DataFrame) -> Histories:
-    """Each patient's ``dated_stays`` in order, for these stays or any rows derived from them."""
-    return Histories(["patient_id"], DATE_ORDER, HotKeys.find(stays, "patient_id"))
+    """Each patient's ``dated_stays`` in order."""
+    return Histories.of(stays, ["patient_id"], DATE_ORDER)
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,15 +32,13 @@ def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``gap_days`` is the time at home since the patient's previous episode.
     """
-    stays = dated_stays(HospitalData(spark, data_dir))
-    histories = patient_histories(stays)
-    # A nested stay ends before the one around it, so what counts is the latest discharge so far.
-    stays = histories.annotate(stays, covered_until=max_before("discharge_date"))
     gap = F.datediff("admit_date", "covered_until")
     opening = F.when(~holds(gap <= 0), F.col("admit_date"))
+    stays = patient_histories(dated_stays(HospitalData(spark, data_dir)))
+    # A nested stay ends before the one around it, so what counts is the latest discharge so far.
+    stays = stays.scan(covered_until=max_before("discharge_date")).scan(opened=max_before(opening))
     return (
-        histories.annotate(stays, opened=max_before(opening))
-        .groupBy("patient_id", F.coalesce(opening, "opened").alias("start_date"))
+        stays.rows.groupBy("patient_id", F.coalesce(opening, "opened").alias("start_date"))
         .agg(
             F.max("discharge_date").alias("end_date"),
             F.count("*").alias("stay_count"),
@@ -67,20 +66,20 @@ def index_stays_with_washout(
         waited = F.datediff(stay["admit_date"], F.element_at(chosen, -1)["discharge_date"])
         return F.when(waited > days, F.concat(chosen, F.array(stay))).otherwise(chosen)
 
+    chosen = F.aggregate("firsts", F.slice("firsts", 1, 1), choose)
     index_stays = (
         top_rows(stays, ["patient_id", "admit_date"], DATE_ORDER[1:])
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_list(this_stay)).alias("firsts"))
-        .select("patient_id", F.aggregate("firsts", F.slice("firsts", 1, 1), choose).alias("chosen"))
+        .select("patient_id", F.posexplode(chosen).alias("earlier", "stay"))
+        .select("patient_id", "stay.admit_date", F.struct("earlier", "stay").alias("index"))
     )
-    so_far = F.filter("chosen", lambda index: index["admit_date"] <= F.col("admit_date"))
-    placed = spread_join(stays, index_stays, ["patient_id"], hot=hot).withColumn("so_far", so_far)
-    own_index = F.element_at("so_far", -1)
-    waited = F.datediff("admit_date", own_index["discharge_date"])
-    return placed.select(
+    is_index = F.col("index.stay") == this_stay
+    waited = F.datediff("admit_date", "index.stay.discharge_date")
+    return join_as_of(stays, index_stays, ["patient_id"], "admit_date", "index", hot).select(
         *STAY_KEY,
         "patient_id",
-        (own_index == this_stay).alias("is_index"),
-        F.size("so_far").alias("index_number"),
-        F.when(own_index != this_stay, waited).alias("days_after_index"),
+        is_index.alias("is_index"),
+        (F.col("index.earlier") + 1).alias("index_number"),
+        F.when(~is_index, waited).alias("days_after_index"),
     )

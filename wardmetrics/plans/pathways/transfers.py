@@ -15,12 +15,11 @@ from wardmetrics.storage.scratch import materialize
 
 def transfers(data: HospitalData) -> DataFrame:
     """The stays whose successor begins at another facility, ``to_facility``, by their discharge."""
-    stays = dated_stays(data)
-    stays = patient_histories(stays).annotate(
-        stays, to_facility=following("facility_id"), next_admission=following("admit_date")
+    stays = patient_histories(dated_stays(data)).scan(
+        to_facility=following("facility_id"), next_admission=following("admit_date")
     )
     elsewhere = F.col("to_facility") != F.col("facility_id")
-    moved = stays.where(elsewhere & (F.col("next_admission") <= F.col("discharge_date")))
+    moved = stays.rows.where(elsewhere & (F.col("next_admission") <= F.col("discharge_date")))
     return moved.select(*STAY_KEY, "patient_id", "to_facility")
 
 

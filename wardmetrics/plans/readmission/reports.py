@@ -11,8 +11,8 @@ from wardmetrics.functions.text import first_label
 from wardmetrics.operators.ranking import share_of, top_rows
 from wardmetrics.operators.skew import spread_join
 from wardmetrics.plans.comorbidity.persons import STUDY_YEAR, condition_sets, person_scores
-from wardmetrics.plans.readmission.rules import MEDICAL, SURGICAL
-from wardmetrics.plans.readmission.selection import STUDY_YEARS, chained_links
+from wardmetrics.plans.readmission.rules import MEDICAL, SURGICAL, bars
+from wardmetrics.plans.readmission.selection import STUDY_YEARS, chained_links, study_stays
 from wardmetrics.plans.readmission.study import READMISSION, ReadmissionStudy
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
@@ -92,9 +92,7 @@ def readmission_attrition(
         unlinked=F.col("patient_id").isNull(),
     )
     in_history = first_label(
-        "not_selected",
-        other_year=~F.col("in_year") & ~F.col("follow_up"),
-        excluded_patient=F.col("excluded"),
+        "not_selected", other_year=~F.col("in_base"), excluded_patient=F.col("excluded")
     )
     in_cohort = first_label("index", readmission=F.col("couple") == READMISSION)
 
@@ -105,7 +103,7 @@ def readmission_attrition(
     return (
         stays.select("file_year", on_filing.alias("stage"), F.lit(1).alias("stays"))
         .unionByName(moved(histories, "case_group", in_history))
-        .unionByName(moved(study.cohort(study.base(histories)), "not_selected", in_cohort))
+        .unionByName(moved(study.cohort(histories.where("in_base")), "not_selected", in_cohort))
         .groupBy(F.col("file_year").alias("study_year"), "stage")
         .agg(F.sum("stays").alias("stay_count"))
         .where(F.col("stay_count") > 0)
@@ -113,6 +111,49 @@ def readmission_attrition(
     )
 
 
+def readmission_exclusions(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS
+) -> DataFrame:
+    """List the patients left out of each year's surgical cohort, and why.
+
+    Each reason is a column that counts the patient's stays of that year to which it applies.
+    """
+    reasons = bars()
+    return (
+        study_stays(HospitalData(spark, data_dir), years)
+        .where(F.col("discharge_year") == F.col("study_year"))
+        .groupBy("study_year", "patient_id")
+        .agg(
+            F.count("*").alias("year_stays"),
+            *[F.count_if(applies).alias(reason) for reason, applies in reasons.items()],
+        )
+        .where(F.greatest(*reasons) > 0)
+    )
+
+
+def readmission_timing(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS
+) -> DataFrame:
+    """Count each cohort's readmissions by days since discharge, and those at another facility.
+
+    Early returns point to the discharge itself. Those ``elsewhere`` are the ones that a facility
+    cannot see in its own records.
+    """
+    study = ReadmissionStudy(HospitalData(spark, data_dir), years, (SURGICAL, MEDICAL))
+    cohort = Window.partitionBy("cohort")
+    so_far = F.sum("readmissions").over(cohort.orderBy("gap_days"))
+    return (
+        study.outcomes()
+        .where("readmitted")
+        .groupBy("cohort", "gap_days")
+        .agg(
+            F.count("*").alias("readmissions"),
+            F.count_if(F.col("next_facility_id") != F.col("facility_id")).alias("elsewhere"),
+        )
+        .withColumn("share_so_far", so_far / F.sum("readmissions").over(cohort))
+    )
+
+
 def top_readmission_causes(
     spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS, count: int = 10
 ) -> DataFrame:

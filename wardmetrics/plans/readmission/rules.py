@@ -17,15 +17,15 @@ OUTSIDE_RESIDENCES = ("99", "9E", "9G", "9H", "9J")
 IMPRECISE_RESIDENCE = "999"
 
 
-def barred() -> Column:
-    """A stay whose sequel cannot be judged: palliative, a minor's, or of unknown or distant home."""
+def bars() -> dict[str, Column]:
+    """The reasons for which what follows a stay says nothing of its quality, or cannot be seen."""
     residence = F.col("residence")
-    return (
-        F.col("palliative")
-        | ~holds(F.col("age") >= ADULT_AGE)
-        | starts_with_any(residence, OUTSIDE_RESIDENCES)
-        | F.substring(residence, 3, 3).eqNullSafe(IMPRECISE_RESIDENCE)
-    )
+    return {
+        "palliative": F.col("palliative"),
+        "under_age": ~holds(F.col("age") >= ADULT_AGE),
+        "lives_outside": starts_with_any(residence, OUTSIDE_RESIDENCES),
+        "imprecise_home": F.substring(residence, 3, 3).eqNullSafe(IMPRECISE_RESIDENCE),
+    }
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.stays import from_home
-from wardmetrics.functions.text import holds, is_in
+from wardmetrics.functions.text import any_of, holds, is_in
 from wardmetrics.operators import histories as scan
 from wardmetrics.operators.histories import Histories
 from wardmetrics.operators.ranking import top_rows
@@ -18,6 +18,7 @@ from wardmetrics.plans.readmission.rules import CohortRules
 from wardmetrics.plans.readmission.selection import STUDY_YEARS
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
+from wardmetrics.storage.scratch import materialize
 
 # The most distinctive column comes first, which lets Spark sort on a short prefix of the key.
 PATIENT_KEY = ["patient_id", "study_year", "cohort"]
@@ -58,7 +59,7 @@ class ReadmissionStudy:
     """The steps of a readmission study, for any number of years and cohort definitions at once.
 
     Years and cohorts are columns, so the input is read and joined once, and all the steps share
-    one shuffle by patient. Each step computes the one before it unless given a stored copy.
+    one shuffle by patient. The later steps can also start from a stored copy of the ``base``.
 
     Attributes:
         keep: Further columns of ``stays`` to carry through every step.
@@ -77,6 +78,51 @@ class ReadmissionStudy:
 
     def histories(self) -> DataFrame:
         """Every selected stay with its place in the patient's history, before any is dropped."""
+        return self._placed().rows.select(*self._base_columns, "in_base")
+
+    def base(self) -> DataFrame:
+        """The stays that ended in the study year, and the next year's that may be readmissions."""
+        return self._placed().rows.where("in_base").select(*self._base_columns)
+
+    def index_stays(self, base: DataFrame | None = None) -> DataFrame:
+        """Every index stay, with ``readmitted`` and its readmission's columns as ``next_<name>``.
+
+        The readmission is the patient's next stay that starts from home, if it comes soon enough;
+        transfers in between are passed over. ``gap_days`` is the wait for it.
+        """
+        return self._paired(base).rows
+
+    def numbered_index_stays(self) -> DataFrame:
+        """``index_stays``, numbered per patient among all and among the readmitted (else 0)."""
+        readmitted = F.col("readmitted")
+        numbered = self._paired().scan(number=scan.position(), pairs=scan.count_before(readmitted))
+        return numbered.with_columns(
+            index_number=F.col("number").cast("int"),
+            pair_number=F.when(readmitted, F.col("pairs") + 1).otherwise(0).cast("int"),
+        ).rows
+
+    def outcomes(self, base: DataFrame | None = None) -> DataFrame:
+        """One index stay per patient: the first that was readmitted, or else the first of all."""
+        return top_rows(self.index_stays(base), PATIENT_KEY, [F.desc("readmitted"), "seq"])
+
+    def cohort(self, base: DataFrame | None = None) -> DataFrame:
+        """``outcomes`` with one row per stay, told apart by ``couple``."""
+        readmitted = F.col("readmitted")
+        index = F.struct(
+            F.when(readmitted, PAIRED_INDEX).otherwise(LONE_INDEX).alias("couple"),
+            *self._stay_columns,
+            F.lit(None).cast("int").alias("gap_days"),
+        )
+        readmission = F.struct(
+            F.lit(READMISSION).alias("couple"),
+            *[F.col(f"next_{name}").alias(name) for name in self._stay_columns],
+            "gap_days",
+        )
+        stays = F.when(readmitted, F.array(index, readmission)).otherwise(F.array(index))
+        return self.outcomes(base).select(*PATIENT_KEY, F.inline(stays))
+
+    def _cohort_stays(self) -> DataFrame:
+        """One narrow row per cohort and selected stay that belongs in its histories."""
         year = F.col("discharge_year")
         early = is_in(F.col("discharge_month"), selection.FOLLOW_UP_MONTHS)
         stays = selection.study_stays(self.data, self.years).select(
@@ -86,14 +132,17 @@ class ReadmissionStudy:
             *self._stay_columns,
             year.eqNullSafe(F.col("study_year")).alias("in_year"),
             (year.eqNullSafe(F.col("study_year") + 1) & early).alias("in_follow_up"),
-            rules.barred().alias("barred"),
+            any_of(rules.bars().values()).alias("barred"),
         )
+        if self._hot_patients:
+            # Hot and ordinary patients are read apart, which should not repeat the joins.
+            stays = materialize(stays)
         names = F.array(*[F.when(cohort.in_history(), cohort.name) for cohort in self.cohorts])
-        stays = stays.withColumn("cohort", F.explode(names)).dropna(subset="cohort")
+        return stays.withColumn("cohort", F.explode(names)).dropna(subset="cohort")
 
+    def _placed(self) -> Histories:
         in_year, in_follow_up, barred = F.col("in_year"), F.col("in_follow_up"), F.col("barred")
-        placed = self._by_patient.annotate(
-            stays,
+        placed = self._by_patient(self._cohort_stays()).scan(
             seq=scan.position(),
             previous_discharge=scan.previous("discharge_date"),
             next_admission=scan.following("admit_date"),
@@ -107,88 +156,48 @@ class ReadmissionStudy:
             in_follow_up & (F.col("earlier_in_follow_up") == 0) & (F.col("earlier_in_year") > 0)
         )
         follow_up = opens_next_year & ~barred & from_home() & self._soon_after(gap_prev)
-        return placed.select(
-            *PATIENT_KEY,
-            *self._stay_columns,
-            "entry_mode",
-            "in_year",
-            F.col("seq").cast("int"),
-            gap_prev.alias("gap_prev"),
-            F.datediff("next_admission", "discharge_date").alias("gap_next"),
-            follow_up.alias("follow_up"),
-            "year_stays",
-            (F.col("barred_stays") > 0).alias("excluded"),
+        return placed.with_columns(
+            seq=F.col("seq").cast("int"),
+            gap_prev=gap_prev,
+            gap_next=F.datediff("next_admission", "discharge_date"),
+            follow_up=follow_up,
+            excluded=F.col("barred_stays") > 0,
+            in_base=in_year | follow_up,
         )
 
-    def base(self, histories: DataFrame | None = None) -> DataFrame:
-        """The stays that ended in the study year, and the next year's that may be readmissions."""
-        histories = self.histories() if histories is None else histories
-        return histories.where(F.col("in_year") | F.col("follow_up")).drop("in_year")
-
-    def index_stays(self, base: DataFrame | None = None) -> DataFrame:
-        """Every index stay, with ``readmitted`` and its readmission's columns as ``next_<name>``.
-
-        The readmission is the patient's next stay that starts from home, if it comes soon enough;
-        transfers in between are passed over. ``gap_days`` is the wait for it.
-        """
-        base = self.base() if base is None else base
-        stays = base.where(~F.col("excluded") & from_home()).withColumn(
-            "is_index", self._per_cohort(lambda cohort: cohort.is_index(self.days))
-        )
+    def _paired(self, base: DataFrame | None = None) -> Histories:
+        stays = self._placed().where("in_base") if base is None else self._by_patient(base)
         ahead = {f"next_{name}": scan.following(name) for name in self._stay_columns}
-        stays = self._by_patient.annotate(stays, **ahead, next_is_index=scan.following("is_index"))
-
         gap = F.datediff("next_admit_date", "discharge_date")
         may_be_index = self._per_cohort(lambda cohort: F.lit(cohort.readmission_may_be_index))
         readmitted = self._soon_after(gap) & (may_be_index | ~F.col("next_is_index"))
         return (
-            stays.where("is_index")
-            .withColumns({"readmitted": readmitted, "gap_days": gap})
-            .withColumns({c: F.when(F.col("readmitted"), F.col(c)) for c in [*ahead, "gap_days"]})
-            .drop("is_index", "next_is_index")
+            stays.where(~F.col("excluded") & from_home())
+            .with_columns(is_index=self._per_cohort(lambda cohort: cohort.is_index(self.days)))
+            .scan(**ahead, next_is_index=scan.following("is_index"))
+            .where("is_index")
+            .with_columns(
+                readmitted=readmitted,
+                gap_days=F.when(readmitted, gap),
+                **{name: F.when(readmitted, F.col(name)) for name in ahead},
+            )
         )
 
-    def numbered_index_stays(self) -> DataFrame:
-        """``index_stays``, numbered per patient among all and among the readmitted (else 0)."""
-        readmitted = F.col("readmitted")
-        numbered = self._by_patient.annotate(
-            self.index_stays(), index_number=scan.position(), pair_number=scan.count_before(readmitted)
-        )
-        return numbered.withColumns(
-            {
-                "index_number": F.col("index_number").cast("int"),
-                "pair_number": F.when(readmitted, F.col("pair_number") + 1).otherwise(0).cast("int"),
-            }
-        )
+    def _by_patient(self, stays: DataFrame) -> Histories:
+        return Histories.of(stays, PATIENT_KEY, STAY_ORDER, self._hot_patients)
 
-    def outcomes(self, base: DataFrame | None = None) -> DataFrame:
-        """One index stay per patient: the first that was readmitted, or else the first of all."""
-        return top_rows(self.index_stays(base), PATIENT_KEY, [F.desc("readmitted"), "seq"])
-
-    def cohort(self, base: DataFrame | None = None) -> DataFrame:
-        """``outcomes`` with one row per stay, told apart by ``couple``."""
-        readmitted = F.col("readmitted")
-        index = F.struct(
-            F.when(readmitted, PAIRED_INDEX).otherwise(LONE_INDEX).alias("couple"),
-            *self._stay_columns,
-            F.lit(None).cast("int").alias("gap_days"),
-        )
-        readmission = F.struct(
-            F.lit(READMISSION).alias("couple"),
-            *[F.col(f"next_{name}").alias(name) for name in self._stay_columns],
-            "gap_days",
-        )
-        stays = F.when(readmitted, F.array(index, readmission)).otherwise(F.array(index))
-        return self.outcomes(base).select(*PATIENT_KEY, F.inline(stays))
+    @cached_property
+    def _hot_patients(self) -> HotKeys:
+        links = selection.chained_links(selection.study_files(self.data, self.years))
+        return HotKeys.find(links, "patient_id")
 
     @property
     def _stay_columns(self) -> list[str]:
         return [*STAY_ORDER, "ghm", *self.keep]
 
-    @cached_property
-    def _by_patient(self) -> Histories:
-        links = selection.chained_links(selection.study_files(self.data, self.years))
-        return Histories(PATIENT_KEY, STAY_ORDER, HotKeys.find(links, "patient_id"))
+    @property
+    def _base_columns(self) -> list[str]:
+        return ["cohort", *BASE_COLUMNS, *self.keep]
 
     def _soon_after(self, gap: Column) -> Column:
         return holds(gap.between(1, self.days))

@@ -36,10 +36,10 @@ def person_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind, source in enumerate(sources)
     ]
     events = reduce(DataFrame.unionByName, tagged).dropna(subset="event_date")
-    timeline = Histories(["person_id"], ["event_date", "kind", "detail"]).annotate(
-        events, seq=position(), previous_date=previous("event_date")
+    timeline = Histories.of(events, ["person_id"], ["event_date", "kind", "detail"]).scan(
+        seq=position(), previous_date=previous("event_date")
     )
-    return timeline.select(
+    return timeline.rows.select(
         "person_id",
         F.col("seq").cast("int"),
         "event_date",

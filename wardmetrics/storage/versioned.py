@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -68,14 +68,13 @@ class VersionedTable:
                 raise FileNotFoundError(f"{self.path} holds no complete table")
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        rows = self._scan(folders)
+        whole, *changes = map(self._scan, folders)
         if matching is not None:
             # Once stored the keys have a known size, and if they are few Spark filters the table
-            # without shuffling it. Comparing them as one value lets null match null.
-            key = F.struct(*matching.columns)
-            wanted = materialize(matching.distinct()).select(key.alias("_wanted"))
-            rows = rows.join(wanted, key == F.col("_wanted"), "left_semi")
-        return (rows if len(folders) == 1 else self._latest(rows)).select(*self.schema.names)
+            # without shuffling it.
+            wanted = materialize(matching.distinct())
+            whole, *changes = [_match(rows, wanted, "left_semi") for rows in (whole, *changes)]
+        return self._merged(whole, changes).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. A ``version`` that is already stored is left as it is."""
@@ -109,8 +108,9 @@ class VersionedTable:
         if len(folders) <= MAX_CHANGE_FOLDERS:
             self._write(changes, version, "changes")
         else:
-            history = self._scan(folders).unionByName(changes.withColumn(_VERSION, F.lit(version)))
-            self._write(self._latest(history), version, "whole")
+            whole, *earlier = map(self._scan, folders)
+            latest = materialize(changes).withColumn(_VERSION, F.lit(version))
+            self._write(self._marked(self._merged(whole, [*earlier, latest])), version, "whole")
 
     def update_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the only rows of ``groups``, which holds some of the key columns.
@@ -143,19 +143,22 @@ class VersionedTable:
                     break
         return folders
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _scan(self, folder: _Folder) -> DataFrame:
         if self.schema is None:
-            self.schema = self.spark.read.parquet(folders[0].path).drop(_DELETED).schema
+            self.schema = self.spark.read.parquet(folder.path).drop(_DELETED).schema
         stored = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        scans = [
-            self.spark.read.schema(stored).parquet(path).withColumn(_VERSION, F.lit(version))
-            for version, _, path in folders
-        ]
-        return reduce(DataFrame.unionByName, scans)
-
-    def _latest(self, history: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*self.schema.names, _DELETED), _VERSION).alias("_row")
-        return history.groupBy(*self.key).agg(row).select("_row.*").where(~F.col(_DELETED))
+        rows = self.spark.read.schema(stored).parquet(folder.path)
+        return rows.withColumn(_VERSION, F.lit(folder.version))
+
+    def _merged(self, whole: DataFrame, changes: list[DataFrame]) -> DataFrame:
+        """The rows that no change touches, and the last change to each key unless it deletes."""
+        if not changes:
+            return whole
+        changed = reduce(DataFrame.unionByName, changes)
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
+        last = changed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        untouched = _match(whole, changed.select(*self.key), "left_anti")
+        return untouched.unionByName(last.where(~F.col(_DELETED)))
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema or rows.schema]
@@ -165,3 +168,9 @@ class VersionedTable:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             files.join(self.path, f"{version:010d}-{kind}"), mode="overwrite"
         )
+
+
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi-join or anti-join on all the columns of ``keys``, in which null matches null."""
+    key = F.struct(*keys.columns)
+    return rows.join(keys.select(key.alias("_key")), key == F.col("_key"), how)

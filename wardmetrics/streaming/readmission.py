@@ -28,8 +28,8 @@ def find_alerts(stays: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     before = {f"previous_{name}": previous(name) for name in [*STAY_KEY, "discharge_date"]}
     return (
         patient_histories(stays)
-        .annotate(stays, **before)
-        .withColumn("gap_days", F.datediff("admit_date", "previous_discharge_date"))
+        .scan(**before)
+        .rows.withColumn("gap_days", F.datediff("admit_date", "previous_discharge_date"))
         .where((F.col("entry_mode") == HOME) & F.col("gap_days").between(1, days))
     )
 
