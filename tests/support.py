@@ -1,15 +1,57 @@
-"""Helpers for comparing results and for building small inputs."""
+"""Helpers for making small frames, comparing results and interrupting jobs."""
 
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.sources.schemas import SCHEMAS
 
 
+def table(spark: SparkSession, content: Iterable[tuple], columns: str) -> DataFrame:
+    return from_rows(spark, content, StructType.fromDDL(columns))
+
+
+def nulls_first(row: tuple) -> list:
+    return [(value is not None, value) for value in row]
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted rows of a result, or of some of its columns."""
+    return sorted(map(tuple, result.select(*columns or "*").collect()), key=nulls_first)
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    """The Parquet files under a folder. Spark gives new names to the files of every write."""
+    return sorted(Path(folder).rglob("part-*.parquet"))
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int) -> Iterator[None]:
+    """Expect the block to be stopped just after the given call of a function has done its work."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*arguments, **options):
+        result = original(*arguments, **options)
+        if next(calls) == call:
+            raise InterruptedError("stopped by the test")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, stopping)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
@@ -20,6 +62,16 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str | Path, sql: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return sorted(connection.sql(sql).fetchall(), key=nulls_first)
+
+
+def sql_frame(folder: str | Path, sql: str) -> pd.DataFrame:
+    with connect(folder) as connection:
+        return connection.sql(sql).to_arrow_table().to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     """The result has the statement's columns, types and rows, in any order."""
     with connect(folder) as connection:

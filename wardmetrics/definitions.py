@@ -30,5 +30,6 @@ def sql_definition(name: str) -> str:
         current = pending.pop()
         uses[current] = re.findall(r"\w+", " ".join(_USES.findall(_statements()[current])))
         pending += [used for used in uses[current] if used not in uses]
-    steps = [f"{step} AS (\n{_statements()[step]})" for step in TopologicalSorter(uses).static_order()]
+    in_order = TopologicalSorter(uses).static_order()
+    steps = [f"{step} AS (\n{_statements()[step]})" for step in in_order]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -1,24 +1,11 @@
-"""Tests on coded text. Every predicate is true or false, never null, so it can be negated."""
+"""Cleaning and matching coded text. A null code matches nothing, so a test can be negated."""
 
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def holds(condition: Column) -> Column:
-    """The condition, with unknown counted as false."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return holds(reduce(operator.or_, conditions, F.lit(False)))
-
-
-def is_in(value: Column, values: Iterable[object]) -> Column:
-    return holds(value.isin(list(values)))
+from wardmetrics.functions.logic import any_of
 
 
 def starts_with_any(code: Column, prefixes: Iterable[str]) -> Column:
@@ -33,23 +20,7 @@ def contains_any(code: Column, needles: Iterable[str]) -> Column:
     return any_of(code.contains(needle) for needle in needles)
 
 
-def lookup(key: Column, values: Mapping[object, object]) -> Column:
-    """The value that a short mapping has for the key; null if it has none."""
-    pairs = [F.lit(item) for pair in values.items() for item in pair]
-    return F.try_element_at(F.create_map(*pairs), key)
-
-
 def trimmed(text: Column | str) -> Column:
     """Text without surrounding spaces, or null if nothing else is left."""
     text = F.trim(text)
     return F.when(text != "", text)
-
-
-def labels_where(**conditions: Column) -> Column:
-    """The names whose condition holds, separated by commas; empty text if none does."""
-    return F.concat_ws(",", *[F.when(test, name) for name, test in conditions.items()])
-
-
-def first_label(otherwise: str, **conditions: Column) -> Column:
-    """The first name whose condition holds."""
-    return F.coalesce(*[F.when(test, name) for name, test in conditions.items()], F.lit(otherwise))

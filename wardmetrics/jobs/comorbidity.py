@@ -48,7 +48,8 @@ def stay_comorbidity_score(
     """
     data, output = HospitalData(spark, data_dir).of_files([year]), OutputFolder(spark, output_dir)
     selected = stays.cohort_stays(data, cohort, None if codes is None else CodeList(codes))
-    return output.replace_year("stay_scores", stays.stay_scores(selected, weights), "file_year", year)
+    scores = stays.stay_scores(selected, weights)
+    return output.replace_year("stay_scores", scores, "file_year", year)
 
 
 def person_conditions(

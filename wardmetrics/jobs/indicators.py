@@ -96,6 +96,9 @@ def _chains(data: HospitalData, output: OutputFolder, periods: Periods) -> list[
     def stay_scores() -> DataFrame:
         return stays.stay_scores(stays.cohort_stays(data.of_files([periods.stay_score_year])))
 
+    def members() -> DataFrame:
+        return population(data.beneficiaries)
+
     def conditions() -> DataFrame:
         crosswalk = stored("study_population").select("person_id", "patient_id")
         found = persons.condition_sets(data, periods.conditions_year, crosswalk=crosswalk)
@@ -107,5 +110,5 @@ def _chains(data: HospitalData, output: OutputFolder, periods: Periods) -> list[
         {"bed_occupancy_weekly": occupancy},
         {"surgery_volume_tables": surgery_volumes, "same_day_surgery_index": surgery_index},
         {"stay_comorbidity_score": stay_scores},
-        {"study_population": lambda: population(data.beneficiaries), "person_conditions": conditions},
+        {"study_population": members, "person_conditions": conditions},
     ]

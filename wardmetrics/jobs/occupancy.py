@@ -46,7 +46,11 @@ def bed_occupancy_weekly(
     years: Sequence[int] = OCCUPANCY_YEARS,
     scope: Scope = EVERYWHERE,
 ) -> DataFrame:
-    """Bring the daily table up to date, then replace ``weekly_occupancy`` with its complete weeks."""
+    """Compute each facility's weekly bed occupancy per unit type.
+
+    The daily table is brought up to date first. Its weeks from Sunday that have a rate on all
+    seven days then replace the table ``weekly_occupancy``.
+    """
     output = OutputFolder(spark, output_dir)
     daily = bed_occupancy_daily(spark, data_dir, output.root, years, scope)
     return output.replace("weekly_occupancy", beds.weekly_occupancy(daily))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardmetrics.functions.dates import first_day, last_day
-from wardmetrics.functions.text import holds
+from wardmetrics.functions.logic import holds
 from wardmetrics.operators.ranking import top_rows
 from wardmetrics.plans.registry import population
 from wardmetrics.sources.schemas import SCHEMAS, TEXT
@@ -29,7 +29,9 @@ def store_population(data: HospitalData, output: OutputFolder) -> tuple[DataFram
     return members, _store_crosswalk(output, members.select("person_id", "patient_id").distinct())
 
 
-def study_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def study_population(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give every identifier a person ever had the demographics of their latest registry record.
 
     Unconfirmed identities are flagged as ``fictitious``, not removed. The crosswalk and the
@@ -41,7 +43,9 @@ def study_population(spark: SparkSession, data_dir: str, output_dir: str | None
     return members
 
 
-def population_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def population_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the study population's rows by identity status, by department and by sex."""
     members = population.population(HospitalData(spark, data_dir).beneficiaries)
     return _store_checks(OutputFolder(spark, output_dir), members)
@@ -91,7 +95,8 @@ def beneficiaries_upsert(
     batches = records.where(updated_on >= first_day(year)).select(F.year(updated_on)).distinct()
     for batch in progress.unfinished(sorted(batch for (batch,) in batches.collect())):
         with progress.running(batch):
-            merge_records(table, records.where(updated_on.between(first_day(batch), last_day(batch))))
+            in_batch = updated_on.between(first_day(batch), last_day(batch))
+            merge_records(table, records.where(in_batch))
     return table.read()
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +29,26 @@ def surgery_volume_tables(
     data_dir: str,
     output_dir: str | None = None,
     years: Sequence[int] = SURGERY_YEARS,
+    years_per_pass: int | None = None,
 ) -> DataFrame:
     """Store total and same-day surgical volumes at three grains, and return them stacked.
 
     ``facility_volumes`` counts stays; ``facility_act_volumes`` and ``act_volumes`` count
-    procedures. Each is stored by year, and after a stop only unrecorded years are done again.
+    procedures. Each is stored by year and replaces an earlier run's. After a stop, only the years
+    not yet recorded are done, so fewer ``years_per_pass`` than all make a stop lose less.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
-    progress = Progress(output, "surgery_volumes", data.fingerprint(*INPUTS))
-    if pending := progress.unfinished(years):
-        with progress.running(*pending):
-            for grain, counts in volumes.count_volumes(data.of_files(pending))._asdict().items():
-                output.replace_years(f"{grain}_volumes", counts, "file_year", pending)
+    progress = Progress(output, "surgery_volumes", list(years), data.fingerprint(*INPUTS))
+    for batch in batched(progress.unfinished(years), years_per_pass or len(years)):
+        new_run = not any(map(progress.is_finished, years))
+        if new_run:
+            progress.forget()
+        with progress.running(*batch):
+            for grain, counts in volumes.count_volumes(data.of_files(batch))._asdict().items():
+                if new_run:
+                    output.replace_partitioned(f"{grain}_volumes", counts, "file_year")
+                else:
+                    output.replace_years(f"{grain}_volumes", counts, "file_year", batch)
     stored = [
         output.read_years(f"{grain}_volumes", volumes.STACKED_SCHEMA, "file_year", years)
         for grain in volumes.Volumes._fields
@@ -63,7 +72,8 @@ def same_day_surgery_index(
     counts = volumes.count_volumes(data, per_passage=rules.legacy_counting)
     rates = output.replace("national_rates", index.national_rates(counts.act, rules))
     acts = output.replace("act_indices", index.act_indices(counts.facility_act, rates))
-    measures = output.replace("facility_indices", index.facility_indices(acts, counts.facility, rules))
+    measures = index.facility_indices(acts, counts.facility, rules)
+    measures = output.replace("facility_indices", measures)
     return output.replace("surgery_index", index.ranked(measures, rules))
 
 

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.dates import first_day, last_day, year_range
-from wardmetrics.functions.stays import well_dated
-from wardmetrics.plans.occupancy.census import census_calendar
+from wardmetrics.functions.dates import year_range
+from wardmetrics.plans.occupancy.census import census_calendar, present_during
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.scratch import materialize
 
@@ -65,9 +64,8 @@ def bed_demand_forecast(
     """
     data = HospitalData(spark, data_dir)
     first, last = min(years), max(years)
-    stays = data.without_duplicates(data.stay_links).where(well_dated())
-    in_history = (F.col("admit_date") <= last_day(last)) & (F.col("discharge_date") >= first_day(first))
-    facilities = stays.where(in_history).select("facility_id").distinct()
+    stays = data.without_duplicates(data.stay_links)
+    facilities = stays.where(present_during(years)).select("facility_id").distinct()
     census = materialize(census_calendar(stays, facilities, year_range(first, last + 1)))
     return forecast_next_year(census, last).select(
         "facility_id", "census_date", F.col("present").alias("actual"), "forecast"

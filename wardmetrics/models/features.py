@@ -1,4 +1,4 @@
-"""Model inputs that describe a patient, from the columns ``age``, ``sex``, ``ghm`` and ``mask``."""
+"""Model inputs that describe a case, from the columns ``age``, ``sex``, ``ghm`` and ``mask``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,21 +10,19 @@ def decades_over_60() -> Column:
     return (F.col("age") - 60) / 10
 
 
-def case_categories() -> dict[str, Column]:
-    """The root and its two parents, which lend their effect to a root that is rare."""
+def case_categories(*more_columns: str) -> dict[str, Column]:
+    """Sex, age band, and the root with its two parents, which lend their effect to a rare root."""
     return {
         "root": case_groups.root(),
         "major": case_groups.major(),
         "kind": case_groups.kind_of_care(),
-        "sex": F.col("sex"),
         "decade": F.floor(F.col("age") / 10),
+        **{name: F.col(name) for name in ("sex", *more_columns)},
     }
 
 
-def case_numbers() -> dict[str, Column]:
+def case_numbers(**more: Column) -> dict[str, Column]:
+    """Age, and the weight and number of comorbidities."""
     mask = F.col("mask")
-    return {
-        "age": decades_over_60(),
-        "score": charlson.score(mask),
-        "conditions": F.bit_count(mask),
-    }
+    comorbidity = {"score": charlson.score(mask), "conditions": F.bit_count(mask)}
+    return {"age": decades_over_60(), **comorbidity, **more}

@@ -1,32 +1,23 @@
-"""Models of readmission after surgery: a patient's risk, and the part of facility and practice."""
+"""A patient's risk of readmission after surgery."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.functions import charlson
-from wardmetrics.functions.case_groups import major, root
-from wardmetrics.functions.stays import same_day, well_dated
-from wardmetrics.functions.text import first_label
 from wardmetrics.models.features import case_categories, case_numbers
 from wardmetrics.models.training import Model, learn_and_score
-from wardmetrics.operators.ranking import top_rows
 from wardmetrics.plans.comorbidity.stays import with_comorbidity
 from wardmetrics.plans.readmission.selection import STUDY_YEARS, study_files
 from wardmetrics.plans.readmission.study import ReadmissionStudy
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
-from wardmetrics.storage.scratch import materialize, materialize_counted
 
 LAST_TRAINING_YEAR = 2020
 
-# Standard errors on either side of an estimate that make a 95% interval.
-_Z = 1.959964
 # Readmission is hard to predict, so no single trait is believed to move its log odds by much more.
-_EFFECT_SIZE = 0.2
-_NEWTON_STEPS = 12
+EFFECT_SIZE = 0.2
 
 
 def index_examples(data: HospitalData, years: Sequence[int]) -> DataFrame:
@@ -42,13 +33,13 @@ def readmission_risk_model(
     years: Sequence[int] = STUDY_YEARS,
     learn_until: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
-    """Learn the risk that a surgical index stay is followed by a readmission, and score later years."""
+    """Learn the risk of readmission after a surgical index stay, and score later study years."""
     model = Model(
         label=F.col("readmitted"),
         binary=True,
-        categories=case_categories() | {"facility": F.col("facility_id")},
-        numbers=case_numbers() | {"length": F.log1p("los_days")},
-        effect_size=_EFFECT_SIZE,
+        categories=case_categories("facility_id"),
+        numbers=case_numbers(length=F.log1p("los_days")),
+        effect_size=EFFECT_SIZE,
     )
     scores = learn_and_score(
         model,
@@ -59,153 +50,3 @@ def readmission_risk_model(
         name="readmission_risk",
     )
     return scores.withColumnRenamed("predicted", "risk")
-
-
-def facility_effects(stays: DataFrame) -> DataFrame:
-    """Fit a normal random intercept per ``facility_id`` to stays with ``label`` and ``predicted``.
-
-    The variance between facilities is the DerSimonian-Laird moment estimate. Each ``effect``, on
-    the log odds, is then the mode of its posterior, which shrinks a small facility towards 0. A
-    facility's stays are reduced to a histogram of their log odds, which is small whatever its size.
-    """
-    risk = F.col("predicted")
-    log_odds = F.log(risk / (1 - risk))
-    histograms = (
-        stays.groupBy("facility_id", F.round(log_odds, 2))
-        .agg(F.count("*").alias("stays"), F.sum("label").alias("events"), F.avg(log_odds).alias("log_odds"))
-        .groupBy("facility_id")
-        .agg(
-            F.sum("stays").alias("index_stays"),
-            F.sum("events").cast("long").alias("observed"),
-            F.collect_list(F.struct("log_odds", "stays")).alias("risks"),
-        )
-    )
-
-    def summed(effect: Column | float, term) -> Column:
-        def add(total: Column, cell: Column) -> Column:
-            return total + cell["stays"] * term(1 / (1 + F.exp(-cell["log_odds"] - effect)))
-
-        return F.aggregate("risks", F.lit(0.0), add)
-
-    def events(effect: Column | float) -> Column:
-        return summed(effect, lambda chance: chance)
-
-    def information(effect: Column | float) -> Column:
-        return summed(effect, lambda chance: chance * (1 - chance))
-
-    facilities = materialize(histograms.withColumns({"expected": events(0.0), "weight": information(0.0)}))
-    excess, weight = F.col("observed") - F.col("expected"), F.col("weight")
-    dispersion = F.sum(excess**2 / weight) - F.sum(excess) ** 2 / F.sum(weight) - (F.count("*") - 1)
-    variance, national_rate = facilities.agg(
-        F.when(F.count("*") > 1, F.try_divide(dispersion, F.sum(weight) - F.sum(weight**2) / F.sum(weight))),
-        F.sum("observed") / F.sum("index_stays"),
-    ).first()
-    variance = max(variance or 0.0, 0.0)
-
-    def newton_step(effect: Column, _: Column) -> Column:
-        slope = variance * (F.col("observed") - events(effect)) - effect
-        step = slope / (variance * information(effect) + 1)
-        return effect + F.greatest(F.least(step, F.lit(1.0)), F.lit(-1.0))
-
-    def rate_at(effect: Column) -> Column:
-        return F.lit(national_rate) * events(effect) / F.col("expected")
-
-    effect, error = F.col("effect"), F.col("standard_error")
-    low, high = effect - _Z * error, effect + _Z * error
-    steps = F.sequence(F.lit(1), F.lit(_NEWTON_STEPS))
-    return (
-        facilities.withColumn("effect", F.aggregate(steps, F.lit(0.0), newton_step))
-        .withColumn("standard_error", F.sqrt(variance / (variance * information(effect) + 1)))
-        .select(
-            "facility_id",
-            "index_stays",
-            "observed",
-            "expected",
-            "effect",
-            "standard_error",
-            rate_at(effect).alias("standardised_rate"),
-            rate_at(low).alias("rate_low"),
-            rate_at(high).alias("rate_high"),
-            first_label("as_expected", higher=low > 0, lower=high < 0).alias("verdict"),
-        )
-    )
-
-
-def readmission_facility_effects(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    years: Sequence[int] = STUDY_YEARS,
-) -> DataFrame:
-    """Estimate each facility's risk-standardised readmission rate, with a 95% interval.
-
-    A patient-level model gives the readmissions ``expected`` at an average facility, and
-    ``facility_effects`` what each facility adds. ``standardised_rate`` is the national rate times
-    the ratio of the two, and ``verdict`` flags the facilities whose interval excludes that rate.
-    """
-    model = Model(F.col("readmitted"), True, case_categories(), case_numbers(), _EFFECT_SIZE)
-    stays = index_examples(HospitalData(spark, data_dir), years)
-    examples, count = materialize_counted(stays.select("facility_id", *model.inputs()))
-    output = OutputFolder(spark, output_dir)
-    fitted = model.fit(examples, count, output.path("case_mix_model"))
-    return output.replace("facility_effects", facility_effects(model.predict(fitted, examples)))
-
-
-def matched_risk_difference(stays: DataFrame, strata: Sequence[str], by: str) -> DataFrame:
-    """Compare ``readmitted`` between ``same_day`` stays and the others of the same stratum.
-
-    Gives one row per value of ``by``, which is one of the ``strata``, and one for ``all``. The
-    difference is Mantel and Haenszel's, with Sato's variance, which holds for strata of any size.
-    """
-    treated, event = F.col("same_day"), F.col("readmitted")
-    tables = stays.groupBy(*strata).agg(
-        F.count_if(treated).alias("n1"),
-        F.count_if(~treated).alias("n0"),
-        F.count_if(treated & event).alias("x1"),
-        F.count_if(~treated & event).alias("x0"),
-    )
-    n1, n0, x1, x0 = (F.col(name).cast("double") for name in ("n1", "n0", "x1", "x0"))
-    n = n1 + n0
-    weight = F.sum(n1 * n0 / n)
-    difference = F.try_divide(F.sum((x1 * n0 - x0 * n1) / n), weight)
-    p = F.sum((n1 * n1 * x0 - n0 * n0 * x1 + n1 * n0 * (n0 - n1) / 2) / (n * n))
-    q = F.sum((x1 * (n0 - x0) + x0 * (n1 - x1)) / (2 * n))
-    margin = F.try_divide(_Z * F.sqrt(F.greatest(difference * p + q, F.lit(0.0))), weight)
-    crude = F.try_divide(F.sum(x1), F.sum(n1)) - F.try_divide(F.sum(x0), F.sum(n0))
-    return (
-        tables.rollup(by)
-        .agg(
-            F.sum("n1").alias("same_day_stays"),
-            F.sum("n0").alias("overnight_stays"),
-            F.sum(F.when(n1 * n0 > 0, n).otherwise(0)).cast("long").alias("matched_stays"),
-            crude.alias("crude_difference"),
-            difference.alias("risk_difference"),
-            (difference - margin).alias("difference_low"),
-            (difference + margin).alias("difference_high"),
-            F.try_divide(F.sum(x1 * n0 / n), F.sum(x0 * n1 / n)).alias("risk_ratio"),
-        )
-        .fillna("all", [by])
-    )
-
-
-def same_day_effect_on_readmission(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS
-) -> DataFrame:
-    """Estimate whether same-day surgery changes 30-day readmission, overall and per major category.
-
-    Same-day patients are younger and fitter, so the ``crude_difference`` flatters it. Index stays
-    are therefore compared only with those of the same main procedure, twenty-year age band and
-    comorbidity band. The main procedure is the one recorded most often, or else the case group
-    root. What surgeons know beyond these may still bias the result.
-    """
-    data = HospitalData(spark, data_dir)
-    acts = study_files(data, years).stay_acts.dropna(subset="act_code")
-    main_acts = top_rows(acts.groupBy(*STAY_KEY, "act_code").count(), STAY_KEY, [F.desc("count"), "act_code"])
-    strata = {
-        "major": major(),
-        "procedure": F.coalesce("act_code", root()),
-        "age_band": F.floor(F.col("age") / 20),
-        "comorbidity_band": F.least(F.ceil(charlson.score(F.col("mask")) / 2), F.lit(2)),
-    }
-    stays = index_examples(data, years).where(well_dated()).join(main_acts, STAY_KEY, "left")
-    return matched_risk_difference(stays.withColumns(strata | {"same_day": same_day()}), list(strata), "major")

@@ -27,7 +27,7 @@ def stay_length_model(
     output_dir: str | None = None,
     learn_until: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
-    """Learn the length of stay to expect from case mix and facility, and predict it for later files.
+    """Learn the length of a stay from its case mix and facility, and predict it for later files.
 
     Lengths are very skewed, so the model is of ``ln(1 + nights)``.
     """
@@ -37,8 +37,8 @@ def stay_length_model(
     model = Model(
         label=F.log1p("los_days"),
         binary=False,
-        categories=case_categories() | {name: F.col(name) for name in ("facility_id", "entry_mode")},
-        numbers=case_numbers() | {"trend": decades, "surgery_trend": F.when(kind_of_care() == "C", decades)},
+        categories=case_categories("facility_id", "entry_mode"),
+        numbers=case_numbers(trend=decades, surgery_trend=F.when(kind_of_care() == "C", decades)),
     )
     scores = learn_and_score(
         model,
@@ -64,17 +64,15 @@ def same_day_propensity_model(
     An overnight stay with a high ``probability`` is one that could have been same-day.
     """
     data = HospitalData(spark, data_dir).of_files(years)
-    stays = with_comorbidity(find_surgical_stays(data), data)
-    setting = {name: F.col(name) for name in ("facility_id", "sector", "entry_mode")}
     model = Model(
         label=F.col("same_day"),
         binary=True,
-        categories=case_categories() | setting,
-        numbers=case_numbers() | {"trend": (F.col("file_year") - learn_until) / 10},
+        categories=case_categories("facility_id", "sector", "entry_mode"),
+        numbers=case_numbers(trend=(F.col("file_year") - learn_until) / 10),
     )
     scores = learn_and_score(
         model,
-        stays.join(data.facilities, ["file_year", "facility_id"]),
+        with_comorbidity(find_surgical_stays(data), data),
         training=F.col("file_year") <= learn_until,
         keep=[*STAY_KEY, "same_day"],
         output=OutputFolder(spark, output_dir),

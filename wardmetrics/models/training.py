@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.scratch import materialize
 
+# Standard errors on either side of an estimate that make a 95% interval.
+Z_95 = 1.959964
+
 # Probabilities are kept this far from 0 and 1, so that their log loss is finite.
 _MARGIN = 1e-9
 # Values are hashed to this many slots: far more than there are facilities and case groups.
@@ -81,7 +84,12 @@ class Model:
 
 
 def learn_and_score(
-    model: Model, examples: DataFrame, training: Column, keep: list[str], output: OutputFolder, name: str
+    model: Model,
+    examples: DataFrame,
+    training: Column,
+    keep: list[str],
+    output: OutputFolder,
+    name: str,
 ) -> DataFrame:
     """Learn from the ``training`` examples and return the others: ``keep`` and ``predicted``.
 

@@ -16,7 +16,7 @@ _ENTRY = "_entry"
 
 
 class CodeList:
-    """A list of codes: ``entries`` has the column ``code`` and, for classifying, ``category``.
+    """A list of codes: ``entries`` has the columns ``code`` and ``category``, which may be null.
 
     Prefix matching is an equi-join per entry length, so it neither shuffles the large table nor
     compares each of its codes with each entry.
@@ -36,8 +36,7 @@ class CodeList:
         if self._at_most(MAX_LITERAL_ENTRIES):
             listed = F.col(column).isNotNull() & F.col(column).isin(self._first_codes)
             return rows.withColumn(name, listed)
-        codes = self._for_join(self.entries.select(F.col("code").alias(_ENTRY)).distinct())
-        joined = rows.join(codes, F.col(column) == F.col(_ENTRY), "left")
+        joined = rows.join(self._masks.select(_ENTRY), F.col(column) == F.col(_ENTRY), "left")
         return joined.withColumn(name, F.col(_ENTRY).isNotNull()).drop(_ENTRY)
 
     def classify(self, rows: DataFrame, code: Column, exact: bool = False) -> DataFrame:
@@ -45,27 +44,37 @@ class CodeList:
 
         With ``exact`` the code must equal an entry. No row is dropped or repeated.
         """
-        masks = self.entries.groupBy(F.col("code").alias(_ENTRY)).agg(
-            F.bit_or(charlson.mask_of(F.col("category"))).alias("_entry_mask")
-        )
-        masks = self._for_join(masks)
         candidates = [code] if exact else [F.substring(code, 1, n) for n in self._lengths]
         rows = rows.withColumn("mask", F.lit(0))
         for candidate in candidates:
             rows = (
-                rows.join(masks, candidate == F.col(_ENTRY), "left")
+                rows.join(self._masks, candidate == F.col(_ENTRY), "left")
                 .withColumn("mask", F.col("mask").bitwiseOR(F.coalesce("_entry_mask", F.lit(0))))
                 .drop(_ENTRY, "_entry_mask")
             )
         return rows
 
+    def keep_listed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose trimmed ``code`` has a category, with their ``mask``."""
+        return self.classify(rows, F.trim("code")).where(F.col("mask") != 0)
+
     def match_prefixes(self, rows: DataFrame, code: Column, name: str) -> DataFrame:
         """One row per row and distinct entry that its ``code`` starts with, in column ``name``."""
         prefixes = [F.when(F.length(code) >= n, F.substring(code, 1, n)) for n in self._lengths]
-        codes = self._for_join(self.entries.select(F.col("code").alias(name)))
+        codes = self._masks.select(F.col(_ENTRY).alias(name))
         candidates = F.explode(F.array(*prefixes).cast("array<string>"))
         return rows.withColumn(name, candidates).join(codes, name, "left_semi")
 
+    @cached_property
+    def _masks(self) -> DataFrame:
+        """The categories of each distinct entry, ready to be joined."""
+        short = self._at_most(MAX_BROADCAST_ENTRIES)
+        entries = self.entries.coalesce(1) if short else self.entries
+        masks = entries.groupBy(F.col("code").alias(_ENTRY)).agg(
+            F.bit_or(charlson.mask_of(F.col("category"))).alias("_entry_mask")
+        )
+        return F.broadcast(masks) if short else masks
+
     @cached_property
     def _first_codes(self) -> list[str]:
         """The whole list if it is small enough to broadcast, else one entry more than that."""
@@ -79,6 +88,3 @@ class CodeList:
 
     def _at_most(self, size: int) -> bool:
         return len(self._first_codes) <= size
-
-    def _for_join(self, codes: DataFrame) -> DataFrame:
-        return F.broadcast(codes) if self._at_most(MAX_BROADCAST_ENTRIES) else codes

@@ -62,15 +62,16 @@ def _with_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 def _helpful_steps(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """Moves of one ``mover``, or of a whole ``community`` if that is null, to a ``target``."""
-    link = F.sum("weight").alias("link")
-    ties = materialize(_with_communities(edges, members).groupBy("node", "community", "target").agg(link))
+    ties = _with_communities(edges, members).groupBy("node", "community", "target")
+    ties = materialize(ties.agg(F.sum("weight").alias("link")))
     inward = F.col("community") == F.col("target")
     nodes = ties.groupBy("node").agg(
         F.sum("link").alias("strength"),
         F.sum(F.when(inward, F.col("link")).otherwise(0)).alias("home_link"),
     )
     sizes = ties.groupBy("community").agg(F.sum("link").alias("size"))
-    outward = ties.where(~inward).join(sizes, "community").join(sizes.toDF("target", "target_size"), "target")
+    target_sizes = sizes.toDF("target", "target_size")
+    outward = ties.where(~inward).join(sizes, "community").join(target_sizes, "target")
 
     strength, size, target_size = F.col("strength"), F.col("size"), F.col("target_size")
     pull = _attraction(F.col("link"), strength, target_size, total)

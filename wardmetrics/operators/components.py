@@ -64,8 +64,9 @@ def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node, with the first of itself and its neighbours in the order that ``seed`` draws."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
+    ends = [F.col("a"), F.col("b")]
+    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), end.alias("id")) for end in ends]
+    offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*lots).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 

@@ -1,7 +1,7 @@
 """Weighted PageRank.
 
 A node without outgoing edges spreads its score evenly, just as the random jump does. That only
-scales all scores alike, so both are replaced by a constant and the scores are normalised at the end.
+scales all scores alike, so a constant stands for both and the scores are normalised at the end.
 """
 
 import math
@@ -29,32 +29,34 @@ def page_rank(
 
     Scores sum to 1, and their errors to about ``tolerance`` at most.
     """
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
     edges, size = materialize_counted(edges.select("source", "target", "weight"))
     solve = _in_memory if size <= max_local_edges else _by_joins
-    return solve(edges, damping, steps)
+    return solve(edges, damping, tolerance)
 
 
-def _by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
+def _by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     hot = HotKeys.find(edges, "source")
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     passed_on = (damping * F.col("weight") / F.col("total")).alias("share")
     shares = spread_join(edges, totals, ["source"], hot=hot).select("source", "target", passed_on)
     shares = materialize(shares)
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    scores = jumps = materialize(nodes.withColumn("score", F.lit(1.0)))
+    jumps, total = materialize_counted(nodes.withColumn("score", F.lit(1.0)))
 
-    for step in range(steps, 0, -1):
-        sent = spread_join(shares, scores.withColumnRenamed("node", "source"), ["source"], hot=hot)
-        received = sent.select("target", F.col("share") * F.col("score")).toDF("node", "score")
-        scores = received.unionByName(jumps).groupBy("node").agg(F.sum("score").alias("score"))
-        if step % _STEPS_PER_SAVE == 1:
-            scores = materialize(scores)
-    (total,) = scores.agg(F.sum("score")).first()
+    # Scores only grow from step to step, so the growth of their total measures all the change.
+    scores, growth = jumps, math.inf
+    while growth > tolerance * total:
+        for _ in range(_STEPS_PER_SAVE):
+            sent = spread_join(shares, scores.toDF("source", "score"), ["source"], hot=hot)
+            received = sent.select("target", F.col("share") * F.col("score"))
+            scores = jumps.union(received).groupBy("node").agg(F.sum("score").alias("score"))
+        scores = materialize(scores)
+        (grown,) = scores.agg(F.sum("score")).first()
+        growth, total = grown - total, grown
     return scores.withColumn("score", F.col("score") / total)
 
 
-def _in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
+def _in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     table = edges.toArrow().to_pandas()
     ends, nodes = pd.factorize(pd.concat([table["source"], table["target"]]))
     source, target = np.split(ends, 2)
@@ -62,7 +64,7 @@ def _in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
     share = damping * weight / np.bincount(source, weight)[source]
 
     scores = np.ones(len(nodes))
-    for _ in range(steps):
+    for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
         scores = 1.0 + np.bincount(target, share * scores[source], minlength=len(nodes))
     schema = edges.select(F.col("source").alias("node"), F.lit(0.0).alias("score")).schema
     return from_rows(edges.sparkSession, zip(nodes, scores / scores.sum(), strict=True), schema)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 HOT_ROWS_SETTING = "spark.wardmetrics.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
+MAX_LOOKUP_BYTES = 8 * 2**20
+
 # Files too small to hold that many rows of this size are light work for one task, and not sampled.
 _TYPICAL_ROW_BYTES = 64
 # How often the sample should meet a key that has just enough rows to be hot.
@@ -116,3 +118,23 @@ def spread_join(
     present = many.where(hot.matches).select(*on).distinct()
     unmatched = few.where(hot.matches).join(present, on, "left_anti")
     return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFrame:
+    """An inner join on the columns of ``right``'s ``hot`` keys. ``left`` is sampled for its own."""
+    on = hot.columns
+    if not hot:
+        return spread_join(left, right, on)
+    crowded = spread_join(right.where(hot.matches), left.where(hot.matches), on, hot=hot)
+    return spread_join(left, right.where(~hot.matches), on).unionByName(crowded)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join with a table that should be small, or with an aggregate of one.
+
+    It is broadcast if its files are indeed small, which makes hot keys harmless. Otherwise this
+    is a ``spread_join``.
+    """
+    if _source_bytes(lookup) <= MAX_LOOKUP_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return spread_join(rows, lookup, on, how)

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.case_groups import care_type, kind_of_care, major, root
+from wardmetrics.functions.case_groups import care_type, major, root
+from wardmetrics.functions.logic import sum_where
 from wardmetrics.functions.stays import died
-from wardmetrics.operators.kmeans import refine_groups
-from wardmetrics.operators.ranking import number_rows
 from wardmetrics.sources.tables import HospitalData
-from wardmetrics.storage.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 
 
 def case_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each year's stays by major category and type of care, with subtotals named ``all``."""
+    """Summarise each year's stays by major category and type of care; ``all`` marks subtotals."""
     data = HospitalData(spark, data_dir)
     cells = (
         data.without_duplicates(data.stays)
@@ -89,42 +87,8 @@ def long_stay_excess(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*facility)
         .agg(
             F.sum(count).alias("stay_count"),
-            F.sum(F.when(beyond > 0, count).otherwise(0)).alias("long_stays"),
+            sum_where(beyond > 0, count).alias("long_stays"),
             F.sum(count * F.col("los_days")).alias("nights"),
             F.sum(count * beyond).alias("excess_nights"),
         )
     )
-
-
-def facility_peer_groups(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
-    """Cluster facilities by case mix, so that indicators are compared among like facilities.
-
-    A facility's profile is the share of its stays in each major category and kind of care. The
-    clustering starts from equal groups by share of surgery, so it needs no random seed. Groups
-    are numbered in order of their least facility id.
-    """
-    data = HospitalData(spark, data_dir)
-    stays = data.without_duplicates(data.stays).dropna(subset="ghm")
-    cells = materialize(stays.groupBy("facility_id", F.substring("ghm", 1, 3).alias("kind")).count())
-    kinds = sorted(kind for (kind,) in cells.select("kind").distinct().collect())
-
-    totals = cells.groupBy("facility_id").agg(
-        F.sum("count").alias("stay_count"),
-        F.sum(F.when(kind_of_care("kind") == "C", F.col("count")).otherwise(0)).alias("surgical"),
-        F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("counts"),
-    )
-    shares = F.transform(
-        F.lit(kinds).cast("array<string>"),
-        lambda kind: F.coalesce(F.try_element_at("counts", kind), F.lit(0)) / F.col("stay_count"),
-    )
-    profiles = totals.withColumns(
-        {"features": shares, "surgical": F.col("surgical") / F.col("stay_count")}
-    )
-    ordered, count = number_rows(profiles.drop("counts"), ["surgical", "facility_id"], "place")
-    first_group = F.floor(groups * (F.col("place") - 1) / max(count, 1))
-    clustered = refine_groups(materialize(ordered.withColumn("group", first_group)), groups)
-
-    founders = sorted(clustered.groupBy("group").agg(F.min("facility_id")).collect(), key=lambda r: r[1])
-    numbering = F.lit([group for group, _ in founders]).cast("array<int>")
-    peer_group = F.array_position(numbering, F.col("group")).cast("int").alias("peer_group")
-    return clustered.select("facility_id", "stay_count", peer_group, "distance")

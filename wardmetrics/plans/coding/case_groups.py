@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.case_groups import root
-from wardmetrics.functions.text import holds
+from wardmetrics.functions.logic import holds
 from wardmetrics.operators.ranking import top_rows
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 
 
 def case_group_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each stay its case group in the newest version that has one, else the one it was filed with.
+    """Give each stay its case group in the newest version that has one, or else as it was filed.
 
     ``ghm_version`` is null where the filed group stands. ``root_changed`` marks the stays that
     regrouping moved to another root.

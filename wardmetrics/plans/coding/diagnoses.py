@@ -1,5 +1,6 @@
 """A stay's diagnoses, gathered from the three tables that record them."""
 
+from collections.abc import Callable
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,14 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.stays import NO_SUMMARY, UNCODED, unit_order
 from wardmetrics.functions.text import trimmed
+from wardmetrics.operators.skew import HotKeys, spread_join
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 
 PALLIATIVE_CARE = "Z515"
 
+Sieve = Callable[[DataFrame], DataFrame]
+
 
 class DiagnosisType(IntEnum):
     PRINCIPAL = 1
@@ -25,42 +29,44 @@ class DiagnosisType(IntEnum):
 _OWN_PLACEHOLDERS = {DiagnosisType.PRINCIPAL: NO_SUMMARY, DiagnosisType.ASSOCIATED: "xxxx"}
 
 
-def all_diagnoses(data: HospitalData) -> DataFrame:
+def all_diagnoses(data: HospitalData, sift: Sieve = lambda rows: rows) -> DataFrame:
     """One row per recorded diagnosis, with its ``dx_type`` and trimmed ``code``.
 
-    Repeats are kept. Placeholders and the stays of duplicate facilities are dropped.
+    Repeats are kept. Placeholders and the stays of duplicate facilities are dropped. A caller
+    that wants only some codes should ``sift`` them here, which happens before any shuffle.
     """
-    main = _typed(data.stays, principal_dx=DiagnosisType.PRINCIPAL, related_dx=DiagnosisType.RELATED)
-    return data.without_duplicates(main).unionByName(secondary_diagnoses(data))
+    own = _typed(data.stays, principal_dx=DiagnosisType.PRINCIPAL, related_dx=DiagnosisType.RELATED)
+    return sift(data.without_duplicates(own)).unionByName(secondary_diagnoses(data, sift))
 
 
-def secondary_diagnoses(data: HospitalData) -> DataFrame:
+def secondary_diagnoses(data: HospitalData, sift: Sieve) -> DataFrame:
     """The rows of ``all_diagnoses`` other than the stay's own principal and related diagnosis.
 
-    The main unit's diagnoses are the stay's own, so only the other units add any. Codes are laid
-    out before the join, which lets a caller's filter on them run before the shuffle.
+    The main unit's diagnoses are the stay's own, so only the other units add any.
     """
+    passages = data.without_duplicates(data.unit_segments).where(unit_order().isNotNull())
     of_units = _typed(
-        data.unit_segments,
+        passages,
         unit_order().alias("unit_order"),
         principal_dx=DiagnosisType.UNIT_PRINCIPAL,
         related_dx=DiagnosisType.UNIT_RELATED,
     )
     main_unit = F.trim(F.substring("main_unit", 1, 2)).try_cast("int").alias("main_unit")
+    stays = data.stays.select(*STAY_KEY, main_unit)
     of_other_units = (
-        of_units.where(F.col("unit_order").isNotNull())
-        .join(data.stays.select(*STAY_KEY, main_unit), STAY_KEY)
+        spread_join(sift(of_units), stays, STAY_KEY, hot=HotKeys.find(passages, *STAY_KEY))
         .where(~F.col("unit_order").eqNullSafe(F.col("main_unit")))
         .drop("unit_order", "main_unit")
     )
-    associated = _typed(data.diagnoses, code=DiagnosisType.ASSOCIATED)
-    return data.without_duplicates(of_other_units.unionByName(associated))
+    associated = _typed(data.without_duplicates(data.diagnoses), code=DiagnosisType.ASSOCIATED)
+    return of_other_units.unionByName(sift(associated))
 
 
 def palliative_stay_keys(data: HospitalData) -> DataFrame:
     """The stays with palliative care among their secondary diagnoses, in either case."""
     palliative = F.upper(F.substring("code", 1, len(PALLIATIVE_CARE))) == PALLIATIVE_CARE
-    return secondary_diagnoses(data).where(palliative).select(*STAY_KEY).distinct()
+    diagnoses = secondary_diagnoses(data, lambda rows: rows.where(palliative))
+    return diagnoses.select(*STAY_KEY).distinct()
 
 
 def associated_codes(diagnoses: DataFrame) -> DataFrame:

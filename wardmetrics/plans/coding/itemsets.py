@@ -23,9 +23,9 @@ def diagnosis_itemsets(
     """
     data = HospitalData(spark, data_dir)
     codes = data.without_duplicates(data.diagnoses).withColumn("code", normal_diagnosis("code"))
-    baskets = codes.dropna(subset="code").groupBy(*STAY_KEY).agg(F.collect_set("code").alias("items"))
+    baskets = codes.dropna().groupBy(*STAY_KEY).agg(F.collect_set("code").alias("items"))
     baskets, stays = materialize_counted(baskets.select("items"))
 
-    frequent = frequent_itemsets(baskets, max(least_stays, math.ceil(stays / one_stay_in)))
-    rows = [(",".join(codes), len(codes), count, count / stays) for codes, count in frequent.items()]
+    found = frequent_itemsets(baskets, max(least_stays, math.ceil(stays / one_stay_in)))
+    rows = [(",".join(items), len(items), count, count / stays) for items, count in found.items()]
     return from_rows(spark, rows, schema(codes=TEXT, set_size=INT, stay_count=COUNT, support=RATIO))

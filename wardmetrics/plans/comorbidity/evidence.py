@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from wardmetrics.functions import charlson
 from wardmetrics.functions.charlson import Category
 from wardmetrics.functions.dates import first_day, real_date
+from wardmetrics.functions.logic import holds, lookup
 from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS, usable_patient
-from wardmetrics.functions.text import holds, lookup
-from wardmetrics.operators.skew import HotKeys, spread_join
+from wardmetrics.operators.skew import HotKeys, many_to_many_join, spread_join
 from wardmetrics.plans.coding.diagnoses import all_diagnoses
 from wardmetrics.plans.registry import population
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
+from wardmetrics.storage.scratch import materialize
 
 STUDY_YEAR = 2017
 
@@ -71,10 +72,11 @@ def hospital_records(
 ) -> DataFrame:
     """Listed diagnoses in the files that ``years`` look back on, with mask, patient and dates."""
     data = data.of_files({*years, *(year - 1 for year in years)})
-    listed = data.code_list("person_comorbidity").classify(all_diagnoses(data), F.col("code"))
+    listed = all_diagnoses(data, sift=data.code_list("person_comorbidity").keep_listed)
     links = data.stay_links.where(usable_patient(placeholders))
     links = links.select(*STAY_KEY, "patient_id", "admit_date", "discharge_date")
-    return listed.where(F.col("mask") != 0).join(links, STAY_KEY)
+    recorded = data.diagnoses.select(*STAY_KEY).union(data.unit_segments.select(*STAY_KEY))
+    return spread_join(listed, links, STAY_KEY, hot=HotKeys.find(recorded, *STAY_KEY))
 
 
 def registration_records(data: HospitalData) -> DataFrame:
@@ -82,8 +84,7 @@ def registration_records(data: HospitalData) -> DataFrame:
     registrations = data.long_term_conditions.withColumns(
         {"code": F.trim("code"), "end_date": real_date("end_date")}
     )
-    listed = data.code_list("person_comorbidity").classify(registrations, F.col("code"))
-    return listed.where(F.col("mask") != 0)
+    return data.code_list("person_comorbidity").keep_listed(registrations)
 
 
 def dispensings(findings: DataFrame) -> DataFrame:
@@ -137,7 +138,8 @@ def lookback_evidence(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
         F.col("discharge_date").alias("end_date"),
     )
     holders = population.crosswalk(data.beneficiaries).where(usable_patient())
-    diagnosed = diagnoses.join(holders, "patient_id")
+    shared_ids = HotKeys.find(data.beneficiaries.where(usable_patient()), "patient_id")
+    diagnosed = many_to_many_join(materialize(diagnoses), holders, shared_ids)
 
     records = registered.select(*columns, F.lit("ALD").alias("origin")).unionByName(
         diagnosed.select(*columns, F.lit("PMSI").alias("origin"))

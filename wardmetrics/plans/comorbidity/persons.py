@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardmetrics.functions import charlson
 from wardmetrics.functions.charlson import Category
 from wardmetrics.functions.dates import first_day, year_range
+from wardmetrics.functions.logic import holds
 from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS, usable_patient
-from wardmetrics.functions.text import holds
 from wardmetrics.operators.ranking import top_rows
 from wardmetrics.operators.skew import spread_join
 from wardmetrics.plans.comorbidity import evidence
@@ -148,8 +148,8 @@ def comorbidity_prevalence(spark: SparkSession, data_dir: str, year: int = STUDY
     """
     data = HospitalData(spark, data_dir)
     dead = holds(F.col("death_date") < first_day(year))
-    records = population.latest_demographics(data.beneficiaries)
-    living = top_rows(records.where(~F.col("fictitious") & ~dead), ["person_id"], ["department", "sex"])
+    records = population.latest_demographics(data.beneficiaries).where(~F.col("fictitious"))
+    living = top_rows(records.where(~dead), ["person_id"], ["department", "sex"])
     return (
         living.join(condition_sets(data, year), "person_id")
         .groupBy("department", "sex")

@@ -34,8 +34,8 @@ def stay_masks(diagnoses: DataFrame, codes: CodeList, exact: bool = False) -> Da
 
 def with_comorbidity(stays: DataFrame, data: HospitalData) -> DataFrame:
     """Add each stay's categories as ``mask``. Only diagnoses that match the list are shuffled."""
-    classified = data.code_list("stay_comorbidity").classify(data.diagnoses, F.trim("code"))
-    masks = classified.where(F.col("mask") != 0).groupBy(*STAY_KEY).agg(F.bit_or("mask").alias("mask"))
+    listed = data.code_list("stay_comorbidity").keep_listed(data.diagnoses)
+    masks = listed.groupBy(*STAY_KEY).agg(F.bit_or("mask").alias("mask"))
     return stays.join(masks, STAY_KEY, "left").fillna(0, ["mask"])
 
 
@@ -48,9 +48,9 @@ def cohort_stays(
     """
     cohort = data.beneficiaries if cohort is None else cohort
     patients = cohort.where(usable_patient()).select("patient_id").distinct()
-    links = data.stay_links.where(usable_patient() & validly_linked()).select(*STAY_KEY, "patient_id")
+    links = data.stay_links.where(usable_patient() & validly_linked())
     return (
-        spread_join(links, patients, ["patient_id"], "left_semi")
+        spread_join(links.select(*STAY_KEY, "patient_id"), patients, ["patient_id"], "left_semi")
         .join(data.stays.select(*STAY_KEY, "age"), STAY_KEY)
         .join(stay_masks(data.diagnoses, codes or data.code_list("stay_comorbidity")), STAY_KEY)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardmetrics.functions.dates import first_day, last_day, week_start, year_range
 from wardmetrics.functions.stays import department
 from wardmetrics.operators import intervals
+from wardmetrics.operators.skew import lookup_join
 from wardmetrics.plans.occupancy.units import dated_passages
 from wardmetrics.sources.schemas import COUNT, DATE, RATIO, STAY_KEY, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
@@ -44,7 +45,7 @@ EVERYWHERE = Scope()
 
 
 def daily_census(data: HospitalData, years: Sequence[int]) -> DataFrame:
-    """Count the stays present per unit and ``census_date``, from the first to the last of ``years``.
+    """Count the stays present per unit and ``census_date``, over the span of ``years``.
 
     Both ends of a passage count, so on the day of a transfer a stay is in both units, but it is
     never twice in one. A file speaks for its own year and the one before.
@@ -64,12 +65,9 @@ def daily_census(data: HospitalData, years: Sequence[int]) -> DataFrame:
 def with_beds(census: DataFrame, unit_beds: DataFrame) -> DataFrame:
     """Add that year's declared ``beds`` and the ``occupancy``, which is null without beds."""
     beds = unit_beds.groupBy("file_year", *UNIT).agg(F.sum("bed_count").alias("beds"))
-    return (
-        census.withColumn("file_year", F.year("census_date"))
-        .join(beds, ["file_year", *UNIT], "left")
-        .select(*UNIT, "census_date", "patients", "beds")
-        .withColumn("occupancy", F.try_divide("patients", "beds"))
-    )
+    census = census.withColumn("file_year", F.year("census_date"))
+    days = lookup_join(census, beds, ["file_year", *UNIT], "left")
+    return days.withColumn("occupancy", F.try_divide("patients", "beds")).select(DAILY_SCHEMA.names)
 
 
 def daily_occupancy(data: HospitalData, years: Sequence[int] = OCCUPANCY_YEARS) -> DataFrame:
@@ -86,7 +84,9 @@ def weekly_occupancy(daily: DataFrame) -> DataFrame:
     )
 
 
-def occupancy_series(weekly: DataFrame, unit_types: Sequence[str] = CRITICAL_CARE_UNITS) -> DataFrame:
+def occupancy_series(
+    weekly: DataFrame, unit_types: Sequence[str] = CRITICAL_CARE_UNITS
+) -> DataFrame:
     """The plain mean over facilities of each week's occupancy, for some unit types."""
     return (
         weekly.where(F.col("unit_type").isin(list(unit_types)))

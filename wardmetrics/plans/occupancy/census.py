@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import each_day, first_day, last_day, week_start
@@ -14,6 +14,12 @@ from wardmetrics.sources.tables import HospitalData
 DEFAULT_REGION = ("35", "29", "56", "22")
 
 
+def present_during(years: Sequence[int]) -> Column:
+    """Whether a stay has a day between the first and the last of ``years``."""
+    begun = F.col("admit_date") <= last_day(max(years))
+    return well_dated() & begun & (F.col("discharge_date") >= first_day(min(years)))
+
+
 def census_calendar(stays: DataFrame, groups: DataFrame, years: Sequence[int]) -> DataFrame:
     """The stays ``present``, and the ``admissions`` and ``discharges``, of each group on every day.
 
@@ -21,21 +27,19 @@ def census_calendar(stays: DataFrame, groups: DataFrame, years: Sequence[int]) -
     number present is a running balance of daily totals, so no stay is expanded into its days.
     """
     by = groups.columns
-    first, last = first_day(min(years)), last_day(max(years))
-    stays = stays.where(
-        well_dated() & (F.col("admit_date") <= last) & (F.col("discharge_date") >= first)
-    )
     events = F.stack(
         F.lit(2),
         *(F.col("admit_date"), F.lit(1), F.lit(0)),
         *(F.col("discharge_date"), F.lit(0), F.lit(1)),
     ).alias("census_date", "admissions", "discharges")
-    calendar = groups.select(*by, each_day(first, last).alias("census_date"), F.lit(True).alias("wanted"))
+    days = each_day(first_day(min(years)), last_day(max(years)))
+    calendar = groups.select(*by, days.alias("census_date"), F.lit(True).alias("wanted"))
 
-    so_far = Window.partitionBy(*by).orderBy("census_date").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*by).orderBy("census_date")
     overnight = F.sum(F.col("admissions") - F.col("discharges")).over(so_far)
     return (
-        stays.select(*by, events)
+        stays.where(present_during(years))
+        .select(*by, events)
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy(*by, "census_date")
         .agg(

@@ -13,7 +13,8 @@ PASSAGE_ORDER = ["unit_order", "unit_type", "unit_days"]
 
 
 def _passages(data: HospitalData) -> DataFrame:
-    return data.unit_segments.withColumn("unit_order", unit_order()).select(*STAY_KEY, *PASSAGE_ORDER)
+    passages = data.unit_segments.withColumn("unit_order", unit_order())
+    return passages.select(*STAY_KEY, *PASSAGE_ORDER)
 
 
 def dated_passages(data: HospitalData) -> DataFrame:

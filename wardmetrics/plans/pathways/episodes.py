@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.logic import holds
 from wardmetrics.functions.stays import usable_patient, well_dated
-from wardmetrics.functions.text import holds
 from wardmetrics.operators.as_of import join_as_of
 from wardmetrics.operators.histories import Histories, max_before
 from wardmetrics.operators.ranking import top_rows

@@ -11,10 +11,10 @@ from wardmetrics.sources.tables import HospitalData
 
 
 def patient_flows_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count stays by the department where the patient lived at admission and where they were treated.
+    """Count stays by the department where the patient lived and the one where they were treated.
 
-    The home is that of the patient's latest registry record by then; of records with the same
-    date, the least department is taken. ``share`` is of the year's stays from that home.
+    The home is that of the patient's latest registry record at admission; of records with the
+    same date, the least department is taken. ``share`` is of the year's stays from that home.
     """
     data = HospitalData(spark, data_dir)
     stays = (

@@ -9,9 +9,11 @@ WITH openings AS (
 ), episodes AS (
     SELECT s.patient_id, start_date, max(discharge_date) AS end_date, count(*) AS stay_count,
            count(DISTINCT facility_id) AS facility_count
-    FROM dated_stays s ASOF JOIN openings o ON s.patient_id = o.patient_id AND admit_date >= start_date
+    FROM dated_stays s
+    ASOF JOIN openings o ON s.patient_id = o.patient_id AND admit_date >= start_date
     GROUP BY ALL
 )
 SELECT *,
-       (start_date - lag(end_date) OVER (PARTITION BY patient_id ORDER BY start_date))::INT AS gap_days
+       (start_date - lag(end_date) OVER (PARTITION BY patient_id ORDER BY start_date))::INT
+           AS gap_days
 FROM episodes

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.sampling import stratified_sample
-from wardmetrics.sources.schemas import STAY_KEY
+from wardmetrics.sources.schemas import FACILITY_KEY, STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 
 
@@ -17,7 +17,7 @@ def coding_audit_sample(
     """
     return stratified_sample(
         HospitalData(spark, data_dir).stays.select(*STAY_KEY),
-        strata=["file_year", "facility_id"],
+        strata=FACILITY_KEY,
         key=STAY_KEY,
         sample_size=lambda stays: F.greatest(F.ceil(stays / one_stay_in), F.lit(least_stays)),
         seed=seed,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.logic import sum_where
 from wardmetrics.functions.stays import usable_patient, validly_linked, well_chained
 from wardmetrics.operators.skew import spread_join
-from wardmetrics.sources.schemas import STAY_KEY
+from wardmetrics.sources.schemas import FACILITY_KEY, STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 
 
@@ -16,9 +17,8 @@ def linkage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     one row per facility and year at most.
     """
     data = HospitalData(spark, data_dir)
-    facility = ["file_year", "facility_id"]
     per_patient = data.stay_links.groupBy(
-        *facility, F.when(usable_patient(), F.col("patient_id")).alias("patient_id")
+        *FACILITY_KEY, F.when(usable_patient(), F.col("patient_id")).alias("patient_id")
     ).agg(
         F.count("*").alias("stay_count"),
         F.count_if(well_chained()).alias("chained"),
@@ -28,11 +28,11 @@ def linkage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     stays = F.col("stay_count")
     return (
         per_patient.join(registry, "patient_id", "left")
-        .groupBy(*facility)
+        .groupBy(*FACILITY_KEY)
         .agg(
             *[F.sum(count).alias(count) for count in ("stay_count", "chained", "valid")],
-            F.sum(F.when(F.isnull("patient_id"), stays).otherwise(0)).alias("unusable"),
-            F.sum(F.when(F.col("known"), stays).otherwise(0)).alias("registered"),
+            sum_where(F.isnull("patient_id"), stays).alias("unusable"),
+            sum_where(F.col("known"), stays).alias("registered"),
             F.count("patient_id").alias("patients"),
         )
         .withColumn("chained_share", F.col("chained") / stays)
@@ -65,13 +65,14 @@ def duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def overused_patient_ids(spark: SparkSession, data_dir: str, one_stay_in: int = 1000) -> DataFrame:
     """Discover placeholder pseudonyms, as the ids on at least one stay in ``one_stay_in``.
 
-    A fixed-size frequent-items summary names candidates, among which is every such id, and a
-    second scan counts only those. The counts are exact and the ids are never shuffled.
+    A frequent-items summary names at most ``one_stay_in + 1`` candidates, among which is every
+    such id, and a second scan counts only those. The counts are exact and no stay is shuffled.
     """
     ids = HospitalData(spark, data_dir).stay_links.select("patient_id").dropna()
-    (candidates,) = ids.freqItems(["patient_id"], support=1 / (one_stay_in + 1)).first()
+    summary = ids.freqItems(["patient_id"], support=1 / (one_stay_in + 1))
+    candidates = summary.select(F.explode(summary[0]).alias("patient_id"))
     return (
-        ids.where(F.col("patient_id").isin(candidates))
+        ids.join(F.broadcast(candidates), "patient_id", "left_semi")
         .groupBy("patient_id")
         .agg(F.count("*").alias("stay_count"))
         .withColumn("all_stays", ids.agg(F.count("*")).scalar())

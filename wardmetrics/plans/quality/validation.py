@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import as_digits
+from wardmetrics.functions.logic import labels_where
 from wardmetrics.functions.stays import unit_order
-from wardmetrics.functions.text import labels_where
-from wardmetrics.operators.skew import HotKeys, gather
-from wardmetrics.sources.schemas import STAY_KEY
+from wardmetrics.operators.skew import HotKeys, gather, lookup_join
+from wardmetrics.sources.schemas import FACILITY_KEY, STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 
 # The tables whose every stay key should be in ``stays``.
@@ -30,11 +30,11 @@ def checked_stays(data: HospitalData) -> DataFrame:
         F.count_distinct(unit_order()).alias("orders"),
         F.when(F.count("unit_days") == F.count("*"), F.sum("unit_days")).alias("unit_nights"),
     )
-    facilities = data.facilities.select("file_year", "facility_id")
+    facilities = data.facilities.withColumn("listed", F.lit(True))
     stays = (
-        data.stays.join(links.withColumn("linked", F.lit(True)), STAY_KEY, "left")
+        lookup_join(data.stays, facilities, FACILITY_KEY, "left")
+        .join(links.withColumn("linked", F.lit(True)), STAY_KEY, "left")
         .join(passages, STAY_KEY, "left")
-        .join(facilities.withColumn("listed", F.lit(True)), facilities.columns, "left")
     )
 
     def misspelt(moment: str) -> Column:
@@ -57,7 +57,7 @@ def checked_stays(data: HospitalData) -> DataFrame:
 
 
 def orphan_keys(data: HospitalData) -> DataFrame:
-    """The stay keys that a detail table has and ``stays`` lacks, which fail the check ``no_stay``."""
+    """The stay keys that a detail table has and ``stays`` lacks: they fail ``no_stay``."""
     keys = reduce(DataFrame.union, [data.table(name).select(*STAY_KEY) for name in DETAIL_TABLES])
     # Spark would move an anti-join below the distinct, and so shuffle every row of a hot key.
     known = data.stays.select(*STAY_KEY, F.lit(True).alias("known"))

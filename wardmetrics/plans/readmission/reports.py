@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.case_groups import major, root
+from wardmetrics.functions.logic import first_label
 from wardmetrics.functions.stays import normal_diagnosis, service_stay, usable_patient
-from wardmetrics.functions.text import first_label
 from wardmetrics.operators.ranking import share_of, top_rows
 from wardmetrics.operators.skew import spread_join
 from wardmetrics.plans.comorbidity.persons import STUDY_YEAR, condition_sets, person_scores
@@ -20,7 +20,7 @@ from wardmetrics.storage.scratch import materialize
 
 
 def rates(outcomes: DataFrame, *by: Column | str) -> DataFrame:
-    """Count index stays (``patients``) and the ``readmitted`` among them, and give their ``rate``."""
+    """Count index stays (``patients``) and the ``readmitted`` among them, with their ``rate``."""
     counts = outcomes.groupBy(*by).agg(
         F.count("*").alias("patients"), F.count_if("readmitted").alias("readmitted")
     )

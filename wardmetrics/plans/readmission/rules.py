@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.case_groups import SURGICAL_ROOTS
+from wardmetrics.functions.logic import holds, is_in
 from wardmetrics.functions.stays import DEATH, TRANSFER_MODES, from_home
-from wardmetrics.functions.text import holds, is_in, starts_with_any
+from wardmetrics.functions.text import starts_with_any
 
 READMISSION_DAYS = 30
 ADULT_AGE = 18

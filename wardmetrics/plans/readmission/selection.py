@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import year_range
+from wardmetrics.functions.logic import is_in, lookup
 from wardmetrics.functions.stays import service_stay, well_chained
-from wardmetrics.functions.text import is_in, lookup, starts_with_any
+from wardmetrics.functions.text import starts_with_any
 from wardmetrics.plans.coding.diagnoses import palliative_stay_keys
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
@@ -95,9 +96,9 @@ def linked_stays(data: HospitalData, years: Sequence[int]) -> DataFrame:
 
 
 def study_stays(data: HospitalData, years: Sequence[int]) -> DataFrame:
-    """``linked_stays`` with the study year's ``ghm`` and a ``palliative`` flag, less excluded groups.
+    """``linked_stays`` outside the excluded groups, with the study's ``ghm`` and ``palliative``.
 
-    A stay that was not regrouped in that version is kept, with a null ``ghm``.
+    A stay that was not regrouped in the study's version is kept, with a null ``ghm``.
     """
     data = study_files(data, years)
     groups = _case_groups(data, years)
@@ -106,7 +107,7 @@ def study_stays(data: HospitalData, years: Sequence[int]) -> DataFrame:
     own_year = F.col("study_year") == F.col("file_year")
     right_version = F.when(own_year, F.col("for_own_year")).otherwise(F.col("for_year_before"))
 
-    diagnosed = palliative_stay_keys(data).withColumn("palliative", F.lit(True))
+    diagnosed = palliative_stay_keys(data).withColumn("diagnosed", F.lit(True))
     excluded = [prefix for prefixes in EXCLUDED_GROUPS.values() for prefix in prefixes]
     return (
         linked_stays(data, years)
@@ -114,7 +115,7 @@ def study_stays(data: HospitalData, years: Sequence[int]) -> DataFrame:
         .drop(*[name for name in groups.columns if name != "ghm"])
         .where(~starts_with_any(F.col("ghm"), excluded))
         .join(diagnosed, STAY_KEY, "left")
-        .withColumn("palliative", F.isnotnull("palliative") | is_in(F.col("ghm"), PALLIATIVE_GROUPS))
+        .withColumn("palliative", F.isnotnull("diagnosed") | is_in(F.col("ghm"), PALLIATIVE_GROUPS))
     )
 
 

@@ -14,7 +14,8 @@ WITH histories AS (
                  file_year, facility_id, stay_id)
 ), variants AS (
     SELECT *, unnest([false, true]) AS legacy,
-           regexp_matches(coalesce(ghm, ''), '^(03K02|05K14|11K07|12K06|09Z02|14Z08|23Z03)') AS listed
+           regexp_matches(coalesce(ghm, ''), '^(03K02|05K14|11K07|12K06|09Z02|14Z08|23Z03)')
+               AS listed
     FROM histories
     WHERE entry_mode = '8'
 ), marked AS (

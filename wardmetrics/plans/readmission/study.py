@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.logic import any_of, holds, is_in
 from wardmetrics.functions.stays import from_home
-from wardmetrics.functions.text import any_of, holds, is_in
 from wardmetrics.operators import histories as scan
 from wardmetrics.operators.histories import Histories
 from wardmetrics.operators.ranking import top_rows

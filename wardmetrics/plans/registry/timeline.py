@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.stays import usable_patient
 from wardmetrics.operators.histories import Histories, position, previous
-from wardmetrics.operators.skew import spread_join
+from wardmetrics.operators.skew import HotKeys, many_to_many_join
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.scratch import materialize
 
@@ -22,10 +22,12 @@ def person_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     every person who holds its patient id. Undated events are left out.
     """
     data = HospitalData(spark, data_dir)
-    holders = data.beneficiaries.where(usable_patient()).select("patient_id", "person_id").distinct()
-    stays = data.stay_links.where(usable_patient()).select("patient_id", "admit_date", "facility_id")
+    holders = data.beneficiaries.where(usable_patient()).select("patient_id", "person_id")
+    links = data.stay_links.where(usable_patient())
+    links = links.select("patient_id", "admit_date", "facility_id")
+    stays = many_to_many_join(links, holders.distinct(), HotKeys.find(holders, "patient_id"))
     # Whose timeline is long only shows after this join, so it is stored and then sampled.
-    stays = materialize(spread_join(stays, holders, ["patient_id"]).drop("patient_id"))
+    stays = materialize(stays.drop("patient_id"))
     sources = [
         stays.select("person_id", "admit_date", "facility_id"),
         data.long_term_conditions.select("person_id", "start_date", "code"),

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.logic import sum_where
 from wardmetrics.operators.ranking import rank_bucket
 from wardmetrics.plans.surgery import volumes
 from wardmetrics.plans.surgery.volumes import ACT, FACILITY, SURGERY_YEARS, Volumes
@@ -56,9 +57,8 @@ def national_rates(acts: DataFrame, rules: IndexRules = STANDARD) -> DataFrame:
     rate = F.col("same_day") / F.col("total")
     low_rate = rate < rules.low_rate
     numerous = F.col(rules.numerous_count) > rules.numerous_above
-    return acts.where(F.col("same_day") > 0).withColumns(
-        {"rate": rate, "low_rate": low_rate, "numerous": numerous, "innovative": low_rate & numerous}
-    )
+    flags = {"low_rate": low_rate, "numerous": numerous, "innovative": low_rate & numerous}
+    return acts.where(F.col("same_day") > 0).withColumns({"rate": rate, **flags})
 
 
 def act_indices(facility_acts: DataFrame, rates: DataFrame) -> DataFrame:
@@ -73,11 +73,13 @@ def act_indices(facility_acts: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def facility_indices(acts: DataFrame, facilities: DataFrame, rules: IndexRules = STANDARD) -> DataFrame:
+def facility_indices(
+    acts: DataFrame, facilities: DataFrame, rules: IndexRules = STANDARD
+) -> DataFrame:
     """The three measures of each facility, from its ``act_indices`` and ``facility_volumes``."""
     measures = acts.groupBy(*FACILITY).agg(
         F.sum(F.col("act_index") * F.col("same_day")).alias("weighted_index"),
-        F.sum(F.when(F.col("innovative"), F.col("same_day")).otherwise(0)).alias("innovative_volume"),
+        sum_where(F.col("innovative"), F.col("same_day")).alias("innovative_volume"),
         F.count("*").alias("act_codes"),
     )
     repeats = F.col("act_codes") if rules.legacy_counting else F.lit(1)

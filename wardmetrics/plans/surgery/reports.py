@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.logic import holds
 from wardmetrics.functions.stays import died, usable_patient
-from wardmetrics.functions.text import holds
 from wardmetrics.operators.skew import HotKeys, spread_join
 from wardmetrics.plans.registry.population import latest_demographics
 from wardmetrics.plans.surgery.volumes import SURGERY_YEARS, find_surgical_stays
+from wardmetrics.sources.schemas import FACILITY_KEY
 from wardmetrics.sources.tables import HospitalData
 
 
@@ -18,18 +19,16 @@ def same_day_surgery_trend(
 ) -> DataFrame:
     """Set each facility's share of same-day surgery beside last year's and its sector's."""
     data = HospitalData(spark, data_dir).of_files(years)
-    facility = ["file_year", "facility_id"]
     counts = (
         data.without_duplicates(find_surgical_stays(data))
-        .groupBy(*facility)
+        .groupBy(*FACILITY_KEY, "sector")
         .agg(F.count("*").alias("total"), F.count_if("same_day").alias("same_day"))
-        .join(data.facilities, facility)
     )
     share = F.col("same_day") / F.col("total")
     year_before = Window.partitionBy("facility_id").orderBy("file_year").rangeBetween(-1, -1)
     sector = Window.partitionBy("file_year", "sector")
     return counts.select(
-        *facility,
+        *FACILITY_KEY,
         "sector",
         "total",
         share.alias("share"),
@@ -60,14 +59,14 @@ def post_discharge_mortality(
     survivors = (
         data.without_duplicates(find_surgical_stays(data))
         .where(usable_patient() & ~died() & F.col("discharge_date").isNotNull())
-        .select("file_year", "facility_id", "patient_id", "discharge_date")
+        .select(*FACILITY_KEY, "patient_id", "discharge_date")
     )
     hot = HotKeys.find(data.stay_links.where(usable_patient()), "patient_id")
     survived = F.datediff("death_date", "discharge_date")
     return (
         spread_join(survivors, patients, ["patient_id"], hot=hot)
         .where(~holds(survived < 0))
-        .groupBy("file_year", "facility_id")
+        .groupBy(*FACILITY_KEY)
         .agg(F.count("*").alias("discharges"), F.count_if(survived <= days).alias("deaths"))
         .withColumn("rate", F.col("deaths") / F.col("discharges"))
     )

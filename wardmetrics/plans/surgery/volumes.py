@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.case_groups import SURGICAL_ROOTS
 from wardmetrics.functions.dates import year_range
+from wardmetrics.functions.logic import sum_where
 from wardmetrics.functions.stays import same_day, unit_order
 from wardmetrics.functions.text import contains_any
 from wardmetrics.operators.ranking import top_rows
-from wardmetrics.operators.skew import spread_join
-from wardmetrics.sources.schemas import COUNT, INT, STAY_KEY, TEXT, schema
+from wardmetrics.operators.skew import lookup_join, spread_join
+from wardmetrics.sources.schemas import COUNT, FACILITY_KEY, INT, STAY_KEY, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.scratch import materialize
 
@@ -35,7 +36,7 @@ class Volumes(NamedTuple):
 
     def stacked(self) -> DataFrame:
         """One table, in which ``grain`` tells the three apart."""
-        tagged = [counts.withColumn("grain", F.lit(name)) for name, counts in self._asdict().items()]
+        tagged = [rows.withColumn("grain", F.lit(name)) for name, rows in self._asdict().items()]
         stack = partial(DataFrame.unionByName, allowMissingColumns=True)
         return reduce(stack, tagged).select(*STACKED_SCHEMA.names)
 
@@ -45,17 +46,15 @@ class Volumes(NamedTuple):
 
 
 def surgical_passages(data: HospitalData) -> DataFrame:
-    """The passages, at sites that are no duplicates, of the linked surgical stays of known facilities.
+    """The passages of linked surgical stays at known facilities, except at duplicate sites.
 
-    Rows have the columns of ``stays`` and ``stay_links``, ``site_id``, ``same_day`` and
-    ``reporting_id``: the facility, or the site if the stay was filed under a duplicate id.
+    Rows have the columns of ``stays``, ``stay_links`` and ``facilities``, and ``site_id``,
+    ``same_day`` and ``reporting_id``: the facility, or the site if the facility is a duplicate.
     """
     duplicates = data.duplicate_facilities
-    stays = (
-        data.stays.where(contains_any(F.col("ghm"), ["C", *SURGICAL_ROOTS]))
-        .join(data.facilities, ["file_year", "facility_id"], "left_semi")
-        .join(data.stay_links, STAY_KEY)
-    )
+    stays = data.stays.where(contains_any(F.col("ghm"), ["C", *SURGICAL_ROOTS]))
+    stays = lookup_join(stays, data.facilities, FACILITY_KEY, "inner")
+    stays = stays.join(data.stay_links, STAY_KEY)
     passages = duplicates.exclude(data.unit_segments, "site_id")
     passages = passages.select(*STAY_KEY, unit_order().alias("unit_order"), "site_id")
     joined = duplicates.flag(spread_join(passages, stays, STAY_KEY), "facility_id", "duplicate")
@@ -106,13 +105,13 @@ def count_volumes(data: HospitalData, per_passage: bool = False) -> Volumes:
 def _volumes(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(
         F.sum("weight").alias("total"),
-        F.sum(F.when(F.col("same_day"), F.col("weight")).otherwise(0)).alias("same_day"),
+        sum_where(F.col("same_day"), F.col("weight")).alias("same_day"),
     )
 
 
 def surgical_stays(
     spark: SparkSession, data_dir: str, years: Sequence[int] = SURGERY_YEARS
 ) -> DataFrame:
-    """List the surgical stays with their site, reporting facility and whether they were same-day."""
+    """List the surgical stays, each with its site, its reporting facility and a same-day flag."""
     stays = find_surgical_stays(HospitalData(spark, data_dir).of_files(years))
     return stays.select(*STAY_KEY, "ghm", "site_id", "reporting_id", "same_day")

@@ -31,5 +31,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("wardmetrics").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("wardmetrics")
+    builder = builder.config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

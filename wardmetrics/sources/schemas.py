@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 TEXT, INT, DATE, TIMESTAMP = StringType(), IntegerType(), DateType(), TimestampNTZType()
 COUNT, RATIO, FLAG = LongType(), DoubleType(), BooleanType()
 
+FACILITY_KEY = ["file_year", "facility_id"]
 # Stay numbers are reused across facilities and yearly files.
 STAY_KEY = ["file_year", "facility_id", "stay_id"]
 

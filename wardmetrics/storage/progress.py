@@ -38,6 +38,11 @@ class Progress:
     def unfinished(self, steps: Iterable[Step]) -> list[Step]:
         return [step for step in steps if not self.is_finished(step)]
 
+    def forget(self) -> None:
+        """Count no step as finished, of any run. Call it before replacing what several wrote."""
+        for step in files.list_names(self._spark, self._folder):
+            files.write_text(self._spark, self._marker(step), _STARTED)
+
     @contextmanager
     def running(self, *steps: Step) -> Iterator[None]:
         """Record the steps as finished if the block ends without an error.

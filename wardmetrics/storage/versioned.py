@@ -36,7 +36,8 @@ class _Folder(NamedTuple):
 class VersionedTable:
     """A table of an output folder. To be updated row by row it needs a unique ``key``.
 
-    Without a declared ``schema`` it takes that of the rows written to it or found in it.
+    Without a declared ``schema`` it takes that of the rows written to it. Both are stored with
+    the table, so a reader needs neither.
     """
 
     def __init__(
@@ -49,7 +50,8 @@ class VersionedTable:
         self.spark = output.spark
         self.path = output.path(name)
         self.schema = schema
-        self.key = list(key)
+        self._key_file = files.join(self.path, "_key")
+        self.key = list(key) or (files.read_text(self.spark, self._key_file) or "").split()
 
     @property
     def version(self) -> int:
@@ -165,6 +167,8 @@ class VersionedTable:
         return rows.select(*columns, F.lit(False).alias(_DELETED))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        if self.key and files.read_text(self.spark, self._key_file) != " ".join(self.key):
+            files.write_text(self.spark, self._key_file, " ".join(self.key))
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             files.join(self.path, f"{version:010d}-{kind}"), mode="overwrite"
         )

@@ -100,7 +100,8 @@ def stream_surgery_volumes(
         links = known.dropna(subset="link").select(*STAY_KEY, "link")
 
         # A stay has only two halves, so one that was waiting and has come up again is complete.
-        alone = summaries.join(links, STAY_KEY, "full").where(F.isnull("summary") | F.isnull("link"))
+        paired = summaries.join(links, STAY_KEY, "full")
+        alone = paired.where(F.isnull("summary") | F.isnull("link"))
         waiting.update(alone, deletes=earlier, version=version)
 
         arrived = HospitalData(spark, data_dir).with_tables(

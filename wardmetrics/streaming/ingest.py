@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.logic import first_label
 from wardmetrics.functions.stays import usable_patient, well_chained, well_dated
-from wardmetrics.functions.text import first_label
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.streaming.runner import CATCH_UP, Pace
@@ -35,7 +35,10 @@ def stream_stay_ingest(
         "quarantined_links": links.where(~accepted).writeStream,
     }
     running = [
-        pace.start(writer.format("parquet").option("path", output.path(name)), output.path("_checkpoints", name))
+        pace.start(
+            writer.format("parquet").option("path", output.path(name)),
+            checkpoint=output.path("_checkpoints", name),
+        )
         for name, writer in writers.items()
     ]
     try:

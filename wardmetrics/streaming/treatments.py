@@ -7,7 +7,7 @@ ignores claims that are sent again, and cannot outgrow the calendar.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.text import holds
+from wardmetrics.functions.logic import holds
 from wardmetrics.plans.comorbidity.evidence import DRUG_CLAIM, TREATMENTS, dispensings
 from wardmetrics.sources.schemas import COUNT, DATE, INT, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
@@ -34,7 +34,8 @@ def stream_drug_evidence(
     for treatment in TREATMENTS:
         dates = F.collect_set(F.when(F.col("treatment") == treatment.name, F.col("care_date")))
         reached.append(F.get(F.sort_array(dates), treatment.dates - 1))
-    conditions = dispensings(claims).groupBy(*CONDITION).agg(F.least(*reached).alias("qualified_on"))
+    qualified_on = F.least(*reached).alias("qualified_on")
+    conditions = dispensings(claims).groupBy(*CONDITION).agg(qualified_on)
 
     output = OutputFolder(spark, output_dir)
     table = VersionedTable(output, "drug_qualifications", QUALIFIED_SCHEMA, CONDITION)
