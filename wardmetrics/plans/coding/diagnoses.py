@@ -76,13 +76,14 @@ def associated_codes(diagnoses: DataFrame) -> DataFrame:
 
 def _typed(rows: DataFrame, *keep: Column, **types: DiagnosisType) -> DataFrame:
     """One row per named column that holds a real code."""
-    entries = []
+    fields = []
     for column, dx_type in types.items():
         code = F.trim(column)
         real = ~code.isin("", UNCODED, _OWN_PLACEHOLDERS.get(dx_type, UNCODED))
-        entries += [F.lit(dx_type.value), F.when(real, code)]
-    typed = F.stack(F.lit(len(types)), *entries).alias("dx_type", "code")
-    return rows.select(*STAY_KEY, *keep, typed).dropna(subset="code")
+        fields += [F.lit(dx_type.value).alias("dx_type"), F.when(real, code).alias("code")]
+    if len(types) > 1:
+        fields = [F.stack(F.lit(len(types)), *fields).alias("dx_type", "code")]
+    return rows.select(*STAY_KEY, *keep, *fields).dropna(subset="code")
 
 
 def palliative_stays(spark: SparkSession, data_dir: str) -> DataFrame:
