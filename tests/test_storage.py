@@ -96,6 +96,16 @@ def test_scratch_tables_go_to_the_sessions_shared_folder(spark):
     assert all(shared in name for name in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    before = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark)
+        assert Path(inside.removeprefix("file:")).is_dir()
+    after = scratch.scratch_folder(spark)
+    left = [Path(folder.removeprefix("file:")).is_dir() for folder in (before, inside, after)]
+    assert left == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.plans.quality import validation
 from wardmetrics.sources import deliveries
 from wardmetrics.sources.tables import HospitalData, InputError
@@ -44,6 +45,8 @@ def load_unit_files(
         rows = deliveries.read_unit_files(spark, pending, separator, multiline)
         with progress.running(*years):
             output.replace_years("unit_segments", rows, "file_year", years)
+    if not files.exists(spark, output.path("unit_segments")):
+        return from_rows(spark, [], deliveries.UNIT_TABLE)
     return output.read("unit_segments", deliveries.UNIT_TABLE)
 
 

@@ -126,5 +126,5 @@ def code_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("entry", "code")
     )
     counts = ["exact_rows", "prefix_rows", "stay_count"]
-    covered = lists.entries.join(matches, "code", "left").fillna(0, counts)
+    covered = lists.entries.distinct().join(matches, "code", "left").fillna(0, counts)
     return covered.select("list_name", "category", "code", *counts)

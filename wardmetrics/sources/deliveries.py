@@ -47,6 +47,8 @@ def read_code_list(
 
 def find_deliveries(spark: SparkSession, folder: str) -> dict[int, str]:
     """The path of each year's delivery: a file or folder with the year in its name."""
+    if not files.exists(spark, folder):
+        raise InputError(f"{folder} does not exist")
     found: dict[int, str] = {}
     for name in files.list_names(spark, folder):
         match = _YEAR_IN_NAME.search(name)
@@ -55,8 +57,6 @@ def find_deliveries(spark: SparkSession, folder: str) -> dict[int, str]:
         if int(match[0]) in found:
             raise InputError(f"{folder} holds more than one delivery for {match[0]}")
         found[int(match[0])] = files.join(folder, name)
-    if not found:
-        raise InputError(f"{folder} holds no delivery with a year in its name")
     return found
 
 

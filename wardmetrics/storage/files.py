@@ -1,5 +1,9 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -60,10 +64,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that must not exist yet, and have it removed when the application ends."""
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name in ``parent``; it is removed when the application ends."""
+    path = join(parent, f"wardmetrics-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Like ``create_temporary_folder``, but the folder is removed when the block ends."""
+    path = create_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

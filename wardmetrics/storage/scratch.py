@@ -1,7 +1,9 @@
 """Scratch tables in the cluster's shared folder, where they survive the loss of any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from wardmetrics.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unnamed."""
@@ -23,10 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    path = files.join(shared_folder(spark), f"wardmetrics-{uuid.uuid4().hex}")
-    files.create_temporary_folder(spark, path)
-    return path
+    """A new, empty shared folder. It lasts as long as the application or the ``scratch_scope``."""
+    scope = _scope.get()
+    if scope is None:
+        return files.create_temporary_folder(spark, shared_folder(spark))
+    return scope.enter_context(files.temporary_folder(spark, shared_folder(spark)))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, as a stream must per batch."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardmetrics.storage import files
+from wardmetrics.storage.scratch import scratch_scope
 from wardmetrics.storage.versioned import VersionedTable
 
 
@@ -50,7 +51,8 @@ def maintain(
             return
         batch.persist()
         try:
-            apply(batch, version)
+            with scratch_scope():
+                apply(batch, version)
         finally:
             batch.unpersist()
 
