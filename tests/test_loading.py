@@ -74,6 +74,11 @@ def test_two_deliveries_for_one_year_are_refused(spark, deliver):
         load_unit_files(spark, deliver("units_2019_bis.csv", OLD_HEADER))
 
 
+def test_delivery_without_a_year_is_refused_rather_than_skipped(spark, deliver):
+    with pytest.raises(InputError, match="no year in its name"):
+        load_unit_files(spark, deliver("units_19.csv", OLD_HEADER))
+
+
 def test_every_fault_of_the_inputs_is_reported(spark, tmp_path):
     spark.sql("SELECT 'x' AS list_name, 1 AS code").write.parquet(f"{tmp_path}/code_lists.parquet")
     with pytest.raises(InputError) as raised:

@@ -16,7 +16,7 @@ from wardmetrics.models.training import Z_95, Model
 from wardmetrics.plans.readmission.selection import STUDY_YEARS
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
-from wardmetrics.storage.scratch import materialize, materialize_counted
+from wardmetrics.storage.scratch import materialize
 
 _NEWTON_STEPS = 12
 
@@ -119,7 +119,7 @@ def readmission_facility_effects(
     """
     model = Model(F.col("readmitted"), True, case_categories(), case_numbers(), EFFECT_SIZE)
     stays = index_examples(HospitalData(spark, data_dir), years)
-    examples, count = materialize_counted(stays.select("facility_id", *model.inputs()))
+    examples = materialize(stays.select("facility_id", *model.inputs()))
     output = OutputFolder(spark, output_dir)
-    fitted = model.fit(examples, count, output.path("case_mix_model"))
+    fitted = model.fit(examples, output.path("case_mix_model"))
     return output.replace("facility_effects", facility_effects(model.predict(fitted, examples)))

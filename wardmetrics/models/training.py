@@ -19,8 +19,8 @@ Z_95 = 1.959964
 
 # Probabilities are kept this far from 0 and 1, so that their log loss is finite.
 _MARGIN = 1e-9
-# Values are hashed to this many slots: far more than there are facilities and case groups.
-_FEATURE_SLOTS = 2**16
+# Values are hashed to at least this many slots each, so fewer than 1 in 64 shares its effect.
+_SLOTS_PER_VALUE = 64
 _TOLERANCE = 1e-4
 
 
@@ -50,18 +50,21 @@ class Model:
             *[value.cast("double").alias(f"x_{name}") for name, value in self.numbers.items()],
         ]
 
-    def fit(self, examples: DataFrame, count: int, path: str) -> PipelineModel:
-        """Learn from ``count`` rows that have the ``inputs``; return the copy saved at ``path``."""
+    def fit(self, examples: DataFrame, path: str) -> PipelineModel:
+        """Learn from a stored table of ``inputs``, and return the copy saved at ``path``."""
         names = [f"x_{name}" for name in [*self.categories, *self.numbers]]
         # As in Laplace's rule of succession, one blank example of label 0 and one of label 1 are
         # added. They keep the fit defined when there are no examples, or all have one label.
         blanks = examples.sparkSession.range(2, numPartitions=1).toDF("label")
         examples = examples.select("label", *names).unionByName(blanks, allowMissingColumns=True)
 
+        values = [F.approx_count_distinct(f"x_{name}") for name in self.categories]
+        count, *values = examples.agg(F.count("*"), *values).first()
+        slots = 1 << (_SLOTS_PER_VALUE * (sum(values) + len(names))).bit_length()
         regression = LogisticRegression if self.binary else LinearRegression
-        penalty = 1 / ((count + 2) * self.effect_size**2)
+        penalty = 1 / (count * self.effect_size**2)
         stages = [
-            FeatureHasher(inputCols=names, outputCol="features", numFeatures=_FEATURE_SLOTS),
+            FeatureHasher(inputCols=names, outputCol="features", numFeatures=slots),
             regression(regParam=penalty, standardization=False, tol=_TOLERANCE),
         ]
         Pipeline(stages=stages).fit(examples).write().overwrite().save(path)
@@ -98,7 +101,7 @@ def learn_and_score(
     """
     examples = materialize(examples.select(*keep, *model.inputs(), training.alias("training")))
     count, mean = examples.where("training").agg(F.count("*"), F.avg("label")).first()
-    fitted = model.fit(examples.where("training"), count, output.path(f"{name}_model"))
+    fitted = model.fit(examples.where("training"), output.path(f"{name}_model"))
     held_out = model.predict(fitted, examples.where(~F.col("training")))
     scores = output.replace(f"{name}_scores", held_out.select(*keep, "label", "predicted"))
 

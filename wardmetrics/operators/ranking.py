@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardmetrics.operators.skew import HotKeys, spread_join
+from wardmetrics.operators.skew import HotKeys, shuffle_tasks, spread_join
 from wardmetrics.storage.scratch import checkpoint
 
 # Spark names a file after its partition with five digits, so only this many sort in order.
@@ -52,7 +52,7 @@ def top_rows(
 def latest_rows(
     rows: DataFrame, key: Sequence[str], version: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """All rows that share the greatest ``version`` of their group. Null is never the greatest."""
+    """All rows that share the greatest non-null ``version`` of their non-null ``key``."""
     hot = HotKeys.find(rows, *key) if hot is None else hot
     if hot:
         greatest = rows.groupBy(*key).agg(F.max(version).alias(version))
@@ -67,8 +67,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     Each partition of the sorted table numbers its own rows, after those of the partitions before
     it. Written as it is, the result gives files whose names follow ``order``.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(tasks, _MAX_ORDERED_FILES)
+    tasks = min(shuffle_tasks(rows.sparkSession), _MAX_ORDERED_FILES)
     ordered = checkpoint(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
 
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())

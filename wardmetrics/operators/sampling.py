@@ -6,6 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardmetrics.operators.skew import lookup_join
+from wardmetrics.storage.scratch import materialize
+
 # Lots are counted in bands that widen by this factor: fine among the low lots that win, and few.
 _BAND_GROWTH = 1.1
 
@@ -42,7 +45,7 @@ def stratified_sample(
     place = F.row_number().over(Window.partitionBy(*band).orderBy("_lot", *key))
     weight = (F.col("stratum_size") / F.col("_wanted")).alias("weight")
     return (
-        drawn.join(winning_bands, band)
+        lookup_join(drawn, materialize(winning_bands), band, "inner")
         .withColumn("_place", F.col("_lower_lots") + place)
         .where(F.col("_place") <= F.col("_wanted"))
         .select(*rows.columns, "stratum_size", weight)

@@ -8,13 +8,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this setting is never worth splitting.
 HOT_ROWS_SETTING = "spark.wardmetrics.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
+# The most Parquet bytes that a lookup table may have and still be broadcast.
 MAX_LOOKUP_BYTES = 8 * 2**20
 
 # Files too small to hold that many rows of this size are light work for one task, and not sampled.
@@ -44,12 +45,11 @@ class HotKeys:
         There can be no more such keys than shuffle partitions. ``rows`` is scanned once, so pass
         a table upstream of any costly join.
         """
-        settings = rows.sparkSession.conf
-        least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        least_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         if _source_bytes(rows) < least_rows * _TYPICAL_ROW_BYTES:
             return cls(columns)
 
+        tasks = shuffle_tasks(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
         sample = rows.select(*columns).sample(fraction, seed=0)
         counts = sample.select(F.xxhash64(*columns).alias("key")).rollup("key").count()
@@ -69,6 +69,12 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _source_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` is computed from, which Spark knows without a job."""
     sources = rows._jdf.queryExecution().withCachedData().collectLeaves()

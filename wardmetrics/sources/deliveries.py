@@ -30,7 +30,8 @@ UNIT_TABLE = schema(
     related_dx=TEXT,
 )
 
-_YEAR_IN_NAME = re.compile(r"(?<!\d)(?:19|20)\d\d(?!\d)")
+# As in "file_year=2019" or "units_2019.csv".
+_YEAR_IN_NAME = re.compile(r"(?<=year=)-?\d+|(?<!\d)\d{4}(?!\d)")
 
 
 def read_code_list(
@@ -51,9 +52,11 @@ def find_deliveries(spark: SparkSession, folder: str) -> dict[int, str]:
         raise InputError(f"{folder} does not exist")
     found: dict[int, str] = {}
     for name in files.list_names(spark, folder):
-        match = _YEAR_IN_NAME.search(name)
-        if not match or name.startswith((".", "_")):
+        if name.startswith((".", "_")):
             continue
+        match = _YEAR_IN_NAME.search(name)
+        if not match:
+            raise InputError(f"{name} in {folder} has no year in its name")
         if int(match[0]) in found:
             raise InputError(f"{folder} holds more than one delivery for {match[0]}")
         found[int(match[0])] = files.join(folder, name)
