@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     else:
         result = function(spark, given["input"], **options)
         result = OutputFolder(spark, given["output"]).replace(name, result)
-    result.show()
+    result.show(truncate=40)
 
 
 def _parser(commands: Mapping[str, Callable]) -> argparse.ArgumentParser:

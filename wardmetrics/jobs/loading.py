@@ -1,11 +1,16 @@
-"""Jobs that load text deliveries into typed tables, and validate the stay tables."""
+"""Jobs that prepare the input: loading text deliveries, bucketing and validating the tables."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.operators.skew import HotKeys, shuffle_tasks
 from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.plans.quality import validation
 from wardmetrics.sources import deliveries
+from wardmetrics.sources.buckets import write_bucketed
+from wardmetrics.sources.schemas import SCHEMAS, STAY_KEY, STAY_TABLES
 from wardmetrics.sources.tables import HospitalData, InputError
 from wardmetrics.storage import files
 from wardmetrics.storage.outputs import OutputFolder
@@ -50,6 +55,34 @@ def load_unit_files(
     return output.read("unit_segments", deliveries.UNIT_TABLE)
 
 
+def bucketed_input_copy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Copy the input folder with its stay tables bucketed by stay, and count what each year holds.
+
+    Nearly every job starts by joining these tables. Run on the copy, it does so without a shuffle,
+    so the cost is paid once per delivery. ``buckets`` defaults to the number of shuffle partitions.
+    A table with a hot stay is copied as it is, since one task would have to read that bucket.
+    """
+    data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
+    if files.qualified(spark, output.root) == files.qualified(spark, data_dir):
+        raise ValueError("The copy needs a folder of its own")
+    copy = HospitalData(spark, output.root)
+    for name in SCHEMAS:
+        if name in STAY_TABLES and not HotKeys.find(data.table(name), *STAY_KEY):
+            write_bucketed(data.table(name), copy.path(name), buckets or shuffle_tasks(spark))
+        else:
+            data.table(name).write.parquet(copy.path(name), mode="overwrite")
+
+    counts = [
+        copy.table(name)
+        .groupBy(F.lit(name).alias("table_name"), "file_year")
+        .agg(F.count("*").alias("row_count"))
+        for name in STAY_TABLES
+    ]
+    return reduce(DataFrame.union, counts)
+
+
 def stay_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the stay tables against each other, and return one row per stay key and failed check.
 

@@ -39,14 +39,19 @@ def share_of(count: str, *by: str) -> Column:
 
 
 def top_rows(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int = 1
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    count: int = 1,
+    numbered_as: str | None = None,
 ) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in the column ``place``.
+    """The first ``count`` rows of each group, optionally numbered from 1 in a new column.
 
     Spark applies the limit before the shuffle too, so a hot group sends only a few rows per task.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    first = rows.withColumn("_number", number).where(F.col("_number") <= count)
+    return first.withColumnRenamed("_number", numbered_as) if numbered_as else first.drop("_number")
 
 
 def latest_rows(

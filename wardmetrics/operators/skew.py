@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 HOT_ROWS_SETTING = "spark.wardmetrics.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# The most Parquet bytes that a lookup table may have and still be broadcast.
+# The most stored bytes that a lookup table may have and still be broadcast.
 MAX_LOOKUP_BYTES = 8 * 2**20
 
 # Files too small to hold that many rows of this size are light work for one task, and not sampled.
@@ -135,12 +135,17 @@ def many_to_many_join(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFr
     return spread_join(left, right.where(~hot.matches), on).unionByName(crowded)
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether rows selected or aggregated from stored or cached tables are known to be few."""
+    return _source_bytes(rows) <= MAX_LOOKUP_BYTES
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join with a table that should be small, or with an aggregate of one.
 
     It is broadcast if its files are indeed small, which makes hot keys harmless. Otherwise this
     is a ``spread_join``.
     """
-    if _source_bytes(lookup) <= MAX_LOOKUP_BYTES:
+    if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return spread_join(rows, lookup, on, how)

@@ -13,7 +13,7 @@ from wardmetrics.functions import charlson
 from wardmetrics.functions.stays import died, usable_patient, validly_linked
 from wardmetrics.operators.code_list import CodeList
 from wardmetrics.operators.ranking import top_rows
-from wardmetrics.operators.skew import HotKeys, spread_join
+from wardmetrics.operators.skew import HotKeys, gather, spread_join
 from wardmetrics.plans.coding.diagnoses import associated_codes
 from wardmetrics.plans.pathways.episodes import dated_stays
 from wardmetrics.sources.schemas import STAY_KEY
@@ -119,8 +119,9 @@ def stay_lookback_comorbidity(spark: SparkSession, data_dir: str, days: int = 36
         *(F.col("discharge_date"), F.lit(1), F.col("mask")),
     ).alias("day", "discharges", "mask")
     lookback = Window.partitionBy("patient_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    hot = HotKeys.find(stays, "patient_id")
     on_admission = (
-        with_comorbidity(stays, data)
+        gather(with_comorbidity(stays, data), hot)
         .select("patient_id", events)
         .groupBy("patient_id", "day")
         .agg(
@@ -137,7 +138,6 @@ def stay_lookback_comorbidity(spark: SparkSession, data_dir: str, days: int = 36
         )
         .where("admitted")
     )
-    hot = HotKeys.find(stays, "patient_id", "admit_date")
     return spread_join(stays, on_admission, ["patient_id", "admit_date"], hot=hot).select(
         *STAY_KEY, "patient_id", "prior_stays", charlson.score(F.col("mask")).alias("prior_score")
     )

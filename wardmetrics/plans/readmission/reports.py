@@ -170,7 +170,7 @@ def top_readmission_causes(
         .agg(F.count("*").alias("pairs"))
         .withColumn("share", share_of("pairs", "major"))
     )
-    top = top_rows(causes, ["major"], [F.desc("pairs"), "cause"], count)
+    top = top_rows(causes, ["major"], [F.desc("pairs"), "cause"], count, numbered_as="place")
     return top.select("major", "place", "cause", "pairs", "share")
 
 

@@ -111,3 +111,5 @@ SCHEMAS = {
     "unit_beds": schema(file_year=INT, facility_id=TEXT, unit_type=TEXT, bed_count=INT),
     "code_lists": schema(list_name=TEXT, category=INT, code=TEXT),
 }
+
+STAY_TABLES = [name for name, columns in SCHEMAS.items() if "stay_id" in columns.names]

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.code_list import CodeList
-from wardmetrics.sources.schemas import SCHEMAS
+from wardmetrics.sources.buckets import read_bucketed
+from wardmetrics.sources.schemas import SCHEMAS, STAY_TABLES
 from wardmetrics.storage import files
 
 
@@ -28,8 +29,8 @@ class _Table:
 class HospitalData:
     """The tables of one input folder, read with their declared schemas.
 
-    Table ``t`` is ``<folder>/t.parquet``: one file, or a folder that may be partitioned by
-    ``file_year``, in which case a job lists and reads only the years that it needs.
+    Table ``t`` is ``<folder>/t.parquet``: one file or a folder, which may be partitioned by
+    ``file_year`` or bucketed by stay.
     """
 
     stays = _Table()
@@ -57,7 +58,7 @@ class HospitalData:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._tables[name] = self._read(name)
         rows = self._tables[name]
         if self._years is None or "file_year" not in SCHEMAS[name].names:
             return rows
@@ -116,6 +117,11 @@ class HospitalData:
         if faults := [fault for name in names for fault in self._faults(name)]:
             raise InputError("; ".join(faults))
 
+    def _read(self, name: str) -> DataFrame:
+        path, schema = self.path(name), SCHEMAS[name]
+        bucketed = read_bucketed(self.spark, path, schema) if name in STAY_TABLES else None
+        return self.spark.read.schema(schema).parquet(path) if bucketed is None else bucketed
+
     def _faults(self, name: str) -> list[str]:
         if not files.exists(self.spark, self.path(name)):
             return [f"{name} is missing from {self.folder}"]

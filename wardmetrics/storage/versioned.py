@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from wardmetrics.operators.ranking import top_rows
+from wardmetrics.operators.skew import lookup_join
+from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.storage import files
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.scratch import materialize
@@ -23,6 +26,7 @@ from wardmetrics.storage.scratch import materialize
 MAX_CHANGE_FOLDERS = 10
 
 _DELETED = "_deleted"
+_KEY = "_key"
 _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"(\d+)-(whole|changes)")
 
@@ -68,15 +72,16 @@ class VersionedTable:
         if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"{self.path} holds no complete table")
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        whole, *changes = map(self._scan, folders)
+            return from_rows(self.spark, [], self.schema)
+        parts = [self._scan(part) for part in (folders[:1], folders[1:]) if part]
         if matching is not None:
-            # Once stored the keys have a known size, and if they are few Spark filters the table
-            # without shuffling it.
-            wanted = materialize(matching.distinct())
-            whole, *changes = [_match(rows, wanted, "left_semi") for rows in (whole, *changes)]
-        return self._merged(whole, changes).select(*self.schema.names)
+            # Once stored the keys have a known size. If they are few, the table is not shuffled.
+            wanted = materialize(_keyed(matching, matching.columns).select(_KEY).distinct())
+            parts = [
+                lookup_join(_keyed(rows, matching.columns), wanted, [_KEY], "left_semi").drop(_KEY)
+                for rows in parts
+            ]
+        return reduce(self._merged, parts).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. A ``version`` that is already stored is left as it is."""
@@ -110,9 +115,9 @@ class VersionedTable:
         if len(folders) <= MAX_CHANGE_FOLDERS:
             self._write(changes, version, "changes")
         else:
-            whole, *earlier = map(self._scan, folders)
-            latest = materialize(changes).withColumn(_VERSION, F.lit(version))
-            self._write(self._marked(self._merged(whole, [*earlier, latest])), version, "whole")
+            changes = materialize(changes).withColumn(_VERSION, F.lit(version))
+            whole, earlier = self._scan(folders[:1]), self._scan(folders[1:])
+            self.replace(self._merged(whole, earlier.unionByName(changes)), version)
 
     def update_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the only rows of ``groups``, which holds some of the key columns.
@@ -145,22 +150,21 @@ class VersionedTable:
                     break
         return folders
 
-    def _scan(self, folder: _Folder) -> DataFrame:
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         if self.schema is None:
-            self.schema = self.spark.read.parquet(folder.path).drop(_DELETED).schema
+            self.schema = self.spark.read.parquet(folders[0].path).drop(_DELETED).schema
         stored = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        rows = self.spark.read.schema(stored).parquet(folder.path)
-        return rows.withColumn(_VERSION, F.lit(folder.version))
+        scans = [
+            self.spark.read.schema(stored).parquet(path).withColumn(_VERSION, F.lit(version))
+            for version, _, path in folders
+        ]
+        return reduce(DataFrame.unionByName, scans)
 
-    def _merged(self, whole: DataFrame, changes: list[DataFrame]) -> DataFrame:
+    def _merged(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
         """The rows that no change touches, and the last change to each key unless it deletes."""
-        if not changes:
-            return whole
-        changed = reduce(DataFrame.unionByName, changes)
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
-        last = changed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        untouched = _match(whole, changed.select(*self.key), "left_anti")
-        return untouched.unionByName(last.where(~F.col(_DELETED)))
+        untouched = _keyed(whole, self.key).join(_keyed(changes, self.key), _KEY, "left_anti")
+        changed = top_rows(changes, self.key, [F.desc(_VERSION)]).where(~F.col(_DELETED))
+        return untouched.drop(_KEY).unionByName(changed)
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema or rows.schema]
@@ -174,7 +178,6 @@ class VersionedTable:
         )
 
 
-def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi-join or anti-join on all the columns of ``keys``, in which null matches null."""
-    key = F.struct(*keys.columns)
-    return rows.join(keys.select(key.alias("_key")), key == F.col("_key"), how)
+def _keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the columns as one value to join on, within which null matches null."""
+    return rows.withColumn(_KEY, F.struct(*columns))

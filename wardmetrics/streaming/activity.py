@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import week_start
 from wardmetrics.functions.stays import same_day, well_dated
+from wardmetrics.operators.skew import can_broadcast
 from wardmetrics.plans.occupancy import beds
 from wardmetrics.plans.occupancy.beds import OCCUPANCY_YEARS
 from wardmetrics.plans.surgery import volumes
@@ -62,6 +63,10 @@ def stream_bed_occupancy(
     def apply(stays: DataFrame, version: int) -> None:
         current = HospitalData(spark, data_dir)
         arrived = current.with_tables(stay_links=stays).of_files(file_years(stays))
+        if can_broadcast(stays):
+            # The passages of other stays are dropped before they would be sorted and dated.
+            passages = arrived.unit_segments.join(F.broadcast(stays), STAY_KEY, "left_semi")
+            arrived = arrived.with_tables(unit_segments=passages)
         census = _added_to(table, beds.daily_census(arrived, years))
         table.update(beds.with_beds(census, current.unit_beds), version=version)
 

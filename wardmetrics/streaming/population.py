@@ -23,8 +23,9 @@ def stream_study_population(
     table = VersionedTable(output, "live_population", POPULATION_SCHEMA, POPULATION_SCHEMA.names)
 
     def apply(batch: DataFrame, version: int) -> None:
-        records.update(batch.distinct(), version=version)
         persons = batch.select("person_id")
-        table.update_groups(persons, population(records.read(persons)), version)
+        known = records.read(matching=persons, before=version).unionByName(batch)
+        records.update(batch.distinct(), version=version)
+        table.update_groups(persons, population(known), version)
 
     return maintain(table, stream, apply, pace)
