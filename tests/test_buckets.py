@@ -10,9 +10,6 @@ from wardmetrics.catalog import runnables
 from wardmetrics.definitions import sql_definition
 from wardmetrics.jobs.loading import bucketed_input_copy
 
-# The shuffles by stay that remain: one, of the few palliative keys found in two tables.
-REMAINING_SHUFFLES = {"readmission_pairs": 1, "unit_intervals": 0, "surgical_stays": 0}
-
 
 @pytest.fixture(scope="module")
 def copy(spark, sample_dir, tmp_path_factory):
@@ -21,7 +18,7 @@ def copy(spark, sample_dir, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", REMAINING_SHUFFLES)
+@pytest.mark.parametrize("name", ["readmission_pairs", "unit_intervals", "surgical_stays"])
 def test_stay_tables_join_without_a_shuffle(spark, sample_dir, copy, name):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -31,8 +28,7 @@ def test_stay_tables_join_without_a_shuffle(spark, sample_dir, copy, name):
 
     result = runnables()[name](session, copy)
     plan = result._jdf.queryExecution().executedPlan().toString()
-    by_stay = re.findall(r"Exchange hashpartitioning\([^)]*stay_id", plan)
-    assert len(by_stay) == REMAINING_SHUFFLES[name]
+    assert not re.search(r"Exchange hashpartitioning\([^)]*stay_id", plan)
     assert_matches_sql(result, sample_dir, sql_definition(name))
 
 

@@ -9,9 +9,9 @@ from wardmetrics.catalog import runnables
 
 # The most shuffles that each plan may have, those of small aggregates included.
 SHUFFLES = {
-    "readmission_stays": 6,
-    "readmission_pairs": 7,
-    "readmission_rates": 9,
+    "readmission_stays": 5,
+    "readmission_pairs": 6,
+    "readmission_rates": 8,
     "unit_intervals": 2,
     "bed_saturation_spells": 6,
     "surgical_stays": 3,

@@ -14,8 +14,6 @@ from wardmetrics.sources.tables import HospitalData
 
 PALLIATIVE_CARE = "Z515"
 
-Sieve = Callable[[DataFrame], DataFrame]
-
 
 class DiagnosisType(IntEnum):
     PRINCIPAL = 1
@@ -29,44 +27,56 @@ class DiagnosisType(IntEnum):
 _OWN_PLACEHOLDERS = {DiagnosisType.PRINCIPAL: NO_SUMMARY, DiagnosisType.ASSOCIATED: "xxxx"}
 
 
-def all_diagnoses(data: HospitalData, sift: Sieve = lambda rows: rows) -> DataFrame:
+def all_diagnoses(
+    data: HospitalData, sift: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """One row per recorded diagnosis, with its ``dx_type`` and trimmed ``code``.
 
     Repeats are kept. Placeholders and the stays of duplicate facilities are dropped. A caller
     that wants only some codes should ``sift`` them here, which happens before any shuffle.
     """
-    own = _typed(data.stays, principal_dx=DiagnosisType.PRINCIPAL, related_dx=DiagnosisType.RELATED)
-    return sift(data.without_duplicates(own)).unionByName(secondary_diagnoses(data, sift))
-
-
-def secondary_diagnoses(data: HospitalData, sift: Sieve) -> DataFrame:
-    """The rows of ``all_diagnoses`` other than the stay's own principal and related diagnosis.
+    stays = data.without_duplicates(data.stays)
+    own = _typed(stays, principal_dx=DiagnosisType.PRINCIPAL, related_dx=DiagnosisType.RELATED)
+    associated = _typed(data.without_duplicates(data.diagnoses), code=DiagnosisType.ASSOCIATED)
 
-    The main unit's diagnoses are the stay's own, so only the other units add any.
-    """
-    passages = data.without_duplicates(data.unit_segments).where(unit_order().isNotNull())
+    passages = data.unit_segments.where(unit_order().isNotNull())
     of_units = _typed(
         passages,
         unit_order().alias("unit_order"),
         principal_dx=DiagnosisType.UNIT_PRINCIPAL,
         related_dx=DiagnosisType.UNIT_RELATED,
     )
-    main_unit = F.trim(F.substring("main_unit", 1, 2)).try_cast("int").alias("main_unit")
-    stays = data.stays.select(*STAY_KEY, main_unit)
+    hot = HotKeys.find(passages, *STAY_KEY)
     of_other_units = (
-        spread_join(sift(of_units), stays, STAY_KEY, hot=HotKeys.find(passages, *STAY_KEY))
-        .where(~F.col("unit_order").eqNullSafe(F.col("main_unit")))
+        spread_join(sift(of_units), stays.select(*STAY_KEY, "main_unit"), STAY_KEY, hot=hot)
+        .where(_is_other_unit("unit_order"))
         .drop("unit_order", "main_unit")
     )
-    associated = _typed(data.without_duplicates(data.diagnoses), code=DiagnosisType.ASSOCIATED)
-    return of_other_units.unionByName(sift(associated))
+    return sift(own).unionByName(of_other_units).unionByName(sift(associated))
+
+
+def with_palliative_diagnosis(stays: DataFrame, data: HospitalData) -> DataFrame:
+    """Add ``palliative``: whether an associated diagnosis or another unit's says so, in any case.
 
+    Of a stay's palliative units only the first and the last are kept: if any differs from the main
+    unit, one of these does.
+    """
+
+    def palliative(column: str) -> Column:
+        return F.upper(F.substring(F.ltrim(column), 1, len(PALLIATIVE_CARE))) == PALLIATIVE_CARE
 
-def palliative_stay_keys(data: HospitalData) -> DataFrame:
-    """The stays with palliative care among their secondary diagnoses, in either case."""
-    palliative = F.upper(F.substring("code", 1, len(PALLIATIVE_CARE))) == PALLIATIVE_CARE
-    diagnoses = secondary_diagnoses(data, lambda rows: rows.where(palliative))
-    return diagnoses.select(*STAY_KEY).distinct()
+    associated = data.diagnoses.where(palliative("code")).select(*STAY_KEY).distinct()
+    units = (
+        data.unit_segments.where(palliative("principal_dx") | palliative("related_dx"))
+        .groupBy(*STAY_KEY)
+        .agg(F.min(unit_order()).alias("first_unit"), F.max(unit_order()).alias("last_unit"))
+    )
+    found = F.isnotnull("associated") | _is_other_unit("first_unit") | _is_other_unit("last_unit")
+    return (
+        stays.join(associated.withColumn("associated", F.lit(True)), STAY_KEY, "left")
+        .join(units, STAY_KEY, "left")
+        .select(*stays.columns, found.alias("palliative"))
+    )
 
 
 def associated_codes(diagnoses: DataFrame) -> DataFrame:
@@ -74,6 +84,12 @@ def associated_codes(diagnoses: DataFrame) -> DataFrame:
     return diagnoses.select(*STAY_KEY, trimmed("code").alias("code")).dropna(subset="code")
 
 
+def _is_other_unit(order: str) -> Column:
+    """Whether a unit is not the stay's ``main_unit``, whose diagnoses are the stay's own."""
+    main_order = F.trim(F.substring("main_unit", 1, 2)).try_cast("int")
+    return F.isnotnull(order) & ~main_order.eqNullSafe(F.col(order))
+
+
 def _typed(rows: DataFrame, *keep: Column, **types: DiagnosisType) -> DataFrame:
     """One row per named column that holds a real code."""
     fields = []
@@ -88,7 +104,9 @@ def _typed(rows: DataFrame, *keep: Column, **types: DiagnosisType) -> DataFrame:
 
 def palliative_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stays whose secondary diagnoses show palliative care."""
-    return palliative_stay_keys(HospitalData(spark, data_dir))
+    data = HospitalData(spark, data_dir)
+    stays = with_palliative_diagnosis(data.without_duplicates(data.stays), data)
+    return stays.where("palliative").select(*STAY_KEY)
 
 
 def stay_diagnoses_wide(spark: SparkSession, data_dir: str, width: int = 20) -> DataFrame:

@@ -13,7 +13,7 @@ from wardmetrics.functions.dates import year_range
 from wardmetrics.functions.logic import is_in, lookup
 from wardmetrics.functions.stays import service_stay, well_chained
 from wardmetrics.functions.text import starts_with_any
-from wardmetrics.plans.coding.diagnoses import palliative_stay_keys
+from wardmetrics.plans.coding.diagnoses import with_palliative_diagnosis
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 
@@ -107,16 +107,15 @@ def study_stays(data: HospitalData, years: Sequence[int]) -> DataFrame:
     own_year = F.col("study_year") == F.col("file_year")
     right_version = F.when(own_year, F.col("for_own_year")).otherwise(F.col("for_year_before"))
 
-    diagnosed = palliative_stay_keys(data).withColumn("diagnosed", F.lit(True))
     excluded = [prefix for prefixes in EXCLUDED_GROUPS.values() for prefix in prefixes]
-    return (
+    stays = (
         linked_stays(data, years)
         .join(groups, [*same_stay, right_version], "left")
         .drop(*[name for name in groups.columns if name != "ghm"])
         .where(~starts_with_any(F.col("ghm"), excluded))
-        .join(diagnosed, STAY_KEY, "left")
-        .withColumn("palliative", F.isnotnull("diagnosed") | is_in(F.col("ghm"), PALLIATIVE_GROUPS))
     )
+    palliative = F.col("palliative") | is_in(F.col("ghm"), PALLIATIVE_GROUPS)
+    return with_palliative_diagnosis(stays, data).withColumn("palliative", palliative)
 
 
 def _case_groups(data: HospitalData, years: Sequence[int]) -> DataFrame:
