@@ -87,6 +87,17 @@ def test_every_fault_of_the_inputs_is_reported(spark, tmp_path):
         assert fault in str(raised.value)
 
 
+def test_narrower_and_zoned_types_are_accepted(spark, tmp_path):
+    claim = spark.sql(
+        "SELECT 'p' AS person_id, 'ATC' AS origin, 5S AS category, DATE '2016-01-01' AS care_date,"
+        " 'GC' AS pack, TIMESTAMP '2016-02-01 10:00' AS received_at"
+    )
+    claim.write.parquet(f"{tmp_path}/care_findings.parquet")
+    data = HospitalData(spark, tmp_path)
+    data.verify("care_findings")
+    assert rows(data.care_findings.selectExpr("category", "hour(received_at)")) == [(5, 10)]
+
+
 def test_validation_quarantines_stays_with_their_reasons(spark, tmp_path):
     tables = Tables()
     dates = ("2020-03-01", "2020-03-04")

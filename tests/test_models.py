@@ -100,7 +100,7 @@ def test_mortality_weights_match_newtons_method(spark, sample_dir):
     report = mortality_weights_model(spark, sample_dir).toPandas()
     assert list(report.term) == ["intercept", "age", *(f"cat_{n}" for n in range(1, 18))]
     assert list(report.stay_count) == [len(stays), len(stays), *flags.sum()]
-    assert list(report.odds_ratio) == approx(np.exp(weights), rel=1e-5)
+    assert list(report.odds_ratio) == approx(np.exp(weights), rel=1e-9)
 
 
 def test_mortality_weights_are_null_without_deaths(spark, tmp_path):

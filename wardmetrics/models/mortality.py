@@ -1,10 +1,10 @@
 """Re-estimating the Charlson weights from deaths in hospital."""
 
-import math
-
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions import charlson
@@ -38,14 +38,38 @@ def mortality_weights_model(spark: SparkSession, data_dir: str) -> DataFrame:
     deaths = counts.pop("deaths")
     odds_ratios = [None] * len(counts)
     if 0 < deaths < counts["intercept"]:
-        terms = array_to_vector(F.array(decades_over_60(), *flags.values()))
-        fitted = LogisticRegression(
-            weightCol="count",
-            regParam=1 / counts["intercept"],
-            standardization=False,
-            tol=1e-15,
-            maxIter=500,
-        ).fit(cells.withColumn("features", terms))
-        odds_ratios = [math.exp(value) for value in (fitted.intercept, *fitted.coefficients)]
+        cells = cells.withColumn("terms", F.array(decades_over_60(), *flags.values()))
+        odds_ratios = np.exp(_refined(cells, _fitted(cells, counts["intercept"])))
     report = zip(counts, counts.values(), odds_ratios, strict=True)
     return from_rows(spark, report, schema(term=TEXT, stay_count=COUNT, odds_ratio=RATIO))
+
+
+def _fitted(cells: DataFrame, stays: int) -> np.ndarray:
+    """The intercept and the coefficients. MLlib penalises the mean loss, not the summed one."""
+    regression = LogisticRegression(
+        weightCol="count", regParam=1 / stays, standardization=False, tol=1e-12, maxIter=500
+    )
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.col("terms"))))
+    return np.array([model.intercept, *model.coefficients])
+
+
+def _refined(cells: DataFrame, coefficients: np.ndarray) -> np.ndarray:
+    """One Newton step, which settles the last digits that MLlib's search leaves to chance."""
+    terms = F.array_prepend("terms", F.lit(1.0))
+    products = F.zip_with(terms, F.lit(coefficients), lambda term, slope: term * slope)
+    chance = 1 / (1 + F.exp(-F.aggregate(products, F.lit(0.0), lambda total, part: total + part)))
+    cells = cells.select(
+        terms.alias("terms"),
+        (F.col("count") * (chance - F.col("label"))).alias("residual"),
+        (F.col("count") * chance * (1 - chance)).alias("variance"),
+    )
+
+    def scaled(factor: Column) -> Column:
+        return F.transform("terms", lambda term: factor * term)
+
+    outer = F.flatten(F.transform(scaled(F.col("variance")), scaled))
+    sums = [Summarizer.sum(array_to_vector(part)) for part in (scaled(F.col("residual")), outer)]
+    gradient, curvature = (vector.toArray() for vector in cells.agg(*sums).first())
+    prior = np.diag([0.0] + [1.0] * (len(coefficients) - 1))
+    step = np.linalg.solve(curvature.reshape(prior.shape) + prior, gradient + prior @ coefficients)
+    return coefficients - step

@@ -42,7 +42,8 @@ def facility_peer_groups(spark: SparkSession, data_dir: str, groups: int = 4) ->
     profiles = case_mix_profiles(data.without_duplicates(data.stays))
     ordered, count = number_rows(profiles, ["surgical_share", "facility_id"], "place")
     first_group = F.floor(groups * (F.col("place") - 1) / max(count, 1))
-    clustered = refine_groups(ordered.withColumn("group", first_group), groups)
+    points = materialize(ordered.withColumn("group", first_group).hint("rebalance"))
+    clustered = refine_groups(points, groups)
 
     founders = clustered.groupBy("group").agg(F.min("facility_id").alias("founder"))
     in_order = [group for group, _ in sorted(founders.collect(), key=lambda row: row.founder)]

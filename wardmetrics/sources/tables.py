@@ -11,6 +11,9 @@ from wardmetrics.sources.buckets import read_bucketed
 from wardmetrics.sources.schemas import SCHEMAS, STAY_TABLES
 from wardmetrics.storage import files
 
+# For a declared type, the other stored types that Spark reads as it without loss.
+_ALSO_READABLE = {"int": ("tinyint", "smallint"), "timestamp_ntz": ("timestamp",)}
+
 
 class InputError(ValueError):
     """An input is missing or does not have its declared layout."""
@@ -133,5 +136,5 @@ class HospitalData:
         return [
             f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
             for column, kind in declared.items()
-            if found.get(column) != kind
+            if found.get(column) not in (kind, *_ALSO_READABLE.get(kind, ()))
         ]
