@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import awkward_copy
 from wardmetrics import build_session
 from wardmetrics.operators.skew import HOT_ROWS_SETTING
 
@@ -33,3 +34,8 @@ def splitting_spark(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(sample_dir, tmp_path_factory) -> str:
+    return awkward_copy(sample_dir, tmp_path_factory.mktemp("awkward"))

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from tests.builders import awkward_copy
 from tests.support import assert_matches_sql
 from wardmetrics.catalog import runnables
 from wardmetrics.definitions import sql_definition
@@ -32,8 +31,8 @@ def test_stay_tables_join_without_a_shuffle(spark, sample_dir, copy, name):
     assert_matches_sql(result, sample_dir, sql_definition(name))
 
 
-def test_a_table_with_a_hot_stay_is_not_bucketed(splitting_spark, sample_dir, tmp_path):
-    bucketed_input_copy(splitting_spark, awkward_copy(sample_dir, tmp_path / "in"), tmp_path)
+def test_a_table_with_a_hot_stay_is_not_bucketed(splitting_spark, awkward_dir, tmp_path):
+    bucketed_input_copy(splitting_spark, awkward_dir, tmp_path)
     bucketed = sorted(path.parent.stem for path in tmp_path.glob("*/_buckets"))
     assert bucketed == ["regroupings", "stay_links", "stays"]
 

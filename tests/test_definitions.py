@@ -4,7 +4,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.builders import awkward_copy
 from tests.support import assert_matches_sql
 from wardmetrics.catalog import runnables
 from wardmetrics.definitions import has_sql_definition, sql_definition
@@ -13,12 +12,9 @@ QUERIES = {name: query for name, query in runnables().items() if has_sql_definit
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, splitting_spark, sample_dir, tmp_path_factory):
+def comparisons(request, spark, splitting_spark, sample_dir, awkward_dir):
     """The selected comparisons, run several at a time because each leaves most cores idle."""
-    inputs = {
-        "sample": (spark, sample_dir),
-        "awkward": (splitting_spark, awkward_copy(sample_dir, tmp_path_factory.mktemp("awkward"))),
-    }
+    inputs = {"sample": (spark, sample_dir), "awkward": (splitting_spark, awkward_dir)}
 
     def compare(name: str, data: str) -> None:
         session, folder = inputs[data]

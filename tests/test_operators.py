@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import nulls_first, rows, table
+from wardmetrics import HospitalData
+from wardmetrics.functions.stays import usable_patient
 from wardmetrics.operators import code_list, histories, intervals, skew
 from wardmetrics.operators.as_of import join_as_of
 from wardmetrics.operators.code_list import CodeList
@@ -17,6 +19,7 @@ from wardmetrics.operators.itemsets import frequent_itemsets
 from wardmetrics.operators.ranking import latest_rows, number_rows, rank_bucket
 from wardmetrics.operators.sampling import stratified_sample
 from wardmetrics.operators.skew import HotKeys, spread_join
+from wardmetrics.sources.schemas import STAY_KEY
 
 
 @pytest.fixture(params=["whole groups", "split groups"])
@@ -47,6 +50,13 @@ def test_only_keys_beyond_a_fair_share_are_hot(spark, splitting_spark):
     assert rows(skewed.where(hot.matches).select("key").distinct()) == [(None,), ("hot",)]
 
 
+def test_the_awkward_tables_do_take_the_paths_for_hot_keys(splitting_spark, awkward_dir):
+    data = HospitalData(splitting_spark, awkward_dir)
+    assert HotKeys.find(data.stay_links.where(usable_patient()), "patient_id")
+    assert HotKeys.find(data.beneficiaries, "person_id")
+    assert HotKeys.find(data.unit_segments, *STAY_KEY)
+
+
 def test_scans_match_brute_force(session):
     expected = []
     for _, group in groupby(sorted(skewed_rows(), key=nulls_first), key=lambda row: row[0]):

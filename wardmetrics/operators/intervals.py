@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import each_day
+from wardmetrics.functions.reshape import fan_out
 
 
 def clip(intervals: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -41,13 +42,13 @@ def count_per_day(intervals: DataFrame, by: Sequence[str], day: str, count: str)
     before the shuffle, so the work does not grow with the length of intervals, and the running
     total of a group sees at most one row per calendar day however large the group is.
     """
-    changes = F.array(
-        F.struct(F.col("start_date").alias("_since"), F.lit(1).alias("_change")),
-        F.struct(F.date_add("end_date", 1).alias("_since"), F.lit(-1).alias("_change")),
+    changes = fan_out(
+        dict(_since=F.col("start_date"), _change=1),
+        dict(_since=F.date_add("end_date", 1), _change=-1),
     )
     calendar = Window.partitionBy(*by).orderBy("_since")
     levels = (
-        intervals.select(*by, F.inline(changes))
+        intervals.select(*by, changes)
         .groupBy(*by, "_since")
         .agg(F.sum("_change").alias("_change"))
         .withColumns(

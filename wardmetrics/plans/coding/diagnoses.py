@@ -6,6 +6,7 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.reshape import fan_out
 from wardmetrics.functions.stays import NO_SUMMARY, UNCODED, unit_order
 from wardmetrics.functions.text import trimmed
 from wardmetrics.operators.skew import HotKeys, spread_join
@@ -92,13 +93,13 @@ def _is_other_unit(order: str) -> Column:
 
 def _typed(rows: DataFrame, *keep: Column, **types: DiagnosisType) -> DataFrame:
     """One row per named column that holds a real code."""
-    fields = []
+    entries = []
     for column, dx_type in types.items():
         code = F.trim(column)
         real = ~code.isin("", UNCODED, _OWN_PLACEHOLDERS.get(dx_type, UNCODED))
-        fields += [F.lit(dx_type.value).alias("dx_type"), F.when(real, code).alias("code")]
-    if len(types) > 1:
-        fields = [F.stack(F.lit(len(types)), *fields).alias("dx_type", "code")]
+        entries.append(dict(dx_type=F.lit(dx_type.value), code=F.when(real, code)))
+    plain = [value.alias(name) for name, value in entries[0].items()]
+    fields = plain if len(entries) == 1 else [fan_out(*entries)]
     return rows.select(*STAY_KEY, *keep, *fields).dropna(subset="code")
 
 

@@ -9,6 +9,7 @@ from wardmetrics.functions import charlson
 from wardmetrics.functions.charlson import Category
 from wardmetrics.functions.dates import first_day, year_range
 from wardmetrics.functions.logic import holds
+from wardmetrics.functions.reshape import fan_out
 from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS, usable_patient
 from wardmetrics.operators.ranking import top_rows
 from wardmetrics.operators.skew import spread_join
@@ -177,14 +178,13 @@ def condition_counts_by_year(
         .withColumns({name: charlson.corrected(F.col(name)) for name in masks.values()})
     )
 
-    def person_year(year: int) -> Column:
+    def person_year(year: int) -> dict[str, object]:
         before = F.col(masks[year - 1]) if year - 1 in masks else F.lit(None).cast("int")
         mask = F.col(masks[year])
-        new = mask.bitwiseAND(F.bitwise_not(before))
-        return F.struct(F.lit(year).alias("study_year"), mask.alias("mask"), new.alias("new"))
+        return dict(study_year=year, mask=mask, new=mask.bitwiseAND(F.bitwise_not(before)))
 
     profiles = (
-        persons.select(F.inline(F.array(*map(person_year, years))))
+        persons.select(fan_out(*map(person_year, years)))
         .where(F.col("mask") != 0)
         .groupBy("study_year", "mask", "new")
         .count()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.functions import charlson
+from wardmetrics.functions.reshape import fan_out
 from wardmetrics.functions.stays import died, usable_patient, validly_linked
 from wardmetrics.operators.code_list import CodeList
 from wardmetrics.operators.ranking import top_rows
@@ -113,11 +114,10 @@ def stay_lookback_comorbidity(spark: SparkSession, data_dir: str, days: int = 36
     """
     data = HospitalData(spark, data_dir)
     stays = dated_stays(data)
-    events = F.stack(
-        F.lit(2),
-        *(F.col("admit_date"), F.lit(0), F.lit(0)),
-        *(F.col("discharge_date"), F.lit(1), F.col("mask")),
-    ).alias("day", "discharges", "mask")
+    events = fan_out(
+        dict(day=F.col("admit_date"), discharges=0, mask=0),
+        dict(day=F.col("discharge_date"), discharges=1, mask=F.col("mask")),
+    )
     lookback = Window.partitionBy("patient_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     hot = HotKeys.find(stays, "patient_id")
     on_admission = (

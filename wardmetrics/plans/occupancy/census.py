@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import each_day, first_day, last_day, week_start
+from wardmetrics.functions.reshape import fan_out
 from wardmetrics.functions.stays import department, well_dated
 from wardmetrics.plans.occupancy.beds import OCCUPANCY_YEARS
 from wardmetrics.sources.tables import HospitalData
@@ -27,11 +28,10 @@ def census_calendar(stays: DataFrame, groups: DataFrame, years: Sequence[int]) -
     number present is a running balance of daily totals, so no stay is expanded into its days.
     """
     by = groups.columns
-    events = F.stack(
-        F.lit(2),
-        *(F.col("admit_date"), F.lit(1), F.lit(0)),
-        *(F.col("discharge_date"), F.lit(0), F.lit(1)),
-    ).alias("census_date", "admissions", "discharges")
+    events = fan_out(
+        dict(census_date=F.col("admit_date"), admissions=1, discharges=0),
+        dict(census_date=F.col("discharge_date"), admissions=0, discharges=1),
+    )
     days = each_day(first_day(min(years)), last_day(max(years)))
     calendar = groups.select(*by, days.alias("census_date"), F.lit(True).alias("wanted"))
 

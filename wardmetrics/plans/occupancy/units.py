@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.reshape import fan_out
 from wardmetrics.functions.stays import bed_type, unit_order
 from wardmetrics.operators.histories import Histories, count_before, following, position, sum_before
 from wardmetrics.operators.skew import HotKeys, spread_join
@@ -59,11 +60,10 @@ def unit_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     unit = F.coalesce(bed_type(), F.lit("unknown"))
     passages = Histories.of(_passages(HospitalData(spark, data_dir)), STAY_KEY, PASSAGE_ORDER)
-    moves = F.stack(
-        F.lit(2),
-        *(F.when(F.col("seq") == 1, "entry"), unit, F.lit(None).cast("int")),
-        *(unit, F.coalesce("next_unit", F.lit("exit")), F.col("unit_days")),
-    ).alias("from_type", "to_type", "days")
+    moves = fan_out(
+        dict(from_type=F.when(F.col("seq") == 1, "entry"), to_type=unit, days=None),
+        dict(from_type=unit, to_type=F.ifnull("next_unit", F.lit("exit")), days=F.col("unit_days")),
+    )
     return (
         passages.scan(seq=position(), next_unit=following(unit))
         .rows.select("file_year", moves)

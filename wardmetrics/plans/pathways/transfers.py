@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.reshape import fan_out
 from wardmetrics.functions.stays import TRANSFER_MODES, department
 from wardmetrics.operators.communities import find_communities
 from wardmetrics.operators.histories import following
@@ -48,13 +49,12 @@ def facility_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank facilities as referral centres, by their weighted PageRank in the transfer network."""
     network = _network(spark, data_dir)
-    none, weight = F.lit(0).cast("long"), F.col("weight")
-    ends = F.stack(F.lit(2), *(F.col("target"), weight, none), *(F.col("source"), none, weight))
-    totals = (
-        network.select(ends.alias("node", "received", "sent"))
-        .groupBy("node")
-        .agg(F.sum("received").alias("transfers_in"), F.sum("sent").alias("transfers_out"))
+    ends = fan_out(
+        dict(node=F.col("target"), transfers_in=F.col("weight"), transfers_out=None),
+        dict(node=F.col("source"), transfers_in=None, transfers_out=F.col("weight")),
     )
+    sums = [F.sum(way).alias(way) for way in ("transfers_in", "transfers_out")]
+    totals = network.select(ends).groupBy("node").agg(*sums).fillna(0)
     return page_rank(network).join(totals, "node").withColumnRenamed("node", "facility_id")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.case_groups import major, root
 from wardmetrics.functions.logic import first_label
+from wardmetrics.functions.reshape import fan_out
 from wardmetrics.functions.stays import normal_diagnosis, service_stay, usable_patient
 from wardmetrics.operators.ranking import share_of, top_rows
 from wardmetrics.operators.skew import spread_join
@@ -97,7 +98,7 @@ def readmission_attrition(
     in_cohort = first_label("index", readmission=F.col("couple") == READMISSION)
 
     def moved(rows: DataFrame, source: str, target: Column) -> DataFrame:
-        move = F.stack(F.lit(2), F.lit(source), F.lit(-1), target, F.lit(1)).alias("stage", "stays")
+        move = fan_out(dict(stage=source, stays=-1), dict(stage=target, stays=1))
         return rows.where(F.col("file_year") == F.col("study_year")).select("file_year", move)
 
     return (

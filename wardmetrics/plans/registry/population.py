@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import real_date
+from wardmetrics.functions.reshape import fan_out
 from wardmetrics.operators.ranking import latest_rows
 from wardmetrics.operators.skew import HotKeys, gather, spread_join
 from wardmetrics.sources.schemas import DATE, FLAG, INT, TEXT, schema
@@ -78,13 +79,7 @@ def frequencies(population_rows: DataFrame) -> DataFrame:
 
     The count by ``id_status`` is crossed with the ``fictitious`` flag that is derived from it.
     """
-    labels = [
-        F.struct(
-            F.lit(check).alias("check_name"),
-            F.col(check).alias("label"),
-            F.when(F.lit(check == "id_status"), F.col("fictitious")).alias("fictitious"),
-        )
-        for check in CHECKS
-    ]
-    labelled = population_rows.select(F.inline(F.array(*labels)))
+    flags = {"id_status": F.col("fictitious")}
+    labels = [dict(check_name=c, label=F.col(c), fictitious=flags.get(c)) for c in CHECKS]
+    labelled = population_rows.select(fan_out(*labels))
     return labelled.groupBy(*labelled.columns).agg(F.count("*").alias("frequency"))
