@@ -30,7 +30,7 @@ def week_start(day: Column | str) -> Column:
 
 
 def as_digits(day: Column | str) -> Column:
-    """The date as DDMMYYYY. Arithmetic is several times faster here than a date pattern."""
+    """The date as DDMMYYYY, by arithmetic, which spares a date formatter on every row."""
     number = F.dayofmonth(day) * 1_000_000 + F.month(day) * 10_000 + F.year(day)
     return F.lpad(number.cast("string"), 8, "0")
 

@@ -7,19 +7,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that can only be given before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster, ``spark-submit`` or the caller has its own.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Most joins pair two large tables row for row. Hashing halves their cost, and Spark only
     # chooses it after measuring that every partition is below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows of any age, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +35,11 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("wardmetrics")
-    builder = builder.config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    settings = STARTUP_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("wardmetrics").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in settings and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
