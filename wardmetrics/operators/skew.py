@@ -11,15 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with fewer rows than this setting is never worth splitting.
+from wardmetrics.operators.sizes import plan_identity, remembered, source_bytes, source_rows
+
+# A key with fewer rows than this setting is never worth splitting. One task sorts the default
+# number in about a second, which is less than the extra steps would take.
 HOT_ROWS_SETTING = "spark.wardmetrics.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_ROWS = 1_000_000
 
 # The most stored bytes that a lookup table may have and still be broadcast.
 MAX_LOOKUP_BYTES = 8 * 2**20
 
-# Files too small to hold that many rows of this size are light work for one task, and not sampled.
-_TYPICAL_ROW_BYTES = 64
 # How often the sample should meet a key that has just enough rows to be hot.
 _SAMPLED_PER_HOT_KEY = 100
 # Hot rows are cut finer than one piece per task, because pieces are dealt to tasks by their hash.
@@ -42,21 +43,37 @@ class HotKeys:
     def find(cls, rows: DataFrame, *columns: str) -> "HotKeys":
         """Sample ``rows`` now for keys that exceed both the setting and one task's fair share.
 
-        There can be no more such keys than shuffle partitions. ``rows`` is scanned once, so pass
-        a table upstream of any costly join.
+        There can be no more such keys than shuffle partitions. The same keys of the same rows are
+        sampled once in a session, and not at all if their tables have too few rows to hold a hot
+        key. Pass a table upstream of any costly join.
         """
-        least_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        if _source_bytes(rows) < least_rows * _TYPICAL_ROW_BYTES:
+        spark = rows.sparkSession
+        least_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        if source_rows(rows) < least_rows:
             return cls(columns)
+        keys, tasks = rows.select(*columns), shuffle_tasks(spark)
+        question = (plan_identity(keys), columns, least_rows, tasks)
+        return remembered(spark, question, lambda: cls._sample(keys, least_rows, tasks))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, count: str, total: int, *columns: str) -> "HotKeys":
+        """The keys that exceed one task's share of ``total`` rows, from a table of their sizes."""
+        task_rows = max(total / shuffle_tasks(counts.sparkSession), 1)
+        large = counts.where(F.col(count) > task_rows).select(F.xxhash64(*columns), count)
+        return cls._of_sizes(columns, dict(large.collect()), task_rows)
 
-        tasks = shuffle_tasks(rows.sparkSession)
+    @classmethod
+    def _sample(cls, keys: DataFrame, least_rows: int, tasks: int) -> "HotKeys":
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
-        sample = rows.select(*columns).sample(fraction, seed=0)
-        counts = sample.select(F.xxhash64(*columns).alias("key")).rollup("key").count()
-        large = counts.where(F.col("count") >= least_rows * fraction)
+        sample = keys.sample(fraction, seed=0).select(F.xxhash64(*keys.columns).alias("key"))
+        large = sample.rollup("key").count().where(F.col("count") >= least_rows * fraction)
         sizes = dict(large.orderBy(F.desc("count")).take(tasks + 1))
         task_rows = max(least_rows * fraction, sizes.pop(None, 0) / tasks)
         hot = {key: size for key, size in sizes.items() if size >= task_rows}
+        return cls._of_sizes(tuple(keys.columns), hot, task_rows)
+
+    @classmethod
+    def _of_sizes(cls, columns: tuple[str, ...], hot: dict, task_rows: float) -> "HotKeys":
         pieces = math.ceil(_PIECES_PER_TASK * sum(hot.values()) / task_rows)
         return cls(columns, tuple(hot), max(pieces, 1))
 
@@ -75,12 +92,6 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` is computed from, which Spark knows without a job."""
-    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-
-
 def gather(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Bring each key's rows together, so that all later steps by that key share one shuffle.
 
@@ -137,7 +148,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFr
 
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether rows selected or aggregated from stored or cached tables are known to be few."""
-    return _source_bytes(rows) <= MAX_LOOKUP_BYTES
+    return source_bytes(rows) <= MAX_LOOKUP_BYTES
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -62,10 +62,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
