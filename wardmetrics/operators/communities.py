@@ -1,67 +1,78 @@
 """Communities of a weighted, undirected graph, by local search on modularity (Newman, 2004).
 
 Starting from a given grouping, three kinds of step are taken until none helps: moving a node,
-merging two communities, and splitting a community that is not connected. No step lowers
-modularity, so the result is at least as good as the start.
+merging two communities, and splitting a community that is not connected. Each pass takes a batch of
+steps that is sure to raise modularity, so the result is at least as good as the start.
 
 Gains are multiplied by ``2 W²``, W being the total weight, which keeps them whole numbers.
 """
 
-from collections import Counter, defaultdict
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardmetrics.operators.components import MAX_LOCAL_EDGES, connected_components, least_connected
+from wardmetrics.operators.components import connected_components
 from wardmetrics.operators.ranking import top_rows
-from wardmetrics.operators.small_tables import from_rows
-from wardmetrics.storage.scratch import materialize, materialize_counted
+from wardmetrics.operators.skew import lookup_join
+from wardmetrics.storage.scratch import materialize
 
-# In a large graph, a node is only moved if that raises modularity by more than this.
-LEAST_MOVE_GAIN = 1e-4
+# A gain below this share of the greatest that its mover could have is taken for a rounding error.
+_ROUNDING = 1e-12
+# The most steps out of or into one community in a pass. The others wait for the next pass.
+_STEPS_PER_COMMUNITY = 1000
 
 
-def find_communities(
-    edges: DataFrame, start: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES
-) -> DataFrame:
+def find_communities(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Give each ``node`` a ``community``, named after its least node.
 
     ``edges`` has ``node``, ``other`` and ``weight``, lists each edge in both directions and has no
     loops. ``start`` has the first ``community`` of every ``node``.
     """
-    edges, size = materialize_counted(edges.select("node", "other", "weight"))
-    search = _in_memory if size <= 2 * max_local_edges else _by_joins
-    return search(edges, start.select("node", "community"))
+    edges = materialize(edges.select("node", "other", F.col("weight").cast("double")))
+    (total,) = edges.agg(F.sum("weight")).first()
+    members = materialize(start.select("node", "community"))
+    while True:
+        members = _improve(edges, members, total or 0.0)
+        parts = _connected_parts(edges, members)
+        if _count_communities(parts) == _count_communities(members):
+            return parts
+        members = parts
 
 
-def _attraction(link, strength, other_strength, total_strength):
-    """The gain of uniting two groups of nodes that are tied by the weight ``link``."""
-    return total_strength * link - strength * other_strength
+def _improve(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Move nodes and merge communities until neither helps."""
+    while not (steps := materialize(_helpful_steps(edges, members, total))).isEmpty():
+        steps = materialize(_compatible(steps))
+        moves = steps.select(F.col("mover").alias("node"), F.col("target").alias("moved_to"))
+        merges = steps.where(F.col("mover").isNull()).select("community", "target")
+        members = lookup_join(members, moves.dropna(), ["node"], "left")
+        members = lookup_join(members, merges, ["community"], "left")
+        arrival = F.coalesce("moved_to", "target", "community").alias("community")
+        members = materialize(members.select("node", arrival))
+    return members
 
 
-def _by_joins(edges: DataFrame, members: DataFrame) -> DataFrame:
-    edges = edges.withColumn("weight", F.col("weight").cast("double"))
-    (total,) = edges.agg(F.sum("weight")).first()
-    while True:
-        inner = _with_communities(edges, members).where(F.col("community") == F.col("target"))
-        parts = connected_components(inner, "node", "other")
-        own_part = F.coalesce("component", "node").alias("community")
-        members = materialize(members.join(parts, "node", "left").select("node", own_part))
+def _connected_parts(edges: DataFrame, members: DataFrame) -> DataFrame:
+    inner = _with_communities(edges, members).where(F.col("community") == F.col("target"))
+    parts = connected_components(inner, "node", "other")
+    own_part = F.coalesce("component", "node").alias("community")
+    return materialize(members.join(parts, "node", "left").select("node", own_part))
+
 
-        steps, count = materialize_counted(_independent(_helpful_steps(edges, members, total)))
-        if count == 0:
-            return members
-        goes = F.col("mover").isNull() | (F.col("mover") == F.col("node"))
-        arrival = F.coalesce(F.when(goes, F.col("target")), "community").alias("community")
-        members = members.join(steps, "community", "left").select("node", arrival)
+def _count_communities(members: DataFrame) -> int:
+    return members.select("community").distinct().count()
 
 
 def _with_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
-    return edges.join(members, "node").join(members.toDF("other", "target"), "other")
+    with_own = lookup_join(edges, members, ["node"], "inner")
+    return lookup_join(with_own, members.toDF("other", "target"), ["other"], "inner")
 
 
 def _helpful_steps(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    """Moves of one ``mover``, or of a whole ``community`` if that is null, to a ``target``."""
+    """The best ``target`` for each ``mover`` of a ``community``, or for all of it if that is null."""
+
+    def attraction(link: Column, strength: Column, other_strength: Column) -> Column:
+        return total * link - strength * other_strength
+
     ties = _with_communities(edges, members).groupBy("node", "community", "target")
     ties = materialize(ties.agg(F.sum("weight").alias("link")))
     inward = F.col("community") == F.col("target")
@@ -70,87 +81,41 @@ def _helpful_steps(edges: DataFrame, members: DataFrame, total: float) -> DataFr
         F.sum(F.when(inward, F.col("link")).otherwise(0)).alias("home_link"),
     )
     sizes = ties.groupBy("community").agg(F.sum("link").alias("size"))
-    target_sizes = sizes.toDF("target", "target_size")
-    outward = ties.where(~inward).join(sizes, "community").join(target_sizes, "target")
+    outward = lookup_join(ties.where(~inward), sizes, ["community"], "inner")
+    outward = lookup_join(outward, sizes.toDF("target", "target_size"), ["target"], "inner")
 
     strength, size, target_size = F.col("strength"), F.col("size"), F.col("target_size")
-    pull = _attraction(F.col("link"), strength, target_size, total)
-    hold = _attraction(F.col("home_link"), strength, size - strength, total)
-    moves = (
-        outward.join(nodes, "node")
-        .select("community", "target", F.col("node").alias("mover"), (pull - hold).alias("gain"))
-        .where(F.col("gain") > LEAST_MOVE_GAIN * total**2 / 2)
+    pull = attraction(F.col("link"), strength, target_size)
+    hold = attraction(F.col("home_link"), strength, size - strength)
+    moves = lookup_join(outward, nodes, ["node"], "inner").select(
+        "community", "target", F.col("node").alias("mover"), strength, (pull - hold).alias("gain")
     )
-    merges = (
-        outward.groupBy("community", "target")
-        .agg(_attraction(F.sum("link"), F.max(size), F.max(target_size), total).alias("gain"))
-        .where((F.col("gain") > 0) & (F.col("target") < F.col("community")))
+    merges = outward.groupBy("community", "target").agg(
+        F.max(size).alias("strength"),
+        attraction(F.sum("link"), F.max(size), F.max(target_size)).alias("gain"),
     )
-    return moves.unionByName(merges, allowMissingColumns=True)
-
-
-def _independent(steps: DataFrame) -> DataFrame:
-    """The steps that are the best for both communities they touch, so that their gains add up."""
-    step = ["community", "target", "mover"]
-    touching = steps.withColumn("touched", F.explode(F.array("community", "target")))
-    best = top_rows(touching, ["touched"], [F.desc("gain"), *step])
-    return best.groupBy(*step).count().where(F.col("count") == 2).drop("count")
-
-
-def _in_memory(edges: DataFrame, start: DataFrame) -> DataFrame:
-    neighbours = defaultdict(dict)
-    for node, other, weight in sorted(edges.collect()):
-        neighbours[node][other] = weight
-    community = dict(start.join(edges, "node", "left_semi").collect())
-
-    changed = True
-    while changed:
-        community = least_connected(
-            (node, other)
-            for node, others in neighbours.items()
-            for other in (node, *others)
-            if community[node] == community[other]
-        )
-        changed = _move_nodes(neighbours, community) or _merge_pairs(neighbours, community)
-    schema = edges.select("node", F.col("other").alias("community")).schema
-    return from_rows(edges.sparkSession, community.items(), schema)
-
-
-def _sizes(neighbours: dict, community: dict) -> Counter:
-    sizes = Counter()
-    for node, others in neighbours.items():
-        sizes[community[node]] += sum(others.values())
-    return sizes
-
-
-def _move_nodes(neighbours: dict, community: dict) -> bool:
-    """Move each node in turn to the community that attracts it most. Say whether any moved."""
-    sizes = _sizes(neighbours, community)
-    total, moved = sizes.total(), False
-    for node, others in neighbours.items():
-        home, strength = community[node], sum(others.values())
-        links = Counter({home: 0})
-        for other, weight in others.items():
-            links[community[other]] += weight
-        sizes[home] -= strength
-        gains = {c: _attraction(link, strength, sizes[c], total) for c, link in links.items()}
-        community[node] = max(gains, key=gains.get)
-        sizes[community[node]] += strength
-        moved |= community[node] != home
-    return moved
-
-
-def _merge_pairs(neighbours: dict, community: dict) -> bool:
-    """Merge the pairs of communities that gain most, none twice. Say whether any merged."""
-    sizes, links = _sizes(neighbours, community), Counter()
-    for node, others in neighbours.items():
-        for other, weight in others.items():
-            if community[node] < community[other]:
-                links[community[node], community[other]] += weight
-    total, merged = sizes.total(), {}
-    gains = {(a, b): _attraction(link, sizes[a], sizes[b], total) for (a, b), link in links.items()}
-    for a, b in sorted(gains, key=gains.get, reverse=True):
-        if gains[a, b] > 0 and a not in merged and b not in merged:
-            merged[a] = merged[b] = a
-    community.update({node: merged[c] for node, c in community.items() if c in merged})
-    return bool(merged)
+    steps = moves.unionByName(merges, allowMissingColumns=True)
+    steps = steps.where(F.col("gain") > _ROUNDING * total * strength)
+    return top_rows(steps, ["community", "mover"], [F.desc("gain"), "target"])
+
+
+def _compatible(steps: DataFrame) -> DataFrame:
+    """Steps that still gain when all are taken at once. The best of all is among them.
+
+    Each community does only what its best step does: take, give nodes, or merge into another. Steps
+    can then harm one another in one way only, by adding up their strengths at either end.
+    """
+    order = [F.desc("gain"), "community", "target", "mover"]
+    giving = F.when(F.col("mover").isNull(), "merges").otherwise("gives")
+    ends = steps.withColumn("end", F.explode(F.array("community", "target")))
+    role = F.when(F.col("end") == F.col("target"), "takes").otherwise(giving).alias("role")
+    roles = top_rows(ends, ["end"], order).select("end", role)
+    steps = steps.withColumns({"own_role": giving, "role": F.lit("takes")})
+    for key in (["community", "own_role"], ["target", "role"]):
+        steps = lookup_join(steps, roles.toDF(*key), key, "left_semi")
+
+    for end in ("community", "target"):
+        earlier = Window.partitionBy(end).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        steps = top_rows(steps, [end], order, _STEPS_PER_COMMUNITY)
+        steps = steps.withColumn(f"{end}_load", F.zeroifnull(F.sum("strength").over(earlier)))
+    return steps.where("gain > strength * (community_load + target_load)")

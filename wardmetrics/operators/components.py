@@ -5,61 +5,39 @@ first of its neighbours in a pseudo-random order. Every pass removes a constant
 so even one long chain takes a logarithmic number of passes.
 """
 
-from collections.abc import Hashable, Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmetrics.operators.skew import spread_join
-from wardmetrics.operators.small_tables import from_rows
-from wardmetrics.storage.scratch import materialize, materialize_counted
+from wardmetrics.operators.skew import lookup_join, spread_join
+from wardmetrics.storage.scratch import materialize
 
-# A graph with no more edges than this is finished in memory: a few megabytes that would otherwise
-# cost many more Spark jobs.
-MAX_LOCAL_EDGES = 100_000
+# An order is kept for a few passes: the first node of a star then takes over its centre in one
+# pass and all its other nodes in the next, where new orders would only halve the star each time.
+_PASSES_PER_ORDER = 3
 
 
-def connected_components(
-    edges: DataFrame, one_end: str, other_end: str, max_local_edges: int = MAX_LOCAL_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Give each ``node`` that is linked to another the least node of its ``component``."""
-    edges, size = _stored(edges.select(F.col(one_end).alias("a"), F.col(other_end).alias("b")))
+    edges = _stored(edges.select(F.col(one_end).alias("a"), F.col(other_end).alias("b")))
     passes = []
-    while size > max_local_edges:
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+    while not edges.isEmpty():
+        leaders = materialize(_choose_leaders(edges, seed=len(passes) // _PASSES_PER_ORDER))
         passes.append(leaders)
-        edges, size = _stored(_follow(_follow(edges, "a", leaders), "b", leaders))
-
-    least = least_connected(edges.collect())
-    schema = edges.toDF("node", "component").schema
-    labels = from_rows(edges.sparkSession, least.items(), schema)
+        edges = _stored(_follow(_follow(edges, "a", leaders), "b", leaders))
     if not passes:
-        return labels
-    for leaders in reversed(passes):
-        labels = materialize(_follow(leaders.toDF("node", "component"), "component", labels))
-    return _follow(labels, "component", labels.groupBy("component").agg(F.min("node")))
-
-
-def least_connected(edges: Iterable[tuple[Hashable, Hashable]]) -> dict:
-    """The least node that each node of a small graph is connected to."""
-    parent = {}
-
-    def find(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+        return edges.toDF("node", "component")
 
-    for ends in edges:
-        lesser, greater = sorted(map(find, ends))
-        parent[greater] = lesser
-    return {node: find(node) for node in parent}
+    labels = passes.pop()
+    while passes:
+        labels = materialize(_follow(passes.pop(), "leader", labels))
+    least = labels.groupBy("leader").agg(F.min("node").alias("component"))
+    return spread_join(labels, least, ["leader"]).select("node", "component")
 
 
-def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
+def _stored(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize_counted(links.select(*ends).distinct())
+    return materialize(links.select(*ends).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -71,6 +49,6 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _follow(rows: DataFrame, column: str, renames: DataFrame) -> DataFrame:
-    """Replace the values of ``column`` by a table of old and new names. Others are kept."""
-    joined = spread_join(rows, renames.toDF(column, "_new"), [column], "left")
+    """Replace the values of ``column`` by a stored table of old and new names. Others are kept."""
+    joined = lookup_join(rows, renames.toDF(column, "_new"), [column], "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)

@@ -1,70 +1,61 @@
-"""Weighted PageRank.
+"""Weighted PageRank, by repeated joins.
 
 A node without outgoing edges spreads its score evenly, just as the random jump does. That only
-scales all scores alike, so a constant stands for both and the scores are normalised at the end.
+scales all scores alike, so one constant can stand for both over several steps, which then need no
+total and run as one plan.
 """
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmetrics.operators.components import MAX_LOCAL_EDGES
 from wardmetrics.operators.skew import HotKeys, spread_join
-from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.storage.scratch import materialize, materialize_counted
 
-_STEPS_PER_SAVE = 5
+_STEPS_PER_SAVE = 6
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_local_edges: int = MAX_LOCAL_EDGES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The ``score`` of each ``node`` of edges ``source``, ``target`` and positive ``weight``.
 
-    Scores sum to 1, and their errors to about ``tolerance`` at most.
+    Scores sum to 1, and their errors to about ``tolerance`` at most. ``edges`` is read three times.
     """
-    edges, size = materialize_counted(edges.select("source", "target", "weight"))
-    solve = _in_memory if size <= max_local_edges else _by_joins
-    return solve(edges, damping, tolerance)
-
-
-def _by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     hot = HotKeys.find(edges, "source")
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     passed_on = (damping * F.col("weight") / F.col("total")).alias("share")
     shares = spread_join(edges, totals, ["source"], hot=hot).select("source", "target", passed_on)
     shares = materialize(shares)
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    jumps, total = materialize_counted(nodes.withColumn("score", F.lit(1.0)))
-
-    # Scores only grow from step to step, so the growth of their total measures all the change.
-    scores, growth = jumps, math.inf
-    while growth > tolerance * total:
+    ends = shares.select(F.posexplode(F.array("target", "source")).alias("exits", "node"))
+    scores, nodes = materialize_counted(
+        ends.groupBy("node").agg(
+            F.max("exits").alias("exits"), F.lit(1.0).alias("score"), F.lit(math.inf).alias("before")
+        )
+    )
+    if not nodes:
+        return scores.select("node", "score")
+
+    score = F.col("score")
+    measures = [F.sum(score), F.sum(score * F.col("exits")), F.sum(F.abs(score - F.col("before")))]
+    while True:
+        total, followed, change = scores.agg(*measures).first()
+        if change <= tolerance:
+            return scores.select("node", (score / total).alias("score"))
+        jump = F.lit((1 - damping * followed / total) / nodes).alias("score")
+        jumps = scores.select("node", "exits", (score / total).alias("before"), jump)
+        scores = scores.withColumn("score", score / total)
         for _ in range(_STEPS_PER_SAVE):
-            sent = spread_join(shares, scores.toDF("source", "score"), ["source"], hot=hot)
-            received = sent.select("target", F.col("share") * F.col("score"))
-            scores = jumps.union(received).groupBy("node").agg(F.sum("score").alias("score"))
+            scores = _step(scores, jumps, shares, hot)
         scores = materialize(scores)
-        (grown,) = scores.agg(F.sum("score")).first()
-        growth, total = grown - total, grown
-    return scores.withColumn("score", F.col("score") / total)
-
 
-def _in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = edges.toArrow().to_pandas()
-    ends, nodes = pd.factorize(pd.concat([table["source"], table["target"]]))
-    source, target = np.split(ends, 2)
-    weight = table["weight"].to_numpy(float)
-    share = damping * weight / np.bincount(source, weight)[source]
 
-    scores = np.ones(len(nodes))
-    for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
-        scores = 1.0 + np.bincount(target, share * scores[source], minlength=len(nodes))
-    schema = edges.select(F.col("source").alias("node"), F.lit(0.0).alias("score")).schema
-    return from_rows(edges.sparkSession, zip(nodes, scores / scores.sum(), strict=True), schema)
+def _step(scores: DataFrame, jumps: DataFrame, shares: DataFrame, hot: HotKeys) -> DataFrame:
+    """``jumps``, with what flows along the edges from ``scores`` added to each node's score."""
+    senders = scores.select(F.col("node").alias("source"), "score")
+    sent = spread_join(shares, senders, ["source"], hot=hot)
+    received = sent.selectExpr("target AS node", "share * score AS score")
+    return (
+        jumps.unionByName(received, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*(F.sum(name).alias(name) for name in ("exits", "before", "score")))
+    )
