@@ -14,7 +14,7 @@ machine decodes what any other has coded.
 
 Layout, in little-endian 32-bit words::
 
-    header: magic, ids, ids per block, prior[128], alphabet[...], CRC-32 of the words before
+    header: magic, ids, ids per block, prior[64], alphabet[...], CRC-32 of the words before
     block:  code[...], CRC-32 of its ids, CRC-32 of the words before
 
 The alphabet lists the frame's ids from most to least frequent; what is coded is their rank in it.
@@ -32,20 +32,20 @@ MAX_ID = 2**19 - 1
 _MAGIC = int.from_bytes(b"WRC1", "little")
 _WORD = np.dtype("<u4")
 
-# Probabilities are fractions of 2**26, dealt to the predictions in 1,024 slots.
+# Probabilities are fractions of 2**26, dealt to the predictions in 512 slots.
 _PRECISION = 26
-_SLOT_BITS = 16
+_SLOT_BITS = 17
 _SLOTS = 2 ** (_PRECISION - _SLOT_BITS)
 # The coder emits a word whenever its range falls below 2**31.
 _RANGE_BITS = 31
 
 # Order 0 counts ranks in buckets: frequent ids have their own, and rare ones share.
-_BUCKETS = 128
+_BUCKETS = 64
 # The frame's frequencies weigh as much as this many ids seen in the block. Counts are in 16ths.
 _PRIOR_IDS = 128
 _COUNT_UNIT = 16
-# Places in the tables of orders 1 and 2.
-_CONTEXTS = 1024
+# Places in the tables of orders 1 and 2. Those of all the blocks must fit the processor's cache.
+_CONTEXTS = 512
 # Counts and weights take effect every so many ids.
 _SPAN = 256
 _CREDIT_UNIT = 256
@@ -131,81 +131,91 @@ class _Mixer:
 
     def __init__(self, header: Header, blocks: int):
         self._bucket_of, self._first_rank, self._bucket_ranks = _buckets(len(header.alphabet))
-        self._counts = np.tile(header.prior, (blocks, 1))
+        self._counts = np.tile(header.prior.astype(np.int32), (blocks, 1))
         self._credit = np.full((2, blocks), _SPAN * _CREDIT_UNIT // 16)
         self._followers = np.zeros(2 * blocks * _CONTEXTS, np.min_scalar_type(len(self._bucket_of)))
         self._tables = np.arange(2 * blocks).reshape(2, blocks) * _CONTEXTS
         self._contexts = self._tables.copy()
-        self._predicted = np.zeros((2, blocks), np.int64)
-        self._previous = np.zeros(blocks, np.int64)
+        self._history = np.zeros((2, blocks), np.int32)
+        self._predicted = np.zeros((2, blocks), np.int32)
         self._bucket_rows = np.arange(blocks) * _BUCKETS
-        self._slot_rows = np.arange(blocks) * _SLOTS
+        self._slot_rows = np.arange(blocks, dtype=np.int32) * _SLOTS
+        self._zeros = np.zeros((2, blocks), np.int32)
+        self._hits = np.empty((_SPAN, 2, blocks), bool)
+        self._sizes = np.empty((_SPAN, blocks), np.int32)
+        self._seen = np.empty((_SPAN, blocks), np.intp)
         self._deal_slots()
 
     def rank_at(self, points: np.ndarray) -> np.ndarray:
         """The rank whose interval holds each point."""
+        if self._step == 0:
+            boundaries = np.zeros((len(points), _SLOTS), np.uint8)
+            boundaries.ravel()[self._bucket_ends[:, :-1] + self._slot_rows[:, None]] = 1
+            self._bucket_at = boundaries.cumsum(axis=1, dtype=np.uint8)
         _, starts, _ = self._order_zero(self._predicted)
         second_comes_first = self._predicted[1] < self._predicted[0]
         starts[0] += self._weights[1] * second_comes_first
         starts[1] += self._weights[0] * ~second_comes_first
-        passed = np.minimum(np.maximum(points - starts, 0), self._weights)
+        passed = np.minimum(np.maximum(points - starts, self._zeros), self._weights)
         points = points - passed[0] - passed[1]
-        slots = self._slot_rows + (points >> _SLOT_BITS)
-        buckets = self._bucket_rows + self._bucket_at.take(slots, mode="clip")
-        return (points - self._origins.take(buckets)) // self._widths.take(buckets)
+        buckets = self._bucket_at.take(self._slot_rows + (points >> _SLOT_BITS), mode="clip")
+        origins, widths = self._lines.take(self._bucket_rows + buckets, axis=0).T
+        return (points - origins) // widths
 
     def advance(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each rank's interval. The models then learn from the ranks."""
-        buckets, starts, sizes = self._order_zero(ranks)
-        hits = self._predicted == ranks
-        before, within = self._weights * (self._predicted < ranks), self._weights * hits
+        self._seen[self._step], starts, widths = self._order_zero(ranks)
+        before = self._weights * (self._predicted < ranks)
+        within = self._weights * np.equal(self._predicted, ranks, out=self._hits[self._step])
         starts += before[0] + before[1]
-        sizes += within[0] + within[1]
+        sizes = np.add(within[0] + within[1], widths, out=self._sizes[self._step])
 
         self._followers[self._contexts] = ranks.astype(self._followers.dtype)
-        self._contexts[0] = ranks
-        self._contexts[1] = self._previous * 397 + ranks
-        self._contexts &= _CONTEXTS - 1
-        self._contexts += self._tables
+        self._history[1] = self._history[0] * 197 + ranks
+        self._history[0] = ranks
+        self._contexts = self._tables + (self._history & (_CONTEXTS - 1))
         self._predicted[:] = self._followers.take(self._contexts)
-        self._previous = ranks
 
-        self._span.append((buckets, hits, sizes))
-        if len(self._span) == _SPAN:
-            self._learn(*map(np.stack, zip(*self._span, strict=True)))
+        self._step += 1
+        if self._step == _SPAN:
+            self._learn()
             self._deal_slots()
         return starts, sizes
 
     def _order_zero(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each rank's bucket, and its start and width before the higher orders are added."""
         buckets = self._bucket_of.take(ranks, mode="clip")
         buckets += self._bucket_rows
-        widths = self._widths.take(buckets)
-        return buckets, self._origins.take(buckets) + ranks * widths, widths
+        lines = self._lines.take(buckets, axis=0)
+        return buckets, lines[..., 0] + ranks * lines[..., 1], lines[..., 1]
 
-    def _learn(self, buckets: np.ndarray, hits: np.ndarray, sizes: np.ndarray) -> None:
+    def _learn(self) -> None:
         """Count a span's ids, and credit each hit with its part of the id's probability."""
-        seen = np.bincount(buckets.ravel(), minlength=self._counts.size)
+        seen = np.bincount(self._seen.ravel(), minlength=self._counts.size).astype(np.int32)
         self._counts += _COUNT_UNIT * seen.reshape(self._counts.shape) - (self._counts >> 2)
-        step, predictor = np.divmod(np.flatnonzero(hits), self._credit.size)
-        shared_with = sizes[step, predictor % sizes.shape[1]]
-        earned = self._weights.take(predictor) * _CREDIT_UNIT // shared_with
+        step, predictor = np.divmod(np.flatnonzero(self._hits), self._credit.size)
+        shared_with = self._sizes[step, predictor % len(self._counts)]
+        earned = self._weights.take(predictor).astype(np.int64) * _CREDIT_UNIT // shared_with
         np.add.at(self._credit.ravel(), predictor, earned)
         self._credit >>= 1
 
     def _deal_slots(self) -> None:
-        """Give each higher order slots by its credit, and each bucket the rest by its count."""
+        """Give each higher order slots by its credit, and each bucket the rest by its count.
+
+        Within a bucket, starts lie on a line in the rank. Its origin may wrap around in 32 bits,
+        and wraps back when it is used.
+        """
         weights = 1 + self._credit * (_SLOTS - _BUCKETS - 2) // (_SPAN * _CREDIT_UNIT)
-        spare = _SLOTS - _BUCKETS - weights.sum(axis=0)
-        running = self._counts.cumsum(axis=1)
-        ends = running * spare[:, None] // running[:, -1:] + np.arange(1, _BUCKETS + 1)
-        slots = np.diff(ends, prepend=0)
-        self._weights = weights << _SLOT_BITS
-        self._widths = (slots << _SLOT_BITS) // self._bucket_ranks
-        self._origins = ((ends - slots) << _SLOT_BITS) - self._first_rank * self._widths
-        boundaries = np.zeros((len(ends), _SLOTS), np.uint8)
-        np.put_along_axis(boundaries, ends[:, :-1], 1, axis=1)
-        self._bucket_at = boundaries.cumsum(axis=1, dtype=np.uint8)
-        self._span = []
+        running = self._counts.cumsum(axis=1, dtype=np.int32)
+        per_count = ((_SLOTS - _BUCKETS - weights.sum(axis=0)) << 20) // running[:, -1]
+        ends = (running * per_count.astype(np.int32)[:, None]) >> 20
+        ends += np.arange(1, _BUCKETS + 1, dtype=np.int32)
+        slots = np.diff(ends, prepend=np.int32(0))
+        widths = slots * (2**_SLOT_BITS // self._bucket_ranks)
+        origins = ((ends - slots) << _SLOT_BITS) - self._first_rank * widths
+        self._lines = np.stack([origins.ravel(), widths.ravel()], axis=1)
+        self._weights = weights.astype(np.int32) << _SLOT_BITS
+        self._bucket_ends, self._step = ends, 0
 
 
 def _buckets(ranks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,8 +226,8 @@ def _buckets(ranks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             edges.append(edges[-1] + 1 + edges[-1] // divisor)
         if edges[-1] >= ranks:
             break
-    sizes = np.diff(edges)
-    return np.repeat(np.arange(_BUCKETS), sizes), np.array(edges[:-1]), sizes
+    edges = np.array(edges, np.int32)
+    return np.repeat(np.arange(_BUCKETS), np.diff(edges)), edges[:-1], np.diff(edges)
 
 
 def _encode(header: Header, steps: np.ndarray) -> list[np.ndarray]:
@@ -229,11 +239,11 @@ def _encode(header: Header, steps: np.ndarray) -> list[np.ndarray]:
     words = np.zeros((len(steps) + 2) * blocks, np.uint64)
     cursor = np.arange(blocks)
     for ranks in steps:
-        starts, sizes = mixer.advance(ranks.astype(np.int64))
+        starts, sizes = mixer.advance(ranks.astype(np.int32))
         width >>= _PRECISION
         low += (starts * width).view(np.uint64)
         width *= sizes
-        narrow = np.flatnonzero(width < 2**_RANGE_BITS)
+        (narrow,) = (width < 2**_RANGE_BITS).nonzero()
         pending, places = low.take(narrow), cursor.take(narrow)
         words[places] = pending >> _RANGE_BITS
         cursor[narrow] = places + blocks
@@ -260,11 +270,11 @@ def _decode(header: Header, codes: list[np.ndarray]) -> np.ndarray:
     steps = np.empty((header.block_ids, len(codes)), np.min_scalar_type(len(header.alphabet)))
     for step in steps:
         width >>= _PRECISION
-        step[:] = ranks = mixer.rank_at((ahead >> 1).view(np.int64) // width)
+        step[:] = ranks = mixer.rank_at(((ahead >> 1).view(np.int64) // width).astype(np.int32))
         starts, sizes = mixer.advance(ranks)
         ahead -= (starts * width).view(np.uint64) << 1
         width *= sizes
-        narrow = np.flatnonzero(width < 2**_RANGE_BITS)
+        (narrow,) = (width < 2**_RANGE_BITS).nonzero()
         places = cursor.take(narrow)
         ahead[narrow] = (ahead.take(narrow) << 32) | words.take(places, mode="clip")
         cursor[narrow] = places + 1

@@ -6,6 +6,7 @@ ids and lengths of its documents, so Spark's commit protocol makes the write saf
 executors. File names follow the order of the stream.
 """
 
+import os
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import batched
@@ -42,7 +43,7 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.max": "1",
 }
 _SPACING_PROBE = " It's  12 o'clock,\tnaïve\r\nreader!\n\n(See §4.) "
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL, _MARK = 128, "\x01"
 
 
 class TextEncoder:
@@ -63,6 +64,8 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -79,17 +82,18 @@ class TextEncoder:
         return WordMemo(self._encode_words) if drops_space else None
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: pa.Array) -> list[Ragged]:
-        ids, places = [], []
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            places.append(encoded.word_ids)
-        places = Ragged.from_lists(places)
-        owners = places.values + places.owners * _WORDS_PER_CALL
-        return [Ragged.from_owners(np.array(ids, self._dtype), owners, len(words))]
+        """Tokenize many words as one text, a mark after each, unless that mark is ambiguous."""
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        lines = [f" {_MARK} ".join([*some, ""]) for some in batched(words, _WORDS_PER_CALL)]
+        mark, *encoded = self._ids([_MARK, *lines])
+        ids = Ragged.from_lists(encoded, self._dtype).values
+        marks = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(marks) != len(words):
+            return [Ragged.from_lists(self._ids(words), self._dtype)]
+        return [Ragged.from_lengths(np.delete(ids, marks), np.diff(marks, prepend=-1) - 1)]
 
 
 def write_token_files(
