@@ -190,7 +190,7 @@ def _train(bags: Ragged, labels: np.ndarray) -> Weights:
     weights = initial_weights(bags.values.shape[1])
     optimiser, random = Adam(weights, _DECAY), np.random.default_rng(0)
     for step in range(_STEPS):
-        batch = random.integers(len(bags), size=_BAGS_PER_STEP)
+        batch = random.choice(len(bags), min(len(bags), _BAGS_PER_STEP), replace=False)
         rate = _RATE * (1 - step / _STEPS)
         optimiser.step(gradients(weights, bags.take(batch), labels[batch]), rate)
     return weights

@@ -52,7 +52,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``n_lines`` with a word; ``n_dup_lines``, those equal to an earlier one; and ``n_repeat_words``,
     the words in any three consecutive words that the text has more than once.
     """
-    others = [docs[name] for name in docs.columns if name != "text"]
     text = F.coalesce("text", F.lit(""))
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
@@ -68,8 +67,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
     }
-    split = docs.select(F.struct(*others).alias("row"), "text", parts.alias("parts"))
-    return split.select("row.*", *(n.cast("long").alias(name) for name, n in counts.items()))
+    row = F.col("row")
+    for name, count in counts.items():
+        row = row.withField(name, count.cast("long"))
+    split = docs.select(F.struct("*").alias("row"), "text", parts.alias("parts"))
+    return split.select(row.dropFields("text").alias("row")).select("row.*")
 
 
 def _occurrences(text: Column, ascii_characters: str) -> Column:

@@ -211,7 +211,7 @@ class _Mixer:
         ends = (running * per_count.astype(np.int32)[:, None]) >> 20
         ends += np.arange(1, _BUCKETS + 1, dtype=np.int32)
         slots = np.diff(ends, prepend=np.int32(0))
-        widths = slots * (2**_SLOT_BITS // self._bucket_ranks)
+        widths = (slots << _SLOT_BITS) // self._bucket_ranks
         origins = ((ends - slots) << _SLOT_BITS) - self._first_rank * widths
         self._lines = np.stack([origins.ravel(), widths.ravel()], axis=1)
         self._weights = weights.astype(np.int32) << _SLOT_BITS
