@@ -80,12 +80,12 @@ class Tables:
         record = {"person_id": person, "patient_id": person, "twin_rank": 1, "id_status": "00"}
         self.add("beneficiaries", **record | {"updated_on": updated and day(updated)} | values)
 
-    def write(self, folder: Path, part: str = "first") -> str:
+    def write(self, folder: Path, part: str = "first", without: str | None = None) -> str:
         """Write each table as one more file of its folder, and return the input folder."""
-        for name, schema in SCHEMAS.items():
+        for name in SCHEMAS.keys() - {without}:
             target = Path(folder, f"{name}.parquet")
             target.mkdir(parents=True, exist_ok=True)
-            table = pa.Table.from_pylist(self.rows[name], to_arrow_schema(schema))
+            table = pa.Table.from_pylist(self.rows[name], to_arrow_schema(SCHEMAS[name]))
             pq.write_table(table, target / f"{part}.parquet")
         return str(folder)
 

@@ -1,8 +1,8 @@
 """Helpers for making small frames, comparing results and interrupting jobs."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.sources.schemas import SCHEMAS
+from wardmetrics.storage.outputs import OutputFolder
 
 
 def table(spark: SparkSession, content: Iterable[tuple], columns: str) -> DataFrame:
@@ -35,14 +36,33 @@ def data_files(folder: str | Path) -> list[Path]:
     return sorted(Path(folder).rglob("part-*.parquet"))
 
 
-@contextmanager
-def stopping_at(owner: object, name: str, call: int) -> Iterator[None]:
+def files_by_year(folder: Path) -> dict[int, list[Path]]:
+    return {int(year.name.partition("=")[2]): data_files(year) for year in folder.glob("*=*")}
+
+
+def rewritten_years(folder: Path, before: dict[int, list[Path]]) -> list[int]:
+    """The years of a table whose files are not those that ``files_by_year`` found ``before``."""
+    return sorted(year for year, now in files_by_year(folder).items() if now != before.get(year))
+
+
+def stopping_at(owner: object, name: str, call: int) -> AbstractContextManager:
     """Expect the block to be stopped just after the given call of a function has done its work."""
-    original, calls = getattr(owner, name), count(1)
+    calls = count(1)
+    return _stopping(owner, name, lambda *_: next(calls) == call)
+
+
+def stopping_after_year(year: int) -> AbstractContextManager:
+    """Expect the block to be stopped once a year is written, before it is recorded as finished."""
+    return _stopping(OutputFolder, "replace_years", lambda *arguments: year in arguments[4])
+
+
+@contextmanager
+def _stopping(owner: object, name: str, is_last: Callable[..., bool]) -> Iterator[None]:
+    original = getattr(owner, name)
 
     def stopping(*arguments, **options):
         result = original(*arguments, **options)
-        if next(calls) == call:
+        if is_last(*arguments):
             raise InterruptedError("stopped by the test")
         return result
 

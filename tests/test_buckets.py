@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows
+from wardmetrics import HospitalData
 from wardmetrics.catalog import runnables
 from wardmetrics.definitions import sql_definition
 from wardmetrics.jobs.loading import bucketed_input_copy
@@ -31,10 +32,20 @@ def test_stay_tables_join_without_a_shuffle(spark, sample_dir, copy, name):
     assert_matches_sql(result, sample_dir, sql_definition(name))
 
 
-def test_a_table_with_a_hot_stay_is_not_bucketed(splitting_spark, awkward_dir, tmp_path):
-    bucketed_input_copy(splitting_spark, awkward_dir, tmp_path)
+def test_only_the_folders_of_the_wanted_years_are_read(spark, copy):
+    stays = HospitalData(spark, copy).of_files([2019, 2020]).stays
+    plan = stays._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*IN \(2019,2020\)", plan)
+
+
+def test_the_result_counts_every_row_and_names_the_tables_left_without_buckets(
+    splitting_spark, awkward_dir, tmp_path
+):
+    report = bucketed_input_copy(splitting_spark, awkward_dir, tmp_path)
+    assert_matches_sql(report.drop("buckets"), awkward_dir, sql_definition("stay_table_sizes"))
     bucketed = sorted(path.parent.stem for path in tmp_path.glob("*/_buckets"))
     assert bucketed == ["regroupings", "stay_links", "stays"]
+    assert sorted({name for name, *_, buckets in rows(report) if buckets}) == bucketed
 
 
 def test_the_input_is_never_overwritten(spark, tmp_path):

@@ -14,6 +14,7 @@ from wardmetrics.jobs.exports import distinct_patients_approx
 from wardmetrics.plans.activity.patients import returning_patients_approx
 from wardmetrics.plans.activity.peers import facility_peer_groups
 from wardmetrics.plans.quality.audit import coding_audit_sample
+from wardmetrics.sources.schemas import SCHEMAS
 
 USABLE_LINKS = "stay_links WHERE patient_id NOT IN ('xxxxxxxxxxxxxxxxx', 'BXXXXXXXXXXXXXXXX')"
 
@@ -43,6 +44,7 @@ def test_returning_patients_are_close_when_the_summaries_overflow(spark, tmp_pat
     patients = {2020: range(300_000), 2021: range(200_000, 500_000), 2022: range(499_000, 700_000)}
     for year, ids in patients.items():
         links = spark.range(ids.start, ids.stop).selectExpr("string(id) AS patient_id")
+        links = links.to(SCHEMAS["stay_links"]).drop("file_year")
         links.write.parquet(f"{tmp_path}/stay_links.parquet/file_year={year}")
     expected = []
     for first, second in combinations(patients, 2):

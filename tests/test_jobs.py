@@ -2,11 +2,19 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import FACILITY, Tables, day
-from tests.support import data_files, rows, stopping_at
+from tests.support import (
+    data_files,
+    files_by_year,
+    rewritten_years,
+    rows,
+    stopping_after_year,
+    stopping_at,
+)
 from wardmetrics import HospitalData
 from wardmetrics.cli import main
 from wardmetrics.jobs import comorbidity, exports, indicators, occupancy, population, surgery
@@ -51,32 +59,68 @@ def test_cohort_job_stores_base_and_described_cohort_and_can_be_rerun(spark, fol
     ]
 
 
-def test_occupancy_resumes_at_the_unfinished_year(spark, folder, tmp_path):
-    def run():
-        return occupancy.bed_occupancy_daily(spark, folder, tmp_path, years=[2018, 2019, 2020])
-
-    with stopping_at(OutputFolder, "replace_year", call=2):
-        run()
-    finished = data_files(tmp_path / "daily_occupancy" / "year=2018")
-    assert rows(run(), "census_date", "patients") == [
-        (day(f"{year}-06-01"), 1) for year in (2018, 2019, 2020)
+def test_occupancy_resumes_at_the_unfinished_years(spark, folder, tmp_path):
+    with stopping_after_year(2023):
+        occupancy.bed_occupancy_daily(spark, folder, tmp_path)
+    before = files_by_year(tmp_path / "daily_occupancy")
+    resumed = occupancy.bed_occupancy_daily(spark, folder, tmp_path)
+    assert rows(resumed, "census_date", "patients") == [
+        (day(f"{year}-06-01"), 1) for year in (2018, 2019, 2020, 2023)
     ]
-    assert data_files(tmp_path / "daily_occupancy" / "year=2018") == finished
+    assert rewritten_years(tmp_path / "daily_occupancy", before) == [2023]
+
+
+def test_a_correction_of_the_same_size_is_recomputed_for_its_years_only(spark, tmp_path):
+    folder, output = hospital().write(tmp_path / "in", without="unit_beds"), tmp_path / "out"
+
+    def declare(year: int, count: int) -> int:
+        path = Path(folder, "unit_beds.parquet", f"file_year={year}", "units.parquet")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        unit = {"facility_id": [FACILITY], "unit_type": ["01A"]}
+        pq.write_table(pa.table(unit | {"bed_count": pa.array([count], pa.int32())}), path)
+        return path.stat().st_size
+
+    sizes = {year: declare(year, 2) for year in (2018, 2023)}
+    occupancy.bed_occupancy_daily(spark, folder, output)
+    before = files_by_year(output / "daily_occupancy")
+    assert declare(2023, 4) == sizes[2023]
+    corrected = occupancy.bed_occupancy_daily(spark, folder, output)
+    assert [count for _, count in rows(corrected, "census_date", "beds")] == [2, None, None, 4]
+    assert rewritten_years(output / "daily_occupancy", before) == [2023]
 
 
 def test_volumes_resume_without_doubling_a_year_and_replace_an_earlier_run(spark, folder, tmp_path):
-    def run(*years):
-        surgery.surgery_volume_tables(spark, folder, tmp_path, years, years_per_pass=1)
+    def run(**options):
+        surgery.surgery_volume_tables(spark, folder, tmp_path, **options)
         return rows(spark.read.parquet(f"{tmp_path}/facility_act_volumes"))
 
-    with stopping_at(OutputFolder, "replace_years", call=2):
-        run(2018, 2019)
-    finished = data_files(tmp_path / "act_volumes" / "file_year=2018")
-    both_years = [(FACILITY, "X", 1, 1, 2018), (FACILITY, "X", 1, 1, 2019)]
-    assert run(2018, 2019) == both_years
-    assert data_files(tmp_path / "act_volumes" / "file_year=2018") == finished
-    assert run(2020) == [(FACILITY, "X", 1, 1, 2020)]
-    assert run(2018, 2019) == both_years
+    with stopping_after_year(2023):
+        run()
+    before = files_by_year(tmp_path / "facility_volumes")
+    every_year = [(FACILITY, "X", 1, 1, year) for year in (2018, 2019, 2020, 2023)]
+    assert run() == every_year
+    assert rewritten_years(tmp_path / "facility_volumes", before) == [2023]
+    assert run(years=[2020]) == every_year[2:3]
+    assert run(years=[2018, 2019]) == every_year[:2]
+
+
+def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path):
+    folder = hospital().write(tmp_path / "in")
+    (stays,) = Path(folder, "stays.parquet").iterdir()
+    pq.write_table(pq.read_table(stays).drop_columns("age"), stays)
+    for job in (readmission_surgical_cohort, comorbidity.person_conditions):
+        with pytest.raises(ValueError, match="stays.age should be int but is missing"):
+            job(spark, folder, tmp_path / "out")
+    with pytest.raises(ValueError, match="stays.age"):
+        HospitalData(spark, folder).stream("stays")
+    assert not (tmp_path / "out").exists()
+
+
+def test_stored_stay_scores_describe_their_stays(spark, folder, tmp_path):
+    comorbidity.stay_comorbidity_score(spark, folder, tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/stay_scores")
+    described = rows(stored, "score", "admit_date", "discharge_date", "age", "ghm", "birth_rank")
+    assert described == [(1, day("2023-06-01"), day("2023-06-01"), 40, "08C481", None)]
 
 
 def test_refresh_rewrites_only_the_years_that_a_delivery_touches(spark, tmp_path):

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.builders import FACILITY, Tables
-from tests.support import data_files, rows
+from tests.support import data_files, files_by_year, rewritten_years, rows, stopping_after_year
 from wardmetrics import HospitalData
 from wardmetrics.jobs.loading import load_code_list, load_unit_files, stay_validation
 from wardmetrics.sources.tables import InputError
@@ -58,6 +58,16 @@ def test_only_a_year_delivered_again_is_loaded_again(spark, deliver, tmp_path):
     assert data_files(output / "unit_segments" / "file_year=2018") == kept
 
 
+def test_a_stopped_load_resumes_at_the_unfinished_year(spark, deliver, tmp_path):
+    for year in (2016, 2017, 2018):
+        source = deliver(f"units_{year}.csv", OLD_HEADER, "f;s;1;;;;;")
+    with stopping_after_year(2018):
+        load_unit_files(spark, source, tmp_path)
+    before = files_by_year(tmp_path / "unit_segments")
+    assert rows(load_unit_files(spark, source, tmp_path), "file_year") == [(2016,), (2017,), (2018,)]
+    assert rewritten_years(tmp_path / "unit_segments", before) == [2018]
+
+
 def test_delivery_in_the_wrong_layout_is_refused(spark, deliver):
     with pytest.raises(InputError, match="lacks the columns rum_order"):
         load_unit_files(spark, deliver("units_2020.csv", OLD_HEADER))

@@ -31,18 +31,46 @@ def test_replacing_years_spares_the_others_and_empties_those_without_rows(spark,
     output.replace_years("t", table(spark, [(1, 1), (2, 1), (3, 1)], YEARLY), "year", [1, 2, 3])
     spared = data_files(output.path("t", "year=1"))
     again = table(spark, [(1, 2), (2, 2), (4, 2)], YEARLY)
-    assert rows(output.replace_years("t", again, "year", [2, 3, 4])) == [(2, 2), (4, 2)]
+    output.replace_years("t", again, "year", [2, 3, 4])
+    assert rows(output.read_years("t", again.schema, "year", [2, 3, 4])) == [(2, 2), (4, 2)]
     assert rows(output.read("t", again.schema)) == [(1, 1), (2, 2), (4, 2)]
     assert data_files(output.path("t", "year=1")) == spared
 
 
 def test_a_year_is_conformed_to_the_declared_schema(spark, output):
+    added = table(spark, [("x", 7, 2020)], f"{KEYED}, year int")
     for _ in range(2):
-        output.replace_year("t", table(spark, [("x", 7)], KEYED), "year", 2020, schema(value=COUNT))
+        output.replace_years("t", added, "year", [2020], schema(value=COUNT))
     stored = spark.read.parquet(output.path("t"))
     assert (stored.dtypes, rows(stored)) == ([("value", "bigint"), ("year", "int")], [(7, 2020)])
 
 
+@pytest.mark.parametrize(
+    "method, arguments",
+    [
+        ("replace", []),
+        ("replace_partitioned", ["year"]),
+        ("replace_year", ["year", 1]),
+        ("replace_years", ["year", [1]]),
+    ],
+)
+def test_a_failed_rerun_leaves_the_old_table_readable(spark, output, method, arguments):
+    first, write = table(spark, [(1, 5)], YEARLY), getattr(output, method)
+    write("t", first, *arguments)
+    with pytest.raises(Exception, match="disk full"):
+        failing = F.raise_error("disk full").cast("int")
+        write("t", first.repartition(2).withColumn("value", failing), *arguments)
+    assert rows(output.read("t", first.schema)) == [(1, 5)]
+    assert not data_files(output.path("_staging"))
+
+
+def test_a_table_can_be_replaced_from_itself_and_the_old_one_is_kept(spark, output):
+    stored = output.replace("t", table(spark, [(1, 5)], YEARLY))
+    assert rows(output.replace("t", stored.withColumn("value", F.lit(6)))) == [(1, 6)]
+    (kept,) = Path(output.path("_replaced")).glob("*/t")
+    assert rows(spark.read.parquet(str(kept))) == [(1, 5)]
+
+
 def test_a_step_is_finished_only_after_success_and_for_the_same_inputs(output):
     progress, other = Progress(output, "job", "input"), Progress(output, "job", "other input")
     with progress.running(1, 2):
@@ -81,14 +109,18 @@ def test_a_failed_write_changes_nothing(spark, keyed):
     assert (keyed.version, rows(keyed.read())) == (0, [("a", 1)])
 
 
-def test_changes_are_folded_into_a_whole_table(spark, keyed, monkeypatch):
+def test_changes_are_folded_in_the_touched_partitions_only(spark, output, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 1)
-    keyed.update(table(spark, [("a", 1), ("b", 1), ("c", 1)], KEYED))
-    keyed.update(table(spark, [("a", 2)], KEYED))
-    keyed.update(table(spark, [("d", 3)], KEYED), deletes=table(spark, [("b", 0)], KEYED))
-    newest = max(Path(keyed.path).glob("[0-9]*"))
-    assert newest.name.endswith("whole")
-    assert rows(spark.read.parquet(str(newest)), "key", "value") == [("a", 2), ("c", 1), ("d", 3)]
+    keyed = VersionedTable(output, "keyed", schema(key=TEXT, value=INT), ["key"], "length(key)")
+    keyed.update(table(spark, [(key, 1) for key in ("a", "b", "c", "xx", "yyy")], KEYED))
+    keyed.update(table(spark, [("a", 2), ("xx", 2), ("yyy", 2)], KEYED))
+    gone = table(spark, [("b", 0), ("yyy", 0)], KEYED)
+    keyed.update(table(spark, [("d", 3), (None, 3)], KEYED), deletes=gone)
+
+    newest = spark.read.parquet(str(max(Path(keyed.path).glob("[0-9]*")))).where("NOT _deleted")
+    folded = [("a", 2), ("c", 1), ("d", 3)]
+    assert rows(newest.where("_whole = 'true'"), "key", "value") == folded
+    assert rows(VersionedTable(output, "keyed").read()) == [(None, 3), *folded, ("xx", 2)]
 
 
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark):

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import Tables, day
-from tests.support import assert_matches_sql, rows, stopping_at
+from tests.support import assert_matches_sql, data_files, rows, stopping_at
 from wardmetrics.catalog import runnables
 from wardmetrics.definitions import sql_definition
 from wardmetrics.sources.schemas import SCHEMAS
-from wardmetrics.storage.versioned import VersionedTable
+from wardmetrics.storage.versioned import VersionedTable, hashed
 from wardmetrics.streaming.activity import stream_surgery_volumes
 from wardmetrics.streaming.readmission import stream_readmission_alerts
 from wardmetrics.streaming.runner import Pace
@@ -98,6 +98,28 @@ def test_late_stay_withdraws_an_alert(spark, tmp_path):
     assert stream_readmission_alerts(spark, later.write(landing, "late"), output).isEmpty()
 
 
+def test_a_batch_of_one_patient_reads_and_writes_one_partition(spark, tmp_path):
+    tables = Tables()
+    for patient in map(str, range(40)):
+        tables.stay(patient, "2020-01-01", "2020-01-05")
+        tables.stay(patient, "2020-01-20", "2020-01-22")
+    later = hold_back(tables, "stay_links")
+    landing, output = tmp_path / "landing", tmp_path / "out"
+    assert stream_readmission_alerts(spark, tables.write(landing), output).count() == 39
+
+    # The other partitions are deliberately corrupted for a while, so reading any would fail.
+    (own,) = spark.sql(f"SELECT {hashed(spark, "'39'")}").first()
+    others = {f: f.read_bytes() for f in data_files(output) if f.parent.name != f"_part={own}"}
+    for file in others:
+        file.write_bytes(b"unreadable")
+    alerts = stream_readmission_alerts(spark, later.write(landing, "late"), output)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert len(others) > 10 and alerts.count() == 40
+    assert [path.name for path in output.glob("*/*-changes/*/_part=*")] == [f"_part={own}"] * 2
+
+
 def test_late_claim_joins_two_spells(spark, tmp_path):
     tables = Tables()
     dates = [day("2016-01-01"), day("2016-06-29"), day("2016-03-31")]

@@ -12,8 +12,12 @@ from wardmetrics.catalog import runnables
 from wardmetrics.functions.charlson import CATEGORIES
 from wardmetrics.functions.dates import year_range
 from wardmetrics.session import build_session
+from wardmetrics.sources.tables import PLACEHOLDERS_SETTING
 from wardmetrics.storage.outputs import OutputFolder
 
+# Parameters that are set through the options which every command has.
+_COMMON = ("output_dir", "placeholders")
+
 # How a parameter of each type is written on the command line.
 _OPTIONS = {
     int: {"type": int},
@@ -35,6 +39,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     given = vars(_parser(commands).parse_args(arguments))
     name, function = given["command"], commands[given["command"]]
     spark = spark or build_session()
+    if given["placeholders"] is not None:
+        spark.conf.set(PLACEHOLDERS_SETTING, ",".join(given["placeholders"]))
     options = _values(function, given, spark)
     if "output_dir" in inspect.signature(function).parameters:
         result = function(spark, given["input"], given["output"], **options)
@@ -53,13 +59,14 @@ def _parser(commands: Mapping[str, Callable]) -> argparse.ArgumentParser:
         command = choices.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="where to read")
         command.add_argument("--output", required=True, help="the folder that gets the tables")
+        command.add_argument("--placeholders", nargs="*", help="the ids of unknown patients")
         _add_options(command, function)
     return parser
 
 
 def _settings(function: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(function).parameters.values()
-    return [p for p in parameters if p.default is not p.empty and p.name != "output_dir"]
+    return [p for p in parameters if p.default is not p.empty and p.name not in _COMMON]
 
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:

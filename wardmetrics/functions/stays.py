@@ -17,7 +17,7 @@ TRANSFER_MODES = ("0", "6", "7")
 # The stay type of a service performed for another facility, which files the stay itself.
 SERVICE_STAY = "B"
 
-# Pseudonyms that stand for "patient unknown", and so are shared by unrelated people.
+# The usual pseudonyms that stand for "patient unknown", and so are shared by unrelated people.
 PLACEHOLDER_PATIENTS = ("xxxxxxxxxxxxxxxxx", "BXXXXXXXXXXXXXXXX")
 
 # What is written in place of a diagnosis that was not coded, or whose summary is absent.
@@ -28,12 +28,6 @@ NO_SUMMARY = "RSSABS"
 UNIT_ORDER_RENAMED_IN = 2020
 
 
-def usable_patient(placeholders: Iterable[str] = PLACEHOLDER_PATIENTS) -> Column:
-    """Whether ``patient_id`` stands for one patient."""
-    patient = F.col("patient_id")
-    return patient.isNotNull() & ~patient.isin(list(placeholders))
-
-
 def _all_passed(return_codes: Iterable[str]) -> Column:
     return reduce(operator.and_, [F.col(code).eqNullSafe("0") for code in return_codes])
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.charlson import WEIGHTS
-from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS
 from wardmetrics.jobs.population import store_population
 from wardmetrics.operators.code_list import CodeList
 from wardmetrics.plans.comorbidity import persons, stays
@@ -15,7 +14,7 @@ from wardmetrics.sources.schemas import INT, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.progress import Progress
-from wardmetrics.storage.versioned import VersionedTable
+from wardmetrics.storage.versioned import VersionedTable, hashed
 
 CONDITION_INPUTS = (
     "beneficiaries",
@@ -44,12 +43,13 @@ def stay_comorbidity_score(
 
     ``cohort`` has the column ``patient_id`` and defaults to the whole registry. ``codes`` has
     ``category`` and ``code`` and defaults to the list ``stay_comorbidity``. Stays without any
-    associated diagnosis are not scored. Replaces that year of the table ``stay_scores``.
+    associated diagnosis are not scored. Replaces that year of the table ``stay_scores``, which also
+    has each stay's dates, age, case group and birth rank.
     """
     data, output = HospitalData(spark, data_dir).of_files([year]), OutputFolder(spark, output_dir)
     selected = stays.cohort_stays(data, cohort, None if codes is None else CodeList(codes))
-    scores = stays.stay_scores(selected, weights)
-    return output.replace_year("stay_scores", scores, "file_year", year)
+    scores = stays.stay_scores(selected, weights, keep=stays.DESCRIPTION)
+    return output.replace_year("stay_scores", scores, "file_year", year).drop(*stays.DESCRIPTION)
 
 
 def person_conditions(
@@ -57,7 +57,7 @@ def person_conditions(
     data_dir: str,
     output_dir: str | None = None,
     year: int = STUDY_YEAR,
-    placeholders: Sequence[str] = PLACEHOLDER_PATIENTS,
+    placeholders: Sequence[str] | None = None,
 ) -> DataFrame:
     """Find each person's conditions at the start of a year, from all evidence, and correct them.
 
@@ -65,10 +65,11 @@ def person_conditions(
     severe form replaces the mild one. The population, the crosswalk and the code list that was
     applied are stored first; then that year of the table ``conditions`` is replaced.
     """
-    data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
+    data, output = HospitalData(spark, data_dir, placeholders), OutputFolder(spark, output_dir)
+    data.verify(*CONDITION_INPUTS)
     _, crosswalk = store_population(data, output)
     output.replace("condition_codes", data.code_list("person_comorbidity").entries)
-    conditions = persons.as_pairs(persons.condition_sets(data, year, placeholders, crosswalk))
+    conditions = persons.as_pairs(persons.condition_sets(data, year, crosswalk))
     return output.replace_year("conditions", conditions, "study_year", year)
 
 
@@ -100,7 +101,9 @@ def condition_corrections_merge(
     a stop in between loses neither the changes nor their reasons.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
-    table = VersionedTable(output, "merged_conditions", CONDITION_SCHEMA, CONDITION_SCHEMA.names)
+    data.verify(*CONDITION_INPUTS)
+    key, by_person = CONDITION_SCHEMA.names, hashed(spark, "person_id")
+    table = VersionedTable(output, "merged_conditions", CONDITION_SCHEMA, key, by_person)
     progress = Progress(output, "merged_conditions", year, data.fingerprint(*CONDITION_INPUTS))
     if not progress.is_finished("log"):
         with progress.running("log"):

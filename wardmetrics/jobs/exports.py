@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.stays import usable_patient
 from wardmetrics.operators.histories import Histories, following, position
 from wardmetrics.operators.ranking import number_rows
 from wardmetrics.operators.skew import HotKeys
@@ -36,7 +35,7 @@ def patient_history_export(
     """
     data = HospitalData(spark, data_dir)
     columns = [*STAY_KEY, "patient_id", "admit_date", "discharge_date"]
-    links = data.stay_links.where(usable_patient()).select(*columns)
+    links = data.stay_links.where(data.usable_patient).select(*columns)
     stays = Histories.of(
         links.join(data.stays.select(*STAY_KEY, "exit_mode"), STAY_KEY, "left"),
         key=["patient_id"],
@@ -63,5 +62,5 @@ def distinct_patients_approx(
     The summaries are stored as ``patient_summaries``. Any other set of facilities and years can
     be counted from them with ``hll_union_agg``, without reading the stays again.
     """
-    summaries = patient_summaries(HospitalData(spark, data_dir).stay_links)
+    summaries = patient_summaries(HospitalData(spark, data_dir))
     return patient_totals(OutputFolder(spark, output_dir).replace("patient_summaries", summaries))

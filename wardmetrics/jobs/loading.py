@@ -1,11 +1,13 @@
 """Jobs that prepare the input: loading text deliveries, bucketing and validating the tables."""
 
+import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.operators.skew import HotKeys, shuffle_tasks
+from wardmetrics.operators.skew import HotKeys
 from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.plans.quality import validation
 from wardmetrics.sources import deliveries
@@ -16,6 +18,8 @@ from wardmetrics.storage import files
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.progress import Progress
 
+ROWS_PER_BUCKET = 20_000_000
+
 
 def load_code_list(
     spark: SparkSession,
@@ -45,11 +49,17 @@ def load_unit_files(
     found = deliveries.find_deliveries(spark, source)
     inputs = {year: files.fingerprint(spark, path) for year, path in found.items()}
     progress = Progress(output, "unit_segments", separator, multiline, per_step=inputs)
-    if years := progress.unfinished(found):
-        pending = {year: found[year] for year in years}
-        rows = deliveries.read_unit_files(spark, pending, separator, multiline)
-        with progress.running(*years):
-            output.replace_years("unit_segments", rows, "file_year", years)
+    # Every header is checked before any year is written.
+    pending = {
+        year: deliveries.read_unit_files(spark, {year: found[year]}, separator, multiline)
+        for year in progress.unfinished(found)
+    }
+
+    def store(years: Sequence[int]) -> None:
+        for year in years:
+            output.replace_years("unit_segments", pending[year], "file_year", [year])
+
+    progress.finish(pending, store)
     if not files.exists(spark, output.path("unit_segments")):
         return from_rows(spark, [], deliveries.UNIT_TABLE)
     return output.read("unit_segments", deliveries.UNIT_TABLE)
@@ -61,26 +71,36 @@ def bucketed_input_copy(
     """Copy the input folder with its stay tables bucketed by stay, and count what each year holds.
 
     Nearly every job starts by joining these tables. Run on the copy, it does so without a shuffle,
-    so the cost is paid once per delivery. ``buckets`` defaults to the number of shuffle partitions.
-    A table with a hot stay is copied as it is, since one task would have to read that bucket.
+    so the cost is paid once per delivery. The tables are stored by year. By default there are enough
+    ``buckets`` for ``ROWS_PER_BUCKET`` rows of the largest table in each, and for every core.
+
+    One task reads a bucket, so a table with a hot stay is copied without buckets, and jobs then
+    spread that stay as usual. The result's ``buckets`` is null for such a table.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
     if files.qualified(spark, output.root) == files.qualified(spark, data_dir):
         raise ValueError("The copy needs a folder of its own")
-    copy = HospitalData(spark, output.root)
+    data.verify(*SCHEMAS)
+    if buckets is None:
+        largest = max(data.table(name).count() for name in STAY_TABLES)
+        buckets = max(math.ceil(largest / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+
+    copy, reports = HospitalData(spark, output.root), []
     for name in SCHEMAS:
-        if name in STAY_TABLES and not HotKeys.find(data.table(name), *STAY_KEY):
-            write_bucketed(data.table(name), copy.path(name), buckets or shuffle_tasks(spark))
+        rows, folder = data.table(name), f"{name}.parquet"
+        if name not in STAY_TABLES:
+            output.replace(folder, rows)
+            continue
+        used = None if HotKeys.find(rows, *STAY_KEY) else buckets
+        if used:
+            with output.replacing(folder) as staged:
+                write_bucketed(rows, staged, used)
         else:
-            data.table(name).write.parquet(copy.path(name), mode="overwrite")
-
-    counts = [
-        copy.table(name)
-        .groupBy(F.lit(name).alias("table_name"), "file_year")
-        .agg(F.count("*").alias("row_count"))
-        for name in STAY_TABLES
-    ]
-    return reduce(DataFrame.union, counts)
+            output.replace_partitioned(folder, rows, "file_year")
+        by_year = copy.table(name).groupBy(F.lit(name).alias("table_name"), "file_year")
+        layout = F.lit(used).cast("int").alias("buckets")
+        reports.append(by_year.agg(F.count("*").alias("row_count"), layout))
+    return reduce(DataFrame.union, reports)
 
 
 def stay_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from wardmetrics.plans.occupancy.beds import DAILY_SCHEMA, EVERYWHERE, OCCUPANCY
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.progress import Progress
-from wardmetrics.storage.scratch import materialize
 
 INPUTS = ("stay_links", "unit_segments", "unit_beds")
 
@@ -21,21 +20,24 @@ def bed_occupancy_daily(
     output_dir: str | None = None,
     years: Sequence[int] = OCCUPANCY_YEARS,
     scope: Scope = EVERYWHERE,
+    years_per_pass: int = 2,
 ) -> DataFrame:
     """Count the stays present each day per facility and unit type, over that year's beds.
 
-    Years are added one by one to the table ``daily_occupancy``. After a stop, only those not yet
-    recorded are computed, and a year that was half written is replaced, not doubled.
+    Years are added to the table ``daily_occupancy`` a few per pass, since a file serves two years.
+    Only the years that are unfinished, or whose files have changed, are computed, and each replaces
+    what was stored for it.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
-    progress = Progress(output, "daily_occupancy", scope, data.fingerprint(*INPUTS))
-    if pending := progress.unfinished(years):
-        # A file serves two years, so all are computed in one pass over the files.
-        days = materialize(beds.daily_occupancy(scope.restrict(data), pending))
-        for year in pending:
-            with progress.running(year):
-                of_year = days.where(F.year("census_date") == year)
-                output.replace_year("daily_occupancy", of_year, "year", year, DAILY_SCHEMA)
+    data.verify(*INPUTS)
+
+    def store(batch: Sequence[int]) -> None:
+        days = beds.daily_occupancy(scope.restrict(data), batch)
+        days = days.withColumn("year", F.year("census_date"))
+        output.replace_years("daily_occupancy", days, "year", batch, DAILY_SCHEMA)
+
+    inputs = {year: data.of_files([year, year + 1]).fingerprint(*INPUTS) for year in years}
+    Progress(output, "daily_occupancy", scope, per_step=inputs).finish(years, store, years_per_pass)
     return output.read_years("daily_occupancy", DAILY_SCHEMA, "year", years)
 
 

@@ -13,10 +13,11 @@ from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.progress import Progress
 from wardmetrics.storage.scratch import materialize
-from wardmetrics.storage.versioned import VersionedTable
+from wardmetrics.storage.versioned import VersionedTable, hashed
 
 CURRENT_SCHEMA = StructType([*SCHEMAS["beneficiaries"], StructField("outcome", TEXT)])
 
+_PAIR = ["person_id", "patient_id"]
 # The greater of two records is the newer. Every other column takes part, to settle ties.
 _PRECEDENCE = ["updated_on"] + [
     name for name in SCHEMAS["beneficiaries"].names if name not in ("person_id", "updated_on")
@@ -26,7 +27,9 @@ _PRECEDENCE = ["updated_on"] + [
 def store_population(data: HospitalData, output: OutputFolder) -> tuple[DataFrame, DataFrame]:
     """Replace the tables ``population`` and ``crosswalk``, and return them."""
     members = output.replace("population", population.population(data.beneficiaries))
-    return members, _store_crosswalk(output, members.select("person_id", "patient_id").distinct())
+    # Few members share a pair, so the one shuffle that orders the pairs can also merge them.
+    pairs = members.select(*_PAIR).repartitionByRange(*_PAIR).distinct()
+    return members, output.replace("crosswalk", pairs.sortWithinPartitions(*_PAIR))
 
 
 def study_population(
@@ -54,7 +57,7 @@ def population_checks(
 def id_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the pairs of registry person and hospital pseudonym of the study population."""
     pairs = population.crosswalk(HospitalData(spark, data_dir).beneficiaries)
-    return _store_crosswalk(OutputFolder(spark, output_dir), pairs)
+    return OutputFolder(spark, output_dir).replace("crosswalk", materialize(pairs), order=_PAIR)
 
 
 def merge_records(table: VersionedTable, batch: DataFrame) -> None:
@@ -82,7 +85,8 @@ def beneficiaries_upsert(
     repeated or merged in any order.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
-    table = VersionedTable(output, "current_beneficiaries", CURRENT_SCHEMA, ["person_id"])
+    key, by_person = ["person_id"], hashed(spark, "person_id")
+    table = VersionedTable(output, "current_beneficiaries", CURRENT_SCHEMA, key, by_person)
     progress = Progress(output, "current_beneficiaries", year, data.fingerprint("beneficiaries"))
     records, updated_on = data.beneficiaries, F.col("updated_on")
 
@@ -100,10 +104,6 @@ def beneficiaries_upsert(
     return table.read()
 
 
-def _store_crosswalk(output: OutputFolder, pairs: DataFrame) -> DataFrame:
-    return output.replace("crosswalk", pairs, order=["person_id", "patient_id"])
-
-
 def _store_checks(output: OutputFolder, members: DataFrame) -> DataFrame:
     counts = materialize(population.frequencies(members))
     for check in population.CHECKS:

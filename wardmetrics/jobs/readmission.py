@@ -1,16 +1,39 @@
 """Jobs that build a study year's readmission cohorts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardmetrics.functions import case_groups
 from wardmetrics.functions.stays import died
 from wardmetrics.plans.readmission.rules import MEDICAL, SURGICAL, CohortRules
 from wardmetrics.plans.readmission.selection import STUDY_YEARS
-from wardmetrics.plans.readmission.study import COHORT_COLUMNS, ReadmissionStudy
+from wardmetrics.plans.readmission.study import BASE_COLUMNS, COHORT_COLUMNS, ReadmissionStudy
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
 
 
+def readmission_base(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = STUDY_YEARS,
+) -> DataFrame:
+    """Store the base table: gaps between stays, patient exclusions and next year's follow-up stay.
+
+    ``gap_prev`` and ``gap_next`` are days from a discharge to the next admission, negative where
+    stays overlap. ``excluded`` marks all stays of a patient who has a barred stay that year.
+
+    These study years of the table ``readmission_base`` are replaced, and the others left alone.
+    It also holds the reasons for exclusions, the next discharge year and the type of care.
+    """
+    study = ReadmissionStudy(HospitalData(spark, data_dir), years, keep=["los_days"])
+    base, output = _labelled_base(study).drop("cohort"), OutputFolder(spark, output_dir)
+    output.replace_years("readmission_base", base, "study_year", years)
+    return output.read_years("readmission_base", base.schema, "study_year", years)[BASE_COLUMNS]
+
+
 def store_cohort(
     data: HospitalData, output: OutputFolder, rules: CohortRules, year: int
 ) -> DataFrame:
@@ -19,7 +42,7 @@ def store_cohort(
     The stored cohort also describes each stay: death, parts of its case group and type of care.
     """
     study = ReadmissionStudy(data, [year], [rules], keep=["los_days"])
-    base = output.replace_year(f"{rules.name}_base", study.base(), "study_year", year)
+    base = output.replace_year(f"{rules.name}_base", _labelled_base(study), "study_year", year)
     described = study.cohort(base).withColumns(
         {
             "died": died(),
@@ -56,3 +79,8 @@ def readmission_medical_cohort(
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
     return store_cohort(data, output, MEDICAL, year).select(*COHORT_COLUMNS)
+
+
+def _labelled_base(study: ReadmissionStudy) -> DataFrame:
+    labels = {"care_type": case_groups.care_type(), "same_day": F.col("los_days").eqNullSafe(0)}
+    return study.explained_base().withColumns(labels)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,30 +28,30 @@ def surgery_volume_tables(
     data_dir: str,
     output_dir: str | None = None,
     years: Sequence[int] = SURGERY_YEARS,
-    years_per_pass: int | None = None,
+    years_per_pass: int = 3,
 ) -> DataFrame:
     """Store total and same-day surgical volumes at three grains, and return them stacked.
 
     ``facility_volumes`` counts stays; ``facility_act_volumes`` and ``act_volumes`` count
-    procedures. Each is stored by year and replaces an earlier run's. After a stop, only the years
-    not yet recorded are done, so fewer ``years_per_pass`` than all make a stop lose less.
+    procedures. Each is stored by year and replaces an earlier run's. Only the years that are
+    unfinished, or whose files have changed, are counted.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
-    progress = Progress(output, "surgery_volumes", list(years), data.fingerprint(*INPUTS))
-    for batch in batched(progress.unfinished(years), years_per_pass or len(years)):
-        new_run = not any(map(progress.is_finished, years))
-        if new_run:
-            progress.forget()
-        with progress.running(*batch):
-            for grain, counts in volumes.count_volumes(data.of_files(batch))._asdict().items():
-                if new_run:
-                    output.replace_partitioned(f"{grain}_volumes", counts, "file_year")
-                else:
-                    output.replace_years(f"{grain}_volumes", counts, "file_year", batch)
-    stored = [
-        output.read_years(f"{grain}_volumes", volumes.STACKED_SCHEMA, "file_year", years)
-        for grain in volumes.Volumes._fields
-    ]
+    data.verify(*INPUTS)
+    tables = [f"{grain}_volumes" for grain in volumes.Volumes._fields]
+
+    def store(batch: Sequence[int]) -> None:
+        for name, counts in zip(tables, volumes.count_volumes(data.of_files(batch)), strict=True):
+            output.replace_years(name, counts, "file_year", batch)
+
+    inputs = {year: data.of_files([year]).fingerprint(*INPUTS) for year in years}
+    progress = Progress(output, "surgery_volumes", per_step=inputs)
+    progress.finish(years, store, years_per_pass)
+    for name in tables:
+        outside = output.stored_years(name, "file_year").difference(years)
+        progress.forget(outside)
+        output.withdraw_years(name, "file_year", outside)
+    stored = [output.read_years(name, volumes.STACKED_SCHEMA, "file_year", years) for name in tables]
     return volumes.Volumes(*stored).stacked()
 
 

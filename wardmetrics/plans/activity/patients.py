@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.stays import usable_patient
 from wardmetrics.sources.tables import HospitalData
 
 # Summary sizes as powers of two, for standard errors of 0.8% and 0.4%.
@@ -11,10 +10,10 @@ _HLL_SIZE = 14
 _THETA_SIZE = 16
 
 
-def patient_summaries(stay_links: DataFrame) -> DataFrame:
+def patient_summaries(data: HospitalData) -> DataFrame:
     """The ``stay_count`` and a HyperLogLog ``sketch`` of the patients, per year and facility."""
     return (
-        stay_links.where(usable_patient())
+        data.stay_links.where(data.usable_patient)
         .groupBy("file_year", "facility_id")
         .agg(
             F.count("*").alias("stay_count"),
@@ -37,7 +36,8 @@ def returning_patients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     One scan leaves a theta sketch per year. Unlike HyperLogLog these can be intersected, so the
     overlap is estimated directly and not as a small difference of large estimates.
     """
-    links = HospitalData(spark, data_dir).stay_links.where(usable_patient())
+    data = HospitalData(spark, data_dir)
+    links = data.stay_links.where(data.usable_patient)
     sketch = F.theta_sketch_agg(F.xxhash64("patient_id"), _THETA_SIZE).alias("sketch")
     years = F.sort_array(F.collect_list(F.struct("file_year", "sketch"))).alias("years")
     later_years = F.slice("years", F.col("place") + 2, F.size("years"))

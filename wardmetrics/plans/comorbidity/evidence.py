@@ -4,7 +4,7 @@ Three sources count: diagnoses of hospital stays and chronic-illness registratio
 before, and repeated dispensings of a drug for the condition.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,6 @@ from wardmetrics.functions import charlson
 from wardmetrics.functions.charlson import Category
 from wardmetrics.functions.dates import first_day, real_date
 from wardmetrics.functions.logic import holds, lookup
-from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS, usable_patient
 from wardmetrics.operators.skew import HotKeys, many_to_many_join, spread_join
 from wardmetrics.plans.coding.diagnoses import all_diagnoses
 from wardmetrics.plans.registry import population
@@ -67,13 +66,11 @@ def registration_counts_for(year: Column) -> Column:
     return ~begun_later & ~ended_earlier
 
 
-def hospital_records(
-    data: HospitalData, years: Sequence[int], placeholders: Iterable[str] = PLACEHOLDER_PATIENTS
-) -> DataFrame:
+def hospital_records(data: HospitalData, years: Sequence[int]) -> DataFrame:
     """Listed diagnoses in the files that ``years`` look back on, with mask, patient and dates."""
     data = data.of_files({*years, *(year - 1 for year in years)})
     listed = all_diagnoses(data, sift=data.code_list("person_comorbidity").keep_listed)
-    links = data.stay_links.where(usable_patient(placeholders))
+    links = data.stay_links.where(data.usable_patient)
     links = links.select(*STAY_KEY, "patient_id", "admit_date", "discharge_date")
     recorded = data.diagnoses.select(*STAY_KEY).union(data.unit_segments.select(*STAY_KEY))
     return spread_join(listed, links, STAY_KEY, hot=HotKeys.find(recorded, *STAY_KEY))
@@ -137,8 +134,8 @@ def lookback_evidence(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
         F.col("admit_date").alias("start_date"),
         F.col("discharge_date").alias("end_date"),
     )
-    holders = population.crosswalk(data.beneficiaries).where(usable_patient())
-    shared_ids = HotKeys.find(data.beneficiaries.where(usable_patient()), "patient_id")
+    holders = population.crosswalk(data.beneficiaries).where(data.usable_patient)
+    shared_ids = HotKeys.find(data.beneficiaries.where(data.usable_patient), "patient_id")
     diagnosed = many_to_many_join(materialize(diagnoses), holders, shared_ids)
 
     records = registered.select(*columns, F.lit("ALD").alias("origin")).unionByName(

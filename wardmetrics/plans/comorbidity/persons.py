@@ -10,7 +10,6 @@ from wardmetrics.functions.charlson import Category
 from wardmetrics.functions.dates import first_day, year_range
 from wardmetrics.functions.logic import holds
 from wardmetrics.functions.reshape import fan_out
-from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS, usable_patient
 from wardmetrics.operators.ranking import top_rows
 from wardmetrics.operators.skew import spread_join
 from wardmetrics.plans.comorbidity import evidence
@@ -25,10 +24,7 @@ CONCLUSIVE_CLAIMS = ("CCAM", "GHM")
 
 
 def diagnosed_masks(
-    data: HospitalData,
-    years: Sequence[int],
-    placeholders: Sequence[str] = PLACEHOLDER_PATIENTS,
-    crosswalk: DataFrame | None = None,
+    data: HospitalData, years: Sequence[int], crosswalk: DataFrame | None = None
 ) -> DataFrame:
     """Rows to be grouped by ``person_id``: what diagnoses and registrations show, and who counts.
 
@@ -44,11 +40,11 @@ def diagnosed_masks(
         return {f"mask_{year}": F.when(counts_for(F.lit(year)), F.col("mask")) for year in years}
 
     patients = (
-        evidence.hospital_records(data, years, placeholders)
+        evidence.hospital_records(data, years)
         .groupBy("patient_id")
         .agg(*[F.bit_or(m).alias(name) for name, m in by_year(evidence.stay_counts_for).items()])
     )
-    holders = holders.where(usable_patient(placeholders)).select("person_id", "patient_id")
+    holders = holders.where(data.usable_patient).select("person_id", "patient_id")
     diagnosed = spread_join(holders, patients, ["patient_id"]).drop("patient_id")
     registered = evidence.registration_records(data)
     registered = registered.withColumns(by_year(evidence.registration_counts_for))
@@ -58,10 +54,7 @@ def diagnosed_masks(
 
 
 def evidence_sets(
-    data: HospitalData,
-    year: int = STUDY_YEAR,
-    placeholders: Sequence[str] = PLACEHOLDER_PATIENTS,
-    crosswalk: DataFrame | None = None,
+    data: HospitalData, year: int = STUDY_YEAR, crosswalk: DataFrame | None = None
 ) -> DataFrame:
     """The uncorrected ``mask`` of each person, possibly empty, and if they are ``in_population``.
 
@@ -72,7 +65,7 @@ def evidence_sets(
     claims = _as_masks(treated).unionByName(_as_masks(proven))
     claimed = F.coalesce(F.bit_or("mask"), F.lit(0))
     return (
-        diagnosed_masks(data, [year], placeholders, crosswalk)
+        diagnosed_masks(data, [year], crosswalk)
         .unionByName(claims, allowMissingColumns=True)
         .groupBy("person_id")
         .agg(
@@ -83,13 +76,10 @@ def evidence_sets(
 
 
 def condition_sets(
-    data: HospitalData,
-    year: int = STUDY_YEAR,
-    placeholders: Sequence[str] = PLACEHOLDER_PATIENTS,
-    crosswalk: DataFrame | None = None,
+    data: HospitalData, year: int = STUDY_YEAR, crosswalk: DataFrame | None = None
 ) -> DataFrame:
     """``evidence_sets`` after the diabetes upgrade and the severity hierarchy."""
-    found = evidence_sets(data, year, placeholders, crosswalk)
+    found = evidence_sets(data, year, crosswalk)
     return found.withColumn("mask", charlson.corrected(F.col("mask")))
 
 

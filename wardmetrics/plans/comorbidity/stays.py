@@ -4,14 +4,14 @@ At this level mild and severe forms of a disease add up, and principal diagnoses
 they are the reason for the stay, not a comorbidity.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.functions import charlson
 from wardmetrics.functions.reshape import fan_out
-from wardmetrics.functions.stays import died, usable_patient, validly_linked
+from wardmetrics.functions.stays import died, validly_linked
 from wardmetrics.operators.code_list import CodeList
 from wardmetrics.operators.ranking import top_rows
 from wardmetrics.operators.skew import HotKeys, gather, spread_join
@@ -22,6 +22,9 @@ from wardmetrics.sources.tables import HospitalData
 
 SCORED_YEAR = 2023
 
+# What ``cohort_stays`` says of a stay besides its patient and categories.
+DESCRIPTION = ("admit_date", "discharge_date", "age", "ghm", "birth_rank")
+
 # How figures published earlier were made: the codes read per stay, and the points under age 50.
 LEGACY_CODES_READ = 20
 LEGACY_YOUNG_POINTS = 2
@@ -43,21 +46,24 @@ def with_comorbidity(stays: DataFrame, data: HospitalData) -> DataFrame:
 def cohort_stays(
     data: HospitalData, cohort: DataFrame | None = None, codes: CodeList | None = None
 ) -> DataFrame:
-    """The validly linked stays of a cohort that have associated diagnoses, with age and ``mask``.
+    """The validly linked stays of a cohort that have associated diagnoses, with their ``mask``.
 
     ``cohort`` has the column ``patient_id`` and defaults to the whole registry.
     """
     cohort = data.beneficiaries if cohort is None else cohort
-    patients = cohort.where(usable_patient()).select("patient_id").distinct()
-    links = data.stay_links.where(usable_patient() & validly_linked())
+    patients = cohort.where(data.usable_patient).select("patient_id").distinct()
+    links = data.stay_links.where(data.usable_patient & validly_linked())
+    links = links.select(*STAY_KEY, "patient_id", "admit_date", "discharge_date", "birth_rank")
     return (
-        spread_join(links.select(*STAY_KEY, "patient_id"), patients, ["patient_id"], "left_semi")
-        .join(data.stays.select(*STAY_KEY, "age"), STAY_KEY)
+        spread_join(links, patients, ["patient_id"], "left_semi")
+        .join(data.stays.select(*STAY_KEY, "age", "ghm"), STAY_KEY)
         .join(stay_masks(data.diagnoses, codes or data.code_list("stay_comorbidity")), STAY_KEY)
     )
 
 
-def stay_scores(stays: DataFrame, weights: Mapping[int, int] = charlson.WEIGHTS) -> DataFrame:
+def stay_scores(
+    stays: DataFrame, weights: Mapping[int, int] = charlson.WEIGHTS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Turn ``cohort_stays`` into 17 flags and the score, without and with points for age."""
     score = charlson.score(F.col("mask"), weights)
     age_points = charlson.age_points(F.col("age"))
@@ -68,6 +74,7 @@ def stay_scores(stays: DataFrame, weights: Mapping[int, int] = charlson.WEIGHTS)
         score.alias("score"),
         age_points.alias("age_points"),
         (score + age_points).alias("score_with_age"),
+        *keep,
     )
 
 

@@ -95,6 +95,30 @@ def occupancy_series(
     )
 
 
+def occupancy_stays(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = OCCUPANCY_YEARS,
+    scope: Scope = EVERYWHERE,
+) -> DataFrame:
+    """List the stays behind each year's bed occupancy, with entry year, exit year and length.
+
+    A ``census_year`` sees its own file and the next, which holds the stays that closed late.
+    """
+    data = HospitalData(spark, data_dir).of_files({*years, *(year + 1 for year in years)})
+    seen_by = F.explode(F.array(F.col("file_year") - 1, "file_year")).alias("census_year")
+    stays = scope.restrict(data).stay_links.select(
+        seen_by,
+        *STAY_KEY,
+        "admit_date",
+        "discharge_date",
+        F.year("admit_date").alias("entry_year"),
+        F.year("discharge_date").alias("exit_year"),
+        F.datediff("discharge_date", "admit_date").alias("nights"),
+    )
+    return stays.where(F.col("census_year").isin(list(years)))
+
+
 def bed_saturation_spells(
     spark: SparkSession, data_dir: str, years: Sequence[int] = OCCUPANCY_YEARS
 ) -> DataFrame:

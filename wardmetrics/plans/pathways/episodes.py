@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.logic import holds
-from wardmetrics.functions.stays import usable_patient, well_dated
+from wardmetrics.functions.stays import well_dated
 from wardmetrics.operators.as_of import join_as_of
 from wardmetrics.operators.histories import Histories, max_before
 from wardmetrics.operators.ranking import top_rows
@@ -18,7 +18,7 @@ DATE_ORDER = ["admit_date", "discharge_date", *STAY_KEY]
 
 def dated_stays(data: HospitalData) -> DataFrame:
     """The stays that can be placed in a history: a real patient, sound dates, not a duplicate."""
-    links = data.without_duplicates(data.stay_links).where(usable_patient() & well_dated())
+    links = data.without_duplicates(data.stay_links).where(data.usable_patient & well_dated())
     return links.select(*STAY_KEY, "patient_id", "admit_date", "discharge_date")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.stays import department, usable_patient
+from wardmetrics.functions.stays import department
 from wardmetrics.operators.as_of import join_as_of
 from wardmetrics.operators.ranking import share_of
 from wardmetrics.operators.skew import HotKeys
@@ -19,10 +19,10 @@ def patient_flows_by_department(spark: SparkSession, data_dir: str) -> DataFrame
     data = HospitalData(spark, data_dir)
     stays = (
         data.without_duplicates(data.stay_links)
-        .where(usable_patient() & F.col("admit_date").isNotNull())
+        .where(data.usable_patient & F.col("admit_date").isNotNull())
         .select("patient_id", "admit_date", "file_year", department().alias("care_department"))
     )
-    records = data.beneficiaries.where(usable_patient()).dropna(subset=["department", "updated_on"])
+    records = data.beneficiaries.where(data.usable_patient).dropna(subset=["department", "updated_on"])
     homes = records.groupBy("patient_id", F.col("updated_on").alias("admit_date")).agg(
         F.min("department").alias("home_department")
     )

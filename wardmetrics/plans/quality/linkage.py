@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.logic import sum_where
-from wardmetrics.functions.stays import usable_patient, validly_linked, well_chained
+from wardmetrics.functions.stays import validly_linked, well_chained
 from wardmetrics.operators.skew import spread_join
 from wardmetrics.sources.schemas import FACILITY_KEY, STAY_KEY
 from wardmetrics.sources.tables import HospitalData
@@ -18,7 +18,7 @@ def linkage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = HospitalData(spark, data_dir)
     per_patient = data.stay_links.groupBy(
-        *FACILITY_KEY, F.when(usable_patient(), F.col("patient_id")).alias("patient_id")
+        *FACILITY_KEY, F.when(data.usable_patient, F.col("patient_id")).alias("patient_id")
     ).agg(
         F.count("*").alias("stay_count"),
         F.count_if(well_chained()).alias("chained"),
@@ -50,7 +50,7 @@ def duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     same_stay = ["file_year", "patient_id", "admit_date", "discharge_date"]
     copies = links.where("duplicate").select(*same_stay, "facility_id", "stay_id")
     originals = (
-        links.where(~F.col("duplicate") & usable_patient())
+        links.where(~F.col("duplicate") & data.usable_patient)
         .groupBy(*same_stay)
         .agg(F.count("*").alias("found"), F.min(F.struct("facility_id", "stay_id")).alias("least"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardmetrics.functions.case_groups import major, root
 from wardmetrics.functions.logic import first_label
 from wardmetrics.functions.reshape import fan_out
-from wardmetrics.functions.stays import normal_diagnosis, service_stay, usable_patient
+from wardmetrics.functions.stays import normal_diagnosis, service_stay
 from wardmetrics.operators.ranking import share_of, top_rows
 from wardmetrics.operators.skew import spread_join
 from wardmetrics.plans.comorbidity.persons import STUDY_YEAR, condition_sets, person_scores
@@ -183,7 +183,7 @@ def readmission_by_comorbidity(
     Where several persons share a patient id, as twins do, the highest score stands for it.
     """
     data = HospitalData(spark, data_dir)
-    holders = data.beneficiaries.where(usable_patient()).select("person_id", "patient_id")
+    holders = data.beneficiaries.where(data.usable_patient).select("person_id", "patient_id")
     patients = (
         spread_join(holders, person_scores(condition_sets(data, year)), ["person_id"])
         .groupBy("patient_id")

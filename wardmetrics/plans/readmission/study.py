@@ -84,6 +84,18 @@ class ReadmissionStudy:
         """The stays that ended in the study year, and the next year's that may be readmissions."""
         return self._placed().rows.where("in_base").select(*self._base_columns)
 
+    def explained_base(self) -> DataFrame:
+        """``base``, with the next stay's discharge year and the grounds for each exclusion.
+
+        For each reason of ``rules.bars``, a flag of that name is the stay's own, and
+        ``<reason>_stays`` counts the patient's stays of the study year that have it.
+        """
+        reasons = list(rules.bars())
+        details = {f"{r}_stays": scan.count_in_group(F.col("in_year") & F.col(r)) for r in reasons}
+        details["next_discharge_year"] = scan.following("discharge_year")
+        placed = self._placed([*reasons, "discharge_year"], **details).rows
+        return placed.where("in_base").select(*self._base_columns, *reasons, *details)
+
     def index_stays(self, base: DataFrame | None = None) -> DataFrame:
         """Every index stay, with ``readmitted`` and its readmission's columns as ``next_<name>``.
 
@@ -121,18 +133,20 @@ class ReadmissionStudy:
         stays = F.when(readmitted, F.array(index, readmission)).otherwise(F.array(index))
         return self.outcomes(base).select(*PATIENT_KEY, F.inline(stays))
 
-    def _cohort_stays(self) -> DataFrame:
+    def _cohort_stays(self, carry: Sequence[str]) -> DataFrame:
         """One narrow row per cohort and selected stay that belongs in its histories."""
         year = F.col("discharge_year")
         early = is_in(F.col("discharge_month"), selection.FOLLOW_UP_MONTHS)
-        stays = selection.study_stays(self.data, self.years).select(
+        bars = rules.bars()
+        stays = selection.study_stays(self.data, self.years).withColumns(bars)
+        stays = stays.select(
             "study_year",
             "patient_id",
             "entry_mode",
-            *self._stay_columns,
+            *dict.fromkeys([*self._stay_columns, *carry]),
             year.eqNullSafe(F.col("study_year")).alias("in_year"),
             (year.eqNullSafe(F.col("study_year") + 1) & early).alias("in_follow_up"),
-            any_of(rules.bars().values()).alias("barred"),
+            any_of(map(F.col, bars)).alias("barred"),
         )
         if self._hot_patients:
             # Hot and ordinary patients are read apart, which should not repeat the joins.
@@ -140,9 +154,9 @@ class ReadmissionStudy:
         names = F.array(*[F.when(cohort.in_history(), cohort.name) for cohort in self.cohorts])
         return stays.withColumn("cohort", F.explode(names)).dropna(subset="cohort")
 
-    def _placed(self) -> Histories:
+    def _placed(self, carry: Sequence[str] = (), **details: scan.Scan) -> Histories:
         in_year, in_follow_up, barred = F.col("in_year"), F.col("in_follow_up"), F.col("barred")
-        placed = self._by_patient(self._cohort_stays()).scan(
+        placed = self._by_patient(self._cohort_stays(carry)).scan(
             seq=scan.position(),
             previous_discharge=scan.previous("discharge_date"),
             next_admission=scan.following("admit_date"),
@@ -150,6 +164,7 @@ class ReadmissionStudy:
             barred_stays=scan.count_in_group(in_year & barred),
             earlier_in_year=scan.count_before(in_year),
             earlier_in_follow_up=scan.count_before(in_follow_up),
+            **details,
         )
         gap_prev = F.datediff("admit_date", "previous_discharge")
         opens_next_year = (
@@ -206,17 +221,6 @@ class ReadmissionStudy:
         return F.coalesce(*[F.when(F.col("cohort") == c.name, rule(c)) for c in self.cohorts])
 
 
-def readmission_base(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS
-) -> DataFrame:
-    """Build the base table: gaps between stays, patient exclusions and next year's follow-up stay.
-
-    ``gap_prev`` and ``gap_next`` are days from a discharge to the next admission, negative where
-    stays overlap. ``excluded`` marks all stays of a patient who has a barred stay that year.
-    """
-    return ReadmissionStudy(HospitalData(spark, data_dir), years).base().select(*BASE_COLUMNS)
-
-
 def readmission_pairs(
     spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.stays import usable_patient
 from wardmetrics.operators.components import connected_components
 from wardmetrics.operators.skew import spread_join
 from wardmetrics.sources.tables import HospitalData
@@ -18,7 +17,7 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = HospitalData(spark, data_dir).beneficiaries
     identity = ["patient_id", "twin_rank"]
-    holders = records.where(usable_patient()).dropna(subset="twin_rank")
+    holders = records.where(data.usable_patient).dropna(subset="twin_rank")
     holders = holders.select(*identity, "person_id")
     shared = (
         holders.groupBy(*identity)

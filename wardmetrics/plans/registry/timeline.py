@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.stays import usable_patient
 from wardmetrics.operators.histories import Histories, position, previous
 from wardmetrics.operators.skew import HotKeys, many_to_many_join
 from wardmetrics.sources.tables import HospitalData
@@ -22,8 +21,8 @@ def person_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     every person who holds its patient id. Undated events are left out.
     """
     data = HospitalData(spark, data_dir)
-    holders = data.beneficiaries.where(usable_patient()).select("patient_id", "person_id")
-    links = data.stay_links.where(usable_patient())
+    holders = data.beneficiaries.where(data.usable_patient).select("patient_id", "person_id")
+    links = data.stay_links.where(data.usable_patient)
     links = links.select("patient_id", "admit_date", "facility_id")
     stays = many_to_many_join(links, holders.distinct(), HotKeys.find(holders, "patient_id"))
     # Whose timeline is long only shows after this join, so it is stored and then sampled.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.logic import holds
-from wardmetrics.functions.stays import died, usable_patient
+from wardmetrics.functions.stays import died
 from wardmetrics.operators.skew import HotKeys, spread_join
 from wardmetrics.plans.registry.population import latest_demographics
 from wardmetrics.plans.surgery.volumes import SURGERY_YEARS, find_surgical_stays
@@ -49,7 +49,7 @@ def post_discharge_mortality(
     records = data.beneficiaries
     earliest_death = F.min("death_date").alias("death_date")
     deaths = latest_demographics(records).groupBy("person_id").agg(earliest_death)
-    holders = records.where(usable_patient()).select("person_id", "patient_id")
+    holders = records.where(data.usable_patient).select("person_id", "patient_id")
     patients = (
         spread_join(holders, deaths, ["person_id"])
         .groupBy("patient_id")
@@ -58,10 +58,10 @@ def post_discharge_mortality(
     )
     survivors = (
         data.without_duplicates(find_surgical_stays(data))
-        .where(usable_patient() & ~died() & F.col("discharge_date").isNotNull())
+        .where(data.usable_patient & ~died() & F.col("discharge_date").isNotNull())
         .select(*FACILITY_KEY, "patient_id", "discharge_date")
     )
-    hot = HotKeys.find(data.stay_links.where(usable_patient()), "patient_id")
+    hot = HotKeys.find(data.stay_links.where(data.usable_patient), "patient_id")
     survived = F.datediff("death_date", "discharge_date")
     return (
         spread_join(survivors, patients, ["patient_id"], hot=hot)

@@ -51,20 +51,32 @@ def surgical_passages(data: HospitalData) -> DataFrame:
     Rows have the columns of ``stays``, ``stay_links`` and ``facilities``, and ``site_id``,
     ``same_day`` and ``reporting_id``: the facility, or the site if the facility is a duplicate.
     """
-    duplicates = data.duplicate_facilities
-    stays = data.stays.where(contains_any(F.col("ghm"), ["C", *SURGICAL_ROOTS]))
-    stays = lookup_join(stays, data.facilities, FACILITY_KEY, "inner")
-    stays = stays.join(data.stay_links, STAY_KEY)
-    passages = duplicates.exclude(data.unit_segments, "site_id")
-    passages = passages.select(*STAY_KEY, unit_order().alias("unit_order"), "site_id")
-    joined = duplicates.flag(spread_join(passages, stays, STAY_KEY), "facility_id", "duplicate")
-    reporting_id = F.coalesce(F.when(F.col("duplicate"), F.col("site_id")), "facility_id")
-    return joined.withColumns({"reporting_id": reporting_id, "same_day": same_day()})
+    return _reported(data, spread_join(_sited_passages(data), _linked_surgery(data), STAY_KEY))
 
 
 def find_surgical_stays(data: HospitalData) -> DataFrame:
-    """One row per stay of ``surgical_passages``: its first, which decides who reports the stay."""
-    return top_rows(surgical_passages(data), STAY_KEY, ["unit_order", "site_id"])
+    """One row per stay of ``surgical_passages``: its first, which decides who reports the stay.
+
+    The first is picked before the join, which then has no hot key.
+    """
+    first = top_rows(_sited_passages(data), STAY_KEY, ["unit_order", "site_id"])
+    return _reported(data, first.join(_linked_surgery(data), STAY_KEY))
+
+
+def _linked_surgery(data: HospitalData) -> DataFrame:
+    stays = data.stays.where(contains_any(F.col("ghm"), ["C", *SURGICAL_ROOTS]))
+    return lookup_join(stays, data.facilities, FACILITY_KEY, "inner").join(data.stay_links, STAY_KEY)
+
+
+def _sited_passages(data: HospitalData) -> DataFrame:
+    passages = data.duplicate_facilities.exclude(data.unit_segments, "site_id")
+    return passages.select(*STAY_KEY, unit_order().alias("unit_order"), "site_id")
+
+
+def _reported(data: HospitalData, passages: DataFrame) -> DataFrame:
+    flagged = data.duplicate_facilities.flag(passages, "facility_id", "duplicate")
+    reporting_id = F.coalesce(F.when(F.col("duplicate"), F.col("site_id")), "facility_id")
+    return flagged.withColumns({"reporting_id": reporting_id, "same_day": same_day()})
 
 
 def counted_stays(data: HospitalData, per_passage: bool = False) -> DataFrame:

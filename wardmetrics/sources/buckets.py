@@ -1,45 +1,46 @@
-"""Stay tables stored in matching buckets, so that joining or grouping by stay needs no shuffle.
+"""Stay tables stored by year in matching buckets, so that joining by stay needs no shuffle.
 
 Spark only knows of buckets through its catalog. Their number is therefore kept in a file beside the
 data, from which any session can declare the folder as an external table.
 """
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.storage import files
 
 _COUNT_FILE = "_buckets"
+# A bucketing column cannot also name the folders, so they are named after a copy of the year.
+_FOLDER_YEAR = "folder_year"
 
 
 def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
-    """Write one file per bucket, sorted by stay key so that Parquet can skip unwanted years."""
+    """Write one file per year and bucket, sorted by stay key, to a new folder."""
     spark = rows.sparkSession
-    path = files.qualified(spark, path)
-    arranged = rows.repartition(buckets, *STAY_KEY)
-    writer = arranged.write.bucketBy(buckets, *STAY_KEY).sortBy(*STAY_KEY)
-    writer.saveAsTable(_table_name(path, buckets), format="parquet", mode="overwrite", path=path)
+    path, name = files.qualified(spark, path), f"wardmetrics_{uuid.uuid4().hex}"
+    arranged = rows.withColumn(_FOLDER_YEAR, F.col("file_year")).repartition(buckets, *STAY_KEY)
+    writer = arranged.write.partitionBy(_FOLDER_YEAR).bucketBy(buckets, *STAY_KEY).sortBy(*STAY_KEY)
+    writer.saveAsTable(name, format="parquet", path=path)
+    spark.sql(f"DROP TABLE {name}")
     files.write_text(spark, files.join(path, _COUNT_FILE), str(buckets))
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The table that ``write_bucketed`` put at ``path``, or None if it is an ordinary one."""
+    """The table that ``write_bucketed`` wrote, now at ``path``; None if it is an ordinary one."""
     count_file = files.join(path, _COUNT_FILE)
     if files.is_file(spark, path) or not (buckets := files.read_text(spark, count_file)):
         return None
-    path = files.qualified(spark, path)
-    name, key = _table_name(path, int(buckets)), ", ".join(STAY_KEY)
+    name, key = f"wardmetrics_{files.fingerprint(spark, count_file)[:24]}", ", ".join(STAY_KEY)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, {_FOLDER_YEAR} INT) USING parquet "
+        f"PARTITIONED BY ({_FOLDER_YEAR}) "
         f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(buckets)} BUCKETS LOCATION {{path}}",
-        path=path,
+        path=files.qualified(spark, path),
     )
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
-def _table_name(path: str, buckets: int) -> str:
-    return f"wardmetrics_{hashlib.sha256(path.encode()).hexdigest()[:16]}_{buckets}"
+    spark.catalog.recoverPartitions(name)
+    # From this equality Spark infers which folders a filter on the year needs.
+    return spark.table(name).where(F.col("file_year") == F.col(_FOLDER_YEAR)).drop(_FOLDER_YEAR)

@@ -2,15 +2,24 @@
 
 import copy
 from collections.abc import Iterable
+from functools import cache, partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS
 from wardmetrics.operators.code_list import CodeList
+from wardmetrics.operators.sizes import remembered
 from wardmetrics.sources.buckets import read_bucketed
 from wardmetrics.sources.schemas import SCHEMAS, STAY_TABLES
 from wardmetrics.storage import files
 
+# The pseudonyms that stand for "patient unknown", between commas. Each pseudonymisation has its own.
+PLACEHOLDERS_SETTING = "spark.wardmetrics.placeholderPatients"
+
+# A yearly file has the unit order under one of these names, and may lack the other.
+_OTHER_NAME = {"um_order": "rum_order", "rum_order": "um_order"}
 # For a declared type, the other stored types that Spark reads as it without loss.
 _ALSO_READABLE = {"int": ("tinyint", "smallint"), "timestamp_ntz": ("timestamp",)}
 
@@ -33,7 +42,8 @@ class HospitalData:
     """The tables of one input folder, read with their declared schemas.
 
     Table ``t`` is ``<folder>/t.parquet``: one file or a folder, which may be partitioned by
-    ``file_year`` or bucketed by stay.
+    ``file_year`` and bucketed by stay. Reading a table that is not as declared raises
+    ``InputError``. ``placeholders`` defaults to the session's ``PLACEHOLDERS_SETTING``.
     """
 
     stays = _Table()
@@ -49,9 +59,14 @@ class HospitalData:
     unit_beds = _Table()
     code_lists = _Table()
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, placeholders: Iterable[str] | None = None):
+        if placeholders is None:
+            listed = spark.conf.get(PLACEHOLDERS_SETTING, ",".join(PLACEHOLDER_PATIENTS))
+            placeholders = filter(None, map(str.strip, listed.split(",")))
         self.spark = spark
         self.folder = folder
+        self.placeholders = sorted(placeholders)
+        self._fingerprint_of = cache(partial(files.fingerprint, spark))
         self._tables: dict[str, DataFrame] = {}
         self._lists: dict[tuple[str, ...], CodeList] = {}
         self._years: set[int] | None = None
@@ -69,6 +84,7 @@ class HospitalData:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it."""
+        self.verify(name)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -89,6 +105,12 @@ class HospitalData:
         """Ids under which some hospital groups filed a second copy of their stays."""
         return self.code_list("duplicate_facility")
 
+    @property
+    def usable_patient(self) -> Column:
+        """Whether ``patient_id`` stands for one patient."""
+        patient = F.col("patient_id")
+        return patient.isNotNull() & ~patient.isin(self.placeholders)
+
     def without_duplicates(self, rows: DataFrame) -> DataFrame:
         """Drop the rows filed under a duplicate facility id."""
         return self.duplicate_facilities.exclude(rows, "facility_id")
@@ -109,32 +131,53 @@ class HospitalData:
         return view
 
     def fingerprint(self, *names: str) -> list[str]:
-        """Values that change when any of these tables is delivered again."""
-        return [files.fingerprint(self.spark, self.path(name)) for name in names]
-
-    def verify(self, *names: str) -> None:
-        """Raise ``InputError``, listing every fault, unless these tables are as declared.
+        """Values that change with the placeholders, or with a file read for these tables.
 
-        Spark would read a column that the files lack as nulls, and so give wrong figures silently.
+        Of a table that is stored by year, only the years of ``of_files`` count.
         """
-        if faults := [fault for name in names for fault in self._faults(name)]:
+        paths = []
+        for path in map(self.path, names):
+            by_year = any(n.startswith("file_year=") for n in files.list_names(self.spark, path))
+            if by_year and self._years is not None:
+                paths += [files.join(path, f"file_year={year}") for year in sorted(self._years)]
+            else:
+                paths.append(path)
+        return [*self.placeholders, *map(self._fingerprint_of, paths)]
+
+    def verify(self, *names: str) -> None:
+        """Raise ``InputError``, listing every fault, unless these tables are as declared."""
+        faults = []
+        for name in names:
+            try:
+                self.table(name)
+            except InputError as error:
+                faults.append(str(error))
+        if faults:
             raise InputError("; ".join(faults))
 
     def _read(self, name: str) -> DataFrame:
+        """Spark would read a column that files lack as nulls, so one file per folder is checked."""
         path, schema = self.path(name), SCHEMAS[name]
+        if not files.exists(self.spark, path):
+            raise InputError(f"{name} is missing from {self.folder}")
+        rows = self.spark.read.schema(schema).parquet(path)
+        by_folder = {file.rpartition("/")[0]: unquote(file) for file in sorted(rows.inputFiles())}
+        if faults := [fault for file in by_folder.values() for fault in self._faults(name, file)]:
+            raise InputError("; ".join(dict.fromkeys(faults)))
         bucketed = read_bucketed(self.spark, path, schema) if name in STAY_TABLES else None
-        return self.spark.read.schema(schema).parquet(path) if bucketed is None else bucketed
-
-    def _faults(self, name: str) -> list[str]:
-        if not files.exists(self.spark, self.path(name)):
-            return [f"{name} is missing from {self.folder}"]
-        found = {
-            field.name.lower(): field.dataType.simpleString()
-            for field in self.spark.read.parquet(self.path(name)).schema
-        }
+        return rows if bucketed is None else bucketed
+
+    def _faults(self, name: str, file: str) -> list[str]:
+        def stored_types() -> dict[str, str]:
+            base = self.folder if files.is_file(self.spark, self.path(name)) else self.path(name)
+            stored = self.spark.read.option("basePath", str(base)).parquet(file)
+            return {column.lower(): kind for column, kind in stored.dtypes}
+
+        found = remembered(self.spark, ("types", files.fingerprint(self.spark, file)), stored_types)
         declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
         return [
-            f"{name}.{column} should be {kind} but is {found.get(column, 'missing')}"
+            f"{name}.{column} should be {kind} but is {stored}"
             for column, kind in declared.items()
-            if found.get(column) not in (kind, *_ALSO_READABLE.get(kind, ()))
+            if (stored := found.get(column) or found.get(_OTHER_NAME.get(column), "missing"))
+            not in (kind, *_ALSO_READABLE.get(kind, ()))
         ]

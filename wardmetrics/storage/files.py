@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -42,11 +43,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when files under ``path`` are added, removed or delivered again."""
+    """A digest of the name, length and time of every file under ``path``, if that exists."""
     system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    changed_at = system.getFileStatus(location).getModificationTime()
-    return f"{path}:{content.getFileCount()}:{content.getLength()}:{changed_at}"
+    pending, entries = [location] if system.exists(location) else [], []
+    while pending:
+        for status in system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                entries.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free, on the same file system."""
+    (system, source), (_, destination) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(source, destination):
+        raise OSError(f"Cannot move {path} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -1,13 +1,19 @@
-"""A job's output folder: plain Parquet tables, replaced whole or one year at a time."""
+"""A job's output folder: plain Parquet tables, replaced whole or one year at a time.
 
-from collections.abc import Iterable, Sequence
+New files are written beside the table and moved into place once complete, so a failed write leaves
+the table as it was. What they replace is kept under ``_replaced``.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wardmetrics.storage import files
-from wardmetrics.storage.scratch import materialize, scratch_folder
+from wardmetrics.storage.scratch import scratch_folder
 
 
 class OutputFolder:
@@ -35,47 +41,74 @@ class OutputFolder:
         table = self.read(name, StructType(list(fields.values())))
         return table.where(F.col(column).isin(list(years))).select(*schema.names)
 
+    def stored_years(self, name: str, column: str) -> set[int]:
+        """The years that a table stored by ``column`` has a folder for."""
+        folders = [folder.partition("=") for folder in files.list_names(self.spark, self.path(name))]
+        return {int(value) for key, _, value in folders if key == column and value.isdigit()}
+
     def replace(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table. With ``order``, its files hold the rows in that order."""
-        (rows.orderBy(*order) if order else rows).write.parquet(self.path(name), mode="overwrite")
+        with self.replacing(name) as staged:
+            (rows.orderBy(*order) if order else rows).write.parquet(staged)
         return self.read(name, rows.schema)
 
     def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Replace a whole table, stored in one folder per value of ``column``."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=column)
+        with self.replacing(name) as staged:
+            rows.write.parquet(staged, partitionBy=column)
         return self.read(name, rows.schema)
 
-    def replace_year(
+    def replace_year(self, name: str, rows: DataFrame, column: str, year: int) -> DataFrame:
+        """Add ``rows`` to a table as one year, in place of any earlier rows of that year."""
+        with self.replacing(name, f"{column}={year}") as staged:
+            rows.drop(column).write.parquet(staged)
+        return self.read_years(name, rows.schema, column, [year])
+
+    def replace_years(
         self,
         name: str,
         rows: DataFrame,
         column: str,
-        year: int,
+        years: Iterable[int],
         schema: StructType | None = None,
-    ) -> DataFrame:
-        """Add ``rows`` to a table as one year, in place of any earlier rows of that year.
+    ) -> None:
+        """Replace or add several years in one pass, leaving the files of the others untouched.
 
-        With a declared ``schema``, columns are cast to it and the others are dropped.
+        With a declared ``schema``, the other columns are cast to it or dropped. Calls for different
+        years may run side by side.
         """
-        rows = rows.to(schema) if schema else rows
-        rows.drop(column).write.parquet(self.path(name, f"{column}={year}"), mode="overwrite")
-        return self.read_years(name, rows.schema, column, [year])
-
-    def replace_years(
-        self, name: str, rows: DataFrame, column: str, years: Iterable[int]
-    ) -> DataFrame:
-        """Replace or add several years in one pass, leaving the files of the others untouched."""
         years = list(years)
         rows = rows.where(F.col(column).isin(years))
-        folders = files.list_names(self.spark, self.path(name))
-        stored_before = {year for year in years if f"{column}={year}" in folders}
-        if stored_before:
-            # A dynamic overwrite would keep the old rows of a year that has none any more.
-            rows = materialize(rows)
-            present = {year for (year,) in rows.select(column).distinct().collect()}
-            for year in stored_before - present:
-                self.replace_year(name, rows.limit(0), column, year)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=column)
-        return self.read_years(name, rows.schema, column, years)
+        rows = rows.to(StructType([*schema, rows.schema[column]])) if schema else rows
+        with self._staging() as staged:
+            rows.write.parquet(staged, partitionBy=column)
+            files.create_folder(self.spark, self.path(name))
+            for year in years:
+                self._switch(files.join(staged, f"{column}={year}"), name, f"{column}={year}")
+
+    def withdraw_years(self, name: str, column: str, years: Iterable[int]) -> None:
+        """Take some years out of a table."""
+        for year in years:
+            self._set_aside(name, f"{column}={year}")
+
+    @contextmanager
+    def replacing(self, *names: str) -> Iterator[str]:
+        """A free path to write to. If the block succeeds, it takes the place of the named folder."""
+        with self._staging() as staged:
+            yield staged
+            self._switch(staged, *names)
+
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
+        with files.temporary_folder(self.spark, self.path("_staging")) as folder:
+            yield files.join(folder, "rows")
+
+    def _switch(self, staged: str, *names: str) -> None:
+        self._set_aside(*names)
+        if files.exists(self.spark, staged):
+            files.move(self.spark, staged, self.path(*names))
+
+    def _set_aside(self, *names: str) -> None:
+        if files.exists(self.spark, self.path(*names)):
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            files.move(self.spark, self.path(*names), self.path("_replaced", stamp, *names))

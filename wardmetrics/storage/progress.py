@@ -1,8 +1,13 @@
 """A record of finished steps, so that a stopped job resumes where it left off."""
 
 import hashlib
-from collections.abc import Iterable, Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import batched
+
+from pyspark import inheritable_thread_target
 
 from wardmetrics.storage import files
 from wardmetrics.storage.outputs import OutputFolder
@@ -10,6 +15,7 @@ from wardmetrics.storage.outputs import OutputFolder
 Step = str | int
 
 _STARTED = "started"
+_PASSES_AT_ONCE = 2
 
 
 class Progress:
@@ -38,19 +44,41 @@ class Progress:
     def unfinished(self, steps: Iterable[Step]) -> list[Step]:
         return [step for step in steps if not self.is_finished(step)]
 
-    def forget(self) -> None:
-        """Count no step as finished, of any run. Call it before replacing what several wrote."""
-        for step in files.list_names(self._spark, self._folder):
+    def forget(self, steps: Iterable[Step]) -> None:
+        """Count these steps as unfinished. Call it before touching what they wrote."""
+        for step in steps:
             files.write_text(self._spark, self._marker(step), _STARTED)
 
+    def finish(
+        self, steps: Iterable[Step], work: Callable[[Sequence[Step]], None], per_pass: int = 1
+    ) -> None:
+        """Call ``work`` on the unfinished steps, ``per_pass`` at a time, recording each pass.
+
+        Passes overlap, so that the cluster is busy while one of them plans or commits. None is
+        begun after one has failed.
+        """
+        failed = threading.Event()
+
+        def run(batch: Sequence[Step]) -> None:
+            if not failed.is_set():
+                try:
+                    with self.running(*batch):
+                        work(batch)
+                except BaseException:
+                    failed.set()
+                    raise
+
+        passes = batched(self.unfinished(steps), per_pass)
+        with ThreadPoolExecutor(_PASSES_AT_ONCE) as pool:
+            list(pool.map(inheritable_thread_target(self._spark)(run), passes))
+
     @contextmanager
     def running(self, *steps: Step) -> Iterator[None]:
         """Record the steps as finished if the block ends without an error.
 
         They are first marked as started, because the block may damage an earlier run's result.
         """
-        for step in steps:
-            files.write_text(self._spark, self._marker(step), _STARTED)
+        self.forget(steps)
         yield
         for step in steps:
             files.write_text(self._spark, self._marker(step), self._signature(step))

@@ -1,47 +1,50 @@
 """A Parquet table that changes all at once or not at all.
 
 Each change is an ordinary Spark write to a new numbered folder, and counts only once Spark has put
-its success marker there. A folder holds either the whole table or the rows that changed, so a small
-update to a large table writes little. Nothing is rewritten in place: folders older than the latest
-whole one can be removed by whatever retention policy the storage has.
+its success marker there. The table is partitioned by a function of its key. For each partition that
+it touches, a folder holds either the rows that changed or, now and then, all the rows. So an update
+reads and writes its own partitions only, and nothing is rewritten in place.
 """
 
+import json
 import re
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from wardmetrics.operators.ranking import top_rows
-from wardmetrics.operators.skew import lookup_join
+from wardmetrics.operators.skew import lookup_join, shuffle_tasks
 from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.storage import files
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.scratch import materialize
 
-# After this many folders of changes the next update writes the whole table, to keep reads cheap.
+# After this many changes to a partition the next one writes all of it, to keep reads cheap.
 MAX_CHANGE_FOLDERS = 10
 
-_DELETED = "_deleted"
-_KEY = "_key"
-_VERSION = "_version"
+_DELETED, _KEY, _PART, _VERSION, _WHOLE = "_deleted", "_key", "_part", "_version", "_whole"
 _FOLDER_NAME = re.compile(r"(\d+)-(whole|changes)")
+_ONE_PARTITION = "0"
 
+# Per partition, the last folder with all its rows, if there is one, and those with later changes.
+type _Chains = dict[int, tuple[list[str], list[str]]]
 
-class _Folder(NamedTuple):
-    version: int
-    whole: bool
-    path: str
+
+def hashed(spark: SparkSession, column: str) -> str:
+    """A ``partition`` that deals the values of a column to as many parts as a shuffle has."""
+    return f"pmod(xxhash64({column}), {shuffle_tasks(spark)})"
 
 
 class VersionedTable:
     """A table of an output folder. To be updated row by row it needs a unique ``key``.
 
-    Without a declared ``schema`` it takes that of the rows written to it. Both are stored with
-    the table, so a reader needs neither.
+    ``partition`` is a SQL expression of key columns that gives a few thousand integers at most.
+    Without a declared ``schema`` the table takes that of the rows written to it. All three are
+    stored with the table, so a reader needs none; a stored partitioning never changes.
     """
 
     def __init__(
@@ -50,45 +53,50 @@ class VersionedTable:
         name: str,
         schema: StructType | None = None,
         key: Sequence[str] = (),
+        partition: str = _ONE_PARTITION,
     ):
         self.spark = output.spark
         self.path = output.path(name)
-        self.schema = schema
-        self._key_file = files.join(self.path, "_key")
-        self.key = list(key) or (files.read_text(self.spark, self._key_file) or "").split()
+        self._declared_schema = schema
+        stored = self._stored_layout()
+        self.key = list(key) or stored.get("key", [])
+        self._partition = stored.get("partition", partition)
+        # A complete folder never changes, so it is listed once.
+        self._names_in = cache(partial(files.list_names, self.spark))
+
+    @property
+    def schema(self) -> StructType:
+        if self._declared_schema is None and self.version < 0:
+            raise FileNotFoundError(f"{self.path} holds no complete table")
+        return self._declared_schema or StructType.fromJson(self._stored_layout()["schema"])
 
     @property
     def version(self) -> int:
         """The number of the last complete write, or -1 before the first."""
-        folders = self._current_folders()
-        return folders[-1].version if folders else -1
+        return next((version for version, _ in self._folders()), -1)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood just ``before`` a version was written.
 
-        ``matching`` holds some of the key columns, and keeps the rows that have those values.
+        ``matching`` holds some of the key columns, including those of the partitioning. Only the
+        rows with those values are returned, and only their partitions are read.
         """
-        folders = self._current_folders(before)
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"{self.path} holds no complete table")
-            return from_rows(self.spark, [], self.schema)
-        parts = [self._scan(part) for part in (folders[:1], folders[1:]) if part]
-        if matching is not None:
-            # Once stored the keys have a known size. If they are few, the table is not shuffled.
-            wanted = materialize(_keyed(matching, matching.columns).select(_KEY).distinct())
-            parts = [
-                lookup_join(_keyed(rows, matching.columns), wanted, [_KEY], "left_semi").drop(_KEY)
-                for rows in parts
-            ]
-        return reduce(self._merged, parts).select(*self.schema.names)
+        if matching is None or not any(self._folders(before)):
+            return self._rows(self._chains(None, before))
+        # Once stored the keys have a known size. If they are few, the table is not shuffled.
+        wanted = materialize(matching.distinct())
+        return self._rows(self._chains(self._parts_of(wanted), before), wanted)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. A ``version`` that is already stored is left as it is."""
         last = self.version
         version = last + 1 if version is None else version
         if version > last:
-            self._write(self._marked(rows), version, "whole")
+            rows = _marked(rows, self._declared_schema or rows.schema)
+            layout = dict(schema=rows.schema[:-1].jsonValue(), key=self.key, partition=self._partition)
+            if layout != self._stored_layout():
+                files.write_text(self.spark, files.join(self.path, "_layout"), json.dumps(layout))
+            self._write(rows.withColumn(_WHOLE, F.lit(True)), version, "whole")
 
     def update(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
@@ -100,27 +108,28 @@ class VersionedTable:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key, so it can only be replaced whole")
-        folders = self._current_folders()
-        if not folders:
+        last = self.version
+        version = last + 1 if version is None else version
+        if last < 0 or version <= last:
             self.replace(upserts, version)
             return
-        version = folders[-1].version + 1 if version is None else version
-        if version <= folders[-1].version:
-            return
 
-        changes = self._marked(upserts)
+        changes = _marked(upserts, self.schema)
         if deletes is not None:
             removed = deletes.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        if len(folders) <= MAX_CHANGE_FOLDERS:
-            self._write(changes, version, "changes")
-        else:
-            changes = materialize(changes).withColumn(_VERSION, F.lit(version))
-            whole, earlier = self._scan(folders[:1]), self._scan(folders[1:])
-            self.replace(self._merged(whole, earlier.unionByName(changes)), version)
+        chains = self._chains()
+        due = {part for part, (_, later) in chains.items() if len(later) >= MAX_CHANGE_FOLDERS}
+        if due:
+            changes = materialize(changes)
+            due &= self._parts_of(changes)
+            stored = self._rows({part: chains[part] for part in due})
+            changes = changes.union(_marked(self._untouched(stored, changes), self.schema))
+        is_whole = self._part.isin(list(due))
+        self._write(changes.withColumn(_WHOLE, is_whole), version, "changes")
 
     def update_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the only rows of ``groups``, which holds some of the key columns.
+        """Make ``rows`` the only rows of ``groups``, which is like ``matching`` in ``read``.
 
         Only the differences are written.
         """
@@ -136,48 +145,78 @@ class VersionedTable:
             rows.unpersist()
             stored.unpersist()
 
-    def _current_folders(self, before: int | None = None) -> list[_Folder]:
-        """The last complete folder that holds the whole table, then the changes made since."""
-        folders = []
+    @property
+    def _part(self) -> Column:
+        return F.expr(f"coalesce(int({self._partition}), -1)")
+
+    def _parts_of(self, rows: DataFrame) -> set[int]:
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def _stored_layout(self) -> dict:
+        return json.loads(files.read_text(self.spark, files.join(self.path, "_layout")) or "{}")
+
+    def _folders(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """The complete folders from the newest back to the last that replaced the table."""
         for name in reversed(files.list_names(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
+            match, folder = _FOLDER_NAME.fullmatch(name), files.join(self.path, name)
             if not match or (before is not None and int(match[1]) >= before):
                 continue
-            folder = _Folder(int(match[1]), match[2] == "whole", files.join(self.path, name))
-            if files.exists(self.spark, files.join(folder.path, "_SUCCESS")):
-                folders.insert(0, folder)
-                if folder.whole:
-                    break
-        return folders
-
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        if self.schema is None:
-            self.schema = self.spark.read.parquet(folders[0].path).drop(_DELETED).schema
-        stored = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        scans = [
-            self.spark.read.schema(stored).parquet(path).withColumn(_VERSION, F.lit(version))
-            for version, _, path in folders
-        ]
-        return reduce(DataFrame.unionByName, scans)
-
-    def _merged(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
+            if files.exists(self.spark, files.join(folder, "_SUCCESS")):
+                yield int(match[1]), folder
+                if match[2] == "whole":
+                    return
+
+    def _chains(self, parts: Collection[int] | None = None, before: int | None = None) -> _Chains:
+        chains = defaultdict(lambda: ([], []))
+        for _, folder in self._folders(before):
+            for kind, value in enumerate(["true", "false"]):
+                for name in self._names_in(parent := files.join(folder, f"{_WHOLE}={value}")):
+                    part = int(name.removeprefix(f"{_PART}="))
+                    if (parts is None or part in parts) and not chains[part][0]:
+                        chains[part][kind].append(files.join(parent, name))
+        return chains
+
+    def _rows(self, chains: _Chains, wanted: DataFrame | None = None) -> DataFrame:
         """The rows that no change touches, and the last change to each key unless it deletes."""
-        untouched = _keyed(whole, self.key).join(_keyed(changes, self.key), _KEY, "left_anti")
-        changed = top_rows(changes, self.key, [F.desc(_VERSION)]).where(~F.col(_DELETED))
-        return untouched.drop(_KEY).unionByName(changed)
-
-    def _marked(self, rows: DataFrame) -> DataFrame:
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema or rows.schema]
-        return rows.select(*columns, F.lit(False).alias(_DELETED))
+        schema = self.schema
+        reader = self.spark.read.schema(StructType([*schema, StructField(_DELETED, BooleanType())]))
+        version = F.regexp_extract("_metadata.file_path", rf".*/(\d+)-\w+/{_WHOLE}", 1)
+
+        def scan(paths: list[str]) -> DataFrame:
+            rows = reader.parquet(*paths).withColumn(_VERSION, version)
+            if wanted is None:
+                return rows
+            keys = _keyed(wanted, wanted.columns).select(_KEY)
+            return lookup_join(_keyed(rows, wanted.columns), keys, [_KEY], "left_semi")
+
+        def live(rows: DataFrame) -> DataFrame:
+            return rows.where(~F.col(_DELETED)).select(*schema.names)
+
+        whole, later = ([path for chain in chains.values() for path in chain[k]] for k in (0, 1))
+        rows = live(scan(whole)) if whole else from_rows(self.spark, [], schema)
+        if not later:
+            return rows
+        changes = scan(later)
+        newest = top_rows(changes, self.key, [F.desc(_VERSION)])
+        return self._untouched(rows, changes).union(live(newest))
+
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return _keyed(rows, self.key).join(_keyed(changes, self.key), _KEY, "left_anti").drop(_KEY)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if self.key and files.read_text(self.spark, self._key_file) != " ".join(self.key):
-            files.write_text(self.spark, self._key_file, " ".join(self.key))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
+        rows = rows.withColumn(_PART, self._part)
+        rows = rows if self._partition == _ONE_PARTITION else rows.hint("rebalance", _PART)
+        writer = rows.write.partitionBy(_WHOLE, _PART).option("partitionOverwriteMode", "static")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             files.join(self.path, f"{version:010d}-{kind}"), mode="overwrite"
         )
 
 
+def _marked(rows: DataFrame, schema: StructType) -> DataFrame:
+    columns = [F.col(field.name).cast(field.dataType) for field in schema]
+    return rows.select(*columns, F.lit(False).alias(_DELETED))
+
+
 def _keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the columns as one value to join on, within which null matches null."""
     return rows.withColumn(_KEY, F.struct(*columns))

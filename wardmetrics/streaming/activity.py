@@ -41,7 +41,8 @@ def stream_weekly_discharges(
         )
     )
     output = OutputFolder(spark, output_dir)
-    table = VersionedTable(output, "weekly_discharges", weeks.schema, ["facility_id", "week_start"])
+    key = ["facility_id", "week_start"]
+    table = VersionedTable(output, "weekly_discharges", weeks.schema, key, "year(week_start)")
     return maintain(table, weeks, lambda batch, version: table.update(batch, version=version), pace)
 
 
@@ -58,7 +59,8 @@ def stream_bed_occupancy(
     passages and beds are standing tables.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
-    table = VersionedTable(output, "live_occupancy", beds.DAILY_SCHEMA, [*beds.UNIT, "census_date"])
+    key = [*beds.UNIT, "census_date"]
+    table = VersionedTable(output, "live_occupancy", beds.DAILY_SCHEMA, key, "year(census_date)")
 
     def apply(stays: DataFrame, version: int) -> None:
         current = HospitalData(spark, data_dir)
@@ -95,8 +97,8 @@ def stream_surgery_volumes(
     halves = halves_from("stays", "summary", "ghm").unionByName(
         halves_from("stay_links", "link", "admit_date", "discharge_date"), allowMissingColumns=True
     )
-    waiting = VersionedTable(output, "waiting_halves", halves.schema, STAY_KEY)
-    table = VersionedTable(output, "live_volumes", VOLUME_SCHEMA, volumes.FACILITY)
+    waiting = VersionedTable(output, "waiting_halves", halves.schema, STAY_KEY, "file_year")
+    table = VersionedTable(output, "live_volumes", VOLUME_SCHEMA, volumes.FACILITY, "file_year")
 
     def apply(batch: DataFrame, version: int) -> None:
         earlier = waiting.read(matching=batch.select(*STAY_KEY), before=version)

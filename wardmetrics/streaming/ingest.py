@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.logic import first_label
-from wardmetrics.functions.stays import usable_patient, well_chained, well_dated
+from wardmetrics.functions.stays import well_chained, well_dated
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.streaming.runner import CATCH_UP, Pace
@@ -20,14 +20,14 @@ def stream_stay_ingest(
     A record is quarantined as ``undated``, ``reversed`` or ``unlinked``, whichever applies first.
     Returns what is stored per year and status, and how much of it arrived late.
     """
-    output = OutputFolder(spark, output_dir)
+    data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
     status = first_label(
         "accepted",
         undated=well_dated().isNull(),
         reversed=~well_dated(),
-        unlinked=~(usable_patient() & well_chained()),
+        unlinked=~(data.usable_patient & well_chained()),
     )
-    links = HospitalData(spark, data_dir).stream("stay_links", pace.files_per_batch)
+    links = data.stream("stay_links", pace.files_per_batch)
     links = links.withColumn("status", status)
     accepted = F.col("status") == "accepted"
     writers = {

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardmetrics.plans.registry.population import POPULATION_SCHEMA, population
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
-from wardmetrics.storage.versioned import VersionedTable
+from wardmetrics.storage.versioned import VersionedTable, hashed
 from wardmetrics.streaming.runner import CATCH_UP, Pace, maintain
 
 
@@ -19,8 +19,9 @@ def stream_study_population(
     """
     output = OutputFolder(spark, output_dir)
     stream = HospitalData(spark, data_dir).stream("beneficiaries", pace.files_per_batch)
-    records = VersionedTable(output, "registry_records", stream.schema, stream.columns)
-    table = VersionedTable(output, "live_population", POPULATION_SCHEMA, POPULATION_SCHEMA.names)
+    key, by_person = POPULATION_SCHEMA.names, hashed(spark, "person_id")
+    records = VersionedTable(output, "registry_records", stream.schema, stream.columns, by_person)
+    table = VersionedTable(output, "live_population", POPULATION_SCHEMA, key, by_person)
 
     def apply(batch: DataFrame, version: int) -> None:
         persons = batch.select("person_id")

@@ -10,7 +10,7 @@ from wardmetrics.plans.readmission.rules import READMISSION_DAYS
 from wardmetrics.sources.schemas import DATE, INT, STAY_KEY, TEXT, stay_schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
-from wardmetrics.storage.versioned import VersionedTable
+from wardmetrics.storage.versioned import VersionedTable, hashed
 from wardmetrics.streaming.runner import CATCH_UP, Pace, file_years, maintain
 
 HISTORY_SCHEMA = stay_schema(patient_id=TEXT, admit_date=DATE, discharge_date=DATE, entry_mode=TEXT)
@@ -48,9 +48,9 @@ def stream_readmission_alerts(
     would have to hold a whole history in memory.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
-    key = ["patient_id", *STAY_KEY]
-    histories = VersionedTable(output, "alert_histories", HISTORY_SCHEMA, key)
-    alerts = VersionedTable(output, "readmission_alerts", ALERT_SCHEMA, key)
+    key, by_patient = ["patient_id", *STAY_KEY], hashed(spark, "patient_id")
+    histories = VersionedTable(output, "alert_histories", HISTORY_SCHEMA, key, by_patient)
+    alerts = VersionedTable(output, "readmission_alerts", ALERT_SCHEMA, key, by_patient)
 
     def apply(batch: DataFrame, version: int) -> None:
         summaries = HospitalData(spark, data_dir).of_files(file_years(batch)).stays

@@ -12,7 +12,7 @@ from wardmetrics.plans.comorbidity.evidence import DRUG_CLAIM, TREATMENTS, dispe
 from wardmetrics.sources.schemas import COUNT, DATE, INT, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
-from wardmetrics.storage.versioned import VersionedTable
+from wardmetrics.storage.versioned import VersionedTable, hashed
 from wardmetrics.streaming.runner import CATCH_UP, Pace, maintain
 
 CONDITION = ["person_id", "category"]
@@ -37,8 +37,8 @@ def stream_drug_evidence(
     qualified_on = F.least(*reached).alias("qualified_on")
     conditions = dispensings(claims).groupBy(*CONDITION).agg(qualified_on)
 
-    output = OutputFolder(spark, output_dir)
-    table = VersionedTable(output, "drug_qualifications", QUALIFIED_SCHEMA, CONDITION)
+    output, by_person = OutputFolder(spark, output_dir), hashed(spark, "person_id")
+    table = VersionedTable(output, "drug_qualifications", QUALIFIED_SCHEMA, CONDITION, by_person)
 
     def apply(batch: DataFrame, version: int) -> None:
         table.update(batch.dropna(subset="qualified_on"), version=version)
@@ -79,7 +79,8 @@ def stream_treatment_spells(
         .agg(F.collect_set("care_date").alias("dates"))
     )
     output = OutputFolder(spark, output_dir)
-    table = VersionedTable(output, "treatment_spells", SPELL_SCHEMA, [*CONDITION, "first_date"])
+    key, by_person = [*CONDITION, "first_date"], hashed(spark, "person_id")
+    table = VersionedTable(output, "treatment_spells", SPELL_SCHEMA, key, by_person)
 
     def apply(batch: DataFrame, version: int) -> None:
         dated = batch.select(*CONDITION, F.explode("dates").alias("care_date"))
