@@ -1,4 +1,4 @@
-"""Graph operators and clustering, both in memory and as they run beyond the size limit."""
+"""Graph operators and clustering."""
 
 import random
 
@@ -8,33 +8,28 @@ from pytest import approx
 from tests.graphs import assert_good_communities, exact_page_rank
 from tests.support import rows, table
 from wardmetrics.operators.communities import find_communities
-from wardmetrics.operators.components import MAX_LOCAL_EDGES, connected_components
+from wardmetrics.operators.components import connected_components
 from wardmetrics.operators.kmeans import refine_groups
 from wardmetrics.operators.pagerank import page_rank
 
-either_way = pytest.mark.parametrize("limit", [MAX_LOCAL_EDGES, 3], ids=["in memory", "by joins"])
 
-
-@either_way
-def test_components_of_a_chain_a_star_and_a_pair(spark, limit):
+def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain = random.Random(5).sample(range(100, 160), 60)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 40))]
     edges += [(2, 1), (1, 2), (7, 7), (8, None)]
-    found = connected_components(table(spark, edges, "a int, b int"), "a", "b", limit)
+    found = connected_components(table(spark, edges, "a int, b int"), "a", "b")
     expected = dict.fromkeys(chain, 100) | dict.fromkeys([50, *range(10, 40)], 10) | {1: 1, 2: 1}
     assert rows(found) == sorted(expected.items())
 
 
-@either_way
-def test_page_rank_with_a_dead_end(spark, limit):
+def test_page_rank_with_a_dead_end(spark):
     edges = list(zip("aabbce", "bcadda", [3, 1, 1, 4, 2, 1], strict=True))
     graph = table(spark, edges, "source string, target string, weight long")
-    found = page_rank(graph, tolerance=1e-4, max_local_edges=limit)
-    assert dict(rows(found)) == approx(exact_page_rank(edges), abs=1e-4)
+    found = page_rank(graph)
+    assert dict(rows(found)) == approx(exact_page_rank(edges), abs=1e-11)
 
 
-@either_way
-def test_communities_recover_two_cliques_from_a_poor_start(spark, limit):
+def test_communities_recover_two_cliques_from_a_poor_start(spark):
     edges = [(a, b, 5) for clique in ("abcd", "wxyz") for a in clique for b in clique if a < b]
     edges += [("d", "w", 1), ("p", "q", 1)]
     start = dict(zip("abcdwxyzpq", "1122233333", strict=True))
@@ -42,13 +37,22 @@ def test_communities_recover_two_cliques_from_a_poor_start(spark, limit):
     found = find_communities(
         table(spark, both_ways, "node string, other string, weight long"),
         table(spark, start.items(), "node string, community string"),
-        limit,
     )
     communities = dict(rows(found))
     assert "".join(communities[node] for node in start) == "aaaawwwwpp"
     assert_good_communities(edges, communities, start)
 
 
+def test_a_light_node_joins_the_heavy_pair_that_it_is_closer_to(spark):
+    edges = [("a", "b", 100_000), ("c", "d", 100_000), ("a", "x", 1), ("c", "x", 3)]
+    both_ways = edges + [(b, a, weight) for a, b, weight in edges]
+    found = find_communities(
+        table(spark, both_ways, "node string, other string, weight long"),
+        table(spark, zip("abcdx", "11221", strict=True), "node string, community string"),
+    )
+    assert "".join(community for _, community in rows(found)) == "aaccc"
+
+
 def test_empty_graphs_give_empty_results(spark):
     graph = table(spark, [], "source string, target string, weight long")
     start = table(spark, [], "node string, community string")

@@ -8,9 +8,8 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import nulls_first, rows, table
+from tests.support import data_files, nulls_first, rows, table
 from wardmetrics import HospitalData
-from wardmetrics.functions.stays import usable_patient
 from wardmetrics.operators import code_list, histories, intervals, skew
 from wardmetrics.operators.as_of import join_as_of
 from wardmetrics.operators.code_list import CodeList
@@ -50,9 +49,23 @@ def test_only_keys_beyond_a_fair_share_are_hot(spark, splitting_spark):
     assert rows(skewed.where(hot.matches).select("key").distinct()) == [(None,), ("hot",)]
 
 
+def test_millions_of_copies_in_a_tiny_file_are_found_hot_by_one_sample(spark, tmp_path):
+    copies = spark.range(3_000_000).select(F.lit("one stay").alias("key"))
+    copies.write.parquet(path := f"{tmp_path}/copies")
+    assert sum(file.stat().st_size for file in data_files(path)) < 100_000
+
+    jobs = {}
+    for attempt in ("first", "second"):
+        spark.sparkContext.setJobGroup(f"{attempt} look", "")
+        hot = HotKeys.find(spark.read.schema(copies.schema).parquet(path), "key")
+        jobs[attempt] = spark.sparkContext.statusTracker().getJobIdsForGroup(f"{attempt} look")
+        assert len(hot.hashes) == 1 and hot.pieces >= 8
+    assert jobs["first"] and not jobs["second"]
+
+
 def test_the_awkward_tables_do_take_the_paths_for_hot_keys(splitting_spark, awkward_dir):
     data = HospitalData(splitting_spark, awkward_dir)
-    assert HotKeys.find(data.stay_links.where(usable_patient()), "patient_id")
+    assert HotKeys.find(data.stay_links.where(data.usable_patient), "patient_id")
     assert HotKeys.find(data.beneficiaries, "person_id")
     assert HotKeys.find(data.unit_segments, *STAY_KEY)
 
@@ -207,7 +220,7 @@ def test_itemsets_match_brute_force(spark):
     )
     huge = [*"ABCDEFé", *map(str, range(20_000))]
     stored = table(spark, [(basket,) for basket in [*baskets, huge]], "items array<string>")
-    found = frequent_itemsets(stored, least_count=22, per_pass=30)
+    found = {tuple(items): count for items, count in rows(frequent_itemsets(stored, 22))}
     assert found == {itemset: count for itemset, count in counts.items() if count >= 22}
     assert max(map(len, found)) >= 4
 

@@ -1,78 +1,54 @@
-"""Frequent itemsets by count distribution (Agrawal and Shafer, 1996).
+"""Frequent itemsets by pattern growth over projected baskets (Pei et al., 2001).
 
-Sets grow by one item per pass. In a pass, every task counts the candidate sets in its own baskets
-and Spark adds up the counts. Baskets are never shuffled or expanded into their subsets, so a task's
-memory depends on neither the number of baskets nor the size of the largest. FP-growth, in contrast,
-gathers all the baskets of an item in one task.
+Sets grow by one item per pass, in the items' order. A basket that contains a frequent set is carried
+on as that ``stem`` and the ``rest`` of its items, from which those that cannot extend the stem are
+dropped. Equal rows are merged, and sets, counts and baskets all stay in tables.
 """
 
-from collections.abc import Iterator
-from itertools import batched, combinations, groupby
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most candidates that are sent to the tasks at once. More are counted in further passes.
-MAX_CANDIDATES_PER_PASS = 1_000_000
+from wardmetrics.operators.skew import lookup_join
+from wardmetrics.storage.scratch import materialize
 
-Itemset = tuple[int, ...]
 
+def frequent_itemsets(baskets: DataFrame, least_count: int) -> DataFrame:
+    """Each sorted set of two or more ``items`` in ``least_count`` baskets, with their ``count``.
 
-def frequent_itemsets(
-    baskets: DataFrame, least_count: int, per_pass: int = MAX_CANDIDATES_PER_PASS
-) -> dict[tuple[str, ...], int]:
-    """The count of each sorted set of two or more items that ``least_count`` baskets contain.
-
-    ``baskets`` is a stored table whose column ``items`` holds distinct texts. If ``least_count``
-    is a fixed share of the baskets, the size of the result does not depend on their number.
+    ``baskets`` is a stored table whose column ``items`` holds distinct texts.
     """
-    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    items = sorted(item for item, _ in counts.where(F.col("count") >= least_count).collect())
-    baskets = baskets.where(F.size("items") >= 2).select("items")
-
-    found, frequent = {}, [(number,) for number in range(len(items))]
-    while frequent:
-        larger = {}
-        for candidates in batched(_extend(frequent), per_pass):
-            totals = _count(baskets, items, candidates).where(F.col("count") >= least_count)
-            larger |= {candidates[number]: count for number, count in totals.collect()}
-        found |= larger
-        frequent = sorted(larger)
-    return {tuple(items[number] for number in itemset): count for itemset, count in found.items()}
-
-
-def _extend(frequent: list[Itemset]) -> Iterator[Itemset]:
-    """The sets with one more item, all of whose subsets are among the sorted ``frequent`` ones."""
-    known = set(frequent)
-    for stem, siblings in groupby(frequent, key=lambda itemset: itemset[:-1]):
-        for ending in combinations([itemset[-1] for itemset in siblings], 2):
-            candidate = stem + ending
-            if known.issuperset(combinations(candidate, len(candidate) - 1)):
-                yield candidate
-
-
-def _count(baskets: DataFrame, items: list[str], candidates: tuple[Itemset, ...]) -> DataFrame:
-    """The ``count`` of baskets that hold each ``candidate``, by its position."""
-    members = np.array(candidates, dtype=np.int32)
-    cache_sized = 1024
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(members), dtype=np.int64)
-        for batch in batches:
-            # One row of bits per item, one bit per basket. The last row takes the rare items.
-            item = pc.index_in(batch["items"].flatten(), pa.array(items)).fill_null(len(items))
-            word, bit = np.divmod(pc.list_parent_indices(batch["items"]).to_numpy(), 64)
-            bits = np.zeros((len(items) + 1, batch.num_rows // 64 + 1), dtype=np.uint64)
-            np.bitwise_or.at(bits, (item.to_numpy(), word), np.uint64(1) << bit.astype(np.uint64))
-            for start in range(0, len(members), cache_sized):
-                part = slice(start, start + cache_sized)
-                together = np.bitwise_and.reduce(bits[members[part].T])
-                totals[part] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch({"candidate": seen, "count": totals[seen]})
-
-    partial = baskets.mapInArrow(count_partition, "candidate long, count long")
-    return partial.groupBy("candidate").agg(F.sum("count").alias("count"))
+    projected = baskets.select(
+        F.array().cast("array<string>").alias("stem"),
+        F.sort_array("items").alias("rest"),
+        F.lit(1).cast("long").alias("count"),
+    )
+    levels = [_frequent_extensions(projected, least_count)]
+    while not levels[-1].isEmpty():
+        projected = _project(projected, levels[-1])
+        levels.append(_frequent_extensions(projected, least_count))
+    found = reduce(DataFrame.union, levels[1:] or levels)
+    return found.select(F.array_append("stem", F.col("item")).alias("items"), "count")
+
+
+def _frequent_extensions(projected: DataFrame, least_count: int) -> DataFrame:
+    """Each ``stem`` and further ``item`` that enough baskets have."""
+    extended = projected.select("stem", F.explode("rest").alias("item"), "count")
+    counts = extended.groupBy("stem", "item").agg(F.sum("count").alias("count"))
+    return materialize(counts.where(F.col("count") >= least_count))
+
+
+def _project(projected: DataFrame, extensions: DataFrame) -> DataFrame:
+    """Move each frequent item of a ``rest`` in turn to the ``stem``, keeping those after it."""
+    allowed = extensions.groupBy("stem").agg(F.collect_list("item").alias("allowed"))
+    rows = lookup_join(projected, allowed.where(F.size("allowed") > 1), ["stem"], "inner")
+    rows = rows.withColumn("rest", F.array_intersect("allowed", "rest"))
+    rows = rows.select("stem", "count", F.sort_array("rest").alias("rest"))
+    later = F.slice("rest", F.col("place") + 2, F.size("rest"))
+    return materialize(
+        rows.select("*", F.posexplode("rest").alias("place", "item"))
+        .where(F.col("place") + 1 < F.size("rest"))
+        .groupBy(F.array_append("stem", F.col("item")).alias("stem"), later.alias("rest"))
+        .agg(F.sum("count").alias("count"))
+    )

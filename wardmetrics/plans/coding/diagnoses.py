@@ -62,13 +62,9 @@ def with_palliative_diagnosis(stays: DataFrame, data: HospitalData) -> DataFrame
     Of a stay's palliative units only the first and the last are kept: if any differs from the main
     unit, one of these does.
     """
-
-    def palliative(column: str) -> Column:
-        return F.upper(F.substring(F.ltrim(column), 1, len(PALLIATIVE_CARE))) == PALLIATIVE_CARE
-
-    associated = data.diagnoses.where(palliative("code")).select(*STAY_KEY).distinct()
+    associated = data.diagnoses.where(_palliative("code")).select(*STAY_KEY).distinct()
     units = (
-        data.unit_segments.where(palliative("principal_dx") | palliative("related_dx"))
+        data.unit_segments.where(_palliative("principal_dx") | _palliative("related_dx"))
         .groupBy(*STAY_KEY)
         .agg(F.min(unit_order()).alias("first_unit"), F.max(unit_order()).alias("last_unit"))
     )
@@ -85,6 +81,10 @@ def associated_codes(diagnoses: DataFrame) -> DataFrame:
     return diagnoses.select(*STAY_KEY, trimmed("code").alias("code")).dropna(subset="code")
 
 
+def _palliative(column: str) -> Column:
+    return F.upper(F.substring(F.ltrim(column), 1, len(PALLIATIVE_CARE))) == PALLIATIVE_CARE
+
+
 def _is_other_unit(order: str) -> Column:
     """Whether a unit is not the stay's ``main_unit``, whose diagnoses are the stay's own."""
     main_order = F.trim(F.substring("main_unit", 1, 2)).try_cast("int")
@@ -104,10 +104,13 @@ def _typed(rows: DataFrame, *keep: Column, **types: DiagnosisType) -> DataFrame:
 
 
 def palliative_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stays whose secondary diagnoses show palliative care."""
-    data = HospitalData(spark, data_dir)
-    stays = with_palliative_diagnosis(data.without_duplicates(data.stays), data)
-    return stays.where("palliative").select(*STAY_KEY)
+    """List the stays whose secondary diagnoses show palliative care, even without a summary."""
+
+    def sift(rows: DataFrame) -> DataFrame:
+        secondary = F.col("dx_type") >= DiagnosisType.UNIT_PRINCIPAL.value
+        return rows.where(secondary & _palliative("code"))
+
+    return all_diagnoses(HospitalData(spark, data_dir), sift).select(*STAY_KEY).distinct()
 
 
 def stay_diagnoses_wide(spark: SparkSession, data_dir: str, width: int = 20) -> DataFrame:

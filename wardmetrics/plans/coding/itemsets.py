@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.stays import normal_diagnosis
 from wardmetrics.operators.itemsets import frequent_itemsets
-from wardmetrics.operators.small_tables import from_rows
-from wardmetrics.sources.schemas import COUNT, INT, RATIO, STAY_KEY, TEXT, schema
+from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.scratch import materialize_counted
 
@@ -27,5 +26,9 @@ def diagnosis_itemsets(
     baskets, stays = materialize_counted(baskets.select("items"))
 
     found = frequent_itemsets(baskets, max(least_stays, math.ceil(stays / one_stay_in)))
-    rows = [(",".join(items), len(items), count, count / stays) for items, count in found.items()]
-    return from_rows(spark, rows, schema(codes=TEXT, set_size=INT, stay_count=COUNT, support=RATIO))
+    return found.select(
+        F.array_join("items", ",").alias("codes"),
+        F.size("items").alias("set_size"),
+        F.col("count").alias("stay_count"),
+        F.try_divide("count", F.lit(stays)).alias("support"),
+    )
