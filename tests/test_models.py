@@ -158,6 +158,25 @@ def test_facility_effects_find_outliers_and_shrink_small_facilities(spark):
     assert found.standardised_rate.between(found.rate_low, found.rate_high, "neither").all()
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.05, 0.4])
+def test_facility_intervals_cover_planted_effects(spark, spread):
+    random = np.random.default_rng(3)
+    effects = random.normal(0, spread, 150)
+    outcomes = random.random((150, 60)) < 1 / (1 + 4 * np.exp(-effects[:, None]))
+    stays = [(f"{n:03d}", float(label), 0.2) for (n, _), label in np.ndenumerate(outcomes)]
+    scored = table(spark, stays, "facility_id string, label double, predicted double")
+    found = facility_effects(scored).toPandas().sort_values("facility_id")
+    assert (found.rate_low < found.rate_high).all()
+    assert (abs(found.effect - effects) <= 1.96 * found.standard_error).mean() >= 0.9
+
+
+def test_facility_effects_that_do_not_converge_fail_the_job(spark, monkeypatch):
+    monkeypatch.setattr("wardmetrics.models.facility_effects._MAX_NEWTON_STEPS", 1)
+    scored = table(spark, [("a", 1.0, 0.1)], "facility_id string, label double, predicted double")
+    with pytest.raises(Exception, match="No convergence for facility a"):
+        facility_effects(scored).collect()
+
+
 def test_facility_effects_account_for_every_index_stay(spark, sample_dir):
     pairs = sql_frame(sample_dir, sql_definition("readmission_pairs")).groupby("facility_id")
     found = readmission_facility_effects(spark, sample_dir).toPandas()

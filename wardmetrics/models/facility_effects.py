@@ -6,6 +6,7 @@ effects are drawn from one normal distribution. The two levels are fitted in tur
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,47 +19,74 @@ from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.scratch import materialize
 
-_NEWTON_STEPS = 12
+# The standard deviations of effects that are considered, with a half-normal prior of this scale.
+_SPREADS = np.geomspace(0.001, 4, 400)
+_PRIOR_SPREAD = 0.5
+# The posterior of the variance is represented by this many equally likely values.
+_VARIANCE_POINTS = 16
+_MAX_NEWTON_STEPS, _NEWTON_TOLERANCE = 100, 1e-9
 
 
 def facility_effects(stays: DataFrame) -> DataFrame:
     """Fit an ``effect`` per ``facility_id`` to stays with a ``label`` and a ``predicted`` risk.
 
-    Each is the mode of its posterior, which shrinks a small facility towards 0.
+    Its posterior shrinks a small facility towards 0. How much depends on the variance of effects,
+    which is uncertain itself, so effects and their errors are averaged over its posterior.
     """
     facilities = materialize(_risk_histograms(stays))
-    national_rate = F.sum("observed") / F.sum("index_stays")
-    variance, national_rate = facilities.agg(_variance_of_effects(), national_rate).first()
-
-    def newton_step(effect: Column, _: Column) -> Column:
-        slope = variance * (F.col("observed") - _events(effect)) - effect
-        step = slope / (variance * _information(effect) + 1)
-        return effect + F.greatest(F.least(step, F.lit(1.0)), F.lit(-1.0))
+    (national_rate,) = facilities.agg(F.sum("observed") / F.sum("index_stays")).first()
 
     def rate_at(effect: Column) -> Column:
         return F.lit(national_rate) * _events(effect) / F.col("expected")
 
+    variance, mode = F.col("variance"), F.col("mode")
+    uncertainty = F.avg(variance / (variance * _information(mode) + 1)) + F.var_pop(mode)
+    posteriors = (
+        facilities.withColumn("variance", F.explode(F.lit(_likely_variances(facilities))))
+        .withColumn("mode", _most_likely_effect(variance))
+        .groupBy("facility_id")
+        .agg(F.avg(mode).alias("effect"), F.sqrt(uncertainty).alias("standard_error"))
+    )
     effect, error = F.col("effect"), F.col("standard_error")
     low, high = effect - Z_95 * error, effect + Z_95 * error
-    steps = F.sequence(F.lit(1), F.lit(_NEWTON_STEPS))
-    return (
-        facilities.withColumn("effect", F.aggregate(steps, F.lit(0.0), newton_step))
-        .withColumn("standard_error", F.sqrt(variance / (variance * _information(effect) + 1)))
-        .select(
-            "facility_id",
-            "index_stays",
-            "observed",
-            "expected",
-            "effect",
-            "standard_error",
-            rate_at(effect).alias("standardised_rate"),
-            rate_at(low).alias("rate_low"),
-            rate_at(high).alias("rate_high"),
-            first_label("as_expected", higher=low > 0, lower=high < 0).alias("verdict"),
-        )
+    return facilities.join(posteriors, "facility_id").select(
+        "facility_id",
+        "index_stays",
+        "observed",
+        "expected",
+        "effect",
+        "standard_error",
+        rate_at(effect).alias("standardised_rate"),
+        rate_at(low).alias("rate_low"),
+        rate_at(high).alias("rate_high"),
+        first_label("as_expected", higher=low > 0, lower=high < 0).alias("verdict"),
     )
 
 
+def _most_likely_effect(variance: Column) -> Column:
+    """The posterior mode by Newton's method. The job fails if that does not converge.
+
+    The bound on a step shrinks each time, which ends any swinging around the mode.
+    """
+
+    def converged(state: Column) -> Column:
+        return F.abs(state["step"]) < _NEWTON_TOLERANCE
+
+    def improve(state: Column, number: Column) -> Column:
+        effect, bound = state["effect"], 2 * F.pow(F.lit(0.9), number)
+        slope = variance * (F.col("observed") - _events(effect)) - effect
+        step = F.greatest(F.least(slope / (variance * _information(effect) + 1), bound), -bound)
+        moved = F.struct((effect + step).alias("effect"), step.alias("step"))
+        return F.when(converged(state), state).otherwise(moved)
+
+    def result(state: Column) -> Column:
+        failure = F.concat(F.lit("No convergence for facility "), "facility_id")
+        return F.when(converged(state), state["effect"]).otherwise(F.raise_error(failure))
+
+    start = F.struct(F.lit(0.0).alias("effect"), F.lit(1.0).alias("step"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_NEWTON_STEPS)), start, improve, result)
+
+
 def _risk_histograms(stays: DataFrame) -> DataFrame:
     """One row per facility. Its ``risks`` count stays by log odds, and so do not grow with it."""
     log_odds = F.log(F.col("predicted") / (1 - F.col("predicted")))
@@ -79,14 +107,20 @@ def _risk_histograms(stays: DataFrame) -> DataFrame:
     )
 
 
-def _variance_of_effects() -> Column:
-    """An aggregate: how much more facilities differ than by chance (DerSimonian and Laird)."""
-    excess = F.col("observed") - F.col("expected")
-    weight, facilities = F.col("weight"), F.count("*")
-    dispersion = F.sum(excess**2 / weight) - F.sum(excess) ** 2 / F.sum(weight)
-    scale = F.sum(weight) - F.sum(weight**2) / F.sum(weight)
-    variance = F.try_divide(dispersion - (facilities - 1), scale)
-    return F.greatest(F.when(facilities > 1, variance), F.lit(0.0))
+def _likely_variances(facilities: DataFrame) -> np.ndarray:
+    """Evenly spaced quantiles of the posterior of the variance of effects.
+
+    A facility's excess of readmissions is taken as normal, with the variance that chance gives it
+    plus that which its effect adds.
+    """
+    weight, excess = F.col("weight"), F.col("observed") - F.col("expected")
+    variance = weight + (F.col("spread") * weight) ** 2
+    trials = facilities.withColumn("spread", F.explode(F.lit(_SPREADS))).groupBy("spread")
+    deviances = dict(trials.agg(F.sum(F.log(variance) + excess**2 / variance)).collect())
+    penalty = np.array([deviances.get(s, 0.0) for s in _SPREADS]) + (_SPREADS / _PRIOR_SPREAD) ** 2
+    mass = np.cumsum(np.exp((penalty.min() - penalty) / 2) * np.gradient(_SPREADS))
+    shares = (np.arange(_VARIANCE_POINTS) + 0.5) / _VARIANCE_POINTS
+    return _SPREADS[np.searchsorted(mass / mass[-1], shares)] ** 2
 
 
 def _events(effect: Column) -> Column:
