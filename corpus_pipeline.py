@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder, which
-holds ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
-given, whatever their names. An empty table passes through every stage.
+holds ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
+were given, whatever their names. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
