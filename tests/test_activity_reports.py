@@ -19,12 +19,16 @@ OTHER, THIRD = "290000002", "560000003"
 MARCH = ("2020-03-01", "2020-03-07")
 
 
+def declare_beds(tables: Tables, facility: str, unit: str, beds: int | None) -> None:
+    tables.add("unit_beds", file_year=2020, facility_id=facility, unit_type=unit, bed_count=beds)
+
+
 def occupied_week() -> Tables:
     """From Sunday to Saturday, one patient in each of three facilities; the last leaves early."""
     tables = Tables()
     for facility, beds, last in [(FACILITY, 1, 7), (OTHER, 4, 7), (THIRD, 1, 6)]:
         tables.stay(facility, MARCH[0], f"2020-03-0{last}", facility_id=facility)
-        tables.add("unit_beds", file_year=2020, facility_id=facility, unit_type="01A", bed_count=beds)
+        declare_beds(tables, facility, "01A", beds)
     return tables
 
 
@@ -32,7 +36,7 @@ def test_the_series_is_a_plain_mean_of_complete_weeks_in_critical_care(spark, tm
     tables = occupied_week()
     for unit, beds in [("02B", None), ("53A", 1)]:
         tables.stay("p", *MARCH, units=[(f"{unit}C", 6)])
-        tables.add("unit_beds", file_year=2020, facility_id=FACILITY, unit_type=unit, bed_count=beds)
+        declare_beds(tables, FACILITY, unit, beds)
     found = bed_occupancy_series(spark, tables.write(tmp_path))
     assert rows(found) == [("01A", day("2020-03-01"), (1 + 1 / 4) / 2, 2)]
 
@@ -146,8 +150,8 @@ def test_a_palliative_diagnosis_counts_without_a_summary(spark, tmp_path):
     tables = Tables()
     tables.stay("p", *MARCH, principal_dx="Z515", diagnoses=["Z51", None])
     for facility in (FACILITY, DUPLICATE):
-        tables.add("diagnoses", file_year=2020, facility_id=facility, stay_id="orphan", code=" z5150")
-    assert rows(palliative_stays(spark, tables.write(tmp_path))) == [(2020, FACILITY, "orphan")]
+        tables.add("diagnoses", file_year=2020, facility_id=facility, stay_id="lone", code=" z5150")
+    assert rows(palliative_stays(spark, tables.write(tmp_path))) == [(2020, FACILITY, "lone")]
 
 
 def test_a_million_diagnosis_sets_stay_in_tables(spark, tmp_path):

@@ -64,7 +64,8 @@ def test_a_stopped_load_resumes_at_the_unfinished_year(spark, deliver, tmp_path)
     with stopping_after_year(2018):
         load_unit_files(spark, source, tmp_path)
     before = files_by_year(tmp_path / "unit_segments")
-    assert rows(load_unit_files(spark, source, tmp_path), "file_year") == [(2016,), (2017,), (2018,)]
+    resumed = load_unit_files(spark, source, tmp_path)
+    assert rows(resumed, "file_year") == [(2016,), (2017,), (2018,)]
     assert rewritten_years(tmp_path / "unit_segments", before) == [2018]
 
 

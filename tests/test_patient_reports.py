@@ -39,7 +39,8 @@ def registry(tmp_path_factory):
         ("unplaced", "F00", day("2015-01-01"), day("2015-12-31")),
         ("stranger", "F00", None, None),
     ]:
-        tables.add("long_term_conditions", person_id=person, code=code, start_date=start, end_date=end)
+        period = {"start_date": start, "end_date": end}
+        tables.add("long_term_conditions", person_id=person, code=code, **period)
     return tables.write(tmp_path_factory.mktemp("registry"))
 
 
@@ -119,7 +120,8 @@ def test_a_transfer_needs_admission_by_the_day_of_discharge(spark, tmp_path):
     for patient, month, mode, arrival in [("p", 1, "7", 5), ("p", 2, None, 4), ("q", 1, "7", 6)]:
         tables.stay(patient, f"2020-0{month}-01", f"2020-0{month}-05", exit_mode=mode)
         tables.stay(patient, f"2020-0{month}-0{arrival}", f"2020-0{month}-09", facility_id=OTHER)
-    assert rows(facility_transfer_flows(spark, tables.write(tmp_path))) == [(FACILITY, OTHER, 2, 1, 1)]
+    flows = facility_transfer_flows(spark, tables.write(tmp_path))
+    assert rows(flows) == [(FACILITY, OTHER, 2, 1, 1)]
 
 
 def test_linkage_quality_and_duplicate_filings(spark, tmp_path):
@@ -173,9 +175,9 @@ def test_events_of_one_day_are_ordered_by_kind_then_detail(spark, tmp_path):
 
 
 def test_the_export_marks_each_patients_ends_and_its_own(spark, tmp_path):
-    tables = Tables()
-    for patient, mode in [("b", "8"), ("b", None), ("b", "7"), ("B", "8"), (None, "8"), (UNKNOWN, "8")]:
-        tables.stay(patient, "2020-01-01", "2020-01-02", exit_mode=mode, stay_id=f"{patient} {mode}")
+    tables, dates = Tables(), ("2020-01-01", "2020-01-02")
+    for patient, mode in zip([*"bbbB", None, UNKNOWN], ["8", None, *"7888"], strict=True):
+        tables.stay(patient, *dates, exit_mode=mode, stay_id=f"{patient} {mode}")
     found = patient_history_export(spark, tables.write(tmp_path))
     assert rows(found, "row_no", "stay_id", "seq", "is_first", "is_last", "is_final") == [
         (1, "B 8", 1, True, True, False),

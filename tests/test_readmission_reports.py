@@ -75,7 +75,8 @@ def test_an_unknown_sex_is_a_stratum_of_its_own(spark, folder):
 
 def test_attrition_puts_each_stay_in_its_first_stage(spark, folder):
     single = ["case_group", "duplicate_facility", "other_year", "type_b", "unlinked"]
-    counts = dict.fromkeys(single, 1) | dict(excluded_patient=2, not_selected=3, index=4, readmission=2)
+    counts = dict.fromkeys(single, 1)
+    counts |= dict(excluded_patient=2, not_selected=3, index=4, readmission=2)
     found = rows(reports.readmission_attrition(spark, folder).where("study_year = 2017"))
     assert found == [(2017, stage, n, approx(n / 16)) for stage, n in sorted(counts.items())]
 

@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, data_files, rows, stopping_at
 from wardmetrics.catalog import runnables
 from wardmetrics.definitions import sql_definition
 from wardmetrics.sources.schemas import SCHEMAS
+from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.versioned import VersionedTable, hashed
 from wardmetrics.streaming.activity import stream_surgery_volumes
 from wardmetrics.streaming.readmission import stream_readmission_alerts
@@ -112,10 +113,11 @@ def test_a_batch_of_one_patient_reads_and_writes_one_partition(spark, tmp_path):
     others = {f: f.read_bytes() for f in data_files(output) if f.parent.name != f"_part={own}"}
     for file in others:
         file.write_bytes(b"unreadable")
-    alerts = stream_readmission_alerts(spark, later.write(landing, "late"), output)
+    stream_readmission_alerts(spark, later.write(landing, "late"), output)
     for file, content in others.items():
         file.write_bytes(content)
 
+    alerts = VersionedTable(OutputFolder(spark, output), "readmission_alerts").read()
     assert len(others) > 10 and alerts.count() == 40
     assert [path.name for path in output.glob("*/*-changes/*/_part=*")] == [f"_part={own}"] * 2
 

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +19,15 @@ def runnables() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, jobs, streaming, models):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            for name, function in members:
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading in _LEADING_PARAMETERS and not name.startswith("_"):
-                    found[name] = function
+            found |= runnables_of(importlib.import_module(module.name))
     return dict(sorted(found.items()))
+
+
+def runnables_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Those of one module."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] in _LEADING_PARAMETERS
+        and not name.startswith("_")
+    }

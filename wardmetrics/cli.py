@@ -34,8 +34,12 @@ _OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    commands = runnables()
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    commands: Mapping[str, Callable] | None = None,
+) -> None:
+    commands = commands or runnables()
     given = vars(_parser(commands).parse_args(arguments))
     name, function = given["command"], commands[given["command"]]
     spark = spark or build_session()

@@ -71,8 +71,8 @@ def bucketed_input_copy(
     """Copy the input folder with its stay tables bucketed by stay, and count what each year holds.
 
     Nearly every job starts by joining these tables. Run on the copy, it does so without a shuffle,
-    so the cost is paid once per delivery. The tables are stored by year. By default there are enough
-    ``buckets`` for ``ROWS_PER_BUCKET`` rows of the largest table in each, and for every core.
+    so the cost is paid once per delivery. The tables are stored by year. By default there are
+    enough ``buckets`` for ``ROWS_PER_BUCKET`` rows of the largest table each, and one per core.
 
     One task reads a bucket, so a table with a hot stay is copied without buckets, and jobs then
     spread that stay as usual. The result's ``buckets`` is null for such a table.

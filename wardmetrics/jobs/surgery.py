@@ -51,7 +51,9 @@ def surgery_volume_tables(
         outside = output.stored_years(name, "file_year").difference(years)
         progress.forget(outside)
         output.withdraw_years(name, "file_year", outside)
-    stored = [output.read_years(name, volumes.STACKED_SCHEMA, "file_year", years) for name in tables]
+    stored = [
+        output.read_years(name, volumes.STACKED_SCHEMA, "file_year", years) for name in tables
+    ]
     return volumes.Volumes(*stored).stacked()
 
 

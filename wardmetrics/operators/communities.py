@@ -68,7 +68,7 @@ def _with_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _helpful_steps(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    """The best ``target`` for each ``mover`` of a ``community``, or for all of it if that is null."""
+    """The best ``target`` for each ``mover`` of a ``community``. A null mover is all of it."""
 
     def attraction(link: Column, strength: Column, other_strength: Column) -> Column:
         return total * link - strength * other_strength

@@ -1,8 +1,8 @@
 """Frequent itemsets by pattern growth over projected baskets (Pei et al., 2001).
 
-Sets grow by one item per pass, in the items' order. A basket that contains a frequent set is carried
-on as that ``stem`` and the ``rest`` of its items, from which those that cannot extend the stem are
-dropped. Equal rows are merged, and sets, counts and baskets all stay in tables.
+Sets grow by one item per pass, in the items' order. A basket that contains a frequent set is
+carried on as that ``stem`` and the ``rest`` of its items, less those that cannot extend the stem.
+Equal rows are merged, and sets, counts and baskets all stay in tables.
 """
 
 from functools import reduce

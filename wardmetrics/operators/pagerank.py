@@ -27,11 +27,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     shares = spread_join(edges, totals, ["source"], hot=hot).select("source", "target", passed_on)
     shares = materialize(shares)
     ends = shares.select(F.posexplode(F.array("target", "source")).alias("exits", "node"))
-    scores, nodes = materialize_counted(
-        ends.groupBy("node").agg(
-            F.max("exits").alias("exits"), F.lit(1.0).alias("score"), F.lit(math.inf).alias("before")
-        )
-    )
+    exits = ends.groupBy("node").agg(F.max("exits").alias("exits"))
+    start = {"score": F.lit(1.0), "before": F.lit(math.inf)}
+    scores, nodes = materialize_counted(exits.withColumns(start))
     if not nodes:
         return scores.select("node", "score")
 

@@ -22,7 +22,8 @@ def patient_flows_by_department(spark: SparkSession, data_dir: str) -> DataFrame
         .where(data.usable_patient & F.col("admit_date").isNotNull())
         .select("patient_id", "admit_date", "file_year", department().alias("care_department"))
     )
-    records = data.beneficiaries.where(data.usable_patient).dropna(subset=["department", "updated_on"])
+    records = data.beneficiaries.where(data.usable_patient)
+    records = records.dropna(subset=["department", "updated_on"])
     homes = records.groupBy("patient_id", F.col("updated_on").alias("admit_date")).agg(
         F.min("department").alias("home_department")
     )

@@ -65,7 +65,8 @@ def find_surgical_stays(data: HospitalData) -> DataFrame:
 
 def _linked_surgery(data: HospitalData) -> DataFrame:
     stays = data.stays.where(contains_any(F.col("ghm"), ["C", *SURGICAL_ROOTS]))
-    return lookup_join(stays, data.facilities, FACILITY_KEY, "inner").join(data.stay_links, STAY_KEY)
+    stays = lookup_join(stays, data.facilities, FACILITY_KEY, "inner")
+    return stays.join(data.stay_links, STAY_KEY)
 
 
 def _sited_passages(data: HospitalData) -> DataFrame:

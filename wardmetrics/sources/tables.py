@@ -15,7 +15,7 @@ from wardmetrics.sources.buckets import read_bucketed
 from wardmetrics.sources.schemas import SCHEMAS, STAY_TABLES
 from wardmetrics.storage import files
 
-# The pseudonyms that stand for "patient unknown", between commas. Each pseudonymisation has its own.
+# The pseudonyms that stand for "patient unknown", between commas. They vary by pseudonymisation.
 PLACEHOLDERS_SETTING = "spark.wardmetrics.placeholderPatients"
 
 # A yearly file has the unit order under one of these names, and may lack the other.

@@ -51,7 +51,8 @@ def fingerprint(spark: SparkSession, path: str) -> str:
             if status.isDirectory():
                 pending.append(status.getPath())
             else:
-                entries.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+                written = status.getModificationTime()
+                entries.append(f"{status.getPath()} {status.getLen()} {written}")
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
 
 

@@ -43,7 +43,7 @@ class OutputFolder:
 
     def stored_years(self, name: str, column: str) -> set[int]:
         """The years that a table stored by ``column`` has a folder for."""
-        folders = [folder.partition("=") for folder in files.list_names(self.spark, self.path(name))]
+        folders = [entry.partition("=") for entry in files.list_names(self.spark, self.path(name))]
         return {int(value) for key, _, value in folders if key == column and value.isdigit()}
 
     def replace(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +93,7 @@ class OutputFolder:
 
     @contextmanager
     def replacing(self, *names: str) -> Iterator[str]:
-        """A free path to write to. If the block succeeds, it takes the place of the named folder."""
+        """A free path to write to. If the block succeeds, it replaces the named folder."""
         with self._staging() as staged:
             yield staged
             self._switch(staged, *names)

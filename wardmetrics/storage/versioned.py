@@ -92,11 +92,11 @@ class VersionedTable:
         last = self.version
         version = last + 1 if version is None else version
         if version > last:
-            rows = _marked(rows, self._declared_schema or rows.schema)
-            layout = dict(schema=rows.schema[:-1].jsonValue(), key=self.key, partition=self._partition)
+            schema = self._declared_schema or rows.schema
+            layout = dict(schema=schema.jsonValue(), key=self.key, partition=self._partition)
             if layout != self._stored_layout():
                 files.write_text(self.spark, files.join(self.path, "_layout"), json.dumps(layout))
-            self._write(rows.withColumn(_WHOLE, F.lit(True)), version, "whole")
+            self._write(_marked(rows, schema).withColumn(_WHOLE, F.lit(True)), version, "whole")
 
     def update(
         self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
