@@ -96,7 +96,7 @@ def test_a_bloom_filter_passes_all_members_even_if_full(
 def test_tallies_add_up_to_the_counts_by_label(spark):
     texts = [None, "A a É é", *(prose(seed, 50) for seed in range(20))]
     labelled = documents(spark, texts).withColumn("label", (F.col("doc_id") % 3).cast("int"))
-    expected = Counter((i % 3, w) for i, text in enumerate(texts) for w in words_of(fold_case(text)))
+    expected = Counter((i % 3, w) for i, t in enumerate(texts) for w in words_of(fold_case(t)))
     totals = rows(tally_words(labelled).groupBy("label", "word").sum("count"))
     assert {(label, word): count for label, word, count in totals} == expected
 

@@ -21,7 +21,7 @@ SHORT, SUM = "Name the tallest living tree species.", "17 + 25 + 31 + 48 + 52 +
 CASES = {
     "verbatim": (f"Déjà vu: {ORIGINAL} the end", [1]),
     "other case and spacing": (ORIGINAL.upper().replace(" ", " \n ").replace(".", " ."), [1]),
-    "other parameters": (QUESTION.format(*["Zoé", "Li"] * 2, "3.5", "two", "pounds", "pounds"), [1]),
+    "other parameters": (QUESTION.format(*["Zoé", "Li"] * 2, "3.5", "two", "cups", "cups"), [1]),
     "a name of two words": (QUESTION.format("Al", "Mary Ann", "Al", "Ann", 9, 1, "g", "g"), [1]),
     "strangers": (QUESTION.format("Al", "Li", "Bo", "Ed", 9, 1, "g", "g"), []),
     "one name for two": (QUESTION.format("Al", "Al", "Al", "Al", 9, 1, "g", "g"), []),
@@ -39,18 +39,20 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    items = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, SUM), (4, "Say yes."), (5, None), (6, "")]
-    return table(spark, items, ITEMS)
+    items = enumerate([ORIGINAL, SHORT, SUM, "Say yes.", None, ""], start=1)
+    return table(spark, [*items, (1, ORIGINAL)], ITEMS)
 
 
 @pytest.fixture(scope="module")
 def flagged(spark, benchmark):
-    found = flag_contaminated(documents(spark, [text for text, _ in CASES.values()]).coalesce(1), benchmark)
+    docs = documents(spark, [text for text, _ in CASES.values()])
+    found = flag_contaminated(docs.coalesce(1), benchmark)
     return dict(zip(CASES, found.orderBy("doc_id").collect(), strict=True))
 
 
 def test_kinds_of_words():
-    found = Canonicaliser()(pa.array(["The Émile's $1,200.50 twenty-one 3rd (Miles) 5km - NASA cats"]))
+    text = "The Émile's $1,200.50 twenty-one 3rd (Miles) 5km - NASA cats"
+    found = Canonicaliser()(pa.array([text]))
     kinds = "LITERAL NAME NUMBER NUMBER NUMBER UNIT QUANTITY LITERAL LITERAL"
     assert [Kind(kind).name for kind in found.kinds] == kinds.split()
 
@@ -67,7 +69,7 @@ def test_a_match_says_where_it_is_and_what_changed(flagged):
 
 
 def test_sample_leaks_are_the_documents_that_quote_an_item(spark, sample_dir):
-    items = [text for (text,) in rows(spark.read.parquet(f"{sample_dir}/benchmark.parquet"), "text")]
+    items = [item.text for item in spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()]
     quoted = {" ".join(i.split()[n : n + 8]) for i in items for n in range(len(i.split()) - 7)}
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     found = rows(benchmark_leaks(spark, sample_dir).join(docs, "doc_id"), "contaminated", "text")
@@ -80,7 +82,8 @@ def test_sample_leaks_are_the_documents_that_quote_an_item(spark, sample_dir):
 
 
 def test_odd_rows_stay_unless_their_own_text_leaks(spark):
-    docs, leaked = odd_documents(spark), [prose("twice", 80), prose("same id", 70), prose("no id", 60)]
+    docs = odd_documents(spark)
+    leaked = [prose("twice", 80), prose("same id", 70), prose("no id", 60)]
     items = table(spark, zip([1, None, None], leaked), ITEMS)
     clean = docs.where(F.col("text").isNull() | ~F.col("text").isin(leaked))
     assert rows(drop_contaminated(docs, items)) == rows(clean)
@@ -88,4 +91,5 @@ def test_odd_rows_stay_unless_their_own_text_leaks(spark):
 
 def test_empty_tables(spark, benchmark):
     assert flag_contaminated(documents(spark, []), benchmark).isEmpty()
-    assert rows(flag_contaminated(documents(spark, [ORIGINAL]), benchmark.limit(0))) == [(0, False, [])]
+    without_items = flag_contaminated(documents(spark, [ORIGINAL]), benchmark.limit(0))
+    assert rows(without_items) == [(0, False, [])]

@@ -34,7 +34,7 @@ def numbered(stem: str, first: int, shingles: int) -> str:
 
 
 def test_threshold_chains_case_and_short_texts(spark):
-    texts = [numbered("a", 0, 100), numbered("a", 0, 80), numbered("b", 0, 100), numbered("b", 0, 79)]
+    texts = [numbered(stem, 0, size) for stem, size in zip("aabb", [100, 80, 100, 79])]
     texts += [numbered("c", first, 100) for first in (0, 30, 10, 20)]
     texts += ["Two\tWords", "two words ", "two words more", "É", "é", "", "", None]
     found = rows(near_duplicate_groups(documents(spark, texts), FOUR_WORDS))

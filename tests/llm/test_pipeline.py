@@ -26,9 +26,10 @@ PLANTED = {
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     docs = documents(spark, [*CLEAN, *JUNK, *PLANTED.values()])
+    labels = [(doc_id, int(doc_id < len(CLEAN))) for doc_id in range(10, 49)]
     tables = {
         "documents": docs.withColumn("n_chars", F.length("text").cast("long")),
-        "labels": table(spark, [(i, int(i < 40)) for i in range(10, 49)], "doc_id long, quality int"),
+        "labels": table(spark, labels, "doc_id long, quality int"),
         "benchmark": table(spark, [(0, ITEM)], "item_id long, text string"),
     }
     for name, content in tables.items():

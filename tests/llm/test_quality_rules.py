@@ -12,7 +12,8 @@ from wardmetrics.llm.robust_covariance import chi_square_quantile, robust_distan
 
 
 def test_statistics_worked_by_hand(spark):
-    texts = [None, " \n\x0b", "a b c d a b c", "a a a a", "x<y 😀\n \n \nx<y 😀\nx<y 😀 ", "A b c a b c"]
+    lines = "x<y 😀\n \n \nx<y 😀\nx<y 😀 "
+    texts = [None, " \n\x0b", "a b c d a b c", "a a a a", lines, "A b c a b c"]
     found = text_statistics(documents(spark, texts))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     assert rows(found, "doc_id", *counts) == [

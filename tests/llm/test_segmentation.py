@@ -52,7 +52,8 @@ def test_the_search_lists_all_paths_in_order_despite_ties(seed):
 
 @pytest.mark.parametrize("n", [1, 3, 12])
 def test_whole_texts_get_their_true_n_best(spark, library, n):
-    texts, scores = ["in the end of it", "a  cat so", " hello", "é", "no no no"], PieceModel.load().trie.scores
+    texts = ["in the end of it", "a  cat so", " hello", "é", "no no no"]
+    scores = PieceModel.load().trie.scores
     pieces = {library.id_to_piece(i).replace("▁", " "): i for i in range(len(library))}
     ranked = rows(expand_alternatives(encode_n_best(documents(spark, texts), n)))
     for number, text in enumerate(texts):

@@ -37,10 +37,11 @@ def test_packing_a_histogram_is_packing_its_groups(seed):
     weights = draw.choices(draw.sample(range(1, 130), 12), k=draw.randint(1, 200))
     histogram = sorted(Counter(weights).items(), reverse=True)
     plan = best_fit_decreasing(histogram, 100)
-    assert [p.shard for p in plan for _ in range(p.first, p.last + 1)] == one_at_a_time(weights, 100)
+    chosen = [p.shard for p in plan for _ in range(p.first, p.last + 1)]
+    assert chosen == one_at_a_time(weights, 100)
 
-    totals = [0] * 7
-    for weight, first, last, shard in best_fit_decreasing(histogram, even_capacity(histogram, 7), 7):
+    totals, capacity = [0] * 7, even_capacity(histogram, 7)
+    for weight, first, last, shard in best_fit_decreasing(histogram, capacity, 7):
         totals[shard] += weight * (last - first + 1)
     assert sum(totals) == sum(weights) and max(totals) - min(totals) <= max(weights)
 
@@ -63,7 +64,7 @@ def test_sample_shards_are_even_and_keep_copies_together(spark, sample_dir):
     sizes = loads(placed)
     assert len(sizes) == 40 and sorted(sizes)[-2] - min(sizes) < 100
     texts = placed.join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id")
-    assert texts.select("text", "shard").distinct().count() == texts.select("text").distinct().count()
+    assert len(set(rows(texts, "text", "shard"))) == len(set(rows(texts, "text")))
 
 
 def test_odd_rows_each_get_a_slot_and_groups_may_be_any_column(spark):

@@ -45,7 +45,7 @@ def test_tangled_repeats_match_brute_force_even_when_runs_are_split(spark, head_
     draw = random.Random(head_words)
     texts = [" ".join(draw.choices(["é", "b"], k=draw.randrange(70))) for _ in range(120)]
     found = remove_repeats(documents(spark, texts), 12, head_words, run_piece)
-    assert [words_of(text) for _, text in rows(found, "doc_id", "text")] == surviving_words(texts, 12)
+    assert [words_of(text) for _, text, *_ in rows(found)] == surviving_words(texts, 12)
 
 
 def test_sample_documents_match_brute_force(spark, sample_dir):

@@ -63,7 +63,8 @@ class Windows(NamedTuple):
         padding = np.zeros(size, texts.values.dtype)
         stream = np.concatenate([texts.values[-1:], texts.values, padding])
         spans = np.lib.stride_tricks.sliding_window_view(stream, size + 1)[starts]
-        return cls(spans[:, :-1], spans[:, 1:], (places >= seen[:, None]) & (places < left[:, None]))
+        own = (places >= seen[:, None]) & (places < left[:, None])
+        return cls(spans[:, :-1], spans[:, 1:], own)
 
 
 class _Attended(NamedTuple):

@@ -1,4 +1,4 @@
-"""The forward-backward algorithm of a linear-chain conditional random field (Lafferty et al., 2001).
+"""Forward-backward inference in a linear-chain conditional random field (Lafferty et al., 2001).
 
 All the sequences of a batch advance together. They are laid out by position, longest first, so the
 sequences that are still running at a position are one slice and nothing is padded.

@@ -47,8 +47,8 @@ def flag_contaminated(
     """Give each row its ``doc_id``, whether it is ``contaminated``, and its ``matches``.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``; its repeated rows count once. A match
-    has the ``item_id``, the code point offsets ``start`` and ``end`` in the document, and the item's
-    ``matched_words`` and ``changed_slots``. A null or empty text matches nothing.
+    has the ``item_id``, the code point offsets ``start`` and ``end`` in the document, and the
+    item's ``matched_words`` and ``changed_slots``. A null or empty text matches nothing.
     """
     rows = join_decisions(docs, _matches_by_document(docs, benchmark, overlap), "left")
     return rows.select(
@@ -70,7 +70,8 @@ def _matches_by_document(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
     item_windows, count = materialize_counted(_item_windows(benchmark, overlap))
     sizes = [size for (size,) in item_windows.select(F.size("kinds")).distinct().collect()]
     known = BloomFilter.of(item_windows, "key", count)
-    hits = lookup_join(materialize(_text_windows(docs, sizes, known)), item_windows, ["key"], "inner")
+    text_windows = materialize(_text_windows(docs, sizes, known))
+    hits = lookup_join(text_windows, item_windows, ["key"], "inner")
 
     item = ["item_id", "item_version", "item_words"]
     shift = (F.col("place") - F.col("item_place")).alias("shift")
@@ -186,4 +187,5 @@ def _located(chunk: pa.RecordBatch, templates: Templates, starts: np.ndarray, si
 
 
 def _windows_of(values: np.ndarray, starts: np.ndarray, size: int) -> pa.Array:
-    return pa.FixedSizeListArray.from_arrays(values[starts[:, None] + np.arange(size)].ravel(), size)
+    windows = values[starts[:, None] + np.arange(size)]
+    return pa.FixedSizeListArray.from_arrays(windows.ravel(), size)

@@ -102,8 +102,8 @@ class LanguageIdentifier:
         words = Words.split(texts, fold_case=True)
         scores, is_evidence = self._memo.lookup(words)
         chain = words.by_text(np.arange(len(words))).where(is_evidence)
-        posterior = Posterior(chain.with_values(scores.take(chain.values, axis=0)), self.transitions)
-        beliefs = posterior.marginals()
+        scores = chain.with_values(scores.take(chain.values, axis=0))
+        beliefs = Posterior(scores, self.transitions).marginals()
         expected = chain.with_values(beliefs).sums(np.float64)
 
         labels = beliefs.argmax(axis=1)

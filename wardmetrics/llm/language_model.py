@@ -135,7 +135,8 @@ class LanguageModel:
             }
 
         schema = f"doc_id long, n_subwords long, score double, {PARTIAL_SCHEMA}"
-        return self.unigrams.complete(map_chunks(docs.select("doc_id", "text"), score_chunk, schema))
+        partial = map_chunks(docs.select("doc_id", "text"), score_chunk, schema)
+        return self.unigrams.complete(partial)
 
 
 def _subword_counts(word_counts: DataFrame, subwords: Broadcast) -> np.ndarray:
@@ -171,7 +172,8 @@ def _train_round(
             order = random.permutation(len(windows.own))
             for chosen in np.array_split(order, -(-len(order) // _WINDOWS_PER_STEP)):
                 batch = Windows(*(part[chosen] for part in windows))
-                _, gradients = network.value.gradients(weights, batch, random.random(batch.own.size))
+                draws = random.random(batch.own.size)
+                _, gradients = network.value.gradients(weights, batch, draws)
                 optimiser.step(gradients, _RATE / (1 + steps / _STEPS_TO_HALF_RATE))
                 steps += 1
         if steps:

@@ -49,7 +49,8 @@ class PieceTrie:
         ending[:, 0] = self.unknown
         starts, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
         for length in range(1, self.longest + 1):
-            nodes = self._children.get(mix(nodes * (_CODE_POINTS + 1) + points[starts + length - 1]))
+            steps = nodes * (_CODE_POINTS + 1) + points[starts + length - 1]
+            nodes = self._children.get(mix(steps))
             alive = np.flatnonzero(nodes)
             starts, nodes = starts[alive], nodes[alive]
             pieces = self._piece_at[nodes]

@@ -33,8 +33,8 @@ class Similarity:
     @cached_property
     def least_collisions(self) -> int:
         """The number of shared postings below which a pair is not worth confirming."""
-        total, share = self.coordinates, self.percent / 100
-        chances = (math.comb(total, k) * share**k * (1 - share) ** (total - k) for k in range(total))
+        n, share = self.coordinates, self.percent / 100
+        chances = (math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(n))
         return max(1, sum(chance <= self.miss_chance for chance in accumulate(chances)))
 
     @property

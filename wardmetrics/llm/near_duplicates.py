@@ -29,7 +29,7 @@ from wardmetrics.llm.common.documents import KEY, KEY_SCHEMA, join_decisions, ke
 from wardmetrics.llm.common.hashing import mix
 from wardmetrics.llm.minhash import PostingIndex, Similarity
 from wardmetrics.operators.components import connected_components
-from wardmetrics.operators.skew import lookup_join, spread_join
+from wardmetrics.operators.skew import spread_join
 from wardmetrics.storage.scratch import materialize, materialize_counted
 
 # About how many shingles a cell holds, and a batch of visitors too.
@@ -69,11 +69,12 @@ def drop_near_duplicates(
     repeated = decisions.where("leads")
     if repeated.isEmpty():
         return kept
-    return kept.union(join_decisions(docs, repeated, "left_semi").dropDuplicates(KEY).select("row.*"))
+    once = join_decisions(docs, repeated, "left_semi").dropDuplicates(KEY)
+    return kept.union(once.select("row.*"))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, cell_shingles: int) -> DataFrame:
-    """Each row's ``doc_id``, ``KEY`` and ``n_shingles``, with those of its group's ``first`` row."""
+    """Each row's ``doc_id``, ``KEY`` and ``n_shingles``, and the ``first`` row of its group."""
     texts = docs.select("doc_id", *key_columns(), "text")
     schema = f"doc_id long, {KEY_SCHEMA}, n_shingles long, digest long, check long"
     signed = map_chunks(texts, partial(_sign, similarity), f"{schema}, signature array<long>")
@@ -93,8 +94,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, cell_shingles: int) -> Dat
         _prefixes(nodes, n_nodes, similarity).join(nodes.select("node", "size", "first.*"), "node")
     )
     # Repeated rows of one document give its text once.
-    contents = join_decisions(docs, members.select(*KEY, "node"), "inner").select("node", "row.text")
-    join = _PostingJoin(materialize(contents.dropDuplicates(["node"])), similarity, cell_shingles)
+    contents = join_decisions(docs.select("doc_id", "text"), members.select(*KEY, "node"), "inner")
+    contents = materialize(contents.select("node", "row.text").dropDuplicates(["node"]))
+    join = _PostingJoin(contents, similarity, cell_shingles)
 
     component = F.coalesce("component", "node").alias("component")
     labelled = nodes.join(join.components(members), "node", "left")
@@ -147,7 +149,7 @@ class _PostingJoin:
         self._contents, self._similarity, self._cell_shingles = contents, similarity, cell_shingles
 
     def components(self, members: DataFrame) -> DataFrame:
-        """The ``component`` of each linked ``node``, given its ``size``, ``prefix`` and ``home``."""
+        """The ``component`` of each linked ``node``, from ``size``, ``prefix`` and ``home``."""
         members = members.select("node", "size", "prefix", "home", F.col("node").alias("group"))
         visits = self._visits(members)
         links = self._links(members, visits, first_cell_only=True)
@@ -163,7 +165,7 @@ class _PostingJoin:
         return connected_components(links.union(found), "group", "other")
 
     def _regrouped(self, members: DataFrame, found: DataFrame) -> DataFrame:
-        """Members with their component as ``group``. A large one is a home, with a negative name."""
+        """Members with their component as ``group``. A large one becomes a negative home."""
         group = F.coalesce("component", "node")
         members = members.join(found, "node", "left").withColumn("group", group).drop("component")
         large = members.groupBy("group").agg(self._parts("cells")).where(F.col("cells") > 1)
@@ -206,7 +208,8 @@ class _PostingJoin:
         seats = hosts.union(visitors).join(members.select("node", "group"), "node")
         seats = seats.join(self._contents, "node").repartition(*_TILE)
         seats = seats.sortWithinPartitions(*_TILE, "visiting", "node")
-        return map_partitions(seats, partial(_link_tiles, self._similarity), "group long, other long")
+        link_tiles = partial(_link_tiles, self._similarity)
+        return map_partitions(seats, link_tiles, "group long, other long")
 
     def _parts(self, name: str) -> Column:
         return F.ceil(F.sum("size") / self._cell_shingles).alias(name)
@@ -222,9 +225,9 @@ def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> It
     for chunk in chunks(batches):
         sets = similarity.shingles(chunk["text"])
         signatures = similarity.signatures(sets)
-        seats = zip(*(chunk[name].to_pylist() for name in ("group", "visiting", *_TILE)), strict=True)
+        columns = [chunk[name].to_pylist() for name in ("group", "visiting", *_TILE)]
         links = []
-        for row, (group, visiting, *name) in enumerate(seats):
+        for row, (group, visiting, *name) in enumerate(zip(*columns, strict=True)):
             if name != current:
                 links += tile.links()
                 tile, current = _Tile(similarity), name

@@ -94,7 +94,8 @@ def _repeated_words(words: Column) -> Column:
             return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
 
         places = F.filter(ordered, recurs)["place"]
-        return F.size(F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + 2)))))
+        inside = F.flatten(F.transform(places, lambda place: F.sequence(place, place + 2)))
+        return F.size(F.array_distinct(inside))
 
     # Passing the sorted windows as a lambda's argument has them computed once per text.
     return F.when(count > 1, F.transform(F.array(F.sort_array(windows)), covered)[0]).otherwise(0)

@@ -11,7 +11,8 @@ Matrices are flat arrays, row by row.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
@@ -50,8 +51,8 @@ def robust_distances(
     estimator = _Estimator(least_spreads, support)
     coordinates = [feature.cast("double").alias(f"x{i}") for i, feature in enumerate(features)]
     located = rows.select(F.struct("*").alias("row"), F.to_json(group).alias("own"), *coordinates)
-    both_groups = F.explode(F.array("own", F.lit(_EVERYONE)))
-    estimates = estimator.fit(located.withColumn("group", both_groups).drop("row", "own"), min_group)
+    points = located.withColumn("group", F.explode(F.array("own", F.lit(_EVERYONE))))
+    estimates = estimator.fit(points.drop("row", "own"), min_group)
 
     modelled = estimates.select(F.col("group").alias("own"), "group")
     located = lookup_join(located, modelled, ["own"], "left").fillna(_EVERYONE, "group")
@@ -98,9 +99,7 @@ class _Estimator:
         while not reached or not moving.isEmpty():
             reached.append(materialize(self._concentrate(points, moving)))
             moving = reached[-1].where(f"previous - log_determinant >= {_TOLERANCE}")
-        candidates = reached[0]
-        for estimates in reached[1:]:
-            candidates = candidates.union(estimates)
+        candidates = reduce(DataFrame.union, reached)
         best = materialize(top_rows(candidates, ["group"], ["log_determinant", "start"]))
         return materialize(self._reweight(points, best))
 
@@ -157,7 +156,7 @@ class _Estimator:
     def _covariance(self, factor: float) -> str:
         return self._matrix(lambda i, j: f"{factor}D * (s{i}_{j} - s{i} * s{j} / n) / n")
 
-    def _matrix(self, upper_entry) -> str:
+    def _matrix(self, upper_entry: Callable[[int, int], object]) -> str:
         """A symmetric matrix with the least variances added to its diagonal."""
         return _array(
             f"{upper_entry(min(i, j), max(i, j))} + {self._ridge[i] * (i == j)}D"
@@ -184,5 +183,5 @@ class _Estimator:
         return estimates.withColumns(results).drop("swept", "covariance")
 
 
-def _array(entries) -> str:
+def _array(entries: Iterable[str]) -> str:
     return f"array({', '.join(entries)})"

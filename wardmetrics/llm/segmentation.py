@@ -47,7 +47,7 @@ def encode_n_best(docs: DataFrame, n: int = 4, model_path: str | None = None) ->
 
     The best has ``ids``, ``n_tokens`` and its log probability as ``score``; ``round_trip`` says
     whether those ids decode to the text. The others are ``alternatives`` in order, each a ``score``
-    and ``edits`` to the best: from the id ``at``, counted from 0, replace ``removed`` ids by ``ids``.
+    and ``edits`` to the best: from index ``at``, replace ``removed`` ids by ``ids``.
     Equal scores come in a fixed order. A null or empty text has one segmentation, without ids.
     """
     if n < 1:
@@ -61,7 +61,7 @@ def encode_n_best(docs: DataFrame, n: int = 4, model_path: str | None = None) ->
 
 
 def expand_alternatives(encoded: DataFrame) -> DataFrame:
-    """From ``encode_n_best``, one row per segmentation: ``doc_id``, ``rank``, ``score``, ``ids``."""
+    """One row per segmentation of ``encode_n_best``: ``doc_id``, ``rank``, ``score``, ``ids``."""
 
     def edited(ids: Column, edit: Column) -> Column:
         rest = F.slice(ids, edit["at"] + edit["removed"] + 1, F.size(ids))
@@ -82,8 +82,8 @@ def decode_ids(ids: Column | str, model_path: str | None = None) -> Column:
 class PieceModel:
     """The pieces and scores of a SentencePiece model.
 
-    A unigram model's scores are log probabilities. A BPE model's only rank its merges, so its pieces
-    get probabilities by Zipf's law, and its best path need not be the one that merging would give.
+    A unigram model's scores are log probabilities. A BPE model's only rank its merges, so its
+    pieces get probabilities by Zipf's law, and its best path need not be the one merging gives.
     Text is not normalised, so with byte fallback every text decodes to exactly itself.
     """
 
@@ -108,7 +108,8 @@ class PieceModel:
         self._byte_ids = np.array(library.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)]))
 
         spelling = {number: piece.encode() for piece, number in normal.items()}
-        spelling |= {n: bytes([b]) for b, n in enumerate(self._byte_ids.tolist()) if library.is_byte(n)}
+        for byte, number in enumerate(self._byte_ids.tolist()):
+            spelling[number] = bytes([byte]) if library.is_byte(number) else b""
         rows = [spelling.get(number, b"") for number in range(len(pieces) + 1)]
         self._spelling = Ragged.from_lists(rows, np.uint8)
 
@@ -137,7 +138,8 @@ class PieceModel:
             return {"at": start, "removed": end - start, "ids": self._ids_of(arcs, lattice)}
 
         def alternatives(text: int) -> list[dict]:
-            (top, best), *others = [(s, by_word(arcs)) for s, arcs in islice(lattice.paths(text), n)]
+            paths = islice(lattice.paths(text), n)
+            (top, best), *others = [(score, by_word(arcs)) for score, arcs in paths]
             return [
                 {
                     "score": (totals[text] + score - top) * _RESOLUTION,

@@ -117,11 +117,11 @@ def _describe(words: pa.Array) -> list[np.ndarray]:
     def matches(texts: pa.Array, pattern: str) -> np.ndarray:
         return pc.match_substring_regex(texts, f"^(?:{pattern})").to_numpy(zero_copy_only=False)
 
-    number_word, unit = f"(?:{'|'.join(NUMBER_WORDS)})", f"(?:{'|'.join(UNITS)})s?"
+    spelled, unit = f"(?:{'|'.join(NUMBER_WORDS)})", f"(?:{'|'.join(UNITS)})s?"
     opens = matches(values, f"(?:{'|'.join(SENTENCE_OPENERS)})$")
     tests = {
         Kind.PUNCTUATION: matches(values, "$"),
-        Kind.NUMBER: matches(values, f"{_AMOUNT}(?:st|nd|rd|th)?$|{number_word}(?:-{number_word})?$"),
+        Kind.NUMBER: matches(values, f"{_AMOUNT}(?:st|nd|rd|th)?$|{spelled}(?:-{spelled})?$"),
         Kind.UNIT: matches(values, f"{unit}$"),
         Kind.QUANTITY: matches(values, f"{_AMOUNT}-?{unit}$"),
         Kind.NAME: matches(bare, r"\p{Lu}\p{Ll}") & ~opens,
