@@ -60,9 +60,10 @@ def test_each_order_shortens_the_code_where_it_predicts():
     assert bits_per_id(random.permutation(MAX_ID + 1)) < 19.6
     assert bits_per_id(random.geometric(0.5, 40_000)) < 2.3
     assert bits_per_id(np.full(9000, 7)) < 0.3
-    # Each id tells the next; then only each two ids do.
+    # Each id tells the next, where order 0 alone would need six bits.
     assert bits_per_id(np.tile(random.permutation(64), 600)) < 1.2
-    assert bits_per_id(np.tile(np.insert(np.arange(1, 65), np.arange(64), 0), 300)) < 1.2
+    # Only two ids tell the next, where orders 0 and 1 would need three bits.
+    assert bits_per_id(np.tile(np.insert(np.arange(1, 65), np.arange(64), 0), 300)) < 1.6
 
 
 def test_blocks_decode_alone_and_damage_is_noticed():
@@ -90,6 +91,7 @@ def test_blocks_decode_alone_and_damage_is_noticed():
 def test_texts_get_the_ids_that_the_library_gives(name):
     encoder = TextEncoder(tokenizer_path(name).read_bytes())
     spaced = ["a ́b 's\x0bIT'S\x85x", "  　 a<|endoftext|>b \x1c"]
+    spaced += ["Élan, ÉLAN!!) J\u030c. <|ENDOFTEXT|> end.\" it's. x1. a_b, İ; ß$%"]
     for texts in (spaced, [text for _, text in ODD_ROWS]):
         found = encoder.encode(pa.array(texts))
         assert [list(found[i]) for i in range(len(texts))] == library_ids(texts, name)
