@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.llm.common.batches import (
@@ -30,7 +30,7 @@ from wardmetrics.llm.common.batches import (
 )
 from wardmetrics.llm.common.counts import with_shared_key
 from wardmetrics.llm.common.documents import KEY, KEY_SCHEMA, join_decisions, key_columns
-from wardmetrics.llm.common.hashing import mix, window_hashes
+from wardmetrics.llm.common.hashing import HashTable, mix, window_hashes
 from wardmetrics.llm.common.ragged import Ragged
 from wardmetrics.llm.common.words import Words, from_utf8, window_starts
 from wardmetrics.storage.scratch import materialize, materialize_counted
@@ -71,8 +71,8 @@ def without_repeats(docs: DataFrame, min_words: int = 50, head_words: int = 16)
 def _cut_rows(docs: DataFrame, min_words: int, head_words: int, run_piece: int) -> DataFrame:
     """Each document as a ``row`` with its new text and length, beside what was ``cut``."""
     spans = repeated_spans(docs, min_words, head_words, run_piece)
-    by_document = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    rows = join_decisions(docs, materialize(by_document), "left")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    rows = join_decisions(docs, materialize(spans.groupBy(*KEY).agg(in_order)), "left")
 
     affected = F.col("spans").isNotNull()
     # Not known to be deterministic, the function is called once although a filter reads it too.
@@ -86,24 +86,24 @@ def _cut_rows(docs: DataFrame, min_words: int, head_words: int, run_piece: int)
 
 
 def repeated_spans(docs: DataFrame, min_words: int, head_words: int, run_piece: int) -> DataFrame:
-    """Each document's ``KEY`` with word ranges ``start`` to ``end`` that cover its repeats."""
+    """Each document's ``KEY`` with its maximal repeated ranges of words, ``start`` to ``end``."""
     if not 0 < head_words < min_words:
         raise ValueError("A suffix's head must be shorter than the shortest repeat")
     array = _SparseSuffixArray(min_words, head_words)
     texts = docs.select(*key_columns(), "text")
 
     suffixes, total = materialize_counted(
-        map_chunks(texts, array.select, f"{KEY_SCHEMA}, head long, place int")
+        map_chunks(texts, array.select, f"{KEY_SCHEMA}, head long, copies int")
     )
-    shared = with_shared_key(suffixes, total, "head")
-    wanted = F.collect_set(F.struct("place", "frequency")).alias("wanted")
+    shared = with_shared_key(suffixes, total, "head", F.sum("copies").alias("run"))
+    wanted = F.collect_set(F.struct("head", "run")).alias("wanted")
     in_context = map_chunks(
         texts.join(shared.groupBy(*KEY).agg(wanted), list(KEY)),
         array.add_context,
-        f"{KEY_SCHEMA}, head long, frequency long, start int, lead int, words array<int>",
+        f"{KEY_SCHEMA}, head long, run long, start int, lead int, words array<int>",
     )
 
-    piece = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("frequency") / max(run_piece, 2)))
+    piece = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("run") / max(run_piece, 2)))
     ordered = in_context.repartition("head", piece).sortWithinPartitions("head", "id")
     findings, total = materialize_counted(
         map_partitions(ordered, array.compare, f"{KEY_SCHEMA}, start int, end int, window long")
@@ -111,7 +111,20 @@ def repeated_spans(docs: DataFrame, min_words: int, head_words: int, run_piece:
     is_open = F.col("window").isNotNull()
     recurring = with_shared_key(findings.where(is_open), total, "window", F.min("id").alias("first"))
     settled = recurring.where(F.col("id") > F.col("first")).select(*findings.columns)
-    return findings.where(~is_open).union(settled).drop("window")
+    return _merged(findings.where(~is_open).union(settled))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the spans of a document that touch or overlap."""
+    in_order = Window.partitionBy(*KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("passage", F.count_if("after_gap").over(in_order))
+        .groupBy(*KEY, "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("passage")
+    )
 
 
 class _Minimisers(NamedTuple):
@@ -130,29 +143,32 @@ class _SparseSuffixArray:
     head_words: int
 
     def select(self, chunk: pa.RecordBatch) -> Columns:
-        """One row per minimiser."""
-        words = Words.split(chunk["text"])
-        chosen = self._minimisers(words)
-        place = chosen.word - words.offsets[chosen.text]
-        return {**_keys(chunk, chosen.text), "head": chosen.head, "place": place}
+        """Each text's distinct heads, with the number of its minimisers that have them."""
+        chosen = self._minimisers(Words.split(chunk["text"]))
+        in_text = _in_text(chosen.head, chosen.text)
+        _, rows, copies = np.unique(in_text, return_index=True, return_counts=True)
+        rows, copies = np.sort(rows), copies[rows.argsort()]
+        return {**_keys(chunk, chosen.text[rows]), "head": chosen.head[rows], "copies": copies}
 
     def add_context(self, chunk: pa.RecordBatch) -> Columns:
-        """The ``wanted`` minimisers, each with the hashed ``words`` of the windows it serves.
+        """The minimisers with ``wanted`` heads, each with the hashed ``words`` of its windows.
 
         Those words begin at word ``start`` of the text, and ``lead`` of them precede the suffix.
+        ``run`` is the number of suffixes in the corpus that have the same head.
         """
         words = Words.split(chunk["text"])
-        place, frequency = (field.to_numpy() for field in chunk["wanted"].flatten().flatten())
-        origin = words.offsets[chunk["wanted"].value_parent_indices().to_numpy()]
+        heads, runs = (field.to_numpy() for field in chunk["wanted"].flatten().flatten())
+        run_of = HashTable(_in_text(heads, chunk["wanted"].value_parent_indices().to_numpy()), runs)
         every = self._minimisers(words)
-        wanted = np.searchsorted(every.word, origin + place)
+        runs = run_of.get(_in_text(every.head, every.text))
+        wanted = np.flatnonzero(runs)
         chosen = _Minimisers(*(field[wanted] for field in every))
         context = Ragged.ranges(chosen.first, chosen.windows + self.min_words - 1)
         return {
             **_keys(chunk, chosen.text),
             "head": chosen.head,
-            "frequency": frequency,
-            "start": chosen.first - origin,
+            "run": runs[wanted],
+            "start": chosen.first - words.offsets[chosen.text],
             "lead": chosen.word - chosen.first,
             "words": context.nest(pa.array(words.hashes[context.values].astype(np.int32))),
         }
@@ -166,8 +182,8 @@ class _SparseSuffixArray:
             carried = [suffixes[-1:]]
 
     def _compare(self, suffixes: pa.RecordBatch, rows: np.ndarray) -> Iterator[Columns]:
-        ids, heads, frequencies, starts, leads = (
-            suffixes[name].to_numpy() for name in ("id", "head", "frequency", "start", "lead")
+        ids, heads, runs, starts, leads = (
+            suffixes[name].to_numpy() for name in ("id", "head", "run", "start", "lead")
         )
         words = Ragged.from_arrow(suffixes["words"])
         later = 1 + np.flatnonzero((heads[1:] == heads[:-1]) & (ids[1:] > ids[:-1]))
@@ -186,7 +202,7 @@ class _SparseSuffixArray:
         }
 
         # Where a head occurs just twice, the comparison of the two has settled everything.
-        rows = rows[frequencies[rows] > 2]
+        rows = rows[runs[rows] > 2]
         is_open = np.zeros(len(words.values), bool)
         is_open[window_starts(words.offsets, self.min_words).take(rows).values] = True
         is_open[Ragged.ranges(at[later] - left, left + right - self.min_words + 1).values] = False
@@ -222,6 +238,10 @@ def _keys(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:
     return {name: batch[name].take(rows) for name in KEY}
 
 
+def _in_text(heads: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    return heads.view(np.uint64) ^ mix(texts)
+
+
 def _common_length(
     words: np.ndarray, at: np.ndarray, room: np.ndarray, rows: np.ndarray, step: int
 ) -> np.ndarray:
@@ -238,16 +258,10 @@ def _common_length(
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text without the words in its ``spans``, which may overlap, and what was removed."""
+    """Each text without the words in its ``spans``, and what was removed."""
     words = Words.split(texts)
     owners = spans.value_parent_indices().to_numpy()
-    # One spare place after each text keeps the spans of different texts from merging.
-    origins = words.offsets + np.arange(len(words.offsets))
-    starts, ends = (field.to_numpy() + origins[owners] for field in spans.flatten().flatten())
-    depth = np.bincount(starts, minlength=origins[-1]) - np.bincount(ends, minlength=origins[-1])
-    first, stop = np.flatnonzero(np.diff(depth.cumsum() > 0, prepend=False)).reshape(-1, 2).T
-    owners = np.searchsorted(origins, first, side="right") - 1
-    first, stop = first - owners, stop - owners
+    first, stop = (field.to_numpy() + words.offsets[owners] for field in spans.flatten().flatten())
 
     text_ends = words.texts.offsets[1:] - 1
     resume = np.minimum(np.append(words.starts, text_ends[-1])[stop], text_ends[owners])
