@@ -17,7 +17,7 @@ from wardmetrics.operators.histories import Histories
 from wardmetrics.operators.itemsets import frequent_itemsets
 from wardmetrics.operators.ranking import latest_rows, number_rows, rank_bucket
 from wardmetrics.operators.sampling import stratified_sample
-from wardmetrics.operators.skew import HotKeys, spread_join
+from wardmetrics.operators.skew import HotKeys, can_broadcast, spread_join
 from wardmetrics.sources.schemas import STAY_KEY
 
 
@@ -63,6 +63,13 @@ def test_millions_of_copies_in_a_tiny_file_are_found_hot_by_one_sample(spark, tm
     assert jobs["first"] and not jobs["second"]
 
 
+@pytest.mark.parametrize("files", [2, 40])
+def test_a_small_file_is_broadcast_only_if_its_rows_are_few(spark, tmp_path, files):
+    for count in (1000, 2_000_000):
+        spark.range(0, count, 1, files).select(F.lit(1)).write.parquet(f"{tmp_path}/{count}")
+        assert can_broadcast(spark.read.parquet(f"{tmp_path}/{count}")) == (count == 1000)
+
+
 def test_the_awkward_tables_do_take_the_paths_for_hot_keys(splitting_spark, awkward_dir):
     data = HospitalData(splitting_spark, awkward_dir)
     assert HotKeys.find(data.stay_links.where(data.usable_patient), "patient_id")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wardmetrics.operators.skew import HotKeys, spread_join
 from wardmetrics.storage.scratch import materialize, materialize_counted
 
-_STEPS_PER_SAVE = 6
+# Scores are stored once the steps since the last time have shrunk errors by at least this factor.
+_SHRINK_PER_SAVE = 0.4
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
@@ -35,14 +36,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
 
     score = F.col("score")
     measures = [F.sum(score), F.sum(score * F.col("exits")), F.sum(F.abs(score - F.col("before")))]
+    last_change = None
     while True:
         total, followed, change = scores.agg(*measures).first()
         if change <= tolerance:
             return scores.select("node", (score / total).alias("score"))
         jump = F.lit((1 - damping * followed / total) / nodes).alias("score")
-        jumps = scores.select("node", "exits", (score / total).alias("before"), jump)
-        scores = scores.withColumn("score", score / total)
-        for _ in range(_STEPS_PER_SAVE):
+        start = score / total
+        if last_change:
+            # Changes shrink geometrically, so every other time the rest of their series is added.
+            ratio = min(change / last_change, _SHRINK_PER_SAVE)
+            start += (start - F.col("before")) * ratio / (1 - ratio)
+        last_change = None if last_change else change
+        jumps = scores.select("node", "exits", start.alias("before"), jump)
+        scores = scores.withColumn("score", start)
+        for _ in range(math.ceil(math.log(_SHRINK_PER_SAVE, damping))):
             scores = _step(scores, jumps, shares, hot)
         scores = materialize(scores)
 

@@ -1,4 +1,4 @@
-"""What can be known of the size of a DataFrame's sources without running a job."""
+"""What can be known of the size of a DataFrame's sources without reading their rows."""
 
 import math
 from collections.abc import Callable, Hashable
@@ -8,7 +8,9 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Reading more footers than this, one after the other, takes longer than a job would.
+# Larger tables are taken to have many rows, without counting them.
+_MAX_COUNTED_BYTES = 64 * 2**20
+# More footers than this are read by a job rather than one after the other.
 _MAX_FOOTERS = 32
 # A stream asks new questions in every batch, so the answers are forgotten now and then.
 _MAX_ANSWERS = 1024
@@ -59,8 +61,10 @@ def _rows_of(spark: SparkSession, source) -> float:
 
 
 def _rows_in_footers(spark: SparkSession, relation) -> float:
-    if relation.toString() != "Parquet" or len(paths := relation.inputFiles()) > _MAX_FOOTERS:
+    if relation.toString() != "parquet" or relation.sizeInBytes() > _MAX_COUNTED_BYTES:
         return math.inf
+    if len(paths := relation.inputFiles()) > _MAX_FOOTERS:
+        return spark._jsparkSession.baseRelationToDataFrame(relation).count()
     apache, to_uri = spark._jvm.org.apache, spark._jvm.java.net.URI
     to_path, open_file = apache.hadoop.fs.Path, apache.parquet.hadoop.ParquetFileReader.open
     settings = spark._jsc.hadoopConfiguration()

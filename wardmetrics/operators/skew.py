@@ -18,8 +18,9 @@ from wardmetrics.operators.sizes import plan_identity, remembered, source_bytes,
 HOT_ROWS_SETTING = "spark.wardmetrics.hotKeyRows"
 DEFAULT_HOT_ROWS = 1_000_000
 
-# The most stored bytes that a lookup table may have and still be broadcast.
+# The most stored bytes and rows that a lookup table may have and still be broadcast.
 MAX_LOOKUP_BYTES = 8 * 2**20
+MAX_LOOKUP_ROWS = 1_000_000
 
 # How often the sample should meet a key that has just enough rows to be hot.
 _SAMPLED_PER_HOT_KEY = 100
@@ -148,7 +149,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFr
 
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether rows selected or aggregated from stored or cached tables are known to be few."""
-    return source_bytes(rows) <= MAX_LOOKUP_BYTES
+    return source_bytes(rows) <= MAX_LOOKUP_BYTES and source_rows(rows) <= MAX_LOOKUP_ROWS
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
