@@ -55,6 +55,11 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
     assert sum(row[2] for row in found) > 0
 
 
+def test_texts_of_one_repeated_word(spark):
+    found = remove_repeats(documents(spark, ["a " * 25_000, "b " + "a " * 25_000, "a " * 49]))
+    assert rows(found, "doc_id", "removed_words") == [(0, 0), (1, 25_000), (2, 0)]
+
+
 def test_odd_rows_and_their_columns_come_back_unchanged(spark):
     docs = odd_documents(spark).withColumn("removed_words", F.lit("mine"))
     found = remove_repeats(docs)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.llm.common.batches import (
     Columns,
+    chunks,
     map_chunks,
     map_partitions,
     structs,
@@ -37,6 +38,8 @@ from wardmetrics.storage.scratch import materialize, materialize_counted
 
 # Suffixes with the same head are sorted in pieces of about this many.
 RUN_PIECE = 256
+# In a text that repeats one word every suffix is a minimiser, so contexts are made a few at a time.
+_CONTEXTS_AT_ONCE = 10_000
 
 _CUT = "text string, words long, spans array<struct<start: int, end: int>>, emptied boolean"
 
@@ -59,7 +62,8 @@ def remove_repeats(
         .withField("removed_words", F.col("cut.words"))
         .withField("removed_spans", F.col("cut.spans"))
     )
-    return _cut_rows(docs, min_words, head_words, run_piece).select(row.alias("row")).select("row.*")
+    rows = _cut_rows(docs, min_words, head_words, run_piece)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50, head_words: int = 16) -> DataFrame:
@@ -97,7 +101,7 @@ def repeated_spans(docs: DataFrame, min_words: int, head_words: int, run_piece:
     )
     shared = with_shared_key(suffixes, total, "head", F.sum("copies").alias("run"))
     wanted = F.collect_set(F.struct("head", "run")).alias("wanted")
-    in_context = map_chunks(
+    in_context = map_partitions(
         texts.join(shared.groupBy(*KEY).agg(wanted), list(KEY)),
         array.add_context,
         f"{KEY_SCHEMA}, head long, run long, start int, lead int, words array<int>",
@@ -108,8 +112,8 @@ def repeated_spans(docs: DataFrame, min_words: int, head_words: int, run_piece:
     findings, total = materialize_counted(
         map_partitions(ordered, array.compare, f"{KEY_SCHEMA}, start int, end int, window long")
     )
-    is_open = F.col("window").isNotNull()
-    recurring = with_shared_key(findings.where(is_open), total, "window", F.min("id").alias("first"))
+    is_open, first = F.col("window").isNotNull(), F.min("id").alias("first")
+    recurring = with_shared_key(findings.where(is_open), total, "window", first)
     settled = recurring.where(F.col("id") > F.col("first")).select(*findings.columns)
     return _merged(findings.where(~is_open).union(settled))
 
@@ -150,28 +154,30 @@ class _SparseSuffixArray:
         rows, copies = np.sort(rows), copies[rows.argsort()]
         return {**_keys(chunk, chosen.text[rows]), "head": chosen.head[rows], "copies": copies}
 
-    def add_context(self, chunk: pa.RecordBatch) -> Columns:
+    def add_context(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The minimisers with ``wanted`` heads, each with the hashed ``words`` of its windows.
 
         Those words begin at word ``start`` of the text, and ``lead`` of them precede the suffix.
         ``run`` is the number of suffixes in the corpus that have the same head.
         """
-        words = Words.split(chunk["text"])
-        heads, runs = (field.to_numpy() for field in chunk["wanted"].flatten().flatten())
-        run_of = HashTable(_in_text(heads, chunk["wanted"].value_parent_indices().to_numpy()), runs)
-        every = self._minimisers(words)
-        runs = run_of.get(_in_text(every.head, every.text))
-        wanted = np.flatnonzero(runs)
-        chosen = _Minimisers(*(field[wanted] for field in every))
-        context = Ragged.ranges(chosen.first, chosen.windows + self.min_words - 1)
-        return {
-            **_keys(chunk, chosen.text),
-            "head": chosen.head,
-            "run": runs[wanted],
-            "start": chosen.first - words.offsets[chosen.text],
-            "lead": chosen.word - chosen.first,
-            "words": context.nest(pa.array(words.hashes[context.values].astype(np.int32))),
-        }
+        for chunk in chunks(batches):
+            words, listed = Words.split(chunk["text"]), chunk["wanted"]
+            heads, runs = (field.to_numpy() for field in listed.flatten().flatten())
+            run_of = HashTable(_in_text(heads, listed.value_parent_indices().to_numpy()), runs)
+            every, hashes = self._minimisers(words), words.hashes.astype(np.int32)
+            runs = run_of.get(_in_text(every.head, every.text))
+            wanted = np.flatnonzero(runs)
+            for some in np.array_split(wanted, 1 + len(wanted) // _CONTEXTS_AT_ONCE):
+                chosen = _Minimisers(*(field[some] for field in every))
+                context = Ragged.ranges(chosen.first, chosen.windows + self.min_words - 1)
+                yield {
+                    **_keys(chunk, chosen.text),
+                    "head": chosen.head,
+                    "run": runs[some],
+                    "start": chosen.first - words.offsets[chosen.text],
+                    "lead": chosen.word - chosen.first,
+                    "words": context.nest(pa.array(hashes.take(context.values))),
+                }
 
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """From sorted suffixes, the repeats that neighbours prove and the windows left open."""
