@@ -133,8 +133,8 @@ class _Mixer:
         self._bucket_of, self._first_rank, self._bucket_ranks = _buckets(len(header.alphabet))
         self._counts = np.tile(header.prior.astype(np.int32), (blocks, 1))
         self._credit = np.full((2, blocks), _SPAN * _CREDIT_UNIT // 16)
-        self._followers = np.zeros(2 * blocks * _CONTEXTS, np.min_scalar_type(len(self._bucket_of)))
-        self._tables = np.arange(2 * blocks).reshape(2, blocks) * _CONTEXTS
+        self._followers = np.zeros(_CONTEXTS * 2 * blocks, np.min_scalar_type(len(self._bucket_of)))
+        self._tables = np.arange(2 * blocks, dtype=np.int32).reshape(2, blocks)
         self._contexts = self._tables.copy()
         self._history = np.zeros((2, blocks), np.int32)
         self._predicted = np.zeros((2, blocks), np.int32)
@@ -170,10 +170,12 @@ class _Mixer:
         starts += before[0] + before[1]
         sizes = np.add(within[0] + within[1], widths, out=self._sizes[self._step])
 
-        self._followers[self._contexts] = ranks.astype(self._followers.dtype)
+        first, second = self._contexts
+        self._followers[first] = self._followers[second] = ranks.astype(self._followers.dtype)
         self._history[1] = self._history[0] * 197 + ranks
         self._history[0] = ranks
-        self._contexts = self._tables + (self._history & (_CONTEXTS - 1))
+        contexts = (self._history & (_CONTEXTS - 1)) * self._tables.size + self._tables
+        self._contexts = contexts.astype(np.intp)
         self._predicted[:] = self._followers.take(self._contexts)
 
         self._step += 1

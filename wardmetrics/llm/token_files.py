@@ -9,10 +9,10 @@ executors. File names follow the order of the stream.
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,7 +21,7 @@ from wardmetrics.llm.common.batches import Columns, chunks, map_partitions
 from wardmetrics.llm.common.memo import WordMemo
 from wardmetrics.llm.common.ragged import Ragged, offsets_of
 from wardmetrics.llm.common.vocabularies import read_vocabulary
-from wardmetrics.llm.common.words import Words
+from wardmetrics.llm.common.words import Words, from_utf8, utf8_bytes
 from wardmetrics.llm.range_coder import BLOCK_IDS, CorruptFrameError, decode_frame, encode_frame
 from wardmetrics.operators.skew import shuffle_tasks
 
@@ -42,25 +42,24 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
-_SPACING_PROBE = " It's  12 o'clock,\tnaïve\r\nreader!\n\n(See §4.) "
-_WORDS_PER_CALL, _MARK = 128, "\x01"
+_LATIN_LETTERS, _CLOSING = "A-Za-zÀ-ÖØ-öø-ÿ", '.,;:!?)"#$%&*'
+# Shows how a tokenizer treats spacing, case, and each sign that may close a word.
+_PROBE = " It's  12 o'clock,\tNaïve\r\nREADER?!\n\n(See §4.) " + " Then".join(["", *_CLOSING])
 
 
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, applied to arrays of texts.
 
     If the tokenizer drops white space, a text's ids are those of its words, and each distinct word
-    is tokenized only once.
+    is tokenized only once. If it also folds case and cuts punctuation from letters, "Word," and
+    "word" share that work.
     """
 
     def __init__(self, definition: bytes):
         self._definition = definition
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self._memo:
-            words = Words.split(texts)
-            return self._memo.lookup(words)[0].merge_rows(words.offsets)
-        return Ragged.from_lists(self._ids(texts.fill_null("").to_pylist()), self._dtype)
+        return _word_by_word(self._memo, texts) if self._memo else self._of_texts(texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -77,23 +76,31 @@ class TextEncoder:
 
     @cached_property
     def _memo(self) -> WordMemo | None:
-        whole, *by_word = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        drops_space = whole == [token for word in by_word for token in word]
-        return WordMemo(self._encode_words) if drops_space else None
+        """The most economical way to tokenize by words that the tokenizer's behaviour allows."""
+        words = _PROBE.split()
+        whole, *by_word = self._ids([_PROBE, *words])
+        if whole != [token for word in by_word for token in word]:
+            return None
+        stems = " ".join(_simplified(pa.array(words)).to_pylist())
+        cuts, stem_cuts = (self._tokenizer.encode(text).word_ids for text in (_PROBE, stems))
+        if cuts != stem_cuts or whole != self._of_stems(pa.array(stems.split())).values.tolist():
+            return WordMemo(lambda words: [self._of_texts(words)])
+        by_stem = WordMemo(lambda stems: [self._of_stems(stems)])
+        return WordMemo(lambda words: [_word_by_word(by_stem, _simplified(words))])
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: pa.Array) -> list[Ragged]:
-        """Tokenize many words as one text, a mark after each, unless that mark is ambiguous."""
-        words = words.to_numpy(zero_copy_only=False).tolist()
-        lines = [f" {_MARK} ".join([*some, ""]) for some in batched(words, _WORDS_PER_CALL)]
-        mark, *encoded = self._ids([_MARK, *lines])
-        ids = Ragged.from_lists(encoded, self._dtype).values
-        marks = np.flatnonzero(np.isin(ids, mark))
-        if len(mark) != 1 or len(marks) != len(words):
-            return [Ragged.from_lists(self._ids(words), self._dtype)]
-        return [Ragged.from_lengths(np.delete(ids, marks), np.diff(marks, prepend=-1) - 1)]
+    def _of_texts(self, texts: pa.Array) -> Ragged:
+        return Ragged.from_lists(self._ids(texts.fill_null("").to_pylist()), self._dtype)
+
+    def _of_stems(self, stems: pa.Array) -> Ragged:
+        """Runs of a-z need no normalising or splitting, and go straight to the subword model."""
+        stems, tokenize = stems.to_numpy(zero_copy_only=False), self._tokenizer.model.tokenize
+        others = [stem for stem in stems if not (stem.isascii() and stem.isalpha())]
+        known = dict(zip(others, self._ids(others), strict=True))
+        ids = [known[s] if s in known else [token.id for token in tokenize(s)] for s in stems]
+        return Ragged.from_lists(ids, self._dtype)
 
 
 def write_token_files(
@@ -151,6 +158,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return map_partitions(frames, read_frames, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _word_by_word(memo: WordMemo, texts: pa.Array) -> Ragged:
+    words = Words.split(texts)
+    return memo.lookup(words)[0].merge_rows(words.offsets)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Ordinary words with A-Z folded and their closing punctuation set apart; others unchanged."""
+    ordinary = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{_CLOSING}]*$")
+    content = utf8_bytes(pc.if_else(ordinary, pc.ascii_lower(words), words))
+    stems = pc.binary_length(pc.if_else(ordinary, pc.ascii_rtrim(words, _CLOSING), words))
+    spaced = np.insert(content.values, content.offsets[:-1] + stems.to_numpy(), ord(" "))
+    return from_utf8(Ragged.from_lengths(spaced, content.lengths + 1))
+
+
 def _frame(documents: list[tuple[pa.Array, Ragged]], offset: int, block_ids: int) -> Columns:
     doc_ids, rows = zip(*documents, strict=True)
     ids = np.concatenate([row.values for row in rows])
