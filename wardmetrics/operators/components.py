@@ -8,8 +8,8 @@ so even one long chain takes a logarithmic number of passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmetrics.operators.skew import lookup_join, spread_join
-from wardmetrics.storage.scratch import materialize
+from wardmetrics.operators.skew import lookup_join
+from wardmetrics.storage.scratch import materialize_compact
 
 # An order is kept for a few passes: the first node of a star then takes over its centre in one
 # pass and all its other nodes in the next, where new orders would only halve the star each time.
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     edges = _stored(edges.select(F.col(one_end).alias("a"), F.col(other_end).alias("b")))
     passes = []
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes) // _PASSES_PER_ORDER))
+        leaders = materialize_compact(_choose_leaders(edges, seed=len(passes) // _PASSES_PER_ORDER))
         passes.append(leaders)
         edges = _stored(_follow(_follow(edges, "a", leaders), "b", leaders))
     if not passes:
@@ -29,15 +29,15 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
     labels = passes.pop()
     while passes:
-        labels = materialize(_follow(passes.pop(), "leader", labels))
+        labels = materialize_compact(_follow(passes.pop(), "leader", labels))
     least = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return spread_join(labels, least, ["leader"]).select("node", "component")
+    return lookup_join(labels, least, ["leader"], "inner").select("node", "component")
 
 
 def _stored(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(links.select(*ends).distinct())
+    return materialize_compact(links.select(*ends).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

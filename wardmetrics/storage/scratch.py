@@ -7,10 +7,13 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardmetrics.operators.sizes import source_rows
 from wardmetrics.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ONE_FILE_ROWS = 200_000
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -53,6 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_compact(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a result that is read again and again, and is no larger than its sources.
+
+    If those have few rows it is stored as one file, however many tasks computed it.
+    """
+    return materialize(rows.repartition(1) if source_rows(rows) <= _ONE_FILE_ROWS else rows)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows, which the files' footers give without a scan.
 
