@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.stays import normal_diagnosis
 from wardmetrics.operators.itemsets import frequent_itemsets
+from wardmetrics.operators.skew import lookup_join
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
-from wardmetrics.storage.scratch import materialize_counted
+from wardmetrics.storage.scratch import materialize
 
 
 def diagnosis_itemsets(
@@ -22,10 +23,15 @@ def diagnosis_itemsets(
     """
     data = HospitalData(spark, data_dir)
     codes = data.without_duplicates(data.diagnoses).withColumn("code", normal_diagnosis("code"))
-    baskets = codes.dropna().groupBy(*STAY_KEY).agg(F.collect_set("code").alias("items"))
-    baskets, stays = materialize_counted(baskets.select("items"))
+    codes = materialize(codes.dropna().distinct())
+    stays = codes.select(*STAY_KEY).distinct().count()
+    least_count = max(least_stays, math.ceil(stays / one_stay_in))
 
-    found = frequent_itemsets(baskets, max(least_stays, math.ceil(stays / one_stay_in)))
+    # Only frequent codes are gathered, so no basket grows with the rows of a faulty stay.
+    frequent = codes.groupBy("code").count().where(F.col("count") >= least_count)
+    codes = lookup_join(codes, materialize(frequent), ["code"], "left_semi")
+    baskets = codes.groupBy(*STAY_KEY).agg(F.collect_list("code").alias("items"))
+    found = frequent_itemsets(materialize(baskets.select("items")), least_count)
     return found.select(
         F.array_join("items", ",").alias("codes"),
         F.size("items").alias("set_size"),
