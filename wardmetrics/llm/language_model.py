@@ -3,7 +3,7 @@
 Nothing is sampled. Spark counts the words of all the training texts, which gives the subword counts
 that shape the network and a word-unigram baseline to compare it with. The network then sees every
 training text once: each task trains a copy on its own texts, and Spark averages the copies
-(Zinkevich et al., 2010). A first, small round gives all the copies a common start.
+(Zinkevich et al., 2010). A first, small phase gives all the copies a common start.
 """
 
 import base64
@@ -29,8 +29,8 @@ from wardmetrics.llm.common.words import Words, surround, utf8_bytes
 from wardmetrics.llm.unigrams import PARTIAL_SCHEMA, Unigrams
 
 DEFAULT_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
-# The share of the training texts that has been seen when each round of averaging ends.
-ROUNDS = (1 / 8, 1.0)
+# The share of the training texts that has been seen when each phase of averaging ends.
+PHASES = (1 / 8, 1.0)
 
 # Text is cut into runs of letters, of digits and of other signs before subwords are merged.
 _RUNS = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+| "
@@ -100,7 +100,7 @@ class LanguageModel:
         docs: DataFrame,
         tokenizer_path: str | None = None,
         shape: Shape = Shape(),
-        rounds: Sequence[float] = ROUNDS,
+        phases: Sequence[float] = PHASES,
     ) -> "LanguageModel":
         """Learn from every row of ``docs``. With no rows, all subwords are equally likely."""
         context = docs.sparkSession.sparkContext
@@ -110,9 +110,9 @@ class LanguageModel:
 
         weights = network.value.initial_weights()
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) / 2**30
-        for start, end in pairwise([0.0, *rounds]):
+        for start, end in pairwise([0.0, *phases]):
             texts = docs.where((draw >= start) & (draw < end)).select("text")
-            weights = _train_round(texts, subwords, network, weights)
+            weights = _train_phase(texts, subwords, network, weights)
         return cls(subwords, network, weights, unigrams)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def _subword_counts(word_counts: DataFrame, subwords: Broadcast) -> np.ndarray:
     return np.bincount(ids.to_numpy(), counts.to_numpy(), end_id + 1)
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, subwords: Broadcast, network: Broadcast, start: Weights
 ) -> Weights:
     """The mean of the weights that the tasks reach from ``start``, by their numbers of steps."""
