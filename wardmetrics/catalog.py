@@ -24,10 +24,11 @@ def runnables() -> dict[str, Callable[..., DataFrame]]:
 
 
 def runnables_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """Those of one module."""
+    """Those that one module defines."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] in _LEADING_PARAMETERS
+        and function.__module__ == module.__name__
         and not name.startswith("_")
     }
