@@ -1,6 +1,7 @@
 """Cutting repeated passages, against a brute-force search of all windows."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ def test_tangled_repeats_match_brute_force_even_when_runs_are_split(spark, head_
     # With two words to choose from, most heads recur in many different contexts.
     draw = random.Random(head_words)
     texts = [" ".join(draw.choices(["é", "b"], k=draw.randrange(70))) for _ in range(120)]
+    periodic = [draw.choices("xyz", k=draw.randint(1, 4)) * draw.randint(3, 14) for _ in range(60)]
+    texts += [" ".join(one + other) for one, other in pairwise(periodic)]
     found = remove_repeats(documents(spark, texts), 12, head_words, run_piece)
     assert [words_of(text) for _, text, *_ in rows(found)] == surviving_words(texts, 12)
 

@@ -38,7 +38,7 @@ from wardmetrics.storage.scratch import materialize, materialize_counted
 
 # Suffixes with the same head are sorted in pieces of about this many.
 RUN_PIECE = 256
-# In a text that repeats one word every suffix is a minimiser, so contexts are made a few at a time.
+# Where minimisers are dense their contexts far outweigh the text, so they are made a few at a time.
 _CONTEXTS_AT_ONCE = 10_000
 
 _CUT = "text string, words long, spans array<struct<start: int, end: int>>, emptied boolean"
@@ -104,7 +104,7 @@ def repeated_spans(docs: DataFrame, min_words: int, head_words: int, run_piece:
     in_context = map_partitions(
         texts.join(shared.groupBy(*KEY).agg(wanted), list(KEY)),
         array.add_context,
-        f"{KEY_SCHEMA}, head long, run long, start int, lead int, words array<int>",
+        f"{KEY_SCHEMA}, head long, run long, start int, lead int, tail int, words array<int>",
     )
 
     piece = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("run") / max(run_piece, 2)))
@@ -132,13 +132,17 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 class _Minimisers(NamedTuple):
-    """The chosen suffixes of some texts. Each serves ``windows`` windows from the ``first``."""
+    """The chosen suffixes of some texts. Each serves ``windows`` windows from the ``first``.
+
+    In periodic text, a suffix also stands for its equals that follow within ``tail`` words.
+    """
 
     text: np.ndarray
     word: np.ndarray
     head: np.ndarray
     first: np.ndarray
     windows: np.ndarray
+    tail: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -176,6 +180,7 @@ class _SparseSuffixArray:
                     "run": runs[some],
                     "start": chosen.first - words.offsets[chosen.text],
                     "lead": chosen.word - chosen.first,
+                    "tail": chosen.tail,
                     "words": context.nest(pa.array(hashes.take(context.values))),
                 }
 
@@ -188,8 +193,8 @@ class _SparseSuffixArray:
             carried = [suffixes[-1:]]
 
     def _compare(self, suffixes: pa.RecordBatch, rows: np.ndarray) -> Iterator[Columns]:
-        ids, heads, runs, starts, leads = (
-            suffixes[name].to_numpy() for name in ("id", "head", "run", "start", "lead")
+        ids, heads, runs, starts, leads, tails = (
+            suffixes[name].to_numpy() for name in ("id", "head", "run", "start", "lead", "tail")
         )
         words = Ragged.from_arrow(suffixes["words"])
         later = 1 + np.flatnonzero((heads[1:] == heads[:-1]) & (ids[1:] > ids[:-1]))
@@ -203,7 +208,7 @@ class _SparseSuffixArray:
         yield {
             **_keys(suffixes, later),
             "start": place - left,
-            "end": place + right,
+            "end": place + right + tails[later],
             "window": pa.nulls(len(later)),
         }
 
@@ -218,7 +223,7 @@ class _SparseSuffixArray:
         yield {
             **_keys(suffixes, owners),
             "start": start,
-            "end": start + self.min_words,
+            "end": start + self.min_words + tails[owners],
             "window": window_hashes(mix(words.values), self.min_words)[windows].view(np.int64),
         }
 
@@ -236,8 +241,15 @@ class _SparseSuffixArray:
         changes = np.flatnonzero(np.diff(choice, prepend=-1))
         word = choice[changes]
         text = np.searchsorted(words.offsets, word, side="right") - 1
+        head, first = heads[word].view(np.int64), windows[changes]
         served = np.diff(changes, append=len(choice))
-        return _Minimisers(text, word, heads[word].view(np.int64), windows[changes], served)
+
+        # Its first and last windows make up all of a suffix's context.
+        whole = window_hashes(words.hashes, self.min_words).view(np.int64)
+        context = np.stack([text, word - first, served, whole[first], whole[first + served - 1]])
+        new = np.flatnonzero(np.diff(context, prepend=-1).any(axis=0))
+        tail = word[np.append(new, len(word))[1:] - 1] - word[new]
+        return _Minimisers(text[new], word[new], head[new], first[new], served[new], tail)
 
 
 def _keys(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:
