@@ -29,13 +29,14 @@ from wardmetrics.llm.common.documents import KEY, KEY_SCHEMA, join_decisions, ke
 from wardmetrics.llm.common.hashing import mix
 from wardmetrics.llm.minhash import PostingIndex, Similarity
 from wardmetrics.operators.components import connected_components
-from wardmetrics.operators.skew import spread_join
-from wardmetrics.storage.scratch import materialize, materialize_counted
+from wardmetrics.operators.skew import lookup_join, spread_join
+from wardmetrics.storage.scratch import materialize, materialize_compact, materialize_counted
 
 # About how many shingles a cell holds, and a batch of visitors too.
 CELL_SHINGLES = 2**17
 
 _DIGEST = ["digest", "check"]
+_VISITOR = ["node", "group", "size"]
 _TILE = ["home", "cell", "batch"]
 
 
@@ -90,16 +91,18 @@ def _grouped(docs: DataFrame, similarity: Similarity, cell_shingles: int) -> Dat
             F.first("signature").alias("signature"),
         )
     )
-    members = materialize(
+    members, n_members = materialize_counted(
         _prefixes(nodes, n_nodes, similarity).join(nodes.select("node", "size", "first.*"), "node")
     )
-    # Repeated rows of one document give its text once.
     contents = join_decisions(docs.select("doc_id", "text"), members.select(*KEY, "node"), "inner")
-    contents = materialize(contents.select("node", "row.text").dropDuplicates(["node"]))
+    contents, n_texts = materialize_counted(contents.select("node", "row.text"))
+    if n_texts > n_members:
+        # Repeated rows of one document give its text once.
+        contents = materialize(contents.distinct())
     join = _PostingJoin(contents, similarity, cell_shingles)
 
     component = F.coalesce("component", "node").alias("component")
-    labelled = nodes.join(join.components(members), "node", "left")
+    labelled = lookup_join(nodes, join.components(members), ["node"], "left")
     labelled = materialize(labelled.select(*_DIGEST, "first", component))
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
     first_of_set = spread_join(labelled.drop("first"), firsts, ["component"])
@@ -151,27 +154,29 @@ class _PostingJoin:
     def components(self, members: DataFrame) -> DataFrame:
         """The ``component`` of each linked ``node``, from ``size``, ``prefix`` and ``home``."""
         members = members.select("node", "size", "prefix", "home", F.col("node").alias("group"))
+        members = materialize_compact(members)
         visits = self._visits(members)
         links = self._links(members, visits, first_cell_only=True)
-        found = connected_components(links, "group", "other")
+        found = materialize_compact(connected_components(links, "group", "other"))
 
         unfinished = visits.where(F.col("cells") > 1)
         if unfinished.isEmpty():
             return found
-        members = self._regrouped(members.join(unfinished, "node", "left_semi"), found)
-        links = materialize(self._links(members, self._visits(members), first_cell_only=False))
-        if links.isEmpty():
-            return found
-        return connected_components(links.union(found), "group", "other")
+        members = self._regrouped(lookup_join(members, unfinished, ["node"], "left_semi"), found)
+        links = self._links(members, self._visits(members), first_cell_only=False)
+        mergers = materialize_compact(connected_components(links, "group", "other"))
+        renamed = lookup_join(found, mergers.toDF("component", "merged"), ["component"], "left")
+        renamed = renamed.select("node", F.coalesce("merged", "component").alias("component"))
+        return renamed.union(mergers).distinct()
 
     def _regrouped(self, members: DataFrame, found: DataFrame) -> DataFrame:
         """Members with their component as ``group``. A large one becomes a negative home."""
         group = F.coalesce("component", "node")
-        members = members.join(found, "node", "left").withColumn("group", group).drop("component")
+        members = lookup_join(members, found, ["node"], "left").withColumn("group", group)
         large = members.groupBy("group").agg(self._parts("cells")).where(F.col("cells") > 1)
         home = F.when(F.col("cells").isNull(), F.col("home")).otherwise(-1 - F.col("group"))
-        moved = spread_join(members, large, ["group"], "left").withColumn("home", home)
-        return materialize(moved.drop("cells"))
+        moved = lookup_join(members, large, ["group"], "left").withColumn("home", home)
+        return materialize(moved.drop("cells", "component"))
 
     def _visits(self, members: DataFrame) -> DataFrame:
         """Each ``node`` with every ``home`` that it must visit, and that home's ``cells``.
@@ -180,33 +185,32 @@ class _PostingJoin:
         """
         homes = members.groupBy("home").agg(self._parts("cells"))
         address = F.struct("cells", "home").alias("own")
-        listed = spread_join(members, homes, ["home"])
-        listed = listed.select("node", "size", address, F.explode("prefix").alias("posting"))
+        listed = lookup_join(members, homes, ["home"], "inner")
+        listed = listed.select(*_VISITOR, address, F.explode("prefix").alias("posting"))
         hosts = listed.select("posting", F.col("own").alias("host")).distinct()
         at_home = (F.col("own") == F.col("host")) & (F.col("own.home") >= 0)
         visits = spread_join(listed, hosts, ["posting"])
         visits = visits.where((F.col("own") < F.col("host")) | at_home)
-        return materialize(visits.select("node", "size", "host.*").distinct())
+        return materialize_compact(visits.select(*_VISITOR, "host.*").distinct())
 
     def _links(self, members: DataFrame, visits: DataFrame, first_cell_only: bool) -> DataFrame:
         """Seat each cell with each batch of its home's visitors, and link the groups in a tile."""
         loads = visits.groupBy("home", "cells").agg(self._parts("batches"))
         open_cells = F.lit(1) if first_cell_only else F.col("cells")
         hosts = (
-            spread_join(members.select("node", "home"), loads, ["home"])
+            lookup_join(members, loads, ["home"], "inner")
             .withColumn("cell", F.pmod(F.xxhash64("node"), "cells"))
             .where(F.col("cell") < open_cells)
             .withColumn("batch", _each_below(F.col("batches")))
-            .select(*_TILE, "node", F.lit(False).alias("visiting"))
+            .select(*_TILE, "node", "group", F.lit(False).alias("visiting"))
         )
         visitors = (
-            spread_join(visits, loads, ["home", "cells"])
+            lookup_join(visits.drop("cells"), loads, ["home"], "inner")
             .withColumn("batch", F.pmod(F.xxhash64("node"), "batches"))
             .withColumn("cell", _each_below(open_cells))
-            .select(*_TILE, "node", F.lit(True).alias("visiting"))
+            .select(*_TILE, "node", "group", F.lit(True).alias("visiting"))
         )
-        seats = hosts.union(visitors).join(members.select("node", "group"), "node")
-        seats = seats.join(self._contents, "node").repartition(*_TILE)
+        seats = hosts.union(visitors).join(self._contents, "node").repartition(*_TILE)
         seats = seats.sortWithinPartitions(*_TILE, "visiting", "node")
         link_tiles = partial(_link_tiles, self._similarity)
         return map_partitions(seats, link_tiles, "group long, other long")
