@@ -37,6 +37,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch([_cast(columns[f.name], f.type) for f in layout], layout)
+        # An idle worker should not hold on to memory that the next stage's workers need.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 

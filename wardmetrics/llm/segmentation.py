@@ -34,6 +34,8 @@ _RESOLUTION = 2.0**-16
 _UNKNOWN_PENALTY = 10.0
 # Flattens the head of the Zipf-Mandelbrot law that turns merge ranks into probabilities.
 _RANK_OFFSET = 10
+# A word's ids and two scores take more room than most things that are remembered of words.
+_MEMO_WORDS = 2**20
 
 _EDIT = "struct<at: int, removed: int, ids: array<int>>"
 _SCHEMA = (
@@ -186,7 +188,7 @@ class PieceModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._segment_words)
+        return WordMemo(self._segment_words, _MEMO_WORDS)
 
     def _segment_words(self, words: pa.Array) -> list[Ragged | np.ndarray]:
         """Each word's best ids, their score, and its margin over the second best."""
