@@ -8,14 +8,15 @@ choices as the id carries bits, where a flat softmax would visit the whole vocab
 
 import heapq
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
-from wardmetrics.llm.common.ragged import Ragged
+from wardmetrics.llm.common.ragged import Ragged, offsets_of
 from wardmetrics.llm.common.training import Weights, sigmoid
 
-# Logits are clipped to this size, so that their exponentials stay finite in single precision.
+# Attention logits are clipped to this size, so that their exponentials stay finite.
 _MAX_LOGIT = 30.0
 # Windows attended to at once, few enough for the processor's cache.
 _WINDOWS_PER_BATCH = 256
@@ -108,31 +109,24 @@ class Network:
     def log_probabilities(self, weights: Weights, texts: Ragged) -> Ragged:
         """The natural log of each id's probability, given the ids before it in its text."""
         windows = Windows.over(texts, self.shape.window, self.shape.stride)
-        states = np.empty((len(texts.values), self.shape.width), weights["ids"].dtype)
+        opens_text = windows.own[:, 0]
+        # A text's first window predicts at all its positions, and the others after their overlap.
+        parts = [(opens_text, 0), (~opens_text, self.shape.window - self.shape.stride)]
+        targets = [windows.targets[chosen, first:] for chosen, first in parts]
+        states = np.empty((sum(map(np.size, targets)), self.shape.width), weights["ids"].dtype)
         done = 0
-        for start in range(0, len(windows.own), _WINDOWS_PER_BATCH):
-            batch = slice(start, start + _WINDOWS_PER_BATCH)
-            own = np.flatnonzero(windows.own[batch])
-            attended = self._attend(weights, windows.inputs[batch])
-            states[done : done + len(own)] = attended.states.take(own, axis=0)
-            done += len(own)
-
-        # All the occurrences of an id go down the same path, so each id is one matrix product.
-        result = np.empty(len(states))
-        places = Ragged.from_lengths(texts.values.argsort(kind="stable"), np.bincount(texts.values))
-        present = np.flatnonzero(places.lengths)
-        steps = Ragged.ranges(self._paths.offsets[present], self._paths.lengths[present])
-        against = weights["choices"][self._paths.values[steps.values]]
-        against = steps.with_values(against * -self._turns[steps.values, None])
-        biases = steps.with_values(self._biases[steps.values, None])
-        for number, target in enumerate(present.tolist()):
-            occurrences = places[target]
-            odds = against[number] @ states.take(occurrences, axis=0).T
-            odds -= biases[number]
-            odds = np.exp(np.minimum(odds, _MAX_LOGIT))
-            odds += 1
-            result[occurrences] = np.multiply.reduce(odds, dtype=np.float64)
-        return texts.with_values(-np.log(result))
+        for chosen, first in parts:
+            inputs = windows.inputs[chosen]
+            for start in range(0, len(inputs), _WINDOWS_PER_BATCH):
+                batch = self._attend(weights, inputs[start : start + _WINDOWS_PER_BATCH], first)
+                states[done : done + len(batch.states)] = batch.states
+                done += len(batch.states)
+
+        found = self._log_chances(weights, states, np.concatenate(targets, axis=None))
+        result = np.empty(windows.own.shape)
+        for (chosen, first), own in zip(parts, np.split(found, [targets[0].size]), strict=True):
+            result[chosen, first:] = own.reshape(-1, self.shape.window - first)
+        return texts.with_values(result[windows.own])
 
     def gradients(
         self, weights: Weights, windows: Windows, draws: np.ndarray
@@ -155,19 +149,44 @@ class Network:
         pulls = np.einsum("nd,n->nd", attended.states, errors)
         return chosen, gradients | {"choices": self._sum_by_row(rows, pulls)}
 
-    def _attend(self, weights: Weights, ids: np.ndarray) -> _Attended:
+    def _attend(self, weights: Weights, ids: np.ndarray, first: int = 0) -> _Attended:
+        """Masked attention over windows of ids, for their positions from ``first`` on."""
         rows = self._input_rows.take(ids)
         inputs = weights["ids"].take(rows, axis=0)
         inputs += weights["positions"]
-        queries = (self._flat(inputs) @ weights["queries"]).reshape(inputs.shape)
-        attention = _exponentials(queries @ inputs.mT)
-        attention *= self._causal
+        asking = self._flat(inputs[:, first:])
+        queries = (asking @ weights["queries"]).reshape(len(ids), -1, self.shape.width)
+        attention = _exponentials(queries @ inputs.mT, self._causal[first:])
         attention = np.einsum("wqk,wq->wqk", attention, 1 / np.einsum("wqk->wq", attention))
         context = self._flat(attention @ inputs)
         states = context @ weights["values"]
-        states += self._flat(inputs)
+        states += asking
         return _Attended(rows, inputs, queries, attention, context, states)
 
+    def _log_chances(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """All the occurrences of an id go down the same path, so each id is one matrix product."""
+        counts = np.bincount(targets)
+        present = np.flatnonzero(counts)
+        steps = Ragged.ranges(self._paths.offsets[present], self._paths.lengths[present])
+        to_bits = np.float32(-1 / np.log(2))
+        against = weights["choices"][self._paths.values[steps.values]]
+        against *= to_bits * self._turns[steps.values, None]
+        biases = to_bits * self._biases[steps.values, None]
+
+        order, one_in = targets.argsort(kind="stable"), np.empty(len(targets))
+        paths = starmap(slice, pairwise(steps.offsets.tolist()))
+        occurrences = starmap(slice, pairwise(offsets_of(counts[present]).tolist()))
+        with np.errstate(over="ignore"):
+            for path, own in zip(paths, occurrences, strict=True):
+                odds = against[path].dot(states.take(order[own], axis=0).T)
+                odds += biases[path]
+                np.exp2(odds, odds)
+                odds += 1
+                one_in[own] = np.multiply.reduce(odds)
+        result = np.empty(len(targets))
+        result[order] = -np.log(np.minimum(one_in, np.finfo(states.dtype).max))
+        return result
+
     def _backward(self, weights: Weights, forward: _Attended, to_states: np.ndarray) -> Weights:
         inputs, attention = forward.inputs, forward.attention
         to_context = (to_states @ weights["values"].T).reshape(inputs.shape)
@@ -177,7 +196,8 @@ class Network:
         to_queries = self._flat(to_logits @ inputs)
         to_inputs = attention.mT @ to_context
         to_inputs += to_logits.mT @ forward.queries
-        to_inputs += (to_queries @ weights["queries"].T + to_states).reshape(inputs.shape)
+        to_inputs += (to_queries @ weights["queries"].T).reshape(inputs.shape)
+        to_inputs += to_states.reshape(inputs.shape)
         return {
             "ids": self._sum_by_row(forward.rows.ravel(), self._flat(to_inputs)),
             "positions": to_inputs.sum(axis=0),
@@ -198,11 +218,12 @@ class Network:
         return sums.view(vectors.dtype)
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    """``exp`` in place as ``(1 + x / 256) ** 256``: ample for attention, and four times as fast."""
-    np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+def _exponentials(logits: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """``mask * exp(x)`` in place, as ``(1 + x / 256) ** 256``: ample here, and far faster."""
     logits *= 1 / 256
     logits += 1
+    np.maximum(logits, mask * (1 - _MAX_LOGIT / 256), out=logits)
+    np.minimum(logits, mask * (1 + _MAX_LOGIT / 256), out=logits)
     for _ in range(8):
         logits *= logits
     return logits

@@ -60,14 +60,18 @@ class Adam:
 
     def step(self, gradients: Weights, rate: float) -> None:
         self._steps += 1
-        unbias = (1 - self._SQUARE_KEPT**self._steps) ** 0.5 / (1 - self._MEAN_KEPT**self._steps)
+        # Means and squares are kept as decaying sums, whose total weights these are.
+        in_mean = (1 - self._MEAN_KEPT**self._steps) / (1 - self._MEAN_KEPT)
+        in_square = (1 - self._SQUARE_KEPT**self._steps) / (1 - self._SQUARE_KEPT)
         for name, gradient in gradients.items():
             weights, mean, square = self._weights[name], self._means[name], self._squares[name]
-            mean += (1 - self._MEAN_KEPT) * (gradient - mean)
-            square += (1 - self._SQUARE_KEPT) * (gradient * gradient - square)
+            mean *= self._MEAN_KEPT
+            mean += gradient
+            square *= self._SQUARE_KEPT
+            square += gradient * gradient
             if self._decay:
                 weights *= 1 - rate * self._decay
-            weights -= rate * unbias * mean / np.sqrt(square + self._EPSILON)
+            weights -= rate * in_square**0.5 / in_mean * mean / np.sqrt(square + self._EPSILON)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
