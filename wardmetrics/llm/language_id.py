@@ -41,7 +41,7 @@ _STEPS, _SEQUENCES_PER_STEP, _SEQUENCE_WORDS = 200, 48, 32
 _FEATURE_RATE, _TRANSITION_RATE = 0.1, 0.3
 # The chain advances one word at a time through all the texts of a chunk, so chunks should be
 # large. Memory grows with the number of languages, which divides these sizes.
-_CHUNK_BYTES, _MEMO_WORDS = 2**24, 2**23
+_CHUNK_BYTES, _MEMO_WORDS = 2**23, 2**23
 
 _SCHEMA = (
     "doc_id long, lang_pred string, score double, "
