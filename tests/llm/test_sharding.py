@@ -8,7 +8,9 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 from tests.support import nulls_first, rows
-from wardmetrics.llm.queries import balanced_shards
+from wardmetrics.catalog import runnables_of
+from wardmetrics.cli import main
+from wardmetrics.llm import queries
 from wardmetrics.llm.sharding import assign_shards, best_fit_decreasing, even_capacity
 
 
@@ -60,7 +62,7 @@ def test_a_group_with_a_third_of_the_rows_has_a_shard_to_itself(spark):
 
 
 def test_sample_shards_are_even_and_keep_copies_together(spark, sample_dir):
-    placed = balanced_shards(spark, sample_dir)
+    placed = queries.balanced_shards(spark, sample_dir)
     sizes = loads(placed)
     assert len(sizes) == 40 and sorted(sizes)[-2] - min(sizes) < 100
     texts = placed.join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id")
@@ -75,6 +77,13 @@ def test_odd_rows_each_get_a_slot_and_groups_may_be_any_column(spark):
     assert len(loads(placed)) == 2
 
 
+def test_command_line_stores_the_shards(spark, tmp_path):
+    documents(spark, ["a", "b", "c"]).write.parquet(f"{tmp_path}/documents.parquet")
+    options = ["--input", str(tmp_path), "--output", str(tmp_path), "--shards", "3"]
+    main(["balanced_shards", *options], spark, runnables_of(queries))
+    assert loads(spark.read.parquet(f"{tmp_path}/balanced_shards")) == [17, 17, 17]
+
+
 def test_empty_table_and_wrong_arguments(spark):
     assert assign_shards(documents(spark, []), shards=3).isEmpty()
     with pytest.raises(ValueError, match="either"):
