@@ -1,12 +1,15 @@
 """Graph operators and clustering."""
 
 import random
+from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pytest import approx
 
 from tests.graphs import assert_good_communities, exact_page_rank
 from tests.support import rows, table
+from wardmetrics.operators import components
 from wardmetrics.operators.communities import find_communities
 from wardmetrics.operators.components import connected_components
 from wardmetrics.operators.kmeans import refine_groups
@@ -22,6 +25,28 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     assert rows(found) == sorted(expected.items())
 
 
+def test_components_of_a_sorted_chain_with_repeated_edges(spark):
+    edges = [(node, node + 1) for node in range(40)] * 3
+    found = connected_components(table(spark, edges, "a int, b int"), "a", "b")
+    assert rows(found) == [(node, 0) for node in range(41)]
+
+
+@pytest.mark.parametrize(
+    "edges, passes",
+    [
+        ([(0, leaf) for leaf in range(1, 30)], 1),
+        (list(combinations(range(30), 2)), 1),
+        ([(29, leaf) for leaf in range(29)], 2),
+    ],
+    ids=["star around the least node", "clique", "star around the greatest node"],
+)
+def test_usual_groups_of_duplicates_take_few_passes(spark, edges, passes):
+    with patch.object(components, "_choose_leaders", wraps=components._choose_leaders) as choose:
+        found = connected_components(table(spark, edges, "a int, b int"), "a", "b")
+    assert rows(found) == [(node, 0) for node in range(30)]
+    assert choose.call_count == passes
+
+
 def test_page_rank_with_a_dead_end(spark):
     edges = list(zip("aabbce", "bcadda", [3, 1, 1, 4, 2, 1], strict=True))
     graph = table(spark, edges, "source string, target string, weight long")

@@ -3,9 +3,12 @@
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the
 first of its neighbours in a pseudo-random order. Every pass removes a constant share of the nodes,
 so even one long chain takes a logarithmic number of passes.
+
+The first passes use the nodes' own order instead. That settles a clique, or a star around its least
+node, in a single pass, and most groups of duplicates have one of these shapes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.skew import lookup_join
@@ -21,30 +24,40 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     edges = _stored(edges.select(F.col(one_end).alias("a"), F.col(other_end).alias("b")))
     passes = []
     while not edges.isEmpty():
-        leaders = materialize_compact(_choose_leaders(edges, seed=len(passes) // _PASSES_PER_ORDER))
+        leaders = materialize_compact(_choose_leaders(edges, len(passes) // _PASSES_PER_ORDER))
         passes.append(leaders)
-        edges = _stored(_follow(_follow(edges, "a", leaders), "b", leaders))
+        contracted = _follow(_follow(edges, "a", leaders), "b", leaders)
+        # Repeated edges change no choice, so a shuffle to merge them is spent only once per order.
+        edges = _stored(contracted, distinct=len(passes) % _PASSES_PER_ORDER == 0)
     if not passes:
         return edges.toDF("node", "component")
 
-    labels = passes.pop()
-    while passes:
-        labels = materialize_compact(_follow(passes.pop(), "leader", labels))
+    labels = passes[-1]
+    for leaders in reversed(passes[:-1]):
+        labels = materialize_compact(_follow(leaders, "leader", labels))
+    if len(passes) <= _PASSES_PER_ORDER:
+        # In the nodes' own order, the last leader is already the least node.
+        return labels.toDF("node", "component")
     least = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup_join(labels, least, ["leader"], "inner").select("node", "component")
 
 
-def _stored(edges: DataFrame) -> DataFrame:
-    links = edges.where(F.col("a") != F.col("b"))
+def _stored(edges: DataFrame, distinct: bool = False) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize_compact(links.select(*ends).distinct())
+    links = edges.where(F.col("a") != F.col("b")).select(*ends)
+    return materialize_compact(links.distinct() if distinct else links)
+
+
+def _choose_leaders(edges: DataFrame, order: int) -> DataFrame:
+    """Each node, with the first of itself and its neighbours. Order 0 is that of the nodes."""
 
+    def place(node: Column) -> Column:
+        lot = F.xxhash64(F.lit(order), node) if order else F.lit(0)
+        return F.struct(lot.alias("lot"), node.alias("id"))
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node, with the first of itself and its neighbours in the order that ``seed`` draws."""
     ends = [F.col("a"), F.col("b")]
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), end.alias("id")) for end in ends]
-    offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*lots).alias("offer"))
+    offer = F.least(*map(place, ends)).alias("offer")
+    offers = edges.select(F.explode(F.array(*ends)).alias("node"), offer)
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
