@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from wardmetrics.sources.schemas import COUNT, INT, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.progress import Progress
+from wardmetrics.storage.scratch import materialize, scratch_scope
 
 STAY_INPUTS = ("stays", "stay_links", "unit_segments", "facilities", "code_lists")
 INPUTS = (*STAY_INPUTS, "stay_acts")
@@ -39,14 +41,9 @@ def surgery_volume_tables(
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
     data.verify(*INPUTS)
     tables = [f"{grain}_volumes" for grain in volumes.Volumes._fields]
-
-    def store(batch: Sequence[int]) -> None:
-        for name, counts in zip(tables, volumes.count_volumes(data.of_files(batch)), strict=True):
-            output.replace_years(name, counts, "file_year", batch)
-
     inputs = {year: data.of_files([year]).fingerprint(*INPUTS) for year in years}
     progress = Progress(output, "surgery_volumes", per_step=inputs)
-    progress.finish(years, store, years_per_pass)
+    progress.finish(years, partial(_store_volumes, data, output), years_per_pass)
     for name in tables:
         outside = output.stored_years(name, "file_year").difference(years)
         progress.forget(outside)
@@ -116,6 +113,21 @@ def surgery_volumes_refresh(
     return output.read("current_volumes", REFRESHED_SCHEMA)
 
 
+def _store_volumes(data: HospitalData, output: OutputFolder, years: Sequence[int]) -> None:
+    """Replace some years of the three tables. National counts are summed from the stored ones."""
+
+    def store(name: str, counts: DataFrame) -> DataFrame:
+        output.replace_years(name, counts, "file_year", years)
+        return output.read_years(name, counts.schema, "file_year", years)
+
+    data = data.of_files(years)
+    with scratch_scope():
+        stays = materialize(volumes.counted_stays(data))
+        store("facility_volumes", volumes.facility_volumes(stays))
+        acts = store("facility_act_volumes", volumes.facility_act_volumes(stays, data.stay_acts))
+    store("act_volumes", volumes.act_volumes(acts))
+
+
 def _volumes_with_added(data: HospitalData, delivered: Column) -> DataFrame:
     return (
         volumes.find_surgical_stays(data)
