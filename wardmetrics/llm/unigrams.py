@@ -69,7 +69,8 @@ class Unigrams:
         texts = docs.count()
         words = tally_words(docs.select("text", F.lit(0).alias("label"))).drop("label")
         end = docs.sparkSession.range(min(texts, 1), numPartitions=1)
-        partial = words.union(end.select(F.lit(_END), F.lit(texts)))
+        # Tasks have already summed their words, so there is nothing to merge before the shuffle.
+        partial = words.union(end.select(F.lit(_END), F.lit(texts))).repartition("word")
         counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
         tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
@@ -86,9 +87,12 @@ class Unigrams:
         """
         rows = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
         gain = F.log10((F.col("count") + _SMOOTHING) / _SMOOTHING)
+        # Hashes are shuffled and sorted much faster than the words themselves.
+        key = F.xxhash64("word").alias("key")
         found = (
             rows.select("row", F.explode("rare_words").alias("word"))
-            .join(self.counts, "word")
+            .select("row", key)
+            .join(self.counts.select(key, "count"), "key")
             .groupBy("row")
             .agg(F.count("*").alias("found"), F.sum(gain).alias("gain"))
         )
