@@ -90,6 +90,7 @@ class Network:
         self._paths = paths.with_values(shape.row_of(paths.values).astype(np.int32))
         self._biases = (odds[paths.values] * self._turns).astype(np.float32)
         self._causal = np.tri(shape.window, dtype=np.float32)
+        self._pairs_of_row = np.arange(shape.rows * shape.width // 2).reshape(shape.rows, -1)
 
     def initial_weights(self, seed: int = 0) -> Weights:
         random, shape = np.random.default_rng(seed), self.shape
@@ -114,11 +115,12 @@ class Network:
         parts = [(opens_text, 0), (~opens_text, self.shape.window - self.shape.stride)]
         targets = [windows.targets[chosen, first:] for chosen, first in parts]
         states = np.empty((sum(map(np.size, targets)), self.shape.width), weights["ids"].dtype)
-        done = 0
+        done, id_queries = 0, weights["ids"] @ weights["queries"]
         for chosen, first in parts:
             inputs = windows.inputs[chosen]
             for start in range(0, len(inputs), _WINDOWS_PER_BATCH):
-                batch = self._attend(weights, inputs[start : start + _WINDOWS_PER_BATCH], first)
+                ids = inputs[start : start + _WINDOWS_PER_BATCH]
+                batch = self._attend(weights, id_queries, ids, first)
                 states[done : done + len(batch.states)] = batch.states
                 done += len(batch.states)
 
@@ -136,7 +138,8 @@ class Network:
         Each target is trained on one choice of its path, picked by its uniform number in ``draws``
         and weighted by the path's length. The probabilities of those choices are returned too.
         """
-        attended, targets = self._attend(weights, windows.inputs), windows.targets.ravel()
+        attended = self._attend(weights, weights["ids"] @ weights["queries"], windows.inputs)
+        targets = windows.targets.ravel().astype(np.intp)
         depths = self._paths.lengths.take(targets)
         steps = self._paths.offsets.take(targets) + (draws * depths).astype(np.int64)
         rows, turns = self._paths.values.take(steps), self._turns.take(steps)
@@ -149,19 +152,24 @@ class Network:
         pulls = np.einsum("nd,n->nd", attended.states, errors)
         return chosen, gradients | {"choices": self._sum_by_row(rows, pulls)}
 
-    def _attend(self, weights: Weights, ids: np.ndarray, first: int = 0) -> _Attended:
-        """Masked attention over windows of ids, for their positions from ``first`` on."""
+    def _attend(
+        self, weights: Weights, id_queries: np.ndarray, ids: np.ndarray, first: int = 0
+    ) -> _Attended:
+        """Masked attention over windows of ids, for their positions from ``first`` on.
+
+        A query is linear in its input, so each id's part of it is looked up in ``id_queries``.
+        """
         rows = self._input_rows.take(ids)
         inputs = weights["ids"].take(rows, axis=0)
         inputs += weights["positions"]
-        asking = self._flat(inputs[:, first:])
-        queries = (asking @ weights["queries"]).reshape(len(ids), -1, self.shape.width)
+        queries = id_queries.take(rows[:, first:], axis=0)
+        queries += weights["positions"][first:] @ weights["queries"]
         attention = _exponentials(queries @ inputs.mT, self._causal[first:])
         attention = np.einsum("wqk,wq->wqk", attention, 1 / np.einsum("wqk->wq", attention))
         context = self._flat(attention @ inputs)
-        states = context @ weights["values"]
-        states += asking
-        return _Attended(rows, inputs, queries, attention, context, states)
+        states = (context @ weights["values"]).reshape(queries.shape)
+        states += inputs[:, first:]
+        return _Attended(rows, inputs, queries, attention, context, self._flat(states))
 
     def _log_chances(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """All the occurrences of an id go down the same path, so each id is one matrix product."""
@@ -193,15 +201,17 @@ class Network:
         to_logits = to_context @ inputs.mT
         to_logits -= np.einsum("wqk,wqk->wq", to_logits, attention)[..., None]
         to_logits *= attention
-        to_queries = self._flat(to_logits @ inputs)
+        to_queries = to_logits @ inputs
+        by_id = self._sum_by_row(forward.rows.ravel(), self._flat(to_queries))
+        by_position = to_queries.sum(axis=0)
         to_inputs = attention.mT @ to_context
         to_inputs += to_logits.mT @ forward.queries
-        to_inputs += (to_queries @ weights["queries"].T).reshape(inputs.shape)
         to_inputs += to_states.reshape(inputs.shape)
+        to_ids = self._sum_by_row(forward.rows.ravel(), self._flat(to_inputs))
         return {
-            "ids": self._sum_by_row(forward.rows.ravel(), self._flat(to_inputs)),
-            "positions": to_inputs.sum(axis=0),
-            "queries": self._flat(inputs).T @ to_queries,
+            "ids": to_ids + by_id @ weights["queries"].T,
+            "positions": to_inputs.sum(axis=0) + by_position @ weights["queries"].T,
+            "queries": weights["ids"].T @ by_id + weights["positions"].T @ by_position,
             "values": forward.context.T @ to_states,
         }
 
@@ -212,9 +222,7 @@ class Network:
         # Seen as complex numbers, two columns are added for the price of one.
         pairs = vectors.view(np.result_type(vectors, np.complex64))
         sums = np.zeros((self.shape.rows, pairs.shape[1]), pairs.dtype)
-        rows = rows.astype(np.intp, copy=False)
-        for column in range(pairs.shape[1]):
-            np.add.at(sums[:, column], rows, pairs[:, column])
+        np.add.at(sums.ravel(), self._pairs_of_row.take(rows, axis=0).ravel(), pairs.ravel())
         return sums.view(vectors.dtype)
 
 
