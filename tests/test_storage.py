@@ -1,5 +1,7 @@
 """Output tables, progress records, versioned tables and scratch space."""
 
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, rows, table
 from wardmetrics.sources.schemas import COUNT, INT, TEXT, schema
-from wardmetrics.storage import scratch, versioned
+from wardmetrics.storage import changes, files, scratch, versioned
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.progress import Progress
 from wardmetrics.storage.versioned import VersionedTable
@@ -71,6 +73,74 @@ def test_a_table_can_be_replaced_from_itself_and_the_old_one_is_kept(spark, outp
     assert rows(spark.read.parquet(str(kept))) == [(1, 5)]
 
 
+def die_before_rename(patch: pytest.MonkeyPatch, number: int) -> None:
+    """Make this rename fail and all later ones too, as if the process had been killed."""
+    calls, move = count(1), files.move
+
+    def dying(*arguments):
+        if next(calls) >= number:
+            raise InterruptedError
+        move(*arguments)
+
+    patch.setattr(files, "move", dying)
+
+
+def test_a_stop_between_the_two_renames_leaves_the_old_table_to_be_opened(spark, output):
+    old = output.replace("t", table(spark, [(1, 5)], YEARLY))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        die_before_rename(patch, 2)
+        output.replace("t", table(spark, [(1, 6)], YEARLY))
+    assert not Path(output.path("t")).exists()
+    assert rows(OutputFolder(spark, output.root).read("t", old.schema)) == [(1, 5)]
+
+
+@pytest.mark.parametrize("second_stop", [1, 2, 3])
+@pytest.mark.parametrize("stop", range(1, 8))
+def test_a_change_and_its_recovery_can_stop_at_any_rename(spark, output, stop, second_stop):
+    def put(**contents: str | None) -> None:
+        with output.changing() as change:
+            for name, text in contents.items():
+                path = change.replace("t", name)
+                if text:
+                    files.write_text(spark, path, text)
+
+    def opened() -> dict[str, str]:
+        folder = Path(OutputFolder(spark, output.root).path("t"))
+        return {path.name: path.read_text() for path in folder.glob("[a-z]")}
+
+    old, new = dict(a="old", b="old", c="old"), dict(a="new", b="new", d="new")
+    put(**old)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        die_before_rename(patch, stop)
+        put(**new, c=None)
+    with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
+        die_before_rename(patch, second_stop)
+        opened()
+    assert opened() == old
+    put(**new, c=None)
+    assert opened() == new
+
+
+def test_an_application_keeps_only_its_last_superseded_copy_of_each_year(spark, output):
+    for value, years in enumerate([[1, 2], [1, 2], [1, 2], [2], [2], [2]]):
+        output.replace_years("t", table(spark, [(1, value), (2, value)], YEARLY), "year", years)
+    copies = sorted(Path(output.path("_replaced")).glob("*/t"))
+    kept = [rows(spark.read.parquet(str(copy)), "year", "value") for copy in copies]
+    assert kept == [[(1, 1), (2, 1)], [(2, 4)]]
+    assert not output.expired_copies() and not any(Path(output.path("_staging")).iterdir())
+
+
+def test_copies_that_other_applications_wrote_are_named_when_expired_but_not_removed(
+    spark, output, monkeypatch
+):
+    for value in range(4):
+        monkeypatch.setattr(changes, "_stored_here", {})
+        monkeypatch.setattr(changes, "_own_copies", {})
+        output.replace("t", table(spark, [(1, value)], YEARLY))
+    expired = [rows(spark.read.parquet(f"{folder}/t")) for folder in output.expired_copies()]
+    assert expired == [[(1, 0)], [(1, 1)]]
+
+
 def test_a_step_is_finished_only_after_success_and_for_the_same_inputs(output):
     progress, other = Progress(output, "job", "input"), Progress(output, "job", "other input")
     with progress.running(1, 2):
@@ -138,6 +208,22 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     assert left == [True, False, True]
 
 
+def test_only_scratch_tables_are_released_and_a_result_outlives_its_steps(spark, output):
+    def exists(stored) -> bool:
+        return all(Path(name.removeprefix("file:")).exists() for name in stored.inputFiles())
+
+    steps = []
+
+    def compute():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    result, kept = scratch.materialize_only(spark, compute), output.replace("t", spark.range(1))
+    assert rows(result) == [(1,), (2,)] and not exists(steps[0])
+    scratch.release(result, kept)
+    assert exists(kept) and not exists(result)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -7,13 +7,15 @@ steps that is sure to raise modularity, so the result is at least as good as the
 Gains are multiplied by ``2 W²``, W being the total weight, which keeps them whole numbers.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.components import connected_components
 from wardmetrics.operators.ranking import top_rows
 from wardmetrics.operators.skew import lookup_join
-from wardmetrics.storage.scratch import materialize
+from wardmetrics.storage.scratch import materialize, materialize_only, release
 
 # A gain below this share of the greatest that its mover could have is taken for a rounding error.
 _ROUNDING = 1e-12
@@ -40,15 +42,18 @@ def find_communities(edges: DataFrame, start: DataFrame) -> DataFrame:
 
 def _improve(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """Move nodes and merge communities until neither helps."""
-    while not (steps := materialize(_helpful_steps(edges, members, total))).isEmpty():
-        steps = materialize(_compatible(steps))
-        moves = steps.select(F.col("mover").alias("node"), F.col("target").alias("moved_to"))
-        merges = steps.where(F.col("mover").isNull()).select("community", "target")
-        members = lookup_join(members, moves.dropna(), ["node"], "left")
-        members = lookup_join(members, merges, ["community"], "left")
+    while True:
+        steps = materialize_only(edges.sparkSession, partial(_helpful_steps, edges, members, total))
+        if steps.isEmpty():
+            return members
+        chosen = materialize(_compatible(steps))
+        moves = chosen.select(F.col("mover").alias("node"), F.col("target").alias("moved_to"))
+        merges = chosen.where(F.col("mover").isNull()).select("community", "target")
+        moved = lookup_join(members, moves.dropna(), ["node"], "left")
+        moved = lookup_join(moved, merges, ["community"], "left")
         arrival = F.coalesce("moved_to", "target", "community").alias("community")
-        members = materialize(members.select("node", arrival))
-    return members
+        earlier, members = members, materialize(moved.select("node", arrival))
+        release(earlier, steps, chosen)
 
 
 def _connected_parts(edges: DataFrame, members: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.skew import lookup_join
-from wardmetrics.storage.scratch import materialize_compact
+from wardmetrics.storage.scratch import materialize_compact, release
 
 # An order is kept for a few passes: the first node of a star then takes over its centre in one
 # pass and all its other nodes in the next, where new orders would only halve the star each time.
@@ -28,13 +28,15 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         passes.append(leaders)
         contracted = _follow(_follow(edges, "a", leaders), "b", leaders)
         # Repeated edges change no choice, so a shuffle to merge them is spent only once per order.
-        edges = _stored(contracted, distinct=len(passes) % _PASSES_PER_ORDER == 0)
+        earlier, edges = edges, _stored(contracted, distinct=len(passes) % _PASSES_PER_ORDER == 0)
+        release(earlier)
     if not passes:
         return edges.toDF("node", "component")
 
     labels = passes[-1]
     for leaders in reversed(passes[:-1]):
-        labels = materialize_compact(_follow(leaders, "leader", labels))
+        later, labels = labels, materialize_compact(_follow(leaders, "leader", labels))
+        release(later, leaders)
     if len(passes) <= _PASSES_PER_ORDER:
         # In the nodes' own order, the last leader is already the least node.
         return labels.toDF("node", "component")

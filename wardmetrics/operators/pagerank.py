@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.skew import HotKeys, spread_join
-from wardmetrics.storage.scratch import materialize, materialize_counted
+from wardmetrics.storage.scratch import materialize, materialize_counted, release
 
 # Scores are stored once the steps since the last time have shrunk errors by at least this factor.
 _SHRINK_PER_SAVE = 0.4
@@ -49,10 +49,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
             start += (start - F.col("before")) * ratio / (1 - ratio)
         last_change = None if last_change else change
         jumps = scores.select("node", "exits", start.alias("before"), jump)
-        scores = scores.withColumn("score", start)
+        earlier, scores = scores, scores.withColumn("score", start)
         for _ in range(math.ceil(math.log(_SHRINK_PER_SAVE, damping))):
             scores = _step(scores, jumps, shares, hot)
         scores = materialize(scores)
+        release(earlier)
 
 
 def _step(scores: DataFrame, jumps: DataFrame, shares: DataFrame, hot: HotKeys) -> DataFrame:

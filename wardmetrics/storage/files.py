@@ -2,8 +2,6 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -94,22 +92,28 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new name in ``parent``; it is removed when the application ends."""
-    path = join(parent, f"wardmetrics-{uuid.uuid4().hex}")
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A folder with a new name, made in ``parent``. The library removes no other kind."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "wardmetrics"):
+        self._spark = spark
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
+        create_folder(spark, self.path)
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Like ``create_temporary_folder``, but the folder is removed when the block ends."""
-    path = create_temporary_folder(spark, parent)
-    try:
-        yield path
-    finally:
-        system, location = _locate(spark, path)
+    def move_into(self, parent: str) -> None:
+        move(self._spark, self.path, join(parent, self.name))
+        self.path = join(parent, self.name)
+
+    def remove(self) -> None:
+        system, location = _locate(self._spark, self.path)
         system.delete(location, True)
         system.cancelDeleteOnExit(location)
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> OwnFolder:
+    """A new folder in ``parent`` that is removed when the application ends, if not before."""
+    folder = OwnFolder(spark, parent)
+    system, location = _locate(spark, folder.path)
+    system.deleteOnExit(location)
+    return folder

@@ -1,18 +1,17 @@
 """A job's output folder: plain Parquet tables, replaced whole or one year at a time.
 
-New files are written beside the table and moved into place once complete, so a failed write leaves
-the table as it was. What they replace is kept under ``_replaced``.
+New files are written beside the table and moved into place once complete. Wherever a job stops,
+the folder holds the old table or the new one when it is next opened; see ``changes``.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from wardmetrics.storage import files
+from wardmetrics.storage import changes, files
 from wardmetrics.storage.scratch import scratch_folder
 
 
@@ -21,11 +20,16 @@ class OutputFolder:
 
     Every write can be repeated: it replaces what the same write stored before. The methods that
     write return the stored rows, so that later steps read them instead of computing them again.
+
+    Opening a folder takes back any replacement that was cut short. If another application is in
+    the midst of its renames just then, its write fails and the old table stays.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.root = str(path) if path else scratch_folder(spark)
+        self.temporary = not path
+        changes.recover(spark, self.root)
 
     def path(self, *names: str) -> str:
         return files.join(self.root, *names)
@@ -77,38 +81,38 @@ class OutputFolder:
         With a declared ``schema``, the other columns are cast to it or dropped. Calls for different
         years may run side by side.
         """
-        years = list(years)
-        rows = rows.where(F.col(column).isin(years))
         rows = rows.to(StructType([*schema, rows.schema[column]])) if schema else rows
-        with self._staging() as staged:
-            rows.write.parquet(staged, partitionBy=column)
-            files.create_folder(self.spark, self.path(name))
-            for year in years:
-                self._switch(files.join(staged, f"{column}={year}"), name, f"{column}={year}")
+        with self.changing() as change:
+            self.stage_years(change, name, rows, column, years)
+
+    def stage_years(
+        self, change: changes.Change, name: str, rows: DataFrame, column: str, years: Iterable[int]
+    ) -> DataFrame:
+        """Make ``replace_years`` part of a larger change. Its rows can be read until that ends."""
+        years, staged = list(years), change.staged(name)
+        rows.where(F.col(column).isin(years)).write.parquet(staged, partitionBy=column)
+        files.create_folder(self.spark, self.path(name))
+        for year in years:
+            change.replace(name, f"{column}={year}")
+        return self.spark.read.schema(rows.schema).parquet(staged).select(*rows.columns)
 
     def withdraw_years(self, name: str, column: str, years: Iterable[int]) -> None:
         """Take some years out of a table."""
-        for year in years:
-            self._set_aside(name, f"{column}={year}")
+        if years := list(years):
+            with self.changing() as change:
+                for year in years:
+                    change.replace(name, f"{column}={year}")
 
     @contextmanager
     def replacing(self, *names: str) -> Iterator[str]:
         """A free path to write to. If the block succeeds, it replaces the named folder."""
-        with self._staging() as staged:
-            yield staged
-            self._switch(staged, *names)
+        with self.changing() as change:
+            yield change.replace(*names)
 
-    @contextmanager
-    def _staging(self) -> Iterator[str]:
-        with files.temporary_folder(self.spark, self.path("_staging")) as folder:
-            yield files.join(folder, "rows")
-
-    def _switch(self, staged: str, *names: str) -> None:
-        self._set_aside(*names)
-        if files.exists(self.spark, staged):
-            files.move(self.spark, staged, self.path(*names))
-
-    def _set_aside(self, *names: str) -> None:
-        if files.exists(self.spark, self.path(*names)):
-            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-            files.move(self.spark, self.path(*names), self.path("_replaced", stamp, *names))
+    def changing(self) -> AbstractContextManager[changes.Change]:
+        """Replace any number of tables and years together, when the block succeeds."""
+        return changes.changing(self.spark, self.root)
+
+    def expired_copies(self) -> list[str]:
+        """Superseded copies that earlier applications left, and that nothing needs any more."""
+        return changes.expired_copies(self.spark, self.root)

@@ -1,9 +1,10 @@
 """Scratch tables in the cluster's shared folder, where they survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _ONE_FILE_ROWS = 200_000
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,10 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder. It lasts as long as the application or the ``scratch_scope``."""
-    scope = _scope.get()
-    if scope is None:
-        return files.create_temporary_folder(spark, shared_folder(spark))
-    return scope.enter_context(files.temporary_folder(spark, shared_folder(spark)))
+    return _new_folder(spark).path
+
+
+def _new_folder(spark: SparkSession) -> files.OwnFolder:
+    folder = files.create_temporary_folder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
 
 
 @contextmanager
@@ -50,10 +56,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later plans start from Parquet files of known size, with no lineage behind them.
     """
-    spark = rows.sparkSession
-    path = files.join(scratch_folder(spark), "rows")
+    return _store(rows, _new_folder(rows.sparkSession))
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove the scratch tables that it needed."""
+    folder = _new_folder(spark)
+    with scratch_scope():
+        return _store(compute(), folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing more will be computed from them.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def _store(rows: DataFrame, folder: files.OwnFolder) -> DataFrame:
+    path = files.join(folder.path, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_compact(rows: DataFrame) -> DataFrame:
