@@ -1,24 +1,17 @@
 """Running array code over texts in Spark tasks, a bounded amount of text at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-import wardmetrics
-from wardmetrics.storage import files
-from wardmetrics.storage.scratch import shared_folder
+from wardmetrics.operators.tasks import ship_library
 
 # The arrays made from this much text stay close to the processor's caches.
 CHUNK_BYTES = 2**20
@@ -30,7 +23,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, which are cast to ``schema``."""
-    _ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession.sparkContext)
     declared = DataType.fromDDL(schema)
     layout = to_arrow_schema(declared)
 
@@ -55,7 +48,7 @@ def map_chunks(
 
 def text_function(work: Callable[..., pa.Array | np.ndarray], kind: str) -> Callable[..., Column]:
     """A column function that applies ``work`` to chunks of its arguments, the first being text."""
-    _ship_library(SparkSession.active().sparkContext)
+    ship_library(SparkSession.active().sparkContext)
     declared = DataType.fromDDL(kind)
     layout = to_arrow_type(declared)
 
@@ -91,18 +84,3 @@ def _slices(texts: pa.Array, chunk_bytes: int) -> list[slice]:
 
 def _cast(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Let executors import this library although it is installed only where the job starts."""
-    root = Path(wardmetrics.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in root.rglob("*.py"):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    folder = files.create_temporary_folder(spark, shared_folder(spark))
-    path = files.join(folder, "wardmetrics-modules.zip")
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
