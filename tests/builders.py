@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -132,3 +133,14 @@ def awkward_copy(source: str, folder: Path) -> str:
             for row in tables.rows[name][1::3]:
                 row.update(key)
     return tables.write(folder)
+
+
+def shuffled_copy(source: str | Path, folder: Path) -> str:
+    """The same tables with their rows in another order, dealt over three files each."""
+    for name in SCHEMAS:
+        stored = pq.read_table(Path(source, f"{name}.parquet"))
+        order = np.random.default_rng(0).permutation(len(stored))
+        Path(folder, f"{name}.parquet").mkdir(parents=True)
+        for number, part in enumerate(np.array_split(order, 3)):
+            pq.write_table(stored.take(part), Path(folder, f"{name}.parquet", f"{number}.parquet"))
+    return str(folder)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import awkward_copy
+from tests.builders import awkward_copy, shuffled_copy
 from wardmetrics import build_session
 from wardmetrics.operators.skew import HOT_ROWS_SETTING
 
@@ -39,3 +39,8 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(sample_dir, tmp_path_factory) -> str:
     return awkward_copy(sample_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def shuffled_dir(sample_dir, tmp_path_factory) -> str:
+    return shuffled_copy(sample_dir, tmp_path_factory.mktemp("shuffled"))

@@ -11,7 +11,6 @@ from wardmetrics.plans.coding.case_groups import case_group_fallback
 from wardmetrics.plans.coding.diagnoses import palliative_stays, stay_diagnoses_wide
 from wardmetrics.plans.coding.itemsets import diagnosis_itemsets
 from wardmetrics.plans.comorbidity.stays import mortality_by_comorbidity
-from wardmetrics.plans.occupancy.beds import occupancy_stays
 from wardmetrics.plans.occupancy.units import unit_transfer_flows
 from wardmetrics.plans.surgery.reports import same_day_surgery_trend
 
@@ -54,19 +53,6 @@ def test_the_scorecard_keeps_facilities_that_lack_an_indicator(spark, tmp_path):
     ]
 
 
-def test_a_year_of_occupancy_sees_its_own_file_and_the_next(spark, tmp_path):
-    tables = Tables()
-    tables.stay("p", "2019-12-31", "2020-01-01")
-    tables.stay("p", "2021-05-01", "2021-05-02", admit_date=None)
-    tables.stay("p", "2022-05-01", "2022-05-02")
-    found = occupancy_stays(spark, tables.write(tmp_path), years=[2019, 2020])
-    assert rows(found, "census_year", "entry_year", "exit_year", "nights") == [
-        (2019, 2019, 2020, 1),
-        (2020, None, 2021, None),
-        (2020, 2019, 2020, 1),
-    ]
-
-
 def test_unit_flows_include_entry_exit_equal_and_unknown_units(spark, tmp_path):
     tables = Tables()
     tables.stay("p", *MARCH, units=[("01AC", 2), ("01AP", -1), (None, None)])

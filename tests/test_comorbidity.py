@@ -9,6 +9,7 @@ from wardmetrics import HospitalData
 from wardmetrics.functions import charlson
 from wardmetrics.jobs.comorbidity import stay_comorbidity_score
 from wardmetrics.plans.comorbidity import persons
+from wardmetrics.plans.comorbidity.evidence import drug_evidence
 from wardmetrics.plans.comorbidity.stays import (
     stay_comorbidity_as_written,
     stay_lookback_comorbidity,
@@ -145,3 +146,30 @@ def test_population_gives_every_identifier_the_latest_demographics(spark, tmp_pa
         ("tied", "056", None, True),
     ]
     assert rows(crosswalk(records)) == [("moved", "moved"), ("moved", "old id"), ("tied", "tied")]
+
+
+def test_drug_evidence_keeps_every_row_of_a_treatment_with_enough_distinct_dates(spark, tmp_path):
+    tables = Tables()
+
+    def claim(person, category, *months, pack=None, origin="ATC"):
+        for month in months:
+            dated = {"care_date": month and day(f"2016-0{month}-01"), "pack": pack}
+            tables.add("care_findings", person_id=person, origin=origin, category=category, **dated)
+
+    claim("three dates", 5, 1, 2, 2, 3, None)
+    claim("three dates", 6, 1, 2)
+    claim("sent again", 6, 1, 1, 2, 2, None)
+    claim("large packs", 10, 1, 2, pack="GC")
+    claim("large packs", 10, 3, 4, pack="PC")
+    claim("other packs", 10, 1, pack="GC")
+    claim("other packs", 10, 2, pack="gc")
+    claim("other packs", 10, 3, 4)
+    claim("large lung packs", 6, 1, 2, pack="GC")
+    claim("no drug", 5, 1, 2, 3, origin="CCAM")
+    claim("no treatment", 7, 1, 2, 3)
+    kept = drug_evidence(spark, tables.write(tmp_path)).withColumn("month", F.month("care_date"))
+    assert rows(kept, "person_id", "treatment", "date_count", "month") == [
+        *[("large packs", "diabetes_large", 2, month) for month in (1, 2)],
+        *[("other packs", "diabetes_other", 3, month) for month in (2, 3, 4)],
+        *[("three dates", "dementia", 3, month) for month in (None, 1, 2, 2, 3)],
+    ]

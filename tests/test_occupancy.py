@@ -5,8 +5,9 @@ from itertools import product
 import pytest
 
 from tests.builders import Tables, day
-from tests.support import rows
+from tests.support import files_by_year, rewritten_years, rows
 from wardmetrics import HospitalData
+from wardmetrics.jobs.occupancy import occupancy_stays
 from wardmetrics.plans.occupancy import beds
 from wardmetrics.plans.occupancy.census import regional_census_calendar
 
@@ -90,3 +91,45 @@ def test_calendar_has_empty_days_and_stays_begun_before_it(spark, folder):
     found = rows(calendar, "department", "census_date", "present", "admissions", "discharges")
     assert len(found) == 2 * 365
     assert [row for row in found if any(row[2:])] == [("lo", day("2023-01-01"), 1, 0, 1)]
+
+
+def test_a_study_year_has_its_own_file_and_the_next_files_stays_begun_by_its_end(spark, tmp_path):
+    tables = Tables()
+    tables.stay("p", "2019-12-30", "2020-01-03", stay_id="new year")
+    tables.stay("p", "2020-01-01", "2020-01-01", stay_id="first day")
+    tables.stay("p", "2019-06-01", "2021-01-01", stay_id="leap year")
+    tables.stay("p", "2020-03-05", "2020-03-01", stay_id="reversed")
+    tables.stay("p", "2020-05-01", "2020-05-02", stay_id="no admission", admit_date=None)
+    tables.stay("p", "2019-05-01", "2020-05-02", stay_id="no discharge", discharge_date=None)
+    tables.stay("p", "2021-01-01", "2021-01-02", stay_id="too late")
+    found = occupancy_stays(spark, tables.write(tmp_path), years=[2019, 2020])
+    assert rows(found, "study_year", "stay_id", "stay_nights", "nights_in_year") == [
+        (2019, "new year", 4, 2),
+        (2019, "no discharge", None, 0),
+        (2020, "first day", 0, 0),
+        (2020, "leap year", 580, 366),
+        (2020, "new year", 4, 2),
+        (2020, "no admission", None, 0),
+        (2020, "no discharge", None, 0),
+        (2020, "reversed", -4, 0),
+    ]
+
+
+def test_entry_and_exit_years_are_read_from_the_text_dates(spark, tmp_path):
+    # Deliberately malformed dates, with the year that each gives.
+    years = {"31121999": 1999, "99992020 late": 2020, "01010000": 0, "ab\ncd2020"[1:]: 2020}
+    years |= dict.fromkeys(["0101202", "0101 202", "0101+202", "0101202\n", "0101٢٠٢٠", "", None])
+    tables = Tables()
+    for text in years:
+        tables.stay("p", "2020-05-01", "2020-05-02", admit_text=text, discharge_text=text)
+    found = occupancy_stays(spark, tables.write(tmp_path), years=[2020])
+    read = [both for _, *both in rows(found, "stay_id", "entry_year", "exit_year")]
+    assert read == [[year, year] for year in years.values()]
+
+
+def test_the_stay_list_is_stored_by_study_year_and_can_be_scoped(spark, folder, tmp_path):
+    occupancy_stays(spark, folder, tmp_path)
+    before = files_by_year(tmp_path / "occupancy_stays")
+    scoped = occupancy_stays(spark, folder, tmp_path, [2022], beds.Scope(facilities=["long"]))
+    assert rows(scoped, "facility_id", "nights_in_year") == [("long", 365)]
+    assert 2023 in before and rewritten_years(tmp_path / "occupancy_stays", before) == [2022]

@@ -72,7 +72,7 @@ def test_a_small_file_is_broadcast_only_if_its_rows_are_few(spark, tmp_path, fil
 
 def test_the_awkward_tables_do_take_the_paths_for_hot_keys(splitting_spark, awkward_dir):
     data = HospitalData(splitting_spark, awkward_dir)
-    assert HotKeys.find(data.stay_links.where(data.usable_patient), "patient_id")
+    assert HotKeys.find(data.usable(data.stay_links), "patient_id")
     assert HotKeys.find(data.beneficiaries, "person_id")
     assert HotKeys.find(data.unit_segments, *STAY_KEY)
 

@@ -12,7 +12,7 @@ from wardmetrics.catalog import runnables
 from wardmetrics.functions.charlson import CATEGORIES
 from wardmetrics.functions.dates import year_range
 from wardmetrics.session import build_session
-from wardmetrics.sources.tables import PLACEHOLDERS_SETTING
+from wardmetrics.sources.placeholders import PLACEHOLDER_TABLE_SETTING, PLACEHOLDERS_SETTING
 from wardmetrics.storage.outputs import OutputFolder
 
 # Parameters that are set through the options which every command has.
@@ -45,6 +45,8 @@ def main(
     spark = spark or build_session()
     if given["placeholders"] is not None:
         spark.conf.set(PLACEHOLDERS_SETTING, ",".join(given["placeholders"]))
+    if given["placeholder_table"] is not None:
+        spark.conf.set(PLACEHOLDER_TABLE_SETTING, given["placeholder_table"])
     options = _values(function, given, spark)
     if "output_dir" in inspect.signature(function).parameters:
         result = function(spark, given["input"], given["output"], **options)
@@ -52,6 +54,8 @@ def main(
         result = function(spark, given["input"], **options)
         result = OutputFolder(spark, given["output"]).replace(name, result)
     result.show(truncate=40)
+    for folder in OutputFolder(spark, given["output"]).expired_copies():
+        print(f"No longer needed: {folder}")
 
 
 def _parser(commands: Mapping[str, Callable]) -> argparse.ArgumentParser:
@@ -64,6 +68,7 @@ def _parser(commands: Mapping[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="where to read")
         command.add_argument("--output", required=True, help="the folder that gets the tables")
         command.add_argument("--placeholders", nargs="*", help="the ids of unknown patients")
+        command.add_argument("--placeholder-table", metavar="PARQUET_PATH", help="more such ids")
         _add_options(command, function)
     return parser
 

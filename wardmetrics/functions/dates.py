@@ -1,5 +1,6 @@
 """Calendar helpers."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -16,6 +17,14 @@ def year_range(first: int, last: int) -> range:
     return range(first, last + 1)
 
 
+def consecutive_runs(years: Iterable[int]) -> list[range]:
+    """The years as the fewest ranges."""
+    years = set(years)
+    firsts = sorted(year for year in years if year - 1 not in years)
+    lasts = sorted(year for year in years if year + 1 not in years)
+    return list(map(year_range, firsts, lasts))
+
+
 def first_day(year: int | Column) -> Column:
     return F.make_date(F.lit(year), F.lit(1), F.lit(1))
 
@@ -35,6 +44,12 @@ def as_digits(day: Column | str) -> Column:
     return F.lpad(number.cast("string"), 8, "0")
 
 
+def written_year(text: Column | str) -> Column:
+    """The year of a date written as DDMMYYYY; null unless it is four digits, whatever the rest."""
+    digits = F.substring(text, 5, 4)
+    return F.when(digits.rlike("[0-9]{4}"), digits.try_cast("int"))
+
+
 def real_date(column: str) -> Column:
     """The date, or null where it holds the registry's stand-in for none."""
     return F.when(F.col(column) != F.lit(NO_DATE.isoformat()).cast("date"), F.col(column))

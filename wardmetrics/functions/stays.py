@@ -14,6 +14,8 @@ HOME = "8"
 DEATH = "9"
 TRANSFER_MODES = ("0", "6", "7")
 
+MALE, FEMALE = "1", "2"
+
 # The stay type of a service performed for another facility, which files the stay itself.
 SERVICE_STAY = "B"
 

@@ -35,7 +35,7 @@ def patient_history_export(
     """
     data = HospitalData(spark, data_dir)
     columns = [*STAY_KEY, "patient_id", "admit_date", "discharge_date"]
-    links = data.stay_links.where(data.usable_patient).select(*columns)
+    links = data.usable(data.stay_links).select(*columns)
     stays = Histories.of(
         links.join(data.stays.select(*STAY_KEY, "exit_mode"), STAY_KEY, "left"),
         key=["patient_id"],

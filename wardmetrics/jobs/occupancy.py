@@ -7,11 +7,31 @@ from pyspark.sql import functions as F
 
 from wardmetrics.plans.occupancy import beds
 from wardmetrics.plans.occupancy.beds import DAILY_SCHEMA, EVERYWHERE, OCCUPANCY_YEARS, Scope
+from wardmetrics.sources.digests import yearly_inputs
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.progress import Progress
 
 INPUTS = ("stay_links", "unit_segments", "unit_beds")
+YEARS_PER_PASS = 2
+
+
+def occupancy_stays(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = OCCUPANCY_YEARS,
+    scope: Scope = EVERYWHERE,
+) -> DataFrame:
+    """List the stays behind each year's bed occupancy, with their length and nights in that year.
+
+    A ``study_year`` has all the stays of its own file, and those of the next file that were
+    admitted by its end. These years of the table ``occupancy_stays`` are replaced.
+    """
+    stays = beds.study_stays(scope.restrict(HospitalData(spark, data_dir), ["stay_links"]), years)
+    output = OutputFolder(spark, output_dir)
+    output.replace_years("occupancy_stays", stays, "study_year", years)
+    return output.read_years("occupancy_stays", stays.schema, "study_year", years)
 
 
 def bed_occupancy_daily(
@@ -20,25 +40,16 @@ def bed_occupancy_daily(
     output_dir: str | None = None,
     years: Sequence[int] = OCCUPANCY_YEARS,
     scope: Scope = EVERYWHERE,
-    years_per_pass: int = 2,
+    years_per_pass: int = YEARS_PER_PASS,
 ) -> DataFrame:
     """Count the stays present each day per facility and unit type, over that year's beds.
 
     Years are added to the table ``daily_occupancy`` a few per pass, since a file serves two years.
-    Only the years that are unfinished, or whose files have changed, are computed, and each replaces
-    what was stored for it.
+    Only the years that are unfinished, or whose input rows have changed, are computed, and each
+    replaces what was stored for it.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
-    data.verify(*INPUTS)
-
-    def store(batch: Sequence[int]) -> None:
-        days = beds.daily_occupancy(scope.restrict(data), batch)
-        days = days.withColumn("year", F.year("census_date"))
-        output.replace_years("daily_occupancy", days, "year", batch, DAILY_SCHEMA)
-
-    inputs = {year: data.of_files([year, year + 1]).fingerprint(*INPUTS) for year in years}
-    Progress(output, "daily_occupancy", scope, per_step=inputs).finish(years, store, years_per_pass)
-    return output.read_years("daily_occupancy", DAILY_SCHEMA, "year", years)
+    return _store_daily(data, output, years, scope, years_per_pass)
 
 
 def bed_occupancy_weekly(
@@ -54,7 +65,7 @@ def bed_occupancy_weekly(
     seven days then replace the table ``weekly_occupancy``.
     """
     output = OutputFolder(spark, output_dir)
-    daily = bed_occupancy_daily(spark, data_dir, output.root, years, scope)
+    daily = _store_daily(HospitalData(spark, data_dir), output, years, scope, YEARS_PER_PASS)
     return output.replace("weekly_occupancy", beds.weekly_occupancy(daily))
 
 
@@ -71,3 +82,19 @@ def bed_occupancy_series(
     series = beds.occupancy_series(beds.weekly_occupancy(daily), unit_types)
     output = OutputFolder(spark, output_dir)
     return output.replace("occupancy_series", series, order=["unit_type", "week_start"])
+
+
+def _store_daily(
+    data: HospitalData, output: OutputFolder, years: Sequence[int], scope: Scope, per_pass: int
+) -> DataFrame:
+    data.verify(*INPUTS)
+
+    def store(batch: Sequence[int]) -> None:
+        days = beds.daily_occupancy(scope.restrict(data), batch)
+        days = days.withColumn("year", F.year("census_date"))
+        output.replace_years("daily_occupancy", days, "year", batch, DAILY_SCHEMA)
+
+    by_file = yearly_inputs(data, output, INPUTS, {*years, *(year + 1 for year in years)})
+    inputs = {year: by_file[year] + by_file[year + 1] for year in years}
+    Progress(output, "daily_occupancy", scope, per_step=inputs).finish(years, store, per_pass)
+    return output.read_years("daily_occupancy", DAILY_SCHEMA, "year", years)

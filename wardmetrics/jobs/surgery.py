@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardmetrics.plans.surgery import index, volumes
 from wardmetrics.plans.surgery.index import STANDARD, IndexRules
 from wardmetrics.plans.surgery.volumes import FACILITY, SURGERY_YEARS
+from wardmetrics.sources.digests import yearly_inputs
 from wardmetrics.sources.schemas import COUNT, INT, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
@@ -36,12 +37,12 @@ def surgery_volume_tables(
 
     ``facility_volumes`` counts stays; ``facility_act_volumes`` and ``act_volumes`` count
     procedures. Each is stored by year and replaces an earlier run's. Only the years that are
-    unfinished, or whose files have changed, are counted.
+    unfinished, or whose input rows have changed, are counted.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
     data.verify(*INPUTS)
     tables = [f"{grain}_volumes" for grain in volumes.Volumes._fields]
-    inputs = {year: data.of_files([year]).fingerprint(*INPUTS) for year in years}
+    inputs = yearly_inputs(data, output, INPUTS, years)
     progress = Progress(output, "surgery_volumes", per_step=inputs)
     progress.finish(years, partial(_store_volumes, data, output), years_per_pass)
     for name in tables:

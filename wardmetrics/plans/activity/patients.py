@@ -13,7 +13,7 @@ _THETA_SIZE = 16
 def patient_summaries(data: HospitalData) -> DataFrame:
     """The ``stay_count`` and a HyperLogLog ``sketch`` of the patients, per year and facility."""
     return (
-        data.stay_links.where(data.usable_patient)
+        data.usable(data.stay_links)
         .groupBy("file_year", "facility_id")
         .agg(
             F.count("*").alias("stay_count"),
@@ -37,7 +37,7 @@ def returning_patients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     overlap is estimated directly and not as a small difference of large estimates.
     """
     data = HospitalData(spark, data_dir)
-    links = data.stay_links.where(data.usable_patient)
+    links = data.usable(data.stay_links)
     sketch = F.theta_sketch_agg(F.xxhash64("patient_id"), _THETA_SIZE).alias("sketch")
     years = F.sort_array(F.collect_list(F.struct("file_year", "sketch"))).alias("years")
     later_years = F.slice("years", F.col("place") + 2, F.size("years"))

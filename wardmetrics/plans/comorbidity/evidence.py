@@ -70,7 +70,7 @@ def hospital_records(data: HospitalData, years: Sequence[int]) -> DataFrame:
     """Listed diagnoses in the files that ``years`` look back on, with mask, patient and dates."""
     data = data.of_files({*years, *(year - 1 for year in years)})
     listed = all_diagnoses(data, sift=data.code_list("person_comorbidity").keep_listed)
-    links = data.stay_links.where(data.usable_patient)
+    links = data.usable(data.stay_links)
     links = links.select(*STAY_KEY, "patient_id", "admit_date", "discharge_date")
     recorded = data.diagnoses.select(*STAY_KEY).union(data.unit_segments.select(*STAY_KEY))
     return spread_join(listed, links, STAY_KEY, hot=HotKeys.find(recorded, *STAY_KEY))
@@ -118,7 +118,11 @@ def lookback_evidence(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
     There is one row per record, person of the study population and category, so that any
     condition can be traced to its source.
     """
-    data = HospitalData(spark, data_dir)
+    return lookback_records(HospitalData(spark, data_dir), year)
+
+
+def lookback_records(data: HospitalData, year: int = STUDY_YEAR) -> DataFrame:
+    """The rows of ``lookback_evidence``."""
     columns = ["person_id", "mask", "code", "start_date", "end_date"]
 
     registrations = registration_records(data).where(registration_counts_for(F.lit(year)))
@@ -134,8 +138,8 @@ def lookback_evidence(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
         F.col("admit_date").alias("start_date"),
         F.col("discharge_date").alias("end_date"),
     )
-    holders = population.crosswalk(data.beneficiaries).where(data.usable_patient)
-    shared_ids = HotKeys.find(data.beneficiaries.where(data.usable_patient), "patient_id")
+    holders = data.usable(population.crosswalk(data.beneficiaries))
+    shared_ids = HotKeys.find(data.usable(data.beneficiaries), "patient_id")
     diagnosed = many_to_many_join(materialize(diagnoses), holders, shared_ids)
 
     records = registered.select(*columns, F.lit("ALD").alias("origin")).unionByName(

@@ -44,7 +44,7 @@ def diagnosed_masks(
         .groupBy("patient_id")
         .agg(*[F.bit_or(m).alias(name) for name, m in by_year(evidence.stay_counts_for).items()])
     )
-    holders = holders.where(data.usable_patient).select("person_id", "patient_id")
+    holders = data.usable(holders).select("person_id", "patient_id")
     diagnosed = spread_join(holders, patients, ["patient_id"]).drop("patient_id")
     registered = evidence.registration_records(data)
     registered = registered.withColumns(by_year(evidence.registration_counts_for))
@@ -107,6 +107,13 @@ def person_scores(sets: DataFrame, weights: Mapping[int, int] = charlson.WEIGHTS
     )
 
 
+def scored_population(data: HospitalData, year: int = STUDY_YEAR) -> DataFrame:
+    """The current record and ``score`` of each real person born and alive when ``year`` began."""
+    alive = (F.col("birth_year") < year) & ~holds(F.col("death_date") < first_day(year))
+    persons = population.real_persons(data.beneficiaries).where(alive)
+    return persons.join(person_scores(condition_sets(data, year)), "person_id")
+
+
 def corrections(conditions: DataFrame) -> DataFrame:
     """The inserts and deletes that correct a table of person and category pairs, with reasons."""
     before = F.col("before")

@@ -51,8 +51,8 @@ def cohort_stays(
     ``cohort`` has the column ``patient_id`` and defaults to the whole registry.
     """
     cohort = data.beneficiaries if cohort is None else cohort
-    patients = cohort.where(data.usable_patient).select("patient_id").distinct()
-    links = data.stay_links.where(data.usable_patient & validly_linked())
+    patients = data.usable(cohort).select("patient_id").distinct()
+    links = data.usable(data.stay_links.where(validly_linked()))
     links = links.select(*STAY_KEY, "patient_id", "admit_date", "discharge_date", "birth_rank")
     return (
         spread_join(links, patients, ["patient_id"], "left_semi")

@@ -2,12 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.dates import first_day, last_day, week_start, year_range
-from wardmetrics.functions.stays import department
+from wardmetrics.functions.dates import (
+    consecutive_runs,
+    first_day,
+    last_day,
+    week_start,
+    written_year,
+    year_range,
+)
+from wardmetrics.functions.stays import department, well_dated
 from wardmetrics.operators import intervals
 from wardmetrics.operators.skew import lookup_join
 from wardmetrics.plans.occupancy.units import dated_passages
@@ -32,18 +40,48 @@ class Scope:
     facilities: Sequence[str] = ()
     departments: Sequence[str] = ()
 
-    def restrict(self, data: HospitalData) -> HospitalData:
+    def restrict(
+        self,
+        data: HospitalData,
+        names: Sequence[str] = ("stay_links", "unit_segments", "unit_beds"),
+    ) -> HospitalData:
         if not self.facilities and not self.departments:
             return data
         inside = F.col("facility_id").isin(list(self.facilities))
         inside |= department().isin(list(self.departments))
-        names = ("stay_links", "unit_segments", "unit_beds")
         return data.with_tables(**{name: data.table(name).where(inside) for name in names})
 
 
 EVERYWHERE = Scope()
 
 
+def study_stays(data: HospitalData, years: Sequence[int]) -> DataFrame:
+    """The stays that each ``study_year`` sees: its own file's, and those of the next begun by then.
+
+    ``entry_year`` and ``exit_year`` are as written in the text dates, and null unless they are four
+    digits. ``stay_nights`` is negative for reversed dates, which have no ``nights_in_year``.
+    """
+    data = data.of_files({*years, *(year + 1 for year in years)})
+    year, admitted, discharged = F.col("study_year"), F.col("admit_date"), F.col("discharge_date")
+    opens, closes = first_day(year), first_day(year + 1)
+    nights = F.datediff(F.least(discharged, closes), F.greatest(admitted, opens))
+    return (
+        data.stay_links.withColumn("later", F.explode(F.lit([0, 1])))
+        .withColumn("study_year", F.col("file_year") - F.col("later"))
+        .where(year.isin(list(years)) & ((F.col("later") == 0) | (admitted < closes)))
+        .select(
+            year,
+            *STAY_KEY,
+            admitted,
+            discharged,
+            written_year("admit_text").alias("entry_year"),
+            written_year("discharge_text").alias("exit_year"),
+            F.datediff(discharged, admitted).alias("stay_nights"),
+            F.when(well_dated() & (nights > 0), nights).otherwise(0).alias("nights_in_year"),
+        )
+    )
+
+
 def daily_census(data: HospitalData, years: Sequence[int]) -> DataFrame:
     """Count the stays present per unit and ``census_date``, over the span of ``years``.
 
@@ -71,7 +109,9 @@ def with_beds(census: DataFrame, unit_beds: DataFrame) -> DataFrame:
 
 
 def daily_occupancy(data: HospitalData, years: Sequence[int] = OCCUPANCY_YEARS) -> DataFrame:
-    return with_beds(daily_census(data, years), data.unit_beds)
+    """The census of exactly these ``years``, against beds."""
+    census = reduce(DataFrame.union, [daily_census(data, run) for run in consecutive_runs(years)])
+    return with_beds(census, data.unit_beds)
 
 
 def weekly_occupancy(daily: DataFrame) -> DataFrame:
@@ -95,30 +135,6 @@ def occupancy_series(
     )
 
 
-def occupancy_stays(
-    spark: SparkSession,
-    data_dir: str,
-    years: Sequence[int] = OCCUPANCY_YEARS,
-    scope: Scope = EVERYWHERE,
-) -> DataFrame:
-    """List the stays behind each year's bed occupancy, with entry year, exit year and length.
-
-    A ``census_year`` sees its own file and the next, which holds the stays that closed late.
-    """
-    data = HospitalData(spark, data_dir).of_files({*years, *(year + 1 for year in years)})
-    seen_by = F.explode(F.array(F.col("file_year") - 1, "file_year")).alias("census_year")
-    stays = scope.restrict(data).stay_links.select(
-        seen_by,
-        *STAY_KEY,
-        "admit_date",
-        "discharge_date",
-        F.year("admit_date").alias("entry_year"),
-        F.year("discharge_date").alias("exit_year"),
-        F.datediff("discharge_date", "admit_date").alias("nights"),
-    )
-    return stays.where(F.col("census_year").isin(list(years)))
-
-
 def bed_saturation_spells(
     spark: SparkSession, data_dir: str, years: Sequence[int] = OCCUPANCY_YEARS
 ) -> DataFrame:

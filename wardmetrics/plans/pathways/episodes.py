@@ -18,7 +18,7 @@ DATE_ORDER = ["admit_date", "discharge_date", *STAY_KEY]
 
 def dated_stays(data: HospitalData) -> DataFrame:
     """The stays that can be placed in a history: a real patient, sound dates, not a duplicate."""
-    links = data.without_duplicates(data.stay_links).where(data.usable_patient & well_dated())
+    links = data.usable(data.without_duplicates(data.stay_links).where(well_dated()))
     return links.select(*STAY_KEY, "patient_id", "admit_date", "discharge_date")
 
 
@@ -27,14 +27,11 @@ def patient_histories(stays: DataFrame) -> Histories:
     return Histories.of(stays, ["patient_id"], DATE_ORDER)
 
 
-def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a patient's stays that share a day, directly or through others, into episodes.
-
-    ``gap_days`` is the time at home since the patient's previous episode.
-    """
+def episodes(data: HospitalData) -> DataFrame:
+    """Each patient's ``dated_stays``, merged wherever they share a day."""
     gap = F.datediff("admit_date", "covered_until")
     opening = F.when(~holds(gap <= 0), F.col("admit_date"))
-    stays = patient_histories(dated_stays(HospitalData(spark, data_dir)))
+    stays = patient_histories(dated_stays(data))
     # A nested stay ends before the one around it, so what counts is the latest discharge so far.
     stays = stays.scan(covered_until=max_before("discharge_date")).scan(opened=max_before(opening))
     return (
@@ -48,6 +45,14 @@ def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a patient's stays that share a day, directly or through others, into episodes.
+
+    ``gap_days`` is the time at home since the patient's previous episode.
+    """
+    return episodes(HospitalData(spark, data_dir))
+
+
 def index_stays_with_washout(
     spark: SparkSession, data_dir: str, days: int = READMISSION_DAYS
 ) -> DataFrame:

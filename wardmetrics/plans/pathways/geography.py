@@ -18,11 +18,11 @@ def patient_flows_by_department(spark: SparkSession, data_dir: str) -> DataFrame
     """
     data = HospitalData(spark, data_dir)
     stays = (
-        data.without_duplicates(data.stay_links)
-        .where(data.usable_patient & F.col("admit_date").isNotNull())
+        data.usable(data.without_duplicates(data.stay_links))
+        .where(F.col("admit_date").isNotNull())
         .select("patient_id", "admit_date", "file_year", department().alias("care_department"))
     )
-    records = data.beneficiaries.where(data.usable_patient)
+    records = data.usable(data.beneficiaries)
     records = records.dropna(subset=["department", "updated_on"])
     homes = records.groupBy("patient_id", F.col("updated_on").alias("admit_date")).agg(
         F.min("department").alias("home_department")

@@ -3,12 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.logic import sum_where
-from wardmetrics.functions.stays import validly_linked, well_chained
+from wardmetrics.functions.logic import labels_where, sum_where
+from wardmetrics.functions.stays import FEMALE, MALE, validly_linked, well_chained
 from wardmetrics.operators.skew import spread_join
 from wardmetrics.sources.schemas import FACILITY_KEY, STAY_KEY
 from wardmetrics.sources.tables import HospitalData
 
+# Ages are in whole years and can be off by one, so a person's birth years may be this far apart.
+MAX_BIRTH_SPREAD = 2
+
+
+def suspect_patients(data: HospitalData, birth_spread: int = MAX_BIRTH_SPREAD) -> DataFrame:
+    """The usable ids whose stays cannot be one person's, with the ``reason``: sex or birth."""
+    links = data.usable(data.stay_links).select(*STAY_KEY, "patient_id", "admit_date")
+    born, sex = F.year("admit_date") - F.col("age").cast("long"), F.col("sex")
+    reason = labels_where(
+        sex=F.bool_or(sex == MALE) & F.bool_or(sex == FEMALE),
+        birth=F.max(born) - F.min(born) > birth_spread,
+    )
+    patients = data.stays.join(links, STAY_KEY).groupBy("patient_id").agg(reason.alias("reason"))
+    return patients.where(F.col("reason") != "")
+
 
 def linkage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per facility and year how many stays pass each set of checks and reach the registry.
@@ -17,8 +32,9 @@ def linkage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     one row per facility and year at most.
     """
     data = HospitalData(spark, data_dir)
-    per_patient = data.stay_links.groupBy(
-        *FACILITY_KEY, F.when(data.usable_patient, F.col("patient_id")).alias("patient_id")
+    links = data.placeholders.flag_usable(data.stay_links)
+    per_patient = links.groupBy(
+        *FACILITY_KEY, F.when(F.col("usable"), F.col("patient_id")).alias("patient_id")
     ).agg(
         F.count("*").alias("stay_count"),
         F.count_if(well_chained()).alias("chained"),
@@ -50,7 +66,7 @@ def duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     same_stay = ["file_year", "patient_id", "admit_date", "discharge_date"]
     copies = links.where("duplicate").select(*same_stay, "facility_id", "stay_id")
     originals = (
-        links.where(~F.col("duplicate") & data.usable_patient)
+        data.usable(links.where(~F.col("duplicate")))
         .groupBy(*same_stay)
         .agg(F.count("*").alias("found"), F.min(F.struct("facility_id", "stay_id")).alias("least"))
     )

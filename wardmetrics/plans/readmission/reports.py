@@ -183,7 +183,7 @@ def readmission_by_comorbidity(
     Where several persons share a patient id, as twins do, the highest score stands for it.
     """
     data = HospitalData(spark, data_dir)
-    holders = data.beneficiaries.where(data.usable_patient).select("person_id", "patient_id")
+    holders = data.usable(data.beneficiaries).select("person_id", "patient_id")
     patients = (
         spread_join(holders, person_scores(condition_sets(data, year)), ["person_id"])
         .groupBy("patient_id")

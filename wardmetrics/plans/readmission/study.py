@@ -221,11 +221,9 @@ class ReadmissionStudy:
         return F.coalesce(*[F.when(F.col("cohort") == c.name, rule(c)) for c in self.cohorts])
 
 
-def readmission_pairs(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS
-) -> DataFrame:
-    """List every surgical index stay, not only a patient's first, with its readmission if any."""
-    study = ReadmissionStudy(HospitalData(spark, data_dir), years)
+def index_pairs(data: HospitalData, years: Sequence[int] = STUDY_YEARS) -> DataFrame:
+    """The surgical index stays of these study years, each beside its readmission."""
+    study = ReadmissionStudy(data, years)
     return study.numbered_index_stays().select(
         "study_year",
         *STAY_KEY,
@@ -238,6 +236,13 @@ def readmission_pairs(
     )
 
 
+def readmission_pairs(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = STUDY_YEARS
+) -> DataFrame:
+    """List every surgical index stay, not only a patient's first, with its readmission if any."""
+    return index_pairs(HospitalData(spark, data_dir), years)
+
+
 def readmission_cohorts_as_written(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEARS[0]
 ) -> DataFrame:

@@ -18,7 +18,7 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     data = HospitalData(spark, data_dir)
     records = data.beneficiaries
     identity = ["patient_id", "twin_rank"]
-    holders = records.where(data.usable_patient).dropna(subset="twin_rank")
+    holders = data.usable(records).dropna(subset="twin_rank")
     holders = holders.select(*identity, "person_id")
     shared = (
         holders.groupBy(*identity)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import real_date
 from wardmetrics.functions.reshape import fan_out
-from wardmetrics.operators.ranking import latest_rows
+from wardmetrics.operators.ranking import latest_rows, top_rows
 from wardmetrics.operators.skew import HotKeys, gather, spread_join
-from wardmetrics.sources.schemas import DATE, FLAG, INT, TEXT, schema
+from wardmetrics.sources.schemas import DATE, FLAG, INT, SCHEMAS, TEXT, schema
 
 IDENTIFIERS = ["person_id", "patient_id", "twin_rank"]
 POPULATION_SCHEMA = schema(
@@ -29,6 +29,22 @@ CHECKS = ("id_status", "department", "sex")
 # The id_status of an identity that the registry has confirmed.
 REAL_IDENTITY = "00"
 
+# The greater of two records is the newer. Every other column takes part, to settle ties.
+PRECEDENCE = ["updated_on"] + [
+    name for name in SCHEMAS["beneficiaries"].names if name not in ("person_id", "updated_on")
+]
+
+
+def current_records(beneficiaries: DataFrame) -> DataFrame:
+    """The one newest record of each person."""
+    return top_rows(beneficiaries, ["person_id"], [F.desc(name) for name in PRECEDENCE])
+
+
+def real_persons(beneficiaries: DataFrame) -> DataFrame:
+    """The ``current_records`` with a confirmed identity. ``death_date`` is null for the living."""
+    records = current_records(beneficiaries).where(F.col("id_status") == REAL_IDENTITY)
+    return records.withColumn("death_date", real_date("death_date"))
+
 
 def latest_demographics(beneficiaries: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The distinct demographics of each person's latest records.

@@ -21,8 +21,8 @@ def person_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     every person who holds its patient id. Undated events are left out.
     """
     data = HospitalData(spark, data_dir)
-    holders = data.beneficiaries.where(data.usable_patient).select("patient_id", "person_id")
-    links = data.stay_links.where(data.usable_patient)
+    holders = data.usable(data.beneficiaries).select("patient_id", "person_id")
+    links = data.usable(data.stay_links)
     links = links.select("patient_id", "admit_date", "facility_id")
     stays = many_to_many_join(links, holders.distinct(), HotKeys.find(holders, "patient_id"))
     # Whose timeline is long only shows after this join, so it is stored and then sampled.

@@ -49,7 +49,7 @@ def post_discharge_mortality(
     records = data.beneficiaries
     earliest_death = F.min("death_date").alias("death_date")
     deaths = latest_demographics(records).groupBy("person_id").agg(earliest_death)
-    holders = records.where(data.usable_patient).select("person_id", "patient_id")
+    holders = data.usable(records).select("person_id", "patient_id")
     patients = (
         spread_join(holders, deaths, ["person_id"])
         .groupBy("patient_id")
@@ -57,11 +57,11 @@ def post_discharge_mortality(
         .where(F.col("holders") == 1)
     )
     survivors = (
-        data.without_duplicates(find_surgical_stays(data))
-        .where(data.usable_patient & ~died() & F.col("discharge_date").isNotNull())
+        data.usable(data.without_duplicates(find_surgical_stays(data)))
+        .where(~died() & F.col("discharge_date").isNotNull())
         .select(*FACILITY_KEY, "patient_id", "discharge_date")
     )
-    hot = HotKeys.find(data.stay_links.where(data.usable_patient), "patient_id")
+    hot = HotKeys.find(data.usable(data.stay_links), "patient_id")
     survived = F.datediff("death_date", "discharge_date")
     return (
         spread_join(survivors, patients, ["patient_id"], hot=hot)

@@ -2,27 +2,20 @@
 
 import copy
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import cache, partial
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.stays import PLACEHOLDER_PATIENTS
 from wardmetrics.operators.code_list import CodeList
 from wardmetrics.operators.sizes import remembered
 from wardmetrics.sources.buckets import read_bucketed
+from wardmetrics.sources.footers import layout_faults
+from wardmetrics.sources.placeholders import Placeholders
 from wardmetrics.sources.schemas import SCHEMAS, STAY_TABLES
 from wardmetrics.storage import files
 
-# The pseudonyms that stand for "patient unknown", between commas. They vary by pseudonymisation.
-PLACEHOLDERS_SETTING = "spark.wardmetrics.placeholderPatients"
-
-# A yearly file has the unit order under one of these names, and may lack the other.
-_OTHER_NAME = {"um_order": "rum_order", "rum_order": "um_order"}
-# For a declared type, the other stored types that Spark reads as it without loss.
-_ALSO_READABLE = {"int": ("tinyint", "smallint"), "timestamp_ntz": ("timestamp",)}
-
 
 class InputError(ValueError):
     """An input is missing or does not have its declared layout."""
@@ -42,8 +35,8 @@ class HospitalData:
     """The tables of one input folder, read with their declared schemas.
 
     Table ``t`` is ``<folder>/t.parquet``: one file or a folder, which may be partitioned by
-    ``file_year`` and bucketed by stay. Reading a table that is not as declared raises
-    ``InputError``. ``placeholders`` defaults to the session's ``PLACEHOLDERS_SETTING``.
+    ``file_year`` and bucketed by stay. Reading a table that has any file not as declared raises
+    ``InputError``. ``placeholders`` defaults to those that the session's settings name.
     """
 
     stays = _Table()
@@ -60,12 +53,9 @@ class HospitalData:
     code_lists = _Table()
 
     def __init__(self, spark: SparkSession, folder: str, placeholders: Iterable[str] | None = None):
-        if placeholders is None:
-            listed = spark.conf.get(PLACEHOLDERS_SETTING, ",".join(PLACEHOLDER_PATIENTS))
-            placeholders = filter(None, map(str.strip, listed.split(",")))
         self.spark = spark
         self.folder = folder
-        self.placeholders = sorted(placeholders)
+        self.placeholders = Placeholders.of_session(spark, placeholders)
         self._fingerprint_of = cache(partial(files.fingerprint, spark))
         self._tables: dict[str, DataFrame] = {}
         self._lists: dict[tuple[str, ...], CodeList] = {}
@@ -105,11 +95,9 @@ class HospitalData:
         """Ids under which some hospital groups filed a second copy of their stays."""
         return self.code_list("duplicate_facility")
 
-    @property
-    def usable_patient(self) -> Column:
-        """Whether ``patient_id`` stands for one patient."""
-        patient = F.col("patient_id")
-        return patient.isNotNull() & ~patient.isin(self.placeholders)
+    def usable(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``patient_id`` stands for one patient."""
+        return self.placeholders.exclude(rows)
 
     def without_duplicates(self, rows: DataFrame) -> DataFrame:
         """Drop the rows filed under a duplicate facility id."""
@@ -130,6 +118,12 @@ class HospitalData:
         view._lists = {} if "code_lists" in tables else self._lists
         return view
 
+    def with_placeholder_table(self, path: str) -> "HospitalData":
+        """The same data, with the ids of this stored table in place of the session's table."""
+        view = copy.copy(self)
+        view.placeholders = replace(self.placeholders, table=path)
+        return view
+
     def fingerprint(self, *names: str) -> list[str]:
         """Values that change with the placeholders, or with a file read for these tables.
 
@@ -142,7 +136,7 @@ class HospitalData:
                 paths += [files.join(path, f"file_year={year}") for year in sorted(self._years)]
             else:
                 paths.append(path)
-        return [*self.placeholders, *map(self._fingerprint_of, paths)]
+        return [*self.placeholders.fingerprint(self.spark), *map(self._fingerprint_of, paths)]
 
     def verify(self, *names: str) -> None:
         """Raise ``InputError``, listing every fault, unless these tables are as declared."""
@@ -156,28 +150,12 @@ class HospitalData:
             raise InputError("; ".join(faults))
 
     def _read(self, name: str) -> DataFrame:
-        """Spark would read a column that files lack as nulls, so one file per folder is checked."""
         path, schema = self.path(name), SCHEMAS[name]
         if not files.exists(self.spark, path):
             raise InputError(f"{name} is missing from {self.folder}")
-        rows = self.spark.read.schema(schema).parquet(path)
-        by_folder = {file.rpartition("/")[0]: unquote(file) for file in sorted(rows.inputFiles())}
-        if faults := [fault for file in by_folder.values() for fault in self._faults(name, file)]:
-            raise InputError("; ".join(dict.fromkeys(faults)))
+        question = ("layout", name, files.fingerprint(self.spark, path))
+        check = partial(layout_faults, self.spark, path, schema)
+        if faults := remembered(self.spark, question, check):
+            raise InputError("; ".join(f"{name}.{fault}" for fault in faults))
         bucketed = read_bucketed(self.spark, path, schema) if name in STAY_TABLES else None
-        return rows if bucketed is None else bucketed
-
-    def _faults(self, name: str, file: str) -> list[str]:
-        def stored_types() -> dict[str, str]:
-            base = self.folder if files.is_file(self.spark, self.path(name)) else self.path(name)
-            stored = self.spark.read.option("basePath", str(base)).parquet(file)
-            return {column.lower(): kind for column, kind in stored.dtypes}
-
-        found = remembered(self.spark, ("types", files.fingerprint(self.spark, file)), stored_types)
-        declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
-        return [
-            f"{name}.{column} should be {kind} but is {stored}"
-            for column, kind in declared.items()
-            if (stored := found.get(column) or found.get(_OTHER_NAME.get(column), "missing"))
-            not in (kind, *_ALSO_READABLE.get(kind, ()))
-        ]
+        return self.spark.read.schema(schema).parquet(path) if bucketed is None else bucketed

@@ -25,10 +25,10 @@ def stream_stay_ingest(
         "accepted",
         undated=well_dated().isNull(),
         reversed=~well_dated(),
-        unlinked=~(data.usable_patient & well_chained()),
+        unlinked=~(F.col("usable") & well_chained()),
     )
     links = data.stream("stay_links", pace.files_per_batch)
-    links = links.withColumn("status", status)
+    links = data.placeholders.flag_usable(links).withColumn("status", status).drop("usable")
     accepted = F.col("status") == "accepted"
     writers = {
         "accepted_links": links.where(accepted).writeStream.partitionBy("file_year"),
