@@ -1,4 +1,6 @@
-"""Jobs that store the study population and keep the registry's current records."""
+"""Jobs that store the study population, its admission rates and the registry's current records."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,22 +8,17 @@ from pyspark.sql.types import StructField, StructType
 
 from wardmetrics.functions.dates import first_day, last_day
 from wardmetrics.functions.logic import holds
-from wardmetrics.operators.ranking import top_rows
-from wardmetrics.plans.registry import population
+from wardmetrics.plans.registry import person_time, population
 from wardmetrics.sources.schemas import SCHEMAS, TEXT
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.progress import Progress
-from wardmetrics.storage.scratch import materialize
+from wardmetrics.storage.scratch import materialize, scratch_scope
 from wardmetrics.storage.versioned import VersionedTable, hashed
 
 CURRENT_SCHEMA = StructType([*SCHEMAS["beneficiaries"], StructField("outcome", TEXT)])
 
 _PAIR = ["person_id", "patient_id"]
-# The greater of two records is the newer. Every other column takes part, to settle ties.
-_PRECEDENCE = ["updated_on"] + [
-    name for name in SCHEMAS["beneficiaries"].names if name not in ("person_id", "updated_on")
-]
 
 
 def store_population(data: HospitalData, output: OutputFolder) -> tuple[DataFrame, DataFrame]:
@@ -60,6 +57,27 @@ def id_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return OutputFolder(spark, output_dir).replace("crosswalk", materialize(pairs), order=_PAIR)
 
 
+def standardised_admission_rates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = person_time.RATE_YEARS,
+) -> DataFrame:
+    """Compute each department's yearly admissions per 1,000 person-years lived there.
+
+    An admission is the start of a care episode, so transfers do not count again.
+    ``standardised_rate`` is the rate that the department would have with everyone's mix of ages and
+    sexes. Replaces the tables ``admission_rates`` and ``admission_strata``, which has the days at
+    risk and the admissions per sex and age band.
+    """
+    data = HospitalData(spark, data_dir)
+    data.verify("beneficiaries", "stay_links", "code_lists")
+    output = OutputFolder(spark, output_dir)
+    with scratch_scope():
+        strata = output.replace("admission_strata", person_time.admission_strata(data, years))
+    return output.replace("admission_rates", person_time.standardised_rates(strata))
+
+
 def merge_records(table: VersionedTable, batch: DataFrame) -> None:
     """Merge registry records into the current table. An older record never replaces a newer."""
     stored = table.read(matching=batch.select("person_id"))
@@ -68,7 +86,7 @@ def merge_records(table: VersionedTable, batch: DataFrame) -> None:
         stored.unionByName(batch, allowMissingColumns=True)
         .groupBy("person_id")
         .agg(
-            F.max(F.struct(*_PRECEDENCE)).alias("newest"),
+            F.max(F.struct(*population.PRECEDENCE)).alias("newest"),
             F.when(first_loaded, "updated").otherwise("inserted").alias("outcome"),
         )
     )
@@ -93,7 +111,7 @@ def beneficiaries_upsert(
     if not progress.is_finished("first_load"):
         with progress.running("first_load"):
             earlier = records.where(updated_on.isNull() | (updated_on < first_day(year)))
-            newest = top_rows(earlier, ["person_id"], [F.desc(name) for name in _PRECEDENCE])
+            newest = population.current_records(earlier)
             table.replace(newest.withColumn("outcome", F.lit("unchanged")))
 
     batches = records.where(updated_on >= first_day(year)).select(F.year(updated_on)).distinct()

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.dates import each_day
+from wardmetrics.functions.dates import each_day, first_day, last_day
 from wardmetrics.functions.reshape import fan_out
+from wardmetrics.operators.skew import lookup_join
+from wardmetrics.storage.scratch import materialize
+
+# A day is compared with each interval of its key, unless the key has more of them than this.
+MAX_COMPARED_INTERVALS = 32
 
 
 def clip(intervals: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -19,6 +24,24 @@ def clip(intervals: DataFrame, first: Column, last: Column) -> DataFrame:
     return intervals.where(ordered).withColumns(cut).where(ordered)
 
 
+def until_changed(versions: DataFrame, key: Sequence[str], value: str, last: Column) -> DataFrame:
+    """Turn dated versions into intervals, each lasting while its key's ``value`` stays the same.
+
+    A key has one version per ``start_date`` at most. Its latest value holds through ``last``.
+    """
+    history = Window.partitionBy(*key).orderBy("start_date")
+    changed = ~F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(history))
+    changes = versions.withColumn("_changed", changed).where("_changed").drop("_changed")
+    eve_of_next = F.date_sub(F.lead("start_date").over(history), 1)
+    return changes.withColumn("end_date", F.coalesce(eve_of_next, last))
+
+
+def split_by_year(intervals: DataFrame, year: str) -> DataFrame:
+    """Cut sound intervals at each New Year, and add the ``year`` of each piece."""
+    years = F.explode(F.sequence(F.year("start_date"), F.year("end_date")))
+    return clip(intervals.withColumn(year, years), first_day(F.col(year)), last_day(F.col(year)))
+
+
 def remove_overlaps(intervals: DataFrame, key: Sequence[str]) -> DataFrame:
     """Intervals by which each key covers the same days as before, but each only once.
 
@@ -60,3 +83,93 @@ def count_per_day(intervals: DataFrame, by: Sequence[str], day: str, count: str)
     )
     days = each_day(F.col("_since"), F.col("_until")).alias(day)
     return levels.where(F.col(count) > 0).select(*by, days, count)
+
+
+def activity_ahead(
+    periods: DataFrame, intervals: DataFrame, key: Sequence[str], opens: str, days: int
+) -> DataFrame:
+    """For each distinct key and day that ``opens`` a period of ``days``, what falls in that period.
+
+    ``begun`` counts the key's sound intervals that start in it, and ``covered_days`` its days that
+    lie in at least one. Both are differences of running totals along the key's calendar, which has
+    one row per day at most, so no period is ever paired with an interval.
+    """
+    changes = fan_out(
+        dict(_day=F.col("start_date"), _begun=1, _change=1, _asked=False),
+        dict(_day=F.date_add("end_date", 1), _begun=0, _change=-1, _asked=False),
+    )
+    bounds = fan_out(
+        dict(_day=F.col(opens), _begun=0, _change=0, _asked=True),
+        dict(_day=F.date_add(opens, days), _begun=0, _change=0, _asked=False),
+    )
+    calendar = Window.partitionBy(*key).orderBy("_number")
+
+    def in_period(value: str) -> Column:
+        before = calendar.rangeBetween(Window.unboundedPreceding, -1)
+        through = calendar.rangeBetween(Window.unboundedPreceding, days - 1)
+        return F.sum(value).over(through) - F.zeroifnull(F.sum(value).over(before))
+
+    inside = F.sum("_change").over(calendar) > 0
+    until_next = F.datediff(F.lead("_day").over(calendar), "_day")
+    return (
+        intervals.select(*key, changes)
+        .union(periods.select(*key, bounds))
+        .groupBy(*key, "_day")
+        .agg(
+            *[F.sum(n).alias(n) for n in ("_begun", "_change")], F.bool_or("_asked").alias("_asked")
+        )
+        .withColumn("_number", F.unix_date("_day"))
+        .withColumn("_covered", F.when(inside, until_next).otherwise(0))
+        .withColumns({"begun": in_period("_begun"), "covered_days": in_period("_covered")})
+        .where("_asked")
+        .select(*key, F.col("_day").alias(opens), "begun", F.col("covered_days").cast("int"))
+    )
+
+
+def least_covering(
+    days: DataFrame,
+    intervals: DataFrame,
+    key: Sequence[str],
+    day: str,
+    value: str,
+    most_compared: int = MAX_COMPARED_INTERVALS,
+) -> DataFrame:
+    """For each key and ``day`` of ``days``, the least ``value`` of the key's intervals covering it.
+
+    A day that none covers has no row. ``days`` has no repeats, and ``intervals`` is a stored table
+    of sound ones. Those of a crowded key are first reduced to the least value per aligned block of
+    1, 2, 4, ... days. A day then looks up the few blocks it lies in, however many intervals there
+    are.
+    """
+    longest = F.max(F.datediff("end_date", "start_date") + 1)
+    sizes = intervals.groupBy(*key).agg(F.count("*").alias("_size"), longest.alias("_longest"))
+    crowded = materialize(sizes.where(F.col("_size") > most_compared))
+    (longest,) = crowded.agg(F.max("_longest")).first()
+
+    def of_crowded(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, crowded.select(*key), key, how)
+
+    few = intervals if longest is None else of_crowded(intervals, "left_anti")
+    covers = F.col(day).between(F.col("start_date"), F.col("end_date"))
+    found = days.join(few, list(key)).where(covers).select(*key, day, value)
+    if longest is not None:
+        levels = range(longest.bit_length())
+        filled = F.explode(F.array(*[block for level in levels for block in _end_blocks(level)]))
+        blocks = of_crowded(intervals, "left_semi").withColumn("_block", filled)
+        blocks = blocks.dropna(subset="_block")
+        least = blocks.groupBy(*key, "_block").agg(F.min(value).alias(value))
+        around = [_block(level, F.shiftright(F.unix_date(day), level)) for level in levels]
+        probes = of_crowded(days, "left_semi").withColumn("_block", F.explode(F.array(*around)))
+        found = found.union(probes.join(least, [*key, "_block"]).select(*key, day, value))
+    return found.groupBy(*key, day).agg(F.min(value).alias(value))
+
+
+def _end_blocks(level: int) -> list[Column]:
+    """The first and last block of a size inside an interval. Over all sizes, these cover it."""
+    first = F.shiftright(F.unix_date("start_date") - 1, level) + 1
+    last = F.shiftright(F.unix_date("end_date") + 1, level) - 1
+    return [F.when(first <= last, _block(level, number)) for number in (first, last)]
+
+
+def _block(level: int, number: Column) -> Column:
+    return number.cast("long") * 64 + level
