@@ -75,7 +75,8 @@ def odd_documents(spark: SparkSession) -> DataFrame:
 
 
 def defined_by(name: str, folder: str | Path) -> pa.Table:
-    """What DuckDB makes of a SQL definition, over the folder's documents."""
+    """What DuckDB makes of a SQL definition, over the folder's documents and pages."""
     with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(folder, "documents.parquet"))).create_view("documents")
+        for view in ("documents", "pages"):
+            connection.read_parquet(str(Path(folder, f"{view}.parquet"))).create_view(view)
         return connection.sql(sql_definition(name)).to_arrow_table()

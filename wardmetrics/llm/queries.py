@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, on the tables of an input folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``quality``) and ``benchmark`` (``item_id``, ``text``). Models learn from a fixed part of the ids,
+``quality``), ``benchmark`` (``item_id``, ``text``), ``pages`` (``page_id``, ``url``) and
+``embeddings`` (``vec_id``, ``embedding``, ``label``). Models learn from a fixed part of the ids,
 and mark the rest as ``held_out`` so that their results can be evaluated.
 """
 
@@ -18,10 +19,24 @@ from wardmetrics.llm.quality_classifier import QualityClassifier
 from wardmetrics.llm.quality_rules import apply_quality_rules
 from wardmetrics.llm.segmentation import encode_n_best
 from wardmetrics.llm.sharding import assign_shards
+from wardmetrics.llm.source_divergence import Audit, audit_sources
 from wardmetrics.llm.suffix_array import remove_repeats
 from wardmetrics.llm.token_files import read_token_files, write_token_files
+from wardmetrics.llm.url_filters import ALLOW, BLOCK, UrlFilter
+from wardmetrics.llm.vector_codes import Quantisation, fit_codes
+from wardmetrics.operators.skew import lookup_join
+from wardmetrics.operators.small_tables import from_rows
+from wardmetrics.sources.schemas import TEXT, schema
 from wardmetrics.storage import files
-from wardmetrics.storage.scratch import scratch_folder
+from wardmetrics.storage.scratch import materialize, scratch_folder
+
+# The rules that pages are judged by unless a table of them is given.
+URL_RULES = [
+    ("net/", BLOCK),
+    ("example.net/en/", ALLOW),
+    ("example.com/de/", BLOCK),
+    ("org/fr/", ALLOW),
+]
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +110,44 @@ def token_stream(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def vector_codes(
+    spark: SparkSession, data_dir: str, quantisation: Quantisation = Quantisation()
+) -> DataFrame:
+    """Compress each embedding to a byte per part, and report what that loses by row and by label.
+
+    Rows without a label count together. ``label_error`` is null if it does not fit in 64 bits.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books, coded = fit_codes(vectors, quantisation)
+    coded = coded.withColumn("label", F.struct("label"))
+    losses = materialize(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    return lookup_join(coded, losses, ["label"], "inner").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256).alias("codebooks_sha256"),
+    )
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: DataFrame | None = None, canonical: bool = False
+) -> DataFrame:
+    """Allow or block each page by the longest rule that fits its URL. Without one it is allowed.
+
+    ``rules`` has the columns ``rule`` and ``verdict``.
+    """
+    if rules is None:
+        rules = from_rows(spark, URL_RULES, schema(rule=TEXT, verdict=TEXT))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return UrlFilter.of(rules).judge(pages, canonical=canonical).drop("url")
+
+
+def source_divergence(spark: SparkSession, data_dir: str, audit: Audit = Audit()) -> DataFrame:
+    """Rank, per language and source, the other sources by divergence and its own telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), audit)
+
+
 def _held_out(folds: int) -> Column:
     """Whether a row's id falls in the fold that is not learned from. A missing id does not."""
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
