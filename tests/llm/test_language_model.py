@@ -25,7 +25,7 @@ END = 9
 
 @pytest.fixture
 def network():
-    return Network(np.arange(END + 1) ** 2, Shape(width=4, window=6, stride=4, rows=8))
+    return Network(np.arange(END + 1) ** 2, Shape(width=4, window=6, stride=4))
 
 
 @pytest.fixture
@@ -54,32 +54,52 @@ def test_next_id_probabilities_sum_to_one_whatever_follows(network, weights, len
     assert found[2][:length] == pytest.approx(found[7][:length])
 
 
+def test_scores_equal_a_plain_forward_pass_id_by_id(network, weights):
+    text = [*np.random.default_rng(3).integers(END, size=20), END]
+    expected = []
+    for place, target in enumerate(text):
+        opens = 0 if place < 6 else (place - 2) // 4 * 4
+        seen = network._input_rows[[END, *text][opens : place + 1]]
+        inputs = weights["ids"][seen] + weights["positions"][: len(seen)]
+        attention = np.exp([inputs[-1] @ weights["queries"] @ key for key in inputs])
+        state = inputs[-1] + np.average(inputs, 0, attention) @ weights["values"]
+        path = slice(*network._paths.offsets[target : target + 2])
+        logits = weights["choices"][network._paths[target]] @ state
+        expected.append(
+            -np.log1p(np.exp(-network._turns[path] * logits - network._biases[path])).sum()
+        )
+    assert log_probabilities(network, weights, [text[:-1]]).values == pytest.approx(expected)
+
+
+def test_every_counted_id_and_every_choice_above_one_has_its_own_vector():
+    counts = np.arange(9000) * (np.arange(9000) % 3 > 0)
+    network = Network(counts, Shape())
+    assert len(set(network._input_rows[counts > 0]) - {0}) == 6000
+    forks = network._paths.take(np.flatnonzero(counts)).values
+    assert forks.min() == 1 and len(set(forks)) == forks.max() >= 5999
+
+
 def test_gradients_match_finite_differences(network, weights):
-    random = np.random.default_rng(2)
-    windows = Windows.over(Ragged.from_lists([[*random.integers(END, size=15), END]]), 6, 6)
-    draws = (np.arange(2520) + 0.5) / 2520
-    repeated = Windows(*(np.tile(part, (len(draws), 1)) for part in windows))
-    _, gradients = network.gradients(weights, repeated, np.repeat(draws, windows.own.size))
-
-    network.shape = Shape(width=4, window=6, stride=6, rows=8)
-    text = [windows.targets[windows.own][:-1]]
-    for name, values in weights.items():
-        change = 1e-5 * np.sign(gradients[name])
+    random, network.shape = np.random.default_rng(2), Shape(width=4, window=6, stride=6)
+    texts = [random.integers(END, size=size) for size in (15, 0, 2000)]
+    windows = Windows.over(Ragged.from_lists(texts).append_to_rows(END), 6, 6)
+    for name, gradient in network.gradients(weights, windows).items():
+        change = random.normal(0, 1e-6, gradient.shape)
         up, down = (
-            log_probabilities(network, weights | {name: values + step}, text).values.sum()
+            log_probabilities(network, weights | {name: weights[name] + step}, texts).values.sum()
             for step in (change, -change)
         )
-        assert (gradients[name] * change).sum() / len(draws) == pytest.approx((down - up) / 2, 0.02)
+        assert (gradient * change).sum() == pytest.approx((down - up) / 2, 1e-4)
 
 
 def test_attention_learns_what_the_previous_id_cannot_tell():
-    random, network = np.random.default_rng(0), Network(np.ones(END + 1), Shape(rows=16))
+    random, network = np.random.default_rng(0), Network(np.ones(END + 1), Shape())
     weights = network.initial_weights()
     optimiser = Adam(weights)
     for _ in range(500):
         texts = np.tile(random.integers(END, size=(128, 2)), 8)[:, :15]
         windows = Windows.over(Ragged.from_lists(texts).append_to_rows(END), 16, 16)
-        optimiser.step(network.gradients(weights, windows, random.random(128 * 16))[1], 0.01)
+        optimiser.step(network.gradients(weights, windows), 0.01)
     assert np.exp(log_probabilities(network, weights, [[3, 5] * 7 + [3]])[0][4:]).min() > 0.9
 
 
@@ -100,6 +120,17 @@ def test_sample_baseline_matches_its_definition_and_the_network_has_learned(spar
     assert -totals[0] / math.log10(2) / totals[1] < 6.7
 
 
+def test_the_model_is_the_same_however_the_rows_are_partitioned_and_batched(spark, sample_dir):
+    def fitted(session, partitions: int) -> dict:
+        docs = session.read.parquet(f"{sample_dir}/documents.parquet").repartition(partitions)
+        return LanguageModel.fit(docs, lot_ids=2**16).weights
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    np.testing.assert_equal(fitted(spark, 1), fitted(other, 23))
+
+
 def expected_baseline():
     tokens = [[*words_of(fold_case(text)), ""] for _, text in ODD_ROWS]
     counts = Counter(t for (i, _), row in zip(ODD_ROWS, tokens) for t in row if i and i < 9)

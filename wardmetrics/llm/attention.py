@@ -7,6 +7,7 @@ choices as the id carries bits, where a flat softmax would visit the whole vocab
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise, starmap
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from wardmetrics.llm.common.ragged import Ragged, offsets_of
-from wardmetrics.llm.common.training import Weights, sigmoid
+from wardmetrics.llm.common.training import Weights
 
 # Attention logits are clipped to this size, so that their exponentials stay finite.
 _MAX_LOGIT = 30.0
@@ -24,7 +25,7 @@ _WINDOWS_PER_BATCH = 256
 
 @dataclass(frozen=True)
 class Shape:
-    """The model's size. Ids and choices beyond the ``rows`` most frequent share their vectors.
+    """The model's size.
 
     Scoring windows start every ``stride`` ids, so beyond a text's first window each id sees more
     than ``window - stride`` of the ids before it.
@@ -33,16 +34,10 @@ class Shape:
     width: int = 16
     window: int = 16
     stride: int = 12
-    rows: int = 2048
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window or self.width % 2 or self.rows < 2:
-            raise ValueError("The stride must fit the window, the width be even and rows exceed 1")
-
-    def row_of(self, ranks: np.ndarray) -> np.ndarray:
-        """The vector for each frequency rank. Rare ones wrap around the rarer half of the rows."""
-        half = self.rows // 2
-        return np.where(ranks < self.rows, ranks, half + ranks % half)
+        if not 0 < self.stride <= self.window or self.width % 2:
+            raise ValueError("The stride must fit the window, and the width be even")
 
 
 class Windows(NamedTuple):
@@ -77,20 +72,45 @@ class _Attended(NamedTuple):
     states: np.ndarray
 
 
+class _Choices(NamedTuple):
+    """The choices on the paths of some distinct ids, with the weights of the wrong turn at each.
+
+    ``by_id`` gives each id's slice of them, and its slice of the occurrences in order of id.
+    """
+
+    rows: np.ndarray
+    turns: np.ndarray
+    against: np.ndarray
+    biases: np.ndarray
+    by_id: Iterator[tuple[slice, slice]]
+
+    def one_in(self, path: slice, states: np.ndarray) -> np.ndarray:
+        """Per choice of a path and state, one over the probability of the right turn."""
+        odds = self.against[path].dot(states.T)
+        odds += self.biases[path]
+        np.exp(odds, odds)
+        odds += 1
+        return odds
+
+
 class Network:
     """The model's structure, which follows from each id's count. Weights are passed to it.
 
     With zero ``choices`` weights, as at the start, it gives each id its smoothed frequency.
+    Every counted id has its own vector, and so has every choice on its path. The others cannot be
+    trained, and share row 0.
     """
 
     def __init__(self, counts: np.ndarray, shape: Shape):
         self.shape = shape
-        self._input_rows = shape.row_of(np.argsort(np.argsort(-counts, kind="stable")))
+        self._input_rows = np.cumsum(counts > 0) * (counts > 0)
         paths, self._turns, odds = _huffman_paths(counts + 0.5)
-        self._paths = paths.with_values(shape.row_of(paths.values).astype(np.int32))
+        passed = np.bincount(paths.values, counts[paths.owners]) > 0
+        self._paths = paths.with_values((np.cumsum(passed) * passed)[paths.values].astype(np.int32))
         self._biases = (odds[paths.values] * self._turns).astype(np.float32)
         self._causal = np.tri(shape.window, dtype=np.float32)
-        self._pairs_of_row = np.arange(shape.rows * shape.width // 2).reshape(shape.rows, -1)
+        rows = max(self._input_rows.max(), self._paths.values.max()) + 1
+        self._pairs_of_row = np.arange(rows * shape.width // 2).reshape(rows, -1)
 
     def initial_weights(self, seed: int = 0) -> Weights:
         random, shape = np.random.default_rng(seed), self.shape
@@ -100,11 +120,11 @@ class Network:
 
         # Keys are the inputs themselves: with one head, their projection merges into the queries'.
         return {
-            "ids": draw(shape.rows, 0.2),
+            "ids": draw(self._input_rows.max() + 1, 0.2),
             "positions": draw(shape.window, 0.2),
             "queries": draw(shape.width, 0.1),
             "values": draw(shape.width, 0.1),
-            "choices": draw(shape.rows, 0.0),
+            "choices": draw(self._paths.values.max() + 1, 0.0),
         }
 
     def log_probabilities(self, weights: Weights, texts: Ragged) -> Ragged:
@@ -130,27 +150,22 @@ class Network:
             result[chosen, first:] = own.reshape(-1, self.shape.window - first)
         return texts.with_values(result[windows.own])
 
-    def gradients(
-        self, weights: Weights, windows: Windows, draws: np.ndarray
-    ) -> tuple[np.ndarray, Weights]:
-        """An unbiased estimate of the gradient of the targets' summed negative log probability.
-
-        Each target is trained on one choice of its path, picked by its uniform number in ``draws``
-        and weighted by the path's length. The probabilities of those choices are returned too.
-        """
-        attended = self._attend(weights, weights["ids"] @ weights["queries"], windows.inputs)
-        targets = windows.targets.ravel().astype(np.intp)
-        depths = self._paths.lengths.take(targets)
-        steps = self._paths.offsets.take(targets) + (draws * depths).astype(np.int64)
-        rows, turns = self._paths.values.take(steps), self._turns.take(steps)
-        vectors = weights["choices"].take(rows, axis=0)
-        logits = turns * np.einsum("nd,nd->n", attended.states, vectors) + self._biases.take(steps)
-        chosen = sigmoid(logits)
-        errors = ((chosen - 1) * turns * (depths * windows.own.ravel())).astype(vectors.dtype)
-
-        gradients = self._backward(weights, attended, np.einsum("nd,n->nd", vectors, errors))
-        pulls = np.einsum("nd,n->nd", attended.states, errors)
-        return chosen, gradients | {"choices": self._sum_by_row(rows, pulls)}
+    def gradients(self, weights: Weights, windows: Windows) -> Weights:
+        """The gradient of the summed negative log probability of the windows' own targets."""
+        id_queries = weights["ids"] @ weights["queries"]
+        cuts = np.arange(_WINDOWS_PER_BATCH, len(windows.own), _WINDOWS_PER_BATCH)
+        batches = [self._attend(weights, id_queries, ids) for ids in np.split(windows.inputs, cuts)]
+        states = np.concatenate([batch.states for batch in batches])
+
+        sums = {name: np.zeros_like(values) for name, values in weights.items()}
+        to_states = self._pull_choices(weights, states, windows, sums["choices"])
+        by_input = {name: np.zeros_like(weights[name]) for name in ("ids", "positions")}
+        for batch, own in zip(batches, np.split(to_states, cuts * self.shape.window), strict=True):
+            self._backward(weights, batch, own, sums, by_input)
+        for name, to_queries in by_input.items():
+            sums[name] += to_queries @ weights["queries"].T
+            sums["queries"] += weights[name].T @ to_queries
+        return sums
 
     def _attend(
         self, weights: Weights, id_queries: np.ndarray, ids: np.ndarray, first: int = 0
@@ -164,77 +179,85 @@ class Network:
         inputs += weights["positions"]
         queries = id_queries.take(rows[:, first:], axis=0)
         queries += weights["positions"][first:] @ weights["queries"]
-        attention = _exponentials(queries @ inputs.mT, self._causal[first:])
+        attention = queries @ inputs.mT
+        np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, attention), attention)
+        attention *= self._causal[first:]
         attention = np.einsum("wqk,wq->wqk", attention, 1 / np.einsum("wqk->wq", attention))
         context = self._flat(attention @ inputs)
         states = (context @ weights["values"]).reshape(queries.shape)
         states += inputs[:, first:]
         return _Attended(rows, inputs, queries, attention, context, self._flat(states))
 
-    def _log_chances(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def _choices(self, weights: Weights, targets: np.ndarray) -> _Choices:
         """All the occurrences of an id go down the same path, so each id is one matrix product."""
         counts = np.bincount(targets)
         present = np.flatnonzero(counts)
         steps = Ragged.ranges(self._paths.offsets[present], self._paths.lengths[present])
-        to_bits = np.float32(-1 / np.log(2))
-        against = weights["choices"][self._paths.values[steps.values]]
-        against *= to_bits * self._turns[steps.values, None]
-        biases = to_bits * self._biases[steps.values, None]
-
-        order, one_in = targets.argsort(kind="stable"), np.empty(len(targets))
+        rows, turns = self._paths.values[steps.values], self._turns[steps.values, None]
         paths = starmap(slice, pairwise(steps.offsets.tolist()))
         occurrences = starmap(slice, pairwise(offsets_of(counts[present]).tolist()))
+        against, biases = weights["choices"][rows] * -turns, -self._biases[steps.values, None]
+        return _Choices(rows, turns, against, biases, zip(paths, occurrences, strict=True))
+
+    def _log_chances(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        choices = self._choices(weights, targets)
+        order, one_in = targets.argsort(kind="stable"), np.empty(len(targets))
         with np.errstate(over="ignore"):
-            for path, own in zip(paths, occurrences, strict=True):
-                odds = against[path].dot(states.take(order[own], axis=0).T)
-                odds += biases[path]
-                np.exp2(odds, odds)
-                odds += 1
-                one_in[own] = np.multiply.reduce(odds)
+            for path, own in choices.by_id:
+                one_in[own] = np.multiply.reduce(choices.one_in(path, states.take(order[own], 0)))
         result = np.empty(len(targets))
         result[order] = -np.log(np.minimum(one_in, np.finfo(states.dtype).max))
         return result
 
-    def _backward(self, weights: Weights, forward: _Attended, to_states: np.ndarray) -> Weights:
+    def _pull_choices(
+        self, weights: Weights, states: np.ndarray, windows: Windows, sums: np.ndarray
+    ) -> np.ndarray:
+        """Add the gradient of every choice on each target's path, and return the states'."""
+        places = np.flatnonzero(windows.own)
+        targets = windows.targets.ravel()[places]
+        choices, places = self._choices(weights, targets), places[targets.argsort(kind="stable")]
+        ordered, pulls = states.take(places, axis=0), np.empty_like(choices.against)
+        with np.errstate(over="ignore"):
+            for path, own in choices.by_id:
+                errors = choices.one_in(path, ordered[own])
+                np.subtract(1, np.divide(1, errors, errors), errors)
+                errors.dot(ordered[own], pulls[path])
+                errors.T.dot(choices.against[path], ordered[own])
+        self._add_by_row(sums, choices.rows, pulls * -choices.turns)
+        source = np.full(len(states), len(places))
+        source[places] = np.arange(len(places))
+        return np.pad(ordered, ((0, 1), (0, 0))).take(source, axis=0)
+
+    def _backward(
+        self,
+        weights: Weights,
+        forward: _Attended,
+        to_states: np.ndarray,
+        sums: Weights,
+        by_input: Weights,
+    ) -> None:
+        """Add to the ``sums``, but what passes through the queries to ``by_input``."""
         inputs, attention = forward.inputs, forward.attention
         to_context = (to_states @ weights["values"].T).reshape(inputs.shape)
         to_logits = to_context @ inputs.mT
         to_logits -= np.einsum("wqk,wqk->wq", to_logits, attention)[..., None]
         to_logits *= attention
-        to_queries = to_logits @ inputs
-        by_id = self._sum_by_row(forward.rows.ravel(), self._flat(to_queries))
-        by_position = to_queries.sum(axis=0)
         to_inputs = attention.mT @ to_context
         to_inputs += to_logits.mT @ forward.queries
         to_inputs += to_states.reshape(inputs.shape)
-        to_ids = self._sum_by_row(forward.rows.ravel(), self._flat(to_inputs))
-        return {
-            "ids": to_ids + by_id @ weights["queries"].T,
-            "positions": to_inputs.sum(axis=0) + by_position @ weights["queries"].T,
-            "queries": weights["ids"].T @ by_id + weights["positions"].T @ by_position,
-            "values": forward.context.T @ to_states,
-        }
+        sums["values"] += forward.context.T @ to_states
+        for totals, vectors in ((sums, to_inputs), (by_input, to_logits @ inputs)):
+            self._add_by_row(totals["ids"], forward.rows.ravel(), self._flat(vectors))
+            totals["positions"] += vectors.sum(axis=0)
 
     def _flat(self, vectors: np.ndarray) -> np.ndarray:
         return vectors.reshape(-1, self.shape.width)
 
-    def _sum_by_row(self, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    def _add_by_row(self, sums: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
         # Seen as complex numbers, two columns are added for the price of one.
-        pairs = vectors.view(np.result_type(vectors, np.complex64))
-        sums = np.zeros((self.shape.rows, pairs.shape[1]), pairs.dtype)
-        np.add.at(sums.ravel(), self._pairs_of_row.take(rows, axis=0).ravel(), pairs.ravel())
-        return sums.view(vectors.dtype)
-
-
-def _exponentials(logits: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """``mask * exp(x)`` in place, as ``(1 + x / 256) ** 256``: ample here, and far faster."""
-    logits *= 1 / 256
-    logits += 1
-    np.maximum(logits, mask * (1 - _MAX_LOGIT / 256), out=logits)
-    np.minimum(logits, mask * (1 + _MAX_LOGIT / 256), out=logits)
-    for _ in range(8):
-        logits *= logits
-    return logits
+        pairs = np.result_type(vectors, np.complex64)
+        places = self._pairs_of_row.take(rows, axis=0).ravel()
+        np.add.at(sums.view(pairs).ravel(), places, vectors.view(pairs).ravel())
 
 
 def _huffman_paths(masses: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:

@@ -2,15 +2,22 @@
 
 Nothing is sampled. Spark counts the words of all the training texts, which gives the subword counts
 that shape the network and a word-unigram baseline to compare it with. The network then sees every
-training text once: each task trains a copy on its own texts, and Spark averages the copies
-(Zinkevich et al., 2010). A first, small phase gives all the copies a common start.
+training text once.
+
+Texts are dealt by a hash into *lots* of about equal size. A copy of the network is trained on each
+lot, and Spark averages the copies (Zinkevich et al., 2010). That is done in phases: the first has
+one lot, and each later one starts from the last average and has four times as many. What a copy
+sees, and in which order, follows from the texts alone, so the model does not depend on how the
+input is partitioned or on how many tasks there are.
 """
 
 import base64
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +27,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.llm.attention import Network, Shape, Windows
-from wardmetrics.llm.common.batches import Columns, chunks, map_chunks, map_partitions
+from wardmetrics.llm.common.batches import Columns, map_chunks, map_partitions
 from wardmetrics.llm.common.memo import WordMemo
 from wardmetrics.llm.common.ragged import Ragged, offsets_of
 from wardmetrics.llm.common.training import Adam, Weights
 from wardmetrics.llm.common.vocabularies import read_vocabulary
 from wardmetrics.llm.common.words import Words, surround, utf8_bytes
 from wardmetrics.llm.unigrams import PARTIAL_SCHEMA, Unigrams
+from wardmetrics.operators.skew import shuffle_tasks
 
 DEFAULT_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
-# The share of the training texts that has been seen when each phase of averaging ends.
-PHASES = (1 / 8, 1.0)
+# About how many ids one copy of the network is trained on.
+LOT_IDS = 2**21
 
 # Text is cut into runs of letters, of digits and of other signs before subwords are merged.
 _RUNS = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+| "
 # Merging takes quadratic time in the length of a run, so longer words are merged in pieces.
 _LONGEST_RUN = 256
 
-_WINDOWS_PER_STEP = 512
-# A task's learning rate halves over this many steps, and goes on falling.
-_RATE, _STEPS_TO_HALF_RATE = 0.04, 150
+# Each phase has this many times the lots of the one before, and steps as many times larger.
+_GROWTH = 4
+# A lot is read in this many parts, within which windows are shuffled.
+_PARTS_PER_LOT = 8
+_PIECE_BYTES = 2**22
+_FIRST_WINDOWS_PER_STEP, _MOST_WINDOWS_PER_STEP = 512, 8192
+# The learning rate halves over this many ids, and goes on falling.
+_RATE, _IDS_TO_HALF_RATE = 0.04, 2**20
 # Weights are summed as whole multiples of this, so that the order of the sum does not matter.
 _RESOLUTION = 2.0**-16
 
@@ -100,19 +113,28 @@ class LanguageModel:
         docs: DataFrame,
         tokenizer_path: str | None = None,
         shape: Shape = Shape(),
-        phases: Sequence[float] = PHASES,
+        lot_ids: int = LOT_IDS,
     ) -> "LanguageModel":
         """Learn from every row of ``docs``. With no rows, all subwords are equally likely."""
         context = docs.sparkSession.sparkContext
         subwords = context.broadcast(Subwords(read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER)))
         unigrams = Unigrams.count(docs)
-        network = context.broadcast(Network(_subword_counts(unigrams.counts, subwords), shape))
+        counts = _subword_counts(unigrams.counts, subwords)
+        network = context.broadcast(Network(counts, shape))
+
+        ends = [math.ceil(counts.sum() / lot_ids)]
+        while ends[0]:
+            ends.insert(0, max(ends[0] // _GROWTH, ends[0] > 1))
+        dealt = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
+        dealt = dealt.withColumn("part", F.pmod("draw", F.lit(ends[-1] * _PARTS_PER_LOT)))
+        lot = F.floor(F.col("part") / _PARTS_PER_LOT).cast("int")
 
         weights = network.value.initial_weights()
-        draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) / 2**30
-        for start, end in pairwise([0.0, *phases]):
-            texts = docs.where((draw >= start) & (draw < end)).select("text")
-            weights = _train_phase(texts, subwords, network, weights)
+        for phase, (first, end) in enumerate(pairwise(map(int, ends))):
+            tasks = min(end - first, shuffle_tasks(docs.sparkSession))
+            lots = dealt.where(lot.between(first, end - 1)).repartitionById(tasks, lot)
+            training = _Phase(subwords, network, weights, phase, phase * lot_ids)
+            weights = training.run(lots.sortWithinPartitions("part", "draw"))
         return cls(subwords, network, weights, unigrams)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -157,36 +179,69 @@ def _subword_counts(word_counts: DataFrame, subwords: Broadcast) -> np.ndarray:
     return np.bincount(ids.to_numpy(), counts.to_numpy(), end_id + 1)
 
 
-def _train_phase(
-    texts: DataFrame, subwords: Broadcast, network: Broadcast, start: Weights
-) -> Weights:
-    """The mean of the weights that the tasks reach from ``start``, by their numbers of steps."""
+@dataclass(frozen=True)
+class _Phase:
+    """One phase of training, whose copies ``start`` from weights that have seen ``ids_before``."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        weights = {name: values.copy() for name, values in start.items()}
-        optimiser, random, steps = Adam(weights), np.random.default_rng(0), 0
-        for chunk in chunks(batches):
-            ids = subwords.value.of_texts(Words.split(chunk["text"], fold_case=True))
-            size = network.value.shape.window
-            windows = Windows.over(ids, size, size)
+    subwords: Broadcast
+    network: Broadcast
+    start: Weights
+    number: int
+    ids_before: int
+
+    def run(self, lots: DataFrame) -> Weights:
+        """The mean of the copies. ``lots`` has each lot in one task, in order of ``part``."""
+        changes = map_partitions(lots, self._summed_changes, "place int, value long")
+        places, values = changes.groupBy("place").sum("value").toArrow().columns
+        sizes = [weights.size for weights in self.start.values()]
+        sums = np.bincount(places.to_numpy(), values.to_numpy(), sum(sizes) + 1)
+        means = np.split(sums / max(sums[-1], 1), np.cumsum(sizes))
+        return {
+            name: weights + mean.reshape(weights.shape).astype(weights.dtype)
+            for (name, weights), mean in zip(self.start.items(), means, strict=False)
+        }
+
+    def _summed_changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """How far a task's copies moved in all. The last place counts them."""
+        total = np.zeros(1, np.int64)
+        for _, parts in groupby(_whole_parts(batches), lambda part: part[0] // _PARTS_PER_LOT):
+            copy = self._trained_copy(map(itemgetter(1), parts))
+            changes = [(copy[name] - weights).ravel() for name, weights in self.start.items()]
+            total = total + np.rint(np.concatenate([*changes, [1]]) / _RESOLUTION).astype(np.int64)
+        yield {"place": np.flatnonzero(total), "value": total[total != 0]}
+
+    def _trained_copy(self, parts: Iterable[pa.Array]) -> Weights:
+        network, seen = self.network.value, self.ids_before
+        weights = {name: values.copy() for name, values in self.start.items()}
+        optimiser, random = Adam(weights), np.random.default_rng(0)
+        per_step = _FIRST_WINDOWS_PER_STEP * _GROWTH**self.number
+        for texts in parts:
+            ids = self.subwords.value.of_texts(Words.split(texts, fold_case=True))
+            windows = Windows.over(ids, network.shape.window, network.shape.window)
             order = random.permutation(len(windows.own))
-            for chosen in np.array_split(order, -(-len(order) // _WINDOWS_PER_STEP)):
+            steps = max(round(len(order) / min(per_step, _MOST_WINDOWS_PER_STEP)), 1)
+            for chosen in np.array_split(order, steps):
                 batch = Windows(*(part[chosen] for part in windows))
-                draws = random.random(batch.own.size)
-                _, gradients = network.value.gradients(weights, batch, draws)
-                optimiser.step(gradients, _RATE / (1 + steps / _STEPS_TO_HALF_RATE))
-                steps += 1
-        if steps:
-            flat = np.concatenate([*(values.ravel() for values in weights.values()), [1.0]])
-            scaled = np.rint(flat / _RESOLUTION).astype(np.int64) * steps
-            yield {"place": np.arange(len(flat)), "value": scaled}
-
-    copies = map_partitions(texts, train, "place int, value long")
-    sums = copies.groupBy("place").sum("value").toArrow().sort_by("place")[1].to_numpy()
-    if not len(sums):
-        return start
-    means = np.split(sums / sums[-1], np.cumsum([values.size for values in start.values()]))
-    return {
-        name: mean.reshape(values.shape).astype(values.dtype)
-        for (name, values), mean in zip(start.items(), means, strict=False)
-    }
+                rate = _RATE / (1 + seen / _IDS_TO_HALF_RATE)
+                optimiser.step(network.gradients(weights, batch), rate)
+                seen += batch.own.size
+        return weights
+
+
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """Each ``part`` with its texts, wherever batches end. An overfull part comes in pieces."""
+
+    def pieces() -> Iterator[tuple[tuple[int, int], pa.Array]]:
+        last_part, filled = None, 0
+        for batch in batches:
+            parts, sizes = batch["part"].to_numpy(), utf8_bytes(batch["text"]).lengths + 1
+            for first, end in pairwise(np.flatnonzero(np.diff(parts, prepend=-1, append=-1))):
+                before = offsets_of(sizes[first:end]) + filled * (parts[first] == last_part)
+                last_part, filled, numbers = parts[first], before[-1], before[:-1] // _PIECE_BYTES
+                for start, stop in pairwise(
+                    np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))
+                ):
+                    yield (last_part, numbers[start]), batch["text"][first + start : first + stop]
+
+    for (part, _), own in groupby(pieces(), itemgetter(0)):
+        yield part, pa.concat_arrays([texts for _, texts in own])

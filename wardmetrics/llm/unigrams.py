@@ -3,11 +3,13 @@
 A text's tokens are its words, with A-Z folded, and one end. A token that was counted ``c`` times
 among ``N`` tokens of ``V`` kinds has the probability ``(c + 0.5) / (N + 0.5 * (V + 1))``.
 
-Frequent words are broadcast and scored where the texts lie. Only the others are joined with the
-table of counts, so that join is small and its keys are never frequent in the training texts.
+Frequent words are broadcast, as hashes, and scored where the texts lie. Only the others are joined
+with the table of counts, so that join is small. A word that is frequent only in the scored texts is
+spread over tasks.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,10 +19,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmetrics.llm.common.batches import Columns
+from wardmetrics.llm.common.batches import Columns, map_partitions
 from wardmetrics.llm.common.counts import tally_words
 from wardmetrics.llm.common.hashing import HashTable
 from wardmetrics.llm.common.words import Words
+from wardmetrics.operators.skew import spread_join
 from wardmetrics.storage.scratch import materialize
 
 # A word is frequent if it makes up at least one part in this many, so there are no more of them.
@@ -35,8 +38,8 @@ _SMOOTHING = 0.5
 class FrequentWords:
     """The counts of the frequent words and of the end."""
 
-    def __init__(self, words: pa.Array, counts: np.ndarray, end_count: int):
-        self._hashes, self._counts, self._end_count = Words.whole(words).hashes, counts, end_count
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, end_count: int):
+        self._hashes, self._counts, self._end_count = hashes.view(np.uint64), counts, end_count
 
     def partial_scores(self, words: Words) -> Columns:
         """The columns of ``PARTIAL_SCHEMA``, which take the ``rare_words`` as never seen."""
@@ -75,8 +78,10 @@ class Unigrams:
         tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
         is_frequent = (F.col("count") >= tokens / max_frequent) & (F.col("word") != _END)
-        listed = counts.where(is_frequent).toArrow()
-        frequent = FrequentWords(listed["word"].combine_chunks(), listed["count"].to_numpy(), texts)
+        listed = map_partitions(
+            counts.where(is_frequent), _hashed, "hash long, count long"
+        ).toArrow()
+        frequent = FrequentWords(listed["hash"].to_numpy(), listed["count"].to_numpy(), texts)
         return cls(counts, tokens, kinds, docs.sparkSession.sparkContext.broadcast(frequent))
 
     def complete(self, partial: DataFrame) -> DataFrame:
@@ -89,10 +94,9 @@ class Unigrams:
         gain = F.log10((F.col("count") + _SMOOTHING) / _SMOOTHING)
         # Hashes are shuffled and sorted much faster than the words themselves.
         key = F.xxhash64("word").alias("key")
+        rare = rows.select("row", F.explode("rare_words").alias("word")).select("row", key)
         found = (
-            rows.select("row", F.explode("rare_words").alias("word"))
-            .select("row", key)
-            .join(self.counts.select(key, "count"), "key")
+            spread_join(rare, self.counts.select(key, "count"), ["key"])
             .groupBy("row")
             .agg(F.count("*").alias("found"), F.sum(gain).alias("gain"))
         )
@@ -104,3 +108,8 @@ class Unigrams:
             .withColumn("base_score", base_score)
             .drop("row", "log_counts", "rare_words", "found", "gain")
         )
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        yield {"hash": Words.whole(batch["word"]).hashes.view(np.int64), "count": batch["count"]}
