@@ -1,11 +1,17 @@
 """Finding re-parameterised benchmark items. The questions are made up for the test."""
 
+import random
+import re
+from collections import Counter
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import rows, table
+from wardmetrics.llm import alignment
 from wardmetrics.llm.decontamination import drop_contaminated, flag_contaminated
 from wardmetrics.llm.queries import benchmark_leaks
 from wardmetrics.llm.templates import Canonicaliser, Kind
@@ -17,13 +23,16 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Anna", "Ben", "Anna", "Ben", 12, 5, "kg", "kg")
 SHORT, SUM = "Name the tallest living tree species.", "17 + 25 + 31 + 48 + 52 + 66 = ?"
+STRANGERS = QUESTION.format("Al", "Li", "Bo", "Ed", 9, 1, "g", "g")
+LONG = [str(number) if number > 30 and number % 5 == 0 else f"w{number}" for number in range(100)]
+SERIES = "Then sort {} {} {} {} {} {} {} {} and {} downwards"
 
 CASES = {
     "verbatim": (f"Déjà vu: {ORIGINAL} the end", [1]),
     "other case and spacing": (ORIGINAL.upper().replace(" ", " \n ").replace(".", " ."), [1]),
     "other parameters": (QUESTION.format(*["Zoé", "Li"] * 2, "3.5", "two", "cups", "cups"), [1]),
     "a name of two words": (QUESTION.format("Al", "Mary Ann", "Al", "Ann", 9, 1, "g", "g"), [1]),
-    "strangers": (QUESTION.format("Al", "Li", "Bo", "Ed", 9, 1, "g", "g"), []),
+    "strangers": (STRANGERS, []),
     "one name for two": (QUESTION.format("Al", "Al", "Al", "Al", 9, 1, "g", "g"), []),
     "mixed units": (QUESTION.format("Al", "Li", "Al", "Li", 9, 1, "g", "miles"), []),
     "thirteen words": (" ".join(ORIGINAL.split()[:13]), [1]),
@@ -31,7 +40,16 @@ CASES = {
     "two items far down": (f"{prose(1, 5000)} {SHORT} {ORIGINAL}", [1, 2]),
     "the same sum": (f"so {SUM}", [3]),
     "any six numbers": ("1 2 3 4 5 6", []),
-    "an item too short to count": ("Say yes.", []),
+    "an item of four words": ("Well, define an abelian group!", [7]),
+    "only the last name changed": (ORIGINAL.replace("once Ben", "once Ed"), [1]),
+    "strangers and one more word": (STRANGERS.replace("How", "So how"), []),
+    "thirty words of a hundred": (" ".join(LONG[:30]), [8]),
+    "those and more, renumbered": (" ".join(LONG[:45]).replace(" 35 ", " 7 "), [8]),
+    "a third of a long item, renumbered": (re.sub(r" \d+", " 9", " ".join(LONG[30:63])), [8]),
+    "scraps far apart": (" ".join([*LONG[:8], prose(2, 5000), *LONG[8:16]]), []),
+    "scraps out of order": (" ".join([*LONG[8:16], "and", *LONG[:8]]), []),
+    "scraps in order": (" ".join([*LONG[:8], "and", *LONG[8:16]]), [8]),
+    "mostly numbers": (SERIES.format(*range(50, 59)), [9]),
     "first half of an item": ("name the tallest", []),
     "its second half": ("living tree species", []),
 }
@@ -39,8 +57,9 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    items = enumerate([ORIGINAL, SHORT, SUM, "Say yes.", None, ""], start=1)
-    return table(spark, [*items, (1, ORIGINAL)], ITEMS)
+    items = [ORIGINAL, SHORT, SUM, "Say yes.", None, "", "Define an abelian group."]
+    items += [" ".join(LONG), SERIES.format(*range(9))]
+    return table(spark, [*enumerate(items, start=1), (1, ORIGINAL)], ITEMS)
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +87,95 @@ def test_a_match_says_where_it_is_and_what_changed(flagged):
     assert flagged["other parameters"].matches[0].changed_slots == 8
 
 
+def test_a_very_short_item_is_reported_but_removes_nothing(spark, benchmark):
+    docs = documents(spark, ["They all say yes, and say yes again."])
+    assert rows(flag_contaminated(docs, benchmark)) == [(0, False, [(4, 9, 17, 2, 0)])]
+    assert drop_contaminated(docs, benchmark).count() == 1
+
+
+def test_an_opening_that_many_items_share_is_reported_once(spark):
+    items = [(number, " ".join([*LONG[:14], f"own{number}"])) for number in range(500)]
+    texts = [" ".join([prose(seed, 9), *LONG[:14], f"own{seed * 400}"]) for seed in range(1, 3000)]
+    found = flag_contaminated(documents(spark, texts), table(spark, items, ITEMS))
+    assert rows(found.groupBy("matches.item_id").count()) == [([0], 2998), ([0, 400], 1)]
+
+
+def longest_leak(item: list[tuple], text: list[tuple]) -> int:
+    """Compare every window with every other, word by word. A word is a value and a kind."""
+    size, longest = min(len(item), 8), 0
+    values, shapes = (lambda word: word[0]), (lambda word: word[1] or word[0])
+    for views in ([values], [values, shapes]):
+        equal = {
+            (at, item_at)
+            for at, item_at in product(range(len(text) - size + 1), range(len(item) - size + 1))
+            for view in views
+            if all(view(text[at + k]) == view(item[item_at + k]) for k in range(size))
+        }
+        runs = []
+        for at, item_at in sorted(equal - {(a + 1, b + 1) for a, b in equal}):
+            windows = next(k for k in range(len(item) + 1) if (at + k, item_at + k) not in equal)
+            runs.append([(at + k, item_at + k) for k in range(windows + size - 1)])
+        paired = {}
+        for run in sorted(runs, key=len, reverse=True):
+            free = [pair for pair in run if pair[0] not in paired]
+            paired.update(free if 2 * len(free) >= size else [])
+
+        chains, last = [], (-99, 0)
+        for at, item_at in sorted(paired.items()):
+            if at - last[0] > 17 or not 1 - size < item_at - last[1] <= 17:
+                chains.append([])
+            chains[-1].append(last := (at, item_at))
+        for chain in chains:
+            times = Counter(item_at for _, item_at in chain)
+            by_item = sorted((j, i) for i, j in chain if item[j][1] and times[j] == 1)
+            slots = [(*item[j], text[i][0]) for j, i in by_item]
+            names = [(old, new) for old, kind, new in slots if kind == Kind.NAME]
+            clashes = sum(
+                new != next(n for o, _, n in slots if o == old)
+                or (kind == Kind.NAME and old != next(o for o, n in names if n == new))
+                for old, kind, new in slots
+            )
+            is_variant = len(times) >= min(len(item) / 2, 26) and 10 * clashes <= len(slots)
+            is_variant &= sum(not item[j][1] for j in times) >= 3
+            if len(times) >= min(len(item), 13) and (is_variant or shapes not in views):
+                longest = max(longest, len(times))
+    return longest
+
+
+def test_randomly_edited_items_are_judged_as_by_a_plain_search(spark, monkeypatch):
+    draw, canonicalise = random.Random(9), Canonicaliser()
+    pools = [
+        ["Al", "Bo", "Cy", "Di"], ["1", "2", "3", "4"], ["kg", "km"], *[["so", "we", "go"]] * 3
+    ]
+    items = [[draw.choice(draw.choice(pools)) for _ in range(size)] for size in (6, 11, 20, 30, 60)]
+    items.append(items[2][:10] * 3)
+    texts = []
+    for item in items * 25:
+        renamed = {w: draw.choice(pool) for pool in pools[: draw.randrange(4)] for w in pool}
+        words = [renamed.get(word, word) for word in item[draw.choice([0, 0, 3, 9]) :]]
+        for _ in range(draw.randrange(4)):
+            at, added = draw.randrange(len(words) + 1), draw.choice([0, 1, 1, 16, 17])
+            words[at : at + draw.randrange(2)] = draw.choices(draw.choice(pools), k=added)
+        texts.append(" ".join(words))
+
+    templates = [canonicalise(pa.array([text])) for text in [*map(" ".join, items), *texts]]
+    words = [list(zip(each.values.tolist(), each.kinds.tolist())) for each in templates]
+    expected = [
+        max(longest_leak(i, text) for i in words[: len(items)]) for text in words[len(items) :]
+    ]
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = flag_contaminated(documents(spark, texts), benchmark)
+    longest = found.select("doc_id", F.zeroifnull(F.array_max("matches.matched_words")))
+    assert rows(longest) == list(enumerate(expected)) and 40 < expected.count(0) < 110
+
+    monkeypatch.setattr(alignment, "_PAIRS_AT_ONCE", 50)
+    for text, length in zip(templates[len(items) :], expected, strict=True):
+        matches = [
+            alignment.best_match(i, text, alignment.Overlap()) for i in templates[: len(items)]
+        ]
+        assert max(match.matched_words if match else 0 for match in matches) == length
+
+
 def test_sample_leaks_are_the_documents_that_quote_an_item(spark, sample_dir):
     items = [item.text for item in spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()]
     quoted = {" ".join(i.split()[n : n + 8]) for i in items for n in range(len(i.split()) - 7)}

@@ -1,44 +1,39 @@
 """Finding benchmark items in a corpus, even with other numbers, names and units.
 
-Items and documents are turned into templates, and windows of those are hash-joined. Matching
-windows that keep the same distance in both texts form an alignment. An alignment counts only if its
-slots are consistent: what is equal in the item is equal in the document, and different names stay
-different. So "Omar gives Lea 7 pens, and Lea thanks Omar" matches "Anna gives Ben 3 pens, and Ben
-thanks Anna", but not a text in which the second pair are strangers.
-
-A Bloom filter of the benchmark's windows keeps nearly all the corpus's windows out of the join.
+Items and documents are turned into templates, and windows of those are hash-joined. A match with
+other parameters counts only if its slots are consistent: what is equal in the item is equal in the
+document, and different names stay different. So "Omar gives Lea 7 pens, and Lea thanks Omar"
+matches "Anna gives Ben 3 pens, and Ben thanks Anna", but not a text in which the second pair are
+strangers.
+
+A Bloom filter of the benchmark's windows reduces the corpus to *stretches* in which such windows
+lie close together. Equal stretches are joined and aligned once, so a phrase that many documents and
+many items share does not pair each with each.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardmetrics.llm.alignment import Match, Overlap, best_match
 from wardmetrics.llm.common.batches import Columns, chunks, map_partitions
 from wardmetrics.llm.common.bloom import BloomFilter
 from wardmetrics.llm.common.documents import KEY, KEY_SCHEMA, join_decisions, key_columns
+from wardmetrics.llm.common.ragged import Ragged
 from wardmetrics.llm.common.words import window_starts
-from wardmetrics.llm.templates import Canonicaliser, Kind, Templates
+from wardmetrics.llm.templates import Canonicaliser, Kind, Template, Templates
+from wardmetrics.operators.ranking import top_rows
 from wardmetrics.operators.skew import lookup_join
-from wardmetrics.storage.scratch import materialize, materialize_counted
-
-
-@dataclass(frozen=True)
-class Overlap:
-    """How much of an item a document must have.
-
-    It must match ``least_words`` of the item's words, or all of a shorter item. If any slot has
-    another value, it must also match ``least_share`` of the item. Items with fewer than
-    ``shortest_item`` words, null and empty ones included, prove nothing and are ignored.
-    """
+from wardmetrics.storage.scratch import materialize, materialize_counted, materialize_only
 
-    window_words: int = 8
-    least_words: int = 13
-    least_share: float = 0.5
-    shortest_item: int = 5
+_WORDS = ["values", "kinds"]
+_STRETCH_SCHEMA = """
+    size int, values array<long>, kinds array<byte>, by_value array<long>, by_template array<long>
+"""
 
 
 def flag_contaminated(
@@ -48,144 +43,161 @@ def flag_contaminated(
 
     ``benchmark`` has an integer ``item_id`` and a ``text``; its repeated rows count once. A match
     has the ``item_id``, the code point offsets ``start`` and ``end`` in the document, and the
-    item's ``matched_words`` and ``changed_slots``. A null or empty text matches nothing.
+    item's ``matched_words`` and ``changed_slots``. An item is listed with its longest match, and of
+    items that match the very same words only the closest is, the least id on a tie.
+
+    Items and texts of any length are matched, but one that is null or empty matches nothing. A
+    match of fewer than ``overlap.telling_words`` is listed and does not contaminate.
     """
     rows = join_decisions(docs, _matches_by_document(docs, benchmark, overlap), "left")
-    return rows.select(
-        "row.doc_id",
-        F.col("matches").isNotNull().alias("contaminated"),
-        F.coalesce("matches", F.array()).alias("matches"),
-    )
+    rows = rows.withColumn("matches", F.coalesce("matches", F.array()))
+    return rows.select("row.doc_id", _contaminated(overlap).alias("contaminated"), "matches")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` does not flag, with all their columns."""
-    matched = _matches_by_document(docs, benchmark, overlap)
-    return join_decisions(docs, matched, "left_anti").select("row.*")
+    leaking = _matches_by_document(docs, benchmark, overlap).where(_contaminated(overlap))
+    return join_decisions(docs, leaking, "left_anti").select("row.*")
+
+
+def _contaminated(overlap: Overlap) -> Column:
+    return F.exists("matches", lambda match: match["matched_words"] >= overlap.telling_words)
 
 
 def _matches_by_document(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    item_windows, count = materialize_counted(_item_windows(benchmark, overlap))
-    sizes = [size for (size,) in item_windows.select(F.size("kinds")).distinct().collect()]
-    known = BloomFilter.of(item_windows, "key", count)
-    text_windows = materialize(_text_windows(docs, sizes, known))
-    hits = lookup_join(text_windows, item_windows, ["key"], "inner")
-
-    item = ["item_id", "item_version", "item_words"]
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
-    places = F.sequence("item_place", F.col("item_place") + F.size("kinds") - 1).alias("places")
-    pairs = F.explode(F.arrays_zip(places, "kinds", "item_values", "values")).alias("pair")
-    alignments = (
-        hits.select(*KEY, *item, shift, "start", "end", pairs)
-        .groupBy(*KEY, *item, "shift")
-        .agg(F.collect_set("pair").alias("pairs"), *_extent())
-        .where(_slots_are_consistent(F.col("pairs")))
-    )
-    changed = F.when(F.col("item_values") != F.col("values"), F.col("places"))
-    matches = (
-        alignments.select(*KEY, *item, "start", "end", F.inline("pairs"))
-        .groupBy(*KEY, *item)
-        .agg(
-            *_extent(),
-            F.size(F.collect_set("places")).alias("matched_words"),
-            F.size(F.collect_set(changed)).alias("changed_slots"),
-        )
-    )
-    matched, whole = F.col("matched_words"), F.col("item_words")
-    enough = (matched >= F.least(whole, F.lit(overlap.least_words))) & (
-        (F.col("changed_slots") == 0) | (matched >= overlap.least_share * whole)
-    )
-    match = F.struct("item_id", "start", "end", "matched_words", "changed_slots")
-    by_document = matches.where(enough).groupBy(*KEY)
-    return materialize(by_document.agg(F.sort_array(F.collect_list(match)).alias("matches")))
-
-
-def _extent() -> list[Column]:
-    return [F.min("start").alias("start"), F.max("end").alias("end")]
-
-
-def _slots_are_consistent(pairs: Column) -> Column:
-    """Whether each value of the item's slots has one replacement, and each name its own."""
-
-    def distinct(chosen: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.arrays_zip(*(chosen[field] for field in fields))))
-
-    slots = F.filter(pairs, lambda pair: pair["kinds"] != Kind.LITERAL.value)
-    names = F.filter(pairs, lambda pair: pair["kinds"] == Kind.NAME.value)
-    return (distinct(slots, "item_values", "values") == distinct(slots, "item_values")) & (
-        distinct(names, "item_values") == distinct(names, "values")
-    )
-
-
-def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Every window of every item under each of its keys. A short item is one window."""
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def search() -> DataFrame:
+        items = _items(benchmark, overlap).withColumn("item", F.monotonically_increasing_id())
+        items = materialize(items)
+        windows, count = materialize_counted(items.select("item", _each_key()))
+        fewest = F.least(F.min(F.size("values")), F.lit(overlap.least_words))
+        needed = dict(items.groupBy("size").agg(fewest).collect())
+        stretches = _stretches(docs, needed, BloomFilter.of(windows, "key", count), overlap)
+        stretches = materialize(stretches.withColumn("stretch", F.xxhash64("size", *_WORDS)))
+
+        matches = _aligned(stretches, items, windows, overlap)
+        found = lookup_join(stretches, matches, ["stretch"], "inner")
+        extent = F.get("starts", "first").alias("start"), F.get("ends", "last").alias("end")
+        found = found.select(*KEY, "item_id", *extent, "matched_words", "changed_slots")
+        best = top_rows(found, [*KEY, "item_id"], [*_closest_first(), "start", "end"])
+        match = F.struct(*found.columns[len(KEY) :])
+        return best.groupBy(*KEY).agg(F.sort_array(F.collect_list(match)).alias("matches"))
+
+    return materialize_only(docs.sparkSession, search)
+
+
+def _aligned(
+    stretches: DataFrame, items: DataFrame, windows: DataFrame, overlap: Overlap
+) -> DataFrame:
+    """The ``Match`` of each distinct ``stretch`` with each item that it has a window of."""
+    distinct = materialize(stretches.drop(*KEY, "starts", "ends").dropDuplicates(["stretch"]))
+    hits = lookup_join(distinct.select("stretch", _each_key()), windows, ["key"], "inner")
+    pairs = materialize(hits.select("stretch", "item").distinct())
+    texts = distinct.select("stretch", F.struct(*_WORDS).alias("words"))
+    items = items.select("item", "item_id", F.struct(*_WORDS).alias("item_words"))
+    pairs = lookup_join(lookup_join(pairs, texts, ["stretch"], "inner"), items, ["item"], "inner")
+    schema = ", ".join(["stretch long, item_id long", *[f"{name} int" for name in Match._fields]])
+    matches = map_partitions(pairs, partial(_align, overlap), schema)
+    return materialize(top_rows(matches, ["stretch", "first", "last"], _closest_first()))
+
+
+def _align(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def templates(words: pa.StructArray) -> Iterator[Template]:
+        values, kinds = map(Ragged.from_arrow, words.flatten())
+        return (Template(values[row].view(np.uint64), kinds[row]) for row in range(len(words)))
+
+    for batch in batches:
+        pairs = zip(templates(batch["item_words"]), templates(batch["words"]), strict=True)
+        matches = [best_match(item, text, overlap) for item, text in pairs]
+        matched = batch.filter([match is not None for match in matches])
+        yield {name: matched[name] for name in ("stretch", "item_id")} | {
+            name: [getattr(match, name) for match in matches if match] for name in Match._fields
+        }
+
+
+def _closest_first() -> list[Column]:
+    return [F.desc("matched_words"), F.asc("changed_slots"), F.asc_nulls_last("item_id")]
+
+
+def _each_key() -> Column:
+    return F.explode(F.array_union("by_value", "by_template")).alias("key")
+
+
+def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each item that has a word, as one stretch. A short one is a window of its own ``size``."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         canonicalise = Canonicaliser()
         for chunk in chunks(batches):
             templates = canonicalise(chunk["text"])
-            lengths = templates.places.lengths
-            sizes = np.minimum(lengths, overlap.window_words) * (lengths >= overlap.shortest_item)
+            offsets, lengths = templates.places.offsets, templates.places.lengths
+            sizes = np.minimum(lengths, overlap.window_words)
             for size in np.unique(sizes[sizes > 0]).tolist():
-                starts = window_starts(templates.places.offsets, size)
-                starts = starts.take(np.flatnonzero(sizes == size)).values
-                keys, starts = _distinct_keys(*templates.window_keys(size), starts, starts)
-                items = templates.text_of(starts)
-                yield {
-                    "key": keys,
-                    "item_id": chunk["item_id"].take(items),
-                    "item_version": chunk["item_version"].take(items),
-                    "item_words": lengths[items],
-                    "item_place": starts - templates.places.offsets[items],
-                    "kinds": _windows_of(templates.kinds, starts, size),
-                    "item_values": _windows_of(templates.values.view(np.int64), starts, size),
-                }
-
-    items = benchmark.select("item_id", "text", F.hash("text").alias("item_version")).distinct()
-    schema = "key long, item_id long, item_version int, item_words int, item_place int"
-    return map_partitions(items, windows, f"{schema}, kinds array<byte>, item_values array<long>")
-
-
-def _text_windows(docs: DataFrame, sizes: list[int], known: BloomFilter) -> DataFrame:
-    """The documents' windows under each of their keys that may be ``known``."""
-    shared = docs.sparkSession.sparkContext.broadcast((Canonicaliser(), known))
+                own = np.flatnonzero(sizes == size)
+                words = Ragged.ranges(offsets[own], lengths[own])
+                yield {"item_id": chunk["item_id"].take(own), **_described(templates, words, size)}
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        canonicalise, benchmark = shared.value
-        for chunk in chunks(batches):
-            templates = canonicalise(chunk["text"])
-            for size in sizes:
-                both = templates.window_keys(size)
-                keys, starts = _distinct_keys(*both, *map(benchmark.candidates, both))
-                inside = templates.is_window(starts, size)
-                yield {"key": keys[inside], **_located(chunk, templates, starts[inside], size)}
+    items = benchmark.select("item_id", "text").distinct()
+    return map_partitions(items, describe, f"item_id long, {_STRETCH_SCHEMA}")
 
-    schema = f"key long, {KEY_SCHEMA}, place int, start int, end int, values array<long>"
-    return map_partitions(docs.select(*key_columns(), "text"), windows, schema)
 
+def _stretches(
+    docs: DataFrame, needed: Mapping[int, int], known: BloomFilter, overlap: Overlap
+) -> DataFrame:
+    """The stretches that could hold a match, with the offsets of their words.
 
-def _distinct_keys(
-    by_value: np.ndarray, by_template: np.ndarray, starts: np.ndarray, other_starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The value keys at ``starts`` and the template keys that differ from theirs at the others."""
-    other_starts = other_starts[by_template[other_starts] != by_value[other_starts]]
-    keys = np.concatenate([by_value[starts], by_template[other_starts]])
-    return keys.view(np.int64), np.concatenate([starts, other_starts])
-
+    ``needed`` gives, for each size of window, the fewest words that a match can have.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((Canonicaliser(), known))
 
-def _located(chunk: pa.RecordBatch, templates: Templates, starts: np.ndarray, size: int) -> Columns:
-    words, places, texts = templates.words, templates.places, templates.text_of(starts)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        canonicalise, benchmark = shared.value
+        for chunk in chunks(batches):
+            templates = canonicalise(chunk["text"])
+            for size, fewest in needed.items():
+                places = _suspect_places(templates, benchmark, size, fewest, overlap)
+                yield _described(templates, places, size) | _located(chunk, templates, places)
+
+    schema = f"{KEY_SCHEMA}, starts array<int>, ends array<int>, {_STRETCH_SCHEMA}"
+    return map_partitions(docs.select(*key_columns(), "text"), find, schema)
+
+
+def _suspect_places(
+    templates: Templates, known: BloomFilter, size: int, fewest: int, overlap: Overlap
+) -> Ragged:
+    quoted, shaped = map(known.candidates, templates.window_keys(size))
+    hits = np.union1d(quoted, shaped)
+    hits = hits[templates.is_window(hits, size)]
+    opens = np.diff(templates.text_of(hits), prepend=-1) != 0
+    opens[1:] |= np.diff(hits) > size + overlap.gap_words
+    firsts, lasts = hits[opens], hits[np.roll(opens, -1)]
+    places = Ragged.ranges(firsts, lasts - firsts + size)
+
+    literals = places.with_values(templates.kinds[places.values] == Kind.LITERAL).sums(int)
+    has_quote = np.searchsorted(quoted, lasts, side="right") > np.searchsorted(quoted, firsts)
+    hopeful = (places.lengths >= fewest) & (has_quote | (literals >= overlap.least_literals))
+    return places.take(np.flatnonzero(hopeful))
+
+
+def _described(templates: Templates, places: Ragged, size: int) -> Columns:
+    """The columns of ``_STRETCH_SCHEMA`` for rows of consecutive places."""
+    own = Template(templates.values[places.values], templates.kinds[places.values])
+    starts = window_starts(places.offsets, size)
+    keys = [starts.with_values(key[starts.values].view(np.int64)) for key in own.window_keys(size)]
     return {
-        **{name: chunk[name].take(texts) for name in KEY},
-        "place": starts - places.offsets[texts],
-        "start": words.characters_before(words.starts[places.values[starts]], texts),
-        "end": words.characters_before(words.ends[places.values[starts + size - 1]], texts),
-        "values": _windows_of(templates.values.view(np.int64), starts, size),
+        "size": np.full(len(places), size),
+        "values": places.with_values(own.values.view(np.int64)).to_arrow(),
+        "kinds": places.with_values(own.kinds).to_arrow(),
+        "by_value": keys[0].to_arrow(),
+        "by_template": keys[1].to_arrow(),
     }
 
 
-def _windows_of(values: np.ndarray, starts: np.ndarray, size: int) -> pa.Array:
-    windows = values[starts[:, None] + np.arange(size)]
-    return pa.FixedSizeListArray.from_arrays(windows.ravel(), size)
+def _located(chunk: pa.RecordBatch, templates: Templates, places: Ragged) -> Columns:
+    words, chosen = templates.words, templates.places.values[places.values]
+    texts = templates.text_of(places.values)
+    offsets = words.characters_before(np.stack([words.starts[chosen], words.ends[chosen]]), texts)
+    starts, ends = (places.with_values(row).to_arrow() for row in offsets)
+    keys = {name: chunk[name].take(texts[places.offsets[:-1]]) for name in KEY}
+    return keys | {"starts": starts, "ends": ends}

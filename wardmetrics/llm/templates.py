@@ -52,26 +52,31 @@ class Kind(IntEnum):
 
 
 @dataclass(frozen=True)
-class Templates:
-    """The words of some texts that have a letter or digit; ``places`` gives them in ``words``.
+class Template:
+    """Words, as their ``kinds`` and the hashes of their ``values``.
 
-    ``values`` are their hashes in lower case and without the punctuation around them.
+    A value is the word in lower case, without the punctuation around it.
     """
 
-    words: Words
-    places: Ragged
     values: np.ndarray
     kinds: np.ndarray
 
     def window_keys(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Two keys for the ``size`` words from each word on: of their values and of their template.
+        """Two keys for the ``size`` words from each word on: of their values and their template."""
+        shapes, slots = self.values.copy(), np.flatnonzero(self.kinds)
+        shapes[slots] = mix(self.kinds[slots])
+        return window_hashes(self.values, size), window_hashes(shapes, size)
 
-        The template of a window that is mostly placeholders says too little, so its values stand
-        for it. Windows that run past the end of a text are included; see ``is_window``.
-        """
-        by_value = window_hashes(self.values, size)
-        slots = self._slots_before[size:] - self._slots_before[:-size]
-        return by_value, np.where(2 * slots > size, by_value, window_hashes(self._shapes, size))
+
+@dataclass(frozen=True)
+class Templates(Template):
+    """The words of some texts that have a letter or digit; ``places`` gives them in ``words``.
+
+    The texts lie end to end, so some windows run from one into the next; see ``is_window``.
+    """
+
+    words: Words
+    places: Ragged
 
     def text_of(self, starts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.places.offsets, starts, side="right") - 1
@@ -80,16 +85,6 @@ class Templates:
         """Whether ``size`` words from each of ``starts`` lie in one text."""
         return starts + size <= self.places.offsets[self.text_of(starts) + 1]
 
-    @cached_property
-    def _shapes(self) -> np.ndarray:
-        shapes, slots = self.values.copy(), np.flatnonzero(self.kinds)
-        shapes[slots] = mix(self.kinds[slots])
-        return shapes
-
-    @cached_property
-    def _slots_before(self) -> np.ndarray:
-        return np.cumsum(np.append(False, self.kinds != Kind.LITERAL), dtype=np.int32)
-
 
 class Canonicaliser:
     """Turns texts into ``Templates``, examining each distinct word once."""
@@ -99,7 +94,7 @@ class Canonicaliser:
         values, kinds = self._memo.lookup(words)
         kept = np.flatnonzero(kinds != Kind.PUNCTUATION)
         places = Ragged(kept, np.searchsorted(kept, words.offsets))
-        return Templates(words, places, values.take(kept), kinds.take(kept))
+        return Templates(values.take(kept), kinds.take(kept), words, places)
 
     @cached_property
     def _memo(self) -> WordMemo:
