@@ -54,6 +54,15 @@ def test_a_switch_is_found_and_shared_words_follow_their_neighbours(spark, model
     assert (np.diag(model.transitions) > np.diag(model.transitions[::-1]) + 1).all()
 
 
+def test_a_language_that_only_long_texts_have_is_learned(spark):
+    texts = [(i, prose(i, 80, LANGUAGES["north"]), "north") for i in range(30)]
+    texts += [(i, prose(i, 20_000, LANGUAGES["south"]), "south") for i in (30, 31)]
+    docs = table(spark, texts, "doc_id long, text string, lang string")
+    unseen = documents(spark, [prose("unseen", 50, syllables) for syllables in LANGUAGES.values()])
+    found = LanguageIdentifier.fit(docs, max_training_bytes=50_000).predict(unseen)
+    assert rows(found, "doc_id", "lang_pred") == list(enumerate(LANGUAGES))
+
+
 def test_held_out_sample_documents_are_recognised(spark, sample_dir):
     truth = spark.read.parquet(f"{sample_dir}/documents.parquet")
     found = document_languages(spark, sample_dir).where("held_out").join(truth, "doc_id")

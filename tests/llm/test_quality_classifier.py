@@ -1,5 +1,9 @@
 """The multiple-instance quality classifier."""
 
+import math
+import re
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +13,7 @@ from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import rows, table
 from wardmetrics.llm import quality_classifier
 from wardmetrics.llm.common.ragged import Ragged
+from wardmetrics.llm.common.words import Words
 from wardmetrics.llm.quality_classifier import PASSAGE_WORDS, QualityClassifier, passage_features
 from wardmetrics.llm.queries import quality_scores
 
@@ -31,6 +36,56 @@ def test_gradients_match_finite_differences():
         assert 2 * (gradient * step).sum() == pytest.approx(rise, rel=1e-4)
 
 
+def plain_passages(text: str) -> list[list[float]]:
+    """The features of each passage, counted word by word and byte by byte."""
+    content = text.encode() + b" "
+    found = list(re.finditer(rb"[^ \t-\r]+", content))
+    words, count = [word[0] for word in found], max(math.ceil(len(found) / PASSAGE_WORDS), 1)
+    cuts = [number * len(words) // count for number in range(count + 1)]
+    edges = [0, *(found[cut].start() for cut in cuts[1:-1]), len(content)]
+    phrases, hashes = list(zip(words, words[1:], words[2:])), Words.split(pa.array([text])).hashes
+    kinds = [bytes.islower, bytes.isupper, bytes.isdigit, bytes.isspace, bytes.isascii, bool]
+
+    def shares(values: list, bins: range) -> list[float]:
+        return [values.count(value) / max(len(values), 1) for value in bins]
+
+    passages = []
+    for (first, end), (start, stop) in zip(pairwise(cuts), pairwise(edges), strict=True):
+        own, own_bytes = range(first, end), content[start:stop]
+        features = shares([b if b < 128 else 112 + b // 8 for b in own_bytes], range(144))
+        features += shares(
+            [[k(bytes([b])) for k in kinds].index(True) for b in own_bytes], range(6)
+        )
+        features += shares([min(len(words[i]), 16) for i in own], range(1, 17))
+        features += shares([int(hashes[i]) % 64 for i in own], range(64))
+        features += shares([i > 0 and words[i] == words[i - 1] for i in own], range(1, 2))
+        features += shares([words[i] in words[first:i] for i in own], range(1, 2))
+        features += shares([tuple(words[i : i + 3]) in phrases[:i] for i in own], range(1, 2))
+        passages.append(list(map(math.sqrt, [*features, len(own) / PASSAGE_WORDS])))
+    return passages
+
+
+def test_scores_and_attention_equal_those_of_plain_loops(spark):
+    texts = ["", "Solo", "naïve 42! " * 40, prose(1, 130), prose(2, 49)]
+    random, size = np.random.default_rng(1), len(plain_passages("")[0])
+    shapes = quality_classifier.initial_weights(size)
+    weights = {name: random.normal(0, 0.4, values.shape) for name, values in shapes.items()}
+    model = QualityClassifier(weights, random.normal(0, 0.1, size))
+
+    for text, (_, score, _, attention) in zip(texts, rows(model.score(documents(spark, texts)))):
+        encodings, pulls = [], []
+        for features in plain_passages(text):
+            encoded = np.tanh(
+                (features - model.centre) @ weights["encoder"] + weights["encoder_bias"]
+            )
+            gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+            encodings.append(encoded)
+            pulls.append(math.exp(gated @ weights["attention"]))
+        logit = np.average(encodings, 0, pulls) @ weights["output"] + weights["output_bias"][0]
+        assert score == pytest.approx(1 / (1 + math.exp(-logit)), 1e-5)
+        assert attention == pytest.approx([pull / sum(pulls) for pull in pulls], 1e-5)
+
+
 def test_a_text_has_the_same_passages_alone_and_among_others():
     texts = [text for _, text in ODD_ROWS] + ["solo", "solo"]
     together = passage_features(pa.array(texts))

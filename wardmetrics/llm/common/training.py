@@ -13,6 +13,7 @@ type Weights = dict[str, np.ndarray]
 _ROW_BYTES = 256
 # Lots shrink geometrically, by half over this many, so some are small enough at any corpus size.
 _LOTS_PER_HALVING = 32
+_PASSAGES_PER_ALLOWANCE = 8
 
 
 def sample_cost() -> Column:
@@ -25,12 +26,16 @@ def sample_texts(examples: DataFrame, max_bytes: int, balanced: bool = False) ->
 
     Rows are dealt into lots by a hash of ``doc_id``. The lots are weighed, and those that fit are
     taken, so the sample does not depend on partitioning. If ``balanced``, each label has an equal
-    allowance.
+    allowance. A text too long for an eighth of an allowance gives a passage of that size, from a
+    random place, so no label is lost for having only long texts.
     """
+    strata = examples.select("label").distinct().count() if balanced else 1
+    longest = max(max_bytes // (_PASSAGES_PER_ALLOWANCE * max(strata, 1)), 1)
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 1) / 2.0**53
     lot = F.floor(F.log2(draw) * _LOTS_PER_HALVING)
     stratum = F.col("label") if balanced else F.lit(0)
-    lots = examples.select(stratum.alias("stratum"), lot.alias("lot"), "cost")
+    cost = F.least("cost", F.lit(longest + _ROW_BYTES))
+    lots = examples.select(stratum.alias("stratum"), lot.alias("lot"), cost.alias("cost"))
     weighed = sorted(lots.groupBy("stratum", "lot").sum("cost").collect())
 
     taken = {value: [] for value, _, _ in weighed}
@@ -43,9 +48,15 @@ def sample_texts(examples: DataFrame, max_bytes: int, balanced: bool = False) ->
     for value, numbers in taken.items():
         if numbers:
             chosen |= (stratum == value) & F.array_contains(F.lit(np.array(numbers)), lot)
-    sample = examples.where(chosen).select("text", "label").toArrow()
+    places = F.greatest(F.octet_length("text") - longest, F.lit(0)) + 1
+    start = F.pmod(F.hash("doc_id"), places) + 1
+    passage = F.substring(F.col("text").cast("binary"), start, longest).alias("text")
+    sample = examples.where(chosen).select(passage, "label").toArrow()
     sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
-    return pa.record_batch({name: sample[name].combine_chunks() for name in ("text", "label")})
+    # A passage may begin or end inside a character.
+    texts = [(text or b"").decode(errors="ignore") for text in sample["text"].to_pylist()]
+    labels = sample["label"].combine_chunks()
+    return pa.record_batch({"text": pa.array(texts, pa.string()), "label": labels})
 
 
 class Adam:

@@ -65,7 +65,8 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from the rows whose ``lang`` is not null.
 
-        Lexicons are counted over all of them, and the weights are fitted on a sample.
+        Lexicons are counted over all of them, and the weights are fitted on a sample, to which a
+        very long text gives a passage.
         """
         labelled = docs.where(F.col("lang").isNotNull())
         found = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)

@@ -57,7 +57,7 @@ class QualityClassifier:
         """Learn from a sample of the documents to which ``labels`` gives a ``quality`` of 0 or 1.
 
         Null labels and ids are ignored, and of conflicting labels the lower counts. Without any
-        example every score is 0.5.
+        example every score is 0.5. A very long text is learned from in part, but scored whole.
         """
         known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
         known = known.agg(F.min("quality").cast("int").alias("label"))
