@@ -3,13 +3,14 @@
 1. **Select.** Of every window of ``min_words`` words, keep the suffix whose first ``head_words``
    words hash lowest: its minimiser (Roberts et al., 2004). Equal windows choose the same suffix, so
    no repeat is lost, and only one suffix in about twenty is kept.
-2. **Sort** the suffixes by that head, and by document among equal heads.
-3. **Compare** each with its neighbour, the previous occurrence, and **extend** the match to the
-   left and to the right. A match of ``min_words`` words or more is a repeat.
-
-A neighbour does not always settle a window: it may have another context than an earlier occurrence
-has, or lie in another task, as frequent heads are split. The windows that stay open are settled by
-their fingerprints. So the result is exact, up to collisions of hashes.
+2. **Sort** the suffixes by that head, then by the words that follow it, and last by document.
+3. **Compare** each with its neighbour, which shares most of what follows, and **extend** the match
+   to the left and to the right. A match of ``min_words`` words or more is a repeat, in whichever of
+   the two documents is the later.
+
+Neighbours do not always settle a window: they may differ to the left, be in later documents, or lie
+in another task, as frequent heads are split. The windows that stay open get an exact check by their
+fingerprints. So the result is exact, up to collisions of hashes.
 """
 
 from collections.abc import Iterator
@@ -108,7 +109,9 @@ def repeated_spans(docs: DataFrame, min_words: int, head_words: int, run_piece:
     )
 
     piece = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("run") / max(run_piece, 2)))
-    ordered = in_context.repartition("head", piece).sortWithinPartitions("head", "id")
+    following = F.slice("words", F.col("lead") + head_words + 1, min_words)
+    pieces = in_context.repartition("head", piece).withColumn("following", following)
+    ordered = pieces.sortWithinPartitions("head", "following", "id").drop("following")
     findings, total = materialize_counted(
         map_partitions(ordered, array.compare, f"{KEY_SCHEMA}, start int, end int, window long")
     )
@@ -197,11 +200,12 @@ class _SparseSuffixArray:
             suffixes[name].to_numpy() for name in ("id", "head", "run", "start", "lead", "tail")
         )
         words = Ragged.from_arrow(suffixes["words"])
-        later = 1 + np.flatnonzero((heads[1:] == heads[:-1]) & (ids[1:] > ids[:-1]))
+        second = 1 + np.flatnonzero((heads[1:] == heads[:-1]) & (ids[1:] != ids[:-1]))
         at = words.offsets[:-1] + leads
-        left = _common_length(words.values, at - 1, leads, later, step=-1)
-        right = _common_length(words.values, at, words.lengths - leads, later, step=1)
+        left = _common_length(words.values, at - 1, leads, second, step=-1)
+        right = _common_length(words.values, at, words.lengths - leads, second, step=1)
 
+        later = second - (ids[second] < ids[second - 1])
         proven = left + right >= self.min_words
         later, left, right = later[proven], left[proven], right[proven]
         place = starts[later] + leads[later]
