@@ -1,15 +1,19 @@
 """Text statistics, and outliers by minimum covariance determinant."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import defined_by, documents, odd_documents
+from tests.llm.corpus import SYLLABLES, defined_by, documents, odd_documents, prose
 from tests.support import assert_same_table, rows, table
 from wardmetrics.llm.quality_rules import apply_quality_rules, text_statistics
 from wardmetrics.llm.queries import quality_outliers
 from wardmetrics.llm.robust_covariance import chi_square_quantile, robust_distances
 
+POINTS = "n int, group string, x double, y double"
+
 
 def test_statistics_worked_by_hand(spark):
     lines = "x<y 😀\n \n \nx<y 😀\nx<y 😀 "
@@ -31,6 +35,55 @@ def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.95, 1) == pytest.approx(3.841, abs=1e-3)
 
 
+def plane_distances(points, noise: float = 1e-4):
+    return robust_distances(points, F.struct("group"), [F.col("x"), F.col("y")], [F.lit(noise)] * 2)
+
+
+def exhaustive_distances(points: np.ndarray) -> np.ndarray:
+    """Try every subset of three quarters of some points of the plane, and reweight the best."""
+
+    def measured(subset: np.ndarray, share: float) -> np.ndarray:
+        # The central share of a normal distribution in the plane has this part of its variance.
+        shrinkage = 1 + (1 - share) * np.log(1 - share) / share
+        gaps = points - subset.mean(axis=0)
+        return shrinkage * np.sum(gaps @ np.linalg.inv(np.cov(subset.T, bias=True)) * gaps, axis=1)
+
+    subsets = points[list(combinations(range(len(points)), len(points) * 3 // 4))]
+    centred = subsets - subsets.mean(axis=1, keepdims=True)
+    best = subsets[np.linalg.det(centred.mT @ centred).argmin()]
+    return measured(points[measured(best, 0.75) <= -2 * np.log(0.025)], 0.975)
+
+
+def test_distances_are_those_of_an_exhaustive_search_and_a_flat_group_gets_its_noise(spark):
+    random, groups = np.random.default_rng(1), {}
+    for name in "abcdef":
+        angles = random.uniform(0, 0.3, 15) + np.arange(15) * 2 * np.pi / 15
+        ring = np.column_stack([np.cos(angles), np.sin(angles)]) * random.uniform(0.8, 1, (15, 1))
+        outliers = random.normal([6, 0], 1, (5, 2))
+        groups[name] = np.vstack([ring, outliers]) @ (np.eye(2) + random.uniform(-0.4, 0.4, (2, 2)))
+    expected = [distance for points in groups.values() for distance in exhaustive_distances(points)]
+    groups["flat"] = np.array([[3.0, 3.0]] * 19 + [[3.0, 3.1]])
+    expected += [0] * 19 + [0.1**2 / 1e-4]
+
+    placed = [(name, *point) for name, points in groups.items() for point in points.tolist()]
+    stored = table(spark, [(n, *p) for n, p in enumerate(placed)] * 2, POINTS)
+    found = dict(rows(plane_distances(stored), "n", "distance"))
+    assert list(found.values()) == pytest.approx(expected, rel=1e-6, abs=1e-6)
+
+
+def test_a_text_is_rejected_in_one_source_and_ordinary_in_another(spark):
+    def text(seed: int, syllables: list[str]) -> str:
+        return prose(seed, 300, [first + second for first in SYLLABLES for second in syllables])
+
+    short, long = [""], ["n", "nt"]
+    docs = [(n, "xx", "short", text(n, short if n else long)) for n in range(40)]
+    docs += [(40 + n, "xx", "long", text(n, long)) for n in range(40)]
+    judged = apply_quality_rules(
+        table(spark, docs, "doc_id long, lang string, source string, text string")
+    )
+    assert rows(judged.where("NOT kept"), "doc_id") == [(0,)]
+
+
 def test_a_fifth_of_outliers_masks_nothing_and_each_group_has_its_own_shape(spark):
     random, points, truth = np.random.default_rng(0), [], []
     for group, slope in [("rising", 0.9), (None, -0.9)]:
@@ -44,8 +97,8 @@ def test_a_fifth_of_outliers_masks_nothing_and_each_group_has_its_own_shape(spar
     points += [("tiny", 0.0, 0.0), ("tiny", 40.0, 0.0)]
 
     numbered = [(number, *point) for number, point in enumerate(points)]
-    stored = table(spark, numbered, "n int, group string, x double, y double")
-    measured = robust_distances(stored, F.struct("group"), [F.col("x"), F.col("y")], [0.01, 0.01])
+    stored = table(spark, numbered, POINTS)
+    measured = plane_distances(stored)
     *found, central, remote = [distance for _, distance in rows(measured, "n", "distance")]
     assert found == pytest.approx(truth, rel=0.25, abs=0.3)
     assert central < 1 and remote > 100

@@ -35,11 +35,10 @@ def apply_quality_rules(
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     statistics = statistics.withColumn("base_failed", failed)
 
-    features, least_spreads = zip(*_features(), strict=True)
+    features, noise = zip(*_features(), strict=True)
     group = F.struct("lang", "source")
-    measured = robust_distances(
-        statistics.where(~failed), group, features, least_spreads, support, min_group
-    )
+    passed = statistics.where(~failed)
+    measured = robust_distances(passed, group, features, noise, support, min_group)
     limit = chi_square_quantile(1 - false_alarm_rate, len(features))
     judged = measured.unionByName(statistics.where(failed), allowMissingColumns=True)
     return judged.withColumn("kept", ~failed & (F.col("distance") <= limit))
@@ -101,21 +100,26 @@ def _repeated_words(words: Column) -> Column:
     return F.when(count > 1, F.transform(F.array(F.sort_array(windows)), covered)[0]).otherwise(0)
 
 
-def _features() -> list[tuple[Column, float]]:
-    """Statistics on scales where they are roughly normal, each with the least spread to assume.
+def _features() -> list[tuple[Column, Column]]:
+    """Statistics on scales where they are roughly normal, each with its sampling variance.
 
-    Most clean texts have no symbol or repeated line at all. Without a least spread, a single one
-    would be infinitely far from them.
+    That is the variance which chance alone gives a Poisson count in a text of this length. Most
+    clean texts have no symbol or repeated line at all, and without it a single one would be
+    infinitely far from them.
     """
 
-    def root_share(part: str, whole: str) -> Column:
-        return F.sqrt(F.try_divide(part, whole))
+    def log_rate(count: str) -> tuple[Column, Column]:
+        return F.log(F.try_divide(count, "n_words")), F.try_divide(F.lit(1), count)
+
+    def root_share(part: str, whole: str, at_once: int = 1) -> tuple[Column, Column]:
+        return F.sqrt(F.try_divide(part, whole)), F.try_divide(F.lit(at_once / 4), whole)
 
     return [
-        (F.log(F.try_divide("word_chars", "n_words")), 0.06),
-        (F.log(F.try_divide("n_words", "n_lines")), 0.6),
-        (root_share("n_symbols", "word_chars"), 0.03),
-        (root_share("n_capitals", "word_chars"), 0.05),
-        (root_share("n_dup_lines", "n_lines"), 0.15),
-        (root_share("n_repeat_words", "n_words"), 0.15),
+        log_rate("word_chars"),
+        log_rate("n_lines"),
+        root_share("n_symbols", "word_chars"),
+        root_share("n_capitals", "word_chars"),
+        root_share("n_dup_lines", "n_lines"),
+        # One repeat marks two windows of three words.
+        root_share("n_repeat_words", "n_words", at_once=6),
     ]

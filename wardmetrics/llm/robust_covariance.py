@@ -36,22 +36,27 @@ def robust_distances(
     rows: DataFrame,
     group: Column,
     features: Sequence[Column],
-    least_spreads: Sequence[float],
+    noise: Sequence[Column],
     support: float = 0.75,
     min_group: int = 30,
 ) -> DataFrame:
     """Add each row's squared Mahalanobis ``distance`` from the reweighted MCD of its ``group``.
 
-    ``rows`` is a stored table, ``group`` a record and no feature is null. The squares of
-    ``least_spreads`` are added to the variances, so no covariance is singular. Rows of groups
-    smaller than ``min_group`` are measured against the estimate for all rows.
+    ``rows`` is a stored table, ``group`` a record and no feature is null. ``noise`` gives the
+    positive variance with which a row measures each feature. A covariance is left as it is unless
+    it is near singular: where a feature, given those before it, varies less than the group's mean
+    noise, its variance is raised to that. Rows of groups smaller than ``min_group`` are measured
+    against the estimate for all rows, which is made only if there are any.
     """
     if not 0.5 <= support <= 1:
         raise ValueError("The support must lie between a half and all of a group")
-    estimator = _Estimator(least_spreads, support)
+    estimator = _Estimator(len(features), support)
     coordinates = [feature.cast("double").alias(f"x{i}") for i, feature in enumerate(features)]
+    coordinates += [variance.cast("double").alias(f"v{i}") for i, variance in enumerate(noise)]
     located = rows.select(F.struct("*").alias("row"), F.to_json(group).alias("own"), *coordinates)
-    points = located.withColumn("group", F.explode(F.array("own", F.lit(_EVERYONE))))
+    all_large = located.groupBy("own").count().where(F.col("count") < min_group).isEmpty()
+    groups = F.col("own") if all_large else F.explode(F.array("own", F.lit(_EVERYONE)))
+    points = located.withColumn("group", groups)
     estimates = estimator.fit(points.drop("row", "own"), min_group)
 
     modelled = estimates.select(F.col("group").alias("own"), "group")
@@ -76,14 +81,14 @@ def chi_square_quantile(share: float, freedom: int) -> float:
 
 
 class _Estimator:
-    """Fits points ``x0, x1, ...`` by ``group``.
+    """Fits points ``x0, x1, ...``, measured with the variances ``v0, v1, ...``, by ``group``.
 
-    An estimate has a ``centre``, the inverse covariance ``precision``, and ``log_determinant``.
+    An estimate has a ``centre``, the inverse covariance ``precision``, ``log_determinant``, and the
+    group's mean ``noise``.
     """
 
-    def __init__(self, least_spreads: Sequence[float], support: float):
-        self._ridge = [spread**2 for spread in least_spreads]
-        self._support, self._size = support, len(least_spreads)
+    def __init__(self, size: int, support: float):
+        self._support, self._size = support, size
         self._axes = range(self._size)
         pairs = list(combinations_with_replacement(self._axes, 2))
         self._moments = {"n": "1D"} | {f"s{i}": f"x{i}" for i in self._axes}
@@ -108,12 +113,14 @@ class _Estimator:
         quartiles = [
             F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in self._axes
         ]
-        groups = points.groupBy("group").agg(*self._sums(), *quartiles)
+        noise = F.array(*[F.avg(f"v{i}") for i in self._axes]).alias("noise")
+        groups = points.groupBy("group").agg(*self._sums(), *quartiles, noise)
         groups = groups.where((F.col("n") >= min_group) | (F.col("group") == _EVERYONE))
         medians = _array(f"q{i}[1]" for i in self._axes)
         spreads = self._matrix(lambda i, j: f"pow((q{i}[2] - q{i}[0]) / 1.349, 2)" if i == j else 0)
         starts = groups.selectExpr(
             "group",
+            "noise",
             f"stack(2, 'mean', {self._means()}, {self._covariance(1.0)},"
             f" 'median', {medians}, {spreads}) AS (start, centre, covariance)",
         )
@@ -121,7 +128,7 @@ class _Estimator:
 
     def _concentrate(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """Estimate again from the nearest points. Those of the last band count in part."""
-        key = ["group", "start", "previous"]
+        key = ["group", "start"]
         estimates = estimates.drop("previous").withColumnRenamed("log_determinant", "previous")
         band = F.expr(f"floor({_BANDS} * log1p(greatest({self.distance}, 0)))").alias("band")
         bands = lookup_join(points, estimates, ["group"], "inner").groupBy(*key, band)
@@ -131,12 +138,14 @@ class _Estimator:
         part = F.expr(f"greatest(0, least(1, ({wanted} - ({nearer})) / n))")
         sums = [F.expr(f"sum(part * {name}) AS {name}") for name in self._moments]
         nearest = bands.agg(*self._sums()).withColumn("part", part).groupBy(*key).agg(*sums)
-        return self._estimates(nearest, key, self._support)
+        nearest = lookup_join(nearest, estimates.select(*key, "previous", "noise"), key, "inner")
+        return self._estimates(nearest, [*key, "previous"], self._support)
 
     def _reweight(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         limit = chi_square_quantile(_REWEIGHTING_SHARE, self._size)
         measured = lookup_join(points, estimates, ["group"], "inner")
         inside = measured.where(f"{self.distance} <= {limit}").groupBy("group").agg(*self._sums())
+        inside = lookup_join(inside, estimates.select("group", "noise"), ["group"], "inner")
         return self._estimates(inside, ["group"], _REWEIGHTING_SHARE)
 
     def _sums(self) -> list[Column]:
@@ -146,9 +155,8 @@ class _Estimator:
         """From the moments of the central ``share`` of the points, whose spread is too small."""
         edge = chi_square_quantile(share, self._size)
         covariance = self._covariance(share / chi_square_share(edge, self._size + 2))
-        return self._inverted(
-            sums.selectExpr(*key, f"{self._means()} AS centre", f"{covariance} AS covariance")
-        )
+        moments = f"{self._means()} AS centre", f"{covariance} AS covariance"
+        return self._inverted(sums.selectExpr(*key, "noise", *moments))
 
     def _means(self) -> str:
         return _array(f"s{i} / n" for i in self._axes)
@@ -157,16 +165,17 @@ class _Estimator:
         return self._matrix(lambda i, j: f"{factor}D * (s{i}_{j} - s{i} * s{j} / n) / n")
 
     def _matrix(self, upper_entry: Callable[[int, int], object]) -> str:
-        """A symmetric matrix with the least variances added to its diagonal."""
-        return _array(
-            f"{upper_entry(min(i, j), max(i, j))} + {self._ridge[i] * (i == j)}D"
-            for i, j in product(self._axes, repeat=2)
-        )
+        """A symmetric matrix."""
+        return _array(str(upper_entry(*sorted(place))) for place in product(self._axes, repeat=2))
 
     def _inverted(self, estimates: DataFrame) -> DataFrame:
-        """Invert ``covariance`` by Gauss-Jordan steps, whose pivots multiply to the determinant."""
+        """Invert ``covariance`` by Gauss-Jordan steps, whose pivots multiply to the determinant.
+
+        A pivot is a feature's variance given the earlier ones, so that is where noise sets a floor.
+        """
         size = self._size
-        pivot, row, column = f"state.matrix[k * {size + 1}]", f"int(at / {size})", f"at % {size}"
+        pivot = f"greatest(state.matrix[k * {size + 1}], noise[k])"
+        row, column = f"int(at / {size})", f"at % {size}"
         beside = f"state.matrix[{row} * {size} + k] * state.matrix[k * {size} + {column}]"
         swept = f"""aggregate(
             sequence(0, {size - 1}),
