@@ -10,7 +10,11 @@ import pytest
 from tests.llm.corpus import defined_by, documents, fold_case, odd_documents, prose, words_of
 from tests.support import assert_same_table, rows, table
 from wardmetrics.llm.minhash import PostingIndex, Similarity
-from wardmetrics.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from wardmetrics.llm.near_duplicates import (
+    _PostingJoin,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from wardmetrics.llm.queries import near_duplicates
 
 FOUR_WORDS = Similarity(shingle_words=4)
@@ -54,6 +58,23 @@ def test_a_crowd_around_the_threshold_matches_brute_force(spark, cell_shingles):
     assert rows(found) == brute_force(texts)
 
 
+def test_texts_filled_into_one_template_keep_their_few_links_without_meeting(spark, monkeypatch):
+    template = numbered("t", 0, 80)
+    texts = [f"{template} {numbered(f'own{n}_', 0, 8 + n % 12)}" for n in range(400)]
+    texts += [f"{texts[n]} and more" for n in (11, 23)] + [texts[35].rpartition(" ")[0]]
+    texts += [f"{template} one two three four five six"]
+    later_visits, links = [], _PostingJoin._links
+
+    def noting(join, members, visits, first_cell_only):
+        later_visits.extend([] if first_cell_only else [visits.count()])
+        return links(join, members, visits, first_cell_only)
+
+    monkeypatch.setattr(_PostingJoin, "_links", noting)
+    found = near_duplicate_groups(documents(spark, texts), FOUR_WORDS, cell_shingles=2000)
+    assert rows(found) == brute_force(texts)
+    assert 0 < later_visits[0] < 30
+
+
 def test_sample_documents_match_the_definition(spark, sample_dir):
     found = near_duplicates(spark, sample_dir).toArrow()
     assert_same_table(found, defined_by("near_duplicates", sample_dir))

@@ -77,7 +77,11 @@ class Similarity:
         if 100 * min(len(one), len(other)) < self.percent * max(len(one), len(other)):
             return False
         common = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
-        return 100 * common >= self.percent * (len(one) + len(other) - common)
+        return self.is_enough(common, len(one), len(other))
+
+    def is_enough(self, common, size, other_size):
+        """Whether sets of two sizes that share so many are similar; also for arrays or columns."""
+        return 100 * common >= self.percent * (size + other_size - common)
 
 
 class PostingIndex:

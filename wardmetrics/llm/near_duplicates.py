@@ -13,10 +13,14 @@ Pairs are never rows. A large home is cut into *cells* of bounded size, and a ta
 with a bounded batch of visitors, skips pairs that it has already connected, and returns a spanning
 forest. Visitors first see only one cell per home, which is enough to connect a mass of near copies.
 The other cells are visited afterwards, and only from other components, so no link is lost.
+
+Texts filled into one template collide often without being similar. What gives them away is the
+number of their shingles that occur elsewhere at all, which bounds what they share with any one
+text. That exact bound spares a visitor the comparisons in a cell, and a crowd the later visits.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +34,22 @@ from wardmetrics.llm.common.hashing import mix
 from wardmetrics.llm.minhash import PostingIndex, Similarity
 from wardmetrics.operators.components import connected_components
 from wardmetrics.operators.skew import lookup_join, spread_join
-from wardmetrics.storage.scratch import materialize, materialize_compact, materialize_counted
+from wardmetrics.storage.scratch import (
+    materialize,
+    materialize_compact,
+    materialize_counted,
+    release,
+)
 
 # About how many shingles a cell holds, and a batch of visitors too.
 CELL_SHINGLES = 2**17
+# Comparing with this many hosts costs less than finding out whether it is needed.
+_FEW_HOSTS = 4
 
 _DIGEST = ["digest", "check"]
 _VISITOR = ["node", "group", "size"]
 _TILE = ["home", "cell", "batch"]
+_LISTED_SCHEMA = "shingle long, holder long, group long"
 
 
 def near_duplicate_groups(
@@ -153,7 +165,8 @@ class _PostingJoin:
 
     def components(self, members: DataFrame) -> DataFrame:
         """The ``component`` of each linked ``node``, from ``size``, ``prefix`` and ``home``."""
-        members = members.select("node", "size", "prefix", "home", F.col("node").alias("group"))
+        start = {"group": F.col("node"), "anchor": F.lit(True)}
+        members = members.select("node", "size", "prefix", "home").withColumns(start)
         members = materialize_compact(members)
         visits = self._visits(members)
         links = self._links(members, visits, first_cell_only=True)
@@ -163,6 +176,7 @@ class _PostingJoin:
         if unfinished.isEmpty():
             return found
         members = self._regrouped(lookup_join(members, unfinished, ["node"], "left_semi"), found)
+        members = self._sifted(members)
         links = self._links(members, self._visits(members), first_cell_only=False)
         mergers = materialize_compact(connected_components(links, "group", "other"))
         renamed = lookup_join(found, mergers.toDF("component", "merged"), ["component"], "left")
@@ -178,20 +192,50 @@ class _PostingJoin:
         moved = lookup_join(members, large, ["group"], "left").withColumn("home", home)
         return materialize(moved.drop("cells", "component"))
 
+    def _sifted(self, members: DataFrame) -> DataFrame:
+        """The members that have enough shingles of other groups to be linked with one.
+
+        The smaller end of a link must have enough for a set of its own size: it is an ``anchor``.
+        Anchors get homes of their own. Large groups need no counting, as they never visit
+        themselves, and neither do the others if they fit in one cell.
+        """
+        loose = F.col("home") >= 0
+        if (members.where(loose).agg(self._parts("cells")).first().cells or 0) <= 1:
+            return members
+        texts = members.withColumn("holder", F.when(loose, F.col("node")).otherwise(F.col("home")))
+        texts = texts.join(self._contents, "node").select("holder", "group", "text")
+        listed, total = materialize_counted(
+            map_chunks(texts, partial(_list_shingles, self._similarity), _LISTED_SCHEMA)
+        )
+        is_foreign = (F.min("group") != F.max("group")).alias("is_foreign")
+        foreign = with_shared_key(listed, total, "shingle", is_foreign).where("is_foreign")
+        counts = foreign.groupBy(F.col("holder").alias("node")).count()
+
+        size, is_enough = F.col("size") - self._similarity.coordinates, self._similarity.is_enough
+        common = F.when(loose, F.zeroifnull("count")).otherwise(size)
+        anchor = is_enough(common, size, size)
+        hopeful = members.join(counts, "node", "left").where(is_enough(common, size, common))
+        homes = {"anchor": anchor, "home": 2 * F.col("home") + anchor.cast("int")}
+        sifted = materialize(hopeful.withColumns(homes).drop("count"))
+        release(listed)
+        return sifted
+
     def _visits(self, members: DataFrame) -> DataFrame:
         """Each ``node`` with every ``home`` that it must visit, and that home's ``cells``.
 
         Of two homes, the smaller visits the larger. A home visits itself unless it is one group.
+        Either way, one of the two must be a home of anchors.
         """
         homes = members.groupBy("home").agg(self._parts("cells"))
-        address = F.struct("cells", "home").alias("own")
+        address = F.struct("cells", "home", "anchor").alias("own")
         listed = lookup_join(members, homes, ["home"], "inner")
         listed = listed.select(*_VISITOR, address, F.explode("prefix").alias("posting"))
         hosts = listed.select("posting", F.col("own").alias("host")).distinct()
         at_home = (F.col("own") == F.col("host")) & (F.col("own.home") >= 0)
         visits = spread_join(listed, hosts, ["posting"])
         visits = visits.where((F.col("own") < F.col("host")) | at_home)
-        return materialize_compact(visits.select(*_VISITOR, "host.*").distinct())
+        visits = visits.where(F.col("own.anchor") | F.col("host.anchor"))
+        return materialize_compact(visits.select(*_VISITOR, "host.cells", "host.home").distinct())
 
     def _links(self, members: DataFrame, visits: DataFrame, first_cell_only: bool) -> DataFrame:
         """Seat each cell with each batch of its home's visitors, and link the groups in a tile."""
@@ -223,6 +267,15 @@ def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
+def _list_shingles(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
+    """The distinct shingles of each ``holder``, which may have many texts."""
+    sets = similarity.shingles(chunk["text"])
+    holders = mix(chunk["holder"].to_numpy())[sets.owners]
+    distinct = np.sort(np.unique(sets.values ^ holders, return_index=True)[1])
+    columns = {name: chunk[name].take(sets.owners[distinct]) for name in ("holder", "group")}
+    return columns | {"shingle": sets.values[distinct].view(np.int64)}
+
+
 def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The links of tiles whose seats arrive in order, hosts first."""
     tile, current = _Tile(similarity), None
@@ -252,12 +305,13 @@ class _Tile:
 
     def __init__(self, similarity: Similarity):
         self._similarity = similarity
-        self._sets, self._signatures, self._labels = [], [], []
+        self._sets, self._signatures, self._groups, self._labels = [], [], [], []
         self._host_of: dict[int, int] = {}
         self._index = None
 
     def host(self, group: int, shingles: np.ndarray, signature: np.ndarray) -> None:
         self._labels.append(self._host_of.setdefault(group, len(self._sets)))
+        self._groups.append(group)
         self._sets.append(shingles)
         self._signatures.append(signature)
 
@@ -268,6 +322,8 @@ class _Tile:
             self._index = PostingIndex(np.array(self._signatures), self._similarity)
             self._labels = np.array(self._labels)
         labels = self._labels
+        if len(labels) > _FEW_HOSTS and not self._is_within_reach(group, shingles):
+            return
         candidates = self._index.matches(signature)
         while True:
             if group in self._host_of:
@@ -283,6 +339,20 @@ class _Tile:
             labels[labels == labels[host]] = labels[self._host_of.setdefault(group, host)]
             candidates = candidates[place + 1 :]
 
+    def _is_within_reach(self, group: int, shingles: np.ndarray) -> bool:
+        """Whether any host would be similar if it had all of this set that other groups have."""
+        hosted, sole_group, sizes = self._holdings
+        places = hosted.searchsorted(shingles).clip(max=len(hosted) - 1)
+        common = np.count_nonzero((hosted[places] == shingles) & (sole_group[places] != group))
+        return self._similarity.is_enough(sizes.clip(max=common), len(shingles), sizes).any()
+
+    @cached_property
+    def _holdings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hosts' shingles in order, the group of those that one host has, and set sizes."""
+        sizes, every = np.array(list(map(len, self._sets))), np.concatenate(self._sets)
+        hosted, first, counts = np.unique(every, return_index=True, return_counts=True)
+        return hosted, np.where(counts == 1, np.repeat(self._groups, sizes)[first], -1), sizes
+
     def links(self) -> list[tuple[int, int]]:
         """Each connected group, tied to the least group that it is connected with."""
         least = {}
