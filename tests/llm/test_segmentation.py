@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -18,6 +19,7 @@ from wardmetrics.llm.segmentation import (
     DEFAULT_MODEL,
     PieceModel,
     decode_ids,
+    encode_by_merges,
     encode_n_best,
     expand_alternatives,
 )
@@ -28,6 +30,11 @@ def library():
     return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, sample_dir):
+    return PieceModel.fit(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+
+
 def every_cut(text: str, pieces: dict[str, int]) -> list[list[int]]:
     if not text:
         return [[]]
@@ -40,22 +47,23 @@ def test_the_search_lists_all_paths_in_order_despite_ties(seed):
     draw = random.Random(seed)
     pieces = {piece: i for i, piece in enumerate(["a", "b", "aa", "ab", "ba", "aba", "bbab"])}
     scores = np.array([-draw.randint(1, 3) for _ in pieces])
-    texts = ["".join(draw.choices("ab", k=size)) for size in (9, 0, 1, 6)]
+    texts = ["".join(draw.choices("ab", k=size)) for size in (9, 0, 1, 6) * (1 + seed)]
     lattice = Lattice(PieceTrie(pieces, scores, -99), code_points(pa.array(texts)))
     for number, text in enumerate(texts):
         found = [(score, [arc.piece for arc in arcs]) for score, arcs in lattice.paths(number)]
         assert sorted(found) == sorted((scores[ids].sum(), ids) for ids in every_cut(text, pieces))
         assert [score for score, _ in found] == sorted((score for score, _ in found), reverse=True)
         assert found[0] == (lattice.best_scores[number], list(lattice.best_paths()[0][number]))
+        assert [score for score, _ in lattice.paths(number, 3)] == [score for score, _ in found[:3]]
         assert len(found) == 1 or lattice.margins[number] == found[0][0] - found[1][0]
 
 
 @pytest.mark.parametrize("n", [1, 3, 12])
-def test_whole_texts_get_their_true_n_best(spark, library, n):
-    texts = ["in the end of it", "a  cat so", " hello", "é", "no no no"]
-    scores = PieceModel.load().trie.scores
+def test_whole_texts_get_their_true_n_best(spark, library, fitted, n):
+    texts = ["in the end of it", "a  cat so", " hello", "é", "no no no", "日本the日本" * 5]
+    scores = fitted.trie.scores
     pieces = {library.id_to_piece(i).replace("▁", " "): i for i in range(len(library))}
-    ranked = rows(expand_alternatives(encode_n_best(documents(spark, texts), n)))
+    ranked = rows(expand_alternatives(encode_n_best(documents(spark, texts), n, fitted)))
     for number, text in enumerate(texts):
         cuts = {tuple(ids): scores[ids].sum() / 2**16 for ids in every_cut(f" {text}", pieces)}
         found = {tuple(ids): score for doc_id, _, score, ids in ranked if doc_id == number}
@@ -63,6 +71,27 @@ def test_whole_texts_get_their_true_n_best(spark, library, n):
         assert found.items() <= cuts.items()
 
 
+def test_pieces_are_counted_as_the_library_uses_them_and_most_words_are_cut_alike(
+    spark, sample_dir, library, fitted
+):
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].combine_chunks()
+    merged = rows(encode_by_merges(documents(spark, [None, *texts.to_pylist()])))
+    assert merged == list(enumerate(library.encode(["", *texts.to_pylist()])))
+    words = " ".join(texts.to_pylist()).split()[::20]
+    best = fitted.encode(pa.array(words), 1)["ids"].to_pylist()
+    assert np.mean([ids == merged for ids, merged in zip(best, library.encode(words))]) > 0.8
+
+
+@pytest.mark.parametrize("alphabet", ["etaoinshr", "日本語の文字"])
+def test_a_long_text_without_spaces_takes_no_array_step_per_character(
+    fitted, monkeypatch, alphabet
+):
+    steps, advance = [], Lattice._advance
+    monkeypatch.setattr(Lattice, "_advance", lambda *arguments: steps.append(advance(*arguments)))
+    encoded = fitted.encode(pa.array(["".join(random.Random(0).choices(alphabet, k=200_000))]), 4)
+    assert encoded["round_trip"].to_pylist() == [True] and len(steps) < 100
+
+
 def test_the_library_decodes_every_segmentation_of_the_sample(spark, sample_dir, library):
     encoded = piece_segmentations(spark, sample_dir)
     texts = dict(rows(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text"))

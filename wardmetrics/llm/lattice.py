@@ -6,8 +6,9 @@ which therefore completes paths in the order of their scores and never follows a
 """
 
 import heapq
+import math
 from collections.abc import Iterator, Mapping
-from itertools import count
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ from wardmetrics.llm.common.ragged import Ragged
 
 _CODE_POINTS = 0x110000
 _IMPOSSIBLE = -(2**60)
+# With no more strings left than this, a plain loop is faster than array steps.
+_FEW_STRINGS = 12
+_POSITIONS_AT_ONCE = 2**15
 
 
 class PieceTrie:
@@ -67,21 +71,35 @@ class Arc(NamedTuple):
 
 
 class Lattice:
-    """The lattices of strings, given as code points. Each string has its own start and end."""
+    """The lattices of strings, given as code points. Each string has its own start and end.
 
-    def __init__(self, trie: PieceTrie, strings: Ragged):
+    ``words`` may divide the same code points more finely. No piece then spans two words.
+    """
+
+    def __init__(self, trie: PieceTrie, strings: Ragged, words: Ragged | None = None):
         separated = strings.append_to_rows(_CODE_POINTS)
         self.points = separated.values
         self.starts, self.ends = separated.offsets[:-1], separated.offsets[1:] - 1
         self._trie, self._ending = trie, trie.pieces_ending(self.points)
+        if words is not None:
+            depths = Ragged.ranges(np.ones_like(words.lengths), words.lengths).values
+            room = np.roll(strings.with_values(depths).append_to_rows(1).values, 1)
+            self._ending[np.arange(trie.longest) >= room[:, None]] = trie.absent
 
         self._forward = np.zeros(len(self.points), np.int64)
         self._last_length = np.zeros(len(self.points), np.int64)
         self._margin = np.full(len(self.points), -_IMPOSSIBLE // 2)
-        longest_first = self.starts[np.argsort(-strings.lengths)]
+        # How far the second best arc into each position falls short of the best.
+        self._slack = np.zeros(len(self.points), np.int64)
+        longest_first = np.argsort(-strings.lengths)
+        starts, ends = self.starts[longest_first], self.ends[longest_first]
         running = len(strings) - np.bincount(strings.lengths).cumsum()[:-1]
         for position, strings_left in enumerate(running.tolist(), start=1):
-            self._advance(longest_first[:strings_left] + position, min(position, trie.longest))
+            if strings_left <= _FEW_STRINGS:
+                for start, end in zip(starts[:strings_left].tolist(), ends.tolist(), strict=False):
+                    self._advance_alone(start + position, end)
+                break
+            self._advance(starts[:strings_left] + position, min(position, trie.longest))
 
     @property
     def best_scores(self) -> np.ndarray:
@@ -103,23 +121,33 @@ class Lattice:
         pieces = self._ending[ends, self._last_length[ends] - 1]
         return Ragged(pieces, np.searchsorted(ends, np.append(self.starts, len(self.points)))), ends
 
-    def paths(self, string: int) -> Iterator[tuple[int, list[Arc]]]:
-        """A string's paths with their scores, best first. The first is that of ``best_paths``."""
+    def paths(self, string: int, limit: float = math.inf) -> Iterator[tuple[int, list[Arc]]]:
+        """Up to ``limit`` of a string's paths with their scores, best first.
+
+        The first is that of ``best_paths``. The best arc into a position leaves an estimate as it
+        is, so it is followed at once. As estimates are exact, only the best ``limit`` are kept.
+        """
         start, end = int(self.starts[string]), int(self.ends[string])
-        # Among equal estimates the newest entry comes first, so one path is finished at a time.
-        newest = count(0, -1)
-        agenda = [(-self._forward.item(end), next(newest), end, 0, None)]
-        while agenda:
-            _, _, at, score, tail = heapq.heappop(agenda)
-            if at == start:
-                yield score, list(_unlinked(tail))
-                continue
-            for length, piece in enumerate(self._ending[at].tolist(), start=1):
-                if piece != self._trie.absent:
-                    reached = score + self._trie.scores.item(piece)
-                    estimate = reached + self._forward.item(at - length)
-                    entry = (-estimate, next(newest), at - length, reached, (at, piece, tail))
-                    heapq.heappush(agenda, entry)
+        forward, slack = memoryview(self._forward), memoryview(self._slack)
+        order, hopeless = count(), -_IMPOSSIBLE // 2
+        agenda = [(-forward[end], next(order), end, None)]
+        while agenda and limit > 0:
+            cost, _, at, tail = heapq.heappop(agenda)
+            while at != start:
+                best = self._last_length.item(at)
+                if cost + slack[at] < hopeless:
+                    for length, piece in enumerate(self._ending[at].tolist(), start=1):
+                        if piece != self._trie.absent and length != best:
+                            score = self._trie.scores.item(piece)
+                            loss = forward[at] - forward[at - length] - score
+                            entry = (cost + loss, next(order), at - length, (at, piece, tail))
+                            heapq.heappush(agenda, entry)
+                    if len(agenda) > 2 * limit:
+                        agenda = sorted(agenda)[:limit]
+                        hopeless = agenda[-1][0]
+                tail, at = (at, self._ending.item(at, best - 1), tail), at - best
+            yield -cost, list(_unlinked(tail))
+            limit -= 1
 
     def _advance(self, ends: np.ndarray, reach: int) -> None:
         """Take the best arc into each of ``ends``, the longest on a tie."""
@@ -131,8 +159,29 @@ class Lattice:
         self._last_length[ends] = length = lengths[choice]
         totals[rows, choice] = _IMPOSSIBLE
         runner_up = totals[rows, totals.argmax(axis=1)]
+        self._slack[ends] = best - runner_up
         self._margin[ends] = np.minimum(self._margin[ends - length], best - runner_up)
 
+    def _advance_alone(self, first: int, last: int) -> None:
+        """``_advance`` over the positions of one string from ``first`` through ``last``."""
+        forward, margin = memoryview(self._forward), memoryview(self._margin)
+        slack, last_length = memoryview(self._slack), memoryview(self._last_length)
+        for block in range(first, last + 1, _POSITIONS_AT_ONCE):
+            pieces = self._ending[block : min(block + _POSITIONS_AT_ONCE, last + 1)]
+            rows, columns = np.nonzero(pieces != self._trie.absent)
+            scores = self._trie.scores[pieces[rows, columns]].tolist()
+            arcs = zip((columns + 1).tolist(), scores, strict=True)
+            for at, entering in enumerate(np.bincount(rows).tolist(), start=block):
+                best = runner_up = _IMPOSSIBLE
+                for length, score in islice(arcs, entering):
+                    total = forward[at - length] + score
+                    if total >= best:
+                        best, runner_up, chosen = total, best, length
+                    elif total > runner_up:
+                        runner_up = total
+                forward[at], last_length[at], slack[at] = best, chosen, best - runner_up
+                margin[at] = min(margin[at - chosen], best - runner_up)
+
 
 def _unlinked(tail: tuple | None) -> Iterator[Arc]:
     while tail:

@@ -3,11 +3,16 @@
 No piece reaches from a word into the space before the next, so a text's lattice is a chain of its
 words' lattices. Its best path is made of theirs, which are found once per distinct word. The next
 ``n - 1`` paths can differ from it only in the ``n - 1`` words whose second path is closest to their
-best, so the backward A* search runs over just those words.
+best, so the backward A* search runs over just those words. A long word, as in a script without
+spaces, is itself cut wherever no piece spans.
+
+A BPE model has no probabilities, only an order of merges. Those of its pieces are estimated from
+the texts to encode: from how often the ``sentencepiece`` library uses each in all of them.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby, islice
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wardmetrics.llm.common.batches import Columns, map_chunks, text_function
+from wardmetrics.llm.common.batches import (
+    Columns,
+    chunks,
+    map_chunks,
+    map_partitions,
+    text_function,
+)
 from wardmetrics.llm.common.memo import WordMemo
 from wardmetrics.llm.common.ragged import Ragged
 from wardmetrics.llm.common.vocabularies import read_vocabulary
@@ -32,8 +43,10 @@ _SPACE = ord(" ")
 _RESOLUTION = 2.0**-16
 # Like the library, score a character that has no piece this far below the least likely piece.
 _UNKNOWN_PENALTY = 10.0
-# Flattens the head of the Zipf-Mandelbrot law that turns merge ranks into probabilities.
-_RANK_OFFSET = 10
+# Every piece is counted this much more often than it was used.
+_SMOOTHING = 0.01
+# Words of more bytes than this are cut between characters that no piece has side by side.
+_LONG_WORD_BYTES = 64
 # A word's ids and two scores take more room than most things that are remembered of words.
 _MEMO_WORDS = 2**20
 
@@ -44,24 +57,39 @@ _SCHEMA = (
 )
 
 
-def encode_n_best(docs: DataFrame, n: int = 4, model_path: str | None = None) -> DataFrame:
+def encode_n_best(docs: DataFrame, n: int = 4, model: "PieceModel | None" = None) -> DataFrame:
     """Give each row its ``doc_id`` and its text's ``n`` best segmentations, or all if it has fewer.
 
     The best has ``ids``, ``n_tokens`` and its log probability as ``score``; ``round_trip`` says
     whether those ids decode to the text. The others are ``alternatives`` in order, each a ``score``
     and ``edits`` to the best: from index ``at``, replace ``removed`` ids by ``ids``.
     Equal scores come in a fixed order. A null or empty text has one segmentation, without ids.
+    Time grows in proportion to a text's length, with or without spaces. ``model`` defaults to the
+    published one, fitted to ``docs``.
     """
     if n < 1:
         raise ValueError("Ask for at least one segmentation")
-    model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
+    shared = docs.sparkSession.sparkContext.broadcast(model or PieceModel.fit(docs))
 
     def encode_chunk(chunk: pa.RecordBatch) -> Columns:
-        return {"doc_id": chunk["doc_id"], **model.value.encode(chunk["text"], n)}
+        return {"doc_id": chunk["doc_id"], **shared.value.encode(chunk["text"], n)}
 
     return map_chunks(docs.select("doc_id", "text"), encode_chunk, _SCHEMA)
 
 
+def encode_by_merges(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Give each row its ``doc_id`` and the ``ids`` of the ``sentencepiece`` library itself.
+
+    Use these for a model that was trained on the library's ids. A null or empty text has none.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
+
+    def encode_chunk(chunk: pa.RecordBatch) -> Columns:
+        return {"doc_id": chunk["doc_id"], "ids": shared.value.merged_ids(chunk["text"]).to_arrow()}
+
+    return map_chunks(docs.select("doc_id", "text"), encode_chunk, "doc_id long, ids array<int>")
+
+
 def expand_alternatives(encoded: DataFrame) -> DataFrame:
     """One row per segmentation of ``encode_n_best``: ``doc_id``, ``rank``, ``score``, ``ids``."""
 
@@ -84,12 +112,12 @@ def decode_ids(ids: Column | str, model_path: str | None = None) -> Column:
 class PieceModel:
     """The pieces and scores of a SentencePiece model.
 
-    A unigram model's scores are log probabilities. A BPE model's only rank its merges, so its
-    pieces get probabilities by Zipf's law, and its best path need not be the one merging gives.
+    A unigram model's scores are log probabilities. A BPE model's pieces get theirs from ``counts``,
+    and are equally likely without; its best path is not always the one that merging gives.
     Text is not normalised, so with byte fallback every text decodes to exactly itself.
     """
 
-    def __init__(self, model_file: bytes):
+    def __init__(self, model_file: bytes, counts: np.ndarray | None = None):
         library = SentencePieceProcessor(model_proto=model_file)
         pieces = library.id_to_piece(list(range(len(library))))
         kinds = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
@@ -102,13 +130,20 @@ class PieceModel:
             raise ValueError("Models whose pieces span several words are not supported")
 
         numbers = list(normal.values())
-        logs = _log_probabilities(np.array(library.get_score(numbers)))
+        logs = np.array(library.get_score(numbers))
+        self.needs_counts = (logs == np.round(logs)).all()
+        if self.needs_counts:
+            uses = (np.zeros(len(pieces)) if counts is None else counts)[numbers] + _SMOOTHING
+            logs = np.log(uses / uses.sum())
         scores = np.zeros(len(pieces), np.int64)
         scores[numbers] = np.rint(logs / _RESOLUTION)
         self.trie = PieceTrie(normal, scores, scores.min() - int(_UNKNOWN_PENALTY / _RESOLUTION))
         self._opens_with_space = library.normalize("a") != "a"
         self._byte_ids = np.array(library.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)]))
 
+        self._model_file = model_file
+        self._joined = np.unique([ord(a) << 21 | ord(b) for p in normal for a, b in pairwise(p)])
+
         spelling = {number: piece.encode() for piece, number in normal.items()}
         for byte, number in enumerate(self._byte_ids.tolist()):
             spelling[number] = bytes([byte]) if library.is_byte(number) else b""
@@ -119,16 +154,43 @@ class PieceModel:
     def load(cls, path: str | None = None) -> "PieceModel":
         return cls(read_vocabulary(path, DEFAULT_MODEL))
 
+    @classmethod
+    def fit(cls, docs: DataFrame, path: str | None = None) -> "PieceModel":
+        """The model at ``path``, with its pieces counted in all of ``docs`` if it needs that."""
+        model = cls.load(path)
+        if not model.needs_counts:
+            return model
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            totals = np.zeros(shared.value.trie.unknown, np.int64)
+            for chunk in chunks(batches):
+                totals += np.bincount(
+                    shared.value.merged_ids(chunk["text"]).values, None, len(totals)
+                )
+            yield {"id": np.flatnonzero(totals), "count": totals[totals > 0]}
+
+        partial = map_partitions(docs.select("text"), count, "id long, count long")
+        ids, counts = partial.groupBy("id").sum("count").toArrow().columns
+        return cls(
+            model._model_file, np.bincount(ids.to_numpy(), counts.to_numpy(), model.trie.unknown)
+        )
+
+    def merged_ids(self, texts: pa.Array) -> Ragged:
+        """The ids that the library gives each text, asking it once per distinct word."""
+        words = self._words(utf8_bytes(texts))
+        return self._library_memo.lookup(words)[0].merge_rows(words.offsets)
+
     def encode(self, texts: pa.Array, n: int) -> Columns:
         """The columns of ``encode_n_best`` for an array of texts."""
         content = utf8_bytes(texts)
-        words = self._words(content)
+        words = self._shortened(self._words(content))
         word_ids, scores, margins = self._memo.lookup(words)
         ids, totals = word_ids.merge_rows(words.offsets), words.by_text(scores).sums()
 
         contested = _least(words.by_text(margins), n - 1)
         spelled = code_points(words.strings(contested.values))
-        lattice = Lattice(self.trie, spelled.merge_rows(contested.offsets))
+        lattice = Lattice(self.trie, spelled.merge_rows(contested.offsets), spelled)
         word_at = spelled.with_values(contested.values[spelled.owners])
         word_at = word_at.merge_rows(contested.offsets).append_to_rows(-1).values.tolist()
 
@@ -140,7 +202,7 @@ class PieceModel:
             return {"at": start, "removed": end - start, "ids": self._ids_of(arcs, lattice)}
 
         def alternatives(text: int) -> list[dict]:
-            paths = islice(lattice.paths(text), n)
+            paths = lattice.paths(text, n)
             (top, best), *others = [(score, by_word(arcs)) for score, arcs in paths]
             return [
                 {
@@ -186,6 +248,28 @@ class PieceModel:
         cuts = np.flatnonzero(is_cut)
         return Words(texts, cuts[:-1], cuts[1:])
 
+    def _shortened(self, words: Words) -> Words:
+        long = np.flatnonzero(words.ends - words.starts > _LONG_WORD_BYTES)
+        if not len(long):
+            return words
+        places = Ragged.ranges(words.starts[long], words.ends[long] - words.starts[long]).values
+        places = places[words.texts.values[places] & 0xC0 != 0x80]
+        points = code_points(words.strings(long)).values.astype(np.int64)
+        apart = places[1:][~np.isin(points[:-1] << 21 | points[1:], self._joined)]
+        cuts = np.union1d(np.append(words.starts, words.ends[-1]), apart)
+        return Words(words.texts, cuts[:-1], cuts[1:])
+
+    @cached_property
+    def _library_memo(self) -> WordMemo:
+        library = SentencePieceProcessor(model_proto=self._model_file, num_threads=1)
+        added = int(self._opens_with_space)
+
+        def merge(words: pa.Array) -> list[Ragged]:
+            bare = pc.utf8_slice_codeunits(words, added).to_numpy(zero_copy_only=False).tolist()
+            return [Ragged.from_lists(library.encode(bare), np.min_scalar_type(len(library)))]
+
+        return WordMemo(merge, _MEMO_WORDS)
+
     @cached_property
     def _memo(self) -> WordMemo:
         return WordMemo(self._segment_words, _MEMO_WORDS)
@@ -214,14 +298,6 @@ class PieceModel:
         return ids
 
 
-def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """The scores themselves, unless they are whole numbers: the ranks of pieces listed in order."""
-    if (scores != np.round(scores)).any():
-        return scores
-    weights = 1 / (np.arange(len(scores)) + _RANK_OFFSET)
-    return np.log(weights / weights.sum())
-
-
 def _least(rows: Ragged, count: int) -> Ragged:
     """The places, in order, of each row's ``count`` least values; the first ones on a tie."""
     left, taken = rows.values.copy(), np.iinfo(rows.values.dtype).max
