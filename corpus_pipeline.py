@@ -2,9 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder, which
 holds ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
-were given, whatever their names. An empty table passes through every stage.
+were given, whatever their names. An empty table passes through every stage, and a text of any
+length is processed whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmetrics.llm.common.documents import read_table
@@ -13,13 +16,14 @@ from wardmetrics.llm.near_duplicates import drop_near_duplicates
 from wardmetrics.llm.quality_classifier import QualityClassifier
 from wardmetrics.llm.segmentation import encode_n_best
 from wardmetrics.llm.suffix_array import without_repeats
-from wardmetrics.storage.scratch import materialize
+from wardmetrics.storage.scratch import materialize_only, release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the labelled ones, rejects.
 
     A null text is judged as an empty one, and repeated rows alike. Without labels all rows stay.
+    A very long text gives a passage to training, and is judged on all its passages.
     """
     return QualityClassifier.fit(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
@@ -28,6 +32,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Of documents that share four fifths of their five-word shingles, keep the least id.
 
     One of repeated rows stays, and a missing id loses to any other. Rows without words all stay.
+    Long texts are compared on all their shingles.
     """
     return drop_near_duplicates(docs)
 
@@ -35,18 +40,22 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that a document of lower id has, and update ``n_chars``.
 
-    A document that loses all its words goes. Null and empty texts stay as they are.
+    A document that loses all its words goes. Null and empty texts stay as they are, and long ones
+    are searched to their end.
     """
     return without_repeats(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text contains a benchmark item. Null and empty texts stay."""
+    """Drop every row with a benchmark item, however far down. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its best piece ids and their alternatives; none for a null or empty text."""
+    """Give every row its best piece ids and their alternatives.
+
+    A null or empty text has none. A long one takes time in proportion, even without spaces.
+    """
     return encode_n_best(docs)
 
 
@@ -60,8 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet and read by the next.
+
+    Once it is stored, the stage's input and working tables are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_only(spark, partial(stage, spark, docs, sf_dir))
+        release(given)
     return docs
