@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage and whole."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,9 +39,19 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_planted_case_is_dealt_with_and_clean_documents_stay(spark, folder):
+def test_each_planted_case_is_dealt_with_and_only_one_stage_stays_on_disk(
+    spark, folder, monkeypatch, tmp_path
+):
+    def counting(stage, *arguments):
+        tables_on_disk.append(len(list(tmp_path.glob("*/rows"))))
+        return stage(*arguments)
+
+    tables_on_disk = []
+    monkeypatch.setattr("wardmetrics.storage.scratch.shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr("corpus_pipeline.STAGES", [(n, partial(counting, s)) for n, s in STAGES])
     expected = [*enumerate(CLEAN), (52, PLANTED[52]), (53, prose(53, 100))]
     assert rows(run(spark, folder).select("doc_id", decode_ids("ids"))) == expected
+    assert tables_on_disk == [0, 1, 1, 1, 1] and len(list(tmp_path.glob("*/rows"))) == 1
 
 
 def test_a_cut_text_has_its_new_length(spark, folder):
