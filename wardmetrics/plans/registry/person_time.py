@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import first_day, last_day, year_range
 from wardmetrics.operators import intervals
+from wardmetrics.operators.as_of import join_as_of
 from wardmetrics.operators.skew import HotKeys, gather, lookup_join, spread_join
 from wardmetrics.plans.pathways.episodes import episodes
 from wardmetrics.plans.registry.population import real_persons
@@ -50,16 +51,23 @@ def residence_spells(beneficiaries: DataFrame, years: Sequence[int]) -> DataFram
 def resident_admissions(data: HospitalData, spells: DataFrame) -> DataFrame:
     """Each care episode that begins during a spell of a holder of its patient id, with that spell.
 
-    It counts once, for the least of those persons.
+    It counts once, for the least of those persons. A person's spells adjoin, so the person is found
+    from one interval and only then the spell: many ids are never multiplied by many moves.
     """
+    lives = spells.groupBy("person_id").agg(
+        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
+    )
     holders = data.usable(data.beneficiaries).select("person_id", "patient_id").distinct()
     hot = HotKeys.find(data.beneficiaries, "person_id")
-    resident = F.struct("person_id", "department", "sex", "birth_year").alias("resident")
-    held = spread_join(holders, spells, ["person_id"], hot=hot)
-    held = materialize(held.select("patient_id", "start_date", "end_date", resident))
+    held = materialize(spread_join(holders, lives, ["person_id"], hot=hot))
     admissions = episodes(data).select("patient_id", F.col("start_date").alias("admitted"))
-    attributed = intervals.least_covering(admissions, held, ["patient_id"], "admitted", "resident")
-    return attributed.select("admitted", "resident.*")
+    attributed = intervals.least_covering(admissions, held, ["patient_id"], "admitted", "person_id")
+    attributed = materialize(attributed.drop("patient_id"))
+
+    spell = F.struct("department", "sex", "birth_year").alias("spell")
+    moves = spells.select("person_id", F.col("start_date").alias("admitted"), spell)
+    placed = join_as_of(attributed, moves, ["person_id"], "admitted", "spell")
+    return placed.select("admitted", "spell.*")
 
 
 def admission_strata(data: HospitalData, years: Sequence[int] = RATE_YEARS) -> DataFrame:
