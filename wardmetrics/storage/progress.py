@@ -35,6 +35,7 @@ class Progress:
     ):
         self._spark = output.spark
         self._folder = output.path("_progress", job)
+        self._can_resume = not output.temporary
         self._depends_on = depends_on
         self._per_step = per_step or {}
 
@@ -55,8 +56,12 @@ class Progress:
         """Call ``work`` on the unfinished steps, ``per_pass`` at a time, recording each pass.
 
         Passes overlap, so that the cluster is busy while one of them plans or commits. None is
-        begun after one has failed.
+        begun after one has failed. A temporary output cannot be resumed, so it takes one pass and
+        its input is scanned once.
         """
+        if not self._can_resume:
+            work(list(steps))
+            return
         failed = threading.Event()
 
         def run(batch: Sequence[Step]) -> None:
