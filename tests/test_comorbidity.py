@@ -8,12 +8,14 @@ from tests.support import rows, table
 from wardmetrics import HospitalData
 from wardmetrics.functions import charlson
 from wardmetrics.jobs.comorbidity import stay_comorbidity_score
+from wardmetrics.jobs.population import population_checks
 from wardmetrics.plans.comorbidity import persons
 from wardmetrics.plans.comorbidity.evidence import drug_evidence
 from wardmetrics.plans.comorbidity.stays import (
     stay_comorbidity_as_written,
     stay_lookback_comorbidity,
 )
+from wardmetrics.plans.registry.identity import person_identity_clusters
 from wardmetrics.plans.registry.population import crosswalk, population
 
 MAY = ("2023-05-01", "2023-05-03")
@@ -173,3 +175,32 @@ def test_drug_evidence_keeps_every_row_of_a_treatment_with_enough_distinct_dates
         *[("other packs", "diabetes_other", 3, month) for month in (2, 3, 4)],
         *[("three dates", "dementia", 3, month) for month in (None, 1, 2, 2, 3)],
     ]
+
+
+def test_population_checks_count_identifiers_under_the_latest_levels_null_included(spark, tmp_path):
+    tables = Tables()
+    tables.person("two ids", "2014-01-01", patient_id="older", id_status="01", department="029")
+    tables.person("two ids", sex="2", department="035")
+    tables.person("unconfirmed", id_status="03", sex="2")
+    tables.person("no status", id_status=None, department="035")
+    tables.person("undated", None, sex="1")
+    assert rows(population_checks(spark, tables.write(tmp_path))) == [
+        ("department", None, None, 1),
+        ("department", "035", None, 3),
+        ("id_status", None, True, 1),
+        ("id_status", "00", False, 2),
+        ("id_status", "03", True, 1),
+        ("sex", None, None, 1),
+        ("sex", "2", None, 3),
+    ]
+
+
+def test_shared_ids_chain_persons_together_but_not_twins_or_placeholders(spark, tmp_path):
+    tables, unknown = Tables(), "xxxxxxxxxxxxxxxxx"
+    held = [("a", "one", 1), ("b", "one", 1), ("b", "two", 1), ("c", "two", 1), ("twin", "one", 2)]
+    held += [("d", unknown, 1), ("e", unknown, 1), ("f", "three", None), ("g", "three", None)]
+    for person, patient, rank in held:
+        tables.person(person, patient_id=patient, twin_rank=rank)
+    alone = [(person, person, 1) for person in ("d", "e", "f", "g", "twin")]
+    found = rows(person_identity_clusters(spark, tables.write(tmp_path)))
+    assert found == [*[(person, "a", 3) for person in "abc"], *alone]

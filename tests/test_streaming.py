@@ -3,12 +3,13 @@
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import Tables, day
+from tests.builders import FACILITY, Tables, day
 from tests.support import assert_matches_sql, data_files, rows, stopping_at
 from wardmetrics.catalog import runnables
 from wardmetrics.definitions import sql_definition
@@ -122,7 +123,7 @@ def test_a_batch_of_one_patient_reads_and_writes_one_partition(spark, tmp_path):
     assert [path.name for path in output.glob("*/*-changes/*/_part=*")] == [f"_part={own}"] * 2
 
 
-def test_late_claim_joins_two_spells(spark, tmp_path):
+def test_late_claim_joins_two_spells_without_reading_the_table(spark, tmp_path):
     tables = Tables()
     dates = [day("2016-01-01"), day("2016-06-29"), day("2016-03-31")]
     for date in dates:
@@ -130,7 +131,15 @@ def test_late_claim_joins_two_spells(spark, tmp_path):
     later = hold_back(tables, "care_findings")
     landing, output = tmp_path / "landing", tmp_path / "out"
     assert stream_treatment_spells(spark, tables.write(landing), output).count() == 2
-    joined = stream_treatment_spells(spark, later.write(landing, "late"), output)
+
+    # The stored spells are deliberately corrupted for a while, so reading them would fail.
+    stored = {file: file.read_bytes() for file in data_files(output)}
+    for file in stored:
+        file.write_bytes(b"unreadable")
+    stream_treatment_spells(spark, later.write(landing, "late"), output)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    joined = VersionedTable(OutputFolder(spark, output), "treatment_spells").read()
     assert rows(joined) == [("p", 5, dates[0], dates[1], 3)]
 
 
@@ -144,3 +153,66 @@ def test_stop_between_two_tables_loses_no_waiting_half(spark, tmp_path):
     with stopping_at(VersionedTable, "update", call=1):
         stream_surgery_volumes(spark, landing, output)
     assert rows(stream_surgery_volumes(spark, landing, output), "total", "same_day") == [(1, 1)]
+
+
+def in_two_deliveries(spark, name: str, tables: Tables, folder: Path):
+    """The result of a stream whose last row comes after the others."""
+    later, job = hold_back(tables, STREAMED_TABLES[name][0]), runnables()[name]
+    job(spark, tables.write(folder / "landing"), folder / "out")
+    return job(spark, later.write(folder / "landing", "late"), folder / "out")
+
+
+def test_a_record_gets_the_first_reason_that_applies_and_is_late_after_sixty_days(spark, tmp_path):
+    tables, dates = Tables(), ("2020-01-01", "2020-01-02")
+    tables.stay(None, *dates, admit_date=None)
+    tables.stay(None, *dates[::-1])
+    tables.stay("xxxxxxxxxxxxxxxxx", *dates)
+    tables.stay("p", *dates, nir_ret="1")
+    tables.stay("p", *dates, art_51_ret="1", received_at=datetime(2020, 3, 2, 23))
+    tables.stay("p", *dates, received_at=datetime(2020, 3, 3))
+    assert rows(in_two_deliveries(spark, "stream_stay_ingest", tables, tmp_path)) == [
+        (2020, "accepted", 2, 1, day("2020-03-03")),
+        (2020, "reversed", 1, 0, day("2020-01-21")),
+        (2020, "undated", 1, 0, day("2020-01-22")),
+        (2020, "unlinked", 2, 0, day("2020-01-22")),
+    ]
+
+
+def test_a_late_discharge_adds_to_its_week_from_sunday(spark, tmp_path):
+    tables = Tables()
+    for admitted, discharged in [("01", "07"), ("05", "08"), ("09", "08"), ("01", "01")]:
+        tables.stay("p", f"2020-03-{admitted}", f"2020-03-{discharged}")
+    assert rows(in_two_deliveries(spark, "stream_weekly_discharges", tables, tmp_path)) == [
+        (FACILITY, day("2020-03-01"), 2, 1, 6),
+        (FACILITY, day("2020-03-08"), 1, 0, 3),
+    ]
+
+
+def test_a_late_stay_adds_to_days_already_counted_against_each_years_beds(spark, tmp_path):
+    tables = Tables()
+    tables.add("unit_beds", file_year=2019, facility_id=FACILITY, unit_type="01A", bed_count=4)
+    tables.stay("p", "2019-12-30", "2019-12-31")
+    tables.stay("q", "2019-12-31", "2020-01-01")
+    days = in_two_deliveries(spark, "stream_bed_occupancy", tables, tmp_path)
+    assert rows(days, "census_date", "patients", "occupancy") == [
+        (day("2019-12-30"), 1, 0.25),
+        (day("2019-12-31"), 2, 0.5),
+        (day("2020-01-01"), 1, None),
+    ]
+
+
+def test_a_newer_record_replaces_tied_demographics_on_every_identifier(spark, tmp_path):
+    tables = Tables()
+    tables.person("undated", None)
+    for person in ("tied", "moved"):
+        for department in ("029", "035"):
+            tables.person(person, "2015-01-01", department=department)
+    tables.person("moved", None, patient_id="older id", department="022")
+    tables.person("moved", "2016-01-01", department="056")
+    members = in_two_deliveries(spark, "stream_study_population", tables, tmp_path)
+    assert rows(members, "person_id", "patient_id", "department") == [
+        ("moved", "moved", "056"),
+        ("moved", "older id", "056"),
+        ("tied", "tied", "029"),
+        ("tied", "tied", "035"),
+    ]

@@ -68,7 +68,8 @@ def stream_treatment_spells(
     """Keep in ``treatment_spells`` the runs of dispensings at most ``days`` apart.
 
     A late claim may extend a spell or join two, so a batch replaces all the spells of the
-    persons and conditions that it touches.
+    persons and conditions that it touches. The stream's state tells which those are, and on which
+    dates a spell can no longer begin, so the stored table is not looked up.
     """
     dates = (
         HospitalData(spark, data_dir)
@@ -84,6 +85,7 @@ def stream_treatment_spells(
 
     def apply(batch: DataFrame, version: int) -> None:
         dated = batch.select(*CONDITION, F.explode("dates").alias("care_date"))
-        table.update_groups(batch.select(*CONDITION), spells(dated, days), version)
+        current = spells(dated, days)
+        table.update(current, dated.toDF(*key).subtract(current.select(*key)), version)
 
     return maintain(table, dates, apply, pace)
