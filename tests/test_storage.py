@@ -1,5 +1,6 @@
 """Output tables, progress records, versioned tables and scratch space."""
 
+import os
 from contextlib import suppress
 from itertools import count
 from pathlib import Path
@@ -141,6 +142,19 @@ def test_copies_that_other_applications_wrote_are_named_when_expired_but_not_rem
     assert expired == [[(1, 0)], [(1, 1)]]
 
 
+@pytest.mark.parametrize("most_walked", [500, 1])
+def test_a_fingerprint_changes_with_any_file_however_they_are_listed(
+    spark, tmp_path, monkeypatch, most_walked
+):
+    monkeypatch.setattr(files, "_MAX_WALKED_FILES", most_walked)
+    for name in ("a", "year=1/b", "year=1/c"):
+        files.write_text(spark, f"{tmp_path}/{name}", "same")
+    before = files.fingerprint(spark, tmp_path)
+    assert files.fingerprint(spark, tmp_path) == before
+    os.utime(tmp_path / "year=1" / "b", (0, 0))
+    assert files.fingerprint(spark, tmp_path) != before
+
+
 def test_a_step_is_finished_only_after_success_and_for_the_same_inputs(output):
     progress, other = Progress(output, "job", "input"), Progress(output, "job", "other input")
     with progress.running(1, 2):

@@ -4,6 +4,10 @@ import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+# More files than this are described by a Spark job rather than one after the other.
+_MAX_WALKED_FILES = 500
 
 
 def join(folder: str, *names: str) -> str:
@@ -45,7 +49,10 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     pending, entries = [location] if system.exists(location) else [], []
     while pending:
-        for status in system.listStatus(pending.pop()):
+        statuses = system.listStatus(pending.pop())
+        if len(entries) + len(pending) + len(statuses) > _MAX_WALKED_FILES:
+            return _fingerprint_by_job(spark, path)
+        for status in statuses:
             if status.isDirectory():
                 pending.append(status.getPath())
             else:
@@ -54,6 +61,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
 
 
+def _fingerprint_by_job(spark: SparkSession, path: str) -> str:
+    """No file is opened, as its content is not selected."""
+    listed = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    hashed = F.xxhash64("path", "length", "modificationTime").cast("decimal(20, 0)")
+    count, total = listed.agg(F.count("*"), F.sum(hashed)).first()
+    return hashlib.sha256(f"{count} {total}".encode()).hexdigest()
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
