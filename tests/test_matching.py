@@ -8,7 +8,7 @@ import pytest
 from tests.builders import Tables, day
 from tests.support import rows, sql_rows, table
 from wardmetrics.definitions import sql_definition
-from wardmetrics.jobs.cohorts import matched_controls
+from wardmetrics.jobs.cohorts import matched_controls, matched_outcomes
 from wardmetrics.operators.matching import match_within_caliper
 
 UNITS = "id string, group string, value int, is_case boolean"
@@ -114,6 +114,27 @@ def test_who_is_a_case_and_who_may_be_a_control(spark, tmp_path):
     assert rows(overall, "cases", "pairs", "same_year_pairs", "mean_birth_gap") == [(4, 2, 1, 1.0)]
 
 
+def test_pairs_are_compared_on_the_following_year(spark, tmp_path):
+    tables = Tables()
+    for person, born in {
+        "a": 1950, "a control": 1950, "b": 1970, "b control": 1970, "c": 1990
+    }.items():
+        died = {"a": day("2018-12-31"), "b control": day("2019-01-01")}.get(person)
+        tables.person(person, sex="1", department="035", birth_year=born, death_date=died)
+    tables.person("a", None, patient_id="older id")
+    for patient in "abc":
+        tables.stay(patient, "2017-12-30", "2018-01-02", ghm="08C481")
+    tables.stay("a", "2018-05-01", "2018-05-04")
+    tables.stay("a", "2018-05-04", "2018-05-05")
+    tables.stay("older id", "2018-12-31", "2019-01-05")
+    tables.stay("b control", "2018-07-01", "2018-07-04")
+    assert rows(matched_outcomes(spark, tables.write(tmp_path))) == [
+        ("admissions", 2, 1.0, 0.5, 0.5, pytest.approx(1.5)),
+        ("dead", 2, 0.5, 0.0, 0.5, pytest.approx(0.5)),
+        ("hospital_days", 2, 5.0, 2.0, 3.0, pytest.approx(5.0)),
+    ]
+
+
 def test_the_cohort_is_a_greatest_matching_in_any_row_order(
     spark, sample_dir, shuffled_dir, awkward_dir
 ):

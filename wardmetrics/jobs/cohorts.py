@@ -70,3 +70,23 @@ def matched_controls(
         pairs = output.replace_year("matched_cohort", pairs, "study_year", year)
     output.replace_year("matching_balance", controls.balance(pairs), "study_year", year)
     return pairs.drop("control_birth_year")
+
+
+def matched_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = STUDY_YEAR,
+    caliper: int = controls.CALIPER_YEARS,
+    file_years: Sequence[int] = SURGERY_YEARS,
+) -> DataFrame:
+    """Compare the persons operated on in a year with their matched controls, over the next year.
+
+    The outcomes are ``admissions``, ``hospital_days`` and being ``dead`` by the end of that year.
+    The cohort is stored as by ``matched_controls``, and that year of ``matched_outcomes`` replaced.
+    """
+    pairs = matched_controls(spark, data_dir, output_dir, year, caliper, file_years)
+    data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
+    with scratch_scope():
+        compared = controls.later_outcomes(data, pairs, year + 1)
+        return output.replace_year("matched_outcomes", compared, "study_year", year)

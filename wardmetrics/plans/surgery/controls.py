@@ -1,16 +1,23 @@
 """Persons operated on in a year, each beside a like person who was not."""
 
+import calendar
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.dates import first_day, last_day
+from wardmetrics.functions.logic import holds, sum_where
+from wardmetrics.functions.reshape import fan_out
+from wardmetrics.operators.intervals import activity_ahead
 from wardmetrics.operators.matching import match_within_caliper
 from wardmetrics.operators.skew import spread_join
 from wardmetrics.plans.comorbidity.persons import scored_population
+from wardmetrics.plans.pathways.episodes import episodes
+from wardmetrics.plans.registry.population import real_persons
 from wardmetrics.plans.surgery.volumes import SURGERY_YEARS, find_surgical_stays
 from wardmetrics.sources.tables import HospitalData
+from wardmetrics.storage.scratch import materialize
 
 # What a case and their control have in common, and by how much their birth years may differ.
 MATCHED_ON = ["sex", "department", "score"]
@@ -60,3 +67,50 @@ def balance(pairs: DataFrame) -> DataFrame:
         F.avg(gap).alias("mean_birth_gap"),
         F.try_divide(F.avg(gap), F.stddev_pop("birth_year")).alias("standardised_birth_gap"),
     )
+
+
+def later_outcomes(data: HospitalData, pairs: DataFrame, year: int) -> DataFrame:
+    """Compare stored ``matched_pairs`` on what befell them in a later calendar ``year``.
+
+    A person has the stays of all their patient ids. Per ``outcome``, the mean ``difference`` within
+    pairs comes with its standard ``error``.
+    """
+    roles = fan_out(
+        dict(pair=F.col("person_id"), member=F.col("person_id"), is_case=True),
+        dict(pair=F.col("person_id"), member=F.col("control_id"), is_case=False),
+    )
+    members = pairs.dropna(subset="control_id").select(roles, first_day(year).alias("opens"))
+    members = members.withColumnRenamed("member", "person_id")
+    holders = data.usable(data.beneficiaries).select("person_id", "patient_id").distinct()
+    holders = materialize(spread_join(holders, members, ["person_id"], "left_semi"))
+
+    # An id has one episode a day at most, which bounds what each of its holders is joined with.
+    in_year = (F.col("end_date") >= first_day(year)) & (F.col("start_date") <= last_day(year))
+    care = spread_join(holders, episodes(data).where(in_year), ["patient_id"])
+    activity = activity_ahead(members, care, ["person_id"], "opens", 365 + calendar.isleap(year))
+    deaths = real_persons(data.beneficiaries).select("person_id", "death_date")
+    outcomes = {
+        "admissions": F.col("begun"),
+        "hospital_days": F.col("covered_days"),
+        "dead": holds(F.col("death_date") <= last_day(year)),
+    }
+    values = fan_out(*[dict(outcome=name, value=v.cast("long")) for name, v in outcomes.items()])
+    gap = F.col("case") - F.col("control")
+    return (
+        members.join(activity, ["person_id", "opens"])
+        .join(deaths, "person_id")
+        .select("pair", "is_case", values)
+        .groupBy("pair", "outcome")
+        .agg(
+            sum_where(F.col("is_case"), F.col("value")).alias("case"),
+            sum_where(~F.col("is_case"), F.col("value")).alias("control"),
+        )
+        .groupBy("outcome")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.avg("case").alias("case_mean"),
+            F.avg("control").alias("control_mean"),
+            F.avg(gap).alias("difference"),
+            (F.stddev(gap) / F.sqrt(F.count("*"))).alias("error"),
+        )
+    )
