@@ -8,5 +8,7 @@ awkward cases, except where one says otherwise:
 - Every input row gets a result, including repeated rows and rows without an id.
 - Other columns are never read, whatever their names. An empty table gives an empty result.
 
+The URL filters and the vector codes take other tables, and state their own rules.
+
 Nothing else in the library depends on this package.
 """
