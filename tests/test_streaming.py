@@ -216,3 +216,18 @@ def test_a_newer_record_replaces_tied_demographics_on_every_identifier(spark, tm
         ("tied", "tied", "029"),
         ("tied", "tied", "035"),
     ]
+
+
+def test_a_late_claim_moves_the_qualifying_day_earlier(spark, tmp_path):
+    tables = Tables()
+    claims = [("repeats", 5, None, month) for month in (1, 1, 2)]
+    claims += [("mixed packs", 10, pack, month) for month, pack in enumerate(["GC", "PC", None], 1)]
+    claims += [("large packs", 10, "GC", month) for month in (3, 6, 9)]
+    claims += [("late", 6, None, month) for month in (2, 5, 8, 1)]
+    for person, category, pack, month in claims:
+        dated = {"pack": pack, "care_date": day(f"2016-0{month}-01")}
+        tables.add("care_findings", person_id=person, origin="ATC", category=category, **dated)
+    assert rows(in_two_deliveries(spark, "stream_drug_evidence", tables, tmp_path)) == [
+        ("large packs", 10, day("2016-06-01")),
+        ("late", 6, day("2016-05-01")),
+    ]
