@@ -65,8 +65,9 @@ def _rows_in_footers(spark: SparkSession, relation) -> float:
         return math.inf
     if len(paths := relation.inputFiles()) > _MAX_FOOTERS:
         return spark._jsparkSession.baseRelationToDataFrame(relation).count()
-    apache, to_uri = spark._jvm.org.apache, spark._jvm.java.net.URI
-    to_path, open_file = apache.hadoop.fs.Path, apache.parquet.hadoop.ParquetFileReader.open
+    java_class = partial(getattr, spark._jvm)
+    to_uri, to_path = java_class("java.net.URI"), java_class("org.apache.hadoop.fs.Path")
+    open_file = java_class("org.apache.parquet.hadoop.ParquetFileReader").open
     settings = spark._jsc.hadoopConfiguration()
     total = 0
     for path in paths:
