@@ -2,8 +2,11 @@
 
 import os
 import random
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from contextlib import contextmanager
+from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +22,7 @@ from wardmetrics.storage.versioned import VersionedTable, hashed
 from wardmetrics.streaming.activity import stream_surgery_volumes
 from wardmetrics.streaming.readmission import stream_readmission_alerts
 from wardmetrics.streaming.runner import Pace
+from wardmetrics.streaming.succession import new_openings, span_ends
 from wardmetrics.streaming.treatments import stream_treatment_spells
 
 STREAMED_TABLES = {
@@ -80,11 +84,12 @@ def test_shuffled_deliveries_and_a_replay_give_the_batch_result(runs, name):
     runs[name].result()
 
 
-def hold_back(tables: Tables, name: str) -> Tables:
-    """Move the last row of one table to a later delivery."""
+def hold_back(tables: Tables, name: str, count: int = 1) -> Tables:
+    """Move the last rows of one table to a later delivery."""
     later = Tables()
     later.rows.clear()
-    later.add(name, **tables.rows[name].pop())
+    for _ in range(count):
+        later.add(name, **tables.rows[name].pop())
     return later
 
 
@@ -100,27 +105,62 @@ def test_late_stay_withdraws_an_alert(spark, tmp_path):
     assert stream_readmission_alerts(spark, later.write(landing, "late"), output).isEmpty()
 
 
-def test_a_batch_of_one_patient_reads_and_writes_one_partition(spark, tmp_path):
-    tables = Tables()
-    for patient in map(str, range(40)):
-        tables.stay(patient, "2020-01-01", "2020-01-05")
-        tables.stay(patient, "2020-01-20", "2020-01-22")
-    later = hold_back(tables, "stay_links")
-    landing, output = tmp_path / "landing", tmp_path / "out"
-    assert stream_readmission_alerts(spark, tables.write(landing), output).count() == 39
-
-    # The other partitions are deliberately corrupted for a while, so reading any would fail.
-    (own,) = spark.sql(f"SELECT {hashed(spark, "'39'")}").first()
-    others = {f: f.read_bytes() for f in data_files(output) if f.parent.name != f"_part={own}"}
-    for file in others:
+@contextmanager
+def unreadable_tables(output: Path) -> Iterator[None]:
+    """Deliberately corrupt the stored tables for a while, so that reading them would fail."""
+    stored = {file: file.read_bytes() for file in data_files(output)}
+    assert stored
+    for file in stored:
         file.write_bytes(b"unreadable")
-    stream_readmission_alerts(spark, later.write(landing, "late"), output)
-    for file, content in others.items():
+    yield
+    for file, content in stored.items():
         file.write_bytes(content)
 
-    alerts = VersionedTable(OutputFolder(spark, output), "readmission_alerts").read()
-    assert len(others) > 10 and alerts.count() == 40
-    assert [path.name for path in output.glob("*/*-changes/*/_part=*")] == [f"_part={own}"] * 2
+
+def test_alerts_read_no_stored_table_and_write_only_their_patients_partitions(spark, tmp_path):
+    tables, patients = Tables(), list(map(str, range(40)))
+    for dates in [("2020-01-01", "2020-01-05"), ("2020-01-20", "2020-01-22")]:
+        for patient in patients:
+            tables.stay(patient, *dates)
+    one, many = hold_back(tables, "stay_links"), hold_back(tables, "stay_links", 39)
+    landing, output = tmp_path / "landing", tmp_path / "out"
+    tables.stay("early", "2019-01-01", "2019-01-02")
+    tables.stay("early", "2019-01-03", "2019-01-04")
+    assert stream_readmission_alerts(spark, tables.write(landing), output).count() == 1
+
+    for name, delivery in {"many": many, "one": one}.items():
+        with unreadable_tables(output):
+            stream_readmission_alerts(spark, delivery.write(landing, name), output)
+    assert VersionedTable(OutputFolder(spark, output), "readmission_alerts").read().count() == 41
+    (own,) = spark.sql(f"SELECT {hashed(spark, "'39'")}").first()
+    assert [path.name for path in output.glob("*/*2-changes/*/_part=*")] == [f"_part={own}"]
+
+
+def test_a_stay_nested_in_a_long_one_withdraws_an_alert_years_later(spark, tmp_path):
+    tables = Tables()
+    for patient in ("p", "q"):
+        tables.stay(patient, "1600-01-01", "2020-01-05")
+        tables.stay(patient, "2020-01-20", "2020-01-22")
+    tables.stay("p", "2014-03-01", "2014-03-02")
+    alerts = in_two_deliveries(spark, "stream_readmission_alerts", tables, tmp_path)
+    assert rows(alerts, "patient_id", "gap_days") == [("q", 15)]
+
+
+def test_spans_give_each_days_first_row_the_predecessor_that_sorting_does(spark):
+    draw, origin = random.Random(0), day("1970-01-01")
+    history = sorted(
+        (reach, origin + timedelta(draw.randint(-reach, reach)), number)
+        for reach in (0, 3, 40, 700, 130_000)
+        for number in range(120)
+    )
+    expected = [
+        (key, number, earlier)
+        for (owner, before, earlier), (key, date, number) in pairwise(history)
+        if owner == key and before < date
+    ]
+    given = spark.createDataFrame(history * 2, "key int, date date, number int")
+    openings = new_openings(span_ends(given, ["key"], ["date", "number"]), ["key"])
+    assert rows(openings, "key", "row.number", "previous.number") == sorted(expected)
 
 
 def test_late_claim_joins_two_spells_without_reading_the_table(spark, tmp_path):
@@ -132,13 +172,8 @@ def test_late_claim_joins_two_spells_without_reading_the_table(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "out"
     assert stream_treatment_spells(spark, tables.write(landing), output).count() == 2
 
-    # The stored spells are deliberately corrupted for a while, so reading them would fail.
-    stored = {file: file.read_bytes() for file in data_files(output)}
-    for file in stored:
-        file.write_bytes(b"unreadable")
-    stream_treatment_spells(spark, later.write(landing, "late"), output)
-    for file, content in stored.items():
-        file.write_bytes(content)
+    with unreadable_tables(output):
+        stream_treatment_spells(spark, later.write(landing, "late"), output)
     joined = VersionedTable(OutputFolder(spark, output), "treatment_spells").read()
     assert rows(joined) == [("p", 5, dates[0], dates[1], 3)]
 

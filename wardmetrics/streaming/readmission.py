@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.stays import HOME, well_chained
-from wardmetrics.operators.histories import previous
-from wardmetrics.plans.pathways.episodes import dated_stays, patient_histories
+from wardmetrics.plans.pathways.episodes import DATE_ORDER, dated_stays
 from wardmetrics.plans.readmission.rules import READMISSION_DAYS
 from wardmetrics.sources.schemas import DATE, INT, STAY_KEY, TEXT, stay_schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
+from wardmetrics.storage.scratch import materialize
 from wardmetrics.storage.versioned import VersionedTable, hashed
 from wardmetrics.streaming.runner import CATCH_UP, Pace, file_years, maintain
+from wardmetrics.streaming.succession import new_openings, span_ends
 
-HISTORY_SCHEMA = stay_schema(patient_id=TEXT, admit_date=DATE, discharge_date=DATE, entry_mode=TEXT)
+PATIENT = ["patient_id"]
+# Only a day's first stay can begin after its predecessor ended, so a day has one alert at most.
+ALERT_KEY = [*PATIENT, "admit_date"]
 ALERT_SCHEMA = stay_schema(
     patient_id=TEXT,
+    admit_date=DATE,
     gap_days=INT,
     previous_file_year=INT,
     previous_facility_id=TEXT,
@@ -23,17 +27,6 @@ ALERT_SCHEMA = stay_schema(
 )
 
 
-def find_alerts(stays: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """The stays begun from home 1 to ``days`` days after the end of the patient's previous one."""
-    before = {f"previous_{name}": previous(name) for name in [*STAY_KEY, "discharge_date"]}
-    return (
-        patient_histories(stays)
-        .scan(**before)
-        .rows.withColumn("gap_days", F.datediff("admit_date", "previous_discharge_date"))
-        .where((F.col("entry_mode") == HOME) & F.col("gap_days").between(1, days))
-    )
-
-
 def stream_readmission_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -43,20 +36,29 @@ def stream_readmission_alerts(
 ) -> DataFrame:
     """Keep the table ``readmission_alerts`` current as stays arrive out of order.
 
-    A late stay can create, change or withdraw another's alert, so each batch works out anew the
-    alerts of its patients. Their histories are kept in a table rather than in stream state, which
-    would have to hold a whole history in memory.
+    An alert is a stay begun from home 1 to ``days`` days after the end of the patient's previous
+    one; the table also has its ``admit_date``. A late stay can create, change or withdraw another's
+    alert. The stream's state tells which stays have a new predecessor, so a batch looks up neither
+    histories nor stored alerts, and reads ``stays`` only for the years of its possible alerts.
     """
     data, output = HospitalData(spark, data_dir), OutputFolder(spark, output_dir)
-    key, by_patient = ["patient_id", *STAY_KEY], hashed(spark, "patient_id")
-    histories = VersionedTable(output, "alert_histories", HISTORY_SCHEMA, key, by_patient)
-    alerts = VersionedTable(output, "readmission_alerts", ALERT_SCHEMA, key, by_patient)
+    by_patient = hashed(spark, *PATIENT)
+    table = VersionedTable(output, "readmission_alerts", ALERT_SCHEMA, ALERT_KEY, by_patient)
 
     def apply(batch: DataFrame, version: int) -> None:
-        summaries = HospitalData(spark, data_dir).of_files(file_years(batch)).stays
-        histories.update(batch.join(summaries, STAY_KEY, "left"), version=version)
-        patients = batch.select("patient_id")
-        alerts.update_groups(patients, find_alerts(histories.read(patients), days), version)
+        changed = materialize(_with_gaps(new_openings(batch, PATIENT)))
+        returns = changed.where(F.col("gap_days").between(1, days))
+        summaries = HospitalData(spark, data_dir).of_files(file_years(returns)).stays
+        from_home = summaries.where(F.col("entry_mode") == HOME).select(*STAY_KEY)
+        alerts = materialize(returns.join(from_home, STAY_KEY))
+        table.update(alerts, changed.join(alerts, ALERT_KEY, "left_anti"), version)
 
     links = data.stream("stay_links", pace.files_per_batch).where(well_chained())
-    return maintain(alerts, dated_stays(data.with_tables(stay_links=links)), apply, pace)
+    stays = dated_stays(data.with_tables(stay_links=links))
+    return maintain(table, span_ends(stays, PATIENT, DATE_ORDER), apply, pace).drop("admit_date")
+
+
+def _with_gaps(openings: DataFrame) -> DataFrame:
+    gap = F.datediff("row.admit_date", "previous.discharge_date").alias("gap_days")
+    previous = [F.col("previous")[name].alias(f"previous_{name}") for name in STAY_KEY]
+    return openings.select(*PATIENT, "row.*", gap, *previous)
