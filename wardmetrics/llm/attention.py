@@ -9,6 +9,7 @@ choices as the id carries bits, where a flat softmax would visit the whole vocab
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise, starmap
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from wardmetrics.llm.common.training import Weights
 # Attention logits are clipped to this size, so that their exponentials stay finite.
 _MAX_LOGIT = 30.0
 # Windows attended to at once, few enough for the processor's cache.
-_WINDOWS_PER_BATCH = 256
+_WINDOWS_PER_BATCH = 240
 
 
 @dataclass(frozen=True)
@@ -64,34 +65,26 @@ class Windows(NamedTuple):
 
 
 class _Attended(NamedTuple):
+    """What the backward pass needs of some windows. ``attention`` is by key, window and query."""
+
     rows: np.ndarray
     inputs: np.ndarray
-    queries: np.ndarray
     attention: np.ndarray
-    context: np.ndarray
-    states: np.ndarray
 
 
 class _Choices(NamedTuple):
-    """The choices on the paths of some distinct ids, with the weights of the wrong turn at each.
+    """The choices on the paths of some distinct ids.
 
-    ``by_id`` gives each id's slice of them, and its slice of the occurrences in order of id.
+    At each, the odds of the right turn are ``odds * exp(towards @ state)``. ``by_id`` gives each
+    id's slice of the choices, and its slice of the occurrences in order of id.
     """
 
     rows: np.ndarray
     turns: np.ndarray
-    against: np.ndarray
-    biases: np.ndarray
+    towards: np.ndarray
+    odds: np.ndarray
     by_id: Iterator[tuple[slice, slice]]
 
-    def one_in(self, path: slice, states: np.ndarray) -> np.ndarray:
-        """Per choice of a path and state, one over the probability of the right turn."""
-        odds = self.against[path].dot(states.T)
-        odds += self.biases[path]
-        np.exp(odds, odds)
-        odds += 1
-        return odds
-
 
 class Network:
     """The model's structure, which follows from each id's count. Weights are passed to it.
@@ -108,7 +101,7 @@ class Network:
         passed = np.bincount(paths.values, counts[paths.owners]) > 0
         self._paths = paths.with_values((np.cumsum(passed) * passed)[paths.values].astype(np.int32))
         self._biases = (odds[paths.values] * self._turns).astype(np.float32)
-        self._causal = np.tri(shape.window, dtype=np.float32)
+        self._path_biases = paths.with_values(self._biases).sums()
         rows = max(self._input_rows.max(), self._paths.values.max()) + 1
         self._pairs_of_row = np.arange(rows * shape.width // 2).reshape(rows, -1)
 
@@ -135,14 +128,11 @@ class Network:
         parts = [(opens_text, 0), (~opens_text, self.shape.window - self.shape.stride)]
         targets = [windows.targets[chosen, first:] for chosen, first in parts]
         states = np.empty((sum(map(np.size, targets)), self.shape.width), weights["ids"].dtype)
-        done, id_queries = 0, weights["ids"] @ weights["queries"]
-        for chosen, first in parts:
+        for (chosen, first), own in zip(parts, np.split(states, [targets[0].size]), strict=True):
             inputs = windows.inputs[chosen]
-            for start in range(0, len(inputs), _WINDOWS_PER_BATCH):
-                ids = inputs[start : start + _WINDOWS_PER_BATCH]
-                batch = self._attend(weights, id_queries, ids, first)
-                states[done : done + len(batch.states)] = batch.states
-                done += len(batch.states)
+            by_window = own.reshape(-1, self.shape.window - first, self.shape.width)
+            for batch in _batches(len(inputs)):
+                self._attend(weights, inputs[batch], by_window[batch])
 
         found = self._log_chances(weights, states, np.concatenate(targets, axis=None))
         result = np.empty(windows.own.shape)
@@ -152,41 +142,29 @@ class Network:
 
     def gradients(self, weights: Weights, windows: Windows) -> Weights:
         """The gradient of the summed negative log probability of the windows' own targets."""
-        id_queries = weights["ids"] @ weights["queries"]
-        cuts = np.arange(_WINDOWS_PER_BATCH, len(windows.own), _WINDOWS_PER_BATCH)
-        batches = [self._attend(weights, id_queries, ids) for ids in np.split(windows.inputs, cuts)]
-        states = np.concatenate([batch.states for batch in batches])
+        states = np.empty((*windows.own.shape, self.shape.width), weights["ids"].dtype)
+        batches = _batches(len(states))
+        attended = [self._attend(weights, windows.inputs[b], states[b]) for b in batches]
 
         sums = {name: np.zeros_like(values) for name, values in weights.items()}
-        to_states = self._pull_choices(weights, states, windows, sums["choices"])
-        by_input = {name: np.zeros_like(weights[name]) for name in ("ids", "positions")}
-        for batch, own in zip(batches, np.split(to_states, cuts * self.shape.window), strict=True):
-            self._backward(weights, batch, own, sums, by_input)
-        for name, to_queries in by_input.items():
-            sums[name] += to_queries @ weights["queries"].T
-            sums["queries"] += weights[name].T @ to_queries
+        to_states, places = self._pull_choices(weights, states, windows, sums["choices"])
+        for batch, forward in zip(batches, attended, strict=True):
+            self._backward(weights, forward, to_states.take(places[batch], axis=0), sums)
         return sums
 
-    def _attend(
-        self, weights: Weights, id_queries: np.ndarray, ids: np.ndarray, first: int = 0
-    ) -> _Attended:
-        """Masked attention over windows of ids, for their positions from ``first`` on.
-
-        A query is linear in its input, so each id's part of it is looked up in ``id_queries``.
-        """
-        rows = self._input_rows.take(ids)
+    def _attend(self, weights: Weights, ids: np.ndarray, states: np.ndarray) -> _Attended:
+        """Masked attention over windows of ids. Fills the ``states`` of their last positions."""
+        rows, first = self._input_rows.take(ids), self.shape.window - states.shape[1]
         inputs = weights["ids"].take(rows, axis=0)
         inputs += weights["positions"]
-        queries = id_queries.take(rows[:, first:], axis=0)
-        queries += weights["positions"][first:] @ weights["queries"]
-        attention = queries @ inputs.mT
+        attention = _products_by_key(inputs, inputs[:, first:], weights["queries"])
         np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, attention), attention)
-        attention *= self._causal[first:]
-        attention = np.einsum("wqk,wq->wqk", attention, 1 / np.einsum("wqk->wq", attention))
-        context = self._flat(attention @ inputs)
-        states = (context @ weights["values"]).reshape(queries.shape)
+        attention *= _causal_mask(self.shape.window, first)[:, : len(ids)]
+        attention /= attention.sum(axis=0)
+        context = attention.transpose(1, 2, 0) @ inputs
+        np.matmul(self._flat(context), weights["values"], self._flat(states))
         states += inputs[:, first:]
-        return _Attended(rows, inputs, queries, attention, context, self._flat(states))
+        return _Attended(rows, inputs, attention)
 
     def _choices(self, weights: Weights, targets: np.ndarray) -> _Choices:
         """All the occurrences of an id go down the same path, so each id is one matrix product."""
@@ -196,59 +174,70 @@ class Network:
         rows, turns = self._paths.values[steps.values], self._turns[steps.values, None]
         paths = starmap(slice, pairwise(steps.offsets.tolist()))
         occurrences = starmap(slice, pairwise(offsets_of(counts[present]).tolist()))
-        against, biases = weights["choices"][rows] * -turns, -self._biases[steps.values, None]
-        return _Choices(rows, turns, against, biases, zip(paths, occurrences, strict=True))
+        towards, odds = weights["choices"][rows] * turns, np.exp(self._biases[steps.values, None])
+        return _Choices(rows, turns, towards, odds, zip(paths, occurrences, strict=True))
 
     def _log_chances(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        choices = self._choices(weights, targets)
-        order, one_in = targets.argsort(kind="stable"), np.empty(len(targets))
+        """A right turn has the chance ``odds / (odds + exp(-towards @ state))``."""
+        choices, order = self._choices(weights, targets), targets.argsort(kind="stable")
+        against, divisors = -choices.towards, np.empty(len(targets), states.dtype)
         with np.errstate(over="ignore"):
             for path, own in choices.by_id:
-                one_in[own] = np.multiply.reduce(choices.one_in(path, states.take(order[own], 0)))
-        result = np.empty(len(targets))
-        result[order] = -np.log(np.minimum(one_in, np.finfo(states.dtype).max))
-        return result
+                factors = against[path].dot(states.take(order[own], 0).T)
+                np.exp(factors, factors)
+                factors += choices.odds[path]
+                np.multiply.reduce(factors, out=divisors[own])
+        logs = np.empty_like(divisors)
+        logs[order] = np.log(np.minimum(divisors, np.finfo(states.dtype).max))
+        return self._path_biases.take(targets) - logs
 
     def _pull_choices(
         self, weights: Weights, states: np.ndarray, windows: Windows, sums: np.ndarray
-    ) -> np.ndarray:
-        """Add the gradient of every choice on each target's path, and return the states'."""
-        places = np.flatnonzero(windows.own)
-        targets = windows.targets.ravel()[places]
-        choices, places = self._choices(weights, targets), places[targets.argsort(kind="stable")]
-        ordered, pulls = states.take(places, axis=0), np.empty_like(choices.against)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Add the gradient of every choice on each target's path.
+
+        Returns the states' gradients in order of target, and the place of each position's in them.
+        """
+        owned = np.flatnonzero(windows.own)
+        targets = windows.targets.ravel()[owned]
+        choices, owned = self._choices(weights, targets), owned[targets.argsort(kind="stable")]
+        # A wrong turn has the chance ``doubt / (doubt + exp(towards @ state))``.
+        doubts, pulls = 1 / choices.odds, np.empty_like(choices.towards)
+        pushes, ordered = -doubts * choices.towards, self._flat(states).take(np.append(owned, 0), 0)
         with np.errstate(over="ignore"):
             for path, own in choices.by_id:
-                errors = choices.one_in(path, ordered[own])
-                np.subtract(1, np.divide(1, errors, errors), errors)
-                errors.dot(ordered[own], pulls[path])
-                errors.T.dot(choices.against[path], ordered[own])
-        self._add_by_row(sums, choices.rows, pulls * -choices.turns)
-        source = np.full(len(states), len(places))
-        source[places] = np.arange(len(places))
-        return np.pad(ordered, ((0, 1), (0, 0))).take(source, axis=0)
+                vectors = ordered[own]
+                errors = choices.towards[path].dot(vectors.T)
+                np.exp(errors, errors)
+                errors += doubts[path]
+                np.reciprocal(errors, errors).dot(vectors, pulls[path])
+                errors.T.dot(pushes[path], vectors)
+        self._add_by_row(sums, choices.rows, pulls * (-doubts * choices.turns))
+        # Positions past the end of a text share the last row.
+        ordered[-1], places = 0, np.full(windows.own.shape, len(owned))
+        places.ravel()[owned] = np.arange(len(owned))
+        return ordered, places
 
     def _backward(
-        self,
-        weights: Weights,
-        forward: _Attended,
-        to_states: np.ndarray,
-        sums: Weights,
-        by_input: Weights,
+        self, weights: Weights, forward: _Attended, to_states: np.ndarray, sums: Weights
     ) -> None:
-        """Add to the ``sums``, but what passes through the queries to ``by_input``."""
-        inputs, attention = forward.inputs, forward.attention
-        to_context = (to_states @ weights["values"].T).reshape(inputs.shape)
-        to_logits = to_context @ inputs.mT
-        to_logits -= np.einsum("wqk,wqk->wq", to_logits, attention)[..., None]
+        """Add to the ``sums`` what reaches each input directly, and as a value, query and key."""
+        rows, inputs, attention = forward
+        from_values, from_queries = weights["values"].T.copy(), weights["queries"].T.copy()
+        to_logits = _products_by_key(inputs, to_states, from_values)
+        to_logits -= np.einsum("kwq,kwq->wq", to_logits, attention)
         to_logits *= attention
-        to_inputs = attention.mT @ to_context
-        to_inputs += to_logits.mT @ forward.queries
-        to_inputs += to_states.reshape(inputs.shape)
-        sums["values"] += forward.context.T @ to_states
-        for totals, vectors in ((sums, to_inputs), (by_input, to_logits @ inputs)):
-            self._add_by_row(totals["ids"], forward.rows.ravel(), self._flat(vectors))
-            totals["positions"] += vectors.sum(axis=0)
+        to_values = self._flat(attention.swapaxes(0, 1) @ to_states)
+        to_queries = self._flat(to_logits.transpose(1, 2, 0) @ inputs)
+        sums["values"] += self._flat(inputs).T @ to_values
+        sums["queries"] += self._flat(inputs).T @ to_queries
+
+        to_inputs = self._flat(to_logits.swapaxes(0, 1) @ inputs) @ weights["queries"]
+        to_inputs += to_values @ from_values
+        to_inputs += to_queries @ from_queries
+        to_inputs += self._flat(to_states)
+        self._add_by_row(sums["ids"], rows.ravel(), to_inputs)
+        sums["positions"] += to_inputs.reshape(inputs.shape).sum(axis=0)
 
     def _flat(self, vectors: np.ndarray) -> np.ndarray:
         return vectors.reshape(-1, self.shape.width)
@@ -260,6 +249,26 @@ class Network:
         np.add.at(sums.view(pairs).ravel(), places, vectors.view(pairs).ravel())
 
 
+def _batches(windows: int) -> list[slice]:
+    return [slice(at, at + _WINDOWS_PER_BATCH) for at in range(0, windows, _WINDOWS_PER_BATCH)]
+
+
+def _products_by_key(keys: np.ndarray, vectors: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """Each of a window's keys times each of its projected vectors, by key, window and vector.
+
+    With the keys first, a softmax adds up a few long rows instead of very many short ones.
+    """
+    products = np.empty((keys.shape[1], *vectors.shape[:2]), keys.dtype)
+    np.matmul(keys, projection.T @ vectors.mT, products.swapaxes(0, 1))
+    return products
+
+
+@cache
+def _causal_mask(window: int, first: int) -> np.ndarray:
+    """By key, window of a batch and query from ``first`` on: 1 unless the key comes later."""
+    return np.tri(window, dtype=np.float32).T[:, None, first:].repeat(_WINDOWS_PER_BATCH, axis=1)
+
+
 def _huffman_paths(masses: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
     """The forks above each leaf, the turn (1 or -1) taken at each, and each fork's log odds of 1.
 
