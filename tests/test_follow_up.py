@@ -3,7 +3,9 @@
 import random
 from datetime import timedelta
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.builders import DUPLICATE, Tables, day
@@ -12,10 +14,15 @@ from wardmetrics.jobs.cohorts import surgery_cohort_followup
 from wardmetrics.jobs.comorbidity import stay_comorbidity_score
 from wardmetrics.jobs.population import standardised_admission_rates
 from wardmetrics.operators.intervals import activity_ahead, least_covering
+from wardmetrics.plans.pathways.survival import cumulative_incidence
+from wardmetrics.plans.registry.ratios import admission_ratios
+from wardmetrics.plans.surgery.followup import reoperation_incidence
 
 # The calendar spans the day that dates are counted from, so that some day numbers are negative.
 CALENDAR = [day("1969-10-01") + timedelta(days) for days in range(300)]
 
+STRATA = "study_year int, department string, sex string, age_band long, days long, admissions long"
+
 
 @pytest.fixture(scope="module")
 def spans() -> list[tuple]:
@@ -120,3 +127,73 @@ def test_time_is_cut_at_moves_death_and_new_year_and_an_admission_counts_once(sp
         (2019, "035", approx(1 / 365.25), 0, 0, 0),
         (2020, "035", approx(376 / 365.25), 2, approx(2 * 365_250 / 376), approx(standardised)),
     ]
+
+
+def test_an_old_population_explains_its_admissions_and_limits_match_poisson_tables(spark):
+    strata = [
+        (2020, "old", None, 8, 3000, 300),
+        (2020, "old", None, 2, 1000, 10),
+        (2020, "young", None, 8, 1000, 100),
+        (2020, "young", None, 2, 3000, 30),
+        (2021, "busy", "1", 2, 100, 30),
+        (2021, "even", "1", 2, 100, 10),
+        (2021, "idle", "1", 2, 200, 0),
+        (2021, "no peers", "2", 2, 100, 0),
+        (2022, "no admissions", "1", 2, 100, 0),
+    ]
+    found = admission_ratios(table(spark, strata, STRATA))
+    assert rows(found, "department", "expected", "ratio", "level") == [
+        ("busy", approx(10), approx(3), "high"),
+        ("even", approx(10), approx(1), "usual"),
+        ("idle", approx(20), 0, "low"),
+        ("no admissions", 0, None, "usual"),
+        ("no peers", 0, None, "usual"),
+        ("old", approx(310), approx(1), "usual"),
+        ("young", approx(130), approx(1), "usual"),
+    ]
+    # The exact 95% limits of Poisson counts of 0, 10 and 30.
+    exact = [(0, 3.689), (4.795, 18.39), (20.24, 42.83)]
+    limits = found.where("expected BETWEEN 1 AND 99").selectExpr("low * expected", "high * expected")
+    assert rows(limits) == [approx(pair, rel=0.01) for pair in exact]
+
+
+def test_shrunk_ratios_are_nearer_to_planted_ones_and_limits_cover_them(spark):
+    draw = np.random.default_rng(0)
+    planted, days = draw.gamma(25, 1 / 25, 1000), draw.integers(200, 3000, 1000)
+    admitted = draw.poisson(planted * days / 100)
+    areas = enumerate(zip(days.tolist(), admitted.tolist(), strict=True))
+    strata = table(spark, [(2020, f"{n:03d}", "1", 4, *counts) for n, counts in areas], STRATA)
+    found = admission_ratios(strata).orderBy("department").toPandas()
+    assert np.mean((found.shrunk_ratio - planted) ** 2) < np.mean((found.ratio - planted) ** 2) / 2
+    assert 0.94 < np.mean((found.low <= planted) & (planted <= found.high)) < 0.99
+
+
+def test_death_competes_with_reoperation_and_the_end_of_the_data_does_not(spark, tmp_path):
+    tables, hip = Tables(), {"ghm": "08C481"}
+    deaths = {"dies": "01-15", "both": "01-30", "dies inside": "01-10"}
+    for patient in ("dies", "both", "dies inside", "again", "well", "twin", "unregistered"):
+        tables.stay(patient, "2023-01-05", "2023-01-10", **hip)
+    for patient in ("dies", "both", "dies inside", "again", "well", "twin", "recent"):
+        tables.person(patient, death_date=day(f"2023-{deaths[patient]}") if patient in deaths else None)
+    tables.person("other twin", patient_id="twin")
+    tables.stay("recent", "2024-12-20", "2024-12-24", **hip)
+    for patient, date in {"both": "2023-01-30", "again": "2023-01-20", "twin": "2023-01-12"}.items():
+        tables.stay(patient, date, date, **hip)
+    assert rows(reoperation_incidence(spark, tables.write(tmp_path))) == [
+        ("08C48", 5, 5, 0, 1, 0, approx(1 / 5)),
+        ("08C48", 10, 3, 1, 0, approx(4 / 15), approx(1 / 5)),
+        ("08C48", 20, 2, 1, 0, approx(8 / 15), approx(1 / 5)),
+    ]
+
+
+def test_with_full_follow_up_risks_are_the_shares_that_had_each_event_first(spark):
+    draw = random.Random(5)
+    made = [(draw.choice("abbb"), draw.randint(1, 40), draw.randint(1, 60)) for _ in range(400)]
+    subjects = table(spark, made, "kind string, fall int, cure int")
+    events = {name: F.col(name) for name in ("fall", "cure")}
+    curves = rows(cumulative_incidence(subjects, "kind", events, F.lit(30)))
+    assert {row[:2] for row in curves} == {(k, min(own)) for k, *own in made if min(own) <= 30}
+    for kind, today, *_, fall_risk, cure_risk in curves:
+        own = [(fall, cure) for other, fall, cure in made if other == kind]
+        assert fall_risk == approx(np.mean([fall <= min(cure, today) for fall, cure in own]))
+        assert cure_risk == approx(np.mean([cure <= min(fall - 1, today) for fall, cure in own]))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from wardmetrics.functions.dates import first_day, last_day
 from wardmetrics.functions.logic import holds
-from wardmetrics.plans.registry import person_time, population
+from wardmetrics.plans.registry import person_time, population, ratios
 from wardmetrics.sources.schemas import SCHEMAS, TEXT
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
@@ -70,14 +70,32 @@ def standardised_admission_rates(
     sexes. Replaces the tables ``admission_rates`` and ``admission_strata``, which has the days at
     risk and the admissions per sex and age band.
     """
-    data = HospitalData(spark, data_dir)
-    data.verify("beneficiaries", "stay_links", "code_lists")
     output = OutputFolder(spark, output_dir)
-    with scratch_scope():
-        strata = output.replace("admission_strata", person_time.admission_strata(data, years))
+    strata = _store_strata(HospitalData(spark, data_dir), output, years)
     return output.replace("admission_rates", person_time.standardised_rates(strata))
 
 
+def standardised_admission_ratios(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = person_time.RATE_YEARS,
+    confidence: float = ratios.CONFIDENCE,
+) -> DataFrame:
+    """Find the departments with more or fewer admissions than their ages and sexes explain.
+
+    ``expected`` applies each year's national rates to the time lived in the department. The
+    ``ratio`` of admissions to that has confidence limits, which take admissions to be independent
+    and so are too close where a few patients have many. ``shrunk_ratio`` draws it towards 1 as far
+    as chance can explain it, and is the one to map. Replaces the tables ``admission_ratios`` and
+    ``admission_strata``.
+    """
+    output = OutputFolder(spark, output_dir)
+    strata = _store_strata(HospitalData(spark, data_dir), output, years)
+    with scratch_scope():
+        return output.replace("admission_ratios", ratios.admission_ratios(strata, confidence))
+
+
 def merge_records(table: VersionedTable, batch: DataFrame) -> None:
     """Merge registry records into the current table. An older record never replaces a newer."""
     stored = table.read(matching=batch.select("person_id"))
@@ -122,6 +140,12 @@ def beneficiaries_upsert(
     return table.read()
 
 
+def _store_strata(data: HospitalData, output: OutputFolder, years: Sequence[int]) -> DataFrame:
+    data.verify("beneficiaries", "stay_links", "code_lists")
+    with scratch_scope():
+        return output.replace("admission_strata", person_time.admission_strata(data, years))
+
+
 def _store_checks(output: OutputFolder, members: DataFrame) -> DataFrame:
     counts = materialize(population.frequencies(members))
     for check in population.CHECKS:

@@ -1,11 +1,13 @@
-"""How long patients stay out of hospital after going home."""
+"""Curves of time to an event, and how long patients stay out of hospital after going home."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.case_groups import major
+from wardmetrics.functions.logic import first_label
 from wardmetrics.functions.stays import HOME
 from wardmetrics.operators.as_of import join_as_of
 from wardmetrics.operators.skew import HotKeys
@@ -32,6 +34,40 @@ def kaplan_meier(subjects: DataFrame, group: str) -> DataFrame:
     )
 
 
+def cumulative_incidence(
+    subjects: DataFrame, group: str, events: Mapping[str, Column], followed: Column
+) -> DataFrame:
+    """Each group's risks of events that rule each other out (Aalen and Johansen, 1978).
+
+    ``events`` gives the day of each, or null. A subject leaves at the earliest, or the first named
+    of a tie, unless its days ``followed`` end before. One that leaves before day 1 takes no part.
+
+    There is a row per ``day`` with an event. For an event ``death`` it has that day's ``deaths``
+    and the ``death_risk`` so far. The windows run on one row per group and day.
+    """
+    day = F.least(followed, *events.values())
+    cause = first_label("censored", **{name: own == day for name, own in events.items()})
+    counts = {name: f"{name}s" for name in events}
+    by_day = Window.partitionBy(group).orderBy("day")
+    later_days = Window.partitionBy(group).orderBy(F.desc("day"))
+    struck = sum(map(F.col, counts.values())) / F.col("at_risk")
+    spared = F.lag(F.product(1 - struck).over(by_day), default=1.0).over(by_day)
+    risks = {f"{name}_risk": F.sum(F.col("weight") * F.col(counts[name])) for name in events}
+    return (
+        subjects.where(day > 0)
+        .groupBy(group, day.alias("day"))
+        .agg(
+            F.count("*").alias("leaving"),
+            *[F.count_if(cause == name).alias(count) for name, count in counts.items()],
+        )
+        .select(group, "day", F.sum("leaving").over(later_days).alias("at_risk"), *counts.values())
+        .where(struck > 0)
+        .withColumn("weight", spared / F.col("at_risk"))
+        .withColumns({name: risk.over(by_day) for name, risk in risks.items()})
+        .drop("weight")
+    )
+
+
 def readmission_free_curve(
     spark: SparkSession, data_dir: str, days: int = 365, until: date = LAST_OBSERVED_DAY
 ) -> DataFrame:

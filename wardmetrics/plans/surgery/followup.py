@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmetrics.functions import case_groups, charlson
@@ -10,6 +10,8 @@ from wardmetrics.functions.dates import last_day
 from wardmetrics.functions.stays import validly_linked, well_dated
 from wardmetrics.operators.intervals import activity_ahead
 from wardmetrics.plans.comorbidity.stays import DESCRIPTION, with_comorbidity
+from wardmetrics.plans.pathways.survival import cumulative_incidence
+from wardmetrics.plans.surgery.reports import traceable_patients
 from wardmetrics.plans.surgery.volumes import SURGERY_YEARS, find_surgical_stays
 from wardmetrics.sources.schemas import STAY_KEY
 from wardmetrics.sources.tables import HospitalData
@@ -57,8 +59,7 @@ def followed_cohorts(
     Later stays count whatever their file, and a day in two stays at once counts once.
     """
     stays = materialize(valid_stays(data))
-    linked = data.with_tables(stay_links=stays.drop("age", "ghm")).of_files(years)
-    members = first_operations(find_surgical_stays(linked), days)
+    members = first_operations(_operations(stays, data.of_files(years)), days)
     members = materialize(members.withColumn("opens", F.date_add("discharge_date", 1)))
 
     spans = stays.withColumnsRenamed({"admit_date": "start_date", "discharge_date": "end_date"})
@@ -74,3 +75,33 @@ def followed_cohorts(
         F.col("covered_days").alias("hospital_days"),
         "reoperation_day",
     )
+
+
+def reoperation_incidence(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = SURGERY_YEARS,
+    days: int = FOLLOW_UP_DAYS,
+) -> DataFrame:
+    """Estimate the risk of being operated on again, and of dying first, per kind of surgery.
+
+    Each ``root``'s patients are followed from the discharge of their first operation, for ``days``
+    or until the last of the ``years`` ends. The dead cannot be operated on, so death competes with
+    reoperation; merely ending their follow-up would overstate its risk. Only ids that one person
+    holds are followed, and only if that person outlived the day of discharge.
+    """
+    data = HospitalData(spark, data_dir).of_files(years)
+    members = first_operations(_operations(materialize(valid_stays(data)), data), days)
+    events = {
+        "reoperation": F.col("reoperation_day"),
+        "death": F.datediff("death_date", "discharge_date"),
+    }
+    followed = F.least(F.lit(days), F.datediff(last_day(max(years)), "discharge_date"))
+    # A patient has one row per root, so none is a hot key.
+    subjects = members.join(traceable_patients(data), "patient_id")
+    return cumulative_incidence(subjects, "root", events, followed)
+
+
+def _operations(stays: DataFrame, data: HospitalData) -> DataFrame:
+    """The surgical ones among ``valid_stays``."""
+    return find_surgical_stays(data.with_tables(stay_links=stays.drop("age", "ghm")))

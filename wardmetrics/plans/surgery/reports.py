@@ -37,25 +37,30 @@ def same_day_surgery_trend(
     )
 
 
-def post_discharge_mortality(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = SURGERY_YEARS, days: int = 30
-) -> DataFrame:
-    """Measure deaths within ``days`` of leaving hospital alive after surgery, from the registry.
-
-    Only patient ids held by exactly one person are followed, since a twin's death would be
-    ambiguous. A stay that ends after the recorded death is a linkage error and is left out.
-    """
-    data = HospitalData(spark, data_dir).of_files(years)
+def traceable_patients(data: HospitalData) -> DataFrame:
+    """Each ``patient_id`` that exactly one person holds, with that person's ``death_date``."""
     records = data.beneficiaries
     earliest_death = F.min("death_date").alias("death_date")
     deaths = latest_demographics(records).groupBy("person_id").agg(earliest_death)
     holders = data.usable(records).select("person_id", "patient_id")
-    patients = (
+    return (
         spread_join(holders, deaths, ["person_id"])
         .groupBy("patient_id")
         .agg(F.count_distinct("person_id").alias("holders"), earliest_death)
         .where(F.col("holders") == 1)
+        .drop("holders")
     )
+
+
+def post_discharge_mortality(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = SURGERY_YEARS, days: int = 30
+) -> DataFrame:
+    """Measure deaths within ``days`` of leaving hospital alive after surgery, from the registry.
+
+    Only patient ids held by exactly one person are followed, since a twin's death would be
+    ambiguous. A stay that ends after the recorded death is a linkage error and is left out.
+    """
+    data = HospitalData(spark, data_dir).of_files(years)
     survivors = (
         data.usable(data.without_duplicates(find_surgical_stays(data)))
         .where(~died() & F.col("discharge_date").isNotNull())
@@ -64,7 +69,7 @@ def post_discharge_mortality(
     hot = HotKeys.find(data.usable(data.stay_links), "patient_id")
     survived = F.datediff("death_date", "discharge_date")
     return (
-        spread_join(survivors, patients, ["patient_id"], hot=hot)
+        spread_join(survivors, traceable_patients(data), ["patient_id"], hot=hot)
         .where(~holds(survived < 0))
         .groupBy(*FACILITY_KEY)
         .agg(F.count("*").alias("discharges"), F.count_if(survived <= days).alias("deaths"))
