@@ -153,7 +153,8 @@ def test_an_old_population_explains_its_admissions_and_limits_match_poisson_tabl
     ]
     # The exact 95% limits of Poisson counts of 0, 10 and 30.
     exact = [(0, 3.689), (4.795, 18.39), (20.24, 42.83)]
-    limits = found.where("expected BETWEEN 1 AND 99").selectExpr("low * expected", "high * expected")
+    counted = found.where("expected BETWEEN 1 AND 99")
+    limits = counted.selectExpr("low * expected", "high * expected")
     assert rows(limits) == [approx(pair, rel=0.01) for pair in exact]
 
 
@@ -170,14 +171,14 @@ def test_shrunk_ratios_are_nearer_to_planted_ones_and_limits_cover_them(spark):
 
 def test_death_competes_with_reoperation_and_the_end_of_the_data_does_not(spark, tmp_path):
     tables, hip = Tables(), {"ghm": "08C481"}
-    deaths = {"dies": "01-15", "both": "01-30", "dies inside": "01-10"}
-    for patient in ("dies", "both", "dies inside", "again", "well", "twin", "unregistered"):
+    deaths = {"dies": day("2023-01-15"), "both": day("2023-01-30"), "inside": day("2023-01-10")}
+    for patient in (*deaths, "again", "well", "twin", "unregistered"):
         tables.stay(patient, "2023-01-05", "2023-01-10", **hip)
-    for patient in ("dies", "both", "dies inside", "again", "well", "twin", "recent"):
-        tables.person(patient, death_date=day(f"2023-{deaths[patient]}") if patient in deaths else None)
+    for patient in (*deaths, "again", "well", "twin", "recent"):
+        tables.person(patient, death_date=deaths.get(patient))
     tables.person("other twin", patient_id="twin")
     tables.stay("recent", "2024-12-20", "2024-12-24", **hip)
-    for patient, date in {"both": "2023-01-30", "again": "2023-01-20", "twin": "2023-01-12"}.items():
+    for patient, date in [("both", "2023-01-30"), ("again", "2023-01-20"), ("twin", "2023-01-12")]:
         tables.stay(patient, date, date, **hip)
     assert rows(reoperation_incidence(spark, tables.write(tmp_path))) == [
         ("08C48", 5, 5, 0, 1, 0, approx(1 / 5)),

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from functools import cache
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pytest
@@ -126,3 +126,83 @@ def test_nothing_is_written_if_a_hidden_count_could_be_worked_out(spark, tmp_pat
     with pytest.raises(publication.DisclosureError, match="worked out"):
         publication.surgery_volumes_publication(spark, tables.write(tmp_path), tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+def possible_values(lines: dict, parts: list[str], hidden: set, ceiling: int) -> dict:
+    """Each hidden cell's values in all the fillings, up to a ceiling, that fit what is shown."""
+    true = positive_cells(lines, parts)
+    free = [(line, part) for line, part in hidden if line is not None and part in parts]
+    fillings = np.array(list(product(range(1, ceiling + 1), repeat=len(free))))
+    values = {cell: np.full(len(fillings), count) for cell, count in true.items()}
+    for (line, part), tried in zip(free, fillings.T, strict=True):
+        for cell in product([line, None], [part, "total"]):
+            values[cell] += tried - true[line, part]
+    agrees = np.ones(len(fillings), bool)
+    for cell in true.keys() - hidden:
+        agrees &= values[cell] == true[cell]
+    return {cell: set(values[cell][agrees].tolist()) for cell in hidden}
+
+
+@pytest.mark.parametrize("parts", [["a", "b"], ["a", "b", "c"]])
+def test_ranges_are_those_found_by_trying_every_filling(spark, parts):
+    draw, sheets, cells, expected = random.Random(3), {}, [], set()
+    while len(sheets) < 200:
+        lines = {n: draw.choices(range(4), k=len(parts)) for n in range(draw.randint(1, 3))}
+        counts = positive_cells(lines, parts)
+        hidden = {cell for cell in counts if draw.random() < 0.7}
+        if sum(line is not None and part in parts for line, part in hidden) > 4:
+            continue
+        sheet = len(sheets) or None
+        sheets[sheet,] = lines
+        cells += [(sheet, *cell, None if cell in hidden else n) for cell, n in counts.items()]
+        # Four counts of up to 3 have 8 to spare, so only an unlimited one passes 9.
+        within, beyond = (possible_values(lines, parts, hidden, ceiling) for ceiling in (9, 10))
+        for cell, values in within.items():
+            assert values == set(range(min(values), max(values) + 1))
+            high = max(values) if beyond[cell] == values else None
+            expected.add((sheet, *cell, min(values), high))
+
+    public = table(spark, cells, "sheet int, line int, measure string, published long")
+    found = Sheets(["sheet"], "line", parts).ranges(as_table(spark, sheets, parts), public)
+    assert set(rows(found)) == expected
+    assert {high and min(high - low, 2) for *_, low, high in expected} == {None, 0, 1, 2}
+
+
+def test_counts_of_one_are_given_away_until_their_sums_are_hidden(spark):
+    sheets = {(0,): {1: (1, 0), 2: (1, 0), 3: (40, 40)}, (1,): {1: (3, 0), 2: (3, 0), 3: (40, 40)}}
+    counts = as_table(spark, sheets, TWO_PARTS.parts)
+    cells = TWO_PARTS.suppress(counts, 10)
+    assert TWO_PARTS.exposed(cells).isEmpty()
+    ranges = rows(TWO_PARTS.ranges(counts, cells), "sheet", "low", "high")
+    assert ranges == [(0, 1, 1)] * 4 + [(1, 1, 5)] * 4
+
+    widened = TWO_PARTS.ranges(counts, TWO_PARTS.widen(counts, cells, least_values=5))
+    assert rows(widened.where("measure != 'total'")) == [
+        (0, None, "a", 42, None),
+        (0, 1, "a", 1, None),
+        (0, 2, "a", 1, None),
+        (1, 1, "a", 1, 5),
+        (1, 2, "a", 1, 5),
+    ]
+
+
+def test_widened_volumes_hide_only_further_sums_and_leave_every_count_its_values(spark, sample_dir):
+    def audit(**settings) -> dict:
+        found = rows(publication.surgery_volumes_audit(spark, sample_dir, **settings))
+        return {tuple(cell): high - low + 1 if high else np.inf for *cell, low, high in found}
+
+    plain, widened = audit(), audit(least_values=10)
+    assert min(plain.values()) < 10 <= min(widened.values())
+    tight = {(year, act, None) for (year, act, *_), values in plain.items() if values < 10}
+    assert plain.keys() <= widened.keys()
+    assert {cell[:3] for cell in widened.keys() - plain.keys()} == tight
+
+
+def test_nothing_is_written_if_a_count_cannot_be_left_enough_values(spark, tmp_path):
+    tables = Tables()
+    for last in ["2020-05-01"] + ["2020-05-02"] * 11:
+        tables.stay("p", "2020-05-01", last, ghm="08C481")
+    folder, output = tables.write(tmp_path), tmp_path / "out"
+    with pytest.raises(publication.DisclosureError, match="fewer than 12"):
+        publication.surgery_volumes_publication(spark, folder, output, least_values=12)
+    assert not output.exists()

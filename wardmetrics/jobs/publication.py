@@ -40,6 +40,7 @@ def surgery_volumes_publication(
     output_dir: str | None = None,
     years: Sequence[int] = SURGERY_YEARS,
     small_count: int = SMALL_COUNT,
+    least_values: int | None = None,
 ) -> DataFrame:
     """Make the surgical volumes fit to publish, hiding small counts so that sums cannot tell them.
 
@@ -47,11 +48,13 @@ def surgery_volumes_publication(
     all facilities where ``reporting_id`` is null. ``published`` is null where the count is hidden.
     The table ``public_volumes`` is replaced. It lacks the returned flag ``small``, which would
     tell the small counts from those hidden to protect them.
+
+    A reader who also uses that hidden counts are positive can still narrow some down, as
+    ``surgery_volumes_audit`` shows. With ``least_values``, of ``small_count`` at most, national
+    sums are hidden wherever a count would be left fewer possible values than that.
     """
-    counted = count_volumes(HospitalData(spark, data_dir).of_files(years))
-    counts = counted.facility_act.unionByName(counted.facility, allowMissingColumns=True)
-    counts = counts.withColumn("other", F.col("total") - F.col("same_day"))
-    cells = materialize(VOLUME_SHEETS.suppress(counts, small_count))
+    counts = _volume_counts(HospitalData(spark, data_dir).of_files(years))
+    cells = _volume_cells(counts, small_count, least_values)
 
     public = cells.drop("small")
     _refuse(public.where(F.col("published") <= small_count), "A small count is not hidden")
@@ -61,6 +64,23 @@ def surgery_volumes_publication(
     return cells
 
 
+def surgery_volumes_audit(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = SURGERY_YEARS,
+    small_count: int = SMALL_COUNT,
+    least_values: int | None = None,
+) -> DataFrame:
+    """Find how closely a reader of the published surgical volumes can tell each hidden count.
+
+    There is one row per cell that ``surgery_volumes_publication`` hides with the same settings. It
+    can be any number from ``low`` to ``high``, which is null if nothing limits it. Where the two
+    are equal the count is given away.
+    """
+    counts = _volume_counts(HospitalData(spark, data_dir).of_files(years))
+    return VOLUME_SHEETS.ranges(counts, _volume_cells(counts, small_count, least_values))
+
+
 def research_stay_extract(
     spark: SparkSession,
     data_dir: str,
@@ -92,6 +112,21 @@ def research_stay_extract(
     )
 
 
+def _volume_counts(data: HospitalData) -> DataFrame:
+    counted = count_volumes(data)
+    counts = counted.facility_act.unionByName(counted.facility, allowMissingColumns=True)
+    return materialize(counts.withColumn("other", F.col("total") - F.col("same_day")))
+
+
+def _volume_cells(counts: DataFrame, small_count: int, least_values: int | None) -> DataFrame:
+    cells = materialize(VOLUME_SHEETS.suppress(counts, small_count))
+    if least_values:
+        cells = materialize(VOLUME_SHEETS.widen(counts, cells, least_values))
+        narrow = VOLUME_SHEETS.narrow(counts, cells, least_values)
+        _refuse(narrow, f"A hidden count has fewer than {least_values} possible values")
+    return cells
+
+
 def _refuse(offending: DataFrame, reason: str) -> None:
     """The offending rows are not quoted, since logs are less well guarded than tables."""
     if not offending.isEmpty():

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wardmetrics.functions.logic import lookup
 from wardmetrics.functions.reshape import fan_out
+from wardmetrics.operators.cell_ranges import cell_ranges
 from wardmetrics.operators.ranking import top_rows
 from wardmetrics.operators.skew import lookup_join
 from wardmetrics.storage.scratch import materialize
@@ -80,20 +81,47 @@ class Sheets:
 
         This sees what the public sees: cells whose ``published`` is null, and no row for a zero.
         """
-        bit = lookup(F.col("measure"), self._bits)
-        place = F.struct(F.struct(*self.key).alias("sheet"), F.col(self.line).alias("line"))
-        hidden = cells.where(F.isnull("published")).groupBy(place.alias("place"))
-        lines = hidden.agg(F.bit_or(bit).alias("hidden")).withColumn("sheet", F.col("place.sheet"))
+        lines = self._hidden_masks(cells).withColumn("sheet", F.col("place.sheet"))
         masks = _with_kernel(lines.groupBy("sheet", "hidden").count())
         bridges = self._bridges(F.col("hidden"), F.col("kernel")).alias("bridges")
         weak = materialize(masks.select("sheet", "hidden", bridges).where(F.col("bridges") != 0))
         return (
             lookup_join(lines, weak, ["sheet", "hidden"], "inner")
             .withColumn("measure", F.explode(F.lit(list(self._bits))))
-            .where(_has(F.col("bridges"), bit))
+            .where(_has(F.col("bridges"), lookup(F.col("measure"), self._bits)))
             .select(*self._named(), "measure")
         )
 
+    def ranges(self, counts: DataFrame, cells: DataFrame) -> DataFrame:
+        """The ``low`` and ``high`` that each hidden cell can be, for a reader of ``cells``.
+
+        The reader knows the sums, and that a hidden count is not zero. ``high`` is null if nothing
+        limits it. The true ``counts`` are only where the search starts: any others that agree with
+        ``cells`` give the same ranges.
+        """
+        lines = self._summed(counts).join(self._hidden_masks(cells), "place")
+        return cell_ranges(lines, list(self._bits)).select(*self._named(), "measure", "low", "high")
+
+    def narrow(self, counts: DataFrame, cells: DataFrame, least_values: int) -> DataFrame:
+        """The ``ranges`` that hold fewer than ``least_values`` numbers."""
+        return self.ranges(counts, cells).where(F.col("high") - F.col("low") + 1 < least_values)
+
+    def widen(self, counts: DataFrame, cells: DataFrame, least_values: int) -> DataFrame:
+        """In each sheet with a ``narrow`` range, also hide the sum of each column that hides any.
+
+        Its lines then no longer confine one another. With two parts, that leaves every cell that
+        ``suppress`` hid at least ``largest_hidden`` values. ``cells`` is read three times.
+        """
+        sheet = F.struct(*self.key).alias("sheet")
+        tight = materialize(self.narrow(counts, cells, least_values).select(sheet).distinct())
+        columns = cells.where(F.isnull("published")).select(sheet, "measure").distinct()
+        columns = lookup_join(columns, tight, ["sheet"], "left_semi")
+        columns = materialize(columns.withColumn("is_tight", F.lit(True)))
+        cell, placed = F.col("cell"), cells.select(sheet, "measure", F.struct("*").alias("cell"))
+        marked = lookup_join(placed, columns, ["sheet", "measure"], "left")
+        shown = F.when(F.isnull("is_tight") | cell[self.line].isNotNull(), cell["published"])
+        return marked.withColumn("cell", cell.withField("published", shown)).select("cell.*")
+
     @property
     def _bits(self) -> dict[str, int]:
         return {measure: 1 << index for index, measure in enumerate([*self.parts, self.total])}
@@ -101,8 +129,14 @@ class Sheets:
     def _named(self) -> list[Column]:
         return [F.col("place.sheet.*"), F.col("place.line").alias(self.line)]
 
-    def _lines(self, counts: DataFrame, largest_hidden: int) -> DataFrame:
-        """Each line, with masks of its ``filled``, ``small`` and first ``hidden`` cells."""
+    def _hidden_masks(self, cells: DataFrame) -> DataFrame:
+        """The ``place`` of each line that hides any cell, with the mask of those ``hidden``."""
+        place = F.struct(F.struct(*self.key).alias("sheet"), F.col(self.line).alias("line"))
+        hidden = cells.where(F.isnull("published")).groupBy(place.alias("place"))
+        return hidden.agg(F.bit_or(lookup(F.col("measure"), self._bits)).alias("hidden"))
+
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        """The ``place`` of each line and line of sums, with its ``counts`` and their total."""
         named = counts.select(
             F.struct(*self.key).alias("sheet"),
             F.col(self.line).alias("line"),
@@ -113,6 +147,10 @@ class Sheets:
         lines = named.groupingSets([["sheet", "line"], ["sheet"]], "sheet", "line").agg(
             F.struct(*[count.alias(measure) for measure, count in sums.items()]).alias("counts")
         )
+        return lines.select(F.struct("sheet", "line").alias("place"), "counts")
+
+    def _lines(self, counts: DataFrame, largest_hidden: int) -> DataFrame:
+        """Each line, with masks of its ``filled``, ``small`` and first ``hidden`` cells."""
         cells = [(F.col("counts")[measure], bit) for measure, bit in self._bits.items()]
 
         def mask(test: Callable[[Column], Column]) -> Column:
@@ -124,8 +162,8 @@ class Sheets:
             for count, bit in cells
         ]
         partner = F.when(F.bit_count(small) == 1, F.least(*larger)["bit"]).otherwise(0)
-        return lines.select(
-            F.struct("sheet", "line").alias("place"),
+        return self._summed(counts).select(
+            "place",
             "counts",
             mask(lambda count: count > 0).alias("filled"),
             small.alias("small"),
