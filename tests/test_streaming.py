@@ -20,7 +20,9 @@ from wardmetrics.sources.schemas import SCHEMAS
 from wardmetrics.storage.outputs import OutputFolder
 from wardmetrics.storage.versioned import VersionedTable, hashed
 from wardmetrics.streaming.activity import stream_surgery_volumes
+from wardmetrics.streaming.population import stream_study_population
 from wardmetrics.streaming.readmission import stream_readmission_alerts
+from wardmetrics.streaming.recall import CAPACITY
 from wardmetrics.streaming.runner import Pace
 from wardmetrics.streaming.succession import new_openings, span_ends
 from wardmetrics.streaming.treatments import stream_treatment_spells
@@ -253,6 +255,28 @@ def test_a_newer_record_replaces_tied_demographics_on_every_identifier(spark, tm
     ]
 
 
+def test_the_population_reads_stored_records_only_for_a_person_who_outgrew_state(spark, tmp_path):
+    first, moves, flood = Tables(), Tables(), Tables()
+    for person in ['é";\n😀', *map(str, range(40))]:
+        first.person(person, department="029", death_date=day("1600-01-01"))
+        moves.person(person, "2016-01-01", patient_id=None, department="035")
+    for number in range(5 * CAPACITY):
+        flood.person("7", "2017-01-01", patient_id=f"id {number}", department="056")
+    landing, output = tmp_path / "landing", tmp_path / "out"
+    stream_study_population(spark, first.write(landing), output)
+    with unreadable_tables(output):
+        stream_study_population(spark, moves.write(landing, "moves"), output)
+
+    (own,) = spark.sql(f"SELECT {hashed(spark, "'7'")}").first()
+    needed = {file: file.read_bytes() for file in output.glob(f"registry_*/*/*/_part={own}/part-*")}
+    with unreadable_tables(output):
+        for file, content in needed.items():
+            file.write_bytes(content)
+        stream_study_population(spark, flood.write(landing, "flood"), output)
+    members = VersionedTable(OutputFolder(spark, output), "live_population").read()
+    assert_matches_sql(members, landing, sql_definition("stream_study_population"))
+
+
 def test_a_late_claim_moves_the_qualifying_day_earlier(spark, tmp_path):
     tables = Tables()
     claims = [("repeats", 5, None, month) for month in (1, 1, 2)]

@@ -128,23 +128,6 @@ class VersionedTable:
         is_whole = self._part.isin(list(due))
         self._write(changes.withColumn(_WHOLE, is_whole), version, "changes")
 
-    def update_groups(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the only rows of ``groups``, which is like ``matching`` in ``read``.
-
-        Only the differences are written.
-        """
-        if self.version < 0:
-            self.replace(rows, version)
-            return
-        stored = self.read(matching=groups).persist()
-        rows = rows.select(*stored.columns).persist()
-        try:
-            withdrawn = stored.select(*self.key).subtract(rows.select(*self.key))
-            self.update(rows.subtract(stored), withdrawn, version)
-        finally:
-            rows.unpersist()
-            stored.unpersist()
-
     @property
     def _part(self) -> Column:
         return F.expr(f"coalesce(int({self._partition}), -1)")

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardmetrics.plans.registry.population import POPULATION_SCHEMA, population
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
+from wardmetrics.storage.scratch import materialize
 from wardmetrics.storage.versioned import VersionedTable, hashed
+from wardmetrics.streaming.recall import Recalled, with_recall
 from wardmetrics.streaming.runner import CATCH_UP, Pace, maintain
 
 
@@ -14,8 +16,9 @@ def stream_study_population(
 ) -> DataFrame:
     """Maintain ``live_population`` from record versions that repeat, tie and arrive out of order.
 
-    The distinct records are kept in ``registry_records``. Each batch rebuilds the rows of its own
-    persons from them by the batch job's rules, and writes the differences.
+    Each batch builds its own persons' rows by the batch job's rules, without and with its records,
+    and writes the differences. Earlier records come from stream state. They are also kept in
+    ``registry_records``, which is read only for a person with too many for that.
     """
     output = OutputFolder(spark, output_dir)
     stream = HospitalData(spark, data_dir).stream("beneficiaries", pace.files_per_batch)
@@ -24,9 +27,14 @@ def stream_study_population(
     table = VersionedTable(output, "live_population", POPULATION_SCHEMA, key, by_person)
 
     def apply(batch: DataFrame, version: int) -> None:
-        persons = batch.select("person_id")
-        known = records.read(matching=persons, before=version).unionByName(batch)
-        records.update(batch.distinct(), version=version)
-        table.update_groups(persons, population(known), version)
+        new, earlier, forgotten = Recalled.of(batch, "person_id")
+        records.update(new.distinct(), version=version)
+        if table.version < 0:
+            table.replace(population(new), version)
+            return
+        earlier = earlier.unionByName(records.read(matching=forgotten, before=version))
+        before = materialize(population(earlier))
+        after = materialize(population(earlier.unionByName(new)))
+        table.update(after.subtract(before), before.subtract(after), version)
 
-    return maintain(table, stream, apply, pace)
+    return maintain(table, with_recall(stream, "person_id"), apply, pace)
