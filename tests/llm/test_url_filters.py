@@ -2,6 +2,7 @@
 
 import random
 import re
+from urllib.parse import urljoin, urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING, defined_by, fold_case
 from tests.support import assert_same_table, rows, table
 from wardmetrics.llm import queries
-from wardmetrics.llm.url_filters import UrlFilter
+from wardmetrics.llm.url_filters import UrlFilter, locate
 from wardmetrics.operators import skew
 
 RULES = "rule string, verdict string"
@@ -83,6 +84,23 @@ def test_canonical_hosts_cannot_slip_past_a_rule(spark, standard):
     assert standard.keep_allowed(pages, default="block").isEmpty()
 
 
+def test_canonical_paths_are_those_that_the_standard_library_resolves(spark):
+    def unescaped(escape: re.Match) -> str:
+        sign = chr(int(escape[1], 16))
+        return sign if re.fullmatch(r"[A-Za-z0-9._~-]", sign) else escape[0]
+
+    def resolved(path: str) -> str:
+        plain = re.sub("/+", "/", re.sub("%([0-9A-Fa-f]{2})", unescaped, path))
+        return urlsplit(urljoin("http://a.example/", plain)).path
+
+    draw, signs = random.Random(1), [*"////..a+%é", "..", "%2e", "%2F", "%25", "%C3", "41"]
+    paths = ["/" + "".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(3000)]
+    paths += ["", "/en" * 100_000 + "/..", *(f"/%{code:02x}" for code in range(256))]
+    pages = table(spark, enumerate(f"http://a.example{path}" for path in paths), PAGES)
+    _, path = locate(F.col("url"), canonical=True)
+    assert rows(pages.select("page_id", path.alias("path"))) == [*enumerate(map(resolved, paths))]
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, standard):
     pages = table(spark, [(None, "http://a.org/fr/"), (1, "http://a.net/")] * 2, PAGES)
     mine = [*CLASHING, "seen_host", "digest", "prefix", "dotted.name"]

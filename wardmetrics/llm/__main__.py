@@ -2,7 +2,7 @@
 
 from wardmetrics.catalog import runnables_of
 from wardmetrics.cli import main
-from wardmetrics.llm import queries
+from wardmetrics.llm import queries, url_lists, vector_store
 
 if __name__ == "__main__":
-    main(commands=runnables_of(queries))
+    main(commands=runnables_of(queries) | runnables_of(url_lists) | runnables_of(vector_store))

@@ -29,17 +29,20 @@ MAX_SHAPES = 50_000
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Credentials before a host, and dots and a port after it.
 _HOST_TRIMMINGS = r"(?s)^.*@|(?<!\.)\.*+(:[0-9]*+)?\z"
+# A percent sign, unless it escapes a letter, a digit or one of -._~ (RFC 3986, section 2.3).
+_MEANINGFUL_PERCENT = "(?i)%(?!2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
 
 def locate(url: Column, canonical: bool = False) -> tuple[Column, Column]:
     """The host, with A-Z folded, and the path. Both are empty if the URL is null or has no ``://``.
 
-    If ``canonical``, the host loses any credentials, port and final dots and an empty path is
-    ``/``, so that those spellings cannot slip past a rule.
+    If ``canonical``, the host loses any credentials, port and final dots. The path loses needless
+    escapes and doubled slashes, has ``.`` and ``..`` resolved, and is ``/`` if empty. So those
+    spellings cannot slip past a rule that is itself written without them.
     """
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     if canonical:
-        host, path = F.regexp_replace(host, _HOST_TRIMMINGS, ""), F.regexp_replace(path, "^$", "/")
+        host, path = F.regexp_replace(host, _HOST_TRIMMINGS, ""), _resolved(_unescaped(path))
     return _folded(host), path
 
 
@@ -151,6 +154,22 @@ class UrlFilter:
         return F.array_distinct(F.transform(F.filter(shapes, fits), expression))
 
 
+def _unescaped(path: Column) -> Column:
+    """What must stay as it is gets escaped once more, so that decoding gives it back."""
+    guarded = F.regexp_replace(path, _MEANINGFUL_PERCENT, "%25")
+    return F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
+
+
+def _resolved(path: Column) -> Column:
+    def from_parent(folder: Column, rest: Column) -> Column:
+        last = F.substring_index(folder, "/", -1)
+        return F.concat(F.left(folder, F.length(folder) - F.length(last) - 1), rest)
+
+    closed = F.regexp_replace(path, r"(^|/\.\.?)\z", "$1/")
+    stretches = F.split(F.regexp_replace(closed, r"/\.?(?=/)", ""), r"/\.\.(?=/)")
+    return F.aggregate(stretches, F.lit(""), from_parent)
+
+
 def _folded(host: Column) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
