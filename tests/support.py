@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
@@ -45,6 +46,21 @@ def rewritten_years(folder: Path, before: dict[int, list[Path]]) -> list[int]:
     return sorted(year for year, now in files_by_year(folder).items() if now != before.get(year))
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs that ``work`` starts send through shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def stopping_at(owner: object, name: str, call: int) -> AbstractContextManager:
     """Expect the block to be stopped just after the given call of a function has done its work."""
     calls = count(1)

@@ -7,7 +7,8 @@ import pytest
 from pytest import approx
 
 from tests.builders import Tables, shuffled_copy
-from tests.support import connect, rows, sql_rows
+from tests.support import connect, rows, shuffled_rows, sql_rows
+from wardmetrics.models import record_linkage
 from wardmetrics.models.choice import fit_choices
 from wardmetrics.models.record_linkage import unlinked_stay_recovery
 from wardmetrics.sources.schemas import SCHEMAS
@@ -80,6 +81,27 @@ def test_narrower_blocks_find_a_patient_among_a_crowd_of_the_same_age_and_town(s
     assert [row[3:] for row in found] == [(True, "p7"), (False, "p8"), (False, None)]
 
 
+def test_stays_are_compared_with_their_candidates_without_shuffling_the_pairs(spark, tmp_path):
+    tables, patients, unknown = Tables(), 120, 200
+    for patient in range(patients):
+        tables.stay(f"p{patient}", "2020-03-01", "2020-03-02", sex="1", age=39 + patient % 3)
+    for _ in range(unknown):
+        tables.stay(None, "2020-04-01", "2020-04-02", sex="1")
+    session, folder = spark.newSession(), tables.write(tmp_path)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = shuffled_rows(session, lambda: unlinked_stay_recovery(session, folder))
+    assert 0 < shuffled < patients * unknown / 4
+
+
+def test_long_histories_give_the_same_chances_once_rid_of_repeats(
+    spark, sample_dir, recovery, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(record_linkage, "_LONG_HISTORY", 2)
+    unlinked_stay_recovery(spark, sample_dir, tmp_path)
+    reduced, whole = (spark.read.parquet(f"{at}/proposed_links") for at in (tmp_path, recovery[1]))
+    assert rows(reduced) == rows(whole)
+
+
 def test_without_known_stays_nothing_is_proposed(spark, tmp_path):
     tables = Tables()
     tables.stay("p", "2020-04-15", "2020-04-16", sex="1")
