@@ -1,48 +1,56 @@
 """Which row comes before which, in a stream whose rows arrive in any order.
 
 A stream has no ``lag``, and state that held a whole history would grow without bound for a hot key.
-So the calendar is cut into nested *spans*, each made of a few equal parts, and the state of a span
-is only the first and the last row of each part. Two successive days of a history part ways in
-exactly one span, where the last row of one part faces the first row of the next part that has any.
-
-A row thus updates one small value per level of spans, whatever the length of its history. Minima
-and maxima are taken before the shuffle, so a key with a third of all rows makes no large task.
+So the state holds only the first and the last row of each day of a key, which the calendar bounds.
+A *span* reaches from the last row of one such day to the first row of the next.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A span has two to the power of this many parts. The parts of the shortest spans are days.
-_PART_BITS = 3
-# The longest span has two to the power of this many days: 22,000 years on either side of 1970.
-_CALENDAR_BITS = 24
+from wardmetrics.streaming.packed_state import with_packed_state
+
+_IS_NEW = "_is_new"
 
 
 def span_ends(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The aggregation that keeps the state, to be run in update mode and read by ``new_openings``.
+    """The spans to which each batch brings an end, to run in update mode for ``new_openings``.
 
     ``order`` starts with a date that is never null, and tells the rows of a ``key`` apart.
     """
-    # In a stream the current time is that of the batch, and stays so when the batch is replayed.
-    row = F.struct(F.struct(*order).alias("row"), F.current_timestamp().alias("batch"))
-    day = F.unix_date(order[0]) + 2 ** (_CALENDAR_BITS - 1)
-    levels = F.explode(F.lit(list(range(0, _CALENDAR_BITS, _PART_BITS))))
-    placed = rows.select(*key, row.alias("end"), day.alias("day"), levels.alias("level"))
-    place, parts = F.expr("shiftright(day, level)"), range(2**_PART_BITS)
-    placed = placed.withColumns(
-        {"span": F.shiftright(place, _PART_BITS), "part": F.pmod(place, len(parts))}
-    )
-    by_part = [F.when(F.col("part") == part, F.col("end")) for part in parts]
-    # Nothing faces the start of the first part, or the end of the last.
-    spans = placed.groupBy("level", "span", *key).agg(
-        F.array(*map(F.max, by_part[:-1])).alias("lasts"),
-        F.array(*map(F.min, by_part[1:])).alias("firsts"),
-        F.last("end.batch").alias("batch"),
-    )
-    # Spark 4.1 cannot cache a batch that still has the first column it was sorted by.
-    return spans.drop("level", "span")
+    # Dates are held as day numbers, since Python has none for some years.
+    dates = {name for name, kind in rows.dtypes if kind == "date"}
+    plain = rows.select(*key, *[F.unix_date(n).alias(n) if n in dates else n for n in order])
+    earlier = [f"_previous_{name}" for name in order]
+    layout = plain.withColumns(dict(zip(earlier, map(F.col, order)))).schema.toNullable()
+
+    def day_ends(table: pa.Table) -> pa.Table:
+        ascending = [(name, "ascending") for name in (*key, *order)]
+        table = table.combine_chunks().sort_by(ascending, null_placement="at_start")
+        opens_day = _opens(table, [*key, order[0]])
+        return table.filter(opens_day | np.roll(opens_day, -1))
+
+    def new_spans(held: pa.Table, arrived: pa.Table) -> pa.Table:
+        is_new = pa.array(np.repeat([False, True], [len(held), len(arrived)]))
+        ends = pa.concat_tables([held, arrived]).append_column(_IS_NEW, is_new)
+        ends = day_ends(ends) if held else ends
+        is_new = ends[_IS_NEW].to_numpy()
+        closes_span = _opens(ends, order[:1]) & ~_opens(ends, key)
+        at = np.flatnonzero(closes_span & (is_new | np.roll(is_new, 1)))
+        later, previous = ends.drop_columns(_IS_NEW).take(at), ends.select(order).take(at - 1)
+        return pa.table([*later.columns, *previous.columns], layout.names)
+
+    def record(columns: Sequence[str]) -> Column:
+        restore = [F.date_from_unix_date if name in dates else F.col for name in order]
+        return F.struct(*[f(column).alias(n) for f, column, n in zip(restore, columns, order)])
+
+    spans = with_packed_state(plain, key, day_ends, new_spans, layout)
+    return spans.select(*key, record(earlier).alias("start"), record(order).alias("end"))
 
 
 def new_openings(spans: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -51,10 +59,13 @@ def new_openings(spans: DataFrame, key: Sequence[str]) -> DataFrame:
     Both are records of the ``order`` columns. A key and day appear once if the batch brought either
     row, and that replaces what earlier batches said of them. A key's first day never appears.
     """
-    firsts = spans.select(*key, "lasts", "batch", F.posexplode("firsts").alias("at", "first"))
-    earlier = F.array_compact(F.slice("lasts", 1, F.col("at") + 1))
-    facing = firsts.dropna(subset="first").withColumn("last", F.try_element_at(earlier, F.lit(-1)))
-    is_new = F.greatest("first.batch", "last.batch") >= F.col("batch")
-    return facing.where(F.isnotnull("last") & is_new).select(
-        *key, "first.row", F.col("last.row").alias("previous")
-    )
+    return spans.select(*key, F.col("end").alias("row"), F.col("start").alias("previous"))
+
+
+def _opens(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """Whether each row differs from the one before in any of these columns. Null equals null."""
+    differs = np.zeros(len(table), bool)
+    for name in columns:
+        codes = pc.dictionary_encode(table[name].combine_chunks(), "encode").indices.to_numpy()
+        differs |= np.diff(codes, prepend=-1) != 0
+    return differs
