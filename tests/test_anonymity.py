@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import Tables
-from tests.support import nulls_first, rows, sql_rows, table
+from tests.support import nulls_first, rows, shuffled_rows, sql_rows, table
 from wardmetrics.jobs import publication
 from wardmetrics.operators.anonymity import generalise
 
@@ -60,6 +60,16 @@ def test_classes_obey_the_laws_and_are_the_same_wherever_they_are_cut(spark):
     assert rows(generalise(given.repartition(3), TRAITS, "subject", 5, 90)) == in_one_task
 
 
+def test_rows_are_shuffled_once_however_many_levels_are_cut(spark):
+    size = 16_000
+    given = spark.range(size, numPartitions=2).selectExpr("id", "id % 97 AS a", "id % 89 AS b")
+
+    def widen() -> None:
+        assert generalise(given, ["a", "b"], "id", 5, size // 6).count() == size
+
+    assert size <= shuffled_rows(spark, widen) < 1.5 * size
+
+
 @pytest.mark.parametrize("subjects, classes", [(0, []), (4, []), (5, [(20, 5)]), (9, [(36, 9)])])
 def test_subjects_count_and_not_their_rows(spark, subjects, classes):
     content = [(0, f"s{number}", number, "a", None) for number in range(subjects)] * 4

@@ -10,27 +10,33 @@ any type comparable. A class is cut in the trait where its positions spread wide
 middle as is allowed. Every cut halves a spread or ends the cutting of that trait, so the depth is
 logarithmic.
 
-Large classes are cut by Spark, all at once, level by level. One that is small enough is finished in
-a task. Both follow the same rule, so the classes do not depend on where they were cut.
+Large classes are cut by Spark, all at once, level by level. A level only scans the rows, and adds
+one cut per large class to those that tell a row's class. The rows are shuffled once, when every
+class is small enough to be finished in a task. Both follow the same rule, so the classes do not
+depend on where they were cut.
 """
 
-from collections.abc import Sequence
-from functools import partial
+import operator
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmetrics.operators.histories import Histories, sum_before
 from wardmetrics.operators.ranking import top_rows
-from wardmetrics.operators.skew import lookup_join, spread_join
+from wardmetrics.operators.skew import lookup_join
 from wardmetrics.operators.tasks import ship_library
 from wardmetrics.storage.scratch import materialize, materialize_only, release
 
-# The most points, each a subject with one combination of values, that a task finishes on its own.
+# The most points, one for each row, that a task finishes on its own.
 POINTS_PER_TASK = 100_000
 
+# The cuts of one level: by the number of a class, its trait and the lower part's last position.
+type _Cuts = Mapping[int, tuple[int, int]]
+
 
 def generalise(
     rows: DataFrame,
@@ -49,25 +55,35 @@ def generalise(
     if rows.select(subject).distinct().limit(least_subjects).count() < least_subjects:
         rows = rows.limit(0)
 
-    def classify() -> DataFrame:
-        located = materialize(_with_positions(rows, traits))
-        points = located.select("cell", F.col("row")[subject].alias("subject")).distinct()
-        classes = _classes_of_cells(points, least_subjects, len(traits), points_per_task)
-        return spread_join(located, classes, ["cell"]).select("class", "row")
+    def locate() -> DataFrame:
+        return _with_positions(rows, traits)
+
+    def finish(piece: pa.Table) -> pa.Table:
+        return _finish(piece, traits, subject, least_subjects)
+
+    points = materialize_only(rows.sparkSession, locate)
+    points = points.withColumn("subject", F.col("row")[subject])
+    levels, uncut = _cut_large_classes(points, least_subjects, len(traits), points_per_task)
+    members, is_uncut = _with_classes(points, levels), F.col("class").isin(uncut)
 
-    members = materialize_only(rows.sparkSession, classify)
     # In a record null is the least value, where min and max would skip it.
     values = {trait: F.struct(F.col("row")[trait].alias("value")) for trait in traits}
-    summaries = members.groupBy("class").agg(
+    settled = members.where(is_uncut)
+    summaries = settled.groupBy("class").agg(
         *[
             end(value)["value"].alias(f"{trait}_{name}")
             for trait, value in values.items()
             for name, end in (("low", F.min), ("high", F.max))
         ],
         F.count("*").alias("class_rows"),
-        F.count_distinct(F.col("row")[subject]).alias("class_subjects"),
+        F.count_distinct("subject").alias("class_subjects"),
     )
-    return spread_join(members, summaries, ["class"]).select("row.*", *summaries.columns[1:])
+    added = summaries.columns[1:]
+    settled = lookup_join(settled, materialize(summaries), ["class"], "inner").select("row", *added)
+
+    ship_library(rows.sparkSession.sparkContext)
+    pieces = members.where(~is_uncut).select("class", "cell", "row").groupBy("class")
+    return pieces.applyInArrow(finish, settled.schema).union(settled).select("row.*", *added)
 
 
 def _with_positions(rows: DataFrame, traits: Sequence[str]) -> DataFrame:
@@ -87,39 +103,69 @@ def _with_positions(rows: DataFrame, traits: Sequence[str]) -> DataFrame:
     return located.select("row", F.array(*[f"at_{i}" for i in range(len(names))]).alias("cell"))
 
 
-def _classes_of_cells(points: DataFrame, least: int, traits: int, per_task: int) -> DataFrame:
-    """The ``class`` of each ``cell``, named after the sides that it took at each cut."""
-    points = materialize(points.withColumns({"class": F.lit(""), "final": F.lit(False)}))
+def _cut_large_classes(
+    points: DataFrame, least: int, traits: int, per_task: int
+) -> tuple[list[_Cuts], list[int]]:
+    """The cuts of each level, and the classes that stay too large for a task as they have none."""
+    levels, uncut = [], []
     while True:
-        sizes = points.where(~F.col("final")).groupBy("class").count()
-        large = materialize(sizes.where(F.col("count") > per_task).select("class"))
-        if large.isEmpty():
-            break
-        crowded = lookup_join(points, large, ["class"], "left_semi")
-        cuts = materialize(_best_cuts(crowded, least, traits))
-        side = (F.get("cell", "trait") > F.col("cut")).cast("int")
-        final = F.col("final") | (F.isnotnull("trait") & F.isnull("cut"))
-        divided = lookup_join(points, cuts, ["class"], "left").select(
-            "cell", "subject", F.concat_ws("", "class", side).alias("class"), final.alias("final")
-        )
-        earlier, points = points, materialize(divided)
-        release(earlier, large, cuts)
+        members = _with_classes(points, levels).where(~F.col("class").isin(uncut))
+        large = materialize(_large_classes(members, least, traits, per_task))
+        best = [] if large.isEmpty() else _best_cuts(members, large, least, traits).collect()
+        release(large)
+        uncut += [number for number, _, cut in best if cut is None]
+        cuts = {number: (trait, cut) for number, trait, cut in sorted(best) if cut is not None}
+        if not cuts:
+            return levels, uncut
+        levels.append(cuts)
+
+
+def _with_classes(points: DataFrame, levels: Sequence[_Cuts]) -> DataFrame:
+    """Add each point's ``class``. The lower part of a cut keeps the number of the whole."""
+    points, used = points.withColumn("class", F.lit(0)), 1
+    for cuts in levels:
+        # Both sides of a class without a cut lead back to it.
+        steps = np.array([(0, 0, number) for number in range(used)])
+        steps[list(cuts)] = [(*cut, higher) for higher, cut in enumerate(cuts.values(), used)]
+        trait, cut, higher = (F.get(F.lit(column), "class") for column in steps.T)
+        moved = F.when(F.get("cell", trait.cast("int")) > cut, higher.cast("int"))
+        points, used = points.withColumn("class", moved.otherwise(F.col("class"))), used + len(cuts)
+    # No filter is pushed past a generator. One that was would grow fourfold with each level.
+    return points.withColumn("class", F.explode(F.array("class")))
+
+
+def _ends(traits: int) -> list[Column]:
+    """A point's positions, and then their opposites, so the greatest are found like the least."""
+    positions = [F.col("cell")[index] for index in range(traits)]
+    return [*positions, *[-position for position in positions]]
 
-    def finish(piece: pa.Table) -> pa.Table:
-        return _finish(piece, least)
 
-    ship_library(points.sparkSession.sparkContext)
-    settled = points.where("final").select("cell", "class").distinct()
-    pieces = points.where(~F.col("final")).groupBy("class")
-    return settled.union(pieces.applyInArrow(finish, "cell array<long>, class string"))
+def _large_classes(points: DataFrame, least: int, traits: int, per_task: int) -> DataFrame:
+    """Each large ``class``, with ``bounds``: at each end, a position that ``least`` subjects reach.
 
+    Subjects are dealt to that many lots, and the bound is where every lot has had one. There are no
+    bounds if a lot is empty, which happens only in a class of few subjects.
+    """
+    ends = {f"end_{index}": end for index, end in enumerate(_ends(traits))}
+    lots = points.groupBy("class", F.pmod(F.xxhash64("subject"), F.lit(least))).agg(
+        F.count("*").alias("points"), *[F.min(end).alias(name) for name, end in ends.items()]
+    )
+    bounds = F.when(F.count("*") == least, F.array(*map(F.max, ends)))
+    sizes = lots.groupBy("class").agg(F.sum("points").alias("points"), bounds.alias("bounds"))
+    return sizes.where(F.col("points") > per_task).drop("points")
 
-def _best_cuts(points: DataFrame, least: int, traits: int) -> DataFrame:
-    """Per ``class``, the ``trait`` to cut and the last position of the lower part; null if none."""
-    positions = [F.col("cell")[index] for index in range(traits)]
-    # With their sign reversed, the greatest positions are found like the least.
-    ends = F.array(*map(F.min, positions), *[-F.max(position) for position in positions])
-    spans = points.groupBy("class", "subject").agg(ends.alias("ends"))
+
+def _best_cuts(points: DataFrame, large: DataFrame, least: int, traits: int) -> DataFrame:
+    """Per ``class``, the ``trait`` to cut and the last position of the lower part; null if none.
+
+    Only the few subjects beyond a bound are ranked. Any further ranks fall on the bound itself.
+    """
+    beyond = [end < F.col("bounds")[index] for index, end in enumerate(_ends(traits))]
+    outer = lookup_join(points, large, ["class"], "inner")
+    outer = outer.where(reduce(operator.or_, beyond, F.isnull("bounds")))
+    spans = outer.groupBy("class", "subject").agg(F.array(*map(F.min, _ends(traits))).alias("ends"))
+    on_bounds = large.select("class", F.explode(F.array_repeat("bounds", least)))
+    spans = spans.select("class", "ends").union(on_bounds)
     spans = spans.select("class", F.posexplode("ends").alias("end", "at"))
     outermost = top_rows(spans, ["class", "end"], ["at"], least)
 
@@ -135,11 +181,30 @@ def _best_cuts(points: DataFrame, least: int, traits: int) -> DataFrame:
     return best.select("class", "trait", "cut")
 
 
-def _finish(piece: pa.Table, least: int) -> pa.Table:
-    """Cut one class to the end, as ``_best_cuts`` would, a whole level at a time."""
+def _finish(piece: pa.Table, traits: Sequence[str], subject: str, least: int) -> pa.Table:
+    """Cut one class to the end, and give each ``row`` the ranges and the size of its last class."""
+    rows = piece["row"].combine_chunks()
     cells = piece["cell"].combine_chunks().flatten().to_numpy().reshape(len(piece), -1)
-    subjects = piece["subject"].combine_chunks().dictionary_encode().indices.to_numpy()
-    classes, used = np.zeros(len(piece), np.int64), 1
+    subjects = rows.field(subject).dictionary_encode().indices.to_numpy()
+    classes = _classes_in_memory(cells, subjects, least)
+
+    order = np.lexsort((subjects, classes))
+    opens_class = np.diff(classes[order], prepend=-1) != 0
+    opens_subject = opens_class | (np.diff(subjects[order], prepend=-1) != 0)
+    firsts, number = np.flatnonzero(opens_class), np.cumsum(opens_class) - 1
+    columns = {"row": rows.take(order)}
+    for trait, positions in zip(traits, cells[order].T, strict=True):
+        for name, end in (("low", np.minimum), ("high", np.maximum)):
+            holders = end.reduceat(positions * len(piece) + order, firsts) % len(piece)
+            columns[f"{trait}_{name}"] = rows.field(trait).take(holders[number])
+    columns["class_rows"] = np.bincount(number)[number]
+    columns["class_subjects"] = np.bincount(number[opens_subject])[number]
+    return pa.table(columns)
+
+
+def _classes_in_memory(cells: np.ndarray, subjects: np.ndarray, least: int) -> np.ndarray:
+    """The class of each point, cut as ``_best_cuts`` would, a whole level at a time."""
+    classes, used = np.zeros(len(cells), np.int64), 1
     # The points of the classes that may still be cut, in order of class and then of subject.
     open_points = np.argsort(subjects, kind="stable")
     while len(open_points):
@@ -152,10 +217,7 @@ def _finish(piece: pa.Table, least: int) -> pa.Table:
         classes[open_points] = used + 2 * number + higher
         used += 2 * len(cuts)
         open_points = open_points[np.argsort(classes[open_points], kind="stable")]
-
-    _, distinct = np.unique(cells, axis=0, return_index=True)
-    names = np.strings.add(f"{piece['class'][0]}.", classes[distinct].astype(str))
-    return pa.table({"cell": piece["cell"].take(distinct), "class": names})
+    return classes
 
 
 def _cuts_in_memory(
@@ -166,7 +228,8 @@ def _cuts_in_memory(
     owners = np.cumsum(opens_class[opens_subject])
 
     def first_and_kth(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ordered = np.column_stack([end[np.lexsort((end, owners))] for end in ends.T])
+        apart = owners * (np.ptp(ends) + 1)
+        ordered = np.column_stack([np.sort(end + apart) - apart for end in ends.T])
         return ordered[firsts], ordered[firsts + least - 1]
 
     per_subject = partial(np.minimum.reduceat, indices=np.flatnonzero(opens_subject))
