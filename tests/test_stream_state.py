@@ -4,6 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from wardmetrics.streaming.recall import with_recall
 from wardmetrics.streaming.runner import CATCH_UP
 from wardmetrics.streaming.succession import span_ends
 
@@ -26,3 +27,8 @@ def test_histories_share_few_state_entries(spark, tmp_path):
     given = spark.range(ROWS).selectExpr("id", "date_from_unix_date(int(id * 2000)) AS date")
     spans = span_ends(streamed(given, tmp_path), ["id"], ["date"])
     assert 0 < state_entries(spans, tmp_path) < ROWS / 2
+
+
+def test_recalled_rows_share_few_state_entries(spark, tmp_path):
+    given = spark.range(ROWS).selectExpr("string(id) AS person", "id % 7 AS value")
+    assert 0 < state_entries(with_recall(streamed(given, tmp_path), "person"), tmp_path) < ROWS / 2

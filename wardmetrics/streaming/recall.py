@@ -1,21 +1,23 @@
 """Giving each batch of a stream the earlier rows of its own keys, from state of bounded size.
 
-A key's rows are kept in a frequent-items sketch. That is an exact multiset as long as they fit, and
-never outgrows its capacity when they do not. A count and a checksum beside it tell which is the
-case, so a key's earlier rows come back either all or not at all. Sketches are merged before the
-shuffle, so a key with a third of all rows makes no large task.
+A key's distinct rows are kept as long as they fit. Once they do not, a single mark takes their
+place, so a key's earlier rows come back either all or not at all.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmetrics.functions.logic import holds
+from wardmetrics.streaming.packed_state import with_packed_state
 
-# How many distinct rows of one key the state holds. A row counts again in each batch that has it.
+# How many distinct rows of one key the state holds.
 CAPACITY = 256
 
+_KIND = "_kind"
+
 
 class Recalled(NamedTuple):
     """A batch of ``with_recall``.
@@ -32,36 +34,35 @@ class Recalled(NamedTuple):
 
     @classmethod
     def of(cls, batch: DataFrame, key: str) -> "Recalled":
-        return cls(
-            batch.where("is_new").select("row.*"),
-            batch.where("NOT is_new AND row IS NOT NULL").select("row.*"),
-            batch.where("row IS NULL").select(F.col("key").alias(key)),
-        )
+        new, earlier, forgotten = (batch.where(F.col(_KIND) == kind) for kind in cls._fields)
+        return cls(new.drop(_KIND), earlier.drop(_KIND), forgotten.select(key))
 
 
 def with_recall(stream: DataFrame, key: str) -> DataFrame:
     """The stream together with its state, to be run in update mode and read by ``Recalled.of``."""
-    # In a stream the current time is that of the batch, and stays so when the batch is replayed.
-    now = F.unix_micros(F.current_timestamp())
-    rows = stream.select(F.col(key).alias("key"), F.struct("*").alias("row"), now.alias("batch"))
-    entry, layout = F.to_json(F.struct("row", "batch")), rows.drop("key").schema
-    state = rows.groupBy("key").agg(
-        F.call_function("approx_top_k", entry, F.lit(CAPACITY), F.lit(CAPACITY)).alias("held"),
-        F.count("*").alias("count"),
-        F.try_sum(F.hash("row")).alias("checksum"),
-    )
-
-    def parsed(held: Column) -> Column:
-        return F.from_json(held["item"], layout).withField("count", held["count"])
-
-    def add(sums: Column, held: Column) -> Column:
-        hashes = F.try_multiply(held["count"], F.hash(held["row"]))
-        return F.array(sums[0] + held["count"], F.try_add(sums[1], hashes))
-
-    sums = F.aggregate("held", F.lit([0, 0]).cast("array<long>"), add)
-    is_whole = holds(sums == F.array("count", "checksum")) & F.isnotnull("checksum")
-    earlier = F.filter("held", lambda held: held["batch"] != now)["row"]
-    recalled = F.explode(F.when(is_whole, earlier).otherwise(F.array(F.lit(None))))
-    return rows.select("key", "row", F.lit(True).alias("is_new")).union(
-        state.withColumn("held", F.transform("held", parsed)).select("key", recalled, F.lit(False))
-    )
+    # A row is held as JSON, with the numbers of its columns in place of their longer names.
+    numbers = {name: str(number) for number, name in enumerate(stream.columns)}
+    numbered = stream.toDF(*numbers.values())
+    others = numbered.drop(numbers[key])
+    entry = F.to_json(F.struct(*others.columns))
+    entries = numbered.select(F.col(numbers[key]).alias("key"), entry.alias("entry"))
+    held = with_packed_state(entries, ["key"], _fitting, _of_same_keys, entries.schema.toNullable())
+
+    kind = F.when(F.isnull("entry"), "forgotten").otherwise("earlier")
+    values = {name: F.col("row")[number] for name, number in numbers.items()} | {key: F.col("key")}
+    parsed = held.withColumn("row", F.from_json("entry", others.schema))
+    return stream.withColumn(_KIND, F.lit("new")).union(parsed.select(*values.values(), kind))
+
+
+def _fitting(entries: pa.Table) -> pa.Table:
+    """The distinct entries of each key, or one null entry if it has or has had too many."""
+    entries = entries.group_by(["key", "entry"], use_threads=False).aggregate([])
+    keys, sizes = pc.value_counts(entries["key"]).flatten()
+    marked = entries["key"].filter(entries["entry"].is_null()).combine_chunks()
+    outgrown = pa.concat_arrays([keys.filter(pc.greater(sizes, CAPACITY)), marked]).unique()
+    marks = pa.table([outgrown, pa.nulls(len(outgrown))], schema=entries.schema)
+    return pa.concat_tables([entries.filter(pc.invert(pc.is_in(entries["key"], outgrown))), marks])
+
+
+def _of_same_keys(held: pa.Table, arrived: pa.Table) -> pa.Table:
+    return held.filter(pc.is_in(held["key"], arrived["key"].combine_chunks()))
