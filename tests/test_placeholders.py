@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import Tables
-from tests.support import connect, rows, table
+from tests.support import connect, rows, shuffled_rows, table
 from wardmetrics import HospitalData
 from wardmetrics.cli import main
 from wardmetrics.definitions import sql_definition
@@ -64,6 +64,16 @@ def test_a_million_placeholders_are_joined_where_they_lie(spark, folder, tmp_pat
     assert "Broadcast" not in plan and "unstated" not in plan
 
 
+def test_both_runs_and_their_comparison_share_one_shuffle_of_the_histories(spark, tmp_path):
+    tables, size = Tables(), 1000
+    for patient in range(size):
+        tables.stay(f"p{patient}", "2013-05-01", "2013-05-02")
+    session, folder = spark.newSession(), tables.write(tmp_path)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Finding the suspect ids takes three shuffles of its own.
+    assert size <= shuffled_rows(session, lambda: placeholder_rerun(session, folder)) < 5 * size
+
+
 def test_the_rerun_equals_the_definitions_on_tables_whose_suspect_ids_are_overwritten(
     spark, sample_dir, tmp_path
 ):

@@ -1,6 +1,7 @@
 """Finding new placeholder ids after a pseudonymisation, and what they do to the results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import product
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from wardmetrics.jobs.comorbidity import CONDITION_INPUTS
 from wardmetrics.operators.differences import count_differences
+from wardmetrics.operators.skew import HotKeys, gather
 from wardmetrics.operators.small_tables import from_rows
 from wardmetrics.operators.tasks import side_by_side
 from wardmetrics.plans.comorbidity import evidence, persons, stays
-from wardmetrics.plans.pathways.episodes import episodes
+from wardmetrics.plans.pathways.episodes import dated_stays, episodes
 from wardmetrics.plans.quality.linkage import MAX_BIRTH_SPREAD, suspect_patients
+from wardmetrics.plans.registry.population import narrowed_registry
 from wardmetrics.sources.schemas import TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
@@ -45,29 +48,40 @@ def placeholder_rerun(
     data = HospitalData(spark, data_dir)
     data.verify(*CONDITION_INPUTS)
     output = OutputFolder(spark, output_dir)
-    steps = _patient_level_steps(conditions_year, stay_score_year)
+    studied = data.of_files([conditions_year - 1, conditions_year, stay_score_year])
+    dated = dated_stays(data)
+    hot = HotKeys.find(dated, "patient_id")
 
     # All the tables change together, so those under rerun always go with the stored placeholders.
-    with scratch_scope(), output.changing() as change:
+    with scratch_scope(), _cached(gather(dated, hot)) as histories, output.changing() as change:
 
         def store(rows: DataFrame, *names: str) -> DataFrame:
             rows.write.parquet(change.replace(*names))
             return spark.read.schema(rows.schema).parquet(change.staged(*names))
 
         ids = store(extended_placeholders(data, birth_spread), "placeholders")
-        views = {"first": data, "rerun": data.with_placeholder_table(change.staged("placeholders"))}
+        # The rerun can only use fewer ids, so what the first run needs of the registry serves both.
+        registry = narrowed_registry(data.beneficiaries, data.usable(studied.stay_links))
+        both = data.with_tables(beneficiaries=materialize(registry))
+        views = {"first": both, "rerun": both.with_placeholder_table(change.staged("placeholders"))}
+        steps = _patient_level_steps(conditions_year, stay_score_year, histories)
+
+        def keep(rows: DataFrame, side: str, job: str) -> DataFrame:
+            stored = store(rows, side, job)
+            # Merging gathered stays again spares shuffling both tables of episodes to compare them.
+            return rows if job == "care_episodes" and not hot else stored
 
         def run(task: tuple[str, Callable[[HospitalData], Results]]) -> dict[tuple, DataFrame]:
             side, step = task
-            return {(side, job): store(rows, side, job) for job, rows in step(views[side]).items()}
+            return {(side, job): keep(rows, side, job) for job, rows in step(views[side]).items()}
 
-        stored = reduce(dict.__or__, side_by_side(spark, run, product(views, steps)))
+        results = reduce(dict.__or__, side_by_side(spark, run, product(views, steps)))
         suspects = F.lit(ids.where(F.col("reason") != DECLARED).count()).cast("long")
         comparisons = [
-            count_differences(first, stored["rerun", job]).select(
+            count_differences(first, results["rerun", job]).select(
                 F.lit(job).alias("job"), suspects.alias("suspect_ids"), "*"
             )
-            for (side, job), first in stored.items()
+            for (side, job), first in results.items()
             if side == "first"
         ]
         report = store(reduce(DataFrame.union, comparisons), "rerun_report")
@@ -84,7 +98,20 @@ def extended_placeholders(data: HospitalData, birth_spread: int = MAX_BIRTH_SPRE
     return declared.withColumn("reason", F.lit(DECLARED)).union(suspects)
 
 
-def _patient_level_steps(year: int, score_year: int) -> list[Callable[[HospitalData], Results]]:
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Unlike a scratch table a cache keeps its partitioning, so both runs share one shuffle."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _patient_level_steps(
+    year: int, score_year: int, histories: DataFrame
+) -> list[Callable[[HospitalData], Results]]:
     def conditions(data: HospitalData) -> Results:
         sets = materialize(persons.condition_sets(data, year))
         return {
@@ -99,4 +126,7 @@ def _patient_level_steps(year: int, score_year: int) -> list[Callable[[HospitalD
         scored = stays.stay_scores(stays.cohort_stays(data.of_files([score_year])))
         return {"stay_comorbidity_score": scored}
 
-    return [conditions, lookback, stay_scores, lambda data: {"care_episodes": episodes(data)}]
+    def care_episodes(data: HospitalData) -> Results:
+        return {"care_episodes": episodes(data.with_tables(stay_links=histories))}
+
+    return [conditions, lookback, stay_scores, care_episodes]

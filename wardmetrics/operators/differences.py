@@ -10,21 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def tally_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct ``row`` of either table, with its ``times_before`` and ``times_after``."""
-    return (
-        _stacked(before, after)
-        .groupBy("row")
-        .agg(F.count_if("is_old").alias("times_before"), F.count_if(_new()).alias("times_after"))
-    )
-
-
 def count_differences(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compare whole rows, as multisets: each surplus repeat counts.
 
     Gives ``rows_before``, ``rows_after``, ``removed_rows`` and ``added_rows`` per value of ``by``.
-    Without ``by`` there is one row, even for empty tables.
+    Without ``by`` there is one row, even for empty tables. Two tables that are already partitioned
+    alike by some of their columns are compared where they lie.
     """
+    places = {name: f"_{place}" for place, name in enumerate(before.columns)}
+    columns = [F.col(name).alias(place) for name, place in places.items()]
+    flat = before.select(*columns, F.lit(True).alias("is_old"))
+    flat = flat.union(after.select(*columns, F.lit(False)))
+    tally = flat.groupBy(*places.values()).agg(
+        F.count_if("is_old").alias("times_before"), F.count_if(_new()).alias("times_after")
+    )
     old, new = F.col("times_before"), F.col("times_after")
     counts = {
         "rows_before": old,
@@ -32,7 +31,7 @@ def count_differences(before: DataFrame, after: DataFrame, by: Sequence[str] = (
         "removed_rows": F.greatest(old - new, F.lit(0)),
         "added_rows": F.greatest(new - old, F.lit(0)),
     }
-    groups = tally_rows(before, after).groupBy(*_fields(by))
+    groups = tally.groupBy(*[F.col(places[name]).alias(name) for name in by])
     return groups.agg(*[F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()])
 
 

@@ -90,6 +90,15 @@ def crosswalk(beneficiaries: DataFrame) -> DataFrame:
     return beneficiaries.where(~undated).select(*pair).unionByName(confirmed).distinct()
 
 
+def narrowed_registry(beneficiaries: DataFrame, stays: DataFrame) -> DataFrame:
+    """Fewer records with the same ``persons``, and the same holders of the ids of ``stays``."""
+    records = beneficiaries.select("person_id", "patient_id", "updated_on")
+    wanted = stays.select("patient_id").distinct()
+    holders = spread_join(records.dropna(subset="patient_id"), wanted, ["patient_id"], "left_semi")
+    members = records.groupBy("person_id").agg(F.max("updated_on").alias("updated_on"))
+    return holders.unionByName(members, allowMissingColumns=True)
+
+
 def frequencies(population_rows: DataFrame) -> DataFrame:
     """Count population rows by each column of ``CHECKS``, in one pass. Null is a label.
 
