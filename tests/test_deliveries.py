@@ -99,6 +99,16 @@ def test_digests_ignore_order_and_layout_but_see_repeats_and_where_nulls_stand(s
     } == {("stay_acts", 2018), ("stays", 2020)}
 
 
+def test_a_digest_is_the_exact_sum_of_hashes_and_needs_no_decimals(spark, sample_dir):
+    data = HospitalData(spark, sample_dir)
+    stays = digests.yearly_rows(data, "stays", [2020])
+    nulls = " + ".join(f"if({n} IS NULL, {2**bit}L, 0L)" for bit, n in enumerate(stays.columns))
+    hashes = [value for (value,) in stays.selectExpr(f"xxhash64({nulls}, *)").collect()]
+    expected = {"stays": {2020: f"{len(hashes)}:{sum(hashes)}"}}
+    assert digests.content_digests(data, {"stays": [2020]}) == expected
+    assert "decimal" not in digests._sums(stays, "stays").schema.simpleString()
+
+
 def test_one_corrected_row_of_a_flat_table_recomputes_its_year_only(spark, tmp_path, monkeypatch):
     tables, output = delivery(), tmp_path / "out"
     surgery_volume_tables(spark, tables.write(tmp_path / "in"), output, YEARS)

@@ -20,6 +20,9 @@ from wardmetrics.storage.outputs import OutputFolder
 EVERY_YEAR = 0
 NO_ROWS = "0:0"
 
+# Hashes are summed in three parts of this many bits. Such sums fit a long, so need no slow decimal.
+_PART_BITS = 22
+
 # Per table and year.
 type Digests = dict[str, dict[int, str]]
 
@@ -39,7 +42,8 @@ def content_digests(data: HospitalData, wanted: Mapping[str, Collection[int]]) -
     """Digest the ``wanted`` years of each table, all in one job."""
     digests = {name: dict.fromkeys(years, NO_ROWS) for name, years in wanted.items()}
     sums = [_sums(yearly_rows(data, name, years), name) for name, years in wanted.items() if years]
-    for name, year, count, total in reduce(DataFrame.union, sums).collect() if sums else []:
+    for name, year, count, *parts in reduce(DataFrame.union, sums).collect() if sums else []:
+        total = sum(part << (index * _PART_BITS) for index, part in enumerate(parts))
         digests[name][year] = f"{count}:{total}"
     return digests
 
@@ -83,6 +87,9 @@ def _read_note(text: str | None) -> dict[int, list]:
 
 def _sums(rows: DataFrame, name: str) -> DataFrame:
     # The hash skips nulls, so where they stand is hashed too.
-    nulls = sum(F.isnull(column).cast("long") * 2**bit for bit, column in enumerate(rows.columns))
-    hashed = F.xxhash64(nulls, *rows.columns).cast("decimal(20, 0)")
-    return rows.groupBy(F.lit(name), "file_year").agg(F.count("*"), F.sum(hashed))
+    flags = [F.isnull(column).cast("long") for column in rows.columns]
+    nulls = reduce(lambda bits, flag: F.shiftleft(bits, 1).bitwiseOR(flag), reversed(flags))
+    hashed = rows.select("file_year", F.xxhash64(nulls, *rows.columns).alias("hash"))
+    low, middle, high = (F.shiftright("hash", index * _PART_BITS) for index in range(3))
+    parts = [part.bitwiseAND(2**_PART_BITS - 1) for part in (low, middle)] + [high]
+    return hashed.groupBy(F.lit(name), "file_year").agg(F.count("*"), *map(F.sum, parts))
