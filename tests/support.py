@@ -48,6 +48,15 @@ def rewritten_years(folder: Path, before: dict[int, list[Path]]) -> list[int]:
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the jobs that ``work`` starts send through shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
+
+
+def scanned_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs that ``work`` starts read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, work))
+
+
+def _stages(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -58,7 +67,7 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [metrics.lastStageAttempt(stage) for stage in stages]
 
 
 def stopping_at(owner: object, name: str, call: int) -> AbstractContextManager:

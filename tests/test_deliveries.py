@@ -1,5 +1,6 @@
 """Checking a delivery, finding what it changes, and restating the indicators that it feeds."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -8,10 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import DUPLICATE, FACILITY, Tables, shuffled_copy
-from tests.support import data_files, files_by_year, rewritten_years, rows, stopping_at, table
+from tests.support import (
+    data_files,
+    files_by_year,
+    rewritten_years,
+    rows,
+    scanned_rows,
+    stopping_at,
+    table,
+)
 from wardmetrics import HospitalData
 from wardmetrics.jobs.loading import bucketed_input_copy
-from wardmetrics.jobs.restatement import restate_indicators
+from wardmetrics.jobs.restatement import OCCUPANCY, apply_delivery, restate_indicators
 from wardmetrics.jobs.surgery import surgery_volume_tables
 from wardmetrics.operators.differences import changed_keys, count_differences
 from wardmetrics.sources import digests, footers
@@ -178,6 +187,33 @@ def test_a_correction_restates_the_years_that_it_feeds_all_at_once_and_only_once
     assert data_files(output) == stored
 
 
+def test_a_first_delivery_does_not_read_its_copy_back_and_counts_its_results_once(spark, tmp_path):
+    tables, beds, days = Tables(), 2000, 300
+    tables.stay("p", "2019-01-01", "2019-10-27")
+    tables.rows["unit_beds"] += [dict(file_year=2019, facility_id=FACILITY, unit_type="01A")] * beds
+    data = HospitalData(spark, tables.write(tmp_path / "in"))
+    output = OutputFolder(spark, tmp_path / "out")
+    read = scanned_rows(spark, lambda: apply_delivery(data, output, [OCCUPANCY]))
+    # The beds are digested, copied and joined.
+    assert 3 * beds + days <= read < 3 * beds + 2 * days
+
+
+def test_new_years_count_null_and_repeated_rows_and_may_be_empty(spark, tmp_path):
+    tables = Tables()
+    tables.stay(None, "2018-06-01", "2018-06-02", units=[(None, None)])
+    tables.stay("p", "2021-06-01", "2021-06-03")
+    tables.rows["unit_beds"] += [dict(file_year=2018, facility_id=FACILITY)] * 3
+    data = HospitalData(spark, tables.write(tmp_path / "in"))
+    output = OutputFolder(spark, tmp_path / "out")
+
+    def applied(*years: int) -> list[tuple]:
+        report = apply_delivery(data, output, [replace(OCCUPANCY, years=years)])
+        return rows(report.drop("job"))
+
+    assert applied(2018, 2019) == [(2018, 5, 2, 0, 0, 2), (2019, 0, 0, 0, 0, 0)]
+    assert applied(2018, 2021) == [(2018, 0, 0, 0, 0, 2), (2021, 2, 3, 0, 0, 3)]
+
+
 def test_a_changed_code_list_feeds_every_year_of_the_jobs_that_read_it(spark, tmp_path):
     tables = Tables()
     restate(spark, tables.write(tmp_path / "first"), tmp_path / "out")

@@ -25,7 +25,13 @@ from wardmetrics.plans.occupancy import beds
 from wardmetrics.plans.readmission.selection import STUDY_YEARS
 from wardmetrics.plans.readmission.study import index_pairs
 from wardmetrics.plans.surgery import volumes
-from wardmetrics.sources.digests import Digests, content_digests, yearly_rows, years_of
+from wardmetrics.sources.digests import (
+    Digests,
+    content_digests,
+    digested_rows,
+    yearly_rows,
+    years_of,
+)
 from wardmetrics.sources.schemas import COUNT, INT, STAY_KEY, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage import files
@@ -40,6 +46,8 @@ REPORT_SCHEMA = schema(
 
 _YEAR = "result_year"
 _LEDGER = "_ledger"
+# Among the counts of changes, this marks a result year whose rows are all inserted.
+_ALL_NEW = "all_new"
 
 
 @dataclass(frozen=True)
@@ -144,7 +152,7 @@ def apply_delivery(
     counts = Counter()
     if changed or stale:
         with scratch_scope(), output.changing() as change:
-            staging = _Restatement(data, output, change)
+            staging = _Restatement(data, digests, output, change)
             due = [indicator for indicator in indicators if indicator.name in stale]
             steps = [partial(staging.recompute, each, stale[each.name]) for each in due]
             steps += [partial(staging.accept, name, years) for name, years in changed.items()]
@@ -157,8 +165,11 @@ def apply_delivery(
         sizes = dict(stored.groupBy(_YEAR).count().collect())
         for year in indicator.years:
             changed_rows = sum(counts[feed] for feed in indicator.feeds(year))
-            keys = [counts[indicator.name, year, kind] for kind in CHANGES]
-            report.append((indicator.name, year, changed_rows, *keys, sizes.get(year, 0)))
+            size = sizes.get(year, 0)
+            keys = {kind: counts[indicator.name, year, kind] for kind in CHANGES}
+            if counts[indicator.name, year, _ALL_NEW]:
+                keys["inserted"] = size
+            report.append((indicator.name, year, changed_rows, *keys.values(), size))
     return from_rows(data.spark, report, REPORT_SCHEMA)
 
 
@@ -201,9 +212,13 @@ def _update(known: dict[str, dict], current: dict[str, dict]) -> dict[str, list[
 
 @dataclass(frozen=True)
 class _Restatement:
-    """The steps that stage a delivery's effects. They do not depend on one another."""
+    """The steps that stage a delivery's effects. They do not depend on one another.
+
+    What they store is read back only if there is an earlier version to compare it with.
+    """
 
     data: HospitalData
+    digests: Digests
     output: OutputFolder
     change: Change
 
@@ -213,10 +228,10 @@ class _Restatement:
         before = self._stored(kept, rows.schema, "file_year", years)
         after = self.output.stage_years(self.change, kept, rows, "file_year", years)
         if before is None:
-            differences = after.groupBy("file_year").count()
-        else:
-            differences = count_differences(before, after, by=["file_year"])
-            differences = differences.selectExpr("file_year", "removed_rows + added_rows")
+            digests = self.digests[name]
+            return Counter({(name, year): digested_rows(digests[year]) for year in years})
+        differences = count_differences(before, after, by=["file_year"])
+        differences = differences.selectExpr("file_year", "removed_rows + added_rows")
         return Counter({(name, year): count for year, count in differences.collect()})
 
     def recompute(self, indicator: Indicator, years: Sequence[int]) -> Counter:
@@ -225,10 +240,9 @@ class _Restatement:
         before = self._stored(name, rows.schema, _YEAR, years)
         after = self.output.stage_years(self.change, name, rows, _YEAR, years)
         if before is None:
-            keys = after.withColumn("change", F.lit("inserted"))
-        else:
-            keys = changed_keys(before, after, [_YEAR, *indicator.key])
-            keys = self.output.stage_years(self.change, f"restated/{name}", keys, _YEAR, years)
+            return Counter((name, year, _ALL_NEW) for year in years)
+        keys = changed_keys(before, after, [_YEAR, *indicator.key])
+        keys = self.output.stage_years(self.change, f"restated/{name}", keys, _YEAR, years)
         counts = keys.groupBy(_YEAR, "change").count().collect()
         return Counter({(name, year, kind): count for year, kind, count in counts})
 

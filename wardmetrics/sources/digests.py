@@ -48,6 +48,11 @@ def content_digests(data: HospitalData, wanted: Mapping[str, Collection[int]]) -
     return digests
 
 
+def digested_rows(digest: str) -> int:
+    """The number of rows that a digest was made from."""
+    return int(digest.partition(":")[0])
+
+
 def yearly_inputs(
     data: HospitalData, output: OutputFolder, names: Sequence[str], years: Collection[int]
 ) -> dict[int, list[str]]:
