Compute both sides of placeholder_rerun in one pass

Symptom: placeholder_rerun scanned and joined the same input for each job and again for each side.
Evidence: On 0.10 GB it read 52.8 million rows in 160 stages. The listed diagnoses were built four times, and so were the care episodes.
Fix: More placeholders only take rows away, so diagnoses, stay scores and episodes are built once and filtered for the rerun, and one aggregation gives each person's conditions on both sides. All ten tables are still stored and compared row by row.
Effect: at 1 GB of input CPU 2179 -> 1533 s, shuffle 5.94 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 5.50 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8937 -> 5142 s, shuffle 35.35 -> 26.16 GB, spill 3.37 -> 1.06 GB, read 52.03 -> 31.68 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 1091 -> 570 MB; with hot keys, at 1 GB of input CPU 2058 -> 1534 s, shuffle 7.83 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 5.54 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 772 -> 470 MB.

@@ -1,9 +1,9 @@
 """Finding new placeholder ids after a pseudonymisation, and what they do to the results."""
 
+import operator
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from wardmetrics.plans.comorbidity import evidence, persons, stays
 from wardmetrics.plans.pathways.episodes import dated_stays, episodes
 from wardmetrics.plans.quality.linkage import MAX_BIRTH_SPREAD, suspect_patients
 from wardmetrics.plans.registry.population import narrowed_registry
+from wardmetrics.sources.placeholders import Placeholders
 from wardmetrics.sources.schemas import TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage.outputs import OutputFolder
@@ -25,7 +26,10 @@ from wardmetrics.storage.scratch import materialize, scratch_scope
 # The reason given for an id that was a placeholder already.
 DECLARED = "declared"
 
-type Results = dict[str, DataFrame]
+_SIDES = ("first", "rerun")
+
+# Per job, its rows on each of the two sides.
+type Results = dict[str, list[DataFrame]]
 
 
 def placeholder_rerun(
@@ -53,7 +57,11 @@ def placeholder_rerun(
     hot = HotKeys.find(dated, "patient_id")
 
     # All the tables change together, so those under rerun always go with the stored placeholders.
-    with scratch_scope(), _cached(gather(dated, hot)) as histories, output.changing() as change:
+    with (
+        scratch_scope(),
+        _cached(gather(episodes(data), hot)) as merged,
+        output.changing() as change,
+    ):
 
         def store(rows: DataFrame, *names: str) -> DataFrame:
             rows.write.parquet(change.replace(*names))
@@ -63,26 +71,23 @@ def placeholder_rerun(
         # The rerun can only use fewer ids, so what the first run needs of the registry serves both.
         registry = narrowed_registry(data.beneficiaries, data.usable(studied.stay_links))
         both = data.with_tables(beneficiaries=materialize(registry))
-        views = {"first": both, "rerun": both.with_placeholder_table(change.staged("placeholders"))}
-        steps = _patient_level_steps(conditions_year, stay_score_year, histories)
-
-        def keep(rows: DataFrame, side: str, job: str) -> DataFrame:
-            stored = store(rows, side, job)
-            # Merging gathered stays again spares shuffling both tables of episodes to compare them.
-            return rows if job == "care_episodes" and not hot else stored
+        extended = both.with_placeholder_table(change.staged("placeholders")).placeholders
+        steps = _patient_level_steps(both, extended, conditions_year, stay_score_year, merged)
+        computed = reduce(operator.or_, side_by_side(spark, operator.call, steps))
 
-        def run(task: tuple[str, Callable[[HospitalData], Results]]) -> dict[tuple, DataFrame]:
-            side, step = task
-            return {(side, job): keep(rows, side, job) for job, rows in step(views[side]).items()}
+        def keep(job: str) -> list[DataFrame]:
+            sides = zip(_SIDES, computed[job], strict=True)
+            stored = [store(rows, side, job) for side, rows in sides]
+            # Unlike their stored copies, the gathered episodes are compared without a shuffle.
+            return computed[job] if job == "care_episodes" and not hot else stored
 
-        results = reduce(dict.__or__, side_by_side(spark, run, product(views, steps)))
+        results = dict(zip(computed, side_by_side(spark, keep, computed), strict=True))
         suspects = F.lit(ids.where(F.col("reason") != DECLARED).count()).cast("long")
         comparisons = [
-            count_differences(first, results["rerun", job]).select(
+            count_differences(first, rerun).select(
                 F.lit(job).alias("job"), suspects.alias("suspect_ids"), "*"
             )
-            for (side, job), first in results.items()
-            if side == "first"
+            for job, (first, rerun) in results.items()
         ]
         report = store(reduce(DataFrame.union, comparisons), "rerun_report")
     return output.read("rerun_report", report.schema)
@@ -110,23 +115,36 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _patient_level_steps(
-    year: int, score_year: int, histories: DataFrame
-) -> list[Callable[[HospitalData], Results]]:
-    def conditions(data: HospitalData) -> Results:
-        sets = materialize(persons.condition_sets(data, year))
+    data: HospitalData, extended: Placeholders, year: int, score_year: int, merged: DataFrame
+) -> list[Callable[[], Results]]:
+    """Steps that each read their input once for both sides.
+
+    The ``extended`` placeholders include those of ``data``, so they can only take rows away: an
+    id's diagnoses, scored stays and episodes. Who is in the population does not depend on them.
+    """
+    diagnoses = extended.flag_usable(materialize(evidence.lookback_diagnoses(data, year)))
+    usable, mask = F.col("usable"), F.col("mask")
+
+    def conditions() -> Results:
+        readings = diagnoses.withColumns({"first": mask, "rerun": F.when(usable, mask)})
+        both = materialize(persons.condition_sets(data, year, diagnoses=readings, masks=_SIDES))
+        sides = [both.withColumnRenamed(side, "mask") for side in _SIDES]
         return {
-            "person_conditions": persons.as_pairs(sets),
-            "person_comorbidity_score": persons.person_scores(sets),
+            "person_conditions": [persons.as_pairs(sets) for sets in sides],
+            "person_comorbidity_score": [persons.person_scores(sets) for sets in sides],
         }
 
-    def lookback(data: HospitalData) -> Results:
-        return {"lookback_evidence": evidence.lookback_records(data, year)}
+    def lookback() -> Results:
+        records = materialize(evidence.lookback_records(data, year, diagnoses, keep=["usable"]))
+        # Registrations belong to a person, not to a patient id, so they have no flag.
+        left = records.where(usable.isNull() | usable)
+        return {"lookback_evidence": [records.drop("usable"), left.drop("usable")]}
 
-    def stay_scores(data: HospitalData) -> Results:
-        scored = stays.stay_scores(stays.cohort_stays(data.of_files([score_year])))
-        return {"stay_comorbidity_score": scored}
+    def stay_scores() -> Results:
+        scored = materialize(stays.stay_scores(stays.cohort_stays(data.of_files([score_year]))))
+        return {"stay_comorbidity_score": [scored, extended.exclude(scored)]}
 
-    def care_episodes(data: HospitalData) -> Results:
-        return {"care_episodes": episodes(data.with_tables(stay_links=histories))}
+    def care_episodes() -> Results:
+        return {"care_episodes": [merged, extended.exclude(merged)]}
 
     return [conditions, lookback, stay_scores, care_episodes]

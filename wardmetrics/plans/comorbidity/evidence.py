@@ -121,8 +121,23 @@ def lookback_evidence(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
     return lookback_records(HospitalData(spark, data_dir), year)
 
 
-def lookback_records(data: HospitalData, year: int = STUDY_YEAR) -> DataFrame:
-    """The rows of ``lookback_evidence``."""
+def lookback_diagnoses(data: HospitalData, year: int = STUDY_YEAR) -> DataFrame:
+    """The ``hospital_records`` that count for ``year``, without the columns that name the stay."""
+    records = hospital_records(data, [year]).where(stay_counts_for(F.lit(year)))
+    return records.select("file_year", "patient_id", "mask", "code", "admit_date", "discharge_date")
+
+
+def lookback_records(
+    data: HospitalData,
+    year: int = STUDY_YEAR,
+    diagnoses: DataFrame | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of ``lookback_evidence``.
+
+    ``diagnoses`` are the ``lookback_diagnoses``, if they are stored already. ``keep`` names further
+    columns of theirs to carry along, which are null for registrations.
+    """
     columns = ["person_id", "mask", "code", "start_date", "end_date"]
 
     registrations = registration_records(data).where(registration_counts_for(F.lit(year)))
@@ -130,23 +145,24 @@ def lookback_records(data: HospitalData, year: int = STUDY_YEAR) -> DataFrame:
     members = population.persons(data.beneficiaries)
     registered = spread_join(registrations, members, ["person_id"], hot=hot_persons)
 
-    diagnoses = hospital_records(data, [year]).where(stay_counts_for(F.lit(year)))
+    diagnoses = materialize(lookback_diagnoses(data, year)) if diagnoses is None else diagnoses
     diagnoses = diagnoses.select(
         "patient_id",
         "mask",
         "code",
         F.col("admit_date").alias("start_date"),
         F.col("discharge_date").alias("end_date"),
+        *keep,
     )
     holders = data.usable(population.crosswalk(data.beneficiaries))
     shared_ids = HotKeys.find(data.usable(data.beneficiaries), "patient_id")
-    diagnosed = many_to_many_join(materialize(diagnoses), holders, shared_ids)
+    diagnosed = many_to_many_join(diagnoses, holders, shared_ids)
 
     records = registered.select(*columns, F.lit("ALD").alias("origin")).unionByName(
-        diagnosed.select(*columns, F.lit("PMSI").alias("origin"))
+        diagnosed.select(*columns, F.lit("PMSI").alias("origin"), *keep), allowMissingColumns=True
     )
     return one_row_per_category(records).select(
-        "person_id", "category", "origin", "code", "start_date", "end_date"
+        "person_id", "category", "origin", "code", "start_date", "end_date", *keep
     )
 
 

@@ -24,7 +24,11 @@ CONCLUSIVE_CLAIMS = ("CCAM", "GHM")
 
 
 def diagnosed_masks(
-    data: HospitalData, years: Sequence[int], crosswalk: DataFrame | None = None
+    data: HospitalData,
+    years: Sequence[int],
+    crosswalk: DataFrame | None = None,
+    diagnoses: DataFrame | None = None,
+    masks: Sequence[str] = ("mask",),
 ) -> DataFrame:
     """Rows to be grouped by ``person_id``: what diagnoses and registrations show, and who counts.
 
@@ -32,21 +36,27 @@ def diagnosed_masks(
     are ``in_population``, which spares a join. Without a stored ``crosswalk`` the registry is used.
     Diagnoses are reduced to one row per patient id first, so an id with many stays and many
     holders never multiplies the two.
+
+    ``diagnoses`` are the ``hospital_records``, if they are stored already. To compare several
+    readings of them in one pass, give each its own mask column there and name these in ``masks``.
     """
+    diagnoses = evidence.hospital_records(data, years) if diagnoses is None else diagnoses
     holders = data.beneficiaries if crosswalk is None else crosswalk
     members = holders.dropna(subset="updated_on") if crosswalk is None else crosswalk
 
     def by_year(counts_for: Callable[[Column], Column]) -> dict[str, Column]:
-        return {f"mask_{year}": F.when(counts_for(F.lit(year)), F.col("mask")) for year in years}
-
-    patients = (
-        evidence.hospital_records(data, years)
-        .groupBy("patient_id")
-        .agg(*[F.bit_or(m).alias(name) for name, m in by_year(evidence.stay_counts_for).items()])
+        return {
+            f"{mask}_{year}": F.when(counts_for(F.lit(year)), F.col(mask))
+            for mask in masks
+            for year in years
+        }
+
+    patients = diagnoses.groupBy("patient_id").agg(
+        *[F.bit_or(m).alias(name) for name, m in by_year(evidence.stay_counts_for).items()]
     )
     holders = data.usable(holders).select("person_id", "patient_id")
     diagnosed = spread_join(holders, patients, ["patient_id"]).drop("patient_id")
-    registered = evidence.registration_records(data)
+    registered = evidence.registration_records(data).withColumns({m: F.col("mask") for m in masks})
     registered = registered.withColumns(by_year(evidence.registration_counts_for))
     return diagnosed.unionByName(registered.select(*diagnosed.columns)).unionByName(
         members.select("person_id", F.lit(True).alias("in_population")), allowMissingColumns=True
@@ -54,33 +64,42 @@ def diagnosed_masks(
 
 
 def evidence_sets(
-    data: HospitalData, year: int = STUDY_YEAR, crosswalk: DataFrame | None = None
+    data: HospitalData,
+    year: int = STUDY_YEAR,
+    crosswalk: DataFrame | None = None,
+    diagnoses: DataFrame | None = None,
+    masks: Sequence[str] = ("mask",),
 ) -> DataFrame:
     """The uncorrected ``mask`` of each person, possibly empty, and if they are ``in_population``.
 
     Claims come as an extract made for the study, so they count whatever their date and person.
+    For ``diagnoses`` and ``masks``, see ``diagnosed_masks``.
     """
     treated = evidence.sustained_treatments(evidence.dispensings(data.care_findings))
     proven = data.care_findings.where(F.col("origin").isin(*CONCLUSIVE_CLAIMS))
     claims = _as_masks(treated).unionByName(_as_masks(proven))
     claimed = F.coalesce(F.bit_or("mask"), F.lit(0))
     return (
-        diagnosed_masks(data, [year], crosswalk)
+        diagnosed_masks(data, [year], crosswalk, diagnoses, masks)
         .unionByName(claims, allowMissingColumns=True)
         .groupBy("person_id")
         .agg(
-            _diagnosed_in(year).bitwiseOR(claimed).alias("mask"),
+            *[_diagnosed_in(year, mask).bitwiseOR(claimed).alias(mask) for mask in masks],
             holds(F.bool_or("in_population")).alias("in_population"),
         )
     )
 
 
 def condition_sets(
-    data: HospitalData, year: int = STUDY_YEAR, crosswalk: DataFrame | None = None
+    data: HospitalData,
+    year: int = STUDY_YEAR,
+    crosswalk: DataFrame | None = None,
+    diagnoses: DataFrame | None = None,
+    masks: Sequence[str] = ("mask",),
 ) -> DataFrame:
     """``evidence_sets`` after the diabetes upgrade and the severity hierarchy."""
-    found = evidence_sets(data, year, crosswalk)
-    return found.withColumn("mask", charlson.corrected(F.col("mask")))
+    found = evidence_sets(data, year, crosswalk, diagnoses, masks)
+    return found.withColumns({mask: charlson.corrected(F.col(mask)) for mask in masks})
 
 
 def as_pairs(sets: DataFrame) -> DataFrame:
@@ -92,9 +111,9 @@ def _as_masks(pairs: DataFrame) -> DataFrame:
     return pairs.select("person_id", charlson.mask_of(F.col("category")).alias("mask"))
 
 
-def _diagnosed_in(year: int) -> Column:
+def _diagnosed_in(year: int, mask: str = "mask") -> Column:
     """An aggregate of ``diagnosed_masks``: a person's mask, empty outside the population."""
-    return F.coalesce(F.when(F.bool_or("in_population"), F.bit_or(f"mask_{year}")), F.lit(0))
+    return F.coalesce(F.when(F.bool_or("in_population"), F.bit_or(f"{mask}_{year}")), F.lit(0))
 
 
 def person_scores(sets: DataFrame, weights: Mapping[int, int] = charlson.WEIGHTS) -> DataFrame:
