@@ -198,6 +198,38 @@ def test_a_first_delivery_does_not_read_its_copy_back_and_counts_its_results_onc
     assert 3 * beds + days <= read < 3 * beds + 2 * days
 
 
+def test_a_correction_is_recomputed_without_scanning_the_years_that_it_leaves(spark, tmp_path):
+    tables, size, output = Tables(), 1000, OutputFolder(spark, tmp_path / "out")
+    for year in [2018, *[2022] * size]:
+        tables.stay("p", f"{year}-06-01", f"{year}-06-02")
+    apply_delivery(HospitalData(spark, tables.write(tmp_path / "first")), output, [OCCUPANCY])
+    tables.add("unit_beds", file_year=2018, facility_id=FACILITY, unit_type="01A", bed_count=4)
+    data = HospitalData(spark, tables.write(tmp_path / "second"))
+    data.verify(*OCCUPANCY.reads)
+    # The links and the passages are each digested once.
+    assert scanned_rows(spark, lambda: apply_delivery(data, output, [OCCUPANCY])) // size == 2
+
+
+@pytest.mark.parametrize("copy_lost", [False, True])
+def test_restated_years_equal_a_fresh_run_with_null_repeated_and_withdrawn_rows(
+    spark, tmp_path, copy_lost
+):
+    tables, output = Tables(), OutputFolder(spark, tmp_path / "out")
+    for year in [2018, 2019, 2020, 2021, *[2023] * 9]:
+        tables.stay(None, f"{year - 1}-12-30", f"{year}-01-03", units=[("01AC", 1), (None, None)])
+    apply_delivery(HospitalData(spark, tables.write(tmp_path / "first")), output, [OCCUPANCY])
+    if copy_lost:
+        output.withdraw_years("delivery/stay_links", "file_year", [2019])
+
+    passages = [row for row in tables.rows["unit_segments"] if row["file_year"] != 2020]
+    tables.rows["unit_segments"] = passages + [row for row in passages if row["file_year"] == 2019]
+    data = HospitalData(spark, tables.write(tmp_path / "second"))
+    report = apply_delivery(data, output, [OCCUPANCY]).where("changed_rows > 0")
+    assert rows(report, "result_year", "changed_rows") == [(2018, 2), (2019, 4), (2020, 2)]
+    fresh = OCCUPANCY.compute(data, OCCUPANCY.years)
+    assert rows(output.read(OCCUPANCY.name, fresh.schema)) == rows(fresh)
+
+
 def test_new_years_count_null_and_repeated_rows_and_may_be_empty(spark, tmp_path):
     tables = Tables()
     tables.stay(None, "2018-06-01", "2018-06-02", units=[(None, None)])

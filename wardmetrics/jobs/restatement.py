@@ -3,7 +3,7 @@
 Nobody says what a delivery corrects. The output folder therefore keeps the last delivery that was
 applied, by year, under ``delivery``, with a digest of each table's year. Digests show in one scan
 which years differ. Only those are compared row by row, and only the indicator years that they feed
-are computed again.
+are computed again, from just the years of input that they need.
 """
 
 import json
@@ -32,7 +32,7 @@ from wardmetrics.sources.digests import (
     yearly_rows,
     years_of,
 )
-from wardmetrics.sources.schemas import COUNT, INT, STAY_KEY, TEXT, schema
+from wardmetrics.sources.schemas import COUNT, INT, SCHEMAS, STAY_KEY, STAY_TABLES, TEXT, schema
 from wardmetrics.sources.tables import HospitalData
 from wardmetrics.storage import files
 from wardmetrics.storage.changes import Change
@@ -152,11 +152,12 @@ def apply_delivery(
     counts = Counter()
     if changed or stale:
         with scratch_scope(), output.changing() as change:
-            staging = _Restatement(data, digests, output, change)
+            staging = _Restatement(data, digests, changed, output, change)
             due = [indicator for indicator in indicators if indicator.name in stale]
-            steps = [partial(staging.recompute, each, stale[each.name]) for each in due]
-            steps += [partial(staging.accept, name, years) for name, years in changed.items()]
-            counts = sum(side_by_side(data.spark, operator.call, steps), counts)
+            copies = [partial(staging.accept, name, years) for name, years in changed.items()]
+            results = [partial(staging.recompute, each, stale[each.name]) for each in due]
+            for steps in (copies, results):
+                counts = sum(side_by_side(data.spark, operator.call, steps), counts)
             files.write_text(data.spark, change.replace(_LEDGER), json.dumps(vars(ledger)))
 
     report = []
@@ -212,13 +213,14 @@ def _update(known: dict[str, dict], current: dict[str, dict]) -> dict[str, list[
 
 @dataclass(frozen=True)
 class _Restatement:
-    """The steps that stage a delivery's effects. They do not depend on one another.
+    """The steps that stage a delivery's effects. Every ``accept`` comes before any ``recompute``.
 
     What they store is read back only if there is an earlier version to compare it with.
     """
 
     data: HospitalData
     digests: Digests
+    changed: dict[str, list[int]]
     output: OutputFolder
     change: Change
 
@@ -236,7 +238,7 @@ class _Restatement:
 
     def recompute(self, indicator: Indicator, years: Sequence[int]) -> Counter:
         """Compute some years of an indicator, and count its keys by name, year and change."""
-        name, rows = indicator.name, indicator.compute(self.data, years)
+        name, rows = indicator.name, indicator.compute(self._feeding(indicator, years), years)
         before = self._stored(name, rows.schema, _YEAR, years)
         after = self.output.stage_years(self.change, name, rows, _YEAR, years)
         if before is None:
@@ -246,6 +248,34 @@ class _Restatement:
         counts = keys.groupBy(_YEAR, "change").count().collect()
         return Counter({(name, year, kind): count for year, kind, count in counts})
 
+    def _feeding(self, indicator: Indicator, years: Sequence[int]) -> HospitalData:
+        """The input of some years of an indicator, taken from the kept copy where that is less.
+
+        A table that is not delivered by year would be searched for those years again by every
+        scan. If most of its rows are needed anyway, the copy's many files would gain nothing.
+        """
+        feeds, tables = {feed for year in years for feed in indicator.feeds(year)}, {}
+        for name in set(indicator.reads).intersection(STAY_TABLES):
+            sizes = {year: digested_rows(digest) for year, digest in self.digests[name].items()}
+            needed = {year: size for year, size in sizes.items() if size and (name, year) in feeds}
+            entries = files.list_names(self.data.spark, self.data.path(name))
+            by_year = any(entry.startswith("file_year=") for entry in entries)
+            if needed and not by_year and 2 * sum(needed.values()) <= sum(sizes.values()):
+                tables[name] = self._kept(name, needed)
+        return self.data.with_tables(**tables)
+
+    def _kept(self, name: str, years: Collection[int]) -> DataFrame:
+        """Some years of the copy as this change leaves it; the input if any has been removed."""
+        spark, changed, folders = self.data.spark, self.changed.get(name, ()), []
+        for year in sorted(years):
+            locate = self.change.staged if year in changed else self.output.path
+            folders.append(locate("delivery", name, f"file_year={year}"))
+        if not all(files.exists(spark, folder) for folder in folders):
+            return self.data.table(name)
+        # Staged and stored years lie under different parents, which Spark refuses by default.
+        reader = spark.read.options(basePath=self.output.root, ignoreInvalidPartitionPaths=True)
+        return reader.schema(SCHEMAS[name]).parquet(*folders).select(*SCHEMAS[name].names)
+
     def _stored(
         self, name: str, layout: StructType, column: str, years: Collection[int]
     ) -> DataFrame | None:
