@@ -180,6 +180,33 @@ def test_late_claim_joins_two_spells_without_reading_the_table(spark, tmp_path):
     assert rows(joined) == [("p", 5, dates[0], dates[1], 3)]
 
 
+def test_spells_are_stored_in_one_file_per_partition(spark, tmp_path):
+    tables = Tables()
+    for person in map(str, range(400)):
+        claim = dict(origin="ATC", category=5, care_date=day("2016-01-01"))
+        tables.add("care_findings", person_id=person, **claim)
+    stored = stream_treatment_spells(spark, tables.write(tmp_path / "landing"), tmp_path / "out")
+    partitions = [file.parent for file in data_files(tmp_path / "out")]
+    assert stored.count() == 400 and 1 < len(partitions) == len(set(partitions))
+
+
+def test_spells_take_null_persons_repeats_and_pauses_on_either_side_of_the_limit(spark, tmp_path):
+    tables, dates = Tables(), [day("2016-01-01") + timedelta(n) for n in (0, 90, 181, 182, 400)]
+    claims = [("p", 5, date) for date in [*reversed(dates), *dates, None]]
+    claims += [("p", None, dates[0]), ("p", 6, dates[1]), ("q", 5, None)]
+    claims += [(None, 5, dates[1]), (None, 5, dates[0])]
+    for person, kind, date in claims:
+        tables.add("care_findings", person_id=person, origin="ATC", category=kind, care_date=date)
+    assert rows(in_two_deliveries(spark, "stream_treatment_spells", tables, tmp_path)) == [
+        (None, 5, dates[0], dates[1], 2),
+        ("p", 5, dates[0], dates[1], 2),
+        ("p", 5, dates[2], dates[3], 2),
+        ("p", 5, dates[4], dates[4], 1),
+        ("p", 6, dates[1], dates[1], 1),
+    ]
+    assert stream_treatment_spells(spark, Tables().write(tmp_path / "empty")).isEmpty()
+
+
 def test_stop_between_two_tables_loses_no_waiting_half(spark, tmp_path):
     tables = Tables()
     tables.stay("p", "2020-01-01", "2020-01-01", ghm="08C481")

Shuffle finished spells instead of dates in stream_treatment_spells

Symptom: stream_treatment_spells exploded, shuffled and sorted dates that its state already held together, and then every task wrote a file into every table partition.
Evidence: The window and write stage was the slowest. Stateful batches run without adaptive execution, so the table's rebalance hint is dropped and the number of files grows with the square of the partitions.
Fix: Spells are cut from each condition's sorted dates where they lie, and the shuffle that follows deals them by table partition. Outdated first dates come from the same list. The stream's state and the table's layout are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1012 -> 304 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 137 -> 34 MB; at 6 GB of input CPU 1190 -> 539 s, shuffle 0.94 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.58 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 36 MB; with hot keys, at 1 GB of input CPU 1078 -> 294 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.09 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 34 MB.

@@ -128,6 +128,14 @@ class VersionedTable:
         is_whole = self._part.isin(list(due))
         self._write(changes.withColumn(_WHOLE, is_whole), version, "changes")
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Deal ``rows`` to tasks by partition, so that writing them makes one file in each.
+
+        A write normally sees to that itself. But in the batches of a stateful stream Spark turns
+        adaptive execution off and does not rebalance, so every task would write to every partition.
+        """
+        return rows.repartitionById(shuffle_tasks(self.spark), self._part)
+
     @property
     def _part(self) -> Column:
         return F.expr(f"coalesce(int({self._partition}), -1)")

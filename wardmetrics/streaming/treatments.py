@@ -4,7 +4,7 @@ Both jobs keep the set of dispensing dates of each person and treatment as strea
 ignores claims that are sent again, and cannot outgrow the calendar.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmetrics.functions.logic import holds
@@ -46,18 +46,28 @@ def stream_drug_evidence(
     return maintain(table, conditions, apply, pace)
 
 
-def spells(dates: DataFrame, days: int) -> DataFrame:
-    """Cut each condition's distinct ``care_date`` values wherever more than ``days`` pass."""
-    in_order = Window.partitionBy(*CONDITION).orderBy("care_date")
-    pause = F.datediff("care_date", F.lag("care_date").over(in_order))
+def spells(conditions: DataFrame, days: int) -> DataFrame:
+    """Cut each condition's sorted, distinct ``dates`` wherever more than ``days`` pass."""
+    places = F.sequence(F.lit(0), F.size("dates") - 1)
+    starts = F.filter(places, lambda place: ~_continues_spell(place, days))
+    start, end = F.col("start"), F.coalesce(F.get("starts", F.col("spell") + 1), F.size("dates"))
     return (
-        dates.withColumn("opening", F.when(~holds(pause <= days), F.col("care_date")))
-        .withColumn("first_date", F.max("opening").over(in_order))
-        .groupBy(*CONDITION, "first_date")
-        .agg(F.max("care_date").alias("last_date"), F.count("*").alias("date_count"))
+        conditions.withColumn("starts", starts)
+        .select("*", F.posexplode("starts").alias("spell", "start"))
+        .select(
+            *CONDITION,
+            F.get("dates", start).alias("first_date"),
+            F.get("dates", end - 1).alias("last_date"),
+            (end - start).cast("long").alias("date_count"),
+        )
     )
 
 
+def _continues_spell(place: Column, days: int) -> Column:
+    """Whether that one of the sorted ``dates`` comes at most ``days`` after the one before."""
+    return holds(F.datediff(F.get("dates", place), F.get("dates", place - 1)) <= days)
+
+
 def stream_treatment_spells(
     spark: SparkSession,
     data_dir: str,
@@ -77,15 +87,15 @@ def stream_treatment_spells(
         .where(F.col("origin") == DRUG_CLAIM)
         .dropna(subset=["category", "care_date"])
         .groupBy(*CONDITION)
-        .agg(F.collect_set("care_date").alias("dates"))
+        .agg(F.sort_array(F.collect_set("care_date")).alias("dates"))
     )
     output = OutputFolder(spark, output_dir)
     key, by_person = [*CONDITION, "first_date"], hashed(spark, "person_id")
     table = VersionedTable(output, "treatment_spells", SPELL_SCHEMA, key, by_person)
 
     def apply(batch: DataFrame, version: int) -> None:
-        dated = batch.select(*CONDITION, F.explode("dates").alias("care_date"))
-        current = spells(dated, days)
-        table.update(current, dated.toDF(*key).subtract(current.select(*key)), version)
+        inner_dates = F.filter("dates", lambda _, place: _continues_spell(place, days))
+        outdated = batch.select(*CONDITION, F.explode(inner_dates).alias("first_date"))
+        table.update(table.arranged(spells(batch, days)), table.arranged(outdated), version)
 
     return maintain(table, dates, apply, pace)
